@@ -276,9 +276,9 @@ def _entry(model_type: str) -> Entry:
     return CATALOG[model_type]
 
 
-def catalog_frame(spark: SparkSession) -> DataFrame:
+def catalog_rows() -> list[dict[str, Any]]:
     """The built-in catalog in the shape of the ``model_catalog`` table."""
-    rows = [
+    return [
         {
             "model_type": model_type,
             "model_family": entry.family,
@@ -288,7 +288,10 @@ def catalog_frame(spark: SparkSession) -> DataFrame:
         }
         for model_type, entry in CATALOG.items()
     ]
-    return local_frame(spark, rows, SCHEMAS["model_catalog"])
+
+
+def catalog_frame(spark: SparkSession) -> DataFrame:
+    return local_frame(spark, catalog_rows(), SCHEMAS["model_catalog"])
 
 
 def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:

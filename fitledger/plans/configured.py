@@ -14,8 +14,7 @@ from fitledger.models.tuning import cross_validate, rank_by_folds
 from fitledger.operators.metrics import METRIC_COLUMNS
 from fitledger.plans.workspace import Workspace
 from fitledger.session import local_frame, side_by_side
-from fitledger.sources.formats import read_first_available
-from fitledger.sources.schemas import SCHEMAS
+from fitledger.sources.feature_tables import read_feature_table
 
 RESULT_COLUMNS = f"""
     job_no int, model_type string, settings map<string, string>, train_size bigint, test_size bigint,
@@ -51,8 +50,7 @@ def _train_all(spark: SparkSession, jobs: dict[str, Configuration], default_data
         by_data[job.settings["data.raw_path"], job.split_rule][folder] = job
     results = {}
     for (data_path, rule), alike in by_data.items():
-        table = read_first_available(spark, [data_path, default_data_path], SCHEMAS["tracts"])
-        with split_table(table, rule) as split:
+        with split_table(read_feature_table(spark, data_path, default_data_path), rule) as split:
             results |= _train_on(split, alike)
     return local_frame(spark, [{"job_no": number, **results[folder]} for number, folder in enumerate(jobs)], RESULT_COLUMNS)
 

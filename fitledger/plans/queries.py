@@ -46,7 +46,7 @@ def monitored_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = JobMonitor(spark, scratch_folder(spark, "monitor"))
     for run_key, skip_unusable in (("1", False), ("2", True)):
         try:
-            training.train_monitored(spark, monitor, table_path(data_dir, "tracts"), run_key, skip_unusable)
+            training.train_monitored(monitor, table_path(data_dir, "tracts"), run_key, skip_unusable)
         except DataQualityError as error:
             logger.warning("Run %s failed: %s", run_key, error)
     stages = monitor.history.read().select("run_key", "status", F.posexplode("stages").alias("place", "stage"))

@@ -3,7 +3,7 @@
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import all_finite
@@ -17,9 +17,9 @@ from fitledger.operators.splits import hash_split
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame
 from fitledger.sources import raw_files
-from fitledger.sources.formats import read_table
+from fitledger.sources.feature_tables import read_feature_table
 from fitledger.sources.ingest import gate_files
-from fitledger.sources.schemas import FEATURES, SCHEMAS, TARGET, VALUES
+from fitledger.sources.schemas import FEATURES, TARGET, VALUES
 from fitledger.tracking.run_log import Run
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def train_and_record(
     first step that did not finish. Returns one row with the data's profile and the test metrics.
     """
     workspace.claim(data_path=data_path, spec=spec)
-    table, run = read_table(workspace.spark, data_path, SCHEMAS["tracts"]), Run(experiment, spec.run_name)
+    table, run = read_feature_table(workspace.spark, data_path), Run(experiment, spec.run_name)
 
     def validate() -> dict[str, Any]:
         counted = Observation()
@@ -84,7 +84,7 @@ def train_and_explain(
     The files are ``params.json``, ``metrics.json`` and one ``plots/<metric>.tsv`` each; they and the saved model are
     replaced by the next start.
     """
-    with split_table(read_table(workspace.spark, data_path, SCHEMAS["tracts"]), rule) as split:
+    with split_table(read_feature_table(workspace.spark, data_path), rule) as split:
         model = fit(spec, split.train)
         scores = evaluate(model, split.test)
         sizes = {"train_size": split.train.size, "test_size": scores.pop("test_size")}
@@ -138,17 +138,12 @@ def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
 
 
 def train_monitored(
-    spark: SparkSession,
-    monitor: JobMonitor,
-    data_path: str,
-    run_key: str,
-    skip_unusable: bool = False,
-    spec: ModelSpec = LEAST_SQUARES,
+    monitor: JobMonitor, data_path: str, run_key: str, skip_unusable: bool = False, spec: ModelSpec = LEAST_SQUARES
 ) -> None:
     """Load, validate, train and evaluate as monitored stages. Unless told to skip them, unusable rows fail the run."""
     with monitor.run("training", run_key, model=spec.run_name) as run:
         with run.stage("load") as metrics:
-            table = read_table(spark, data_path, SCHEMAS["tracts"])
+            table = read_feature_table(monitor.spark, data_path)
             table = Columns().usable(table) if skip_unusable else table
             metrics["n_samples"] = table.count()
         with run.stage("validate") as metrics:

@@ -1,15 +1,11 @@
 """Tables in CSV, Parquet or JSON, chosen by the path's extension."""
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import ISO_MICROSECONDS
 from fitledger.sources import files
 
-logger = logging.getLogger(__name__)
-
 # With these options each format keeps nulls, NaN, both infinities and microseconds, and refuses what it cannot parse.
 FORMAT_OPTIONS = {
     "csv": {
@@ -41,16 +37,20 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**FORMAT_OPTIONS[file_format]).format(file_format).load(path)
 
 
+def read_whole_files(reader: DataFrameReader, folder: str) -> DataFrame:
+    """One row per text file: ``path_id`` (a hash of its path), ``file_path``, ``modified_at`` and the whole ``body``."""
+    modified_at = F.convert_timezone(F.current_timezone(), F.lit("UTC"), "_metadata.file_modification_time")
+    return reader.text(folder, wholetext=True).withColumns(
+        {
+            "path_id": F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1),
+            "file_path": F.col("_metadata.file_path"),
+            "modified_at": modified_at,
+            "body": F.col("value"),
+        }
+    )
+
+
 def write_table(rows: DataFrame, path: str) -> None:
     """Write rows to a path that does not exist yet."""
     file_format = format_of(path)
     rows.write.options(**FORMAT_OPTIONS[file_format]).format(file_format).save(path)
-
-
-def read_first_available(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Read the first of the paths that exists."""
-    for path in paths:
-        if files.exists(spark, path):
-            return read_table(spark, path, schema)
-        logger.warning("There is no data at %s.", path)
-    raise FileNotFoundError(f"There is no data at any of: {', '.join(paths)}.")

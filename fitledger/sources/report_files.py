@@ -5,13 +5,22 @@ Every parser takes rows of ``report_id``, ``kind`` and ``body``, and returns wha
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.functions.documents import number_member, text_member, with_document
 from fitledger.functions.numbers import DIGITS, decimal_value, iso_timestamp
 from fitledger.functions.text import csv_cells, explode_lines, once
-
+from fitledger.sources.formats import read_table, read_whole_files
+from fitledger.sources.schemas import SCHEMAS
+
+FILE_NAMES = {
+    "results": r"results_summary.*\.csv\z",
+    "metrics": r"/metrics\.json\z",
+    "steps": r"\.tsv\z",
+    "notification": r"/notification(s/[^/]+)?\.json\z",
+    "health": r"/health\.json\z",
+}
 # The header names under which each results column may appear, the preferred one first.
 RESULT_HEADERS = {
     "run_name": ("model", "run_name"),
@@ -38,6 +47,17 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of report files, or the files themselves anywhere below a folder, told apart by name."""
+    if path.endswith(".parquet"):
+        return read_table(spark, path, SCHEMAS["report_files"])
+    kind = F.coalesce(*(F.when(F.col("file_path").rlike(pattern), kind) for kind, pattern in FILE_NAMES.items()))
+    found = read_whole_files(spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,json,tsv}"), path)
+    return found.where(kind.isNotNull()).select(
+        F.col("path_id").alias("report_id"), kind.alias("kind"), "file_path", "modified_at", "body"
+    )
+
+
 def parse_results(report_files: DataFrame) -> Parsed:
     """One row per line of the results summaries, under the same column names whatever each file calls them."""
     summaries = _of_kind(report_files, "results").withColumn("body", F.translate("body", "\r", ""))
