@@ -45,8 +45,8 @@ class Entry:
     recorded: tuple[str, ...] = ()
 
 
-def _choice(*words: str, null_ok: bool = False) -> Param:
-    return Param(words[0], "choice", allowed=words, null_ok=null_ok)
+def _choice(*words: str, default: str | None = None, null_ok: bool = False) -> Param:
+    return Param(default or words[0], "choice", allowed=words, null_ok=null_ok)
 
 
 def _flag(default: bool) -> Param:
@@ -57,8 +57,8 @@ def _positive(default: float, high: float | None = None) -> Param:
     return Param(default, "float", 0, high, low_open=True)
 
 
-# Defaults, bounds and choices of every parameter. The first word of a choice is its default. solver, selection,
-# algorithm, leaf_size and n_jobs are accepted so that existing configurations stay valid; they do not change a result.
+# Defaults, bounds and choices of every parameter. solver, selection, algorithm, leaf_size and n_jobs are accepted so
+# that existing configurations stay valid, but change no result; nor do max_iter and tol of the exactly solved models.
 _SEED = {"random_state": Param(DEFAULT_SEED, "int", 0, null_ok=True)}
 _JOBS = {"n_jobs": Param(-1, "int", -1)}
 _ALPHA = {"alpha": _positive(1.0, 1000)}
@@ -109,7 +109,7 @@ CATALOG = {
             "alpha": _positive(1e-4),
             **_ITERATIONS,
             "tol": _positive(1e-3),
-            "learning_rate": _choice("invscaling", "constant", "optimal", "adaptive"),
+            "learning_rate": _choice("constant", "optimal", "invscaling", "adaptive", default="invscaling"),
             "eta0": _positive(0.01),
             **_SEED,
         },
@@ -190,7 +190,7 @@ CATALOG = {
         "other",
         "Kernel fit that ignores small errors",
         {
-            "kernel": _choice("rbf", "linear", "poly", "sigmoid"),
+            "kernel": _choice("linear", "poly", "rbf", "sigmoid", default="rbf"),
             "C": _positive(1.0, 1000),
             "epsilon": Param(0.1, "float", 0, 10),
             "gamma": Param("scale", "float", allowed=("scale", "auto")),
