@@ -1,9 +1,7 @@
 """Numbers and times as they occur in dirty data."""
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 WHOLE_NUMBER = r"\A[+-]?\d+\z"
 DIGITS = r"\A\d+\z"
 ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
+IS_FINITE = "({0} IS NOT NULL AND abs({0}) < double('Infinity'))"
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -21,8 +20,16 @@ def is_finite(value: Column | str) -> Column:
     return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, map(is_finite, values))
+def for_each(template: str, names: Iterable[str], separator: str = ", ") -> str:
+    """SQL text with ``{0}`` replaced by each column in turn.
+
+    Expressions over every feature are written this way because each ``Column`` operation is several calls into the JVM.
+    """
+    return separator.join(template.format("`" + name.replace("`", "``") + "`") for name in names)
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    return F.expr(for_each(IS_FINITE, names, " AND "))
 
 
 def finite(value: Column) -> Column:

@@ -26,9 +26,14 @@ def tokens(line: Column | str) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN), 0)
 
 
-def token_lines(body: Column | str) -> Column:
-    """The tokens of each line of a file, without the lines that have none."""
-    return F.filter(F.transform(lines(body), tokens), lambda line: F.size(line) > 0)
+def tidy_lines(body: Column | str) -> Column:
+    """The lines of a file that have tokens, each with its tokens joined by single blanks."""
+    single_blanks = F.regexp_replace(body, r"[ \t\r]{2,}+|[\t\r]", " ")
+    return F.array_remove(F.transform(lines(single_blanks), lambda line: F.trim(line)), "")
+
+
+def without_returns(body: Column | str) -> Column:
+    return F.replace(body, F.lit("\r"), F.lit(""))
 
 
 def csv_cells(line: Column | str) -> Column:

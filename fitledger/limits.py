@@ -1,9 +1,10 @@
-"""Size limits that choose between a broadcast plan and a partitioned one. Both are Spark session settings."""
+"""Size limits that choose between a broadcast plan and a partitioned one. All are Spark session settings."""
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.fitledger.rowsPerTask"
 BROADCAST_BYTES = "spark.fitledger.broadcastBytes"
+SMALL_TABLE_BYTES = "spark.fitledger.smallTableBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -12,10 +13,15 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest model or training set that is broadcast."""
+    """The most that is ever broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(256 * 2**20)))
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """Up to this size a training set is broadcast rather than partitioned, as Spark does with the side of a join."""
+    return min(int(spark.conf.get(SMALL_TABLE_BYTES, str(10 * 2**20))), broadcast_bytes(spark))
+
+
 def check_broadcast(spark: SparkSession, n_bytes: int, what: str) -> None:
     if n_bytes > broadcast_bytes(spark):
         raise ValueError(f"{what} takes {n_bytes} bytes. Ask for fewer or shallower trees, or raise {BROADCAST_BYTES}.")

@@ -1,5 +1,6 @@
 """What all fitted models have in common: a signature, scoring as a Spark ML transformer, and a form that can be saved."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, ClassVar, Self
@@ -79,13 +80,18 @@ class RegressionModel(Model):
         ship_library(spark)
         return spark.sparkContext.broadcast(self._to_broadcast())
 
+    def _remote_predictor(self) -> Callable[[], Any]:
+        """A function that gives a task the predictor."""
+        shared = self._shared
+        return lambda: shared.value
+
     def _in_python(self, method: str, result_type: str) -> Column:
         """Call a method of the broadcast predictor on Arrow batches of feature vectors."""
-        shared = self._shared
+        predictor = self._remote_predictor()
 
         @F.arrow_udf(result_type)
         def score(vectors: pa.Array) -> pa.Array:
-            result = getattr(shared.value, method)(np.nan_to_num(matrix(vectors), posinf=0.0, neginf=0.0))
+            result = getattr(predictor(), method)(np.nan_to_num(matrix(vectors), posinf=0.0, neginf=0.0))
             return lists(result) if result.ndim == 2 else pa.array(result)
 
         return self._if_usable(score(self.columns.vector()))

@@ -31,7 +31,7 @@ def fit_gradient_boosting(blocks: Blocks, spec: ModelSpec) -> Ensemble:
     steps = _GradientSteps(loss, params["subsample"], growth.seed, 4 * outline.magnitude or 1.0, blocks.size)
     trees = []
     with blocks.derive(lambda block: Block(block.ids, to_bins(block.x, outline.edges), block.y)) as residuals:
-        base = steps.start(residuals)
+        base = min(max(steps.start(residuals), outline.low), outline.high)
         residuals.update(lambda block: block._replace(y=block.y - base))
         for stage in range(params["n_estimators"]):
             trees.append(steps.fit_tree(residuals, growth, stage))
@@ -44,7 +44,7 @@ def _subtract(nodes: np.ndarray, rate: float, block: Block) -> Block:
 
 
 def _output(nodes: np.ndarray, block: Block) -> np.ndarray:
-    return nodes["value"][descend(nodes, block.x, 0)]
+    return nodes["value"].take(descend(nodes, block.x, 0, nodes["depth"][-1]))
 
 
 def _grow_tree(blocks: Blocks, growth: Growth, weigh: Weighting, stage: int) -> Grown:

@@ -1,4 +1,4 @@
-"""From a feature table to the training and test sets that models are fitted and judged on."""
+"""From a feature table to the training and test sets that models are fitted and scored on."""
 
 import threading
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger import limits
-from fitledger.functions.numbers import all_finite
+from fitledger.functions.numbers import all_finite, for_each
 from fitledger.models.blocks import Block, SparkBlocks
 from fitledger.models.moments import Moments, moments_by
 from fitledger.operators.profile import DataQualityError
@@ -47,7 +47,7 @@ class Columns(NamedTuple):
         return (*self.features, self.target)
 
     def vector(self) -> Column:
-        return F.array(*self.features).cast("array<double>")
+        return F.expr(f"array({for_each('double({0})', self.features)})")
 
     def usable(self, table: DataFrame) -> DataFrame:
         """The rows whose target and features are all finite, without any other columns."""
@@ -70,9 +70,13 @@ class Dataset:
 
     @property
     def is_small(self) -> bool:
-        """Whether all rows may be broadcast and worked on by a single task."""
-        n_bytes = self.size * 8 * (len(self.columns.values) + 1)
-        return self.size <= limits.rows_per_task(self.spark) and n_bytes <= limits.broadcast_bytes(self.spark)
+        """Whether partitioning the rows would cost more than it saves, even for a single fit."""
+        return self._is_within(limits.small_table_bytes(self.spark))
+
+    @property
+    def can_be_shared(self) -> bool:
+        """Whether the rows are few enough to be broadcast to tasks that each fit models of their own."""
+        return self._is_within(limits.broadcast_bytes(self.spark))
 
     @property
     def moments(self) -> Moments:
@@ -89,8 +93,8 @@ class Dataset:
 
     @property
     def shared(self) -> Broadcast:
-        """All rows as one broadcast ``Block``, in order of their keys. Refused unless the dataset is small."""
-        if not self.is_small:
+        """All rows as one broadcast ``Block``, in order of their keys. Refused beyond the size limits."""
+        if not self.can_be_shared:
             raise ValueError(f"{self.size} rows are too many to broadcast.")
         return self._once("shared", lambda: self.spark.sparkContext.broadcast(Block.from_arrow(self.vectors().toArrow())))
 
@@ -115,6 +119,9 @@ class Dataset:
     def __exit__(self, *_: object) -> None:
         self.release()
 
+    def _is_within(self, n_bytes: int) -> bool:
+        return self.size <= min(limits.rows_per_task(self.spark), n_bytes / (8 * (len(self.columns.values) + 1)))
+
     def _once(self, form: str, compute: Callable[[], Any]) -> Any:
         with self._locks.setdefault(form, threading.Lock()):
             if form not in self._forms:

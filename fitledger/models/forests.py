@@ -38,7 +38,6 @@ from fitledger.models.trees import (
     join_nodes,
     leaves,
     open_roots,
-    pruned,
     within_task,
 )
 from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys, spread
@@ -226,6 +225,8 @@ class ForestModel(TreeModel):
 
     @cached_property
     def _is_small(self) -> bool:
+        if self._whole is not None:
+            return self._whole._is_small
         n_bytes = self.table.agg(F.sum(F.length("nodes"))).first()[0] or 0
         return n_bytes + self.predictor.nodes.nbytes <= limits.broadcast_bytes(self.table.sparkSession)
 
@@ -237,7 +238,7 @@ class ForestModel(TreeModel):
         starts = np.cumsum([len(part) for part in parts])[:-1]
         nodes[places] = nodes[starts]
         nodes["jump"][places] += (starts - places) * (nodes["jump"][starts] > 0)
-        return replace(self.predictor, nodes=nodes).reduced_to(self.spec.params)
+        return replace(self.predictor, nodes=nodes)
 
     def _gains(self) -> np.ndarray:
         gains = self.predictor.gains.copy()
@@ -255,12 +256,12 @@ class ForestModel(TreeModel):
                 partial(_through_crown, crown), "id bigint, tree int, crown_leaf bigint, value double, codes binary"
             )
         )
-        hot = hot_keys(routed, leaf)
+        hot = hot_keys(routed, leaf, ["id"])
         outputs = (
             deal_to_shards(routed, hot, leaf, ["id"], "shard")
             .groupBy(*leaf, "shard")
             .cogroup(copy_to_shards(self.table.select(*leaf, "nodes"), hot, leaf, "shard").groupBy(*leaf, "shard"))
-            .applyInArrow(_through_branch(self.spec), "id bigint, tree int, leaf_id bigint, value double")
+            .applyInArrow(_through_branch(crown.max_depth), "id bigint, tree int, leaf_id bigint, value double")
         )
 
         def in_range(value: Column | str) -> Column:
@@ -288,13 +289,13 @@ def _through_crown(crown: Ensemble, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"id": batch["id"], "tree": trees, "crown_leaf": at, "value": values, "codes": packed})
 
 
-def _through_branch(spec: ModelSpec) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _through_branch(max_depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def finish(rows: pa.Table, branch: pa.Table) -> pa.Table:
         leaf_id, value = rows["crown_leaf"].to_numpy() << 32, rows["value"]
         if len(rows) and len(branch):
-            nodes = pruned(np.frombuffer(branch["nodes"][0].as_buffer(), NODE), spec.params.get("max_depth"))
+            nodes = np.frombuffer(branch["nodes"][0].as_buffer(), NODE)
             codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint8).reshape(len(rows), -1)
-            at = descend(nodes, codes, 0)
+            at = descend(nodes, codes, 0, max_depth - int(nodes["depth"][0]))
             leaf_id, value = leaf_id + at, nodes["value"][at]
         return pa.table({"id": rows["id"], "tree": rows["tree"], "leaf_id": leaf_id, "value": value})
 

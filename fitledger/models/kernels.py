@@ -18,6 +18,10 @@ from fitledger.models.moments import Moments
 N_LANDMARKS = 256
 # Directions in which the landmarks' kernel matrix is weaker than this, relative to its strongest, carry only noise.
 EIGENVALUE_CUTOFF = 1e-12
+# A difference in predictions that does not matter, in standard deviations of the target.
+NEGLIGIBLE = 0.01
+# The bounding parabolas make for short steps. Any multiple below 2 still descends, and halves the number of passes.
+OVERSHOOT = 1.9
 TOLERANCE = 1e-5
 MAX_PASSES = 100
 
@@ -34,9 +38,11 @@ class KernelMachine:
     def similarity(self, x: np.ndarray) -> np.ndarray:
         """The kernel between each row and each landmark."""
         if self.kernel == "rbf":
+            # All squared distances as one matrix product, measured from a landmark to keep their digits.
             x, marks = x - self.landmarks[0], self.landmarks - self.landmarks[0]
-            squared = np.square(x).sum(axis=1)[:, None] - 2 * x @ marks.T + np.square(marks).sum(axis=1)
-            return np.exp(-self.gamma * squared)
+            rows = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
+            columns = np.column_stack([-2 * marks, np.ones(len(marks)), np.square(marks).sum(axis=1)])
+            return np.exp(rows @ (-self.gamma * columns.T))
         products = x @ self.landmarks.T
         if self.kernel == "linear":
             return products
@@ -61,22 +67,25 @@ def fit_svr(blocks: Blocks, moments: Moments, spec: ModelSpec) -> KernelMachine:
     gamma = _gamma(params["gamma"], moments)
     machine = KernelMachine(params["kernel"], gamma, params["degree"], landmarks, np.zeros(len(landmarks)), 0.0)
     values, vectors = np.linalg.eigh(machine.similarity(landmarks))
-    strong = values > EIGENVALUE_CUTOFF * abs(values[-1])
+    centre, spread = moments.mean[-1], moments.deviation[-1] or 1.0
+    # Even if every row pulled its way, a direction could move the predictions by no more than this.
+    influence = values / len(values) * moments.n * params["C"]
+    strong = (values > EIGENVALUE_CUTOFF * abs(values[-1])) & (influence > NEGLIGIBLE * spread)
     # In this basis the kernel norm is the ordinary length of the weights.
     basis = vectors[:, strong] / np.sqrt(values[strong])
 
-    terms = np.append(np.zeros(basis.shape[1]), moments.mean[-1])
+    terms = solved = np.zeros(basis.shape[1] + 1)
     ridge = np.diag(np.append(np.ones(basis.shape[1]), 0.0)) / params["C"]
-    nearest = 1e-3 * (moments.deviation[-1] or 1.0)
     objective = np.inf
     for _ in range(MAX_PASSES):
-        sums = partial(_weighted_sums, machine, basis, terms, params["epsilon"], nearest)
+        sums = partial(_weighted_sums, machine, basis, terms, centre, params["epsilon"], NEGLIGIBLE * spread)
         loss, gram, pull = blocks.total(sums, add_each)
         previous, objective = objective, loss + terms @ ridge @ terms / 2
-        terms = shortest_solution(gram + ridge, pull)
+        solved = shortest_solution(gram + ridge, pull)
         if previous - objective <= TOLERANCE * objective:
             break
-    return replace(machine, coefficients=basis @ terms[:-1], intercept=float(terms[-1]))
+        terms = terms + OVERSHOOT * (solved - terms)
+    return replace(machine, coefficients=basis @ solved[:-1], intercept=float(centre + solved[-1]))
 
 
 def _gamma(given: str | float, moments: Moments) -> float:
@@ -91,11 +100,11 @@ def _gamma(given: str | float, moments: Moments) -> float:
 
 
 def _weighted_sums(
-    machine: KernelMachine, basis: np.ndarray, terms: np.ndarray, epsilon: float, nearest: float, block: Block
+    machine: KernelMachine, basis: np.ndarray, terms: np.ndarray, centre: float, epsilon: float, floor: float, block: Block
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    design = np.column_stack([machine.similarity(block.x) @ basis, np.ones(len(block.y))])
-    residual = block.y - design @ terms
-    upper, lower = (0.5 / np.maximum(np.abs(residual - edge), nearest) for edge in (epsilon, -epsilon))
+    design, target = np.column_stack([machine.similarity(block.x) @ basis, np.ones(len(block.y))]), block.y - centre
+    residual = target - design @ terms
+    upper, lower = (0.5 / np.maximum(np.abs(residual - edge), floor) for edge in (epsilon, -epsilon))
     weighted = design * np.sqrt(upper + lower)[:, None]
-    pull = (upper * (block.y - epsilon) + lower * (block.y + epsilon)) @ design
+    pull = (upper * (target - epsilon) + lower * (target + epsilon)) @ design
     return np.maximum(np.abs(residual) - epsilon, 0).sum(), weighted.T @ weighted, pull

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitledger.functions.numbers import for_each
 from fitledger.models.base import RegressionModel
 from fitledger.models.blocks import Block, Blocks, add_each, uniform
 from fitledger.models.catalog import ModelSpec
@@ -51,8 +52,9 @@ class LinearModel(RegressionModel):
         return dict(zip(self.columns.features, self.predictor.weights.tolist())) | {"intercept": self.predictor.intercept}
 
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
-        products = (F.col(name) * weight for name, weight in zip(self.columns.features, self.predictor.weights.tolist()))
-        return rows.withColumn("predicted", self._if_usable(sum(products, F.lit(self.predictor.intercept))))
+        terms = zip(self.columns.features, self.predictor.weights)
+        products = " + ".join(for_each(f"{{0}} * double('{weight}')", [name]) for name, weight in terms)
+        return rows.withColumn("predicted", self._if_usable(F.expr(products) + self.predictor.intercept))
 
 
 def penalties(spec: ModelSpec, n_rows: int) -> tuple[float, float]:
@@ -85,7 +87,7 @@ def solve(moments: Moments, spec: ModelSpec) -> Linear:
 
 
 def shortest_solution(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """The shortest ``w`` with ``gram @ w = pull``. Rank is judged after scaling, so units of measure do not matter."""
+    """The shortest ``w`` with ``gram @ w = pull``. Rank is found after scaling, so units of measure do not matter."""
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
     vectors, is_fixed = vectors / scale[:, None], values > RANK_TOLERANCE

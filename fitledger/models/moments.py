@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitledger.functions.numbers import for_each
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -50,14 +52,14 @@ def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     generation, which one expression per pair of columns would not be.
     """
     matrix_rows = (
-        rows.select(*by, *columns, F.posexplode(F.array(*columns).cast("array<double>")).alias("_place", "_value"))
+        rows.selectExpr("*", f"posexplode(array({for_each('double({0})', columns)})) AS (_place, _value)")
         .groupBy(*by, "_place")
         .agg(
             F.count("*").alias("n"),
             F.avg("_value").alias("mean"),
             F.min("_value").alias("lowest"),
             F.max("_value").alias("highest"),
-            F.array(*(F.covar_pop("_value", name) for name in columns)).alias("covariances"),
+            F.expr(f"array({for_each('covar_pop(_value, {0})', columns)})").alias("covariances"),
         )
     )
     groups = defaultdict(list)

@@ -200,7 +200,7 @@ def _plan_cells(candidates: DataFrame) -> Broadcast:
 def _search_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     """Search each asking row's ``cell``. A cell with too many rows on either side is cut into shards on that side."""
     cell = ["cell"]
-    crowded, popular = hot_keys(candidates, cell), hot_keys(asking, cell)
+    crowded, popular = hot_keys(candidates, cell, ["id"]), hot_keys(asking, cell, ["id"])
     candidates = copy_to_shards(deal_to_shards(candidates, crowded, cell, ["id"], "part"), popular, cell, "shard")
     asking = copy_to_shards(deal_to_shards(asking, popular, cell, ["id"], "shard"), crowded, cell, "part")
 

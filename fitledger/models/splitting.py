@@ -13,6 +13,7 @@ import numpy as np
 from fitledger.models.blocks import uniform
 
 N_BINS = 32
+SMALLEST_DIVISOR = 1e-30
 SPLIT = np.dtype(
     [("gain", "f8"), ("feature", "i2"), ("cut", "u1"), ("value", "f8"), ("weights", "f8", 2), ("values", "f8", 2)]
 )
@@ -70,6 +71,10 @@ class Growth:
     def least_weight(self) -> int:
         return max(self.min_split, 2 * self.min_leaf)
 
+    @property
+    def tries_every_feature(self) -> bool:
+        return self.n_tried == self.n_features and not self.repeat_features
+
     @property
     def n_levels(self) -> int:
         return N_BINS if self.criterion == "absolute_error" else 1
@@ -80,8 +85,8 @@ class Growth:
 
     def tried_features(self, frontier: np.ndarray) -> np.ndarray:
         every = np.arange(self.n_features)
-        if self.n_tried == self.n_features and not self.repeat_features:
-            return np.broadcast_to(every, (len(frontier), self.n_features))
+        if self.tries_every_feature:
+            return every[None].repeat(len(frontier), axis=0)
         draws = uniform(frontier["tree" if self.features_per_tree else "key"][:, None], self.seed, every)
         ranked = (draws * self.n_features).astype(np.intp) if self.repeat_features else np.argsort(draws, axis=1)
         return ranked[:, : self.n_tried]
@@ -144,6 +149,8 @@ class Growth:
         left_sum, total = _over_levels(left[:, 1]), _over_levels(whole[1])
         balance = weight - left_weight
         balance *= left_weight
+        # The product of the sides' weights reaches this exactly if both reach the minimum.
+        is_allowed = balance >= np.maximum(self.min_leaf * (weight - self.min_leaf), 1)
         if self.criterion == "absolute_error":
             right = whole - left
             gain = _deviation(*whole) - _deviation(left[:, 0], left[:, 1]) - _deviation(right[:, 0], right[:, 1])
@@ -151,12 +158,14 @@ class Growth:
             sides = ((left_sum, left_weight), (total - left_sum, weight - left_weight))
             gain = np.nan_to_num(sum(part * np.log(part / size / (total / weight)) for part, size in sides))
         else:
+            # In place, since this is where most of the time goes.
             gain = left_weight * (total / weight)
             gain -= left_sum
             gain *= gain
             gain *= weight
+            balance += SMALLEST_DIVISOR
             gain /= balance
-        np.putmask(gain, balance < np.maximum(self.min_leaf * (weight - self.min_leaf), 1), 0)
+        gain *= is_allowed
         return gain
 
 

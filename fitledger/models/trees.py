@@ -18,8 +18,9 @@ from fitledger.models.splitting import Growth, bin_edges, to_bins
 NODE = np.dtype([("feature", "<i2"), ("cut", "u1"), ("depth", "u1"), ("jump", "<i4"), ("value", "<f8")])
 NO_CUT = 255
 UNLIMITED_DEPTH = 255
-# A node that may still be split. ``key`` is a hash of the path to it and seeds its random choices.
-OPEN_NODE = np.dtype([("index", "i8"), ("root", "i8"), ("tree", "i8"), ("depth", "i8"), ("key", "u8")])
+# A node that may still be split. ``parent`` is a place among the open nodes one level up, and ``key`` is a hash of
+# the path to the node, which seeds its random choices.
+OPEN_NODE = np.dtype([*((name, "i8") for name in ("index", "root", "tree", "depth", "parent", "weight")), ("key", "u8")])
 
 BIN_SAMPLE_ROWS = 20_000
 HISTOGRAM_BYTES_PER_PASS = 16 * 2**20
@@ -80,13 +81,14 @@ def grow(roots: np.ndarray, growth: Growth, histograms: Histograms, leave_up_to:
         children = parents.repeat(2)
         children["index"] = len(nodes) + np.arange(len(children))
         children["depth"] += 1
+        children["parent"], children["weight"] = helps.repeat(2), splits["weights"].ravel()
         children["key"] = scramble(children["key"], np.arange(len(children)) % 2)
         at = parents["index"]
         nodes["feature"][at], nodes["cut"][at] = splits["feature"], splits["cut"]
         nodes["jump"][at] = children["index"][::2] - at
         nodes = join_nodes([nodes, leaves(splits["values"].ravel(), children["depth"])])
 
-        weight = splits["weights"].ravel()
+        weight = children["weight"]
         may_split = (children["depth"] < growth.max_depth) & (weight >= growth.least_weight)
         left_open.append(children.compress(may_split & (weight <= leave_up_to)))
         frontier = children.compress(may_split & (weight > leave_up_to))
@@ -106,30 +108,43 @@ def join_nodes(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
 
 
-def pruned(nodes: np.ndarray, depth: int | None) -> np.ndarray:
-    """The trees with their nodes at ``depth`` turned into leaves."""
-    if depth and nodes["depth"].max() > depth:
-        nodes, last = nodes.view(np.uint8).copy().view(NODE), np.flatnonzero(nodes["depth"] == depth)
-        nodes["jump"][last], nodes["cut"][last] = 0, NO_CUT
-    return nodes
-
-
-def descend(nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | int) -> np.ndarray:
-    """The leaf that each row of binned features reaches from ``start``."""
-    at, row_starts = np.zeros(len(codes), np.intp) + start, np.arange(len(codes)) * codes.shape[1]
-    while (here := nodes.take(at))["jump"].any():
-        at += here["jump"] + (codes.take(row_starts + here["feature"]) > here["cut"])
+def descend(nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | int, steps: int = UNLIMITED_DEPTH) -> np.ndarray:
+    """The node that each row of binned features reaches from ``start``: a leaf, unless it runs out of steps."""
+    at, row_starts = np.zeros(len(codes), np.intp) + start, np.arange(0, codes.size, codes.shape[1])
+    for _ in range(steps):
+        here = nodes.take(at)
+        move = here["jump"] + (codes.take(row_starts + here["feature"]) > here["cut"])
+        if not move.any():
+            break
+        at += move
     return at
 
 
 def across_blocks(blocks: Blocks, growth: Growth, weigh: Weighting) -> Histograms:
-    """Histograms over binned blocks, one pass for as many open nodes, of all trees together, as fit into its budget."""
+    """Histograms over binned blocks: one pass for as many open nodes, of all trees together, as fit into its budget.
+
+    While a whole level fits, only the lighter of two siblings is counted; the other is what remains of their parent.
+    """
+    step, above = growth.nodes_within(HISTOGRAM_BYTES_PER_PASS), None
+
+    def counted(nodes: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        return blocks.total(partial(_block_histogram, growth, weigh, nodes, stretch))
 
     def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        step = growth.nodes_within(HISTOGRAM_BYTES_PER_PASS)
-        for first in range(0, len(frontier), step):
-            stretch = frontier[first : first + step]
-            yield stretch, blocks.total(partial(_block_histogram, growth, weigh, nodes, stretch))
+        nonlocal above
+        if len(frontier) > step or not growth.tries_every_feature:
+            above = None
+            yield from ((part, counted(nodes, part)) for part in np.split(frontier, range(step, len(frontier), step)))
+            return
+        left = np.flatnonzero((np.diff(frontier["parent"]) == 0) & (above is not None))
+        is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
+        heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
+        direct = np.delete(np.arange(len(frontier)), heavier)
+        sums = counted(nodes, frontier[direct]).take(np.searchsorted(direct, range(len(frontier))), axis=3, mode="clip")
+        if len(heavier):
+            sums[:, :, :, heavier] = above.take(frontier["parent"][heavier], axis=3) - sums.take(lighter, axis=3)
+        above = sums.copy()
+        yield frontier, sums
 
     return histograms
 
@@ -138,7 +153,7 @@ def _block_histogram(growth: Growth, weigh: Weighting, nodes: np.ndarray, fronti
     parts = []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
         weight, weighted = weigh(block, int(own["tree"][0]))
-        slot = _slots(own, descend(nodes, block.x, own["root"][0]))
+        slot = _slots(own, descend(nodes, block.x, own["root"][0], own["depth"][0]))
         columns = slot, block.x, weight, weighted
         if len(inside := np.flatnonzero((slot >= 0) & (weight > 0))) < len(slot):
             columns = (values.take(inside, axis=0) for values in columns)
@@ -152,7 +167,7 @@ def within_task(growth: Growth, codes: np.ndarray, weight: np.ndarray, weighted:
     step = growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
 
     def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows[0] = descend(nodes, rows[1], rows[0])
+        rows[0] = descend(nodes, rows[1], rows[0], steps=1)
         slot = _slots(frontier, rows[0])
         stretch_no = (slot + step) // step
         ends = np.bincount(stretch_no, minlength=(len(frontier) - 1) // step + 2).cumsum()
@@ -187,6 +202,7 @@ class Ensemble:
     base: float = 0.0
     low: float = -np.inf
     high: float = np.inf
+    max_depth: int = UNLIMITED_DEPTH
 
     @classmethod
     def of(cls, edges: np.ndarray, trees: list[Grown], weights: list[float], combine: str, **more: float) -> Self:
@@ -196,7 +212,7 @@ class Ensemble:
 
     def leaf_ids(self, x: np.ndarray) -> np.ndarray:
         codes = to_bins(x, self.edges)
-        return np.array([descend(self.nodes, codes, root) for root in self.roots]).T
+        return np.array([descend(self.nodes, codes, root, self.max_depth) for root in self.roots]).T
 
     def outputs(self, x: np.ndarray) -> np.ndarray:
         return np.clip(self.nodes["value"][self.leaf_ids(x)], self.low, self.high)
@@ -216,12 +232,14 @@ class Ensemble:
 
     def reduced_to(self, params: dict[str, Any]) -> Self:
         """The ensemble that fewer trees, and for averaged trees a lower depth, would have given."""
-        first, nodes = slice(params.get("n_estimators")), pruned(self.nodes, params.get("max_depth"))
-        return replace(self, nodes=nodes, roots=self.roots[first], weights=self.weights[first], gains=self.gains[first])
+        first, depth = slice(params.get("n_estimators")), params.get("max_depth") or UNLIMITED_DEPTH
+        return replace(self, roots=self.roots[first], weights=self.weights[first], gains=self.gains[first], max_depth=depth)
 
 
 class TreeModel(RegressionModel):
     predictor_type = Ensemble
+    # The model that this one was reduced from, whose broadcast it shares.
+    _whole: Self | None = None
 
     def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
         """Like ``transform``, adding each tree's output as ``tree_predictions`` and its leaf as ``leaf_ids``."""
@@ -236,7 +254,9 @@ class TreeModel(RegressionModel):
         """The model that ``spec`` gives, if it differs from this one's only as ``Ensemble.reduced_to`` allows."""
         predictor = self.predictor.reduced_to(spec.params)
         table = None if self.table is None else self.table.where(F.col("tree") < len(predictor.roots))
-        return type(self)(spec, self.signature, predictor, table)
+        reduced = type(self)(spec, self.signature, predictor, table)
+        reduced._whole = self._whole or self
+        return reduced
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's loss reduction, averaged over the trees that split at all."""
@@ -245,5 +265,9 @@ class TreeModel(RegressionModel):
         shares = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
         return dict(zip(self.columns.features, shares.tolist()))
 
+    def _remote_predictor(self) -> Callable[[], Ensemble]:
+        shared, params = (self._whole or self)._shared, self.spec.params
+        return lambda: shared.value.reduced_to(params)
+
     def _gains(self) -> np.ndarray:
         return self.predictor.gains

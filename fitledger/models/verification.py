@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from fitledger.models.base import RegressionModel, SignatureError
 from fitledger.models.store import ModelStore
-from fitledger.operators.metrics import regression_metrics
+from fitledger.operators.metrics import TOLERANCE, regression_metrics
 from fitledger.session import local_frame, side_by_side
-from fitledger.tracking.predictions import TOLERANCE
 
 
 def check_inputs(model: RegressionModel, inputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -129,7 +129,7 @@ def attempts(deliveries: DataFrame) -> DataFrame:
 def attempt_outcomes(stored_attempts: DataFrame, timeout: timedelta = timedelta(hours=1)) -> DataFrame:
     """Duration and outcome of attempts. One without an end is 'running', or 'timeout' once event time has moved on.
 
-    The timeout is judged on reading rather than stored, so a late end simply replaces it. Batch only.
+    The timeout is decided on reading rather than stored, so a late end simply replaces it. Batch only.
     """
     now = stored_attempts.agg(F.max("last_event_at")).scalar()
     still_open = F.when(now > F.col("started_at") + timeout, "timeout").otherwise("running")

@@ -1,10 +1,12 @@
 """The job history: one nested document per save of a job's run, of which the newest save counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import finite
+from fitledger.operators.joins import balanced_join
 from fitledger.operators.ranking import number_rows, top_k
+from fitledger.session import materialize
 from fitledger.sources.stored import Table
 
 RETAINED_RUNS = 100
@@ -100,7 +102,7 @@ def job_statistics(history: DataFrame, retained: int = RETAINED_RUNS) -> DataFra
 def stage_statistics(history: DataFrame) -> DataFrame:
     """Per job and stage name how often the stage ran and failed, and its share of the job's time."""
     seconds = finite(F.col("duration_seconds"))
-    per_stage = (
+    per_stage = materialize(
         current_saves(history)
         .select("job_name", F.inline("stages"))
         .where(F.isnotnull("stage_name"))
@@ -114,6 +116,6 @@ def stage_statistics(history: DataFrame) -> DataFrame:
             F.max(seconds).alias("max_seconds"),
         )
     )
-    # This window holds one row per stage name of a job, however many runs the job has.
-    job_seconds = F.sum("total_seconds").over(Window.partitionBy("job_name"))
-    return per_stage.withColumn("time_share", F.try_divide("total_seconds", job_seconds))
+    per_job = per_stage.groupBy("job_name").agg(F.sum("total_seconds").alias("job_seconds"))
+    time_share = F.try_divide("total_seconds", "job_seconds").alias("time_share")
+    return balanced_join(per_stage, per_job, ["job_name"], ["stage_name"]).select(*per_stage.columns, time_share)

@@ -9,13 +9,21 @@ from fitledger import limits
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
+COUNTED_PER_SHARD = 500
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, each with the number of ``_shards`` it needs."""
-    shards = F.ceil(F.count("*") / limits.rows_per_task(rows.sparkSession)).cast("int").alias("_shards")
-    heavy = rows.groupBy(*on).agg(shards).where(F.col("_shards") > 1)
-    return heavy.orderBy(F.desc("_shards"), *on).limit(MAX_HOT_KEYS)
+def hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, each with the number of ``_shards`` it needs.
+
+    Counts are estimated from rows picked by hash, so next to nothing is shuffled and every evaluation agrees. They only
+    steer the layout: a key that is misjudged is still joined in full.
+    """
+    shard_rows = limits.rows_per_task(rows.sparkSession)
+    one_in = max(shard_rows // COUNTED_PER_SHARD, 1)
+    shards = F.ceil(F.count("*") * one_in / shard_rows).cast("int").alias("_shards")
+    counted = rows.where(F.xxhash64(*on, *spread_by) % one_in == 0).groupBy(*on).agg(shards)
+    hottest = counted.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *on).limit(MAX_HOT_KEYS)
+    return hottest.select(F.struct(*on).alias("_key"), "_shards")
 
 
 def deal_to_shards(rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:
@@ -37,7 +45,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows.")
-    hot = hot_keys(facts, on)
+    hot = hot_keys(facts, on, spread_by)
     dealt = deal_to_shards(facts, hot, on, spread_by, "_shard")
     return dealt.join(copy_to_shards(lookup, hot, on, "_shard"), [*on, "_shard"], how).drop("_shard")
 
@@ -52,4 +60,6 @@ def _shard_count() -> Column:
 
 
 def _with_shard(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str, shard: Column) -> DataFrame:
-    return rows.join(F.broadcast(hot), list(on), "left").select(*rows.columns, shard.alias(name))
+    # Keys are matched as structs, in which nulls are equal: a missing key can be as hot as any other.
+    flagged = rows.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
+    return flagged.select(*rows.columns, shard.alias(name))

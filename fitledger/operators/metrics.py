@@ -10,6 +10,8 @@ from fitledger.functions.numbers import all_finite
 
 METRICS = ("r2_score", "rmse", "mae", "mape")
 METRIC_COLUMNS = ", ".join(f"{name} double" for name in METRICS)
+# Predictions or metrics that differ by less than this count as the same.
+TOLERANCE = 1e-6
 
 
 def is_scorable() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, MapType, StructField
 
 from fitledger.functions.maps import sorted_entries
-from fitledger.functions.numbers import finite, is_finite
+from fitledger.functions.numbers import IS_FINITE, finite, for_each
 
 
 class DataQualityError(ValueError):
@@ -17,39 +17,40 @@ class DataQualityError(ValueError):
 
 def column_profile(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """One row per column: its missing (null or NaN) and infinite cells, and the spread of its finite ones."""
-
-    def figures(name: str) -> Column:
-        value = F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name == target).alias("is_target"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull() | F.isnan(value)).alias("n_missing"),
-            F.count_if(F.abs(value) == math.inf).alias("n_infinite"),
-            F.avg(finite(value)).alias("mean_value"),
-            F.stddev_samp(finite(value)).alias("std_value"),
-            F.min(finite(value)).alias("min_value"),
-            F.max(finite(value)).alias("max_value"),
-        )
-
-    total_missing = F.aggregate("columns", F.lit(0).cast("bigint"), lambda total, column: total + column.n_missing)
-    return (
-        rows.agg(F.array(*map(figures, columns)).alias("columns"))
-        .select(F.inline("columns"), total_missing.alias("total_missing"))
-        .select(
-            *("column_name", "is_target", "n_rows", "n_missing", "n_infinite", "total_missing"),
-            *("mean_value", "std_value", "min_value", "max_value"),
-        )
+    # Figures for each column in one wide aggregate would be too much code to compile, so the cells are grouped instead.
+    cells = rows.selectExpr(f"posexplode(array({for_each('double({0})', columns)})) AS (place, value)")
+    value = F.col("value")
+    figures = cells.groupBy("place").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(value.isNull() | F.isnan(value)).alias("n_missing"),
+        F.count_if(F.abs(value) == math.inf).alias("n_infinite"),
+        F.avg(finite(value)).alias("mean_value"),
+        F.stddev_samp(finite(value)).alias("std_value"),
+        F.min(finite(value)).alias("min_value"),
+        F.max(finite(value)).alias("max_value"),
+    )
+    # One entry per column. Listing the names from this single row gives every column a row even if the table is empty.
+    table = figures.agg(
+        F.map_from_entries(F.collect_list(F.struct("place", F.struct("*")))).alias("by_place"),
+        F.zeroifnull(F.sum("n_missing")).alias("total_missing"),
+    )
+    own = F.col("by_place")[F.col("place")]
+    return table.select("*", F.posexplode(F.lit(list(columns))).alias("place", "column_name")).select(
+        "column_name",
+        (F.col("column_name") == target).alias("is_target"),
+        *(F.zeroifnull(own[name]).alias(name) for name in ("n_rows", "n_missing", "n_infinite")),
+        "total_missing",
+        *(own[name].alias(name) for name in ("mean_value", "std_value", "min_value", "max_value")),
     )
 
 
 def unusable_cells(columns: Sequence[str]) -> Column:
     """How many of a row's cells are null, NaN or infinite."""
-    return sum((~is_finite(name)).cast("int") for name in columns)
+    return F.expr(for_each(f"int(NOT {IS_FINITE})", columns, " + "))
 
 
 def with_gate(profiles: DataFrame, expected_features: int) -> DataFrame:
-    """Judge profiles with ``n_samples``, ``missing_values`` and ``n_features``: add ``failed_rule`` and ``passed``."""
+    """Check profiles with ``n_samples``, ``missing_values`` and ``n_features``: add ``failed_rule`` and ``passed``."""
     failed_rule = (
         F.when(F.col("n_samples") == 0, "empty")
         .when(F.col("missing_values") > 0, "missing_values")

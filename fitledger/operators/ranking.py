@@ -68,7 +68,8 @@ def number_rows(
         *(combine(total).over(group).alias(total) for total, (combine, _) in totals.items()),
     )
     number = (F.col("_slot") + F.col("_offset")).alias(name)
-    return laid_out.join(offsets, "_piece").select(*rows.columns, number, *totals)
+    # Without groups there is one piece per partition, which is few enough to broadcast.
+    return laid_out.join(offsets if by else F.broadcast(offsets), "_piece").select(*rows.columns, number, *totals)
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:

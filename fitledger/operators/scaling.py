@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitledger.functions.numbers import for_each
 from fitledger.operators.profile import DataQualityError
 from fitledger.sources import files
 
@@ -21,12 +22,9 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         # Merging partial means leaves a constant column with a deviation of a few last bits instead of 0.
-        constant = {name: F.min(name) == F.max(name) for name in columns}
-        means = [F.when(constant[name], F.min(name)).otherwise(F.avg(name)) for name in columns]
-        deviations = [F.when(constant[name], 0.0).otherwise(F.stddev_pop(name)) for name in columns]
-        found = rows.agg(
-            F.count("*").alias("n_rows"), F.array(*means).alias("means"), F.array(*deviations).alias("deviations")
-        ).first()
+        means = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", columns)
+        deviations = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", columns)
+        found = rows.selectExpr("count(*) AS n_rows", f"array({means}) AS means", f"array({deviations}) AS deviations").first()
         if not found.n_rows:
             raise DataQualityError("There are no rows to learn a scaling from.")
         return cls(dict(zip(columns, found.means)), dict(zip(columns, found.deviations)))

@@ -36,13 +36,17 @@ def exact_split(
     shuffle: bool = True,
     name: str = "split",
 ) -> DataFrame:
-    """Mark exactly ``ceil(n * test_share)`` rows 'test': a seeded draw, or without ``shuffle`` the highest keys."""
+    """Mark exactly ``ceil(n * test_share)`` rows 'test': a seeded draw, or without ``shuffle`` the highest keys.
+
+    Only the keys are sorted, to find the last test row; the rows themselves are compared with it where they lie.
+    """
     _check_range("The test share", test_share, TEST_SHARE_RANGE)
-    order = [F.xxhash64(F.lit(seed), key), key] if shuffle else [F.desc(key)]
-    numbered = number_rows(rows, [], order, "_place", {"_n": (F.sum, F.lit(1))})
+    draw = (F.xxhash64(F.lit(seed), key) if shuffle else F.lit(0)).alias("draw")
+    numbered = number_rows(rows.select(draw, key), [], [F.desc("draw"), F.desc(key)], totals={"_n": (F.sum, F.lit(1))})
     # Decimal arithmetic, because 15 * 0.2 is slightly above 3 in floating point.
-    test_size = F.ceil(F.col("_n") * F.lit(Decimal(str(test_share))))
-    return numbered.select(*rows.columns, _side(F.col("_place") <= test_size).alias(name))
+    border = numbered.where(F.col("row_no") == F.ceil(F.col("_n") * F.lit(Decimal(str(test_share))))).collect()
+    last_draw, last_key = border[0][:2] if border else (None, None)
+    return rows.withColumn(name, _side((draw > last_draw) | ((draw == last_draw) & (F.col(key) >= last_key))))
 
 
 def contiguous_folds(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
@@ -57,6 +61,12 @@ def contiguous_folds(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
     return numbered.select(*rows.columns, "row_no", fold.cast("int").alias("fold"))
 
 
+def with_fold(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
+    """Add only the ``fold`` of ``contiguous_folds``, which takes no more than the first key of each and moves no rows."""
+    starts = contiguous_folds(rows.select(key), key, n_folds).groupBy("fold").agg(F.min(key)).collect()
+    return rows.withColumn("fold", sum(((F.col(key) >= start).cast("int") for _, start in starts), F.lit(-1)))
+
+
 def check_folds(n_folds: int) -> None:
     _check_range("The number of folds", n_folds, FOLD_RANGE)
 

@@ -13,12 +13,11 @@ from fitledger.models.data import SplitRule, split_table
 from fitledger.models.fitting import fit, predictions
 from fitledger.models.store import load_model
 from fitledger.models.tuning import cross_validate, grid, rank_by_folds
-from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, regression_metrics
+from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, TOLERANCE, regression_metrics
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, materialize, side_by_side
 from fitledger.sources.stored import Table
 from fitledger.tracking.fields import FINISHED
-from fitledger.tracking.predictions import TOLERANCE
 from fitledger.tracking.run_log import Run, RunLog
 
 

@@ -12,6 +12,7 @@ from fitledger.models.base import RegressionModel
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Dataset, Split, SplitRule, split_table, store_split
 from fitledger.models.fitting import predictions
+from fitledger.models.trees import TreeModel
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, regression_metrics, with_errors
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, side_by_side
@@ -111,13 +112,15 @@ def tracked_sweep(
         return {row.run_name for row in wanted.select("run_name").distinct().collect()}
 
     def run_one(spec: ModelSpec) -> None:
-        def judge(model: RegressionModel, test: Dataset) -> dict[str, Any]:
+        def store_and_score(model: RegressionModel, test: Dataset) -> dict[str, Any]:
             stored = workspace.table(f"predictions/{spec.run_name}")
             stored.replace(with_errors(predictions(model, test)))
+            if isinstance(model, TreeModel):
+                workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
             return regression_metrics(stored.read()).first().asDict()
 
         run = Run(experiment, spec.run_name, tags={"experiment_type": "model_comparison"})
-        workspace.runs.record(workspace.train(run, spec, split, judge))
+        workspace.runs.record(workspace.train(run, spec, split, store_and_score))
 
     done = names_done()
     with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:

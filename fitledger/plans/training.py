@@ -67,13 +67,13 @@ def train_and_record(
     return local_frame(workspace.spark, [profile | trained | scores], schema)
 
 
-def _pass_gate(verdict: Row) -> dict[str, Any]:
-    if not verdict.passed:
+def _pass_gate(finding: Row) -> dict[str, Any]:
+    if not finding.passed:
         raise DataQualityError(
-            f"The data breaks the rule '{verdict.failed_rule}': {verdict.n_samples} rows, {verdict.n_features} features,"
-            f" {verdict.missing_values} missing values."
+            f"The data breaks the rule '{finding.failed_rule}': {finding.n_samples} rows, {finding.n_features} features,"
+            f" {finding.missing_values} missing values."
         )
-    return verdict.asDict()
+    return finding.asDict()
 
 
 def train_and_explain(
@@ -110,7 +110,7 @@ def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
     Files that fail the quality gate contribute nothing and are listed, with the rule they broke, in the table ``gate``.
     Records have no ids, so they are split by file and line number.
     """
-    verdicts, sides = workspace.table("gate", partition_by=("passed",)), workspace.table("split", partition_by=("split",))
+    findings, sides = workspace.table("gate", partition_by=("passed",)), workspace.table("split", partition_by=("split",))
     columns = Columns(key="record_key")
 
     def gate() -> dict[str, int]:
@@ -118,7 +118,7 @@ def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
         return gate_files(source_files, workspace.folder).agg(*counts).first().asDict()
 
     def split_records() -> None:
-        passed = source_files.join(verdicts.read().where("passed"), "file_id", "semi")
+        passed = source_files.join(findings.read().where("passed"), "file_id", "semi")
         records = raw_files.typed_records(raw_files.plain_lines(passed))
         keyed = records.select(F.concat_ws(":", "file_id", "line_no").alias(columns.key), *VALUES)
         sides.replace(hash_split(keyed, columns.key))
@@ -147,9 +147,9 @@ def train_monitored(
             table = Columns().usable(table) if skip_unusable else table
             metrics["n_samples"] = table.count()
         with run.stage("validate") as metrics:
-            verdict = table_gate(table, FEATURES, TARGET, len(FEATURES)).first()
-            metrics["missing_values"] = verdict.missing_values
-            _pass_gate(verdict)
+            finding = table_gate(table, FEATURES, TARGET, len(FEATURES)).first()
+            metrics["missing_values"] = finding.missing_values
+            _pass_gate(finding)
         with split_table(table) as split:
             with run.stage("train") as metrics:
                 metrics["train_size"] = split.train.size

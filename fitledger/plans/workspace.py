@@ -58,9 +58,9 @@ class Workspace:
             raise ValueError(f"{self.folder} holds a job with other settings, {found}. Choose a new output folder.")
 
     def train(
-        self, run: Run, spec: ModelSpec, split: Split, judge: Callable[[RegressionModel, Dataset], dict] = evaluate
+        self, run: Run, spec: ModelSpec, split: Split, score: Callable[[RegressionModel, Dataset], dict] = evaluate
     ) -> Run:
-        """Fit, judge and save a model under the run's name, and fill in the run. A failure marks the run; it is not raised."""
+        """Fit, score and save a model under the run's name, and fill in the run. A failure marks the run; it is not raised."""
         run.start_time = utc_now()
         run.params |= {"model_type": spec.model_type, **spec.params, "n_features": len(split.train.columns.features)}
         run.tags["algorithm_family"] = spec.family
@@ -69,7 +69,7 @@ class Workspace:
             started = time.perf_counter()
             model = fit(spec, split.train)
             fitted = time.perf_counter()
-            scores = judge(model, split.test)
+            scores = score(model, split.test)
             inference_seconds = time.perf_counter() - fitted
             run.metrics |= {name: scores[name] for name in METRICS} | {
                 "train_time_seconds": fitted - started,

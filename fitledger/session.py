@@ -25,6 +25,9 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
+    # Recording the Python call site of every column expression doubles the time it takes to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams never forget a key, so their state belongs on disk rather than on the heap.
@@ -92,6 +95,12 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """Submit the Spark jobs of up to ``at_once`` items together; results come back in the order of the items."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+    def in_own_pool(item: Item) -> Result:
+        # Under fair scheduling, the many short passes of one fit then do not queue behind a long stage of another.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+        return work(item)
+
+    with ThreadPoolExecutor(at_once, "fitledger") as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(in_own_pool), item) for item in items]
         return [future.result() for future in futures]

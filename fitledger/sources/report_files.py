@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitledger.functions.documents import number_member, text_member, with_document
 from fitledger.functions.numbers import DIGITS, decimal_value, iso_timestamp
-from fitledger.functions.text import csv_cells, explode_lines, once
+from fitledger.functions.text import csv_cells, explode_lines, once, without_returns
 from fitledger.sources.formats import read_table, read_whole_files
 from fitledger.sources.schemas import SCHEMAS
 
@@ -60,7 +60,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_results(report_files: DataFrame) -> Parsed:
     """One row per line of the results summaries, under the same column names whatever each file calls them."""
-    summaries = _of_kind(report_files, "results").withColumn("body", F.translate("body", "\r", ""))
+    summaries = _of_kind(report_files, "results").withColumn("body", without_returns("body"))
     header = F.col("header")
     places = [
         F.coalesce(*(F.nullif(F.array_position(header, name), F.lit(0)) for name in names)).cast("int").alias(column)
@@ -101,7 +101,7 @@ def _parse_metric_documents(report_files: DataFrame) -> Parsed:
 def _parse_step_files(report_files: DataFrame) -> Parsed:
     step_files = (
         _of_kind(report_files, "steps")
-        .withColumn("body", F.translate(F.coalesce("body", F.lit("")), "\r", ""))
+        .withColumn("body", without_returns(F.coalesce("body", F.lit(""))))
         .withColumn("metric", once(F.regexp_extract("body", r"\Astep\t([^\t\n]+)(\n|\z)", 1)))
     )
     has_header = F.col("metric") != ""

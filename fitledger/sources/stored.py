@@ -103,7 +103,11 @@ class KeyedTable(Table):
         with self._writing:
             self.append(rows)
             if len(self._live()) > COMPACT_AFTER:
-                self.replace(self.read())
+                self.replace(self.arrange(self.read()))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Partition rows the way the table is best stored."""
+        return rows
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return top_k(rows, self.key, [F.desc("revision")], 1, "_age")
@@ -112,18 +116,20 @@ class KeyedTable(Table):
 class GroupedTable(KeyedTable):
     """A table with many rows per key, where an upsert replaces all rows of the keys it mentions.
 
-    Rows are stored in ranges of key and ``member``. Parquet statistics then let a filter on one key skip the rest of
-    the table, without a folder per key and without a large key ending up in a single file.
+    Rows that went through ``arrange`` lie in ranges of key and ``member``. Parquet statistics then let a filter on one
+    key skip the rest of the table, without a folder per key and without a large key ending up in a single file.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], member: str):
         super().__init__(spark, root, key)
         self.member = member
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key, self.member)
+
     def _current(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("revision").alias("revision"))
         return balanced_join(rows, newest, [*self.key, "revision"], [self.member], "semi")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        order = [*self.key, self.member]
-        super()._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), kind)
+        super()._write(rows.sortWithinPartitions(*self.key, self.member), kind)

@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitledger.functions.numbers import all_finite, floor_to, is_finite
+from fitledger.functions.numbers import all_finite, floor_to
 from fitledger.models.catalog import with_catalog
 from fitledger.operators.joins import balanced_join
 from fitledger.operators.metrics import is_scorable, regression_metrics, with_errors
-from fitledger.operators.ranking import with_previous
-from fitledger.session import materialize
 from fitledger.sources.schemas import KEY
 from fitledger.sources.stored import GroupedTable
 from fitledger.tracking.fields import model_type
 
 PREDICTION_KEY = ["run_id", KEY]
-# Predictions that differ by less than this count as the same.
-TOLERANCE = 1e-6
 # percentile_approx is off by at most 1/accuracy in rank.
 QUANTILE_ACCURACY = 10_000
 
@@ -37,7 +33,8 @@ def error_table(spark: SparkSession, folder: str) -> GroupedTable:
 def store_errors(predictions: DataFrame, folder: str) -> DataFrame:
     """Store the error of every prediction, replacing the rows of exactly these runs, and return the whole table."""
     table = error_table(predictions.sparkSession, folder)
-    table.upsert(with_errors(without_copies(predictions)))
+    # Arranging brings copies together, so removing them needs no shuffle of its own.
+    table.upsert(with_errors(without_copies(table.arrange(predictions))))
     return table.read()
 
 
@@ -45,41 +42,6 @@ def metrics_by_run(predictions: DataFrame) -> DataFrame:
     return regression_metrics(without_copies(predictions), ["run_id"])
 
 
-def compare_reruns(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Compare each run's predictions with those of the run of the same experiment and name that came before it."""
-    points = predictions.where(is_finite("predicted")).select(*PREDICTION_KEY, "predicted")
-    named = runs.where(F.isnotnull("run_name")).select("run_id", "experiment", "run_name", "start_time")
-    comparable = materialize(named.join(points.select("run_id").distinct(), "run_id"))
-    pairs = with_previous(comparable, ["experiment", "run_name"], ["start_time", "run_id"], ["run_id"])
-
-    # A run takes part in at most two comparisons: as the newer side of one and the older side of the next.
-    roles = (
-        pairs.select(F.struct("run_id", "prev_run_id").alias("pair"))
-        .select("pair", F.explode(F.array("pair.run_id", "pair.prev_run_id")).alias("run_id"))
-        .groupBy("run_id")
-        .agg(F.collect_list("pair").alias("pairs"))
-    )
-    is_newer = F.col("run_id") == F.col("pair.run_id")
-    aligned = (
-        balanced_join(points, roles, ["run_id"], [KEY])
-        .withColumn("pair", F.explode("pairs"))
-        .groupBy("pair", KEY)
-        .agg(
-            F.max(F.when(is_newer, F.col("predicted"))).alias("new"),
-            F.max(F.when(~is_newer, F.col("predicted"))).alias("prev"),
-        )
-    )
-    gap = F.abs(F.col("new") - F.col("prev"))
-    compared = aligned.groupBy("pair.run_id", "pair.prev_run_id").agg(
-        F.count(gap).alias("n_common"),
-        F.count_if(F.isnull("prev")).alias("n_only_new"),
-        F.count_if(F.isnull("new")).alias("n_only_prev"),
-        F.max(gap).alias("max_abs_diff"),
-    )
-    same_rows = F.col("n_only_new") + F.col("n_only_prev") == 0
-    return compared.withColumn("is_reproduced", same_rows & (F.col("max_abs_diff") < TOLERANCE))
-
-
 def errors_by_segment(
     predictions: DataFrame,
     tracts: DataFrame,

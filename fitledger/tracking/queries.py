@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import load
-from fitledger.tracking import documents, points, predictions, rankings, registry, summaries
+from fitledger.tracking import documents, points, predictions, rankings, registry, reruns, summaries
 from fitledger.tracking.fields import FINISHED
 
 RECENT_GOOD_FORESTS = rankings.RunFilter(
@@ -100,6 +100,11 @@ def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.latest_versions(load(spark, data_dir, "model_versions"), load(spark, data_dir, "runs"))
 
 
+def deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version that each model name stands for in Staging and in Production, and where its model lies."""
+    return registry.deployed_versions(load(spark, data_dir, "model_versions"), load(spark, data_dir, "runs"))
+
+
 def register_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after each experiment's best run has become the next version of its model."""
     return _registry_copy(spark, data_dir).register_best(load(spark, data_dir, "runs"), execution="first")
@@ -143,7 +148,17 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_rerun_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rerun reproduced the predictions of the run before it."""
-    return predictions.compare_reruns(load(spark, data_dir, "runs"), load(spark, data_dir, "predictions"))
+    return reruns.compare_predictions(load(spark, data_dir, "runs"), load(spark, data_dir, "predictions"))
+
+
+def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters and metrics that changed between each rerun and the run before it."""
+    return reruns.compare_records(load(spark, data_dir, "runs"))
+
+
+def prediction_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash of each run's predictions, and the first run with exactly the same ones."""
+    return reruns.prediction_fingerprints(load(spark, data_dir, "predictions"))
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

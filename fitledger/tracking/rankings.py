@@ -29,6 +29,7 @@ class RunFilter:
     """Conditions that must all hold. ``metrics`` holds triples like ``("rmse", "<", 3.5)``; what is absent never matches."""
 
     experiments: Sequence[str] = ()
+    model_types: Sequence[str] = ()
     status: str | None = None
     metrics: Sequence[tuple[str, str, float]] = ()
     params: Mapping[str, str] = field(default_factory=dict)
@@ -43,6 +44,8 @@ class RunFilter:
         conditions += [F.col("tags")[name] == value for name, value in self.tags.items()]
         if self.experiments:
             conditions.append(F.col("experiment").isin(*self.experiments))
+        if self.model_types:
+            conditions.append(model_type().isin(*self.model_types))
         if self.status is not None:
             conditions.append(F.col("status") == self.status)
         if self.started_after is not None:

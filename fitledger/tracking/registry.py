@@ -59,6 +59,19 @@ def latest_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     return balanced_join(models, scores, ["latest_run_id"], ["model_name"], "left").select(*models.columns, "r2_score")
 
 
+def deployed_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """What to load for a model name in Staging or Production: the highest version there, with its location and R2."""
+    newest = F.max(F.struct("version_no", "run_id"))
+    deployed = (
+        versions.where(F.col("stage").isin(*EXCLUSIVE_STAGES))
+        .groupBy("model_name", "stage")
+        .agg(F.count("*").alias("n_versions"), newest.version_no.alias("version_no"), newest.run_id.alias("run_id"))
+    )
+    models = runs.select("run_id", F.concat("artifact_uri", F.lit("/model")).alias("model_uri"), metric("r2_score"))
+    joined = balanced_join(deployed, models, ["run_id"], ["model_name"], "left")
+    return joined.select(*deployed.columns, "model_uri", "r2_score")
+
+
 class StageChanges(NamedTuple):
     """Every version with its ``new_stage`` and ``n_applied``, and the rejected requests with their ``reason``."""
 
@@ -77,8 +90,8 @@ def stage_changes(versions: DataFrame, requests: DataFrame) -> StageChanges:
     )
     known = versions.select(*VERSION_KEY, F.lit(True).alias("is_known"))
     matched = balanced_join(requests, known, VERSION_KEY, ["request_id"], "left")
-    judged = materialize(matched.select(*requests.columns, reason.alias("reason")).distinct())
-    accepted = judged.where(F.isnull("reason")).withColumn("turn", F.struct("requested_at", "request_id"))
+    checked = materialize(matched.select(*requests.columns, reason.alias("reason")).distinct())
+    accepted = checked.where(F.isnull("reason")).withColumn("turn", F.struct("requested_at", "request_id"))
 
     own = accepted.groupBy(*VERSION_KEY).agg(F.count("*").alias("n_own"), F.max(F.struct("turn", "stage")).alias("last"))
     promotions = (
@@ -93,7 +106,7 @@ def stage_changes(versions: DataFrame, requests: DataFrame) -> StageChanges:
         F.when(displaced, "Archived").otherwise(F.col("own_stage")).alias("new_stage"),
         F.coalesce("n_own", F.lit(0)).alias("n_applied"),
     )
-    return StageChanges(changed, judged.where(F.isnotnull("reason")))
+    return StageChanges(changed, checked.where(F.isnotnull("reason")))
 
 
 class ModelRegistry:

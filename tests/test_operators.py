@@ -59,6 +59,13 @@ def test_balanced_join_equals_a_plain_join(spark, skewed, how):
         assert how == "anti" or largest_partition_share(joined) < 0.45
 
 
+def test_rows_without_a_key_are_spread_too(spark, skewed):
+    mostly_null = skewed.selectExpr("id", "nullif(key, 0) AS key")
+    with as_if_large(spark, 100):
+        joined = balanced_join(mostly_null, spark.range(20).toDF("key"), ["key"], ["id"], "left")
+        assert joined.count() == 4000 and largest_partition_share(joined) < 0.45
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark):
     draw = random.Random(3)
     rows = [(n, n % 2 if n else 9, draw.choice([0.5, draw.random()])) for n in range(301)]

@@ -16,7 +16,7 @@ from fitledger.tracking import points, queries, rankings, summaries
 from fitledger.tracking.registry import ModelRegistry
 from fitledger.tracking.run_log import Run, RunLog
 from tests import awkward
-from tests.support import by_key, run_sql
+from tests.support import assert_same_rows, by_key, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +106,18 @@ def test_error_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir):
             assert (values <= row[name]).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_fingerprints_group_exactly_the_runs_with_equal_predictions(spark, medium_dir, awkward_dir):
+    statement = """
+        SELECT run_id, count(*) AS n_rows,
+               min(run_id) OVER (PARTITION BY list((tract_id, predicted) ORDER BY tract_id)) AS first_run_id
+        FROM (SELECT DISTINCT run_id, tract_id, predicted FROM predictions WHERE isfinite(predicted))
+        GROUP BY run_id"""
+    for data_dir in (medium_dir, awkward_dir):
+        found = queries.prediction_fingerprints(spark, data_dir).drop("fingerprint")
+        assert_same_rows(found.toArrow(), run_sql(statement, data_dir))
+        assert not found.where("first_run_id != run_id").isEmpty()
+
+
 def test_the_run_log_records_points_and_failures(spark, tmp_path):
     log = RunLog(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), log.track(Run("trial", "fit", params={"bootstrap": True, "depth": None})) as run:
