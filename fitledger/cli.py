@@ -138,7 +138,9 @@ def _monitored(spark: SparkSession, given: Namespace) -> None:
     training.train_monitored(JobMonitor(spark, given.output), given.data, given.run_key, given.skip_unusable)
 
 
-@_command("sweep", DATA, OUTPUT, EXPERIMENT, ("--kind", {"choices": ("ranked", "tracked", "quick"), "default": "ranked"}))
+@_command(
+    "sweep", DATA, OUTPUT, EXPERIMENT, ("--kind", {"choices": ("ranked", "tracked", "quick"), "default": "ranked"})
+)
 def _sweep(spark: SparkSession, given: Namespace) -> DataFrame:
     """Compare nineteen models with a report (ranked) or with predictions and run records (tracked), or four (quick)."""
     job = {"ranked": sweeps.parallel_sweep, "tracked": sweeps.tracked_sweep, "quick": sweeps.compare_models}[given.kind]

@@ -10,7 +10,7 @@ JOBS_PER_STRETCH = 10_000
 
 
 def expand_grids(configs: DataFrame) -> DataFrame:
-    """One row per combination of the values in ``overrides``: ``job_no``, ``choices`` (``setting=value``) and ``n_jobs``.
+    """One row per combination of ``overrides``: ``job_no``, ``choices`` (``setting=value``) and ``n_jobs``.
 
     A job's number is read as a mixed-radix numeral with one digit per axis, the last axis changing fastest, so no axis
     is joined to another. Of a repeated setting only the last counts, and a configuration without axes is one job.

@@ -1,10 +1,13 @@
 -- Configurations as dotted settings.
 WITH settings AS (
-    SELECT config_id, 'model.' || entry.key AS setting, entry.value FROM configs, unnest(map_entries(model_cfg)) AS t(entry)
+    SELECT config_id, 'model.' || entry.key AS setting, entry.value
+    FROM configs, unnest(map_entries(model_cfg)) AS t(entry)
     UNION ALL
-    SELECT config_id, 'training.' || entry.key AS setting, entry.value FROM configs, unnest(map_entries(training_cfg)) AS t(entry)
+    SELECT config_id, 'training.' || entry.key AS setting, entry.value
+    FROM configs, unnest(map_entries(training_cfg)) AS t(entry)
     UNION ALL
-    SELECT config_id, 'data.' || entry.key AS setting, entry.value FROM configs, unnest(map_entries(data_cfg)) AS t(entry)
+    SELECT config_id, 'data.' || entry.key AS setting, entry.value
+    FROM configs, unnest(map_entries(data_cfg)) AS t(entry)
     WHERE NOT starts_with(entry.key, '_')
     UNION ALL
     SELECT config_id, 'experiment_name', coalesce(experiment, 'default') FROM configs

@@ -7,7 +7,8 @@ WITH configured AS (
 SELECT model_type, model_catalog.model_family IS NOT NULL AS in_catalog,
        coalesce(model_catalog.model_family, 'other') AS model_family, description,
        CASE WHEN in_catalog
-            THEN coalesce(array_to_string([e.key || '=' || e.value FOR e IN list_sort(map_entries(default_params))], ','), '')
+            THEN coalesce(array_to_string([e.key || '=' || e.value
+                 FOR e IN list_sort(map_entries(default_params))], ','), '')
        END AS default_settings,
        coalesce(configured.n, 0) AS n_configs, coalesce(executed.n, 0) AS n_runs
 FROM model_catalog FULL JOIN configured USING (model_type) FULL JOIN executed USING (model_type)

@@ -15,7 +15,8 @@ WITH sides AS (
     GROUP BY ALL
 )
 SELECT config_id,
-       CASE WHEN model_family IS NULL THEN 'unknown_model' WHEN reusable IS NULL THEN 'train' ELSE 'reuse' END AS action,
+       CASE WHEN model_family IS NULL THEN 'unknown_model' WHEN reusable IS NULL THEN 'train'
+            ELSE 'reuse' END AS action,
        reusable AS run_id
 FROM settled LEFT JOIN newest USING (experiment, model_type, settings)
 WHERE config_id IS NOT NULL

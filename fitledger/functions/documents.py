@@ -6,7 +6,16 @@ a string when asked for one. Here a body must be exactly one well-formed object,
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from fitledger.functions.text import once
 

@@ -27,6 +27,10 @@ def check_broadcast(spark: SparkSession, n_bytes: int, what: str) -> None:
         raise ValueError(f"{what} takes {n_bytes} bytes. Ask for fewer or shallower trees, or raise {BROADCAST_BYTES}.")
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs far more per row than its size in bytes suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,4 +1,4 @@
-"""What all fitted models have in common: a signature, scoring as a Spark ML transformer, and a form that can be saved."""
+"""What all fitted models share: a signature, scoring as a Spark ML transformer, and a form that can be saved."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -93,14 +93,13 @@ class Blocks(ABC):
         """Change every block of a working copy."""
 
     def sample(self, about: int, seed: int) -> np.ndarray:
-        """Features and target of roughly ``about`` rows, picked by their keys and sorted, for placing bins or kernels."""
+        """Features and target of roughly ``about`` rows, picked by their keys, for placing bins or kernels."""
         share = about / self.size
 
         def picked(block: Block) -> np.ndarray:
             return np.column_stack([block.x, block.y])[uniform(block.ids, seed) < share]
 
-        rows = self.total(picked, lambda some, more: np.concatenate([some, more]))
-        return rows[np.lexsort(rows.T)]
+        return self.total(picked, lambda some, more: np.concatenate([some, more]))
 
 
 class SparkBlocks(Blocks):
@@ -114,9 +113,9 @@ class SparkBlocks(Blocks):
 
     @classmethod
     def of(cls, rows: DataFrame, size: int) -> Self:
-        """Group ``id``, ``x``, ``y`` rows into blocks. Which rows share a block depends only on their ids and number."""
+        """Group ``id``, ``x``, ``y`` rows into blocks. Which rows share one depends only on their ids and number."""
         n_blocks = math.ceil(size / np.clip(size / 64, *BLOCK_ROWS))
-        partitions = min(n_blocks, max(limits.task_count(rows.sparkSession), n_blocks // BLOCKS_PER_PARTITION))
+        partitions = min(n_blocks, max(limits.cores(rows.sparkSession), n_blocks // BLOCKS_PER_PARTITION))
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
         groups = numbered.repartitionById(partitions, "block").groupBy("block")
         return cls(groups.applyInArrow(_pack_group, PACKED), size, partitions)

@@ -55,7 +55,9 @@ class Box:
         yield from self.halves[0].homes(points, who[~above])
         yield from self.halves[1].homes(points, who[above])
 
-    def in_reach(self, points: np.ndarray, who: np.ndarray, reach: np.ndarray, p: int) -> Iterator[tuple["Box", np.ndarray]]:
+    def in_reach(
+        self, points: np.ndarray, who: np.ndarray, reach: np.ndarray, p: int
+    ) -> Iterator[tuple["Box", np.ndarray]]:
         """Each leaf with those of the points that it is within ``reach`` of, a distance to the power of ``p``.
 
         The caller may shorten the reach between leaves.

@@ -63,6 +63,7 @@ _SEED = {"random_state": Param(DEFAULT_SEED, "int", 0, null_ok=True)}
 _JOBS = {"n_jobs": Param(-1, "int", -1)}
 _ALPHA = {"alpha": _positive(1.0, 1000)}
 _INTERCEPT = {"fit_intercept": _flag(True)}
+_SOLVER = {"solver": _choice("auto", "svd", "cholesky", "lsqr", "sparse_cg", "sag", "saga")}
 _ITERATIONS = {"max_iter": Param(1000, "int", 100, 100_000)}
 _TREES = {"n_estimators": Param(100, "int", 10, 1000)}
 _DEPTH = {"max_depth": Param(10, "int", 1, 100, null_ok=True)}
@@ -73,7 +74,7 @@ CATALOG = {
     "ridge": Entry(
         "linear",
         "Least squares with squared weights penalised",
-        _ALPHA | _INTERCEPT | {"solver": _choice("auto", "svd", "cholesky", "lsqr", "sparse_cg", "sag", "saga")} | _SEED,
+        _ALPHA | _INTERCEPT | _SOLVER | _SEED,
         ("alpha", "random_state"),
     ),
     "lasso": Entry(

@@ -55,7 +55,7 @@ class Columns(NamedTuple):
 
 
 class Dataset:
-    """Usable rows, with the forms that learners read them in. Each form is computed once, however many fits share it."""
+    """Usable rows, with the forms that learners read them in. Each is computed once, however many fits share it."""
 
     def __init__(self, rows: DataFrame, columns: Columns = Columns()):
         self.rows = rows.select(columns.key, *columns.values)
@@ -96,15 +96,16 @@ class Dataset:
         """All rows as one broadcast ``Block``, in order of their keys. Refused beyond the size limits."""
         if not self.can_be_shared:
             raise ValueError(f"{self.size} rows are too many to broadcast.")
-        return self._once("shared", lambda: self.spark.sparkContext.broadcast(Block.from_arrow(self.vectors().toArrow())))
+        return self._once(
+            "shared", lambda: self.spark.sparkContext.broadcast(Block.from_arrow(self.vectors().toArrow()))
+        )
 
     def vectors(self) -> DataFrame:
         """The rows as ``id``, ``x`` and ``y``, ready to be handed to Python tasks."""
         ship_library(self.spark)
         key, _, target = self.columns
-        return self.rows.select(
-            F.col(key).cast("bigint").alias("id"), self.columns.vector().alias("x"), F.col(target).cast("double").alias("y")
-        )
+        typed = self.rows.select(F.col(key).cast("bigint"), self.columns.vector(), F.col(target).cast("double"))
+        return typed.toDF("id", "x", "y")
 
     def release(self) -> None:
         """Give back the executor memory that the cached forms take."""

@@ -51,7 +51,7 @@ def fit(spec: ModelSpec, train: Dataset) -> RegressionModel:
 
 
 def _boost(spec: ModelSpec, train: Dataset) -> Ensemble:
-    """Boosting takes hundreds of short passes. On a small table, starting a job for each would cost more than the work."""
+    """Boosting takes hundreds of short passes. On a small table, a Spark job for each costs more than the work."""
     require_rows(train.size)
     if train.is_small:
         shared = train.shared

@@ -8,9 +8,10 @@ cuts, a minimum node size and other criteria than variance are available.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -40,14 +41,17 @@ from fitledger.models.trees import (
     open_roots,
     within_task,
 )
-from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys, spread
+from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys
 from fitledger.session import materialize, ship_library
 
 BRANCHES = "tree int, crown_leaf bigint, nodes binary, gains array<double>"
+BRANCHES_PER_TASK = 8
 # A row is drawn more often than this with a probability below 1e-13.
 MOST_DRAWS = 16
 # A crown takes about this many bytes per branch: its leaf, the nodes above it, and their record of being open.
 CROWN_BYTES_PER_BRANCH = 256
+# Trees on few rows grow side by side, up to about this many rows in all, so that numpy gets arrays worth its overhead.
+ROWS_GROWN_TOGETHER = 40_000
 
 
 @dataclass(frozen=True)
@@ -96,11 +100,12 @@ class Plan:
             weight = (draws < self.row_share).astype(float)
         return weight, weight * block.y
 
-    def whole_tree(self, binned: Block, tree: int) -> Grown:
-        weight, weighted = self.weigh(binned, tree)
-        drawn = np.flatnonzero(weight)
-        rows = within_task(self.growth, binned.x.take(drawn, axis=0), weight[drawn], weighted[drawn])
-        return grow(open_roots([tree], self.growth.seed), self.growth, rows)
+    def whole_trees(self, binned: Block, trees: Sequence[int]) -> Grown:
+        weight, weighted = map(np.concatenate, zip(*(self.weigh(binned, tree) for tree in trees)))
+        drawn = np.flatnonzero(weight > 0)
+        root, row = np.divmod(drawn, len(binned.ids))
+        histograms = within_task(self.growth, binned.x.take(row, axis=0), weight[drawn], weighted[drawn], root)
+        return grow(open_roots(trees, self.growth.seed), self.growth, histograms)
 
 
 def _feature_count(wanted: str | float | None, n_features: int) -> int:
@@ -116,10 +121,9 @@ def fit_forest(train: Dataset, spec: ModelSpec) -> "ForestModel":
     require_rows(train.size)
     plan = Plan.of(spec, Outline.of(TaskBlocks(train.shared.value) if train.is_small else train.blocks), train.size)
     crown, branches = (_grow_from_broadcast if train.is_small else _grow_from_blocks)(train, plan)
-    outline, every_tree = plan.outline, np.arange(plan.n_trees)
-    predictor = Ensemble(
-        outline.edges, crown.nodes, every_tree, np.ones(plan.n_trees), crown.gains, "mean", 0.0, outline.low, outline.high
-    )
+    edges, _, low, high = plan.outline
+    roots, weights = np.arange(plan.n_trees), np.ones(plan.n_trees)
+    predictor = Ensemble(edges, crown.nodes, roots, weights, crown.gains, "mean", low=low, high=high)
     return ForestModel(spec, Signature.of(train), predictor, branches)
 
 
@@ -127,7 +131,8 @@ def fit_forest_in_task(blocks: TaskBlocks, spec: ModelSpec) -> Ensemble:
     """The same forest as ``fit_forest`` gives, for when many fits run side by side with a task each."""
     plan = Plan.of(spec, Outline.of(blocks), blocks.size)
     binned, outline = plan.binned(blocks.block), plan.outline
-    trees = [plan.whole_tree(binned, tree) for tree in range(plan.n_trees)]
+    together = math.ceil(ROWS_GROWN_TOGETHER / blocks.size)
+    trees = [plan.whole_trees(binned, group) for group in batched(range(plan.n_trees), together)]
     return Ensemble.of(outline.edges, trees, [1.0] * plan.n_trees, "mean", low=outline.low, high=outline.high)
 
 
@@ -139,9 +144,9 @@ def _grow_from_broadcast(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
         binned = plan.binned(shared.value)
         for batch in batches:
             for tree in batch["id"].to_pylist():
-                yield _branch_row(tree, tree, plan.whole_tree(binned, tree))
+                yield _branch_row(tree, tree, plan.whole_trees(binned, [tree]))
 
-    trees = train.spark.range(plan.n_trees, numPartitions=min(plan.n_trees, limits.task_count(train.spark)))
+    trees = train.spark.range(plan.n_trees, numPartitions=min(plan.n_trees, limits.cores(train.spark)))
     no_gains = np.zeros((plan.n_trees, plan.growth.n_features))
     crown = Grown(leaves(np.zeros(plan.n_trees), 0), no_gains, open_roots(np.arange(plan.n_trees), plan.growth.seed))
     return crown, materialize(trees.mapInArrow(grow_trees, BRANCHES))
@@ -166,11 +171,16 @@ def _grow_from_blocks(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
             left_open, leaf = shared.value.left_open, parcels["crown_leaf"][0].as_py()
             root = left_open[[np.searchsorted(left_open["index"], leaf)]]
             rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), row)
-            histograms = within_task(growth, rows["codes"].copy(), rows["weight"].astype(float), rows["weighted"].copy())
+            histograms = within_task(
+                growth, rows["codes"].copy(), rows["weight"].astype(float), rows["weighted"].copy()
+            )
             return pa.Table.from_batches([_branch_row(int(root["tree"][0]), leaf, grow(root, growth, histograms))])
 
-        parcels = binned.to_frame(lambda block: _parcels(plan, shared.value, row, block), "crown_leaf bigint, rows binary")
-        return crown, materialize(spread(parcels, "crown_leaf").groupBy("crown_leaf").applyInArrow(grow_branch, BRANCHES))
+        parcels = binned.to_frame(
+            lambda block: _parcels(plan, shared.value, row, block), "crown_leaf bigint, rows binary"
+        )
+        by_leaf = parcels.repartition(max(len(crown.left_open) // BRANCHES_PER_TASK, limits.cores(spark)), "crown_leaf")
+        return crown, materialize(by_leaf.groupBy("crown_leaf").applyInArrow(grow_branch, BRANCHES))
 
 
 def _parcels(plan: Plan, crown: Grown, row: np.dtype, block: Block) -> Iterator[pa.RecordBatch]:
@@ -191,7 +201,9 @@ def _parcels(plan: Plan, crown: Grown, row: np.dtype, block: Block) -> Iterator[
 def _slices(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The bytes of the rows between successive borders, as a binary Arrow array."""
     offsets = (borders * rows.strides[0]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    )
 
 
 def _branch_row(tree: int, crown_leaf: int, branch: Grown) -> pa.RecordBatch:
@@ -208,8 +220,8 @@ def _branch_row(tree: int, crown_leaf: int, branch: Grown) -> pa.RecordBatch:
 class ForestModel(TreeModel):
     """The crown is the ``predictor`` and the branches are the ``table``.
 
-    A forest within the broadcast limit is scored without a shuffle. A larger one routes rows through the crown and joins
-    them to their branches, which needs the rows' key column.
+    A forest within the broadcast limit is scored without a shuffle. A larger one routes rows through the crown and
+    joins them to their branches, which needs the rows' key column.
     """
 
     def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
@@ -284,9 +296,11 @@ def _through_crown(crown: Ensemble, batches: Iterator[pa.RecordBatch]) -> Iterat
         codes = to_bins(matrix(batch["x"]), crown.edges)
         packed = _slices(codes, np.arange(len(codes) + 1))
         for tree, root in enumerate(crown.roots):
-            at = descend(crown.nodes, codes, root)
+            at = descend(crown.nodes, codes, root, crown.max_depth)
             trees, values = np.full(len(at), tree, np.int32), crown.nodes["value"][at]
-            yield pa.record_batch({"id": batch["id"], "tree": trees, "crown_leaf": at, "value": values, "codes": packed})
+            yield pa.record_batch(
+                {"id": batch["id"], "tree": trees, "crown_leaf": at, "value": values, "codes": packed}
+            )
 
 
 def _through_branch(max_depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -100,7 +100,13 @@ def _gamma(given: str | float, moments: Moments) -> float:
 
 
 def _weighted_sums(
-    machine: KernelMachine, basis: np.ndarray, terms: np.ndarray, centre: float, epsilon: float, floor: float, block: Block
+    machine: KernelMachine,
+    basis: np.ndarray,
+    terms: np.ndarray,
+    centre: float,
+    epsilon: float,
+    floor: float,
+    block: Block,
 ) -> tuple[float, np.ndarray, np.ndarray]:
     design, target = np.column_stack([machine.similarity(block.x) @ basis, np.ones(len(block.y))]), block.y - centre
     residual = target - design @ terms

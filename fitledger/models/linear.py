@@ -49,7 +49,8 @@ class LinearModel(RegressionModel):
 
     def terms(self) -> dict[str, float]:
         """The coefficient of each feature and of 'intercept'."""
-        return dict(zip(self.columns.features, self.predictor.weights.tolist())) | {"intercept": self.predictor.intercept}
+        line = self.predictor
+        return dict(zip(self.columns.features, line.weights.tolist())) | {"intercept": line.intercept}
 
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
         terms = zip(self.columns.features, self.predictor.weights)
@@ -123,9 +124,10 @@ class HuberModel(LinearModel):
 
 
 def fit_huber(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Robust:
-    """Minimise ``sum(s + s * H(residual / s)) + alpha * sum(w^2)`` over weights, intercept and scale ``s`` (Owen, 2007).
+    """Minimise ``sum(s + s * H(residual / s)) + alpha * sum(w^2)`` over weights, intercept and scale ``s``.
 
-    Each pass is a least-squares fit in which rows beyond ``epsilon`` scales count less the farther out they lie.
+    The problem is convex (Owen, 2007). Each pass is a least-squares fit in which rows beyond ``epsilon`` scales count
+    less the farther out they lie.
     """
     params, n = spec.params, moments.n
     epsilon, alpha, has_intercept = params["epsilon"], params["alpha"], params["fit_intercept"]

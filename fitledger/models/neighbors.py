@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from fitledger import limits
 from fitledger.functions.numbers import all_finite
 from fitledger.models.base import RegressionModel
-from fitledger.models.blocks import Block, matrix
+from fitledger.models.blocks import Block, lists, matrix
 from fitledger.models.boxes import Box
 from fitledger.models.data import Columns, Dataset
 from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys, spread
@@ -72,7 +72,7 @@ class Index:
     def nearest(
         self, x: np.ndarray, folds: np.ndarray | None = None, within: np.ndarray | float = np.inf
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each neighbour found: the row of ``x``, the training row and their distance, by row and then nearest first."""
+        """Per neighbour found the row of ``x``, the training row and their distance; by row, nearest first."""
         k, p, everyone = self.search.k, self.search.p, np.arange(len(x))
         best = np.zeros((len(x), k)) + np.reshape((within * MARGIN) ** p, (-1, 1))
         reach, home = self.search.reach(best[:, -1]), np.zeros(len(x), np.intp)
@@ -140,7 +140,7 @@ def with_neighbors(
     is_usable = all_finite(columns.features)
     if not dataset.is_small:
         found = _join_by_cells(rows.where(is_usable).select(*located), candidates, search)
-        return rows.join(found.withColumnRenamed("id", columns.key), columns.key, "left").select(*rows.columns, "neighbors")
+        return rows.join(found.toDF(columns.key, "neighbors"), columns.key, "left").select(*rows.columns, "neighbors")
 
     index = spark.sparkContext.broadcast(_index_of(candidates.toArrow(), search))
 
@@ -189,7 +189,7 @@ def _join_by_cells(asking: DataFrame, candidates: DataFrame, search: Search) ->
 def _plan_cells(candidates: DataFrame) -> Broadcast:
     """Cells from a sample of the training rows. A cell goes by the number of its first sample row."""
     spark, n_rows = candidates.sparkSession, candidates.count()
-    n_cells = min(max(4 * n_rows // limits.rows_per_task(spark), limits.task_count(spark)), MAX_CELLS)
+    n_cells = min(max(4 * n_rows // limits.rows_per_task(spark), 2 * limits.cores(spark)), MAX_CELLS)
     picked = candidates.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < n_cells * SAMPLE_PER_CELL)
     sample = matrix(picked.select("id", "x").toArrow().sort_by("id")["x"].combine_chunks())
     cells = Box.around(sample, np.arange(len(sample)), SAMPLE_PER_CELL)
@@ -208,12 +208,14 @@ def _search_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> D
         if not len(questions):
             return pa.table({})
         x, within = matrix(questions["x"].combine_chunks()), questions["within"].to_numpy()
-        neighbors = (
+        found = (
             _index_of(rows, search).neighbor_lists(x, questions["fold"].combine_chunks(), within)
             if len(rows)
             else pa.nulls(len(x), to_arrow_type(neighbors_type))
         )
-        return questions.select(["id", "x", "fold", "cell"]).append_column("neighbors", neighbors)
+        return pa.table(
+            {name: questions[name] for name in ("id", "fold", "cell")} | {"x": lists(x), "neighbors": found}
+        )
 
     neighbors_type, task = DataType.fromDDL(NEIGHBORS), ["cell", "part", "shard"]
     pairs = spread(asking, *task).groupBy(*task).cogroup(spread(candidates, *task).groupBy(*task))

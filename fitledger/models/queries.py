@@ -122,7 +122,9 @@ def fit_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test predictions of support-vector regression with a radial kernel."""
     with _standard_split(spark, data_dir) as split:
         model = fit(ModelSpec.of("svr"), split.train)
-    return predictions(model, split.test).select(KEY, "actual", F.lit(model.predictor.gamma).alias("gamma"), "predicted")
+    return predictions(model, split.test).select(
+        KEY, "actual", F.lit(model.predictor.gamma).alias("gamma"), "predicted"
+    )
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,18 +180,22 @@ def fit_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test metrics of models with other kernels, losses, criteria and subsampling, or without intercept."""
-    names = [{"trial_no": n, "run_name": spec.run_name, "model_type": spec.model_type} for n, spec in enumerate(VARIANTS)]
+    names = [
+        {"trial_no": n, "run_name": spec.run_name, "model_type": spec.model_type} for n, spec in enumerate(VARIANTS)
+    ]
     with _standard_split(spark, data_dir) as split:
         require_rows(split.train.size)
         scores = score_trials(split.train, split.test, dict(enumerate(map(Trial, VARIANTS))))
-    named = scores.join(F.broadcast(local_frame(spark, names, "trial_no int, run_name string, model_type string")), "trial_no")
+    named = scores.join(
+        F.broadcast(local_frame(spark, names, "trial_no int, run_name string, model_type string")), "trial_no"
+    )
     return named.select("run_name", "model_type", F.col("n_rows").alias("test_size"), *METRICS, "failure")
 
 
 def _voted(split: Split, search: Search, weights: str = "uniform") -> DataFrame:
-    found = with_neighbors(split.test.rows, split.train.rows, split.train.columns, search).where(F.isnotnull("neighbors"))
+    found = with_neighbors(split.test.rows, split.train.rows, split.train.columns, search)
     predicted = vote({"n_neighbors": search.k, "weights": weights}).alias("predicted")
-    return found.select(KEY, F.col(TARGET).alias("actual"), predicted, "neighbors")
+    return found.where(F.isnotnull("neighbors")).select(KEY, F.col(TARGET).alias("actual"), predicted, "neighbors")
 
 
 def knn_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,12 +210,18 @@ def knn_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_distance_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row predicted from its ten nearest training rows, closer ones counting more."""
     n_identical = F.size(F.filter("neighbors", lambda neighbor: neighbor.distance == 0)).alias("n_identical")
-    return _voted(_standard_split(spark, data_dir), Search(10), "distance").select(KEY, "actual", "predicted", n_identical)
+    return _voted(_standard_split(spark, data_dir), Search(10), "distance").select(
+        KEY, "actual", "predicted", n_identical
+    )
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near training rows per test row, by a search that skips regions which could help only a little."""
     split = _standard_split(spark, data_dir)
     require_rows(split.train.size)
-    listed = _voted(split, Search(5, slack=1.5)).select(KEY, "predicted", F.posexplode("neighbors").alias("place", "near"))
-    return listed.select(KEY, (F.col("place") + 1).alias("neighbor_no"), "near.neighbor_id", "near.distance", "predicted")
+    listed = _voted(split, Search(5, slack=1.5)).select(
+        KEY, "predicted", F.posexplode("neighbors").alias("place", "near")
+    )
+    return listed.select(
+        KEY, (F.col("place") + 1).alias("neighbor_no"), "near.neighbor_id", "near.distance", "predicted"
+    )

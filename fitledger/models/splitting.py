@@ -13,7 +13,7 @@ import numpy as np
 from fitledger.models.blocks import uniform
 
 N_BINS = 32
-SMALLEST_DIVISOR = 1e-30
+ALMOST_ZERO = 1e-100
 SPLIT = np.dtype(
     [("gain", "f8"), ("feature", "i2"), ("cut", "u1"), ("value", "f8"), ("weights", "f8", 2), ("values", "f8", 2)]
 )
@@ -94,92 +94,106 @@ class Growth:
     def histogram(
         self, frontier: np.ndarray, slot: np.ndarray, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray
     ) -> np.ndarray:
-        """Sums indexed by bin, (weight, weighted target), tried feature, node and target bin.
+        """Weights and weighted targets, each indexed by tried feature, node, bin and target bin.
 
         ``slot`` is each row's place in ``frontier``.
         """
-        tried, width = self.tried_features(frontier), np.intp(len(frontier) * self.n_levels)
-        is_common = (tried == tried[0]).all()
-        starts = None if is_common else np.arange(len(codes)) * self.n_features
-        cell = slot if self.n_levels == 1 else slot * N_BINS + np.searchsorted(self.target_edges, weighted / weight)
-        sums = np.empty((N_BINS, 2, self.n_tried, width))
-        for j, feature in enumerate(tried.T):
-            code = codes[:, feature[0]] if is_common else codes.take(starts + feature.take(slot))
-            index = code * width
-            index += cell
-            sums[:, 0, j] = np.bincount(index, weight, N_BINS * width).reshape(N_BINS, width)
-            sums[:, 1, j] = np.bincount(index, weighted, N_BINS * width).reshape(N_BINS, width)
-        return sums.reshape(N_BINS, 2, self.n_tried, len(frontier), self.n_levels)
+        if not self.tries_every_feature:
+            row_starts = np.arange(0, codes.size, self.n_features)
+            codes = codes.take(self.tried_features(frontier).T.take(slot, axis=1) + row_starts).T
+        cell, width = slot * (N_BINS * self.n_levels), len(frontier) * N_BINS * self.n_levels
+        if self.n_levels > 1:
+            cell, codes = cell + np.searchsorted(self.target_edges, weighted / weight), codes * np.intp(N_BINS)
+        sums = np.empty((2, self.n_tried, width))
+        for j, code in enumerate(codes.T):
+            index = cell + code
+            sums[0, j], sums[1, j] = np.bincount(index, weight, width), np.bincount(index, weighted, width)
+        return sums.reshape(2, self.n_tried, len(frontier), N_BINS, self.n_levels)
 
     @np.errstate(divide="ignore", invalid="ignore")
     def best_splits(self, frontier: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """One ``SPLIT`` per node, with no gain where no cut helps. ``sums`` is turned into running totals."""
-        for place in range(1, N_BINS):
-            sums[place] += sums[place - 1]
-        left, whole, nodes = sums[:-1], sums[-1], np.arange(len(frontier))
-        left_weight, weight = _over_levels(left[:, 0]), _over_levels(whole[0, 0])
-        if self.random_cuts:
-            lowest, beyond = (left_weight == 0).sum(axis=0), (left_weight < weight).sum(axis=0)
-            draws = uniform(frontier["key"], self.seed + 1, np.arange(self.n_tried)[:, None])
-            drawn = np.minimum(lowest + (draws * (beyond - lowest)).astype(np.intp), N_BINS - 2)
-            left = np.take_along_axis(left, drawn[None, None, :, :, None], axis=0)
-
-        gain = self._gains(left, whole).reshape(-1, len(frontier))
-        best = gain.argmax(axis=0)
-        cut, j = np.divmod(best, self.n_tried)
+        """One ``SPLIT`` per node, with no gain where no cut helps.
+
+        Only cuts above an occupied bin are weighed. Most nodes of a deep tree are small and occupy few.
+        """
+        n_nodes, whole = len(frontier), sums[:, 0].sum(axis=2)
+        splits = np.zeros(n_nodes, SPLIT)
+        splits["value"] = _centre(whole)
+        cells = np.flatnonzero(_over_levels(sums[0]) > 0)
+        if not len(cells):
+            return splits
+
+        # A column is the bins of one feature in one node. Taking back each column's total where the next one starts
+        # makes the running totals start over, so they are the sums to the left of each cut.
+        column = cells // N_BINS
+        node = np.tile(np.arange(n_nodes), self.n_tried).take(column)
+        starts = np.flatnonzero(column[1:] > column[:-1]) + 1
+        left = sums.reshape(2, -1, self.n_levels).take(cells, axis=1)
+        for running, totals in zip(left, whole):
+            running[starts] -= totals.take(node.take(starts - 1), axis=0)
+            np.cumsum(running, axis=0, out=running)
+
+        gain, next_cells = self._gains(left, whole.take(node, axis=1)), np.append(cells[1:], 0)
         if self.random_cuts:
-            cut = drawn[j, nodes]
+            cuts = self._drawn_cuts(frontier, cells, starts)
+            gain *= (cells <= cuts) & (cuts < next_cells)
         else:
             # All cuts through a stretch of empty bins part the rows alike; the middle one is fairest to new rows.
-            along = left_weight[:, j, nodes]
-            cut = (cut + (along <= along[cut, nodes]).sum(axis=0) - 1) // 2
-
-        kept, everything = sums[cut, :, j, nodes], sums[-1, :, j, nodes]
-        sides = np.stack([kept, everything - kept], axis=1)
-        splits = np.empty(len(frontier), SPLIT)
-        splits["gain"] = np.where(weight >= self.least_weight, gain[best, nodes], 0)
-        splits["feature"], splits["cut"] = self.tried_features(frontier)[nodes, j], cut
-        splits["value"], splits["values"] = _centre(everything), _centre(sides)
-        splits["weights"] = _over_levels(sides[:, :, 0])
+            cuts = (cells + next_cells - 1) >> 1
+        helped, best = _first_best(gain, node, n_nodes)
+
+        sides = left.take(best, axis=1).repeat(2, axis=1)
+        sides[:, 1::2] = whole.take(helped, axis=1) - sides[:, 1::2]
+        splits["gain"][helped], splits["cut"][helped] = gain.take(best), cuts.take(best) % N_BINS
+        splits["feature"][helped] = self.tried_features(frontier)[helped, column.take(best) // n_nodes]
+        splits["weights"][helped] = _over_levels(sides[0]).reshape(-1, 2)
+        splits["values"][helped] = _centre(sides).reshape(-1, 2)
         return splits
 
+    def _drawn_cuts(self, frontier: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For every cell its column's random cut, which lies between the column's lowest and highest occupied bin."""
+        borders = np.concatenate([[0], starts, [len(cells)]])
+        lowest, highest = cells.take(borders[:-1]), cells.take(borders[1:] - 1)
+        tried, node = np.divmod(lowest // N_BINS, len(frontier))
+        draws = uniform(frontier["key"].take(node), self.seed + 1, tried)
+        return (lowest + (draws * (highest - lowest)).astype(np.intp)).repeat(np.diff(borders))
+
     def _gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """How much each cut lowers the node's loss. With one target, Friedman's criterion is the squared error's."""
-        left_weight, weight = _over_levels(left[:, 0]), _over_levels(whole[0])
-        left_sum, total = _over_levels(left[:, 1]), _over_levels(whole[1])
-        balance = weight - left_weight
-        balance *= left_weight
-        # The product of the sides' weights reaches this exactly if both reach the minimum.
-        is_allowed = balance >= np.maximum(self.min_leaf * (weight - self.min_leaf), 1)
+        """How much each cut lowers its node's loss. With one target, Friedman's criterion is the squared error's."""
+        (left_weight, left_sum), (weight, total) = _over_levels(left), _over_levels(whole)
+        right_weight = weight - left_weight
         if self.criterion == "absolute_error":
-            right = whole - left
-            gain = _deviation(*whole) - _deviation(left[:, 0], left[:, 1]) - _deviation(right[:, 0], right[:, 1])
+            gain = _deviation(*whole) - _deviation(*left) - _deviation(*(whole - left))
         elif self.criterion == "poisson":
-            sides = ((left_sum, left_weight), (total - left_sum, weight - left_weight))
-            gain = np.nan_to_num(sum(part * np.log(part / size / (total / weight)) for part, size in sides))
+            sides = ((left_sum, left_weight), (total - left_sum, right_weight))
+            gain = sum(np.nan_to_num(part * np.log(part / size / (total / weight))) for part, size in sides)
         else:
-            # In place, since this is where most of the time goes.
-            gain = left_weight * (total / weight)
-            gain -= left_sum
-            gain *= gain
-            gain *= weight
-            balance += SMALLEST_DIVISOR
-            gain /= balance
-        gain *= is_allowed
+            excess = left_sum - left_weight * (total / weight)
+            gain = excess * excess * weight / (left_weight * right_weight + ALMOST_ZERO)
+        gain *= (np.minimum(left_weight, right_weight) >= self.min_leaf) & (weight >= self.min_split)
         return gain
 
 
+def _first_best(gain: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that have any gain, and for each the first place at which its gain is highest."""
+    most = np.full(n_nodes, ALMOST_ZERO)
+    np.maximum.at(most, node, gain)
+    best = np.flatnonzero(gain == most.take(node))
+    helped, first = np.unique(node.take(best), return_index=True)
+    return helped, best.take(first)
+
+
 def _over_levels(sums: np.ndarray) -> np.ndarray:
     return sums[..., 0] if sums.shape[-1] == 1 else sums.sum(axis=-1)
 
 
 def _centre(sums: np.ndarray) -> np.ndarray:
     """The mean target of the target bin that holds the median, which with a single bin is the mean of all rows."""
-    means = sums[..., 1, :] / sums[..., 0, :]
-    if means.shape[-1] == 1:
-        return means[..., 0]
-    running = sums[..., 0, :].cumsum(axis=-1)
-    return np.take_along_axis(means, (running < running[..., -1:] / 2).sum(axis=-1, keepdims=True), axis=-1)[..., 0]
+    means = sums[1] / sums[0]
+    if means.shape[1] == 1:
+        return means[:, 0]
+    running = sums[0].cumsum(axis=1)
+    return means[np.arange(len(means)), (running < running[:, -1:] / 2).sum(axis=1)]
 
 
 def _deviation(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:

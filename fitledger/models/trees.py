@@ -1,6 +1,6 @@
 """Regression trees as flat arrays of nodes, grown a level at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple, Self
@@ -20,11 +20,13 @@ NO_CUT = 255
 UNLIMITED_DEPTH = 255
 # A node that may still be split. ``parent`` is a place among the open nodes one level up, and ``key`` is a hash of
 # the path to the node, which seeds its random choices.
-OPEN_NODE = np.dtype([*((name, "i8") for name in ("index", "root", "tree", "depth", "parent", "weight")), ("key", "u8")])
+OPEN_NODE = np.dtype(
+    [*((name, "i8") for name in ("index", "root", "tree", "depth", "parent", "weight")), ("key", "u8")]
+)
 
 BIN_SAMPLE_ROWS = 20_000
 HISTOGRAM_BYTES_PER_PASS = 16 * 2**20
-HISTOGRAM_BYTES_IN_CACHE = 2**20
+HISTOGRAM_BYTES_IN_CACHE = 2 * 2**20
 
 # Given all nodes and the open ones, yields the open ones in stretches, each with its histograms.
 Histograms = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -59,7 +61,7 @@ class Grown(NamedTuple):
     left_open: np.ndarray
 
 
-def open_roots(trees: np.ndarray | list[int], seed: int) -> np.ndarray:
+def open_roots(trees: np.ndarray | Sequence[int], seed: int) -> np.ndarray:
     roots = np.zeros(len(trees), OPEN_NODE)
     roots["tree"], roots["key"] = trees, scramble(trees, seed)
     return roots
@@ -140,16 +142,18 @@ def across_blocks(blocks: Blocks, growth: Growth, weigh: Weighting) -> Histogram
         is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
         heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
         direct = np.delete(np.arange(len(frontier)), heavier)
-        sums = counted(nodes, frontier[direct]).take(np.searchsorted(direct, range(len(frontier))), axis=3, mode="clip")
+        sums = counted(nodes, frontier[direct]).take(np.searchsorted(direct, range(len(frontier))), axis=2, mode="clip")
         if len(heavier):
-            sums[:, :, :, heavier] = above.take(frontier["parent"][heavier], axis=3) - sums.take(lighter, axis=3)
+            sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
         above = sums.copy()
         yield frontier, sums
 
     return histograms
 
 
-def _block_histogram(growth: Growth, weigh: Weighting, nodes: np.ndarray, frontier: np.ndarray, block: Block) -> np.ndarray:
+def _block_histogram(
+    growth: Growth, weigh: Weighting, nodes: np.ndarray, frontier: np.ndarray, block: Block
+) -> np.ndarray:
     parts = []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
         weight, weighted = weigh(block, int(own["tree"][0]))
@@ -158,12 +162,14 @@ def _block_histogram(growth: Growth, weigh: Weighting, nodes: np.ndarray, fronti
         if len(inside := np.flatnonzero((slot >= 0) & (weight > 0))) < len(slot):
             columns = (values.take(inside, axis=0) for values in columns)
         parts.append(growth.histogram(own, *columns))
-    return np.concatenate(parts, axis=3)
+    return np.concatenate(parts, axis=2)
 
 
-def within_task(growth: Growth, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray) -> Histograms:
-    """Histograms of one node's rows held by a single task, which remember their place from level to level."""
-    rows = [np.zeros(len(codes), np.intp), codes, weight, weighted]
+def within_task(
+    growth: Growth, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray, root: np.ndarray | int = 0
+) -> Histograms:
+    """Histograms of rows held by a single task, which start at ``root`` and keep their place from level to level."""
+    rows = [np.zeros(len(codes), np.intp) + root, codes, weight, weighted]
     step = growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
 
     def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -191,7 +197,7 @@ def _slots(frontier: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees in one array of nodes. Their outputs are combined by 'mean', by 'sum' onto ``base``, or by weighted 'median'."""
+    """Trees in one array of nodes, combined by 'mean', by 'sum' onto ``base``, or by weighted 'median'."""
 
     edges: np.ndarray
     nodes: np.ndarray
@@ -206,7 +212,8 @@ class Ensemble:
 
     @classmethod
     def of(cls, edges: np.ndarray, trees: list[Grown], weights: list[float], combine: str, **more: float) -> Self:
-        roots = np.cumsum([0] + [len(tree.nodes) for tree in trees[:-1]])
+        starts = np.cumsum([0] + [len(tree.nodes) for tree in trees])
+        roots = np.concatenate([start + np.arange(len(tree.gains)) for start, tree in zip(starts, trees)])
         gains = np.concatenate([tree.gains for tree in trees])
         return cls(edges, join_nodes([tree.nodes for tree in trees]), roots, np.array(weights), gains, combine, **more)
 
@@ -219,7 +226,9 @@ class Ensemble:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         rows_at_once = 2**22 // len(self.roots)
-        return np.concatenate([self._combined(self.outputs(part)) for part in np.array_split(x, len(x) // rows_at_once + 1)])
+        return np.concatenate(
+            [self._combined(self.outputs(part)) for part in np.array_split(x, len(x) // rows_at_once + 1)]
+        )
 
     def _combined(self, outputs: np.ndarray) -> np.ndarray:
         if self.combine == "median":
@@ -233,7 +242,9 @@ class Ensemble:
     def reduced_to(self, params: dict[str, Any]) -> Self:
         """The ensemble that fewer trees, and for averaged trees a lower depth, would have given."""
         first, depth = slice(params.get("n_estimators")), params.get("max_depth") or UNLIMITED_DEPTH
-        return replace(self, roots=self.roots[first], weights=self.weights[first], gains=self.gains[first], max_depth=depth)
+        return replace(
+            self, roots=self.roots[first], weights=self.weights[first], gains=self.gains[first], max_depth=depth
+        )
 
 
 class TreeModel(RegressionModel):

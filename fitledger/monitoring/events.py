@@ -11,7 +11,12 @@ from fitledger.functions.text import once
 from fitledger.operators.ranking import highest
 
 # The task event types, each with the name of the column that counts it.
-TASK_EVENTS = {"task_started": "n_started", "task_success": "n_success", "task_failed": "n_failed", "task_retry": "n_retry"}
+TASK_EVENTS = {
+    "task_started": "n_started",
+    "task_success": "n_success",
+    "task_failed": "n_failed",
+    "task_retry": "n_retry",
+}
 DAG_EVENTS = ("dag_started", "dag_success", "dag_failed")
 EVENT_SCHEMA = """
     event_type string, timestamp string, error struct<type string>,
@@ -153,7 +158,9 @@ def dag_run_status(deliveries: DataFrame) -> DataFrame:
     )
     itself = F.struct("event_type", "try_number", "event_time")
     facts = F.array_compact(F.array(F.when(_is(*TASK_EVENTS), seen), F.when(_is("task_retry", *DAG_EVENTS), itself)))
-    last_end = F.max(F.when(_is("dag_success", "dag_failed"), F.struct("event_time", _is("dag_failed").alias("failed"))))
+    last_end = F.max(
+        F.when(_is("dag_success", "dag_failed"), F.struct("event_time", _is("dag_failed").alias("failed")))
+    )
     return (
         valid_events(deliveries)
         .select(*DAG_RUN, "task_id", F.inline(facts))

@@ -31,7 +31,8 @@ def save_outcomes(history: DataFrame, retained: int = RETAINED_RUNS) -> DataFram
     """What becomes of each save: 'replaced' by a newer one of its run, 'kept', or 'expired' by the job's newer runs."""
     saves = history.select("save_id", *RUN, "saved_at")
     places = number_rows(current_saves(saves), ["job_name"], _newest_first(), "recency_no")
-    outcome = F.when(F.isnull("recency_no"), "replaced").when(F.col("recency_no") <= retained, "kept").otherwise("expired")
+    place = F.col("recency_no")
+    outcome = F.when(place.isNull(), "replaced").when(place <= retained, "kept").otherwise("expired")
     return saves.join(places.select("save_id", "recency_no"), "save_id", "left").select(
         "save_id", *RUN, outcome.alias("outcome"), "recency_no"
     )

@@ -32,7 +32,7 @@ class MonitoredRun:
 
     @contextmanager
     def stage(self, name: str) -> Iterator[dict[str, float]]:
-        """Time a stage. What the block puts into the yielded dictionary is kept as its metrics, even if it then fails."""
+        """Time a stage. What is put into the yielded dictionary is kept as its metrics, even if it then fails."""
         stage: dict[str, Any] = {"stage_name": name, "metrics": {}}
         self.stages.append(stage)
         with _timed(stage):

@@ -99,7 +99,9 @@ def send(notifications: DataFrame, outbox: str) -> None:
 
 
 def _document(status: str, notification_type: str, *members: Column) -> Column:
-    head = {"status": status, "notification_type": notification_type, "timestamp": utc_now().isoformat(), "source": SOURCE}
+    head = {
+        "status": status, "notification_type": notification_type, "timestamp": utc_now().isoformat(), "source": SOURCE
+    }
     return F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in head.items()), *members))
 
 

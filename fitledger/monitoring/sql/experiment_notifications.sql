@@ -1,6 +1,7 @@
 -- What each experiment's summary notification says.
 WITH scored AS (
-    SELECT *, CASE WHEN status = 'FINISHED' AND isfinite(metrics['r2_score']) THEN metrics['r2_score'] END AS r2 FROM runs
+    SELECT *, CASE WHEN status = 'FINISHED' AND isfinite(metrics['r2_score']) THEN metrics['r2_score'] END AS r2
+    FROM runs
 )
 SELECT experiment, count(*) AS total, count(*) FILTER (status = 'FINISHED') AS successful,
        count(*) FILTER (status = 'FAILED') AS failed, 100 * successful / total AS success_rate,

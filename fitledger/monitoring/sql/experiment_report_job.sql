@@ -18,7 +18,8 @@ WITH lines AS (
             ['test_mae', 'mae'], ['test_mape', 'mape'], ['training_time', 'train_time']
         ]
     ] AS texts,
-    [CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN text::DOUBLE END FOR text IN texts] AS numbers
+    [CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN text::DOUBLE END
+         FOR text IN texts] AS numbers
     FROM headed
     WHERE place > 1 AND len(cells) = len(header)
 ), results AS (
@@ -27,8 +28,10 @@ WITH lines AS (
     FROM picked
 )
 SELECT report_id, count(*) AS total_runs,
-       first(run_name ORDER BY r2_score DESC, line_no) FILTER (r2_score IS NOT NULL) AS best_model, max(r2_score) AS best_r2,
-       first(run_name ORDER BY r2_score, line_no) FILTER (r2_score IS NOT NULL) AS worst_model, min(r2_score) AS worst_r2,
+       first(run_name ORDER BY r2_score DESC, line_no) FILTER (r2_score IS NOT NULL) AS best_model,
+       max(r2_score) AS best_r2,
+       first(run_name ORDER BY r2_score, line_no) FILTER (r2_score IS NOT NULL) AS worst_model,
+       min(r2_score) AS worst_r2,
        best_r2 - worst_r2 AS r2_spread, avg(r2_score) AS avg_r2, stddev_samp(r2_score) AS std_r2,
        avg(rmse) AS avg_rmse, avg(mae) AS avg_mae
 FROM results

@@ -10,7 +10,8 @@ WITH current_saves AS (
 SELECT job_name, run_key, recency_no::INT AS recency_no, status, duration_seconds,
        coalesce(len([1 FOR stage IN stages IF stage IS NOT NULL]), 0)::INT AS stages_total,
        coalesce(len([1 FOR stage IN stages IF stage.status = 'success']), 0)::INT AS stages_ok,
-       coalesce(list_sum([stage.duration_seconds FOR stage IN stages IF isfinite(stage.duration_seconds)]), 0) AS stage_seconds,
+       coalesce(list_sum([stage.duration_seconds
+            FOR stage IN stages IF isfinite(stage.duration_seconds)]), 0) AS stage_seconds,
        failure.stage_name AS failed_stage, failure.error_message AS error_message
 FROM placed
 WHERE recency_no <= 10

@@ -9,7 +9,9 @@ WITH current_saves AS (
     WHERE stage.stage_name IS NOT NULL
 )
 SELECT job_name, stage_name, count(*) AS n_executions, count(*) FILTER (status = 'success') AS n_success,
-       count(*) FILTER (status = 'failed') AS n_failed, coalesce(sum(seconds), 0) AS total_seconds, avg(seconds) AS avg_seconds,
-       max(seconds) AS max_seconds, total_seconds / nullif(sum(total_seconds) OVER (PARTITION BY job_name), 0) AS time_share
+       count(*) FILTER (status = 'failed') AS n_failed, coalesce(sum(seconds), 0) AS total_seconds,
+       avg(seconds) AS avg_seconds,
+       max(seconds) AS max_seconds,
+       total_seconds / nullif(sum(total_seconds) OVER (PARTITION BY job_name), 0) AS time_share
 FROM executions
 GROUP BY job_name, stage_name

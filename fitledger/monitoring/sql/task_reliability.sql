@@ -5,7 +5,8 @@ WITH documents AS (
     SELECT delivery_id, doc ->> 'event_type' AS event_type,
            event_type IN ('task_started', 'task_success', 'task_failed', 'task_retry') AS is_task,
            CASE WHEN is_task THEN doc -> 'task_context'
-                WHEN event_type IN ('dag_started', 'dag_success', 'dag_failed') THEN doc -> 'dag_context' END AS context,
+                WHEN event_type IN ('dag_started', 'dag_success', 'dag_failed')
+                    THEN doc -> 'dag_context' END AS context,
            context ->> 'dag_id' AS dag_id, context ->> 'run_id' AS dag_run_id,
            CASE WHEN is_task THEN context ->> 'task_id' ELSE '' END AS task_id,
            CASE WHEN is_task THEN try_cast(context ->> 'try_number' AS INT) ELSE 0 END AS try_number,

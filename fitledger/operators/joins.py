@@ -26,7 +26,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> Da
     return hottest.select(F.struct(*on).alias("_key"), "_shards")
 
 
-def deal_to_shards(rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], name: str) -> DataFrame:
+def deal_to_shards(
+    rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], name: str
+) -> DataFrame:
     """Give each row one of its key's shard numbers, by a hash so that a retried task deals alike."""
     return _with_shard(rows, hot, on, name, F.pmod(F.hash(*spread_by), _shard_count()))
 

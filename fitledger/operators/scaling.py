@@ -24,7 +24,9 @@ class Scaler:
         # Merging partial means leaves a constant column with a deviation of a few last bits instead of 0.
         means = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", columns)
         deviations = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", columns)
-        found = rows.selectExpr("count(*) AS n_rows", f"array({means}) AS means", f"array({deviations}) AS deviations").first()
+        found = rows.selectExpr(
+            "count(*) AS n_rows", f"array({means}) AS means", f"array({deviations}) AS deviations"
+        ).first()
         if not found.n_rows:
             raise DataQualityError("There are no rows to learn a scaling from.")
         return cls(dict(zip(columns, found.means)), dict(zip(columns, found.deviations)))

@@ -62,7 +62,7 @@ def contiguous_folds(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
 
 
 def with_fold(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
-    """Add only the ``fold`` of ``contiguous_folds``, which takes no more than the first key of each and moves no rows."""
+    """Add only the ``fold`` of ``contiguous_folds``, from the first key of each, without moving any rows."""
     starts = contiguous_folds(rows.select(key), key, n_folds).groupBy("fold").agg(F.min(key)).collect()
     return rows.withColumn("fold", sum(((F.col(key) >= start).cast("int") for _, start in starts), F.lit(-1)))
 

@@ -52,7 +52,9 @@ def _train_all(spark: SparkSession, jobs: dict[str, Configuration], default_data
     for (data_path, rule), alike in by_data.items():
         with split_table(read_feature_table(spark, data_path, default_data_path), rule) as split:
             results |= _train_on(split, alike)
-    return local_frame(spark, [{"job_no": number, **results[folder]} for number, folder in enumerate(jobs)], RESULT_COLUMNS)
+    return local_frame(
+        spark, [{"job_no": number, **results[folder]} for number, folder in enumerate(jobs)], RESULT_COLUMNS
+    )
 
 
 def _train_on(split: Split, jobs: dict[str, Configuration]) -> dict[str, dict[str, Any]]:

@@ -1,4 +1,4 @@
-"""Jobs that choose between models or vouch for them: cross-validation, grid search, reproducibility, best-model scoring."""
+"""Choosing and vouching for models: cross-validation, grid search, reproducibility, best-model scoring."""
 
 from collections.abc import Mapping, Sequence
 from statistics import fmean, pstdev
@@ -47,8 +47,12 @@ def cross_validate_tracked(
             for fold in folds
         ]
     workspace.runs.record(*parents, *children)
-    rows = [score | {"model_type": specs[score["trial_no"]].model_type, "fold_size": score["n_rows"]} for score in scores]
-    return local_frame(workspace.spark, rows, f"trial_no int, model_type string, fold int, fold_size bigint, {METRIC_COLUMNS}")
+    rows = [
+        score | {"model_type": specs[score["trial_no"]].model_type, "fold_size": score["n_rows"]} for score in scores
+    ]
+    return local_frame(
+        workspace.spark, rows, f"trial_no int, model_type string, fold int, fold_size bigint, {METRIC_COLUMNS}"
+    )
 
 
 def grid_search(
@@ -70,7 +74,8 @@ def grid_search(
         {"trial_no": number, "params": {name: as_text(value) for name, value in spec.overrides}}
         for number, spec in enumerate(specs)
     ]
-    combinations, stored = local_frame(spark, named, "trial_no int, params map<string, string>"), workspace.table("fold_scores")
+    combinations = local_frame(spark, named, "trial_no int, params map<string, string>")
+    stored = workspace.table("fold_scores")
     with split_table(table, rule) as split:
         stored.replace(cross_validate(split.train, specs, n_folds).join(F.broadcast(combinations), "trial_no"))
         ranking = sorted(rank_by_folds(stored.read()).collect(), key=lambda row: row.rank_no)
@@ -122,7 +127,7 @@ def check_reproducibility(table: DataFrame, specs: Sequence[ModelSpec], rule: Sp
 
 
 def score_with_best(runs: RunLog, experiment: str, rows: DataFrame, output: str) -> DataFrame:
-    """Score all rows, with or without a target, by the saved model of the experiment's best run, and store the result."""
+    """Score all rows, with or without a target, by the model of the experiment's best run, and store the result."""
     model = load_model(runs.spark, f"{runs.best_with_model(experiment).artifact_uri}/model")
     stored = Table(runs.spark, output)
     stored.replace(

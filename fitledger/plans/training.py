@@ -70,8 +70,8 @@ def train_and_record(
 def _pass_gate(finding: Row) -> dict[str, Any]:
     if not finding.passed:
         raise DataQualityError(
-            f"The data breaks the rule '{finding.failed_rule}': {finding.n_samples} rows, {finding.n_features} features,"
-            f" {finding.missing_values} missing values."
+            f"The data breaks the rule '{finding.failed_rule}': {finding.n_samples} rows,"
+            f" {finding.n_features} features, {finding.missing_values} missing values."
         )
     return finding.asDict()
 
@@ -110,7 +110,7 @@ def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
     Files that fail the quality gate contribute nothing and are listed, with the rule they broke, in the table ``gate``.
     Records have no ids, so they are split by file and line number.
     """
-    findings, sides = workspace.table("gate", partition_by=("passed",)), workspace.table("split", partition_by=("split",))
+    findings, sides = workspace.table("gate"), workspace.table("split", partition_by=("split",))
     columns = Columns(key="record_key")
 
     def gate() -> dict[str, int]:

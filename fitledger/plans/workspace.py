@@ -60,7 +60,7 @@ class Workspace:
     def train(
         self, run: Run, spec: ModelSpec, split: Split, score: Callable[[RegressionModel, Dataset], dict] = evaluate
     ) -> Run:
-        """Fit, score and save a model under the run's name, and fill in the run. A failure marks the run; it is not raised."""
+        """Fit, score and save a model under the run's name, and fill in the run. A failure only marks the run."""
         run.start_time = utc_now()
         run.params |= {"model_type": spec.model_type, **spec.params, "n_features": len(split.train.columns.features)}
         run.tags["algorithm_family"] = spec.family

@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from io import BytesIO
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -47,13 +48,16 @@ def build_session(app_name: str = "fitledger", settings: Mapping[str, str] | Non
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    """This application's own folder below ``spark.checkpoint.dir``, which may have been set after Spark started."""
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if shared is None and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="fitledger-"))
+        current = context.getCheckpointDir()
+        if shared and (current is None or str(PurePosixPath(urlparse(shared).path)) not in current):
+            context.setCheckpointDir(shared)
+        elif current is None and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="fitledger-"))
+        elif current is None:
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         return context.getCheckpointDir()
 
 

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_whole_files(reader: DataFrameReader, folder: str) -> DataFrame:
-    """One row per text file: ``path_id`` (a hash of its path), ``file_path``, ``modified_at`` and the whole ``body``."""
+    """One row per text file: ``path_id`` (a hash of its path), ``file_path``, ``modified_at`` and ``body``."""
     modified_at = F.convert_timezone(F.current_timezone(), F.lit("UTC"), "_metadata.file_modification_time")
     return reader.text(folder, wholetext=True).withColumns(
         {

@@ -1,6 +1,6 @@
 """Small files that jobs leave behind: results summaries, metric documents, step files, notifications and health checks.
 
-Every parser takes rows of ``report_id``, ``kind`` and ``body``, and returns what it could read beside what it could not.
+Every parser takes rows of ``report_id``, ``kind`` and ``body``, and returns what it read beside what it rejected.
 """
 
 from typing import NamedTuple

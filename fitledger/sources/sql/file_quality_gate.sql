@@ -4,7 +4,8 @@ WITH lines AS (
     FROM source_files, unnest(string_split(coalesce(body, ''), chr(10))) WITH ORDINALITY AS split(line, line_no)
     WHERE layout = 'plain'
 ), typed AS (
-    SELECT *, [CASE WHEN regexp_full_match(token, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN token::DOUBLE END FOR token IN tokens] AS v
+    SELECT *, [CASE WHEN regexp_full_match(token, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN token::DOUBLE END
+         FOR token IN tokens] AS v
     FROM lines
 )
 SELECT file_id, count(*) FILTER (len(v) > 0) AS n_samples, greatest(max(len(v)) - 1, 0)::INT AS n_features,

@@ -1,9 +1,11 @@
 -- The three kinds of notification as one flat log.
 WITH documents AS (
-    SELECT report_id, CASE WHEN json_valid(body) THEN body::JSON END AS doc, doc ->> 'notification_type' AS notification_type,
+    SELECT report_id, CASE WHEN json_valid(body) THEN body::JSON END AS doc,
+           doc ->> 'notification_type' AS notification_type,
            notification_type <> 'experiment_summary' AS of_pipeline,
            CASE WHEN of_pipeline THEN '$.pipeline.name' ELSE '$.experiment.name' END AS subject_path,
-           CASE WHEN of_pipeline THEN '$.pipeline.duration_seconds' ELSE '$.experiment.duration_seconds' END AS duration_path,
+           CASE WHEN of_pipeline THEN '$.pipeline.duration_seconds'
+                ELSE '$.experiment.duration_seconds' END AS duration_path,
            CASE WHEN of_pipeline THEN '$.best_model' ELSE '$.best_model.name' END AS model_path,
            CASE WHEN of_pipeline THEN '$.metrics.r2_score' ELSE '$.best_model.r2_score' END AS score_path,
            CASE WHEN of_pipeline THEN '$.pipeline.run_id' END AS run_path,

@@ -32,15 +32,19 @@ class Revisions:
 
     def complete(self) -> list[str]:
         """Paths of the finished revisions, oldest first."""
-        return [f"{self.root}/revision={name}" for name in files.list_names(self.spark, f"{self.root}/_complete")]
+        return [f"{self.root}/revision={name}" for name in self._markers()]
 
     @contextmanager
     def create(self, kind: str = "full") -> Iterator[str]:
         """Yield the path of a new revision, which counts only if the block ends without an error."""
-        name = f"{len(self.complete()) + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}"
+        number = max((int(name.partition("-")[0]) for name in self._markers()), default=0) + 1
+        name = f"{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
         yield f"{self.root}/revision={name}"
         files.write_bytes(self.spark, f"{self.root}/_complete/{name}", b"")
 
+    def _markers(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/_complete")
+
 
 class Table:
     """A stored table that can be replaced or appended to, each all or nothing."""

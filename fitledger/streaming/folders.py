@@ -59,7 +59,8 @@ class StreamFolders:
 def backfill_folders(table: DataFrame, folder: str, n_batches: int = 3) -> StreamFolders:
     """Lay out a table's rows below ``folder`` as files that a stream works off in ``n_batches`` batches."""
     arrivals = f"{folder}/input"
-    table.withColumn("_batch", F.monotonically_increasing_id() % n_batches).write.partitionBy("_batch").parquet(arrivals)
+    dealt = table.withColumn("_batch", F.monotonically_increasing_id() % n_batches)
+    dealt.write.partitionBy("_batch").parquet(arrivals)
     n_files = len(table.sparkSession.read.schema(table.schema).parquet(arrivals).inputFiles())
     if not n_files:
         table.write.parquet(f"{arrivals}/empty")

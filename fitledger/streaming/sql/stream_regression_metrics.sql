@@ -6,7 +6,8 @@ WITH errors AS (
            CASE WHEN min(actual) = max(actual) THEN (max(abs(error)) = 0)::DOUBLE
                 ELSE 1 - avg(error * error) / var_pop(actual) END AS r2_score,
            sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
-           CASE WHEN bool_or(actual = 0) THEN 'infinity'::DOUBLE ELSE avg(100 * abs(error / nullif(actual, 0))) END AS mape
+           CASE WHEN bool_or(actual = 0) THEN 'infinity'::DOUBLE
+                ELSE avg(100 * abs(error / nullif(actual, 0))) END AS mape
     FROM errors
     GROUP BY run_id
 )

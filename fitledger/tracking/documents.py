@@ -28,6 +28,6 @@ def write_documents(runs: DataFrame, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exported ``document`` beside its members. A damaged document fails the read rather than turning into nulls."""
+    """Each exported ``document`` beside its members. A damaged one fails the read rather than turning into nulls."""
     members = F.from_json("document", DOCUMENT_SCHEMA, {"mode": "FAILFAST", **STRICT_JSON, **TIME_FORMAT})
     return Table(spark, folder, "text").read().select("document", F.inline(F.array(members)))

@@ -37,7 +37,9 @@ def merge_into_runs(runs: DataFrame, points: DataFrame, output: str) -> DataFram
     values = F.transform_values("logged", lambda _, point: point.metric_value)
     merged = materialize(runs.join(logged, "run_id", "left").withColumn("merged", overlay("metrics", values)))
 
-    Table(runs.sparkSession, f"{output}/runs").replace(merged.withColumn("metrics", F.col("merged")).select(*runs.columns))
+    Table(runs.sparkSession, f"{output}/runs").replace(
+        merged.withColumn("metrics", F.col("merged")).select(*runs.columns)
+    )
     unknown = balanced_join(points, runs.select("run_id"), ["run_id"], ["metric", "step", "logged_at"], "anti")
     Table(runs.sparkSession, f"{output}/unknown_run_points").replace(unknown)
 

@@ -99,7 +99,8 @@ def residual_profile(predictions: DataFrame, band_width: float = 5.0) -> DataFra
 
 def error_quantiles(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Median and tail of the absolute errors per model type, from sketches that are merged across tasks."""
-    typed = balanced_join(predictions.where(is_scorable()), runs.select("run_id", model_type()), ["run_id"], [KEY], "left")
+    model_types = runs.select("run_id", model_type())
+    typed = balanced_join(predictions.where(is_scorable()), model_types, ["run_id"], [KEY], "left")
     quantiles = F.percentile_approx("abs_error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         with_errors(typed.fillna({"model_type": "unknown"}).distinct())

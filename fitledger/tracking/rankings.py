@@ -26,7 +26,7 @@ COMPARISONS = {
 
 @dataclass(frozen=True)
 class RunFilter:
-    """Conditions that must all hold. ``metrics`` holds triples like ``("rmse", "<", 3.5)``; what is absent never matches."""
+    """Conditions that must all hold, on ``metrics`` as in ``("rmse", "<", 3.5)``. What is absent never matches."""
 
     experiments: Sequence[str] = ()
     model_types: Sequence[str] = ()
@@ -112,7 +112,9 @@ def leaderboard(runs: DataFrame, limit: int = 5) -> DataFrame:
     scored = scored.where(F.isnotnull("r2_score"))
     overall = number_rows(scored.select("run_id", "r2_score"), [], best_first("r2_score"), "overall_rank")
     best = top_k(scored, ["experiment"], best_first("r2_score"), limit)
-    return best.join(overall.drop("r2_score"), "run_id").select("run_id", "experiment", "rank_no", "overall_rank", *shown)
+    return best.join(overall.drop("r2_score"), "run_id").select(
+        "run_id", "experiment", "rank_no", "overall_rank", *shown
+    )
 
 
 def best_per_family(runs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def beyond_best(runs: DataFrame, keep: int = 10, order_by: str = "r2_score", asc
     """The runs, of any status, that are not among the best ``keep`` of their experiment, with their rank."""
     scores = runs.select("run_id", "experiment", metric(order_by).alias("score"))
     ranked = number_rows(scores, ["experiment"], best_first("score", ascending), "rank_no")
-    return ranked.where(F.col("rank_no") > keep).select("run_id", "experiment", "rank_no", F.col("score").alias(order_by))
+    return ranked.where(F.col("rank_no") > keep).select(
+        "run_id", "experiment", "rank_no", F.col("score").alias(order_by)
+    )
 
 
 def prune(

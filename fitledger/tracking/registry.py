@@ -93,7 +93,9 @@ def stage_changes(versions: DataFrame, requests: DataFrame) -> StageChanges:
     checked = materialize(matched.select(*requests.columns, reason.alias("reason")).distinct())
     accepted = checked.where(F.isnull("reason")).withColumn("turn", F.struct("requested_at", "request_id"))
 
-    own = accepted.groupBy(*VERSION_KEY).agg(F.count("*").alias("n_own"), F.max(F.struct("turn", "stage")).alias("last"))
+    own = accepted.groupBy(*VERSION_KEY).agg(
+        F.count("*").alias("n_own"), F.max(F.struct("turn", "stage")).alias("last")
+    )
     promotions = (
         accepted.where(F.col("stage").isin(*EXCLUSIVE_STAGES) & F.coalesce("archive_existing", F.lit(True)))
         .groupBy("model_name", F.col("stage").alias("own_stage"))
@@ -152,7 +154,7 @@ class ModelRegistry:
         return self.versions.read().select(*VERSION_KEY, "stage", "run_id", stamped.alias("is_new"))
 
     def apply_requests(self, requests: DataFrame) -> DataFrame:
-        """Apply stage requests and return each version's old and new stage. Applying them again changes nothing more."""
+        """Apply stage requests and return each version's old and new stage. Applying them again changes nothing."""
         before = self.versions.read()
         changes = stage_changes(before, requests)
         changed = materialize(changes.versions)

@@ -10,7 +10,8 @@ WITH RECURSIVE accepted AS (
     FROM model_versions
     UNION ALL
     SELECT replay.model_name, version_no, old_stage,
-           CASE WHEN named = version_no THEN wanted WHEN archives AND new_stage = wanted THEN 'Archived' ELSE new_stage END,
+           CASE WHEN named = version_no THEN wanted WHEN archives AND new_stage = wanted THEN 'Archived'
+                ELSE new_stage END,
            n_applied + (named = version_no)::INT, accepted.turn
     FROM replay JOIN accepted ON accepted.model_name = replay.model_name AND accepted.turn = replay.turn + 1
 )

@@ -12,7 +12,8 @@ WITH points AS (
     SELECT pairs.*, tract_id, predicted FROM pairs JOIN points ON points.run_id = prev_run_id
 )
 SELECT run_id, prev_run_id, count(newer.predicted + older.predicted) AS n_common,
-       count(*) FILTER (older.predicted IS NULL) AS n_only_new, count(*) FILTER (newer.predicted IS NULL) AS n_only_prev,
+       count(*) FILTER (older.predicted IS NULL) AS n_only_new,
+       count(*) FILTER (newer.predicted IS NULL) AS n_only_prev,
        max(abs(newer.predicted - older.predicted)) AS max_abs_diff,
        n_only_new = 0 AND n_only_prev = 0 AND max_abs_diff < 1e-6 AS is_reproduced
 FROM newer FULL JOIN older USING (run_id, prev_run_id, tract_id)

@@ -7,7 +7,8 @@ WITH scored AS (
     FROM runs
     WHERE status = 'FINISHED'
 )
-SELECT run_id, experiment, row_number() OVER (PARTITION BY experiment ORDER BY r2_score DESC NULLS LAST, run_id) AS rank_no,
+SELECT run_id, experiment,
+       row_number() OVER (PARTITION BY experiment ORDER BY r2_score DESC NULLS LAST, run_id) AS rank_no,
        r2_score, rmse, mae, mape,
        (r2_score = max(r2_score) OVER (PARTITION BY experiment)) IS true AS is_best_r2,
        (rmse = min(rmse) OVER (PARTITION BY experiment)) IS true AS is_best_rmse,

@@ -2,7 +2,8 @@
 WITH latest AS (
     SELECT run_id, metric, coalesce(step, 0) AS last_step, metric_value AS logged
     FROM metric_points SEMI JOIN runs USING (run_id)
-    QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY last_step DESC, logged_at DESC, logged DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY run_id, metric
+        ORDER BY last_step DESC, logged_at DESC, logged DESC NULLS LAST) = 1
 ), reported AS (
     SELECT run_id, entry.key AS metric, entry.value FROM runs, unnest(map_entries(metrics)) AS t(entry)
 )

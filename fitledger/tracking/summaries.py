@@ -72,7 +72,9 @@ def experiment_outcomes(runs: DataFrame, limit: int = 5) -> DataFrame:
 def grades(runs: DataFrame) -> DataFrame:
     """The quality band of each metric of every finished run, and whether the run looks overfitted."""
     train_r2, r2_score = metric("train_r2"), metric("r2_score")
-    is_overfit = F.when(train_r2.isNotNull() & r2_score.isNotNull(), (train_r2 > OVERFIT_TRAIN_R2) & (r2_score < GOOD_R2))
+    is_overfit = F.when(
+        train_r2.isNotNull() & r2_score.isNotNull(), (train_r2 > OVERFIT_TRAIN_R2) & (r2_score < GOOD_R2)
+    )
     bands = [_band(metric(name), borders).alias(column) for column, (name, borders) in QUALITY_BANDS.items()]
     return runs.where(is_finished()).select("run_id", *bands, is_overfit.alias("is_overfit"))
 
@@ -134,7 +136,9 @@ def run_trees(runs: DataFrame) -> DataFrame:
     trees = (
         placed.join(scores, "run_id")
         .groupBy("root")
-        .agg(F.count("*").alias("tree_size"), highest(F.col("run_id"), F.col("r2_score"), "run_id").alias("best_run_id"))
+        .agg(
+            F.count("*").alias("tree_size"), highest(F.col("run_id"), F.col("r2_score"), "run_id").alias("best_run_id")
+        )
     )
     return (
         runs.select("run_id")

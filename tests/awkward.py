@@ -26,7 +26,9 @@ def at(minutes: float) -> datetime:
 
 def tracts() -> Rows:
     draw = random.Random(1)
-    rows = [{"tract_id": 3 * number - 20, **{name: float(draw.randint(0, 3)) for name in VALUES}} for number in range(90)]
+    rows = [
+        {"tract_id": 3 * number - 20, **{name: float(draw.randint(0, 3)) for name in VALUES}} for number in range(90)
+    ]
     for row in rows:
         row["chas"] = 0.1
     for row in rows[30:60]:
@@ -75,7 +77,9 @@ def configs() -> Rows:
         *(({"name": "ridge", "alpha": "1.0"}, {}, {}) for _ in range(4)),
         *(({"alpha": "1.0", "name": "ridge"}, {}, {}) for _ in range(4)),
     ]
-    overrides = [None, [], [None, "x", "=1"], ["a=1,2", "b=x=y,,z", "a=3,3,4"], ["a="], [f"{c}=0,1,2,3,4" for c in "abcdef"]]
+    overrides = [
+        None, [], [None, "x", "=1"], ["a=1,2", "b=x=y,,z", "a=3,3,4"], ["a="], [f"{c}=0,1,2,3,4" for c in "abcdef"]
+    ]
     tags = [None, [], [None], ["", None], ["a", None, "a"]]
     return [
         {
@@ -93,11 +97,16 @@ def configs() -> Rows:
 def runs() -> Rows:
     scores = [0.9, 0.9, 0.85, nan, inf, None, -3.0, 0.8, 0.7, 0.0, -0.0, 0.95]
     # A chain of 19 links, a run that is its own parent, a cycle with a run below it, a lost parent and a large family.
-    parents = {n: n + 1 for n in range(19)} | {20: 20, 21: 22, 22: 23, 23: 21, 24: 23, 25: 999} | dict.fromkeys(range(30, 50), 26)
+    parents = {n: n + 1 for n in range(19)} | {20: 20, 21: 22, 22: 23, 23: 21, 24: 23, 25: 999}
+    parents |= dict.fromkeys(range(30, 50), 26)
     rows = []
     for n in range(60):
-        metrics = {"r2_score": scores[n % 12], "rmse": [2.5, 3.4, nan, 4.5, 3.4][n % 5], "train_r2": [0.96, 0.95, nan][n % 3]}
-        metrics |= {"mae": 2.0, "mape": 15.0, "inference_time_seconds": [0.0, 0.5, -1.0, inf, 2.0][n % 5]} if n % 4 else {}
+        metrics = {
+            "r2_score": scores[n % 12], "rmse": [2.5, 3.4, nan, 4.5, 3.4][n % 5], "train_r2": [0.96, 0.95, nan][n % 3]
+        }
+        metrics |= {
+            "mae": 2.0, "mape": 15.0, "inference_time_seconds": [0.0, 0.5, -1.0, inf, 2.0][n % 5]
+        } if n % 4 else {}
         model = ["random_forest", "ridge", "random_forest", "Ridge", None, "knn", "random_forest"][n % 7]
         rows.append(
             {
@@ -127,13 +136,17 @@ def metric_points() -> Rows:
         (17, "loss", 1, 1.0, 1),
         *((999, "loss", 1, 1.0, 1) for _ in range(8)),
     ]
-    return [dict(zip(("run_id", "metric", "step", "metric_value", "logged_at"), (*row[:4], at(row[4])))) for row in points]
+    return [
+        dict(zip(("run_id", "metric", "step", "metric_value", "logged_at"), (*row[:4], at(row[4])))) for row in points
+    ]
 
 
 def predictions() -> Rows:
     rows = [(run, 3 * n - 20, 1.0 + n, n - 2.5) for run in (1, 3, 5) for n in range(30)]
     rows += [(7, 3 * n - 20, 1.0 + n, n - 2.5 + 1e-5) for n in range(30)] + [(9, 1, 8.0, 4.5), (9, 500, 1.0, 1.0)]
-    rows += [(2, 1, 0.1, 0.1), (2, 4, 0.1, 0.1), (4, 1, 0.0, 1.0), (4, 4, 2.0, 5.0), (6, 1, None, 1.0), (6, 4, 1.0, nan)]
+    rows += [
+        (2, 1, 0.1, 0.1), (2, 4, 0.1, 0.1), (4, 1, 0.0, 1.0), (4, 4, 2.0, 5.0), (6, 1, None, 1.0), (6, 4, 1.0, nan)
+    ]
     rows += [(10, 700, 5.0, 1e150), (11, 1, 1.0, inf), (13, 900, 3.0, -5.0), (999, 1, 3.0, 2.0)]
     return [dict(zip(("run_id", "tract_id", "actual", "predicted"), row)) for row in rows + rows[::3]]
 
@@ -141,7 +154,13 @@ def predictions() -> Rows:
 def model_versions() -> Rows:
     stages = ["None", "Staging", "Production", "Production", "Archived"]
     return [
-        {"model_name": name, "version_no": 2 * n, "stage": stages[n % 5], "run_id": [11, None, 999][n % 3], "created_at": at(-n)}
+        {
+            "model_name": name,
+            "version_no": 2 * n,
+            "stage": stages[n % 5],
+            "run_id": [11, None, 999][n % 3],
+            "created_at": at(-n),
+        }
         for name, count in {"main": 12, "Main": 4, "other": 1, "untouched": 4, "more": 1}.items()
         for n in range(count)
     ]
@@ -165,13 +184,24 @@ def stage_requests() -> Rows:
 
 def job_history() -> Rows:
     def stage(name: str | None, status: str, seconds: float | None) -> dict[str, Any]:
-        return {"stage_name": name, "status": status, "duration_seconds": seconds, "metrics": {"n": seconds}, "error_message": name}
+        return {
+            "stage_name": name,
+            "status": status,
+            "duration_seconds": seconds,
+            "metrics": {"n": seconds},
+            "error_message": name,
+        }
 
     stage_lists = [
         None,
         [],
         [None, stage("load", "success", 0.0)],
-        [stage("load", "success", 1.5), stage(None, "failed", nan), stage("load", "failed", None), stage("fit", "running", inf)],
+        [
+            stage("load", "success", 1.5),
+            stage(None, "failed", nan),
+            stage("load", "failed", None),
+            stage("fit", "running", inf),
+        ],
     ]
     return [
         {
@@ -188,8 +218,12 @@ def job_history() -> Rows:
     ]
 
 
-def event(event_type: str, minutes: float, task: str = "train", try_number: int | None = 1, run: str = "r1", **more: Any) -> str:
-    context = {"dag_id": "sweep", "run_id": run, "task_id": task, "try_number": try_number, "duration": more.pop("duration", 2)}
+def event(
+    event_type: str, minutes: float, task: str = "train", try_number: int | None = 1, run: str = "r1", **more: Any
+) -> str:
+    context = {
+        "dag_id": "sweep", "run_id": run, "task_id": task, "try_number": try_number, "duration": more.pop("duration", 2)
+    }
     member = "dag_context" if event_type.startswith("dag") else "task_context"
     return json.dumps({"event_type": event_type, "timestamp": at(minutes).isoformat(), member: context} | more)
 
@@ -222,11 +256,20 @@ def report_files() -> Rows:
             None,
             "",
             "run_name,r2_score\n",
-            'run_name,model,r2_score,test_r2,rmse\r\nx,"a, ""b""",0.1,,2\r\n\r\nx,,0.2,.5,nan\nshort,line\nx,c|d,0,5e-1,1\n',
+            'run_name,model,r2_score,test_r2,rmse\r\nx,"a, ""b""",0.1,,2\r\n\r\n'
+            'x,,0.2,.5,nan\nshort,line\nx,c|d,0,5e-1,1\n',
             "mae,run_name\n1,only\n",
         ],
-        "metrics": ['{"a": 1, "b": "2.5", "c": true, "d": null, "e": {"f": 1}, "A": 1e-7, "a": 2.5}', '{"a": 1', "[1]", "{}", None],
-        "steps": ["step\tR2\r\n0\t1\r\n\r\n0\t2e1\n-1\t3\n4\tnan\n5\t6\t7\n8", "Step\tr2\n0\t1", "step\ta\tb\n0\t1", None],
+        "metrics": [
+            '{"a": 1, "b": "2.5", "c": true, "d": null, "e": {"f": 1}, "A": 1e-7, "a": 2.5}',
+            '{"a": 1',
+            "[1]",
+            "{}",
+            None,
+        ],
+        "steps": [
+            "step\tR2\r\n0\t1\r\n\r\n0\t2e1\n-1\t3\n4\tnan\n5\t6\t7\n8", "Step\tr2\n0\t1", "step\ta\tb\n0\t1", None
+        ],
         "notification": [
             '{"notification_type": "pipeline_complete", "timestamp": "2025-03-09T02:30:00", "best_model": "ridge",'
             ' "pipeline": {"name": "größe", "run_id": 7, "duration_seconds": 3}, "metrics": {"r2_score": "0.9"}}',

@@ -13,21 +13,39 @@ from tests.support import as_if_large, assert_same_rows, run_sql
 STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(fitledger.__file__).parent.glob("*/sql/*.sql"))}
 
 
-def check(spark, name, data_dir):
+def run_all(spark, data_dir) -> dict[str, Future]:
+    """On tables this small a query mostly waits for its plan, so several run at a time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda name: all_queries()[name](spark, data_dir).toArrow(), name) for name in STATEMENTS
+        }
+
+
+@pytest.fixture(scope="module")
+def on_generated_tables(spark, small_dir):
+    return run_all(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(spark, awkward_dir):
+    with as_if_large(spark, rows_per_task=3):
+        return run_all(spark, awkward_dir)
+
+
+def check(results, name, data_dir):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert len(expected)
-    assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_generated_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_generated_tables(on_generated_tables, small_dir, name):
+    check(on_generated_tables, name, small_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_edge_cases_with_the_plans_for_large_data(spark, awkward_dir, name):
-    with as_if_large(spark, rows_per_task=3):
-        check(spark, name, awkward_dir)
+def test_on_edge_cases_with_the_plans_for_large_data(on_edge_cases, awkward_dir, name):
+    check(on_edge_cases, name, awkward_dir)
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 import json
 
+import numpy as np
 import pytest
 
 from fitledger.cli import main
@@ -12,14 +13,21 @@ from fitledger.tracking.run_log import RunLog
 @pytest.fixture
 def run(spark, small_dir, tmp_path):
     def with_paths(command: str) -> int:
-        return main([word.format(tables=small_dir, tracts=f"{small_dir}/tracts.parquet", out=tmp_path) for word in command.split()])
+        return main(
+            [
+                word.format(tables=small_dir, tracts=f"{small_dir}/tracts.parquet", out=tmp_path)
+                for word in command.split()
+            ]
+        )
 
     return with_paths
 
 
 def test_the_forest_command_logs_files_that_read_back(spark, run, tmp_path):
     for trees in (4, 3):
-        assert run(f"forest --data {{tracts}} --output {{out}} --n-estimators {trees} --max-depth 0 --test-size 0.3") == 0
+        assert run(
+            f"forest --data {{tracts}} --output {{out}} --n-estimators {trees} --max-depth 0 --test-size 0.3"
+        ) == 0
     params = json.loads((tmp_path / "params.json").read_text())
     assert (params["n_estimators"], params["max_depth"], params["test_share"]) == (3, None, 0.3)
     assert len(ModelStore(spark, f"{tmp_path}/models").load("random_forest").predictor.roots) == 3
@@ -72,3 +80,11 @@ def test_the_stream_command(spark, run, small_dir, tmp_path):
 def test_listings(run, capsys):
     assert run("queries") == run("models") == 0
     assert {"leaderboard", "|", "fit_ridge"} <= set(capsys.readouterr().out.split())
+
+
+def test_a_raw_data_file_without_keys_can_be_trained_on(run, tmp_path):
+    records = np.random.default_rng(3).random((80, 14)) + 1
+    np.savetxt(tmp_path / "raw.csv", records, "%9.4f")
+    assert run("pipeline --data {out}/raw.csv --output {out}/job") == 0
+    sizes = json.loads((tmp_path / "job/metrics.json").read_text())["params"]
+    assert sizes["train_size"] + sizes["test_size"] == 80

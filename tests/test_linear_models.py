@@ -50,13 +50,19 @@ def test_without_intercept(medium_dir):
 
 def test_chosen_columns(spark, medium_dir):
     rows = queries.fit_chosen_columns(spark, medium_dir).collect()
-    for target, features in {"medv": ("rm", "ptratio", "lstat"), "nox": [name for name in VALUES if name != "nox"]}.items():
-        train, own = split_in_memory(medium_dir, features, target)[0], [row for row in rows if row.target_column == target]
+    for target, features in {
+        "medv": ("rm", "ptratio", "lstat"), "nox": [name for name in VALUES if name != "nox"]
+    }.items():
+        train, own = split_in_memory(medium_dir, features, target)[0], [
+            row for row in rows if row.target_column == target
+        ]
         assert terms_of(own, (*features, "intercept")) == pytest.approx(ridge_terms(train), abs=1e-9)
         assert own[0].train_size == len(train.y)
 
 
-@pytest.mark.parametrize(("target", "features"), [("medv", ["rooms"]), ("medv", ["medv"]), ("price", None), ("medv", ["tract_id"])])
+@pytest.mark.parametrize(
+    ("target", "features"), [("medv", ["rooms"]), ("medv", ["medv"]), ("price", None), ("medv", ["tract_id"])]
+)
 def test_bad_choices_of_columns(target, features):
     with pytest.raises(ValueError):
         Columns.choose(["tract_id", *VALUES], target, features)
@@ -71,7 +77,9 @@ def test_sparse_fits_meet_the_conditions_for_a_minimum(spark, medium_dir, query,
     assert pull[weights != 0] == pytest.approx(l1 * np.sign(weights[weights != 0]), abs=1e-7)
     assert np.abs(pull[weights == 0]).max() <= l1 and weights[FEATURES.index("nox")] == 0
     assert residual.mean() == pytest.approx(0, abs=1e-9)
-    assert rows[0].objective == pytest.approx(np.square(residual).mean() / 2 + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights)
+    assert rows[0].objective == pytest.approx(
+        np.square(residual).mean() / 2 + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights
+    )
 
 
 def test_huber_is_at_its_minimum(spark, medium_dir):
@@ -95,7 +103,9 @@ def test_huber_is_at_its_minimum(spark, medium_dir):
 def test_gradient_descent_comes_close_to_the_minimum(spark, small_dir, medium_dir, awkward_dir):
     for data_dir in (small_dir, medium_dir, awkward_dir):
         train, rows = split_in_memory(data_dir)[0], queries.fit_sgd(spark, data_dir).collect()
-        scaled = train._replace(x=(train.x - train.x.mean(axis=0)) / np.where(np.ptp(train.x, axis=0), train.x.std(axis=0), 1))
+        scaled = train._replace(
+            x=(train.x - train.x.mean(axis=0)) / np.where(np.ptp(train.x, axis=0), train.x.std(axis=0), 1)
+        )
         found, best = (
             np.square(scaled.y - apply_terms(terms, scaled.x)).mean() / 2 + 5e-5 * terms[:-1] @ terms[:-1]
             for terms in (terms_of(rows), ridge_terms(scaled, 1e-4 * len(train.y)))
@@ -104,7 +114,9 @@ def test_gradient_descent_comes_close_to_the_minimum(spark, small_dir, medium_di
 
 
 @pytest.mark.parametrize("loss", ["squared_error", "huber", "epsilon_insensitive"])
-@pytest.mark.parametrize(("penalty", "schedule"), [("l2", "constant"), ("l1", "optimal"), ("elasticnet", "adaptive"), (None, "invscaling")])
+@pytest.mark.parametrize(
+    ("penalty", "schedule"), [("l2", "constant"), ("l1", "optimal"), ("elasticnet", "adaptive"), (None, "invscaling")]
+)
 def test_gradient_descent_options(medium_dir, loss, penalty, schedule):
     train, test = split_in_memory(medium_dir)
     line = fit_in_task(ModelSpec.of("sgd", loss=loss, penalty=penalty, learning_rate=schedule), train)

@@ -47,7 +47,13 @@ def test_the_built_in_catalog_matches_the_table(spark, small_dir):
 
 @pytest.mark.parametrize(
     ("model_type", "params"),
-    [("forest", {}), ("ridge", {"depth": 1}), ("svr", {"kernel": "RBF"}), ("ridge", {"alpha": None}), ("knn", {"weights": 1})],
+    [
+        ("forest", {}),
+        ("ridge", {"depth": 1}),
+        ("svr", {"kernel": "RBF"}),
+        ("ridge", {"alpha": None}),
+        ("knn", {"weights": 1}),
+    ],
 )
 def test_unknown_models_parameters_and_words_are_rejected(model_type, params):
     with pytest.raises(ValueError):
@@ -80,7 +86,8 @@ def test_every_model_predicts_the_same_after_loading(spark, split, tracts, tmp_p
     report = by_key(check_store(ModelStore(spark, str(tmp_path)), models, tracts), "model_name")
     assert report.pop("stray")["status"] == "failed" and report.keys() == CATALOG.keys()
     scorable = Columns(target="tract_id").usable(tracts).count()
-    assert {(row["status"], row["n_scored"], row["n_different"]) for row in report.values()} == {("loaded", scorable, 0)}
+    for row in report.values():
+        assert (row["status"], row["n_scored"], row["n_different"]) == ("loaded", scorable, 0)
 
 
 def test_saving_again_replaces_and_unknown_names_fail(spark, split, tmp_path):

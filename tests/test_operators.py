@@ -71,7 +71,9 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     rows = [(n, n % 2 if n else 9, draw.choice([0.5, draw.random()])) for n in range(301)]
     shares = {"low": 0.0, "third": 1 / 3, "high": 0.9}
     with as_if_large(spark, 10):
-        found = exact_quantiles(spark.createDataFrame(rows, "id int, g int, v double"), ["g"], "v", "id", shares).collect()
+        found = exact_quantiles(
+            spark.createDataFrame(rows, "id int, g int, v double"), ["g"], "v", "id", shares
+        ).collect()
     assert len(found) == 3
     for row in found:
         assert row[2:] == pytest.approx(np.quantile([v for _, g, v in rows if g == row.g], list(shares.values())))

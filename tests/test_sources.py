@@ -80,7 +80,9 @@ def test_raw_data_files_are_numbered_in_file_order_however_they_are_split(spark,
 
 def test_a_csv_with_keys_keeps_them(spark, awkward_dir, tmp_path):
     write_table(load(spark, awkward_dir, "tracts"), f"{tmp_path}/t.csv")
-    assert_same_rows(read_feature_table(spark, f"{tmp_path}/t.csv").toArrow(), load(spark, awkward_dir, "tracts").toArrow())
+    assert_same_rows(
+        read_feature_table(spark, f"{tmp_path}/t.csv").toArrow(), load(spark, awkward_dir, "tracts").toArrow()
+    )
 
 
 class TestIngest:
@@ -142,7 +144,9 @@ def test_parsers_give_reasons_for_their_rejects(spark, awkward_dir):
     def reasons(parse):
         return dict(parse(load(spark, awkward_dir, "report_files")).rejected.groupBy("reason").count().collect())
 
-    assert reasons(report_files.parse_metrics) == {"malformed JSON": 3, "no step header": 3, "not a step and a number": 4}
+    assert reasons(report_files.parse_metrics) == {
+        "malformed JSON": 3, "no step header": 3, "not a step and a number": 4
+    }
     assert reasons(report_files.parse_notifications) == {"malformed JSON": 1, "unknown notification type": 1}
     assert reasons(report_files.parse_health_checks) == {"malformed JSON": 1, "no services array": 2}
 
@@ -155,4 +159,5 @@ def test_report_files_are_recognised_in_a_folder(spark, tmp_path):
     found = report_files.read_report_files(spark, str(tmp_path))
     assert found.dtypes == spark.createDataFrame([], SCHEMAS["report_files"]).dtypes
     assert by_key(found, "kind").keys() == {"results", "metrics", "steps"}
-    assert dict(report_files.parse_metrics(found).rows.select("metric", "metric_value").collect()) == {"rmse": math.pi, "mae": 2}
+    metrics = report_files.parse_metrics(found).rows.select("metric", "metric_value")
+    assert dict(metrics.collect()) == {"rmse": math.pi, "mae": 2}

@@ -101,4 +101,5 @@ def test_other_saved_models_score_streams_too(spark, awkward_dir, folders, tmp_p
         jobs.score_arrivals(spark, folders, path).awaitTermination()
     in_batch = model.transform(tracts).where("predicted IS NOT NULL").select("tract_id", "predicted")
     assert_same_rows(folders.appended(spark).select("tract_id", "predicted").toArrow(), in_batch.toArrow())
-    assert {row.reason.split()[0] for row in folders.appended(spark, "quarantined").collect()} == {"rad", "crim", "b", "chas"}
+    quarantined = folders.appended(spark, "quarantined").collect()
+    assert {row.reason.split()[0] for row in quarantined} == {"rad", "crim", "b", "chas"}

@@ -25,7 +25,9 @@ def runs(spark, awkward_dir):
 
 
 def as_report_files(rendered):
-    return rendered.select(F.xxhash64("json").alias("report_id"), F.lit("notification").alias("kind"), F.col("json").alias("body"))
+    return rendered.select(
+        F.xxhash64("json").alias("report_id"), F.lit("notification").alias("kind"), F.col("json").alias("body")
+    )
 
 
 def test_search_takes_filters_metric_direction_and_limit(runs):
@@ -79,7 +81,10 @@ def test_merging_points_again_changes_no_value(spark, runs, awkward_dir, tmp_pat
 def test_run_documents_are_strict_json_and_lose_nothing(spark, awkward_dir):
     documents = by_key(queries.export_run_documents(spark, awkward_dir), "run_id")
     for run in awkward.runs():
-        maps = {name: {key: value for key, value in (run[name] or {}).items() if value is not None} for name in ("params", "metrics", "tags")}
+        maps = {
+            name: {key: value for key, value in (run[name] or {}).items() if value is not None}
+            for name in ("params", "metrics", "tags")
+        }
         maps["metrics"] = {key: value for key, value in maps["metrics"].items() if math.isfinite(value)}
         head = {name: run[name] for name in ("run_id", "experiment", "run_name", "status")}
         found = documents[run["run_id"]]
@@ -92,7 +97,8 @@ def test_error_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir):
     errors = run_sql(
         """
         SELECT coalesce(params['model_type'], 'unknown') AS model_type, list(abs(actual - predicted)) AS errors
-        FROM (SELECT DISTINCT * FROM predictions WHERE isfinite(actual) AND isfinite(predicted)) LEFT JOIN runs USING (run_id)
+        FROM (SELECT DISTINCT * FROM predictions WHERE isfinite(actual) AND isfinite(predicted))
+        LEFT JOIN runs USING (run_id)
         GROUP BY ALL""",
         medium_dir,
     ).to_pylist()
@@ -120,7 +126,9 @@ def test_fingerprints_group_exactly_the_runs_with_equal_predictions(spark, mediu
 
 def test_the_run_log_records_points_and_failures(spark, tmp_path):
     log = RunLog(spark, str(tmp_path))
-    with pytest.raises(ZeroDivisionError), log.track(Run("trial", "fit", params={"bootstrap": True, "depth": None})) as run:
+    with pytest.raises(ZeroDivisionError), log.track(
+        Run("trial", "fit", params={"bootstrap": True, "depth": None})
+    ) as run:
         for step in (2, 1, 0):
             run.log_point("loss", 1 / step, 2 - step)
     (recorded,) = log.read().collect()
@@ -145,12 +153,15 @@ def test_a_monitored_failure_is_saved_announced_and_raised(spark, tmp_path):
     assert (saved.status, saved.stages[0].metrics) == ("failed", {"n_samples": 3.0})
     sent = Table(spark, monitor.outbox, "text").read().where("format = 'json'").selectExpr("notification AS json")
     (read_back,) = parse_notifications(as_report_files(sent)).rows.collect()
-    assert (read_back.subject, read_back.run_key, read_back.failed_stage, read_back.error_type) == ("refit", "7", "load", "KeyError")
+    assert (read_back.subject, read_back.run_key) == ("refit", "7")
+    assert (read_back.failed_stage, read_back.error_type) == ("load", "KeyError")
 
 
 def test_every_ended_job_run_has_a_notification_that_reads_back(spark, awkward_dir):
     ended = history.current_saves(load(spark, awkward_dir, "job_history")).where("status != 'running'")
-    parsed = by_key(parse_notifications(as_report_files(job_run_notifications(spark, awkward_dir))).rows, "subject", "run_key")
+    parsed = by_key(
+        parse_notifications(as_report_files(job_run_notifications(spark, awkward_dir))).rows, "subject", "run_key"
+    )
     kinds = {"success": "pipeline_complete", "failed": "pipeline_error"}
     assert {run: row["notification_type"] for run, row in parsed.items()} == {
         (row.job_name, row.run_key): kinds[row.status] for row in ended.collect()

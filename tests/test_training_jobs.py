@@ -71,7 +71,9 @@ def test_the_forest_job_resumes_after_a_stop_and_records_one_run(workspace, medi
         result = training.train_and_record(workspace, data_path).first()
     assert [training.train_and_record(workspace, data_path).first() for _ in range(2)] == [result, result]
 
-    assert (result.train_size, result.test_size, result.n_samples) == (len(train.y), len(test.y), len(train.y) + len(test.y))
+    assert (result.train_size, result.test_size, result.n_samples) == (
+        len(train.y), len(test.y), len(train.y) + len(test.y)
+    )
     assert result.n_quarantined == workspace.table("quarantine").read().count() > 0
     assert result.target_std == pytest.approx(np.append(train.y, test.y).std(ddof=1))
     assert 0.83 < result.r2_score == pytest.approx(1 - result.rmse**2 / test.y.var())
@@ -97,10 +99,14 @@ def test_feature_importances(spark, medium_dir):
 def test_files_to_model(spark, workspace):
     values = np.random.default_rng(2).random((2, 60, 14)).round(3)
     bodies = ["\n" + "\n".join(" ".join(map(str, record)) for record in file) for file in values] + ["1 2 3", None]
-    files = table_of(spark, "source_files", [{"file_id": n, "layout": "plain", "body": body} for n, body in enumerate(bodies)])
+    files = table_of(
+        spark, "source_files", [{"file_id": n, "layout": "plain", "body": body} for n, body in enumerate(bodies)]
+    )
     result = training.files_to_model(workspace, files).first()
 
-    is_test, records = np.array([is_test_row(f"{n}:{line + 2}") for n in (0, 1) for line in range(60)]), values.reshape(-1, 14)
+    is_test, records = np.array(
+        [is_test_row(f"{n}:{line + 2}") for n in (0, 1) for line in range(60)]
+    ), values.reshape(-1, 14)
     rows = Block(np.arange(120), records[:, :-1], records[:, -1])
     expected = r2(rows.y[is_test], apply_terms(ridge_terms(rows.take(~is_test)), rows.x[is_test]))
     assert result[:5] == pytest.approx((2, 2, (~is_test).sum(), is_test.sum(), expected))
@@ -134,10 +140,14 @@ def test_later_sources_of_settings_win():
     assert (job.spec.params["n_estimators"], job.spec.params["max_depth"], job.n_folds) == (200, None, None)
     assert job.split_rule.test_share == 0.3
     grid = Configuration.compose_grid(overrides=["data.feature_columns=[rm,lstat]", "data.shuffle=true,false"])
-    assert [(job.split_rule.columns.features, job.split_rule.shuffle) for job in grid] == [(("rm", "lstat"), True), (("rm", "lstat"), False)]
+    assert [(job.split_rule.columns.features, job.split_rule.shuffle) for job in grid] == [
+        (("rm", "lstat"), True), (("rm", "lstat"), False)
+    ]
 
 
-@pytest.mark.parametrize("override", ["model=stacking", "model.n_estimators=5", "training.cv_folds=1", "model.alpha=1", "depth"])
+@pytest.mark.parametrize(
+    "override", ["model=stacking", "model.n_estimators=5", "training.cv_folds=1", "model.alpha=1", "depth"]
+)
 def test_invalid_configurations_are_rejected_before_reading_data(spark, tmp_path, override):
     with pytest.raises(ConfigurationError):
         configured.train_configured(spark, str(tmp_path), f"{tmp_path}/missing.csv", overrides=[override])
@@ -164,7 +174,8 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
         {"model_cfg": ridge, "data_cfg": {"target_column": "price"}},
         {"model_cfg": {"name": "ridge", "alpha": "-1"}, "training_cfg": {"cv_folds": "1"}},
     ]
-    tables = table_of(spark, "configs", [{"config_id": n, **row} for n, row in enumerate(sections)]), load(spark, small_dir, "model_catalog"), tracts
+    configs = table_of(spark, "configs", [{"config_id": n, **row} for n, row in enumerate(sections)])
+    tables = configs, load(spark, small_dir, "model_catalog"), tracts
     trained, train_recipes = [], submitted._train_recipes
 
     def stopping_once(table, recipes):
@@ -180,7 +191,9 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
     assert [row.status for row in rows] == ["FINISHED"] * 4 + ["FAILED"] * 2 + ["REJECTED"]
     assert rows[0].cv_r2_mean == pytest.approx(ridge_fold_scores(split_in_memory(small_dir)[0], 10, 3).mean())
     train, test = split_in_memory(small_dir, ("rm", "lstat"))
-    assert rows[1].r2_score == rows[2].r2_score == pytest.approx(r2(test.y, apply_terms(ridge_terms(train, 10), test.x)))
+    assert rows[1].r2_score == rows[2].r2_score == pytest.approx(
+        r2(test.y, apply_terms(ridge_terms(train, 10), test.x))
+    )
     assert rows[3].test_size > 1.5 * rows[0].test_size and rows[6].reason == "model.alpha,training.cv_folds"
 
 
@@ -229,7 +242,9 @@ def test_folds_are_recorded_as_nested_runs(workspace, tracts, small_dir):
 
 def test_grid_search_tests_only_the_winner(workspace, tracts, small_dir):
     train, test = split_in_memory(small_dir)
-    rows = by_key(selection.grid_search(workspace, tracts, "decision_tree", {"max_depth": (1, 3, 40, 50)}, 4), "rank_no")
+    rows = by_key(
+        selection.grid_search(workspace, tracts, "decision_tree", {"max_depth": (1, 3, 40, 50)}, 4), "rank_no"
+    )
     assert [rows[rank]["test_r2"] is None for rank in sorted(rows)] == [False, True, True, True]
     ranks = {dict(row["params"])["max_depth"]: rank for rank, row in rows.items()}
     assert ranks["50"] == ranks["40"] + 1

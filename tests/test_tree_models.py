@@ -51,7 +51,9 @@ def coarse_rows():
     [("squared_error", lambda y: y.var() * len(y)), ("poisson", lambda y: (y * np.log(y / y.mean())).sum())],
 )
 def test_a_tree_equals_exhaustive_search(coarse_rows, criterion, loss, min_split, min_leaf):
-    spec = ModelSpec.of("decision_tree", max_depth=4, criterion=criterion, min_samples_split=min_split, min_samples_leaf=min_leaf)
+    spec = ModelSpec.of(
+        "decision_tree", max_depth=4, criterion=criterion, min_samples_split=min_split, min_samples_leaf=min_leaf
+    )
     expected = exhaustive_tree(coarse_rows.x, coarse_rows.y, 4, loss, np.mean, min_split, min_leaf)
     assert fit_in_task(spec, coarse_rows).predict(coarse_rows.x) == pytest.approx(expected, abs=1e-9)
 
