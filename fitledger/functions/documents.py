@@ -84,9 +84,8 @@ def _typed(value: Column, declared: DataType) -> Column:
 def _last_wins(members: Column) -> Column:
     """The parser keeps every occurrence of a repeated name; the last one is the one that counts."""
     names = F.map_keys(members)
-    return F.map_from_entries(
-        F.filter(
-            F.map_entries(members),
-            lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry.key),
-        )
+    last = F.filter(
+        F.map_entries(members),
+        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry.key),
     )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(members)

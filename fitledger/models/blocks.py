@@ -4,12 +4,13 @@ A learner never holds the rows. It asks for the *total* of some statistic of bou
 histogram, which each task computes for its own blocks and Spark adds up.
 """
 
+import gc
 import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -187,7 +188,14 @@ def _pack_group(rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches([pack(Block.from_arrow(rows))])
 
 
+@cache
+def _prepare_worker() -> None:
+    """A Python worker collects garbage after every task. Scanning its imported modules would outlast a short pass."""
+    gc.freeze()
+
+
 def _unpack(steps: list[Callable], batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    _prepare_worker()
     for batch in batches:
         for packed in batch["item"]:
             yield reduce(lambda item, step: step(item), steps, pickle.loads(packed.as_buffer()))

@@ -2,7 +2,7 @@
 
 Feature space is cut into cells of about equally many training rows. Each row to be predicted first meets the training
 rows of its own cell, which bounds how far its neighbours can be, and then only the other cells within that distance.
-A training set within the broadcast limit is instead indexed once and broadcast. Both ways give the same, exact result:
+A small training set is instead indexed once and broadcast. Both ways give the same, exact result:
 the nearest rows by Minkowski distance, ties going to the lower key.
 """
 

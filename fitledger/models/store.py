@@ -79,7 +79,7 @@ class ModelStore:
             save_model(self.spark, model, f"{entry}/model")
             for title, document in documents.items():
                 files.write_json(self.spark, f"{entry}/{title}.json", document)
-        return f"{entry}/model"
+        return files.qualified(self.spark, f"{entry}/model")
 
     def load(self, name: str) -> RegressionModel:
         return load_model(self.spark, f"{self._entry(name)}/model")

@@ -169,20 +169,21 @@ def within_task(
     growth: Growth, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray, root: np.ndarray | int = 0
 ) -> Histograms:
     """Histograms of rows held by a single task, which start at ``root`` and keep their place from level to level."""
-    rows = [np.zeros(len(codes), np.intp) + root, codes, weight, weighted]
-    step = growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
+    at, step = np.zeros(len(codes), np.intp) + root, growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
 
     def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows[0] = descend(nodes, rows[1], rows[0], steps=1)
-        slot = _slots(frontier, rows[0])
-        stretch_no = (slot + step) // step
-        ends = np.bincount(stretch_no, minlength=(len(frontier) - 1) // step + 2).cumsum()
-        if ends[0] or len(frontier) > step:
-            order = np.argsort(stretch_no.astype(np.min_scalar_type(len(ends))), kind="stable")[ends[0] :]
-            slot, *rows[:] = (values.take(order, axis=0) for values in (slot, *rows))
-        for place, first in enumerate(range(0, len(frontier), step)):
-            stretch, own = frontier[first : first + step], slice(*(ends[place : place + 2] - ends[0]))
-            yield stretch, growth.histogram(stretch, slot[own] - first, *(values[own] for values in rows[1:]))
+        nonlocal at, codes, weight, weighted
+        at = descend(nodes, codes, at, steps=1)
+        slot, firsts = _slots(frontier, at), range(0, len(frontier), step)
+        # Rows are ordered by the stretch that their node is in. Number 0 holds those in finished leaves, which go.
+        stretch_no = slot // step + 1
+        sizes = np.bincount(stretch_no, minlength=len(firsts) + 1)
+        if sizes[0] or len(firsts) > 1:
+            order = np.argsort(stretch_no.astype(np.min_scalar_type(len(sizes))), kind="stable")[sizes[0] :]
+            slot, at, codes, weight, weighted = (v.take(order, axis=0) for v in (slot, at, codes, weight, weighted))
+        for first, size, end in zip(firsts, sizes[1:], sizes[1:].cumsum()):
+            stretch, own = frontier[first : first + step], slice(end - size, end)
+            yield stretch, growth.histogram(stretch, slot[own] - first, codes[own], weight[own], weighted[own])
 
     return histograms
 

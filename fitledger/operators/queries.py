@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitledger.models.data import Columns, SplitRule, store_split
 from fitledger.operators import splits
 from fitledger.operators.profile import DataQualityError, column_profile
-from fitledger.operators.scaling import Scaler
+from fitledger.operators.scaling import Scaling, Standardizer
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import FEATURES, KEY, TARGET, VALUES, load
 
@@ -37,7 +37,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = SplitRule().mark(load(spark, data_dir, "tracts")).select(KEY, "split", *FEATURES)
     path = f"{scratch_folder(spark, 'scaling')}/scaler.json"
     try:
-        Scaler.fit(marked.where("split = 'train'"), FEATURES).save(spark, path)
+        Standardizer(FEATURES).fit(marked.where("split = 'train'")).save(spark, path)
     except DataQualityError:
         return marked.limit(0)
-    return Scaler.load(spark, path).transform(marked)
+    return Scaling.load(spark, path).transform(marked)

@@ -1,9 +1,9 @@
-"""Standardisation of feature columns."""
+"""Standardisation of feature columns. Spark ML's own scaler needs a vector and uses the sample deviation."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,34 +12,39 @@ from fitledger.operators.profile import DataQualityError
 from fitledger.sources import files
 
 
-@dataclass(frozen=True)
-class Scaler:
-    """Means and population deviations by column. Spark ML's scaler uses the sample deviation and needs a vector."""
+class Scaling(Model):
+    """Means and population deviations by column. ``transform`` scales in place; a constant column is only centred."""
 
-    means: dict[str, float]
-    deviations: dict[str, float]
+    def __init__(self, means: dict[str, float], deviations: dict[str, float]):
+        super().__init__()
+        self.means = means
+        self.deviations = deviations
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, path, {"means": self.means, "deviations": self.deviations})
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        # Merging partial means leaves a constant column with a deviation of a few last bits instead of 0.
-        means = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", columns)
-        deviations = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", columns)
-        found = rows.selectExpr(
-            "count(*) AS n_rows", f"array({means}) AS means", f"array({deviations}) AS deviations"
-        ).first()
-        if not found.n_rows:
-            raise DataQualityError("There are no rows to learn a scaling from.")
-        return cls(dict(zip(columns, found.means)), dict(zip(columns, found.deviations)))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**files.read_json(spark, path))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale the columns in place; one that was constant is only centred."""
-        return rows.withColumns(
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns(
             {name: (F.col(name) - mean) / (self.deviations[name] or 1.0) for name, mean in self.means.items()}
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+class Standardizer(Estimator):
+    """Learns a ``Scaling`` from rows whose ``columns`` are finite, alone or as a stage of a Spark ML ``Pipeline``."""
+
+    def __init__(self, columns: Sequence[str]):
+        super().__init__()
+        self.columns = columns
+
+    def _fit(self, dataset: DataFrame) -> Scaling:
+        # Merging partial means leaves a constant column with a deviation of a few last bits instead of 0.
+        mean = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", self.columns)
+        deviation = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", self.columns)
+        n_rows, means, deviations = dataset.selectExpr("count(*)", f"array({mean})", f"array({deviation})").first()
+        if not n_rows:
+            raise DataQualityError("There are no rows to learn a scaling from.")
+        return Scaling(dict(zip(self.columns, means)), dict(zip(self.columns, deviations)))

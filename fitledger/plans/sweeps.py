@@ -117,7 +117,7 @@ def tracked_sweep(
             stored.replace(with_errors(predictions(model, test)))
             if isinstance(model, TreeModel):
                 workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
-            return regression_metrics(stored.read()).first().asDict()
+            return regression_metrics(stored.read()).withColumnRenamed("n_rows", "test_size").first().asDict()
 
         run = Run(experiment, spec.run_name, tags={"experiment_type": "model_comparison"})
         workspace.runs.record(workspace.train(run, spec, split, store_and_score))

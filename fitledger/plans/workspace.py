@@ -65,21 +65,22 @@ class Workspace:
         run.params |= {"model_type": spec.model_type, **spec.params, "n_features": len(split.train.columns.features)}
         run.tags["algorithm_family"] = spec.family
         try:
-            run.params |= {"train_size": split.train.size, "test_size": split.test.size}
             started = time.perf_counter()
             model = fit(spec, split.train)
             fitted = time.perf_counter()
             scores = score(model, split.test)
             inference_seconds = time.perf_counter() - fitted
+            run.params |= {"train_size": split.train.size, "test_size": scores["test_size"]}
             run.metrics |= {name: scores[name] for name in METRICS} | {
                 "train_time_seconds": fitted - started,
                 "inference_time_seconds": inference_seconds,
-                "predictions_per_second": split.test.size / inference_seconds,
+                "predictions_per_second": scores["test_size"] / inference_seconds,
             }
             configuration = {"params": run.params, "features": model.columns.features, "metrics": run.metrics}
             run.artifact_uri = self.models.save(run.run_name, model, configuration=configuration).removesuffix("/model")
         except Exception as error:
             logger.warning("The run %s failed: %s", run.run_name, error)
             run.fail(error)
+            run.params |= {"train_size": split.train.size, "test_size": split.test.size}
         run.end_time = utc_now()
         return run

@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 
 from fitledger.session import scratch_folder, side_by_side
 from fitledger.sources import formats, ingest, raw_files, report_files
-from fitledger.sources.schemas import SCHEMAS, load
+from fitledger.sources.schemas import SCHEMAS, load, table_path
+
+
+def _source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_files.read_source_files(spark, table_path(data_dir, "source_files"))
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivery, from its first source that yields data."""
-    return ingest.ingest_datasets(load(spark, data_dir, "source_files"), scratch_folder(spark, "datasets"))
+    return ingest.ingest_datasets(_source_files(spark, data_dir), scratch_folder(spark, "datasets"))
 
 
 def parse_whitespace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank-separated data files as fourteen numeric columns."""
-    return ingest.store_typed_records(load(spark, data_dir, "source_files"), scratch_folder(spark, "records"))
+    return ingest.store_typed_records(_source_files(spark, data_dir), scratch_folder(spark, "records"))
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each data file may be trained on: not empty, nothing missing, thirteen features."""
-    return ingest.gate_files(load(spark, data_dir, "source_files"), scratch_folder(spark, "gate"))
+    return ingest.gate_files(_source_files(spark, data_dir), scratch_folder(spark, "gate"))
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content hash of every downloaded file, so that unchanged data is recognised."""
-    return raw_files.checksums(load(spark, data_dir, "source_files"))
+    return raw_files.checksums(_source_files(spark, data_dir))
 
 
 def read_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:

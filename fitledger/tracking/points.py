@@ -1,6 +1,6 @@
 """Metric values that runs log step by step."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.functions.maps import or_empty, overlay
@@ -43,8 +43,12 @@ def merge_into_runs(runs: DataFrame, points: DataFrame, output: str) -> DataFram
     unknown = balanced_join(points, runs.select("run_id"), ["run_id"], ["metric", "step", "logged_at"], "anti")
     Table(runs.sparkSession, f"{output}/unknown_run_points").replace(unknown)
 
-    point = F.col("logged")[F.col("metric")]
-    was_there = F.map_contains_key(or_empty("metrics"), F.col("metric"))
-    action = F.when(point.isNull(), "kept").when(was_there, "updated").otherwise("inserted")
-    rows = merged.select("run_id", "metrics", "logged", F.explode("merged").alias("metric", "metric_value"))
-    return rows.select("run_id", "metric", "metric_value", point.step.alias("step"), action.alias("action"))
+    def outcome(_: Column, before: Column, point: Column) -> Column:
+        value = F.when(point.isNull(), before.value).otherwise(point.metric_value)
+        action = F.when(point.isNull(), "kept").when(before.isNull(), "inserted").otherwise("updated")
+        return F.struct(value.alias("metric_value"), point.step.alias("step"), action.alias("action"))
+
+    # Wrapped, so that an entry with a null value can be told from an absent one.
+    present = F.transform_values(or_empty("metrics"), lambda _, value: F.struct(value.alias("value")))
+    outcomes = F.explode(F.map_zip_with(present, or_empty("logged"), outcome)).alias("metric", "outcome")
+    return merged.select("run_id", outcomes).select("run_id", "metric", "outcome.*")

@@ -55,16 +55,12 @@ def errors_by_segment(
     number of distinct runs is a plain count.
     """
     segments = tracts.where(all_finite(segment)).select(KEY, *segment)
-    located = balanced_join(predictions.where(is_scorable()), segments, [KEY], ["run_id"])
-    per_run = (
-        with_errors(without_copies(located))
-        .groupBy("run_id", *segment)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("error").alias("error"),
-            F.sum("abs_error").alias("abs_error"),
-            F.sum(F.col("error") * F.col("error")).alias("squared_error"),
-        )
+    located = balanced_join(scorable_errors(predictions), segments, [KEY], ["run_id"])
+    per_run = located.groupBy("run_id", *segment).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("error").alias("error"),
+        F.sum(F.abs("error")).alias("abs_error"),
+        F.sum(F.col("error") * F.col("error")).alias("squared_error"),
     )
     n_rows = F.sum("n_rows")
     return (
@@ -100,10 +96,10 @@ def residual_profile(predictions: DataFrame, band_width: float = 5.0) -> DataFra
 def error_quantiles(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Median and tail of the absolute errors per model type, from sketches that are merged across tasks."""
     model_types = runs.select("run_id", model_type())
-    typed = balanced_join(predictions.where(is_scorable()), model_types, ["run_id"], [KEY], "left")
+    typed = balanced_join(scorable_errors(predictions), model_types, ["run_id"], [KEY], "left")
     quantiles = F.percentile_approx("abs_error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        with_errors(typed.fillna({"model_type": "unknown"}).distinct())
+        typed.fillna({"model_type": "unknown"})
         .groupBy("model_type")
         .agg(
             F.count("*").alias("n_rows"),

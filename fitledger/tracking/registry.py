@@ -89,8 +89,8 @@ def stage_changes(versions: DataFrame, requests: DataFrame) -> StageChanges:
         ~F.coalesce(F.col("stage").isin(*STAGES), F.lit(False)), "unknown stage"
     )
     known = versions.select(*VERSION_KEY, F.lit(True).alias("is_known"))
-    matched = balanced_join(requests, known, VERSION_KEY, ["request_id"], "left")
-    checked = materialize(matched.select(*requests.columns, reason.alias("reason")).distinct())
+    matched = balanced_join(requests.distinct(), known, VERSION_KEY, ["request_id"], "left")
+    checked = materialize(matched.select(*requests.columns, reason.alias("reason")))
     accepted = checked.where(F.isnull("reason")).withColumn("turn", F.struct("requested_at", "request_id"))
 
     own = accepted.groupBy(*VERSION_KEY).agg(

@@ -14,6 +14,7 @@ from fitledger.operators.ranking import with_previous
 from fitledger.session import materialize
 from fitledger.sources.schemas import KEY
 from fitledger.tracking.fields import is_finished
+from fitledger.tracking.predictions import without_copies
 
 
 def _with_previous_run(runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +23,7 @@ def _with_previous_run(runs: DataFrame, columns: Sequence[str] = ()) -> DataFram
 
 
 def _usable_predictions(predictions: DataFrame) -> DataFrame:
-    return predictions.where(is_finite("predicted")).select("run_id", KEY, "predicted")
+    return without_copies(predictions.where(is_finite("predicted")).select("run_id", KEY, "predicted"))
 
 
 def compare_records(runs: DataFrame) -> DataFrame:
@@ -97,6 +98,6 @@ def prediction_fingerprints(predictions: DataFrame) -> DataFrame:
 
     Equal hashes find bit-identical results across any number of runs, whatever their names, without pairing them up.
     """
-    hashes = materialize(fingerprint(_usable_predictions(predictions).distinct(), ["run_id"]))
+    hashes = materialize(fingerprint(_usable_predictions(predictions), ["run_id"]))
     firsts = hashes.groupBy("fingerprint").agg(F.min("run_id").alias("first_run_id"))
     return balanced_join(hashes, firsts, ["fingerprint"], ["run_id"]).select(*hashes.columns, "first_run_id")

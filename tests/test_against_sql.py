@@ -1,5 +1,6 @@
 """Every query that has a plain SQL statement beside it must return what DuckDB returns for that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa

@@ -6,7 +6,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fitledger.models import queries, store
@@ -19,6 +21,7 @@ from fitledger.models.store import ModelStore, fit_or_load
 from fitledger.models.tuning import Trial, cross_validate, grid, score_trials
 from fitledger.models.verification import check_store
 from fitledger.operators.profile import DataQualityError
+from fitledger.operators.scaling import Standardizer
 from fitledger.session import side_by_side
 from fitledger.sources.schemas import load
 from tests.support import as_if_large, by_key, r2, split_in_memory
@@ -92,9 +95,9 @@ def test_every_model_predicts_the_same_after_loading(spark, split, tracts, tmp_p
 
 def test_saving_again_replaces_and_unknown_names_fail(spark, split, tmp_path):
     models = ModelStore(spark, str(tmp_path))
-    for spec in (RIDGE, ModelSpec.of("lasso", alpha=0.5)):
-        models.save("../a name/with odd parts", fit(spec, split.train))
-    assert [models.load(name).spec for name in models.names()] == [spec]
+    for spec in (RIDGE, ModelSpec.of("decision_tree", max_depth=2)):
+        models.save("../a name/with [odd] parts", model := fit(spec, split.train))
+    assert [evaluate(models.load(name), split.test) for name in models.names()] == [evaluate(model, split.test)]
     with pytest.raises(FileNotFoundError, match="no model named 'other'"):
         models.load("other")
 
@@ -108,12 +111,27 @@ def test_the_signature_is_checked_before_scoring(split, tracts):
 
 
 def test_models_work_as_spark_ml_pipeline_stages(tracts):
+    columns, rows = Columns(features=("rm", "log_lstat")), Columns().usable(tracts)
     stages = [
         SQLTransformer(statement="SELECT *, ln(lstat) AS log_lstat FROM __THIS__"),
-        Regressor(RIDGE, Columns(features=("rm", "log_lstat"))),
+        Standardizer(columns.features),
+        Regressor(RIDGE, columns),
     ]
-    scored = Pipeline(stages=stages).fit(tracts).transform(Columns().usable(tracts))
-    assert scored.corr("medv", "predicted") > 0.7
+    assert Pipeline(stages=stages).fit(rows).transform(rows).corr("medv", "predicted") > 0.7
+
+
+def test_results_agree_with_spark_ml_where_it_has_the_model(spark, medium_dir):
+    assembler = VectorAssembler(inputCols=Columns().features, outputCol="features")
+    forest = RandomForestRegressor(labelCol="medv", numTrees=20, maxDepth=7, featureSubsetStrategy="all", seed=1)
+    pairs = [
+        (ModelSpec.of("linear_regression"), LinearRegression(labelCol="medv"), 1e-9),
+        (ModelSpec.of("random_forest", n_estimators=20, max_depth=7), forest, 0.015),
+    ]
+    with split_table(load(spark, medium_dir, "tracts")) as sides:
+        for spec, built_in, tolerance in pairs:
+            scored = Pipeline(stages=[assembler, built_in]).fit(sides.train.rows).transform(sides.test.rows)
+            expected = RegressionEvaluator(labelCol="medv", metricName="r2").evaluate(scored)
+            assert evaluate(fit(spec, sides.train), sides.test)["r2_score"] == pytest.approx(expected, abs=tolerance)
 
 
 def test_the_cache_hits_only_for_the_same_settings_and_content(spark, tracts, tmp_path, monkeypatch):

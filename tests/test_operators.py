@@ -12,7 +12,7 @@ from fitledger.operators.joins import balanced_join
 from fitledger.operators.metrics import regression_metrics
 from fitledger.operators.profile import fingerprint
 from fitledger.operators.ranking import exact_quantiles, number_rows, top_k
-from fitledger.operators.scaling import Scaler
+from fitledger.operators.scaling import Standardizer
 from fitledger.operators.splits import contiguous_folds, exact_split, hash_split
 from tests.support import as_if_large, by_key, settings
 
@@ -139,5 +139,5 @@ def test_fingerprints_follow_content_and_not_layout(spark):
 
 def test_a_constant_feature_is_only_centred(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("0.1d AS same", "double(id) AS rising")
-    scaler = Scaler.fit(rows, ["same", "rising"])
-    assert scaler.transform(spark.sql("SELECT 1.1d AS same, 499.5d AS rising")).first() == (1.0, 0.0)
+    scaling = Standardizer(["same", "rising"]).fit(rows)
+    assert scaling.transform(spark.sql("SELECT 1.1d AS same, 499.5d AS rising")).first() == (1.0, 0.0)
