@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.configs.params import with_model_type
-from fitledger.functions.maps import assignments, overlay, sorted_entries, without_nulls
+from fitledger.functions.maps import assignments
 from fitledger.models.catalog import with_catalog
 from fitledger.operators.joins import balanced_join
 from fitledger.operators.ranking import top_k
@@ -30,9 +30,11 @@ def resume_plan(configs: DataFrame, runs: DataFrame, catalog: DataFrame) -> Data
 
 def _identity(given: str) -> Column:
     """A short digest of experiment, model and effective settings, which is shuffled in their place."""
-    ruled = F.map_filter(without_nulls(given), lambda key, _: F.array_contains("param_rules.param", key))
-    settings = sorted_entries(overlay("default_params", ruled)).alias("settings")
-    return F.unhex(F.sha2(F.to_json(F.struct("experiment", "model_type", settings)), 256))
+    # Only parameters with a rule can be set, so their values, in the order of the rules, tell settings apart.
+    values = F.transform(
+        "param_rules.param", lambda name: F.coalesce(F.col(given)[name], F.col("default_params")[name])
+    )
+    return F.unhex(F.sha2(F.to_json(F.concat(F.array("experiment", "model_type"), values)), 256))
 
 
 def catalog_usage(catalog: DataFrame, configs: DataFrame, runs: DataFrame) -> DataFrame:

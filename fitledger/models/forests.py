@@ -119,8 +119,9 @@ def _feature_count(wanted: str | float | None, n_features: int) -> int:
 
 def fit_forest(train: Dataset, spec: ModelSpec) -> "ForestModel":
     require_rows(train.size)
-    plan = Plan.of(spec, Outline.of(TaskBlocks(train.shared.value) if train.is_small else train.blocks), train.size)
-    crown, branches = (_grow_from_broadcast if train.is_small else _grow_from_blocks)(train, plan)
+    by_tree = train.is_small and spec.params.get("n_estimators", 1) > 1
+    plan = Plan.of(spec, Outline.of(TaskBlocks(train.shared.value) if by_tree else train.blocks), train.size)
+    crown, branches = (_grow_from_broadcast if by_tree else _grow_from_blocks)(train, plan)
     edges, _, low, high = plan.outline
     roots, weights = np.arange(plan.n_trees), np.ones(plan.n_trees)
     predictor = Ensemble(edges, crown.nodes, roots, weights, crown.gains, "mean", low=low, high=high)
@@ -137,7 +138,7 @@ def fit_forest_in_task(blocks: TaskBlocks, spec: ModelSpec) -> Ensemble:
 
 
 def _grow_from_broadcast(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
-    """Every root is already a branch, so the rows are broadcast once instead of being shuffled to each tree."""
+    """Spread the trees over the tasks. Few rows are broadcast once rather than shuffled to every tree."""
     shared = train.shared
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +240,9 @@ class ForestModel(TreeModel):
     def _is_small(self) -> bool:
         if self._whole is not None:
             return self._whole._is_small
-        n_bytes = self.table.agg(F.sum(F.length("nodes"))).first()[0] or 0
-        return n_bytes + self.predictor.nodes.nbytes <= limits.broadcast_bytes(self.table.sparkSession)
+        room = limits.broadcast_bytes(self.table.sparkSession) - self.predictor.nodes.nbytes
+        if_full = len(self.predictor.roots) * NODE.itemsize * 2 ** ((self.spec.params.get("max_depth") or 64) + 1)
+        return if_full <= room or (self.table.agg(F.sum(F.length("nodes"))).first()[0] or 0) <= room
 
     def _to_broadcast(self) -> Ensemble:
         """Graft every branch onto the crown: its root replaces the crown's leaf and jumps on to the rest."""

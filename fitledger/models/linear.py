@@ -4,6 +4,7 @@ Least squares, ridge, lasso and elastic net are solved exactly from the training
 number of folds, share one Spark aggregation. Huber regression and gradient descent take one pass per iteration.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -39,9 +40,18 @@ class Linear:
     def predict(self, x: np.ndarray) -> np.ndarray:
         return x @ self.weights + self.intercept
 
+    def terms(self, features: Sequence[str]) -> dict[str, float]:
+        return dict(zip(features, self.weights.tolist())) | {"intercept": self.intercept}
+
     def mean_squared_error(self, moments: Moments) -> float:
         direction = np.append(-self.weights, 1.0)
-        return float(direction @ moments.covariance @ direction + (direction @ moments.mean - self.intercept) ** 2)
+        variance, bias = direction @ moments.covariance @ direction, direction @ moments.mean - self.intercept
+        return float(max(variance, 0) + bias**2)
+
+    def scores(self, moments: Moments) -> dict[str, float]:
+        """R2 and RMSE on the rows with these moments, as ``regression_metrics`` would find them in another pass."""
+        error, variance = self.mean_squared_error(moments), float(moments.covariance[-1, -1])
+        return {"r2_score": 1 - error / variance if variance else float(error == 0), "rmse": error**0.5}
 
 
 class LinearModel(RegressionModel):
@@ -49,8 +59,7 @@ class LinearModel(RegressionModel):
 
     def terms(self) -> dict[str, float]:
         """The coefficient of each feature and of 'intercept'."""
-        line = self.predictor
-        return dict(zip(self.columns.features, line.weights.tolist())) | {"intercept": line.intercept}
+        return self.predictor.terms(self.columns.features)
 
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
         terms = zip(self.columns.features, self.predictor.weights)

@@ -11,7 +11,8 @@ from fitledger.configs.presets import Configuration
 from fitledger.models import linear
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Split, SplitRule, require_rows, split_table
-from fitledger.models.fitting import evaluate, evaluate_all, fit, predictions
+from fitledger.models.fitting import evaluate, fit, predictions
+from fitledger.models.moments import moments_by
 from fitledger.models.neighbors import Search, vote, with_neighbors
 from fitledger.models.tuning import Trial, score_trials
 from fitledger.operators.metrics import METRICS
@@ -47,40 +48,42 @@ def _term_rows(terms: dict[str, float], **common: Any) -> list[dict[str, Any]]:
     return [{"term": term, "coefficient": coefficient, **common} for term, coefficient in terms.items()]
 
 
-def _solved_terms(split: Split, specs: Sequence[ModelSpec]) -> list[dict[str, Any]]:
-    """The terms of least-squares models, each with its objective, test R2 and parameters."""
-    models, moments = [fit(spec, split.train) for spec in specs], split.train.moments
+def _solved_terms(table: DataFrame, specs: Sequence[ModelSpec], columns: Columns = Columns()) -> list[dict[str, Any]]:
+    """The terms of least-squares models with their objective and test R2, all from one pass over the table."""
+    sides = moments_by(SplitRule(columns).mark(table), columns.values, ["split"])
+    train, test = sides.get(("train",)), sides.get(("test",))
+    require_rows(train is not None)
     rows = []
-    for model, scores in zip(models, evaluate_all(models, split.test)):
-        line = model.predictor
-        penalty = linear.penalty(line.weights, *linear.penalties(model.spec, moments.n))
-        facts = {"objective": line.mean_squared_error(moments) / 2 + penalty, "test_r2": scores["r2_score"]}
-        rows += _term_rows(model.terms(), train_size=moments.n, **facts, **model.spec.params)
+    for spec in specs:
+        line = linear.solve(train, spec)
+        objective = line.mean_squared_error(train) / 2 + linear.penalty(line.weights, *linear.penalties(spec, train.n))
+        facts = {"objective": objective, "test_r2": test and line.scores(test)["r2_score"], "train_size": train.n}
+        rows += _term_rows(line.terms(columns.features), **facts, **spec.params)
     return rows
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and test R2 of ordinary least squares."""
-    rows = _solved_terms(_standard_split(spark, data_dir), [ModelSpec.of("linear_regression")])
+    rows = _solved_terms(load(spark, data_dir, "tracts"), [ModelSpec.of("linear_regression")])
     return local_frame(spark, rows, "term string, coefficient double, train_size bigint, test_r2 double")
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and test R2 of ridge regression at three strengths."""
     specs = [ModelSpec.of("ridge", alpha=alpha) for alpha in (0.1, 1.0, 10.0)]
-    rows = _solved_terms(_standard_split(spark, data_dir), specs)
+    rows = _solved_terms(load(spark, data_dir, "tracts"), specs)
     return local_frame(spark, rows, "alpha double, term string, coefficient double, test_r2 double")
 
 
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a lasso with alpha 0.1; those of dropped features are exactly 0."""
-    rows = _solved_terms(_standard_split(spark, data_dir), [ModelSpec.of("lasso", alpha=0.1)])
+    rows = _solved_terms(load(spark, data_dir, "tracts"), [ModelSpec.of("lasso", alpha=0.1)])
     return local_frame(spark, rows, PENALISED_TERMS)
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of an elastic net with alpha 0.5, half of it absolute."""
-    rows = _solved_terms(_standard_split(spark, data_dir), [ModelSpec.of("elastic_net", alpha=0.5, l1_ratio=0.5)])
+    rows = _solved_terms(load(spark, data_dir, "tracts"), [ModelSpec.of("elastic_net", alpha=0.5, l1_ratio=0.5)])
     return local_frame(spark, rows, PENALISED_TERMS)
 
 
@@ -90,7 +93,7 @@ def fit_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     setups = [Columns.choose(tracts.columns, "medv", ["rm", "ptratio", "lstat"]), Columns.choose(tracts.columns, "nox")]
 
     def terms(columns: Columns) -> list[dict[str, Any]]:
-        rows = _solved_terms(split_table(tracts, SplitRule(columns)), [ModelSpec.of("linear_regression")])
+        rows = _solved_terms(tracts, [ModelSpec.of("linear_regression")], columns)
         return [row | {"target_column": columns.target} for row in rows]
 
     schema = "target_column string, term string, coefficient double, train_size bigint, test_r2 double"

@@ -13,7 +13,7 @@ from fitledger.models.data import SplitRule, split_table
 from fitledger.models.fitting import fit, predictions
 from fitledger.models.store import load_model
 from fitledger.models.tuning import cross_validate, grid, rank_by_folds
-from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, TOLERANCE, regression_metrics
+from fitledger.operators.metrics import TOLERANCE, regression_metrics
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, materialize, side_by_side
 from fitledger.sources.stored import Table
@@ -42,7 +42,7 @@ def cross_validate_tracked(
             parent.child(
                 f"fold_{fold['fold']}",
                 params=parent.params | {"fold": fold["fold"], "test_size": fold["n_rows"]},
-                metrics={name: fold[name] for name in METRICS},
+                metrics={name: fold[name] for name in ("r2_score", "rmse")},
             )
             for fold in folds
         ]
@@ -50,9 +50,8 @@ def cross_validate_tracked(
     rows = [
         score | {"model_type": specs[score["trial_no"]].model_type, "fold_size": score["n_rows"]} for score in scores
     ]
-    return local_frame(
-        workspace.spark, rows, f"trial_no int, model_type string, fold int, fold_size bigint, {METRIC_COLUMNS}"
-    )
+    schema = "trial_no int, model_type string, fold int, fold_size bigint, r2_score double, rmse double"
+    return local_frame(workspace.spark, rows, schema)
 
 
 def grid_search(

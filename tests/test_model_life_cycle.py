@@ -11,6 +11,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from fitledger import limits
 from fitledger.models import queries, store
 from fitledger.models.base import SignatureError
 from fitledger.models.blocks import Block
@@ -161,8 +162,10 @@ def fold_scores_one_by_one(train, specs, n_folds):
     return scores
 
 
-@pytest.mark.parametrize("rows_per_task", [100_000, 150])
-def test_shared_work_gives_the_scores_of_separate_fits(spark, tracts, small_dir, rows_per_task):
+@pytest.mark.parametrize(("rows_per_task", "cores"), [(100_000, 2), (100_000, 8), (150, 2)])
+def test_shared_work_gives_the_scores_of_separate_fits(spark, tracts, small_dir, monkeypatch, rows_per_task, cores):
+    """With few cores each fit gets a task, with many each tree does, and with many rows the rows are partitioned."""
+    monkeypatch.setattr(limits, "cores", lambda _: cores)
     specs = [
         *grid("random_forest", {"n_estimators": (2, 4), "max_depth": (2, 6)}),
         *grid("gradient_boosting", {"n_estimators": (1, 2), "max_depth": (2,)}),
@@ -175,7 +178,9 @@ def test_shared_work_gives_the_scores_of_separate_fits(spark, tracts, small_dir,
     assert {key: row["r2_score"] for key, row in found.items()} == pytest.approx(expected, abs=1e-8)
 
 
-def test_a_failed_trial_does_not_stop_the_others(split):
+@pytest.mark.parametrize("cores", [2, 8])
+def test_a_failed_trial_does_not_stop_the_others(split, monkeypatch, cores):
+    monkeypatch.setattr(limits, "cores", lambda _: cores)
     trials = {0: Trial(ModelSpec.of("random_forest", max_features=0)), 1: Trial(RIDGE)}
     scores = by_key(score_trials(split.train, split.test, trials), "trial_no")
     assert "max_features" in scores[0]["failure"] and scores[0]["r2_score"] is None
