@@ -115,7 +115,7 @@ class SparkBlocks(Blocks):
     @classmethod
     def of(cls, rows: DataFrame, size: int) -> Self:
         """Group ``id``, ``x``, ``y`` rows into blocks. Which rows share one depends only on their ids and number."""
-        n_blocks = math.ceil(size / np.clip(size / 64, *BLOCK_ROWS))
+        n_blocks = math.ceil(size / np.clip(size / 32, *BLOCK_ROWS))
         partitions = min(n_blocks, max(limits.cores(rows.sparkSession), n_blocks // BLOCKS_PER_PARTITION))
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
         groups = numbered.repartitionById(partitions, "block").groupBy("block")

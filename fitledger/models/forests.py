@@ -16,7 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger import limits
@@ -153,18 +153,23 @@ def _grow_from_broadcast(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
     return crown, materialize(trees.mapInArrow(grow_trees, BRANCHES))
 
 
+def _branch_rows(spark: SparkSession, plan: Plan) -> float:
+    """The weight at or below which a node leaves the crown, and its rows are shuffled to one task."""
+    n_leaves, usual = 2.0**plan.growth.max_depth, limits.rows_per_task(spark)
+    most_branches = limits.broadcast_bytes(spark) / CROWN_BYTES_PER_BRANCH
+    if plan.n_trees * n_leaves <= most_branches:
+        return usual
+    # Where branches of the usual size would need too large a crown, they are made larger instead.
+    return min(max(plan.n_trees * plan.n_rows / most_branches, usual), 32 * usual)
+
+
 def _grow_from_blocks(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
     spark, growth = train.spark, plan.growth
-    # Where branches of the usual size would need too large a crown, they are made larger instead.
-    most_branches = limits.broadcast_bytes(spark) / CROWN_BYTES_PER_BRANCH
-    branch_rows = limits.rows_per_task(spark)
-    if plan.n_trees * 2.0**growth.max_depth > most_branches:
-        branch_rows = np.clip(plan.n_trees * plan.n_rows / most_branches, branch_rows, 32 * branch_rows)
     row = np.dtype([("codes", "u1", (growth.n_features,)), ("weight", "u1"), ("weighted", "<f8")])
 
     with train.blocks.derive(plan.binned) as binned:
         roots = open_roots(np.arange(plan.n_trees), growth.seed)
-        crown = grow(roots, growth, across_blocks(binned, growth, plan.weigh), branch_rows)
+        crown = grow(roots, growth, across_blocks(binned, growth, plan.weigh), _branch_rows(spark, plan))
         limits.check_broadcast(spark, crown.nodes.nbytes + crown.left_open.nbytes, "The top of this forest")
         shared = spark.sparkContext.broadcast(crown)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitledger import limits
 from fitledger.models.catalog import ModelSpec, as_text
-from fitledger.models.data import SplitRule, split_table
+from fitledger.models.data import SplitRule, require_rows, split_table
 from fitledger.models.fitting import fit, predictions
 from fitledger.models.store import load_model
 from fitledger.models.tuning import cross_validate, grid, rank_by_folds
@@ -78,6 +78,7 @@ def grid_search(
     with split_table(table, rule) as split:
         stored.replace(cross_validate(split.train, specs, n_folds).join(F.broadcast(combinations), "trial_no"))
         ranking = sorted(rank_by_folds(stored.read()).collect(), key=lambda row: row.rank_no)
+        require_rows(len(ranking))
         best = ranking[0]
         run = Run(experiment, f"grid_search_{model_type}", params={"cv_folds": n_folds, "n_combinations": len(specs)})
         run.metrics = {"cv_r2_mean": best.mean_r2, "cv_r2_std": best.std_r2}

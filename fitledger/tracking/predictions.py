@@ -33,8 +33,7 @@ def error_table(spark: SparkSession, folder: str) -> GroupedTable:
 def store_errors(predictions: DataFrame, folder: str) -> DataFrame:
     """Store the error of every prediction, replacing the rows of exactly these runs, and return the whole table."""
     table = error_table(predictions.sparkSession, folder)
-    # Arranging brings copies together, so removing them needs no shuffle of its own.
-    table.upsert(with_errors(without_copies(table.arrange(predictions))))
+    table.upsert(with_errors(table.arrange(without_copies(predictions))))
     return table.read()
 
 

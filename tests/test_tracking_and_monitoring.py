@@ -3,6 +3,8 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from fitledger.tracking import points, queries, rankings, summaries
 from fitledger.tracking.registry import ModelRegistry
 from fitledger.tracking.run_log import Run, RunLog
 from tests import awkward
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import by_key
 
 
 @pytest.fixture(scope="module")
@@ -94,18 +96,15 @@ def test_run_documents_are_strict_json_and_lose_nothing(spark, awkward_dir):
 
 
 def test_error_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir):
-    errors = run_sql(
-        """
-        SELECT coalesce(params['model_type'], 'unknown') AS model_type, list(abs(actual - predicted)) AS errors
-        FROM (SELECT DISTINCT * FROM predictions WHERE isfinite(actual) AND isfinite(predicted))
-        LEFT JOIN runs USING (run_id)
-        GROUP BY ALL""",
-        medium_dir,
-    ).to_pylist()
+    recorded = pq.read_table(f"{medium_dir}/runs.parquet").to_pylist()
+    model_types = {run["run_id"]: dict(run["params"] or []).get("model_type") for run in recorded}
+    rows = pd.read_parquet(f"{medium_dir}/predictions.parquet").drop_duplicates()
+    rows = rows[np.isfinite(rows.actual) & np.isfinite(rows.predicted)]
+    errors = (rows.actual - rows.predicted).abs().groupby(rows.run_id.map(model_types).fillna("unknown"))
     found = by_key(queries.error_quantiles_approx(spark, medium_dir), "model_type")
     assert len(found) == len(errors)
-    for group in errors:
-        values, row = np.array(group["errors"]), found[group["model_type"]]
+    for model_type, values in errors:
+        row = found[model_type]
         assert (row["n_rows"], row["max_abs_error"]) == (len(values), values.max())
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert (values < row[name]).sum() <= (share + 0.001) * len(values) + 1
@@ -113,15 +112,13 @@ def test_error_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir):
 
 
 def test_fingerprints_group_exactly_the_runs_with_equal_predictions(spark, medium_dir, awkward_dir):
-    statement = """
-        SELECT run_id, count(*) AS n_rows,
-               min(run_id) OVER (PARTITION BY list((tract_id, predicted) ORDER BY tract_id)) AS first_run_id
-        FROM (SELECT DISTINCT run_id, tract_id, predicted FROM predictions WHERE isfinite(predicted))
-        GROUP BY run_id"""
     for data_dir in (medium_dir, awkward_dir):
-        found = queries.prediction_fingerprints(spark, data_dir).drop("fingerprint")
-        assert_same_rows(found.toArrow(), run_sql(statement, data_dir))
-        assert not found.where("first_run_id != run_id").isEmpty()
+        found, firsts = by_key(queries.prediction_fingerprints(spark, data_dir), "run_id"), {}
+        rows = pd.read_parquet(f"{data_dir}/predictions.parquet")
+        for run_id, own in rows[np.isfinite(rows.predicted)].groupby("run_id"):
+            content, row = frozenset(zip(own.tract_id, own.predicted)), found[run_id]
+            assert (row["n_rows"], row["first_run_id"]) == (len(content), firsts.setdefault(content, run_id))
+        assert len({row["fingerprint"] for row in found.values()}) == len(firsts) < len(found)
 
 
 def test_the_run_log_records_points_and_failures(spark, tmp_path):

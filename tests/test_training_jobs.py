@@ -259,6 +259,11 @@ def test_the_standard_grids_rank_by_mean_score(spark, small_dir, query, n_rows):
     assert [row.rank_no for row in rows] == list(range(1, n_rows + 1)) and rows[0].test_r2 is not None
 
 
+def test_grid_search_without_rows_fails_clearly(workspace, tracts):
+    with pytest.raises(DataQualityError, match="no training rows"):
+        selection.grid_search(workspace, tracts.where("tract_id < 0"), "knn", {"n_neighbors": (1, 2)})
+
+
 def test_training_repeats_on_rearranged_rows(spark, small_dir):
     rows = queries.reproducibility_check(spark, small_dir).collect()
     assert len(rows) == 6 and all(row.is_reproducible and row.max_abs_diff < 1e-9 for row in rows)
