@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import for_each
 
+ORIGIN_ROWS = 101
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -34,7 +36,7 @@ class Moments:
 
     @property
     def deviation(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.abs(np.diag(self.covariance)))
 
     @property
     def feature_scale(self) -> np.ndarray:
@@ -48,29 +50,43 @@ class Moments:
 def moments_by(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
     """The moments of each of a few groups, such as folds, in a single aggregation.
 
-    Each row of the covariance matrix is its own group. That keeps the aggregate narrow enough for whole-stage code
-    generation, which one expression per pair of columns would not be.
+    Products are summed around an origin within the data, so that a large offset costs no digits; that is cheaper than
+    ``covar_pop``, which divides for every row. Each row of the matrix is its own group, which keeps the aggregate
+    narrow enough for whole-stage code generation.
     """
+    if not (some_rows := rows.select(*columns).head(ORIGIN_ROWS)):
+        return {}
+    origin, offsets = np.median(np.array(some_rows, float), axis=0), [f"_offset_{j}" for j in range(len(columns))]
+    shifted = rows.selectExpr(
+        *by,
+        f"array({for_each('double({0})', columns)}) AS _values",
+        *(
+            for_each(f"{{0}} - double('{at}') AS {offset}", [name])
+            for name, at, offset in zip(columns, origin, offsets)
+        ),
+    )
     matrix_rows = (
-        rows.selectExpr("*", f"posexplode(array({for_each('double({0})', columns)})) AS (_place, _value)")
+        shifted.selectExpr("*", f"posexplode(array({', '.join(offsets)})) AS (_place, _offset)")
         .groupBy(*by, "_place")
         .agg(
             F.count("*").alias("n"),
-            F.avg("_value").alias("mean"),
-            F.min("_value").alias("lowest"),
-            F.max("_value").alias("highest"),
-            F.expr(f"array({for_each('covar_pop(_value, {0})', columns)})").alias("covariances"),
+            F.avg("_offset").alias("offset"),
+            F.expr("min(_values[_place])").alias("lowest"),
+            F.expr("max(_values[_place])").alias("highest"),
+            F.expr(f"array({for_each('sum(_offset * {0})', offsets)})").alias("products"),
         )
     )
     groups = defaultdict(list)
     for row in sorted(matrix_rows.collect(), key=lambda row: row["_place"]):
         groups[row[: len(by)]].append(row)
-    return {group: _assemble(found) for group, found in groups.items()}
+    return {group: _assemble(found, origin) for group, found in groups.items()}
 
 
-def _assemble(matrix_rows: list) -> Moments:
-    """Constant columns get their exact value and no variance, rather than the last bits left over from merging."""
-    varies = np.array([row.lowest != row.highest for row in matrix_rows])
-    mean = np.array([row.mean if row.lowest != row.highest else row.lowest for row in matrix_rows])
-    covariance = np.array([row.covariances for row in matrix_rows]) * np.outer(varies, varies)
-    return Moments(matrix_rows[0].n, mean, (covariance + covariance.T) / 2)
+def _assemble(matrix_rows: list[Row], origin: np.ndarray) -> Moments:
+    """Constant columns get their exact value and no variance, rather than the last bits left over from summing."""
+    offset, lowest, highest, products = (
+        np.array([row[name] for row in matrix_rows]) for name in ("offset", "lowest", "highest", "products")
+    )
+    n, varies = matrix_rows[0].n, lowest < highest
+    covariance = (products + products.T) / (2 * n) - np.outer(offset, offset)
+    return Moments(n, np.where(varies, origin + offset, lowest), covariance * np.outer(varies, varies))

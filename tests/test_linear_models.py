@@ -35,6 +35,12 @@ def test_repeated_features_get_the_shortest_weights(spark):
     assert terms == pytest.approx({"a": 1 / (1 + 1e6), "b": 1000 / (1 + 1e6), "c": 0, "intercept": 1})
 
 
+def test_a_large_offset_costs_no_digits(spark):
+    rows = spark.range(500).selectExpr("id", "1e12 + id % 37 AS a", "double(id) AS b", "2 * (id % 37) - id AS y")
+    terms = fit(ModelSpec.of("linear_regression"), Dataset(rows, Columns("id", ("a", "b"), "y"))).terms()
+    assert terms == pytest.approx({"a": 2, "b": -1, "intercept": -2e12}, rel=1e-12)
+
+
 def test_ridge(spark, medium_dir):
     train, rows = split_in_memory(medium_dir)[0], queries.fit_ridge(spark, medium_dir).collect()
     for alpha in (0.1, 1, 10):
