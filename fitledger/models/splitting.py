@@ -123,25 +123,24 @@ class Growth:
         if not len(cells):
             return splits
 
-        # A column is the bins of one feature in one node. Taking back each column's total where the next one starts
-        # makes the running totals start over, so they are the sums to the left of each cut.
-        column = cells // N_BINS
-        node = np.tile(np.arange(n_nodes), self.n_tried).take(column)
+        # A column is the bins of one feature in one node. ``left`` becomes the sums at or below each cut.
+        column, node_of = cells // N_BINS, np.tile(np.arange(n_nodes), self.n_tried)
         starts = np.flatnonzero(column[1:] > column[:-1]) + 1
         left = sums.reshape(2, -1, self.n_levels).take(cells, axis=1)
-        for running, totals in zip(left, whole):
-            running[starts] -= totals.take(node.take(starts - 1), axis=0)
-            np.cumsum(running, axis=0, out=running)
-
-        gain, next_cells = self._gains(left, whole.take(node, axis=1)), np.append(cells[1:], 0)
         if self.random_cuts:
-            cuts = self._drawn_cuts(frontier, cells, starts)
-            gain *= (cells <= cuts) & (cuts < next_cells)
+            cuts, left = self._drawn_cuts(frontier, cells, np.append(0, starts), left)
+            column = cuts // N_BINS
         else:
             # All cuts through a stretch of empty bins part the rows alike; the middle one is fairest to new rows.
-            cuts = (cells + next_cells - 1) >> 1
+            cuts = (cells + np.append(cells[1:], 0) - 1) >> 1
+            for running, totals in zip(left, whole):
+                # Taking back a column's total where the next one starts makes the running total start over.
+                running[starts] -= totals.take(node_of.take(column.take(starts - 1)), axis=0)
+                running.cumsum(axis=0, out=running)
+
+        node = node_of.take(column)
+        gain = self._gains(left, whole.take(node, axis=1))
         helped, best = _first_best(gain, node, n_nodes)
-
         sides = left.take(best, axis=1).repeat(2, axis=1)
         sides[:, 1::2] = whole.take(helped, axis=1) - sides[:, 1::2]
         splits["gain"][helped], splits["cut"][helped] = gain.take(best), cuts.take(best) % N_BINS
@@ -150,13 +149,16 @@ class Growth:
         splits["values"][helped] = _centre(sides).reshape(-1, 2)
         return splits
 
-    def _drawn_cuts(self, frontier: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For every cell its column's random cut, which lies between the column's lowest and highest occupied bin."""
-        borders = np.concatenate([[0], starts, [len(cells)]])
-        lowest, highest = cells.take(borders[:-1]), cells.take(borders[1:] - 1)
+    def _drawn_cuts(
+        self, frontier: np.ndarray, cells: np.ndarray, starts: np.ndarray, sums: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per column one random cut between its lowest and highest occupied bin, and the sums at or below that cut."""
+        ends = np.append(starts[1:], len(cells))
+        lowest, highest = cells.take(starts), cells.take(ends - 1)
         tried, node = np.divmod(lowest // N_BINS, len(frontier))
         draws = uniform(frontier["key"].take(node), self.seed + 1, tried)
-        return (lowest + (draws * (highest - lowest)).astype(np.intp)).repeat(np.diff(borders))
+        cuts = lowest + (draws * (highest - lowest)).astype(np.intp)
+        return cuts, np.add.reduceat(sums * (cells <= cuts.repeat(ends - starts))[:, None], starts, axis=1)
 
     def _gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """How much each cut lowers its node's loss. With one target, Friedman's criterion is the squared error's."""
