@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path, PurePosixPath
 from typing import Any, TypeVar
@@ -66,6 +67,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove it when the block ends."""
+    folder = scratch_folder(spark, label)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
     _checkpoint_root(rows.sparkSession)
