@@ -17,25 +17,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     with temporary_folder(links.sparkSession, "components") as folder:
         edges = saved(downward.toDF("node", "root").distinct(), folder)
         while not _all_stars(edges):
-            edges = saved(_small_star(saved(_large_star(edges, folder), folder), folder), folder)
+            edges = saved(_small_star(_large_star(edges)), folder)
         return saved(edges.union(edges.select("root", "root").distinct()))
 
 
-def _smallest_neighbours(edges: DataFrame, folder: str) -> DataFrame:
-    # Spark splits the skewed partitions of a join only if neither side comes straight from an aggregation.
-    return saved(edges.groupBy("node").agg(F.min("root").alias("smallest")), folder)
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    # Spark splits the skewed partitions of a join only if it shuffles both sides for it. Taking the key from an aggregate
+    # keeps it from reusing the partitioning of this one.
+    minima = edges.groupBy(F.col("node").alias("key")).agg(F.min("node").alias("node"), F.min("root").alias("smallest"))
+    return minima.drop("key")
 
 
-def _large_star(edges: DataFrame, folder: str) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of every node to its smallest one."""
-    smallest = _smallest_neighbours(edges, folder).withColumnRenamed("node", "root")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
     return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, folder: str) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges, folder), "node")
+    joined = edges.join(_smallest_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
