@@ -1,14 +1,13 @@
-"""Size limits that choose between a broadcast plan and a partitioned one. All are Spark session settings."""
+"""Size limits on what a task holds and what is broadcast. Both are Spark session settings."""
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.fitledger.rowsPerTask"
 BROADCAST_BYTES = "spark.fitledger.broadcastBytes"
-SMALL_TABLE_BYTES = "spark.fitledger.smallTableBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one key, tree node or training set that a single task is given."""
+    """The most rows of one key, tree node or cell that a single task is given."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
@@ -17,14 +16,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(256 * 2**20)))
 
 
-def small_table_bytes(spark: SparkSession) -> int:
-    """Up to this size a training set is broadcast rather than partitioned, as Spark does with the side of a join."""
-    return min(int(spark.conf.get(SMALL_TABLE_BYTES, str(10 * 2**20))), broadcast_bytes(spark))
-
-
-def check_broadcast(spark: SparkSession, n_bytes: int, what: str) -> None:
-    if n_bytes > broadcast_bytes(spark):
-        raise ValueError(f"{what} takes {n_bytes} bytes. Ask for fewer or shallower trees, or raise {BROADCAST_BYTES}.")
+def check_model_size(n_bytes: int, room: int) -> None:
+    if n_bytes > room:
+        raise ValueError(f"The model is outgrowing {BROADCAST_BYTES}. Raise it, or ask for fewer or shallower trees.")
 
 
 def cores(spark: SparkSession) -> int:

@@ -1,5 +1,6 @@
 """What all fitted models share: a signature, scoring as a Spark ML transformer, and a form that can be saved."""
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,15 @@ from fitledger.models.data import Columns, Dataset
 from fitledger.session import ship_library
 
 
+class ConvergenceWarning(UserWarning):
+    """A solver ran out of iterations. Its model is the best it had found by then."""
+
+
+def report_unconverged(spec: ModelSpec, limit: str = "max_iter") -> None:
+    message = f"{spec.run_name} has not converged within {limit}={spec.params[limit]}."
+    warnings.warn(message, ConvergenceWarning, stacklevel=2)
+
+
 class SignatureError(ValueError):
     """The rows offered for scoring lack ``column`` or hold it in another type than the model was trained with."""
 

@@ -1,34 +1,31 @@
-"""Training rows as a DataFrame of numpy blocks, for learners that pass over the data many times.
+"""Training rows as cached numpy blocks, for learners that pass over the data many times.
 
-A learner never holds the rows. It asks for the *total* of some statistic of bounded size, such as a Gram matrix or a
-histogram, which each task computes for its own blocks and Spark adds up.
+A learner never holds the rows. It is a generator that yields a ``Pass`` for some statistic of bounded size, such as a
+Gram matrix or a histogram, and is sent the total over all blocks. Many learners can therefore share each Spark job.
 """
 
 import gc
 import math
 import pickle
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from functools import cache, partial, reduce
+from collections.abc import Callable, Generator, Iterable, Sequence
+from functools import cache, partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitledger import limits
-from fitledger.session import materialize
 
-PACKED = "item binary"
 # Rows per block: small enough to spread a small table over the cores, large enough to keep numpy busy on a large one.
-BLOCK_ROWS = (4096, 65_536)
+BLOCK_ROWS = (8192, 65_536)
 BLOCKS_PER_PARTITION = 64
-# Partial totals are merged this many at a time, so that no task receives one from every partition.
+# Partial totals are merged about this many at a time, so that no task receives one from every partition.
 FAN_IN = 16
-# Updates are replayed in every pass until this many have gathered; then the blocks are checkpointed.
-UPDATES_PER_CHECKPOINT = 5
+# Changed blocks are cached at once, but written to a checkpoint only this often.
+CHANGES_PER_CHECKPOINT = 20
 
 
 class Block(NamedTuple):
@@ -39,12 +36,6 @@ class Block(NamedTuple):
     y: np.ndarray
     state: np.ndarray | None = None
 
-    @classmethod
-    def from_arrow(cls, rows: pa.Table) -> Self:
-        """Read the columns ``id``, ``x`` and ``y``, ordered by id so that the order of arrival leaves no trace."""
-        ids = rows["id"].to_numpy()
-        return cls(ids, matrix(rows["x"].combine_chunks()), rows["y"].to_numpy()).take(np.argsort(ids))
-
     def take(self, rows: np.ndarray) -> Self:
         return type(self)(*(None if values is None else values[rows] for values in self))
 
@@ -59,6 +50,14 @@ def lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
+def byte_slices(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of the rows between successive borders, as a binary Arrow array."""
+    offsets = (borders * (rows.nbytes // max(len(rows), 1))).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    )
+
+
 def scramble(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     """SplitMix64 hashes of keys. All randomness is drawn this way, so that it belongs to rows rather than to tasks."""
     bits = np.asarray(keys).astype(np.uint64)
@@ -76,116 +75,137 @@ def uniform(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     return (scramble(keys, *salts) >> np.uint64(11)).view(np.int64) * 2.0**-53
 
 
-class Blocks(ABC):
-    """The ``size`` rows that a learner is fitted on."""
+class Part(NamedTuple):
+    """The rows that a model is fitted on: the training side of a split, without the first to last key of a fold."""
+
+    split_no: int = 0
+    fold: tuple[int, int] | None = None
+
+    def masks(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows of a whole block are fitted on, and which are held out: the fold's, or else the test side."""
+        in_training = block.state[:, self.split_no]
+        if self.fold is None:
+            return in_training, ~in_training
+        in_fold = (self.fold[0] <= block.ids) & (block.ids <= self.fold[1])
+        return in_training & ~in_fold, in_training & in_fold
 
-    size: int
+    def training(self, block: Block) -> Block:
+        return block._replace(state=None).take(self.masks(block)[0])
 
-    @abstractmethod
-    def total(self, statistic: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
-        """The statistic of every block, merged."""
 
-    @abstractmethod
-    def derive(self, change: Callable[[Block], Block]) -> AbstractContextManager["Blocks"]:
-        """A changed working copy, which lasts as long as the context."""
+class Pass(NamedTuple):
+    """Asks for the statistic of each of the learner's blocks, merged. The answer is None if it has no rows."""
 
-    @abstractmethod
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Change every block of a working copy."""
+    statistic: Callable[[Block], Any]
+    merge: Callable[[Any, Any], Any] = np.add
 
-    def sample(self, about: int, seed: int) -> np.ndarray:
-        """Features and target of roughly ``about`` rows, picked by their keys, for placing bins or kernels."""
-        share = about / self.size
 
-        def picked(block: Block) -> np.ndarray:
-            return np.column_stack([block.x, block.y])[uniform(block.ids, seed) < share]
+class Change(NamedTuple):
+    """Changes each of the learner's blocks for all its later passes."""
 
-        return self.total(picked, lambda some, more: np.concatenate([some, more]))
+    apply: Callable[[Block], Block]
 
 
-class SparkBlocks(Blocks):
-    """Blocks spread over the cluster. They are cached, and recomputed from the input or a checkpoint if lost."""
+type Learner[Result] = Generator[Pass | Change, Any, Result]
 
-    def __init__(self, packed: DataFrame, size: int, partitions: int):
-        self.size = size
-        self._packed = packed.persist()
-        self._partitions = partitions
-        self._updates: list[Callable[[Block], Block]] = []
 
-    @classmethod
-    def of(cls, rows: DataFrame, size: int) -> Self:
-        """Group ``id``, ``x``, ``y`` rows into blocks. Which rows share one depends only on their ids and number."""
+class Blocks:
+    """Rows of ``id``, ``x``, ``y`` and ``splits`` in blocks. Which rows share one depends only on their ids and number.
+
+    The ``state`` of a whole block tells for each row and split whether the row is on its training side.
+    """
+
+    def __init__(self, rows: DataFrame, size: int):
+        self.spark, self.size = rows.sparkSession, size
         n_blocks = math.ceil(size / np.clip(size / 32, *BLOCK_ROWS))
-        partitions = min(n_blocks, max(limits.cores(rows.sparkSession), n_blocks // BLOCKS_PER_PARTITION))
+        self._partitions = min(n_blocks, max(limits.cores(self.spark), n_blocks // BLOCKS_PER_PARTITION))
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
-        groups = numbered.repartitionById(partitions, "block").groupBy("block")
-        return cls(groups.applyInArrow(_pack_group, PACKED), size, partitions)
-
-    def total(self, statistic: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
-        partials = self._packed.mapInArrow(partial(_merge_items, [*self._updates, statistic], merge), PACKED)
-        width = self._partitions
-        while width > FAN_IN:
-            width = math.ceil(width / FAN_IN)
-            partials = partials.repartition(width).mapInArrow(partial(_merge_items, [], merge), PACKED)
-        return reduce(merge, (pickle.loads(row.item) for row in partials.collect()))
-
-    @contextmanager
-    def derive(self, change: Callable[[Block], Block]) -> Iterator["SparkBlocks"]:
-        copy = SparkBlocks(self._with([*self._updates, change]), self.size, self._partitions)
+        groups = numbered.repartitionById(self._partitions, "block").groupBy("block")
+        self._packed = groups.applyInArrow(_pack, "block binary").persist()
+
+    def learn(self, learners: Sequence[tuple[Part, Learner]]) -> list[Any]:
+        """Run learners on their parts of the rows, one job serving the next pass of each.
+
+        Returns the result of each, or the ``ValueError`` that it raised. Passes are RDD jobs, because planning a query
+        for each of hundreds would take longer than the work.
+        """
+        unchanged = copies = self._packed.rdd.map(partial(_copies, [part for part, _ in learners]))
+        results, totals, n_changes = [None] * len(learners), dict.fromkeys(range(len(learners))), 0
+        depth = max(math.ceil(math.log(self._partitions, FAN_IN)), 1)
         try:
-            yield copy
+            while True:
+                passes, changes = {}, {}
+                for no, total in totals.items():
+                    try:
+                        changes[no], passes[no] = _advance(learners[no][1], total)
+                    except StopIteration as finished:
+                        results[no] = finished.value
+                    except ValueError as error:
+                        results[no] = error
+                if not passes:
+                    return results
+                earlier = copies
+                if any(changes.values()):
+                    copies = copies.map(partial(_changed, changes)).persist(StorageLevel.MEMORY_AND_DISK)
+                    n_changes += 1
+                    if n_changes % CHANGES_PER_CHECKPOINT == 0:
+                        copies.checkpoint()
+                totals = copies.map(partial(_statistics, passes)).treeReduce(partial(_merged, passes), depth)
+                if earlier not in (copies, unchanged):
+                    earlier.unpersist()
         finally:
-            copy.release()
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        self._updates.append(change)
-        if len(self._updates) == UPDATES_PER_CHECKPOINT:
-            updated = materialize(self._with(self._updates))
-            self.release()
-            self._packed, self._updates = updated.persist(), []
+            if copies is not unchanged:
+                copies.unpersist()
 
     def to_frame(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Turn every block into ordinary rows."""
-        updates = list(self._updates)
-        return self._packed.mapInArrow(
-            lambda batches: (rows for block in _unpack(updates, batches) for rows in rows_of(block)), schema
-        )
+        """Turn every whole block into ordinary rows."""
 
-    def release(self) -> None:
-        self._packed.unpersist()
+        def convert(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            for packed in (packed for batch in batches for packed in batch["block"]):
+                yield from rows_of(pickle.loads(packed.as_buffer()))
 
-    def _with(self, changes: list[Callable[[Block], Block]]) -> DataFrame:
-        return self._packed.mapInArrow(lambda batches: map(pack, _unpack(changes, batches)), PACKED)
+        return self._packed.mapInArrow(convert, schema)
 
+    def release(self) -> None:
+        self._packed.unpersist()
 
-class TaskBlocks(Blocks):
-    """A training set small enough to be broadcast, seen from inside one of the tasks that fit models on it."""
-
-    def __init__(self, block: Block):
-        self.block = block
-        self.size = len(block.ids)
 
-    def total(self, statistic: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
-        return statistic(self.block)
+def add_each(some: tuple, more: tuple) -> tuple:
+    """The ``merge`` for a statistic that is a tuple of sums."""
+    return tuple(map(np.add, some, more))
 
-    def derive(self, change: Callable[[Block], Block]) -> AbstractContextManager["TaskBlocks"]:
-        return nullcontext(TaskBlocks(change(self.block)))
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        self.block = change(self.block)
+def _pack(rows: pa.Table) -> pa.Table:
+    """Rows are ordered by id, so that the order of their arrival leaves no trace."""
+    ids, x, y, splits = (column.combine_chunks() for column in rows.select(["id", "x", "y", "splits"]).sort_by("id"))
+    block = Block(ids.to_numpy(), matrix(x), y.to_numpy(), matrix(splits))
+    return pa.table({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
-def add_each(some: tuple, more: tuple) -> tuple:
-    """The ``merge`` for a statistic that is a tuple of sums."""
-    return tuple(map(np.add, some, more))
+def _advance(learner: Learner, total: Any) -> tuple[list[Callable[[Block], Block]], Pass]:
+    changes, request = [], learner.send(total)
+    while isinstance(request, Change):
+        changes.append(request.apply)
+        request = next(learner)
+    return changes, request
 
 
-def pack(item: Any) -> pa.RecordBatch:
-    return pa.record_batch({"item": pa.array([pickle.dumps(item, pickle.HIGHEST_PROTOCOL)], pa.binary())})
+def _copies(parts: list[Part], packed: tuple[bytes]) -> dict[int, Block]:
+    whole = pickle.loads(packed[0])
+    distinct = {part: part.training(whole) for part in set(parts)}
+    return {no: distinct[part] for no, part in enumerate(parts)}
 
 
-def _pack_group(rows: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([pack(Block.from_arrow(rows))])
+def _changed(changes: dict[int, list[Callable[[Block], Block]]], copies: dict[int, Block]) -> dict[int, Block]:
+    """Learners that make the same change to the same block, such as binning it, share the result."""
+    changed, known = {}, {}
+    for no, steps in changes.items():
+        changed[no] = copies[no]
+        for step in steps:
+            if (work := (id(changed[no]), step)) not in known:
+                known[work] = step(changed[no])
+            changed[no] = known[work]
+    return changed
 
 
 @cache
@@ -194,14 +214,11 @@ def _prepare_worker() -> None:
     gc.freeze()
 
 
-def _unpack(steps: list[Callable], batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+def _statistics(passes: dict[int, Pass], copies: dict[int, Block]) -> dict[int, Any]:
     _prepare_worker()
-    for batch in batches:
-        for packed in batch["item"]:
-            yield reduce(lambda item, step: step(item), steps, pickle.loads(packed.as_buffer()))
+    return {no: asked.statistic(copies[no]) if len(copies[no].ids) else None for no, asked in passes.items()}
 
 
-def _merge_items(steps: list[Callable], merge: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    items = _unpack(steps, batches)
-    if (first := next(items, None)) is not None:
-        yield pack(reduce(merge, items, first))
+def _merged(passes: dict[int, Pass], some: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
+    found = {no: total for no, total in more.items() if total is not None}
+    return some | {no: total if some[no] is None else passes[no].merge(some[no], total) for no, total in found.items()}

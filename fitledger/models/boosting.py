@@ -1,41 +1,48 @@
 """Gradient boosting and AdaBoost: trees that grow one after another, each from what the others left over.
 
-Every level of every tree is one pass of histograms over the blocks, and each row's running prediction or weight stays
-beside it in its block.
+Every level of every tree is one pass of histograms over the blocks, and each row's residual or weight stays beside it
+in its block.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
-from fitledger.models.blocks import Block, Blocks, uniform
+from fitledger.models.blocks import Block, Change, Learner, Pass, uniform
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.splitting import Growth, snap, to_bins
-from fitledger.models.trees import Ensemble, Grown, Outline, Weighting, across_blocks, descend, grow, open_roots
+from fitledger.models.splitting import Growth
+from fitledger.models.summaries import ExactSums, quantiles
+from fitledger.models.trees import Ensemble, Grown, Outline, descend, grow_across_blocks, leaves, open_roots
 
 # The quantile that the quantile loss aims at, and the share of residuals that the Huber loss treats as ordinary.
 LOSS_QUANTILE = 0.9
-# Quantiles are found by narrowing down this many times to one of this many cells.
-ZOOMS, ZOOM_CELLS = 3, 128
+# The losses whose slope depends only on the sign of a residual.
+SIGN_LOSSES = ("absolute_error", "quantile")
+# Numbers of about 1, such as row weights and the slopes of the absolute loss, are kept to this.
+UNIT_RESOLUTION = 2**-30
 ADABOOST_DEPTH = 3
+ADABOOST_LEAST_WEIGHT = 1e-3
 ADABOOST_LOSSES = {"linear": np.positive, "square": np.square, "exponential": lambda error: -np.expm1(-error)}
 
 
-def fit_gradient_boosting(blocks: Blocks, spec: ModelSpec) -> Ensemble:
-    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss."""
-    params, outline = spec.params, Outline.of(blocks)
-    loss, rate, n_features = params["loss"], params["learning_rate"], len(outline.edges)
+def fit_gradient_boosting(spec: ModelSpec, outline: Outline, room: int) -> Learner[Ensemble]:
+    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss, within ``room`` bytes."""
+    params, n_features, trees = spec.params, len(outline.edges), []
+    loss, rate, seed = params["loss"], params["learning_rate"], params["random_state"]
+    slopes = (1.0, UNIT_RESOLUTION) if loss in SIGN_LOSSES else (4 * outline.magnitude, outline.resolution)
+    steps = _GradientSteps(loss, params["subsample"], seed, ExactSums.of(outline.n_rows, *slopes))
     sizes = params["min_samples_split"], params["min_samples_leaf"]
-    growth = Growth(n_features, n_features, params["max_depth"], params["random_state"], *sizes)
-    steps = _GradientSteps(loss, params["subsample"], growth.seed, 4 * outline.magnitude or 1.0, blocks.size)
-    trees = []
-    with blocks.derive(lambda block: Block(block.ids, to_bins(block.x, outline.edges), block.y)) as residuals:
-        base = min(max(steps.start(residuals), outline.low), outline.high)
-        residuals.update(lambda block: block._replace(y=block.y - base))
-        for stage in range(params["n_estimators"]):
-            trees.append(steps.fit_tree(residuals, growth, stage))
-            residuals.update(partial(_subtract, trees[-1].nodes, rate))
+    growth = Growth(n_features, n_features, params["max_depth"], seed, *sizes, target_limbs=len(steps.sums.grids))
+
+    yield Change(outline.binned)
+    base = float(np.clip((yield from steps.start(outline.n_rows)), outline.low, outline.high))
+    yield Change(partial(_subtract, leaves(np.array([base])), 1.0))
+    for stage in range(params["n_estimators"]):
+        trees.append((yield from steps.fit_tree(growth, stage, room)))
+        room -= trees[-1].nodes.nbytes
+        yield Change(partial(_subtract, trees[-1].nodes, rate))
     return Ensemble.of(outline.edges, trees, [rate] * len(trees), "sum", base=base)
 
 
@@ -44,136 +51,117 @@ def _subtract(nodes: np.ndarray, rate: float, block: Block) -> Block:
 
 
 def _output(nodes: np.ndarray, block: Block) -> np.ndarray:
-    return nodes["value"].take(descend(nodes, block.x, 0, nodes["depth"][-1]))
-
-
-def _grow_tree(blocks: Blocks, growth: Growth, weigh: Weighting, stage: int) -> Grown:
-    return grow(open_roots([stage], growth.seed), growth, across_blocks(blocks, growth, weigh))
+    return nodes["value"].take(descend(nodes, block.x, 0))
 
 
+@dataclass(frozen=True)
 class _GradientSteps:
-    """The steps that depend on the loss, over blocks whose ``y`` holds residuals no larger than ``bound``."""
+    """The steps that depend on the loss, over blocks whose ``y`` holds residuals."""
+
+    loss: str
+    subsample: float
+    seed: int
+    sums: ExactSums
 
-    def __init__(self, loss: str, subsample: float, seed: int, bound: float, n_rows: int):
-        self.loss, self.subsample, self.seed, self.bound, self.n_rows = loss, subsample, seed, bound, n_rows
-        self.level = LOSS_QUANTILE if loss == "quantile" else 0.5
+    @property
+    def level(self) -> float:
+        return LOSS_QUANTILE if self.loss == "quantile" else 0.5
 
-    def start(self, targets: Blocks) -> float:
+    def start(self, n_rows: int) -> Learner[float]:
         """The best constant prediction."""
         if self.loss == "squared_error":
-            return float(targets.total(lambda block: self._exact(block.y).sum()) / self.n_rows)
-        return self._overall_quantile(targets, np.positive, self.level)
+            return (yield Pass(lambda block: self.sums.split(block.y).sum(axis=1))).sum() / n_rows
+        return (yield from _overall_quantile(np.positive, self.level))
 
-    def fit_tree(self, residuals: Blocks, growth: Growth, stage: int) -> Grown:
+    def fit_tree(self, growth: Growth, stage: int, room: int) -> Learner[Grown]:
         """A tree on the loss's gradient, with each leaf then set to the step that suits the loss itself."""
-        delta = self._overall_quantile(residuals, np.abs, LOSS_QUANTILE) if self.loss == "huber" else np.inf
-        tree = _grow_tree(residuals, growth, partial(self._weigh, delta), stage)
+        delta = (yield from _overall_quantile(np.abs, LOSS_QUANTILE)) if self.loss == "huber" else np.inf
+        tree = yield from grow_across_blocks(open_roots([stage], self.seed), growth, partial(self._weigh, delta), room)
         if self.loss == "squared_error":
             return tree
         nodes = tree.nodes
 
         def by_leaf(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            drawn = block.take(self._drawn(block, stage) > 0)
+            drawn = block.take(self._drawn(block, stage))
             return descend(nodes, drawn.x, 0), drawn.y
 
         def around_medians(block: Block) -> np.ndarray:
             leaf, residual = by_leaf(block)
-            pulls = self._exact(np.clip(residual - nodes["value"][leaf], -delta, delta))
-            return np.array([np.bincount(leaf, pulls, len(nodes)), np.bincount(leaf, minlength=len(nodes))])
+            pulls = self.sums.split(np.clip(residual - nodes["value"][leaf], -delta, delta))
+            return np.array([np.bincount(leaf, amount, len(nodes)) for amount in (None, *pulls)])
 
-        nodes["value"] = _quantiles(residuals, by_leaf, len(nodes), self.level, self.bound)
+        nodes["value"] = yield from quantiles(by_leaf, len(nodes), self.level)
         if self.loss == "huber":
-            pull, count = residuals.total(around_medians)
-            nodes["value"] += pull / np.maximum(count, 1)
+            count, *pulls = yield Pass(around_medians)
+            nodes["value"] += sum(pulls) / np.maximum(count, 1)
         return tree
 
     def _drawn(self, block: Block, stage: int) -> np.ndarray:
         if self.subsample == 1:
-            return np.ones(len(block.y))
-        return (uniform(block.ids, self.seed, stage) < self.subsample).astype(float)
-
-    def _weigh(self, delta: float, block: Block, stage: int) -> tuple[np.ndarray, np.ndarray]:
-        weight = self._drawn(block, stage)
-        if self.loss in ("absolute_error", "quantile"):
-            return weight, weight * snap(self.level - (block.y < 0), self.n_rows)
-        return weight, weight * self._exact(np.clip(block.y, -delta, delta))
-
-    def _exact(self, values: np.ndarray) -> np.ndarray:
-        return snap(values, self.n_rows * self.bound)
-
-    def _overall_quantile(self, blocks: Blocks, measure: Callable, level: float) -> float:
-        def as_one_group(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            return np.zeros(len(block.y), np.intp), measure(block.y)
+            return np.ones(len(block.y), bool)
+        return uniform(block.ids, self.seed, stage) < self.subsample
 
-        return float(_quantiles(blocks, as_one_group, 1, level, self.bound)[0])
+    def _weigh(self, delta: float, block: Block, stage: int) -> np.ndarray:
+        drawn, is_signed = self._drawn(block, stage), self.loss in SIGN_LOSSES
+        slope = self.level - (block.y < 0) if is_signed else np.clip(block.y, -delta, delta)
+        return np.vstack([drawn, drawn * self.sums.split(slope)])
 
 
-def _quantiles(blocks: Blocks, grouped: Callable, n_groups: int, level: float, bound: float) -> np.ndarray:
-    """Per group a quantile of values within ``bound`` of 0, to a millionth of that range; 0 for an empty group."""
-    low, width = np.full(n_groups, -bound), 2 * bound
-    for _ in range(ZOOMS):
-        width /= ZOOM_CELLS
-        running = blocks.total(partial(_count_cells, grouped, low, width)).cumsum(axis=1)
-        low = low + width * (running < level * running[:, -1:]).sum(axis=1)
-    return np.where(running[:, -1] > 0, low, 0.0)
+def _overall_quantile(measure: Callable[[np.ndarray], np.ndarray], level: float) -> Learner[float]:
+    (found,) = yield from quantiles(lambda block: (np.zeros(len(block.y), np.intp), measure(block.y)), 1, level)
+    return found
 
 
-def _count_cells(grouped: Callable, low: np.ndarray, width: float, block: Block) -> np.ndarray:
-    group, values = grouped(block)
-    cell = np.clip((values - low[group]) / width, 0, ZOOM_CELLS - 1).astype(np.intp)
-    return np.bincount(group * ZOOM_CELLS + cell, minlength=len(low) * ZOOM_CELLS).reshape(len(low), ZOOM_CELLS)
-
-
-def fit_adaboost(blocks: Blocks, spec: ModelSpec) -> Ensemble:
+def fit_adaboost(spec: ModelSpec, outline: Outline, room: int) -> Learner[Ensemble]:
     """AdaBoost.R2 (Drucker, 1997), with row weights in place of weighted resampling.
 
     It stops early at a perfect tree, or when a tree's average loss reaches one half; the first tree is always kept.
     """
-    params, outline, n_rows = spec.params, Outline.of(blocks), blocks.size
-    growth = Growth(len(outline.edges), len(outline.edges), ADABOOST_DEPTH, params["random_state"])
-
-    def equally_weighted(block: Block) -> Block:
-        return Block(block.ids, to_bins(block.x, outline.edges), block.y, np.ones(len(block.y)))
-
-    trees, tree_weights, norm = [], [], 1.0
-    with blocks.derive(equally_weighted) as rows:
-        for stage in range(params["n_estimators"]):
-            weigh = partial(_adaptive_weights, norm, 2 * n_rows, outline.magnitude)
-            tree = _grow_tree(rows, growth, weigh, stage)
-            worst = rows.total(lambda block, nodes=tree.nodes: np.abs(block.y - _output(nodes, block)).max(), max)
-            if worst <= 1e-9 * outline.magnitude:
-                trees, tree_weights = [*trees, tree], [*tree_weights, 1.0]
-                break
-            row_loss = partial(_relative_loss, params["loss"], tree.nodes, worst)
-            mean_loss = rows.total(partial(_weighted_loss, weigh, row_loss, 2 * n_rows)) / n_rows
-            if not 0 < mean_loss < 0.5:
-                trees, tree_weights = trees or [tree], tree_weights or [1.0]
-                break
-            trees.append(tree)
-            tree_weights.append(params["learning_rate"] * np.log((1 - mean_loss) / mean_loss))
-            rows.update(partial(_reweighted, norm, row_loss, tree_weights[-1]))
-            norm = _mean_weight(rows)
+    params, n_features, trees, tree_weights = spec.params, len(outline.edges), [], []
+    weights = ExactSums.of(outline.n_rows, 2.0, UNIT_RESOLUTION)
+    targets = ExactSums.of(outline.n_rows, 2 * outline.magnitude, outline.resolution)
+    sizes, limbs = [ADABOOST_LEAST_WEIGHT] * 2, (len(targets.grids), len(weights.grids))
+    growth = Growth(n_features, n_features, ADABOOST_DEPTH, params["random_state"], *sizes, *limbs)
+    weigh = partial(_adaptive_amounts, weights, targets)
+
+    yield Change(outline.binned)
+    yield Change(lambda block: block._replace(state=np.ones(len(block.y))))
+    for stage in range(params["n_estimators"]):
+        tree = yield from grow_across_blocks(open_roots([stage], growth.seed), growth, weigh, room)
+        worst = yield Pass(partial(_worst_error, tree.nodes), max)
+        if worst <= 2 * outline.resolution:
+            trees, tree_weights = [*trees, tree], [*tree_weights, 1.0]
+            break
+        row_loss = partial(_relative_loss, params["loss"], tree.nodes, worst)
+        total_weight, total_loss = (yield Pass(partial(_weight_and_loss, weights, row_loss))).sum(axis=1)
+        if not 0 < (mean_loss := total_loss / (total_weight or 1)) < 0.5:
+            trees, tree_weights = trees or [tree], tree_weights or [1.0]
+            break
+        trees.append(tree)
+        tree_weights.append(params["learning_rate"] * np.log((1 - mean_loss) / mean_loss))
+        room -= tree.nodes.nbytes
+        # The new weights are convex in the loss, which bounds their mean without a further pass.
+        mean_weight = total_weight / outline.n_rows * (mean_loss + (1 - mean_loss) * np.exp(-tree_weights[-1]))
+        yield Change(partial(_reweighted, mean_weight, row_loss, tree_weights[-1]))
     return Ensemble.of(outline.edges, trees, tree_weights, "median", low=outline.low, high=outline.high)
 
 
-def _adaptive_weights(norm: float, heaviest: float, magnitude: float, block: Block, _: int) -> tuple[np.ndarray, ...]:
-    """Weights scaled to a mean of 1, so that a node's weight is the number of rows that resampling would give it."""
-    weight = snap(block.state / norm, heaviest)
-    return weight, snap(weight * block.y, heaviest * magnitude)
+def _adaptive_amounts(weights: ExactSums, targets: ExactSums, block: Block, _: int) -> np.ndarray:
+    weight = weights.split(block.state)
+    return np.vstack([weight, targets.split(weight.sum(axis=0) * block.y)])
 
 
-def _relative_loss(loss: str, nodes: np.ndarray, worst: float, block: Block) -> np.ndarray:
-    return ADABOOST_LOSSES[loss](np.abs(block.y - _output(nodes, block)) / worst)
+def _worst_error(nodes: np.ndarray, block: Block) -> float:
+    return np.abs(block.y - _output(nodes, block)).max()
 
 
-def _weighted_loss(weigh: Weighting, row_loss: Callable, heaviest: float, block: Block) -> float:
-    return snap(weigh(block, 0)[0] * row_loss(block), heaviest).sum()
+def _relative_loss(loss: str, nodes: np.ndarray, worst: float, block: Block) -> np.ndarray:
+    return ADABOOST_LOSSES[loss](np.abs(block.y - _output(nodes, block)) / worst)
 
 
-def _reweighted(norm: float, row_loss: Callable, tree_weight: float, block: Block) -> Block:
-    return block._replace(state=block.state / norm * np.exp(tree_weight * (row_loss(block) - 1)))
+def _weight_and_loss(sums: ExactSums, row_loss: Callable[[Block], np.ndarray], block: Block) -> np.ndarray:
+    return np.array([sums.split(values).sum(axis=1) for values in (block.state, block.state * row_loss(block))])
 
 
-def _mean_weight(rows: Blocks) -> float:
-    most = rows.size * rows.total(lambda block: block.state.max(), max)
-    return rows.total(lambda block: snap(block.state, most).sum()) / rows.size
+def _reweighted(mean_weight: float, row_loss: Callable[[Block], np.ndarray], tree_weight: float, block: Block) -> Block:
+    return block._replace(state=block.state * np.exp(tree_weight * (row_loss(block) - 1)) / mean_weight)

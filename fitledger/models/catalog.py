@@ -17,7 +17,10 @@ DEFAULT_MODEL = "random_forest"
 
 @dataclass(frozen=True)
 class Param:
-    """A parameter's default and the values it accepts: words in ``allowed``, or numbers of its kind within bounds."""
+    """A parameter's default and the values it accepts: words in ``allowed``, or numbers of its kind within bounds.
+
+    One that is not ``listed`` tunes this library's own solver, and is no part of the catalog table.
+    """
 
     default: Any
     kind: str
@@ -26,6 +29,7 @@ class Param:
     low_open: bool = False
     allowed: tuple[str, ...] = ()
     null_ok: bool = False
+    listed: bool = True
 
     def parse(self, text: str | None) -> Any:
         if text is None or text in self.allowed:
@@ -58,7 +62,7 @@ def _positive(default: float, high: float | None = None) -> Param:
 
 
 # Defaults, bounds and choices of every parameter. solver, selection, algorithm, leaf_size and n_jobs are accepted so
-# that existing configurations stay valid, but change no result; nor do max_iter and tol of the exactly solved models.
+# that existing configurations stay valid, but change no result; nor does tol of the exactly solved models.
 _SEED = {"random_state": Param(DEFAULT_SEED, "int", 0, null_ok=True)}
 _JOBS = {"n_jobs": Param(-1, "int", -1)}
 _ALPHA = {"alpha": _positive(1.0, 1000)}
@@ -196,6 +200,8 @@ CATALOG = {
             "epsilon": Param(0.1, "float", 0, 10),
             "gamma": Param("scale", "float", allowed=("scale", "auto")),
             "degree": Param(3, "int", 1, 10),
+            "n_landmarks": Param(256, "int", listed=False),
+            "max_passes": Param(100, "int", listed=False),
             **_SEED,
         },
         ("kernel", "C", "epsilon"),
@@ -285,7 +291,7 @@ def catalog_rows() -> list[dict[str, Any]]:
             "model_family": entry.family,
             "description": entry.description,
             "default_params": {name: as_text(entry.params[name].default) for name in entry.recorded},
-            "param_rules": [{"param": name, **vars(param)} for name, param in entry.params.items()],
+            "param_rules": [{"param": name, **vars(param)} for name, param in entry.params.items() if param.listed],
         }
         for model_type, entry in CATALOG.items()
     ]

@@ -1,20 +1,18 @@
 """From a feature table to the training and test sets that models are fitted and scored on."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitledger import limits
 from fitledger.functions.numbers import all_finite, for_each
-from fitledger.models.blocks import Block, SparkBlocks
+from fitledger.models.blocks import Blocks, Learner, Part
 from fitledger.models.moments import Moments, moments_by
-from fitledger.operators.profile import DataQualityError
-from fitledger.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, exact_split, hash_split
+from fitledger.operators.profile import DataQualityError, content_hash
+from fitledger.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, in_exact_test, in_hashed_test, side_name
 from fitledger.session import ship_library
 from fitledger.sources.schemas import FEATURES, KEY, TARGET
 from fitledger.sources.stored import Table
@@ -55,28 +53,23 @@ class Columns(NamedTuple):
 
 
 class Dataset:
-    """Usable rows, with the forms that learners read them in. Each is computed once, however many fits share it."""
+    """Usable rows, with the forms that learners read them in. Each is computed once, however many fits share it.
 
-    def __init__(self, rows: DataFrame, columns: Columns = Columns()):
+    ``splits`` are conditions, each true for the training rows of one way to split the rows. Fits on all of them can then
+    share their passes. By default every row is a training row.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Columns = Columns(), splits: Sequence[Column] = ()):
         self.rows = rows.select(columns.key, *columns.values)
         self.columns = columns
+        self.splits = splits or [F.lit(True)]
         self.spark = rows.sparkSession
-        self._forms: dict[str, Any] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._forms: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
 
     @property
     def size(self) -> int:
-        return self._once("size", lambda: self._forms["moments"].n if "moments" in self._forms else self.rows.count())
-
-    @property
-    def is_small(self) -> bool:
-        """Whether partitioning the rows would cost more than it saves, even for a single fit."""
-        return self._is_within(limits.small_table_bytes(self.spark))
-
-    @property
-    def can_be_shared(self) -> bool:
-        """Whether the rows are few enough to be broadcast to tasks that each fit models of their own."""
-        return self._is_within(limits.broadcast_bytes(self.spark))
+        return self.once("size", lambda: self._forms["moments"].n if "moments" in self._forms else self.rows.count())
 
     @property
     def moments(self) -> Moments:
@@ -85,34 +78,30 @@ class Dataset:
             require_rows(len(found))
             return found[()]
 
-        return self._once("moments", compute)
-
-    @property
-    def blocks(self) -> SparkBlocks:
-        return self._once("blocks", lambda: SparkBlocks.of(self.vectors(), require_rows(self.size)))
+        return self.once("moments", compute)
 
     @property
-    def shared(self) -> Broadcast:
-        """All rows as one broadcast ``Block``, in order of their keys. Refused beyond the size limits."""
-        if not self.can_be_shared:
-            raise ValueError(f"{self.size} rows are too many to broadcast.")
-        return self._once(
-            "shared", lambda: self.spark.sparkContext.broadcast(Block.from_arrow(self.vectors().toArrow()))
-        )
-
-    def vectors(self) -> DataFrame:
-        """The rows as ``id``, ``x`` and ``y``, ready to be handed to Python tasks."""
-        ship_library(self.spark)
-        key, _, target = self.columns
-        typed = self.rows.select(F.col(key).cast("bigint"), self.columns.vector(), F.col(target).cast("double"))
-        return typed.toDF("id", "x", "y")
+    def blocks(self) -> Blocks:
+        def compute() -> Blocks:
+            ship_library(self.spark)
+            key, target = F.col(self.columns.key).cast("bigint"), F.col(self.columns.target).cast("double")
+            typed = self.rows.select(key, self.columns.vector(), target, F.array(*self.splits))
+            return Blocks(typed.toDF("id", "x", "y", "splits"), require_rows(self.size))
+
+        return self.once("blocks", compute)
+
+    def summaries(self, learner: Callable[[], Learner], parts: Iterable[Part]) -> dict[Part, Any]:
+        """What a learner finds, or the error it raises, on each part. Parts that it has not seen share their passes."""
+        with self._locks.setdefault(learner, threading.Lock()):
+            known = self._forms.setdefault(learner, {})
+            if unseen := list(set(parts) - known.keys()):
+                known.update(zip(unseen, self.blocks.learn([(part, learner()) for part in unseen])))
+            return known
 
     def release(self) -> None:
         """Give back the executor memory that the cached forms take."""
         if blocks := self._forms.pop("blocks", None):
             blocks.release()
-        if shared := self._forms.pop("shared", None):
-            shared.unpersist()
 
     def __enter__(self) -> Self:
         return self
@@ -120,10 +109,8 @@ class Dataset:
     def __exit__(self, *_: object) -> None:
         self.release()
 
-    def _is_within(self, n_bytes: int) -> bool:
-        return self.size <= min(limits.rows_per_task(self.spark), n_bytes / (8 * (len(self.columns.values) + 1)))
-
-    def _once(self, form: str, compute: Callable[[], Any]) -> Any:
+    def once(self, form: Hashable, compute: Callable[[], Any]) -> Any:
+        """Compute something of these rows unless another thread has, or is at it."""
         with self._locks.setdefault(form, threading.Lock()):
             if form not in self._forms:
                 self._forms[form] = compute()
@@ -165,12 +152,22 @@ class SplitRule:
     seed: int = DEFAULT_SEED
     shuffle: bool = True
 
+    def is_test(self, usable: DataFrame) -> Column:
+        if self.shuffle:
+            return in_hashed_test(self.columns.key, self.test_share, self.seed)
+        return in_exact_test(usable, self.columns.key, self.test_share, shuffle=False)
+
     def mark(self, table: DataFrame) -> DataFrame:
         """The usable rows with their side in ``split``."""
         usable = self.columns.usable(table)
-        if self.shuffle:
-            return hash_split(usable, self.columns.key, self.test_share, self.seed)
-        return exact_split(usable, self.columns.key, self.test_share, shuffle=False)
+        return usable.withColumn("split", side_name(self.is_test(usable)))
+
+
+def split_many_ways(table: DataFrame, rules: Sequence[SplitRule]) -> Dataset:
+    """The usable rows with a split for each of the rules, which must agree in their columns."""
+    (columns,) = {rule.columns for rule in rules}
+    usable = columns.usable(table)
+    return Dataset(usable, columns, [~rule.is_test(usable) for rule in rules])
 
 
 def split_table(table: DataFrame, rule: SplitRule = SplitRule()) -> Split:
@@ -178,8 +175,8 @@ def split_table(table: DataFrame, rule: SplitRule = SplitRule()) -> Split:
 
 
 def store_split(table: DataFrame, folder: str, rule: SplitRule = SplitRule()) -> DataFrame:
-    """Write the split, each side to its own subfolder, unless it is there already; return the stored rows."""
-    stored = Table(table.sparkSession, folder, partition_by=["split"])
-    if not stored.exists():
-        stored.replace(rule.mark(table))
+    """Write the split, each side to its own subfolder, unless the very same is there already; return the stored rows."""
+    stored, marked = Table(table.sparkSession, folder, partition_by=["split"]), rule.mark(table)
+    if not stored.exists() or content_hash(stored.read()) != content_hash(marked):
+        stored.replace(marked)
     return stored.read()

@@ -1,9 +1,12 @@
-"""Fitting and evaluating any model of the catalog."""
+"""Fitting and evaluating any model of the catalog. Training rows never leave the executors, however few they are."""
 
-import pickle
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+from operator import add
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -12,12 +15,13 @@ from pyspark.sql import functions as F
 from fitledger import limits
 from fitledger.models import boosting, forests, kernels, linear
 from fitledger.models.base import RegressionModel, Signature
-from fitledger.models.blocks import PACKED, Block, TaskBlocks, pack
+from fitledger.models.blocks import Block, Learner, Part, Pass
+from fitledger.models.branches import Branches, Order
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset, require_rows
 from fitledger.models.moments import Moments
-from fitledger.models.neighbors import Index, NeighborModel, Search, Voters
-from fitledger.models.trees import Ensemble, TreeModel
+from fitledger.models.neighbors import NeighborModel
+from fitledger.models.trees import UNLIMITED_DEPTH, Outline, TreeModel
 from fitledger.operators.metrics import METRICS, regression_metrics
 
 ITERATIVE = {"huber": linear.fit_huber, "sgd": linear.fit_sgd, "svr": kernels.fit_svr}
@@ -31,54 +35,141 @@ MODEL_CLASSES: dict[str, type[RegressionModel]] = {
     "svr": kernels.KernelModel,
     "knn": NeighborModel,
 }
+# The most fits that share their passes. Each may keep a changed copy of its rows, and adds to the result of a pass.
+TEAM_SIZE = 48
 
 
-def fit(spec: ModelSpec, train: Dataset) -> RegressionModel:
-    """Fit a model. The same rows, spec and seed give the same model, however the rows are ordered or partitioned."""
-    if spec.model_type in AVERAGED:
-        return forests.fit_forest(train, spec)
+class Job(NamedTuple):
+    """A model to be fitted on a part of some rows."""
+
+    spec: ModelSpec
+    part: Part = Part()
+
+
+def fit(spec: ModelSpec, train: Dataset, among: Sequence[ModelSpec] = ()) -> RegressionModel:
+    """Fit a model. The same rows, spec and seed give the same model, however the rows are ordered or partitioned.
+
+    ``among`` lists all models that are about to be fitted on these rows. Those that can share work with this one are
+    then fitted along with it, and kept for their own calls.
+    """
     if spec.model_type == "knn":
         require_rows(train.size)
         return NeighborModel(spec, Signature.of(train), table=train.rows)
-    if spec.model_type in BOOSTED:
-        predictor = _boost(spec, train)
-    elif spec.model_type in ITERATIVE:
-        moments = train.moments
-        predictor = ITERATIVE[spec.model_type](train.blocks, moments, spec)
-    else:
-        predictor = linear.solve(train.moments, spec)
-    return MODEL_CLASSES[spec.model_type](spec, Signature.of(train), predictor)
-
-
-def _boost(spec: ModelSpec, train: Dataset) -> Ensemble:
-    """Boosting takes hundreds of short passes. On a small table, a Spark job for each costs more than the work."""
-    require_rows(train.size)
-    if train.is_small:
-        shared = train.shared
-
-        def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack(fit_in_task(spec, shared.value)) for _ in batches)
-
-        ensemble = pickle.loads(train.spark.range(1, numPartitions=1).mapInArrow(boost, PACKED).collect()[0].item)
-    else:
-        ensemble = BOOSTED[spec.model_type](train.blocks, spec)
-    limits.check_broadcast(train.spark, ensemble.nodes.nbytes, "This boosted model")
-    return ensemble
-
-
-def fit_in_task(spec: ModelSpec, rows: Block) -> Any:
-    """Fit on broadcast rows from within a task; the result has a ``predict`` method for feature matrices."""
-    require_rows(len(rows.ids))
-    blocks, params = TaskBlocks(rows), spec.params
-    if spec.model_type in AVERAGED:
-        return forests.fit_forest_in_task(blocks, spec)
-    if spec.model_type in BOOSTED:
-        return BOOSTED[spec.model_type](blocks, spec)
-    if spec.model_type == "knn":
-        return Voters(Index(rows, Search(params["n_neighbors"], params["p"])), params["weights"])
-    if spec.model_type in ITERATIVE:
-        return ITERATIVE[spec.model_type](blocks, Moments.of(rows.x, rows.y), spec)
-    return linear.solve(Moments.of(rows.x, rows.y), spec)
+    if spec.model_type in linear.CLOSED_FORM:
+        return linear.LinearModel(spec, Signature.of(train), linear.solve(train.moments, spec))
+    if spec not in among:
+        return Team(train, [Job(spec)]).model(Job(spec))
+    in_passes = [Job(other) for other in among if other.model_type in (*ITERATIVE, *BOOSTED, *AVERAGED)]
+    (jobs,) = (tuple(jobs) for jobs in form_teams(in_passes) if Job(spec) in jobs)
+    return train.once(jobs, lambda: Team(train, jobs)).model(Job(spec))
+
+
+def form_teams(jobs: Iterable[Job]) -> list[list[Job]]:
+    """Divide jobs into teams of similar fits, the longest first."""
+    served, kinds = defaultdict(list), defaultdict(list)
+    for job, largest in _largest_alike(jobs).items():
+        served[largest].append(job)
+    for largest in served:
+        kinds[largest.spec.model_type in BOOSTED, largest.spec.model_type in AVERAGED].append(largest)
+    batches = (batch for _, kind in sorted(kinds.items(), reverse=True) for batch in batched(kind, TEAM_SIZE))
+    return [[job for largest in batch for job in served[largest]] for batch in batches]
+
+
+def _largest_alike(jobs: Iterable[Job]) -> dict[Job, Job]:
+    """For each job, largest first, the one whose model its own can be cut from.
+
+    Every tree is seeded by its number and every node by its path. An ensemble's first trees are therefore the smaller
+    ensemble, and an averaged tree's upper levels are the shallower tree, so only the largest have to be grown.
+    """
+    grown, largest = defaultdict(list), {}
+    for job in sorted(dict.fromkeys(jobs), key=_extent, reverse=True):
+        nested = ("n_estimators", "n_jobs", "max_depth" if job.spec.model_type in AVERAGED else None)
+        alike = grown[job.part, job.spec.model_type, *(v for name, v in job.spec.params.items() if name not in nested)]
+        largest[job] = next((other for other in alike if _extent(other)[1] >= _extent(job)[1]), job)
+        if largest[job] is job:
+            alike.append(job)
+    return largest
+
+
+def _extent(job: Job) -> tuple[int, int]:
+    params = job.spec.params
+    return params.get("n_estimators", 1), params.get("max_depth") or UNLIMITED_DEPTH
+
+
+class Team:
+    """Fits models of any kind but neighbours in shared passes. One that raises a ``ValueError`` stops no other."""
+
+    def __init__(self, data: Dataset, jobs: Sequence[Job], to_be_scored: bool = False):
+        self.data, self.jobs, self._largest = data, jobs, _largest_alike(jobs)
+        self._results = self._learn(list(dict.fromkeys(self._largest.values())))
+        self._forests = [job for job, result in self._results.items() if isinstance(result, forests.Crown)]
+        orders = {job: Order(self._results[job], job.part, job.part.fold is None, {}) for job in self._forests}
+        for job_no, job in enumerate(jobs):
+            if to_be_scored and self._largest[job] in orders:
+                orders[self._largest[job]].scored[job_no] = job.spec.params
+        self._branches = Branches(data.blocks, list(orders.values())) if orders else None
+
+    def failure(self, job: Job) -> ValueError | None:
+        result = self._results[self._largest[job]]
+        return result if isinstance(result, ValueError) else None
+
+    def model(self, job: Job) -> RegressionModel:
+        """The model of a job that holds out no fold. Raises its failure, if it has one."""
+        if failure := self.failure(job):
+            raise failure
+        predictor, table = self._predictor(job), None
+        if job.spec.model_type in AVERAGED:
+            table = self._branches.of(self._forests.index(self._largest[job]))
+            table = table.where(F.col("tree") < len(predictor.roots))
+        return MODEL_CLASSES[job.spec.model_type](job.spec, Signature.of(self.data), predictor, table)
+
+    def held_out_predictions(self) -> DataFrame:
+        """``job_no``, ``actual`` and ``predicted`` for the held-out rows of every job. The team must be ``to_be_scored``."""
+        fitted = {no: (job.part, self._predictor(job)) for no, job in enumerate(self.jobs) if not self.failure(job)}
+        shared = self.data.spark.sparkContext.broadcast(fitted)
+
+        def predict(block: Block) -> Iterator[pa.RecordBatch]:
+            for job_no, (part, predictor) in shared.value.items():
+                if len((rows := block.take(part.masks(block)[1])).ids):
+                    columns = [np.full(len(rows.ids), job_no, np.int32), rows.ids, rows.y, predictor.predict(rows.x)]
+                    yield pa.record_batch(columns, ["job_no", "id", "actual", "predicted"])
+
+        scored = self.data.blocks.to_frame(predict, "job_no int, id bigint, actual double, predicted double")
+        if not self._branches:
+            return scored
+        in_parts = scored.unionByName(self._branches.corrections(), allowMissingColumns=True).groupBy("job_no", "id")
+        return in_parts.agg(F.max("actual").alias("actual"), F.sum("predicted").alias("predicted"))
+
+    def _learn(self, jobs: list[Job]) -> dict[Job, Any]:
+        with_trees = {job for job in jobs if job.spec.family == "tree_ensemble"}
+        outlines = self.data.summaries(Outline.learn, (job.part for job in with_trees))
+        moments = self.data.summaries(_learn_moments, (job.part for job in set(jobs) - with_trees))
+        room, branch_rows = limits.broadcast_bytes(self.data.spark), limits.rows_per_task(self.data.spark)
+
+        def learner(job: Job) -> Learner:
+            spec, summary = job.spec, (outlines if job in with_trees else moments)[job.part]
+            if isinstance(summary, ValueError):
+                raise summary
+            if spec.model_type in AVERAGED:
+                return (yield from forests.grow_crown(spec, summary, room, branch_rows))
+            if spec.model_type in BOOSTED:
+                return (yield from BOOSTED[spec.model_type](spec, summary, room))
+            if spec.model_type in ITERATIVE:
+                return (yield from ITERATIVE[spec.model_type](spec, summary))
+            return linear.solve(summary, spec)
+
+        return dict(zip(jobs, self.data.blocks.learn([(job.part, learner(job)) for job in jobs])))
+
+    def _predictor(self, job: Job) -> Any:
+        result = self._results[self._largest[job]]
+        result = result.trees if isinstance(result, forests.Crown) else result
+        return result.reduced_to(job.spec.params) if job.spec.family == "tree_ensemble" else result
+
+
+def _learn_moments() -> Learner[Moments]:
+    moments = yield Pass(lambda block: Moments.of(block.x, block.y), add)
+    require_rows(moments is not None)
+    return moments
 
 
 def predictions(model: RegressionModel, test: Dataset) -> DataFrame:

@@ -1,111 +1,109 @@
 """Decision trees, random forests, extra trees and bagging: trees that grow independently and are averaged.
 
-Growth follows PLANET (Panda et al., 2009). The *crown*, the nodes with more rows than one task should hold, is split
-from histograms that Spark adds up, all trees in the same passes. Rows are then shuffled by the crown leaf they reach,
-and each of those groups is finished into a *branch* by one task. Branches stay in a DataFrame, since fully grown trees
-are as large as their training data. Unlike Spark ML's forests the result does not depend on partitioning, and random
-cuts, a minimum node size and other criteria than variance are available.
+Growth follows PLANET (Panda et al., 2009). The *crown*, the roots and all nodes with more rows than one task should
+hold, is split from histograms that Spark adds up, all trees in the same passes. Its open leaves are then finished into
+*branches*, as that module describes. Branches stay in a DataFrame, since fully grown trees are as large as their
+training data. Unlike Spark ML's forests the result does not depend on partitioning, and random cuts, a minimum node size
+and other criteria than variance are available.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import batched
-from typing import Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger import limits
 from fitledger.functions.numbers import all_finite
-from fitledger.models.base import Signature
-from fitledger.models.blocks import Block, TaskBlocks, matrix, uniform
+from fitledger.models.blocks import Block, Change, Learner, byte_slices, matrix, uniform
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.data import Dataset, require_rows
-from fitledger.models.splitting import Growth, snap, to_bins
+from fitledger.models.splitting import Growth
+from fitledger.models.summaries import ExactSums
 from fitledger.models.trees import (
     NODE,
     UNLIMITED_DEPTH,
     Ensemble,
-    Grown,
     Outline,
     TreeModel,
-    across_blocks,
     descend,
-    grow,
-    join_nodes,
-    leaves,
+    grow_across_blocks,
+    join_records,
     open_roots,
-    within_task,
 )
 from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys
 from fitledger.session import materialize, ship_library
 
-BRANCHES = "tree int, crown_leaf bigint, nodes binary, gains array<double>"
-BRANCHES_PER_TASK = 8
+BAGGING_DEPTH = 30
 # A row is drawn more often than this with a probability below 1e-13.
 MOST_DRAWS = 16
-# A crown takes about this many bytes per branch: its leaf, the nodes above it, and their record of being open.
-CROWN_BYTES_PER_BRANCH = 256
-# Trees on few rows grow side by side, up to about this many rows in all, so that numpy gets arrays worth its overhead.
-ROWS_GROWN_TOGETHER = 40_000
 
 
 @dataclass(frozen=True)
-class Plan:
-    """Everything that determines a forest besides its rows."""
+class Resampling:
+    """How often each row counts in each tree."""
 
-    growth: Growth
-    outline: Outline
-    n_rows: int
-    n_trees: int
+    seed: int
     bootstrap: bool
     row_share: float
+    sums: ExactSums
 
-    @classmethod
-    def of(cls, spec: ModelSpec, outline: Outline, n_rows: int) -> Self:
-        params, n_features = spec.params, len(outline.edges)
-        if params.get("criterion") == "poisson" and outline.low < 0:
-            raise ValueError("The Poisson criterion needs targets that are not negative.")
-        growth = Growth(
-            n_features,
-            n_tried=_feature_count(params.get("max_features"), n_features),
-            max_depth=min(params.get("max_depth") or UNLIMITED_DEPTH, UNLIMITED_DEPTH),
-            seed=params["random_state"],
-            min_split=params.get("min_samples_split", 2),
-            min_leaf=params.get("min_samples_leaf", 1),
-            random_cuts=spec.model_type == "extra_trees" or params.get("splitter") == "random",
-            features_per_tree=spec.model_type == "bagging",
-            repeat_features=params.get("bootstrap_features", False),
-            criterion=params.get("criterion", "squared_error"),
-            target_edges=outline.target_edges,
-        )
-        resampling = params.get("bootstrap", False), params.get("max_samples", 1.0)
-        return cls(growth, outline, n_rows, params.get("n_estimators", 1), *resampling)
-
-    def binned(self, block: Block) -> Block:
-        heaviest = 2 * self.n_rows + 4 * MOST_DRAWS
-        return Block(block.ids, to_bins(block.x, self.outline.edges), snap(block.y, heaviest * self.outline.magnitude))
-
-    def weigh(self, block: Block, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """How often each row is in the tree's resample. Poisson counts make a bootstrap that needs no coordination."""
-        draws = uniform(block.ids, self.growth.seed, tree)
-        if self.bootstrap:
-            chances = [math.exp(-self.row_share) * self.row_share**k / math.factorial(k) for k in range(MOST_DRAWS)]
-            weight = np.searchsorted(np.cumsum(chances), draws).astype(float)
-        else:
-            weight = (draws < self.row_share).astype(float)
-        return weight, weight * block.y
-
-    def whole_trees(self, binned: Block, trees: Sequence[int]) -> Grown:
-        weight, weighted = map(np.concatenate, zip(*(self.weigh(binned, tree) for tree in trees)))
-        drawn = np.flatnonzero(weight > 0)
-        root, row = np.divmod(drawn, len(binned.ids))
-        histograms = within_task(self.growth, binned.x.take(row, axis=0), weight[drawn], weighted[drawn], root)
-        return grow(open_roots(trees, self.growth.seed), self.growth, histograms)
+    def draws(self, ids: np.ndarray, tree: int) -> np.ndarray:
+        """Poisson counts make a bootstrap that needs no coordination."""
+        luck = uniform(ids, self.seed, tree)
+        if not self.bootstrap:
+            return luck < self.row_share
+        chances = [math.exp(-self.row_share) * self.row_share**k / math.factorial(k) for k in range(MOST_DRAWS)]
+        return np.searchsorted(np.cumsum(chances), luck)
+
+    def amounts(self, draws: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.vstack([draws, draws * self.sums.split(y)])
+
+    def weigh(self, block: Block, tree: int) -> np.ndarray:
+        return self.amounts(self.draws(block.ids, tree), block.y)
+
+
+class Crown(NamedTuple):
+    """The tops of a forest's trees, their leaves that are still open, and the rules by which those grow on."""
+
+    trees: Ensemble
+    left_open: np.ndarray
+    growth: Growth
+    resampling: Resampling
+
+
+def grow_crown(spec: ModelSpec, outline: Outline, room: int, branch_rows: int) -> Learner[Crown]:
+    """Split the roots, and every node of more than ``branch_rows``, within ``room`` bytes."""
+    params, n_features = spec.params, len(outline.edges)
+    if params.get("criterion") == "poisson" and outline.low < 0:
+        raise ValueError("The Poisson criterion needs targets that are not negative.")
+    sums = ExactSums.of(2 * outline.n_rows + 4 * MOST_DRAWS, outline.magnitude, outline.resolution)
+    growth = Growth(
+        n_features,
+        n_tried=_feature_count(params.get("max_features"), n_features),
+        max_depth=BAGGING_DEPTH if spec.model_type == "bagging" else params["max_depth"] or UNLIMITED_DEPTH,
+        seed=params["random_state"],
+        min_split=params.get("min_samples_split", 2),
+        min_leaf=params.get("min_samples_leaf", 1),
+        target_limbs=len(sums.grids),
+        random_cuts=spec.model_type == "extra_trees" or params.get("splitter") == "random",
+        features_per_tree=spec.model_type == "bagging",
+        repeat_features=params.get("bootstrap_features", False),
+        criterion=params.get("criterion", "squared_error"),
+        target_edges=outline.target_edges,
+    )
+    resampling = Resampling(growth.seed, params.get("bootstrap", False), params.get("max_samples", 1.0), sums)
+    roots = np.arange(params.get("n_estimators", 1))
+
+    yield Change(outline.in_cells if growth.random_cuts else outline.binned)
+    top = yield from grow_across_blocks(open_roots(roots, growth.seed), growth, resampling.weigh, room, branch_rows)
+    edges = outline.ranges if growth.random_cuts else outline.edges
+    bounds = {"low": outline.low, "high": outline.high, "random_cuts": growth.random_cuts}
+    return Crown(Ensemble.of(edges, [top], [1.0] * len(roots), "mean", **bounds), top.left_open, growth, resampling)
 
 
 def _feature_count(wanted: str | float | None, n_features: int) -> int:
@@ -117,112 +115,6 @@ def _feature_count(wanted: str | float | None, n_features: int) -> int:
     return min(n_features, max(1, int(wanted * n_features if wanted <= 1 else wanted)))
 
 
-def fit_forest(train: Dataset, spec: ModelSpec) -> "ForestModel":
-    require_rows(train.size)
-    by_tree = train.is_small and spec.params.get("n_estimators", 1) > 1
-    plan = Plan.of(spec, Outline.of(TaskBlocks(train.shared.value) if by_tree else train.blocks), train.size)
-    crown, branches = (_grow_from_broadcast if by_tree else _grow_from_blocks)(train, plan)
-    edges, _, low, high = plan.outline
-    roots, weights = np.arange(plan.n_trees), np.ones(plan.n_trees)
-    predictor = Ensemble(edges, crown.nodes, roots, weights, crown.gains, "mean", low=low, high=high)
-    return ForestModel(spec, Signature.of(train), predictor, branches)
-
-
-def fit_forest_in_task(blocks: TaskBlocks, spec: ModelSpec) -> Ensemble:
-    """The same forest as ``fit_forest`` gives, for when many fits run side by side with a task each."""
-    plan = Plan.of(spec, Outline.of(blocks), blocks.size)
-    binned, outline = plan.binned(blocks.block), plan.outline
-    together = math.ceil(ROWS_GROWN_TOGETHER / blocks.size)
-    trees = [plan.whole_trees(binned, group) for group in batched(range(plan.n_trees), together)]
-    return Ensemble.of(outline.edges, trees, [1.0] * plan.n_trees, "mean", low=outline.low, high=outline.high)
-
-
-def _grow_from_broadcast(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
-    """Spread the trees over the tasks. Few rows are broadcast once rather than shuffled to every tree."""
-    shared = train.shared
-
-    def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        binned = plan.binned(shared.value)
-        for batch in batches:
-            for tree in batch["id"].to_pylist():
-                yield _branch_row(tree, tree, plan.whole_trees(binned, [tree]))
-
-    trees = train.spark.range(plan.n_trees, numPartitions=min(plan.n_trees, limits.cores(train.spark)))
-    no_gains = np.zeros((plan.n_trees, plan.growth.n_features))
-    crown = Grown(leaves(np.zeros(plan.n_trees), 0), no_gains, open_roots(np.arange(plan.n_trees), plan.growth.seed))
-    return crown, materialize(trees.mapInArrow(grow_trees, BRANCHES))
-
-
-def _branch_rows(spark: SparkSession, plan: Plan) -> float:
-    """The weight at or below which a node leaves the crown, and its rows are shuffled to one task."""
-    n_leaves, usual = 2.0**plan.growth.max_depth, limits.rows_per_task(spark)
-    most_branches = limits.broadcast_bytes(spark) / CROWN_BYTES_PER_BRANCH
-    if plan.n_trees * n_leaves <= most_branches:
-        return usual
-    # Where branches of the usual size would need too large a crown, they are made larger instead.
-    return min(max(plan.n_trees * plan.n_rows / most_branches, usual), 32 * usual)
-
-
-def _grow_from_blocks(train: Dataset, plan: Plan) -> tuple[Grown, DataFrame]:
-    spark, growth = train.spark, plan.growth
-    row = np.dtype([("codes", "u1", (growth.n_features,)), ("weight", "u1"), ("weighted", "<f8")])
-
-    with train.blocks.derive(plan.binned) as binned:
-        roots = open_roots(np.arange(plan.n_trees), growth.seed)
-        crown = grow(roots, growth, across_blocks(binned, growth, plan.weigh), _branch_rows(spark, plan))
-        limits.check_broadcast(spark, crown.nodes.nbytes + crown.left_open.nbytes, "The top of this forest")
-        shared = spark.sparkContext.broadcast(crown)
-
-        def grow_branch(parcels: pa.Table) -> pa.Table:
-            left_open, leaf = shared.value.left_open, parcels["crown_leaf"][0].as_py()
-            root = left_open[[np.searchsorted(left_open["index"], leaf)]]
-            rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), row)
-            histograms = within_task(
-                growth, rows["codes"].copy(), rows["weight"].astype(float), rows["weighted"].copy()
-            )
-            return pa.Table.from_batches([_branch_row(int(root["tree"][0]), leaf, grow(root, growth, histograms))])
-
-        parcels = binned.to_frame(
-            lambda block: _parcels(plan, shared.value, row, block), "crown_leaf bigint, rows binary"
-        )
-        by_leaf = parcels.repartition(max(len(crown.left_open) // BRANCHES_PER_TASK, limits.cores(spark)), "crown_leaf")
-        return crown, materialize(by_leaf.groupBy("crown_leaf").applyInArrow(grow_branch, BRANCHES))
-
-
-def _parcels(plan: Plan, crown: Grown, row: np.dtype, block: Block) -> Iterator[pa.RecordBatch]:
-    """A block's rows, packed per open crown leaf that they reach. Rows in finished leaves are not shuffled at all."""
-    is_open = np.zeros(len(crown.nodes), bool)
-    is_open[crown.left_open["index"]] = True
-    for tree in np.unique(crown.left_open["tree"]).tolist():
-        weight, weighted = plan.weigh(block, tree)
-        at = descend(crown.nodes, block.x, tree)
-        order = np.flatnonzero(is_open[at] & (weight > 0))
-        order = order[np.argsort(at[order])]
-        rows = np.empty(len(order), row)
-        rows["codes"], rows["weight"], rows["weighted"] = block.x[order], weight[order], weighted[order]
-        reached, starts = np.unique(at[order], return_index=True)
-        yield pa.record_batch({"crown_leaf": reached, "rows": _slices(rows, np.append(starts, len(rows)))})
-
-
-def _slices(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """The bytes of the rows between successive borders, as a binary Arrow array."""
-    offsets = (borders * rows.strides[0]).astype(np.int32)
-    return pa.Array.from_buffers(
-        pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
-    )
-
-
-def _branch_row(tree: int, crown_leaf: int, branch: Grown) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "tree": pa.array([tree], pa.int32()),
-            "crown_leaf": [crown_leaf],
-            "nodes": [branch.nodes.tobytes()],
-            "gains": branch.gains.tolist(),
-        }
-    )
-
-
 class ForestModel(TreeModel):
     """The crown is the ``predictor`` and the branches are the ``table``.
 
@@ -253,7 +145,7 @@ class ForestModel(TreeModel):
         """Graft every branch onto the crown: its root replaces the crown's leaf and jumps on to the rest."""
         branches = self.table.select("crown_leaf", "nodes").toArrow()
         parts = [self.predictor.nodes, *(np.frombuffer(nodes.as_buffer(), NODE) for nodes in branches["nodes"])]
-        nodes, places = join_nodes(parts), branches["crown_leaf"].to_numpy()
+        nodes, places = join_records(parts), branches["crown_leaf"].to_numpy()
         starts = np.cumsum([len(part) for part in parts])[:-1]
         nodes[places] = nodes[starts]
         nodes["jump"][places] += (starts - places) * (nodes["jump"][starts] > 0)
@@ -275,11 +167,11 @@ class ForestModel(TreeModel):
                 partial(_through_crown, crown), "id bigint, tree int, crown_leaf bigint, value double, codes binary"
             )
         )
-        hot = hot_keys(routed, leaf, ["id"])
+        hot, branches = hot_keys(routed, leaf, ["id"]), self.table.select(*leaf, "depth", "nodes")
         outputs = (
             deal_to_shards(routed, hot, leaf, ["id"], "shard")
             .groupBy(*leaf, "shard")
-            .cogroup(copy_to_shards(self.table.select(*leaf, "nodes"), hot, leaf, "shard").groupBy(*leaf, "shard"))
+            .cogroup(copy_to_shards(branches, hot, leaf, "shard").groupBy(*leaf, "shard"))
             .applyInArrow(_through_branch(crown.max_depth), "id bigint, tree int, leaf_id bigint, value double")
         )
 
@@ -300,8 +192,8 @@ class ForestModel(TreeModel):
 
 def _through_crown(crown: Ensemble, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes = to_bins(matrix(batch["x"]), crown.edges)
-        packed = _slices(codes, np.arange(len(codes) + 1))
+        codes = crown.codes(matrix(batch["x"])).astype(np.uint16)
+        packed = byte_slices(codes, np.arange(len(codes) + 1))
         for tree, root in enumerate(crown.roots):
             at = descend(crown.nodes, codes, root, crown.max_depth)
             trees, values = np.full(len(at), tree, np.int32), crown.nodes["value"][at]
@@ -315,8 +207,8 @@ def _through_branch(max_depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         leaf_id, value = rows["crown_leaf"].to_numpy() << 32, rows["value"]
         if len(rows) and len(branch):
             nodes = np.frombuffer(branch["nodes"][0].as_buffer(), NODE)
-            codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint8).reshape(len(rows), -1)
-            at = descend(nodes, codes, 0, max_depth - int(nodes["depth"][0]))
+            codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint16).reshape(len(rows), -1)
+            at = descend(nodes, codes, 0, max_depth - branch["depth"][0].as_py())
             leaf_id, value = leaf_id + at, nodes["value"][at]
         return pa.table({"id": rows["id"], "tree": rows["tree"], "leaf_id": leaf_id, "value": value})
 

@@ -1,7 +1,7 @@
 """Support-vector regression for tables whose kernel matrix could never be formed.
 
-The fitted function is restricted to the span of a few hundred landmark rows (the Nystroem method; Williams and Seeger,
-2001), which makes it an approximation. Every training row still enters the loss.
+The fitted function is restricted to the span of about ``n_landmarks`` sampled rows (the Nystroem method; Williams and
+Seeger, 2001), which makes it an approximation. Every training row still enters the loss.
 """
 
 from dataclasses import dataclass, replace
@@ -9,13 +9,12 @@ from functools import partial
 
 import numpy as np
 
-from fitledger.models.base import RegressionModel
-from fitledger.models.blocks import Block, Blocks, add_each
+from fitledger.models.base import RegressionModel, report_unconverged
+from fitledger.models.blocks import Block, Learner, Pass, add_each, uniform
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.linear import shortest_solution
 from fitledger.models.moments import Moments
 
-N_LANDMARKS = 256
 # Directions in which the landmarks' kernel matrix is weaker than this, relative to its strongest, carry only noise.
 EIGENVALUE_CUTOFF = 1e-12
 # A difference in predictions that does not matter, in standard deviations of the target.
@@ -23,7 +22,6 @@ NEGLIGIBLE = 0.01
 # The bounding parabolas make for short steps. Any multiple below 2 still descends, and halves the number of passes.
 OVERSHOOT = 1.9
 TOLERANCE = 1e-5
-MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -56,38 +54,45 @@ class KernelModel(RegressionModel):
     predictor_type = KernelMachine
 
 
-def fit_svr(blocks: Blocks, moments: Moments, spec: ModelSpec) -> KernelMachine:
+def fit_svr(spec: ModelSpec, moments: Moments) -> Learner[KernelMachine]:
     """Minimise half the squared kernel norm plus ``C * sum(max(0, |residual| - epsilon))``, with a free intercept.
 
     The loss equals ``(|r - epsilon| + |r + epsilon|) / 2 - epsilon``. Each pass bounds both absolute values by
     parabolas that touch at the current residual and solves the resulting weighted least-squares problem.
     """
     params = spec.params
-    landmarks = np.unique(blocks.sample(N_LANDMARKS, params["random_state"])[:, :-1], axis=0)
+    pick = partial(_landmarks, params["n_landmarks"] / moments.n, params["random_state"])
+    landmarks = np.unique((yield Pass(pick, partial(np.append, axis=0))), axis=0)
+    if not len(landmarks):
+        raise ValueError("No row was drawn as a landmark. Raise n_landmarks.")
     gamma = _gamma(params["gamma"], moments)
     machine = KernelMachine(params["kernel"], gamma, params["degree"], landmarks, np.zeros(len(landmarks)), 0.0)
     values, vectors = np.linalg.eigh(machine.similarity(landmarks))
     centre, spread = moments.mean[-1], moments.deviation[-1] or 1.0
-    # Even if every row pulled its way, a direction could move the predictions by no more than this.
-    influence = values / len(values) * moments.n * params["C"]
-    strong = (values > EIGENVALUE_CUTOFF * abs(values[-1])) & (influence > NEGLIGIBLE * spread)
+    strong = values > EIGENVALUE_CUTOFF * abs(values[-1])
     # In this basis the kernel norm is the ordinary length of the weights.
     basis = vectors[:, strong] / np.sqrt(values[strong])
 
     terms = solved = np.zeros(basis.shape[1] + 1)
     ridge = np.diag(np.append(np.ones(basis.shape[1]), 0.0)) / params["C"]
     objective = np.inf
-    for _ in range(MAX_PASSES):
+    for _ in range(params["max_passes"]):
         sums = partial(_weighted_sums, machine, basis, terms, centre, params["epsilon"], NEGLIGIBLE * spread)
-        loss, gram, pull = blocks.total(sums, add_each)
+        loss, gram, pull = yield Pass(sums, add_each)
         previous, objective = objective, loss + terms @ ridge @ terms / 2
         solved = shortest_solution(gram + ridge, pull)
         if previous - objective <= TOLERANCE * objective:
             break
         terms = terms + OVERSHOOT * (solved - terms)
+    else:
+        report_unconverged(spec, "max_passes")
     return replace(machine, coefficients=basis @ solved[:-1], intercept=float(centre + solved[-1]))
 
 
+def _landmarks(share: float, seed: int, block: Block) -> np.ndarray:
+    return block.x[uniform(block.ids, seed) < share]
+
+
 def _gamma(given: str | float, moments: Moments) -> float:
     """'auto' is one over the number of features; 'scale' also divides by the variance of all feature values pooled."""
     means, variances = moments.mean[:-1], np.diag(moments.covariance)[:-1]

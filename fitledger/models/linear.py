@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import for_each
-from fitledger.models.base import RegressionModel
-from fitledger.models.blocks import Block, Blocks, add_each, uniform
+from fitledger.models.base import RegressionModel, report_unconverged
+from fitledger.models.blocks import Block, Learner, Pass, add_each, uniform
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.moments import Moments
 
 CLOSED_FORM = ("linear_regression", "ridge", "lasso", "elastic_net")
 # Eigenvalues of a correlation matrix below this mean that some features repeat others.
 RANK_TOLERANCE = 1e-12
-MAX_SWEEPS = 100_000
+# A sweep over the moments costs next to nothing, so each of ``max_iter`` allows for this many.
+SWEEPS_PER_ITERATION = 100
 HUBER_TOLERANCE = 1e-7
 
 # Gradient descent: width of the Huber and insensitive zones, and the share of each penalty that is absolute.
@@ -92,7 +93,7 @@ def solve(moments: Moments, spec: ModelSpec) -> Linear:
     products = moments.covariance if has_intercept else moments.covariance + np.outer(moments.mean, moments.mean)
     l1, l2 = penalties(spec, moments.n)
     gram, pull = products[:-1, :-1] + l2 * np.eye(len(products) - 1), products[:-1, -1]
-    weights = _coordinate_descent(gram, pull, l1) if l1 else shortest_solution(gram, pull)
+    weights = _coordinate_descent(gram, pull, l1, spec) if l1 else shortest_solution(gram, pull)
     return Linear(weights, float(moments.mean[-1] - moments.mean[:-1] @ weights) if has_intercept else 0.0)
 
 
@@ -110,15 +111,17 @@ def _shrink(values: np.ndarray, by: float) -> np.ndarray:
     return values - np.minimum(np.maximum(values, -by), by)
 
 
-def _coordinate_descent(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
+def _coordinate_descent(gram: np.ndarray, pull: np.ndarray, l1: float, spec: ModelSpec) -> np.ndarray:
     """Soft-thresholding with covariance updates (Friedman, Hastie and Tibshirani, 2010), run until nothing moves."""
     weights, scale = np.zeros(len(pull)), np.sqrt(np.diag(gram))
-    for _ in range(MAX_SWEEPS):
+    for _ in range(spec.params["max_iter"] * SWEEPS_PER_ITERATION):
         before = weights.copy()
         for j in np.flatnonzero(scale):
             weights[j] = _shrink(pull[j] - gram[j] @ weights + gram[j, j] * weights[j], l1) / gram[j, j]
         if np.abs((weights - before) * scale).max() <= 1e-12 * np.abs(weights * scale).max():
             break
+    else:
+        report_unconverged(spec)
     return weights
 
 
@@ -132,7 +135,7 @@ class HuberModel(LinearModel):
     predictor_type = Robust
 
 
-def fit_huber(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Robust:
+def fit_huber(spec: ModelSpec, moments: Moments) -> Learner[Robust]:
     """Minimise ``sum(s + s * H(residual / s)) + alpha * sum(w^2)`` over weights, intercept and scale ``s``.
 
     The problem is convex (Owen, 2007). Each pass is a least-squares fit in which rows beyond ``epsilon`` scales count
@@ -146,7 +149,7 @@ def fit_huber(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Robust:
     fit = Robust(start.weights, start.intercept, max(start.mean_squared_error(moments), least_scale**2) ** 0.5)
     best = fit
     for _ in range(params["max_iter"]):
-        gram, (inner, n_outer, outer) = blocks.total(partial(_huber_sums, fit, epsilon, origin), add_each)
+        gram, (inner, n_outer, outer) = yield Pass(partial(_huber_sums, fit, epsilon, origin), add_each)
         room = n - n_outer * epsilon**2
         objective = room * fit.scale + inner / fit.scale + 2 * epsilon * outer + alpha * fit.weights @ fit.weights
         progress = best.objective - objective
@@ -160,6 +163,8 @@ def fit_huber(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Robust:
         weights = shortest_solution(products[:-1, :-1] + alpha * scale * np.eye(len(products) - 1), products[:-1, -1])
         centre = origin + shift
         fit = Robust(weights, float(centre[-1] - centre[:-1] @ weights), float(scale))
+    else:
+        report_unconverged(spec)
     return best
 
 
@@ -171,7 +176,7 @@ def _huber_sums(fit: Robust, epsilon: float, origin: np.ndarray, block: Block) -
     return gram, np.array([np.square(size[~is_outer]).sum(), is_outer.sum(), size[is_outer].sum()])
 
 
-def fit_sgd(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Linear:
+def fit_sgd(spec: ModelSpec, moments: Moments) -> Learner[Linear]:
     """Stochastic gradient descent on standardised features, returned as weights for the unscaled ones.
 
     In each pass every block descends through its own rows from the same start, and the results are averaged (iterative
@@ -183,7 +188,7 @@ def fit_sgd(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Linear:
     lowest, stalls, all_stalls = np.inf, 0, 0
     for pass_no in range(params["max_iter"]):
         descend = partial(_descend, terms, moments, params, l1, l2, _step_size(params, pass_no, all_stalls), pass_no)
-        loss, moved = blocks.total(descend, add_each)
+        loss, moved = yield Pass(descend, add_each)
         objective = loss / moments.n + penalty(terms[:-1], l1, l2)
         stalled = objective > lowest - params["tol"]
         stalls, all_stalls = (stalls + 1) * stalled, all_stalls + stalled
@@ -192,6 +197,8 @@ def fit_sgd(blocks: Blocks, moments: Moments, spec: ModelSpec) -> Linear:
         if stalls == SGD_PATIENCE:
             break
         terms = moved / moments.n
+    else:
+        report_unconverged(spec)
     weights = best[:-1] / moments.feature_scale
     return Linear(weights, float(best[-1] - moments.mean[:-1] @ weights))
 

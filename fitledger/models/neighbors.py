@@ -2,8 +2,7 @@
 
 Feature space is cut into cells of about equally many training rows. Each row to be predicted first meets the training
 rows of its own cell, which bounds how far its neighbours can be, and then only the other cells within that distance.
-A small training set is instead indexed once and broadcast. Both ways give the same, exact result:
-the nearest rows by Minkowski distance, ties going to the lower key.
+The result is exact: the nearest rows by Minkowski distance, ties going to the lower key.
 """
 
 import math
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from fitledger import limits
 from fitledger.functions.numbers import all_finite
 from fitledger.models.base import RegressionModel
 from fitledger.models.blocks import Block, lists, matrix
 from fitledger.models.boxes import Box
-from fitledger.models.data import Columns, Dataset
+from fitledger.models.data import Columns
 from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys, spread
 from fitledger.operators.ranking import top_k
 from fitledger.session import materialize, ship_library
@@ -32,6 +30,8 @@ NEIGHBORS = "array<struct<distance double, neighbor_id bigint, target double>>"
 LEAF_ROWS = 128
 # Bounds both the broadcast map of cells and the sample it is drawn from. Cells that come out large are sharded.
 MAX_CELLS = 32_768
+MIN_CELLS = 16
+CELL_ROWS = 125_000
 SAMPLE_PER_CELL = 32
 # Distances are widened by this factor before they rule anything out, to allow for their last bits.
 MARGIN = 1 + 1e-12
@@ -130,27 +130,14 @@ def with_neighbors(
     It is null for rows with a feature that is not finite, and without training rows. With ``fold``, a column of both
     sides, neighbours come only from other folds, which cross-validates all folds in one join.
     """
-    spark, dataset = rows.sparkSession, Dataset(train, columns)
-    if not dataset.size:
+    if train.isEmpty():
         return rows.withColumn("neighbors", F.lit(None).cast(NEIGHBORS))
-    ship_library(spark)
+    ship_library(rows.sparkSession)
     own_fold = (F.col(fold) if fold else F.lit(None)).cast("int").alias("fold")
     located = [F.col(columns.key).cast("bigint").alias("id"), columns.vector().alias("x"), own_fold]
     candidates = train.select(*located, F.col(columns.target).cast("double").alias("y"))
-    is_usable = all_finite(columns.features)
-    if not dataset.is_small:
-        found = _join_by_cells(rows.where(is_usable).select(*located), candidates, search)
-        return rows.join(found.toDF(columns.key, "neighbors"), columns.key, "left").select(*rows.columns, "neighbors")
-
-    index = spark.sparkContext.broadcast(_index_of(candidates.toArrow(), search))
-
-    @F.arrow_udf(NEIGHBORS)
-    def look_up(vectors: pa.Array, folds: pa.Array) -> pa.Array:
-        return index.value.neighbor_lists(np.nan_to_num(matrix(vectors), posinf=0.0, neginf=0.0), folds)
-
-    # Marked as such only so that Catalyst neither repeats the search for a filter nor moves it ahead of the shuffle.
-    neighbors = look_up.asNondeterministic()(columns.vector(), own_fold)
-    return spread(rows).withColumn("neighbors", F.when(is_usable, neighbors))
+    found = _join_by_cells(rows.where(all_finite(columns.features)).select(*located), candidates, search)
+    return rows.join(found.toDF(columns.key, "neighbors"), columns.key, "left").select(*rows.columns, "neighbors")
 
 
 def _join_by_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
@@ -189,7 +176,7 @@ def _join_by_cells(asking: DataFrame, candidates: DataFrame, search: Search) ->
 def _plan_cells(candidates: DataFrame) -> Broadcast:
     """Cells from a sample of the training rows. A cell goes by the number of its first sample row."""
     spark, n_rows = candidates.sparkSession, candidates.count()
-    n_cells = min(max(4 * n_rows // limits.rows_per_task(spark), 2 * limits.cores(spark)), MAX_CELLS)
+    n_cells = min(max(n_rows // CELL_ROWS, MIN_CELLS), MAX_CELLS)
     picked = candidates.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < n_cells * SAMPLE_PER_CELL)
     sample = matrix(picked.select("id", "x").toArrow().sort_by("id")["x"].combine_chunks())
     cells = Box.around(sample, np.arange(len(sample)), SAMPLE_PER_CELL)
@@ -239,22 +226,6 @@ def vote(params: dict[str, Any]) -> Column:
     return F.try_divide(weighted, F.aggregate(voters, F.lit(0.0), lambda total, voter: total + weight(voter)))
 
 
-@dataclass(frozen=True)
-class Voters:
-    """``vote`` for an index inside a task."""
-
-    index: Index
-    weights: str
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        asking, near, distance = self.index.nearest(x)
-        weight = np.ones(len(near))
-        if self.weights == "distance":
-            has_twin = np.bincount(asking, distance == 0)[asking] > 0
-            weight = np.where(has_twin, distance == 0, 1 / np.where(has_twin, 1, distance))
-        return np.bincount(asking, weight * self.index.rows.y[near]) / np.bincount(asking, weight)
-
-
 class NeighborModel(RegressionModel):
     """The training rows are the model, and are its ``table``."""
 

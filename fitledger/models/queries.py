@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitledger.configs.presets import Configuration
 from fitledger.models import linear
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.data import Columns, Split, SplitRule, require_rows, split_table
+from fitledger.models.data import Columns, Split, SplitRule, require_rows, split_many_ways, split_table
 from fitledger.models.fitting import evaluate, fit, predictions
 from fitledger.models.moments import moments_by
 from fitledger.models.neighbors import Search, vote, with_neighbors
@@ -186,9 +186,8 @@ def fit_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [
         {"trial_no": n, "run_name": spec.run_name, "model_type": spec.model_type} for n, spec in enumerate(VARIANTS)
     ]
-    with _standard_split(spark, data_dir) as split:
-        require_rows(split.train.size)
-        scores = score_trials(split.train, split.test, dict(enumerate(map(Trial, VARIANTS))))
+    with split_many_ways(load(spark, data_dir, "tracts"), [SplitRule()]) as data:
+        scores = score_trials(data, dict(enumerate(map(Trial, VARIANTS))))
     named = scores.join(
         F.broadcast(local_frame(spark, names, "trial_no int, run_name string, model_type string")), "trial_no"
     )

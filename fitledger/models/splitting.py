@@ -1,11 +1,10 @@
 """Choosing the cut of a tree node from histograms of its rows.
 
-Features are reduced to quantile bins, so a node is described by the weight and weighted target of each bin of each
-feature. Those sums can be added across any number of tasks. Targets and weights are first moved onto a grid on which
-floating-point addition is exact, so a tree is the same to the last bit however its rows are ordered or partitioned.
+Features are reduced to bins, so a node is described by the weight and weighted target of each bin of each feature.
+These *amounts* are held as the limbs of ``ExactSums``, so a tree is the same to the last bit however its rows are
+ordered or partitioned.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,25 +12,25 @@ import numpy as np
 from fitledger.models.blocks import uniform
 
 N_BINS = 32
+# Random cuts divide a feature's range into even cells, so many to a bin. Every node shifts its bins by a random number of
+# cells, so a threshold can fall between any two.
+CELLS_PER_BIN = 2048
+N_CELLS = (N_BINS - 1) * CELLS_PER_BIN
 ALMOST_ZERO = 1e-100
 SPLIT = np.dtype(
-    [("gain", "f8"), ("feature", "i2"), ("cut", "u1"), ("value", "f8"), ("weights", "f8", 2), ("values", "f8", 2)]
+    [("gain", "f8"), ("feature", "i2"), ("cut", "u2"), ("value", "f8"), ("weights", "f8", 2), ("values", "f8", 2)]
 )
 
 
-def bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Per column the rising thresholds between its bins, padded with infinity: quantiles, or every gap if few exist."""
-    edges = np.full((sample.shape[1], N_BINS - 1), np.inf)
-    for column, values in enumerate(sample.T):
-        distinct, counts = np.unique(values, return_counts=True)
-        gaps = (distinct[:-1] + distinct[1:]) / 2
-        if len(distinct) > N_BINS:
-            # A very common value would take up many quantiles, so none counts for more than one bin's worth of rows.
-            while counts.max() > (most := max(counts.sum() // N_BINS, 1)):
-                counts = np.minimum(counts, most)
-            gaps = gaps[np.searchsorted(counts.cumsum(), np.arange(1, N_BINS) * counts.sum() / N_BINS)]
-        edges[column, : len(gaps)] = gaps
-    return edges
+def bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Thresholds between rising buckets of values, padded with infinity: quantiles, or every gap if few exist."""
+    gaps = highs[:-1] / 2 + lows[1:] / 2
+    if len(counts) > N_BINS:
+        # A very common value would take up many quantiles, so none counts for more than one bin's worth of rows.
+        while counts.max() > (most := max(counts.sum() // N_BINS, 1)):
+            counts = np.minimum(counts, most)
+        gaps = gaps[np.searchsorted(counts.cumsum(), np.arange(1, N_BINS) * counts.sum() / N_BINS)]
+    return np.append(gaps, np.full(N_BINS - 1 - len(gaps), np.inf))
 
 
 def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -41,10 +40,10 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return codes
 
 
-def snap(values: np.ndarray, largest_sum: float) -> np.ndarray:
-    """Move values to the finest grid on which sums of up to ``largest_sum`` are exact."""
-    grid = math.ldexp(1.0, math.frexp(largest_sum)[1] - 52)
-    return np.rint(values / grid) * grid
+def to_cells(x: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Where values lie between their feature's lowest and highest."""
+    low, high = ranges.T
+    return ((np.clip(x, low, high) - low) / np.where(low < high, high - low, 1) * N_CELLS).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -52,15 +51,18 @@ class Growth:
     """The rules by which trees grow. Node sizes are total weights, so a row drawn twice counts twice.
 
     A node tries ``n_tried`` of the features, drawn anew per node or once per tree. With the absolute-error criterion
-    ``target_edges`` divides the target into bins too, since medians cannot be had from plain sums.
+    ``target_edges`` divides the target into bins too, since medians cannot be had from plain sums. The first
+    ``weight_limbs`` amounts of a row make up its weight, and the others its weighted target.
     """
 
     n_features: int
     n_tried: int
     max_depth: int
     seed: int
-    min_split: int = 2
-    min_leaf: int = 1
+    min_split: float = 2
+    min_leaf: float = 1
+    target_limbs: int = 1
+    weight_limbs: int = 1
     random_cuts: bool = False
     features_per_tree: bool = False
     repeat_features: bool = False
@@ -68,7 +70,7 @@ class Growth:
     target_edges: np.ndarray | None = None
 
     @property
-    def least_weight(self) -> int:
+    def least_weight(self) -> float:
         return max(self.min_split, 2 * self.min_leaf)
 
     @property
@@ -81,7 +83,7 @@ class Growth:
 
     def nodes_within(self, n_bytes: int) -> int:
         """How many nodes' histograms fit into that much memory."""
-        return max(1, n_bytes // (N_BINS * 2 * self.n_tried * self.n_levels * 8))
+        return max(1, n_bytes // (N_BINS * (self.weight_limbs + self.target_limbs) * self.n_tried * self.n_levels * 8))
 
     def tried_features(self, frontier: np.ndarray) -> np.ndarray:
         every = np.arange(self.n_features)
@@ -91,24 +93,23 @@ class Growth:
         ranked = (draws * self.n_features).astype(np.intp) if self.repeat_features else np.argsort(draws, axis=1)
         return ranked[:, : self.n_tried]
 
-    def histogram(
-        self, frontier: np.ndarray, slot: np.ndarray, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray
-    ) -> np.ndarray:
-        """Weights and weighted targets, each indexed by tried feature, node, bin and target bin.
-
-        ``slot`` is each row's place in ``frontier``.
-        """
+    def histogram(self, frontier: np.ndarray, slot: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """The sum of each amount by tried feature, node, bin and target bin. ``slot`` is a row's place in ``frontier``."""
         if not self.tries_every_feature:
             row_starts = np.arange(0, codes.size, self.n_features)
             codes = codes.take(self.tried_features(frontier).T.take(slot, axis=1) + row_starts).T
+        if self.random_cuts:
+            codes = (codes + self._shifts(frontier).take(slot, axis=0)) // CELLS_PER_BIN
         cell, width = slot * (N_BINS * self.n_levels), len(frontier) * N_BINS * self.n_levels
         if self.n_levels > 1:
+            weight, weighted = self._joined(amounts)
             cell, codes = cell + np.searchsorted(self.target_edges, weighted / weight), codes * np.intp(N_BINS)
-        sums = np.empty((2, self.n_tried, width))
+        sums = np.empty((len(amounts), self.n_tried, width))
         for j, code in enumerate(codes.T):
             index = cell + code
-            sums[0, j], sums[1, j] = np.bincount(index, weight, width), np.bincount(index, weighted, width)
-        return sums.reshape(2, self.n_tried, len(frontier), N_BINS, self.n_levels)
+            for place, amount in enumerate(amounts):
+                sums[place, j] = np.bincount(index, amount, width)
+        return sums.reshape(-1, self.n_tried, len(frontier), N_BINS, self.n_levels)
 
     @np.errstate(divide="ignore", invalid="ignore")
     def best_splits(self, frontier: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -118,15 +119,15 @@ class Growth:
         """
         n_nodes, whole = len(frontier), sums[:, 0].sum(axis=2)
         splits = np.zeros(n_nodes, SPLIT)
-        splits["value"] = _centre(whole)
-        cells = np.flatnonzero(_over_levels(sums[0]) > 0)
+        splits["value"] = _centre(self._joined(whole))
+        cells = np.flatnonzero(_over_levels(self._joined(sums)[0]) > 0)
         if not len(cells):
             return splits
 
         # A column is the bins of one feature in one node. ``left`` becomes the sums at or below each cut.
         column, node_of = cells // N_BINS, np.tile(np.arange(n_nodes), self.n_tried)
         starts = np.flatnonzero(column[1:] > column[:-1]) + 1
-        left = sums.reshape(2, -1, self.n_levels).take(cells, axis=1)
+        left = sums.reshape(len(sums), -1, self.n_levels).take(cells, axis=1)
         if self.random_cuts:
             cuts, left = self._drawn_cuts(frontier, cells, np.append(0, starts), left)
             column = cuts // N_BINS
@@ -139,16 +140,27 @@ class Growth:
                 running.cumsum(axis=0, out=running)
 
         node = node_of.take(column)
-        gain = self._gains(left, whole.take(node, axis=1))
+        gain = self._gains(self._joined(left), self._joined(whole).take(node, axis=1))
         helped, best = _first_best(gain, node, n_nodes)
         sides = left.take(best, axis=1).repeat(2, axis=1)
         sides[:, 1::2] = whole.take(helped, axis=1) - sides[:, 1::2]
-        splits["gain"][helped], splits["cut"][helped] = gain.take(best), cuts.take(best) % N_BINS
-        splits["feature"][helped] = self.tried_features(frontier)[helped, column.take(best) // n_nodes]
+        sides, cut, tried = self._joined(sides), cuts.take(best) % N_BINS, column.take(best) // n_nodes
+        if self.random_cuts:
+            cut = (cut + 1) * CELLS_PER_BIN - 1 - self._shifts(frontier)[helped, tried]
+        splits["gain"][helped], splits["cut"][helped] = gain.take(best), cut
+        splits["feature"][helped] = self.tried_features(frontier)[helped, tried]
         splits["weights"][helped] = _over_levels(sides[0]).reshape(-1, 2)
         splits["values"][helped] = _centre(sides).reshape(-1, 2)
         return splits
 
+    def _joined(self, amounts: np.ndarray) -> np.ndarray:
+        """Weights and weighted targets, put together from their limbs."""
+        return amounts if len(amounts) == 2 else np.add.reduceat(amounts, [0, self.weight_limbs])
+
+    def _shifts(self, frontier: np.ndarray) -> np.ndarray:
+        draws = uniform(frontier["key"][:, None], self.seed + 2, np.arange(self.n_tried))
+        return (draws * CELLS_PER_BIN).astype(np.uint16)
+
     def _drawn_cuts(
         self, frontier: np.ndarray, cells: np.ndarray, starts: np.ndarray, sums: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, SplitRule, split_table
 from fitledger.models.fitting import MODEL_CLASSES, evaluate, fit
 from fitledger.operators.metrics import METRICS
-from fitledger.operators.profile import fingerprint
+from fitledger.operators.profile import content_hash
 from fitledger.sources import files
 from fitledger.sources.stored import Revisions
 
@@ -124,7 +124,7 @@ def fit_or_load(store: ModelStore, spec: ModelSpec, table: DataFrame, rule: Spli
 
     An entry that is half-written or unreadable is a miss, and is replaced.
     """
-    data_hash = fingerprint(rule.columns.usable(table)).first().fingerprint
+    data_hash = content_hash(rule.columns.usable(table))
     settings = {"model_type": spec.model_type, "params": spec.params, "split": vars(rule)}
     settings_hash = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:32]
     key = f"{spec.model_type}_{settings_hash}_{data_hash}"

@@ -1,6 +1,6 @@
 """Regression trees as flat arrays of nodes, grown a level at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple, Self
@@ -9,54 +9,82 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitledger import limits
 from fitledger.models.base import RegressionModel
-from fitledger.models.blocks import Block, Blocks, scramble
+from fitledger.models.blocks import Block, Learner, Pass, scramble
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.splitting import Growth, bin_edges, to_bins
-
-# A row moves ``jump`` nodes ahead, and one more if its bin is above ``cut``. A leaf has no jump and no bin above it.
-NODE = np.dtype([("feature", "<i2"), ("cut", "u1"), ("depth", "u1"), ("jump", "<i4"), ("value", "<f8")])
-NO_CUT = 255
-UNLIMITED_DEPTH = 255
+from fitledger.models.data import require_rows
+from fitledger.models.splitting import Growth, bin_edges, to_bins, to_cells
+from fitledger.models.summaries import Buckets
+
+# A row moves ``jump`` nodes ahead, and one more if its code is above ``cut``. A leaf has no jump and no code above it.
+NODE = np.dtype([("feature", "<i2"), ("cut", "<u2"), ("jump", "<i4"), ("value", "<f8")])
+NO_CUT = np.iinfo(np.uint16).max
+UNLIMITED_DEPTH = np.iinfo(np.int32).max
 # A node that may still be split. ``parent`` is a place among the open nodes one level up, and ``key`` is a hash of
 # the path to the node, which seeds its random choices.
 OPEN_NODE = np.dtype(
-    [*((name, "i8") for name in ("index", "root", "tree", "depth", "parent", "weight")), ("key", "u8")]
+    [*((name, "i8") for name in ("index", "root", "tree", "depth", "parent")), ("weight", "f8"), ("key", "u8")]
 )
 
-BIN_SAMPLE_ROWS = 20_000
-HISTOGRAM_BYTES_PER_PASS = 16 * 2**20
+BUCKETS_PER_COLUMN = 1024
+# Targets are kept to this share of the narrowest of their bins.
+TARGET_PRECISION = 2**-28
+HISTOGRAM_BYTES_PER_PASS = 8 * 2**20
 HISTOGRAM_BYTES_IN_CACHE = 2 * 2**20
 
-# Given all nodes and the open ones, yields the open ones in stretches, each with its histograms.
-Histograms = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
-# Given a block and a tree's number, each row's weight and weighted target in that tree.
-Weighting = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
+# Given a block and a tree's number, the amounts of each row in that tree.
+Weighting = Callable[[Block, int], np.ndarray]
 
 
-class Outline(NamedTuple):
-    """What a tree learner needs to know beforehand: the bins of features and target, and the target's range."""
+@dataclass(frozen=True, eq=False)
+class Outline:
+    """What a tree learner needs to know of all its rows beforehand: the bins and ranges of features and target."""
 
+    n_rows: int
     edges: np.ndarray
+    ranges: np.ndarray
     target_edges: np.ndarray
     low: float
     high: float
 
     @classmethod
-    def of(cls, blocks: Blocks) -> Self:
-        edges = bin_edges(blocks.sample(BIN_SAMPLE_ROWS, seed=0))
-        below, high = blocks.total(lambda block: np.array([-block.y.min(), block.y.max()]), np.maximum).tolist()
-        return cls(edges[:-1], edges[-1], -below, high)
+    def learn(cls) -> Learner[Self]:
+        buckets = yield Pass(_column_buckets, Buckets.merge)
+        require_rows(buckets is not None)
+        borders = np.flatnonzero(np.diff(buckets.group)) + 1
+        columns = list(zip(*(np.split(values, borders) for values in (buckets.low, buckets.high, buckets.size))))
+        edges = np.array([bin_edges(*column) for column in columns])
+        ranges = np.array([(lows[0], highs[-1]) for lows, highs, _ in columns])
+        return cls(int(columns[0][2].sum()), edges[:-1], ranges[:-1], edges[-1], *ranges[-1].tolist())
 
     @property
     def magnitude(self) -> float:
         return max(-self.low, self.high)
 
+    @property
+    def resolution(self) -> float:
+        """A difference between targets that is too small to matter. Neither outliers nor more rows make it larger."""
+        steps = np.diff(np.unique([0, self.low, self.high, *self.target_edges[np.isfinite(self.target_edges)]]))
+        return TARGET_PRECISION * (steps.min() if len(steps) else 1.0)
+
+    def binned(self, block: Block) -> Block:
+        return block._replace(x=to_bins(block.x, self.edges))
+
+    def in_cells(self, block: Block) -> Block:
+        return block._replace(x=to_cells(block.x, self.ranges))
+
+
+def _column_buckets(block: Block) -> Buckets:
+    columns = np.vstack([block.x.T, block.y])
+    return Buckets.of(np.arange(len(columns)).repeat(len(block.y)), columns.ravel(), len(columns), BUCKETS_PER_COLUMN)
+
 
 class Grown(NamedTuple):
-    """Nodes with the roots first, the loss reduction per root and feature, and the open nodes that were left alone."""
+    """Nodes with the roots first, the root of each, the loss reduction per root and feature, and the nodes left open."""
 
     nodes: np.ndarray
+    roots: np.ndarray
     gains: np.ndarray
     left_open: np.ndarray
 
@@ -67,18 +95,21 @@ def open_roots(trees: np.ndarray | Sequence[int], seed: int) -> np.ndarray:
     return roots
 
 
-def grow(roots: np.ndarray, growth: Growth, histograms: Histograms, leave_up_to: float = 0) -> Grown:
-    """Split the given open nodes and their descendants, except descendants that weigh ``leave_up_to`` or less."""
-    frontier = roots.copy()
-    frontier["index"] = frontier["root"] = np.arange(len(roots))
-    nodes = leaves(np.zeros(len(roots)), roots["depth"])
-    gains, left_open = np.zeros((len(roots), growth.n_features)), []
-    while len(frontier):
-        splits = np.concatenate([growth.best_splits(*stretch) for stretch in histograms(nodes, frontier)])
-        nodes["value"][frontier["index"]] = splits["value"]
+class _Growing:
+    """Trees whose ``frontier`` waits to be split. Descendants that weigh ``leave_up_to`` or less are left open."""
+
+    def __init__(self, roots: np.ndarray, growth: Growth, leave_up_to: float = 0):
+        self.growth, self.leave_up_to, self.frontier = growth, leave_up_to, roots.copy()
+        self.frontier["index"] = self.frontier["root"] = np.arange(len(roots))
+        self.nodes, self._roots = leaves(np.zeros(len(roots))), [self.frontier["root"]]
+        self._gains, self._left_open = np.zeros((len(roots), growth.n_features)), []
+
+    def split(self, splits: np.ndarray) -> None:
+        nodes = self.nodes
+        nodes["value"][self.frontier["index"]] = splits["value"]
         helps = np.flatnonzero(splits["gain"] > 0)
-        parents, splits = frontier.take(helps), splits.take(helps)
-        np.add.at(gains, (parents["root"], splits["feature"]), splits["gain"])
+        parents, splits = self.frontier.take(helps), splits.take(helps)
+        np.add.at(self._gains, (parents["root"], splits["feature"]), splits["gain"])
 
         children = parents.repeat(2)
         children["index"] = len(nodes) + np.arange(len(children))
@@ -88,104 +119,113 @@ def grow(roots: np.ndarray, growth: Growth, histograms: Histograms, leave_up_to:
         at = parents["index"]
         nodes["feature"][at], nodes["cut"][at] = splits["feature"], splits["cut"]
         nodes["jump"][at] = children["index"][::2] - at
-        nodes = join_nodes([nodes, leaves(splits["values"].ravel(), children["depth"])])
+        self.nodes = join_records([nodes, leaves(splits["values"].ravel())])
+        self._roots.append(children["root"])
 
         weight = children["weight"]
-        may_split = (children["depth"] < growth.max_depth) & (weight >= growth.least_weight)
-        left_open.append(children.compress(may_split & (weight <= leave_up_to)))
-        frontier = children.compress(may_split & (weight > leave_up_to))
-    # Only a root can be without rows, when a resample of very few rows comes out empty.
-    nodes["value"] = np.nan_to_num(nodes["value"])
-    return Grown(nodes, gains, np.concatenate(left_open))
+        may_split = (children["depth"] < self.growth.max_depth) & (weight >= self.growth.least_weight)
+        self._left_open.append(children.compress(may_split & (weight <= self.leave_up_to)))
+        self.frontier = children.compress(may_split & (weight > self.leave_up_to))
 
+    @property
+    def n_bytes(self) -> int:
+        return self.nodes.nbytes + self.frontier.nbytes + sum(level.nbytes for level in self._left_open)
 
-def leaves(values: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+    def result(self) -> Grown:
+        # Only a root can be without rows, when a resample of very few rows comes out empty.
+        self.nodes["value"][np.isnan(self.nodes["value"])] = 0
+        return Grown(self.nodes, np.concatenate(self._roots), self._gains, join_records(self._left_open))
+
+
+def leaves(values: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(values), NODE)
-    nodes["cut"], nodes["depth"], nodes["value"] = NO_CUT, depth, values
+    nodes["cut"], nodes["value"] = NO_CUT, values
     return nodes
 
 
-def join_nodes(parts: list[np.ndarray]) -> np.ndarray:
-    """Concatenate node arrays as raw bytes, which is many times faster than numpy's field-by-field copy."""
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
+def join_records(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate structured arrays as raw bytes, which is many times faster than numpy's field-by-field copy."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
-def descend(nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | int, steps: int = UNLIMITED_DEPTH) -> np.ndarray:
-    """The node that each row of binned features reaches from ``start``: a leaf, unless it runs out of steps."""
+def descend(
+    nodes: np.ndarray, codes: np.ndarray, start: np.ndarray | int, steps: np.ndarray | int = UNLIMITED_DEPTH
+) -> np.ndarray:
+    """The node that each row of coded features reaches from ``start``: a leaf, unless it runs out of steps."""
     at, row_starts = np.zeros(len(codes), np.intp) + start, np.arange(0, codes.size, codes.shape[1])
-    for _ in range(steps):
+    for step in range(np.max(steps, initial=0)):
         here = nodes.take(at)
         move = here["jump"] + (codes.take(row_starts + here["feature"]) > here["cut"])
+        if np.ndim(steps):
+            move *= step < steps
         if not move.any():
             break
         at += move
     return at
 
 
-def across_blocks(blocks: Blocks, growth: Growth, weigh: Weighting) -> Histograms:
-    """Histograms over binned blocks: one pass for as many open nodes, of all trees together, as fit into its budget.
+def grow_across_blocks(
+    roots: np.ndarray, growth: Growth, weigh: Weighting, room: int, leave_up_to: float = 0
+) -> Learner[Grown]:
+    """Grow trees from histograms of coded blocks, with one pass for as many open nodes as fit into its budget.
 
-    While a whole level fits, only the lighter of two siblings is counted; the other is what remains of their parent.
+    The nodes travel with every pass, so growth is refused as soon as they take more than ``room`` bytes. While a whole
+    level fits into a pass, only the lighter of two siblings is counted; the other is what remains of their parent.
     """
-    step, above = growth.nodes_within(HISTOGRAM_BYTES_PER_PASS), None
-
-    def counted(nodes: np.ndarray, stretch: np.ndarray) -> np.ndarray:
-        return blocks.total(partial(_block_histogram, growth, weigh, nodes, stretch))
-
-    def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        nonlocal above
-        if len(frontier) > step or not growth.tries_every_feature:
-            above = None
-            yield from ((part, counted(nodes, part)) for part in np.split(frontier, range(step, len(frontier), step)))
-            return
-        left = np.flatnonzero((np.diff(frontier["parent"]) == 0) & (above is not None))
-        is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
-        heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
-        direct = np.delete(np.arange(len(frontier)), heavier)
-        sums = counted(nodes, frontier[direct]).take(np.searchsorted(direct, range(len(frontier))), axis=2, mode="clip")
-        if len(heavier):
-            sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
-        above = sums.copy()
-        yield frontier, sums
-
-    return histograms
-
-
-def _block_histogram(
-    growth: Growth, weigh: Weighting, nodes: np.ndarray, frontier: np.ndarray, block: Block
-) -> np.ndarray:
-    parts = []
+    trees, step, above = _Growing(roots, growth, leave_up_to), growth.nodes_within(HISTOGRAM_BYTES_PER_PASS), None
+
+    def counted(stretch: np.ndarray) -> Pass:
+        return Pass(partial(_block_histogram, growth, weigh, trees.nodes.tobytes(), stretch.tobytes()))
+
+    while len(frontier := trees.frontier):
+        if len(frontier) > step or not growth.tries_every_feature or growth.random_cuts:
+            above, splits = None, []
+            for stretch in np.split(frontier, range(step, len(frontier), step)):
+                splits.append(growth.best_splits(stretch, (yield counted(stretch))))
+            trees.split(join_records(splits))
+        else:
+            left = np.flatnonzero((frontier["parent"][1:] == frontier["parent"][:-1]) & (above is not None))
+            is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
+            heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
+            is_counted = np.bincount(heavier, minlength=len(frontier)) == 0
+            sums = (yield counted(frontier.compress(is_counted))).take(is_counted.cumsum() - 1, axis=2)
+            if len(heavier):
+                sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
+            trees.split(growth.best_splits(frontier, above := sums))
+        limits.check_model_size(trees.n_bytes, room)
+    return trees.result()
+
+
+def _block_histogram(growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Block) -> np.ndarray:
+    nodes, frontier, parts = np.frombuffer(node_bytes, NODE), np.frombuffer(open_bytes, OPEN_NODE), []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
-        weight, weighted = weigh(block, int(own["tree"][0]))
-        slot = _slots(own, descend(nodes, block.x, own["root"][0], own["depth"][0]))
-        columns = slot, block.x, weight, weighted
-        if len(inside := np.flatnonzero((slot >= 0) & (weight > 0))) < len(slot):
-            columns = (values.take(inside, axis=0) for values in columns)
-        parts.append(growth.histogram(own, *columns))
+        amounts = weigh(block, int(own["tree"][0]))
+        slot, codes = _slots(own, descend(nodes, block.x, own["root"][0], own["depth"][0])), block.x
+        if len(inside := np.flatnonzero((slot >= 0) & amounts[: growth.weight_limbs].any(axis=0))) < len(slot):
+            slot, codes, amounts = slot.take(inside), codes.take(inside, axis=0), amounts.take(inside, axis=1)
+        parts.append(growth.histogram(own, slot, codes, amounts))
     return np.concatenate(parts, axis=2)
 
 
-def within_task(
-    growth: Growth, codes: np.ndarray, weight: np.ndarray, weighted: np.ndarray, root: np.ndarray | int = 0
-) -> Histograms:
-    """Histograms of rows held by a single task, which start at ``root`` and keep their place from level to level."""
-    at, step = np.zeros(len(codes), np.intp) + root, growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
-
-    def histograms(nodes: np.ndarray, frontier: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        nonlocal at, codes, weight, weighted
-        at = descend(nodes, codes, at, steps=1)
-        slot, firsts = _slots(frontier, at), range(0, len(frontier), step)
+def grow_within_task(roots: np.ndarray, growth: Growth, at: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> Grown:
+    """Finish open nodes whose rows one task holds. Rows start ``at`` their root and keep their place between levels."""
+    trees, step = _Growing(roots, growth), growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
+    while len(frontier := trees.frontier):
+        at = descend(trees.nodes, codes, at, steps=1)
+        slot, firsts, splits = _slots(frontier, at), range(0, len(frontier), step), []
         # Rows are ordered by the stretch that their node is in. Number 0 holds those in finished leaves, which go.
         stretch_no = slot // step + 1
         sizes = np.bincount(stretch_no, minlength=len(firsts) + 1)
         if sizes[0] or len(firsts) > 1:
             order = np.argsort(stretch_no.astype(np.min_scalar_type(len(sizes))), kind="stable")[sizes[0] :]
-            slot, at, codes, weight, weighted = (v.take(order, axis=0) for v in (slot, at, codes, weight, weighted))
+            slot, at, codes = (values.take(order, axis=0) for values in (slot, at, codes))
+            amounts = amounts.take(order, axis=1)
         for first, size, end in zip(firsts, sizes[1:], sizes[1:].cumsum()):
             stretch, own = frontier[first : first + step], slice(end - size, end)
-            yield stretch, growth.histogram(stretch, slot[own] - first, codes[own], weight[own], weighted[own])
-
-    return histograms
+            sums = growth.histogram(stretch, slot[own] - first, codes[own], amounts[:, own])
+            splits.append(growth.best_splits(stretch, sums))
+        trees.split(join_records(splits))
+    return trees.result()
 
 
 def _slots(frontier: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -198,7 +238,10 @@ def _slots(frontier: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees in one array of nodes, combined by 'mean', by 'sum' onto ``base``, or by weighted 'median'."""
+    """Trees in one array of nodes, combined by 'mean', by 'sum' onto ``base``, or by weighted 'median'.
+
+    ``edges`` holds each feature's thresholds between bins or, with ``random_cuts``, its range.
+    """
 
     edges: np.ndarray
     nodes: np.ndarray
@@ -210,16 +253,21 @@ class Ensemble:
     low: float = -np.inf
     high: float = np.inf
     max_depth: int = UNLIMITED_DEPTH
+    random_cuts: bool = False
 
     @classmethod
     def of(cls, edges: np.ndarray, trees: list[Grown], weights: list[float], combine: str, **more: float) -> Self:
         starts = np.cumsum([0] + [len(tree.nodes) for tree in trees])
         roots = np.concatenate([start + np.arange(len(tree.gains)) for start, tree in zip(starts, trees)])
         gains = np.concatenate([tree.gains for tree in trees])
-        return cls(edges, join_nodes([tree.nodes for tree in trees]), roots, np.array(weights), gains, combine, **more)
+        nodes = join_records([tree.nodes for tree in trees])
+        return cls(edges, nodes, roots, np.array(weights), gains, combine, **more)
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        return (to_cells if self.random_cuts else to_bins)(x, self.edges)
 
     def leaf_ids(self, x: np.ndarray) -> np.ndarray:
-        codes = to_bins(x, self.edges)
+        codes = self.codes(x)
         return np.array([descend(self.nodes, codes, root, self.max_depth) for root in self.roots]).T
 
     def outputs(self, x: np.ndarray) -> np.ndarray:
@@ -271,10 +319,15 @@ class TreeModel(RegressionModel):
         return reduced
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree's loss reduction, averaged over the trees that split at all."""
+        """Each feature's share of the loss reduction, adding up to 1 unless no tree splits.
+
+        Trees that are summed pool their reductions. Otherwise the trees' shares are averaged, each by its weight.
+        """
         gains = self._gains()
-        gains = gains[gains.sum(axis=1) > 0]
-        shares = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
+        if self.predictor.combine != "sum":
+            per_tree = gains.sum(axis=1)
+            gains = gains * (self.predictor.weights / np.where(per_tree > 0, per_tree, 1))[:, None]
+        shares = gains.sum(axis=0) / (gains.sum() or 1)
         return dict(zip(self.columns.features, shares.tolist()))
 
     def _remote_predictor(self) -> Callable[[], Ensemble]:

@@ -87,6 +87,11 @@ def fingerprint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def content_hash(rows: DataFrame) -> str:
+    """The ``fingerprint`` of a whole table."""
+    return fingerprint(rows).first().fingerprint
+
+
 def _hashable(field: StructField) -> Column:
     if isinstance(field.dataType, AtomicType):
         return F.col(field.name)

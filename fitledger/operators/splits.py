@@ -3,7 +3,9 @@
 ``randomSplit`` changes with the partitioning of its input. Everything here depends only on the rows' keys and the seed.
 """
 
+from collections.abc import Iterable
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,14 @@ def hash_split(
 
     A row's side follows from the MD5 of ``<key>:<seed>`` alone, so rows added later never move an existing one.
     """
+    return rows.withColumn(name, side_name(in_hashed_test(key, test_share, seed)))
+
+
+def in_hashed_test(key: str, test_share: float, seed: int) -> Column:
+    """Whether a row is a test row of ``hash_split``."""
     _check_range("The test share", test_share, TEST_SHARE_RANGE)
     per_mille = F.conv(F.substring(_digest(key, seed), 1, 8), 16, 10).cast("bigint") % 1000
-    return rows.withColumn(name, _side(per_mille < round(test_share * 1000)))
+    return per_mille < round(test_share * 1000)
 
 
 def exact_split(
@@ -40,13 +47,20 @@ def exact_split(
 
     Only the keys are sorted, to find the last test row; the rows themselves are compared with it where they lie.
     """
+    return rows.withColumn(name, side_name(in_exact_test(rows, key, test_share, seed, shuffle)))
+
+
+def in_exact_test(
+    rows: DataFrame, key: str, test_share: float, seed: int = DEFAULT_SEED, shuffle: bool = True
+) -> Column:
+    """Whether a row is a test row of ``exact_split``."""
     _check_range("The test share", test_share, TEST_SHARE_RANGE)
     draw = (F.xxhash64(F.lit(seed), key) if shuffle else F.lit(0)).alias("draw")
     numbered = number_rows(rows.select(draw, key), [], [F.desc("draw"), F.desc(key)], totals={"_n": (F.sum, F.lit(1))})
     # Decimal arithmetic, because 15 * 0.2 is slightly above 3 in floating point.
     border = numbered.where(F.col("row_no") == F.ceil(F.col("_n") * F.lit(Decimal(str(test_share))))).collect()
     last_draw, last_key = border[0][:2] if border else (None, None)
-    return rows.withColumn(name, _side((draw > last_draw) | ((draw == last_draw) & (F.col(key) >= last_key))))
+    return (draw > last_draw) | ((draw == last_draw) & (F.col(key) >= last_key))
 
 
 def contiguous_folds(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
@@ -61,10 +75,26 @@ def contiguous_folds(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
     return numbered.select(*rows.columns, "row_no", fold.cast("int").alias("fold"))
 
 
+def fold_ranges(rows: DataFrame, key: str, fold_counts: Iterable[int]) -> dict[int, list[tuple[int, int]]]:
+    """For each number of folds the first and last key of each of ``contiguous_folds`` that has rows, from one sort."""
+    numbered, spans = number_rows(rows.select(key), [], [key]), {}
+    n_rows = numbered.count()
+    for n_folds in fold_counts:
+        check_folds(n_folds)
+        ends = [fold * (n_rows // n_folds) + min(fold, n_rows % n_folds) for fold in range(min(n_folds, n_rows) + 1)]
+        spans[n_folds] = [(before + 1, last) for before, last in pairwise(ends)]
+    wanted = F.col("row_no").isin({row_no for folds in spans.values() for span in folds for row_no in span})
+    keys = dict(numbered.where(wanted).select("row_no", key).collect())
+    return {n_folds: [(keys[first], keys[last]) for first, last in folds] for n_folds, folds in spans.items()}
+
+
+def fold_of(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    return sum(((F.col(key) >= first).cast("int") for first, _ in ranges), F.lit(-1))
+
+
 def with_fold(rows: DataFrame, key: str, n_folds: int = 5) -> DataFrame:
     """Add only the ``fold`` of ``contiguous_folds``, from the first key of each, without moving any rows."""
-    starts = contiguous_folds(rows.select(key), key, n_folds).groupBy("fold").agg(F.min(key)).collect()
-    return rows.withColumn("fold", sum(((F.col(key) >= start).cast("int") for _, start in starts), F.lit(-1)))
+    return rows.withColumn("fold", fold_of(key, fold_ranges(rows, key, [n_folds])[n_folds]))
 
 
 def check_folds(n_folds: int) -> None:
@@ -75,7 +105,7 @@ def _digest(key: str, seed: int) -> Column:
     return F.md5(F.concat(F.col(key).cast("string"), F.lit(f":{seed}")))
 
 
-def _side(is_test: Column) -> Column:
+def side_name(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
 
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -14,7 +15,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fitledger import limits
+from fitledger.models.base import RegressionModel
 from fitledger.models.blocks import Block
+from fitledger.models.catalog import ModelSpec
+from fitledger.models.data import Columns, Dataset
+from fitledger.models.fitting import fit
 from fitledger.session import local_frame
 from fitledger.sources.schemas import FEATURES, SCHEMAS, TARGET
 
@@ -100,6 +105,52 @@ def split_in_memory(data_dir: str, features: Sequence[str] = FEATURES, target: s
     return rows.take(~is_test), rows.take(is_test)
 
 
+def dataset_of(spark: SparkSession, rows: Block) -> Dataset:
+    features = {f"x{place}": values for place, values in enumerate(rows.x.T)}
+    table = pa.table({"id": rows.ids, **features, "y": rows.y})
+    return Dataset(spark.createDataFrame(table), Columns("id", tuple(features), "y"))
+
+
+def fit_all(spark: SparkSession, specs: Sequence[ModelSpec], rows: Block) -> dict[ModelSpec, RegressionModel]:
+    with dataset_of(spark, rows) as train:
+        return {spec: fit(spec, train, specs) for spec in specs}
+
+
+def predict(spark: SparkSession, model: RegressionModel, x: np.ndarray) -> np.ndarray:
+    """The predictions of a model from ``fit_all``, in the order of the rows."""
+    rows = dataset_of(spark, Block(np.arange(len(x)), x, np.zeros(len(x)))).rows.coalesce(1)
+    return model.transform(rows).toArrow().sort_by("id")["predicted"].to_numpy()
+
+
+def exhaustive_tree(x, y, depth, loss=lambda y: y.var() * len(y), centre=np.mean, min_split=2, min_leaf=1, asked=None):
+    """What a tree that tries every threshold of every feature predicts for the rows ``asked``, by default its own."""
+    asked = x if asked is None else asked
+    cuts = [(j, (low + high) / 2) for j in range(x.shape[1]) for low, high in pairwise(np.unique(x[:, j]))]
+    cuts = [(j, cut) for j, cut in cuts if min_leaf <= (x[:, j] <= cut).sum() <= len(y) - min_leaf]
+    predicted = np.full(len(asked), centre(y))
+    if depth and cuts and len(y) >= min_split:
+        j, cut = min(cuts, key=lambda at: loss(y[x[:, at[0]] <= at[1]]) + loss(y[x[:, at[0]] > at[1]]))
+        for side in (np.less_equal, np.greater):
+            own, goes = side(x[:, j], cut), side(asked[:, j], cut)
+            predicted[goes] = exhaustive_tree(x[own], y[own], depth - 1, loss, centre, min_split, min_leaf, asked[goes])
+    return predicted
+
+
+def nearest_mean(train: Block, x: np.ndarray, k: int, weights: str) -> np.ndarray:
+    """Nearest-neighbour regression by comparing every row with every other."""
+    distances = np.linalg.norm(x[:, None] - train.x, axis=2)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
+    near = np.take_along_axis(distances, nearest, axis=1)
+    votes = np.where(near[:, :1] == 0, near == 0, 1 / np.maximum(near, 1e-300)) if weights == "distance" else near * 0 + 1
+    return (votes * train.y[nearest]).sum(axis=1) / votes.sum(axis=1)
+
+
+def in_folds(rows: Block, n_folds: int) -> list[tuple[Block, Block]]:
+    """The other rows and the held-out rows of each consecutive fold."""
+    folds = np.array_split(np.arange(len(rows.y)), n_folds)
+    return [(rows.take(np.delete(np.arange(len(rows.y)), fold)), rows.take(fold)) for fold in folds]
+
+
 def r2(actual: np.ndarray, predicted: np.ndarray) -> float:
     return 1 - np.square(actual - predicted).mean() / np.var(actual)
 

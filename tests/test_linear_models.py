@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from fitledger.models import queries
+from fitledger.models.base import ConvergenceWarning
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset
-from fitledger.models.fitting import fit, fit_in_task
+from fitledger.models.fitting import fit
 from fitledger.sources.schemas import FEATURES, VALUES
-from tests.support import apply_terms, by_key, r2, ridge_terms, split_in_memory
+from tests.support import apply_terms, by_key, fit_all, r2, ridge_terms, split_in_memory
 
 TERMS = (*FEATURES, "intercept")
 
@@ -47,11 +48,12 @@ def test_ridge(spark, medium_dir):
         assert terms_of(row for row in rows if row.alpha == alpha) == pytest.approx(ridge_terms(train, alpha), abs=1e-9)
 
 
-def test_without_intercept(medium_dir):
+def test_without_intercept(spark, medium_dir):
     train = split_in_memory(medium_dir)[0]
-    line = fit_in_task(ModelSpec.of("linear_regression", fit_intercept=False), train)
-    assert line.intercept == 0 and line.weights == pytest.approx(np.linalg.lstsq(train.x, train.y)[0])
-    assert fit_in_task(ModelSpec.of("huber", fit_intercept=False), train).intercept == 0
+    specs = [ModelSpec.of(model_type, fit_intercept=False) for model_type in ("linear_regression", "huber")]
+    line, robust = (model.predictor for model in fit_all(spark, specs, train).values())
+    assert line.intercept == robust.intercept == 0
+    assert line.weights == pytest.approx(np.linalg.lstsq(train.x, train.y)[0])
 
 
 def test_chosen_columns(spark, medium_dir):
@@ -119,14 +121,22 @@ def test_gradient_descent_comes_close_to_the_minimum(spark, small_dir, medium_di
         assert rows[0].objective == pytest.approx(found) and found < 1.01 * best
 
 
-@pytest.mark.parametrize("loss", ["squared_error", "huber", "epsilon_insensitive"])
-@pytest.mark.parametrize(
-    ("penalty", "schedule"), [("l2", "constant"), ("l1", "optimal"), ("elasticnet", "adaptive"), (None, "invscaling")]
-)
-def test_gradient_descent_options(medium_dir, loss, penalty, schedule):
+def test_gradient_descent_options(spark, medium_dir):
     train, test = split_in_memory(medium_dir)
-    line = fit_in_task(ModelSpec.of("sgd", loss=loss, penalty=penalty, learning_rate=schedule), train)
-    assert r2(test.y, line.predict(test.x)) > 0.65
+    schedules = {"l2": "constant", "l1": "optimal", "elasticnet": "adaptive", None: "invscaling"}
+    specs = [
+        ModelSpec.of("sgd", loss=loss, penalty=penalty, learning_rate=schedule)
+        for loss in ("squared_error", "huber", "epsilon_insensitive")
+        for penalty, schedule in schedules.items()
+    ]
+    for spec, model in fit_all(spark, specs, train).items():
+        assert r2(test.y, model.predictor.predict(test.x)) > 0.65, spec.run_name
+
+
+@pytest.mark.parametrize(("model_type", "limit"), [("huber", "max_iter"), ("sgd", "max_iter"), ("svr", "max_passes")])
+def test_solvers_say_when_they_run_out_of_passes(spark, small_dir, model_type, limit):
+    with pytest.warns(ConvergenceWarning, match=f"within {limit}=2"):
+        fit_all(spark, [ModelSpec.of(model_type, **{limit: 2})], split_in_memory(small_dir)[0])
 
 
 def exact_svr(kernel, y, cost, epsilon):
@@ -159,11 +169,12 @@ def test_radial_svr_is_close_to_the_exact_model(spark, medium_dir):
 
 
 @pytest.mark.parametrize(("name", "degree"), [("linear", 1), ("poly", 3)])
-def test_dot_product_kernels_are_close_to_the_exact_model(name, degree):
+def test_dot_product_kernels_are_close_to_the_exact_model(spark, name, degree):
     draw = np.random.default_rng(0)
     x = draw.normal(size=(400, 4))
     y = x[:, 0] ** 3 - x[:, 1] + 0.3 * draw.normal(size=400)
     kernel = (x @ x.T / (4 if name == "poly" else 1)) ** degree
     beta, intercept = exact_svr(kernel, y, 2.0, 0.1)
-    machine = fit_in_task(ModelSpec.of("svr", kernel=name, C=2.0, gamma="auto"), Block(np.arange(400), x, y))
+    spec = ModelSpec.of("svr", kernel=name, C=2.0, gamma="auto")
+    machine = fit_all(spark, [spec], Block(np.arange(400), x, y))[spec].predictor
     assert np.sqrt(np.square(machine.predict(x) - kernel @ beta - intercept).mean()) < 0.03 * y.std()

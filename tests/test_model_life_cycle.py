@@ -11,13 +11,12 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from fitledger import limits
 from fitledger.models import queries, store
 from fitledger.models.base import SignatureError
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import CATALOG, ModelSpec, catalog_frame
-from fitledger.models.data import Columns, Dataset, SplitRule, split_table
-from fitledger.models.fitting import Regressor, evaluate, fit, fit_in_task
+from fitledger.models.data import Columns, Dataset, SplitRule, split_many_ways, split_table
+from fitledger.models.fitting import Regressor, evaluate, fit
 from fitledger.models.store import ModelStore, fit_or_load
 from fitledger.models.tuning import Trial, cross_validate, grid, score_trials
 from fitledger.models.verification import check_store
@@ -25,7 +24,18 @@ from fitledger.operators.profile import DataQualityError
 from fitledger.operators.scaling import Standardizer
 from fitledger.session import side_by_side
 from fitledger.sources.schemas import load
-from tests.support import as_if_large, by_key, r2, split_in_memory
+from tests.support import (
+    as_if_large,
+    by_key,
+    dataset_of,
+    exhaustive_tree,
+    fit_all,
+    in_folds,
+    nearest_mean,
+    predict,
+    r2,
+    ridge_terms,
+)
 
 RIDGE = ModelSpec.of("ridge")
 
@@ -64,12 +74,12 @@ def test_unknown_models_parameters_and_words_are_rejected(model_type, params):
         ModelSpec.of(model_type, **params)
 
 
-@pytest.mark.parametrize("model_type", CATALOG)
 @pytest.mark.parametrize(("n_rows", "varies", "target"), [(1, 1, 21.3), (40, 1, 21.3), (40, 1, 0.0), (400, 0, -7.7)])
-def test_a_constant_target_is_predicted(model_type, n_rows, varies, target):
+def test_every_model_predicts_a_constant_target(spark, n_rows, varies, target):
     x = np.random.default_rng(1).random((n_rows, 3)) * varies
-    model = fit_in_task(quick(model_type), Block(np.arange(n_rows), x, np.full(n_rows, target)))
-    assert list(model.predict(np.ones((2, 3)))) == [target, target]
+    models = fit_all(spark, list(map(quick, CATALOG)), Block(np.arange(n_rows), x, np.full(n_rows, target)))
+    found = side_by_side(spark, lambda model: list(predict(spark, model, np.ones((2, 3)))), models.values())
+    assert dict(zip(CATALOG, found)) == dict.fromkeys(CATALOG, [target, target])
 
 
 @pytest.mark.parametrize("model_type", CATALOG)
@@ -153,36 +163,57 @@ def test_the_cache_hits_only_for_the_same_settings_and_content(spark, tracts, tm
     assert description["inputs"]["rm"] == description["outputs"]["predicted"] == "double"
 
 
-def fold_scores_one_by_one(train, specs, n_folds):
-    scores = {}
-    for fold, held_out in enumerate(np.array_split(np.arange(len(train.y)), n_folds)):
-        rest = train.take(np.setdiff1d(np.arange(len(train.y)), held_out))
-        for number, spec in enumerate(specs):
-            scores[number, fold] = r2(train.y[held_out], fit_in_task(spec, rest).predict(train.x[held_out]))
-    return scores
-
-
-@pytest.mark.parametrize(("rows_per_task", "cores"), [(100_000, 2), (100_000, 8), (150, 2)])
-def test_shared_work_gives_the_scores_of_separate_fits(spark, tracts, small_dir, monkeypatch, rows_per_task, cores):
-    """With few cores each fit gets a task, with many each tree does, and with many rows the rows are partitioned."""
-    monkeypatch.setattr(limits, "cores", lambda _: cores)
+def by_brute_force(spec, train, x):
+    params = spec.params
+    if spec.model_type == "random_forest":
+        return exhaustive_tree(train.x, train.y, params["max_depth"], asked=x)
+    if spec.model_type == "knn":
+        return nearest_mean(train, x, params["n_neighbors"], params["weights"])
+    if spec.model_type == "ridge":
+        return np.column_stack([x, np.ones(len(x))]) @ ridge_terms(train, params["alpha"])
+    fitted, n_train = np.full(len(train.y) + len(x), train.y.mean()), len(train.y)
+    for _ in range(params["n_estimators"]):
+        fitted += 0.1 * exhaustive_tree(train.x, train.y - fitted[:n_train], 2, asked=np.vstack([train.x, x]))
+    return fitted[n_train:]
+
+
+@pytest.mark.parametrize("rows_per_task", [100_000, 150])
+def test_shared_work_gives_the_scores_of_brute_force(spark, rows_per_task):
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 5, (601, 3)).astype(float)
+    rows = Block(3 * np.arange(601), x, x[:, 0] * (x[:, 1] > 1) + x[:, 2] + draw.random(601))
     specs = [
-        *grid("random_forest", {"n_estimators": (2, 4), "max_depth": (2, 6)}),
+        *grid("random_forest", {"n_estimators": (2, 4), "max_depth": (1, 2, 3), "bootstrap": (False,)}),
         *grid("gradient_boosting", {"n_estimators": (1, 2), "max_depth": (2,)}),
-        *grid("knn", {"n_neighbors": (2, 5), "weights": ("uniform", "distance")}),
-        *grid("lasso", {"alpha": (0.1, 1.0)}),
+        *grid("knn", {"n_neighbors": (2, 9), "weights": ("uniform", "distance")}),
+        *grid("ridge", {"alpha": (0.1, 100.0)}),
     ]
-    with as_if_large(spark, rows_per_task), split_table(tracts) as sides:
-        found = by_key(cross_validate(sides.train, specs, 3), "trial_no", "fold")
-    expected = fold_scores_one_by_one(split_in_memory(small_dir)[0], specs, 3)
+    with as_if_large(spark, rows_per_task), dataset_of(spark, rows) as train:
+        found = by_key(cross_validate(train, specs, 3), "trial_no", "fold")
+    expected = {
+        (number, fold): r2(held_out.y, by_brute_force(spec, rest, held_out.x))
+        for fold, (rest, held_out) in enumerate(in_folds(rows, 3))
+        for number, spec in enumerate(specs)
+    }
     assert {key: row["r2_score"] for key, row in found.items()} == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize("cores", [2, 8])
-def test_a_failed_trial_does_not_stop_the_others(split, monkeypatch, cores):
-    monkeypatch.setattr(limits, "cores", lambda _: cores)
+def test_a_kept_model_earns_the_score_of_its_trial(tracts):
+    rules, kept = [SplitRule(), SplitRule(test_share=0.4, shuffle=False)], {}
+    specs = grid("random_forest", {"n_estimators": (2, 5), "max_depth": (3, 8)})
+    trials = dict(enumerate(Trial(spec, None, split_no) for spec in specs for split_no in (0, 1)))
+    with split_many_ways(tracts, rules) as data:
+        scores = by_key(score_trials(data, trials, kept.__setitem__), "trial_no")
+    tests = [split_table(tracts, rule).test for rule in rules]
+    for number, trial in trials.items():
+        assert evaluate(kept[number], tests[trial.split_no])["rmse"] == pytest.approx(scores[number]["rmse"])
+    assert len({score["rmse"] for score in scores.values()}) == 8
+
+
+def test_a_failed_trial_does_not_stop_the_others(split, tracts):
     trials = {0: Trial(ModelSpec.of("random_forest", max_features=0)), 1: Trial(RIDGE)}
-    scores = by_key(score_trials(split.train, split.test, trials), "trial_no")
+    with split_many_ways(tracts, [SplitRule()]) as data:
+        scores = by_key(score_trials(data, trials), "trial_no")
     assert "max_features" in scores[0]["failure"] and scores[0]["r2_score"] is None
     assert scores[1]["r2_score"] == pytest.approx(evaluate(fit(RIDGE, split.train), split.test)["r2_score"])
 

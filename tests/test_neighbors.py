@@ -3,6 +3,7 @@ from contextlib import nullcontext
 import numpy as np
 import pytest
 
+from fitledger import limits
 from fitledger.models import queries
 from fitledger.models.data import Columns
 from fitledger.models.neighbors import Search, with_neighbors
@@ -19,14 +20,14 @@ def points():
     return x
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
+@pytest.mark.parametrize("sharded", [False, True])
 @pytest.mark.parametrize(("k", "p", "fold"), [(1, 1, None), (7, 2, "fold"), (100, 5, None)])
-def test_neighbors_equal_brute_force(spark, points, partitioned, k, p, fold):
+def test_neighbors_equal_brute_force(spark, points, sharded, k, p, fold):
     keys = np.arange(len(points))
     listed = [(key, *point, float(key), key % 4) for key, point in enumerate(points.tolist())]
     rows = spark.createDataFrame(listed, "id bigint, a double, b double, c double, y double, fold int")
     unusable = spark.createDataFrame([(-1, None, 1.0, 1.0, 1.0, 0)], rows.schema)
-    with as_if_large(spark, rows_per_task=100) if partitioned else nullcontext():
+    with as_if_large(spark, rows_per_task=100) if sharded else nullcontext():
         found = by_key(with_neighbors(rows.union(unusable), rows, COLUMNS, Search(k, p), fold), "id")
     assert found[-1]["neighbors"] is None
     for key in keys:
@@ -36,18 +37,19 @@ def test_neighbors_equal_brute_force(spark, points, partitioned, k, p, fold):
         assert found[key]["neighbors"][-1]["distance"] == pytest.approx(powered[expected[-1]] ** (1 / p))
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_fewer_training_rows_than_neighbors(spark, partitioned):
+@pytest.mark.parametrize("sharded", [False, True])
+def test_fewer_training_rows_than_neighbors(spark, sharded):
     rows = spark.range(3).selectExpr("id", "double(id) AS a", "0d AS b", "0d AS c", "1d AS y")
-    with as_if_large(spark, rows_per_task=1) if partitioned else nullcontext():
+    with as_if_large(spark, rows_per_task=1) if sharded else nullcontext():
         assert [len(row.neighbors) for row in with_neighbors(rows, rows, COLUMNS, Search(5)).collect()] == [3, 3, 3]
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_the_approximate_search_finds_nearly_all_true_neighbors(spark, medium_dir, partitioned):
+def test_the_approximate_search_finds_nearly_all_true_neighbors_on_any_cluster(spark, medium_dir, monkeypatch):
     train, test = split_in_memory(medium_dir)
-    with as_if_large(spark, rows_per_task=500) if partitioned else nullcontext():
-        found = queries.knn_approximate(spark, medium_dir).toPandas().sort_values(["tract_id", "neighbor_no"])
+    found = queries.knn_approximate(spark, medium_dir).sort("tract_id", "neighbor_no").toPandas()
+    monkeypatch.setattr(limits, "cores", lambda _: 3)
+    with as_if_large(spark, rows_per_task=2000):
+        assert found.equals(queries.knn_approximate(spark, medium_dir).sort("tract_id", "neighbor_no").toPandas())
     true = np.linalg.norm(test.x[:, None] - train.x, axis=2)
     listed, fifth = found.distance.to_numpy().reshape(len(test.y), 5), np.sort(true, axis=1)[:, 4:5]
     places = np.searchsorted(train.ids, found.neighbor_id).reshape(-1, 5)

@@ -1,14 +1,32 @@
+import math
+from contextlib import contextmanager
+from functools import reduce
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from fitledger.models import blocks, queries, trees
-from fitledger.models.blocks import Block
+from fitledger import limits
+from fitledger.models import blocks, branches, queries, trees
+from fitledger.models.blocks import Block, Part
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.data import split_table
-from fitledger.models.fitting import fit, fit_in_task, predictions
-from fitledger.sources.schemas import load
-from tests.support import apply_terms, as_if_large, r2, ridge_terms, split_in_memory
+from fitledger.models.data import Columns, Dataset
+from fitledger.models.fitting import fit
+from fitledger.models.summaries import Buckets, ExactSums, quantiles
+from fitledger.sources.schemas import FEATURES, load
+from tests.support import (
+    apply_terms,
+    as_if_large,
+    dataset_of,
+    exhaustive_tree,
+    fit_all,
+    predict,
+    r2,
+    ridge_terms,
+    settings,
+    split_in_memory,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,16 +43,15 @@ def in_key_order(rows) -> pd.DataFrame:
     return rows.toArrow().sort_by("tract_id").to_pandas()
 
 
-def exhaustive_tree(x, y, depth, loss, centre, min_split, min_leaf):
-    """The fitted values of a tree that tries every threshold of every feature."""
-    cuts = [x[:, j] <= value for j in range(x.shape[1]) for value in np.unique(x[:, j])[:-1]]
-    cuts = [left for left in cuts if min(left.sum(), (~left).sum()) >= min_leaf]
-    fitted = np.full(len(y), centre(y))
-    if depth and cuts and len(y) >= min_split:
-        left = min(cuts, key=lambda left: loss(y[left]) + loss(y[~left]))
-        for side in (left, ~left):
-            fitted[side] = exhaustive_tree(x[side], y[side], depth - 1, loss, centre, min_split, min_leaf)
-    return fitted
+@contextmanager
+def finely_partitioned(spark, block_rows, rows_per_task):
+    """Many blocks, merged in several steps, and crowns of several levels that take several passes each."""
+    with pytest.MonkeyPatch.context() as patch, as_if_large(spark, rows_per_task):
+        patch.setattr(blocks, "BLOCK_ROWS", (block_rows, block_rows))
+        patch.setattr(blocks, "FAN_IN", 3)
+        patch.setattr(trees, "HISTOGRAM_BYTES_PER_PASS", 30_000)
+        patch.setattr(branches, "TREES_PER_STAND", 2)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -45,39 +62,113 @@ def coarse_rows():
     return Block(np.arange(600), x, x[:, 0] * (x[:, 1] > 4) + x[:, 2] / 2 + draw.random(600))
 
 
-@pytest.mark.parametrize(("min_split", "min_leaf"), [(2, 1), (60, 1), (2, 25)])
-@pytest.mark.parametrize(
-    ("criterion", "loss"),
-    [("squared_error", lambda y: y.var() * len(y)), ("poisson", lambda y: (y * np.log(y / y.mean())).sum())],
-)
-def test_a_tree_equals_exhaustive_search(coarse_rows, criterion, loss, min_split, min_leaf):
-    spec = ModelSpec.of(
-        "decision_tree", max_depth=4, criterion=criterion, min_samples_split=min_split, min_samples_leaf=min_leaf
-    )
-    expected = exhaustive_tree(coarse_rows.x, coarse_rows.y, 4, loss, np.mean, min_split, min_leaf)
-    assert fit_in_task(spec, coarse_rows).predict(coarse_rows.x) == pytest.approx(expected, abs=1e-9)
+LOSSES = {"squared_error": lambda y: y.var() * len(y), "poisson": lambda y: (y * np.log(y / y.mean())).sum()}
+SINGLE_TREES = [
+    ModelSpec.of("decision_tree", max_depth=4, criterion=criterion, min_samples_split=to_split, min_samples_leaf=in_leaf)
+    for criterion, (to_split, in_leaf) in product(LOSSES, [(2, 1), (60, 1), (2, 25)])
+]
+FIVE_STAGES = ModelSpec.of("gradient_boosting", n_estimators=5, max_depth=2)
+
+
+@pytest.fixture(scope="module")
+def coarse_models(spark, coarse_rows):
+    with finely_partitioned(spark, block_rows=200, rows_per_task=200):
+        return fit_all(spark, [*SINGLE_TREES, FIVE_STAGES], coarse_rows)
+
 
+@pytest.mark.parametrize("spec", SINGLE_TREES, ids=lambda spec: spec.run_name)
+def test_a_tree_equals_exhaustive_search(spark, coarse_rows, coarse_models, spec):
+    sizes = spec.params["min_samples_split"], spec.params["min_samples_leaf"]
+    expected = exhaustive_tree(coarse_rows.x, coarse_rows.y, 4, LOSSES[spec.params["criterion"]], np.mean, *sizes)
+    assert predict(spark, coarse_models[spec], coarse_rows.x) == pytest.approx(expected, abs=1e-9)
 
-def test_the_absolute_error_criterion_matches_exhaustive_search_on_few_target_values(coarse_rows):
+
+def test_the_absolute_error_criterion_matches_exhaustive_search_on_few_target_values(spark, coarse_rows):
     rows = coarse_rows._replace(y=np.rint(coarse_rows.y))
-    expected = exhaustive_tree(rows.x, rows.y, 2, lambda y: np.abs(y - np.median(y)).sum(), np.median, 2, 1)
-    found = fit_in_task(ModelSpec.of("decision_tree", max_depth=2, criterion="absolute_error"), rows).predict(rows.x)
-    assert np.abs(rows.y - found).sum() == np.abs(rows.y - expected).sum()
+    expected = exhaustive_tree(rows.x, rows.y, 2, lambda y: np.abs(y - np.median(y)).sum(), np.median)
+    (model,) = fit_all(spark, [ModelSpec.of("decision_tree", max_depth=2, criterion="absolute_error")], rows).values()
+    assert np.abs(rows.y - predict(spark, model, rows.x)).sum() == np.abs(rows.y - expected).sum()
 
 
-def test_gradient_boosting_equals_fitting_residuals_by_exhaustive_search(coarse_rows):
+def test_gradient_boosting_equals_fitting_residuals_by_exhaustive_search(spark, coarse_rows, coarse_models):
     x, y = coarse_rows.x, coarse_rows.y
     expected = np.full(len(y), y.mean())
     for _ in range(5):
-        expected += 0.1 * exhaustive_tree(x, y - expected, 2, lambda y: y.var() * len(y), np.mean, 2, 1)
-    found = fit_in_task(ModelSpec.of("gradient_boosting", n_estimators=5, max_depth=2), coarse_rows)
-    assert found.predict(x) == pytest.approx(expected, abs=1e-9)
+        expected += 0.1 * exhaustive_tree(x, y - expected, 2)
+    assert predict(spark, coarse_models[FIVE_STAGES], x) == pytest.approx(expected, abs=1e-9)
 
 
-def test_the_quantile_loss_aims_at_the_ninetieth_percentile(sides):
+def test_robust_losses_are_not_upset_by_one_huge_target(spark, sides):
     train, test = sides
-    model = fit_in_task(ModelSpec.of("gradient_boosting", loss="quantile", max_depth=3), train)
-    assert 0.85 < (test.y <= model.predict(test.x)).mean() < 0.93
+    losses = "absolute_error", "huber", "quantile"
+    specs = [ModelSpec.of("gradient_boosting", loss=each, n_estimators=20, learning_rate=0.4, max_depth=3) for each in losses]
+    models = fit_all(spark, specs, train._replace(y=np.append(1e7, train.y[1:])))
+    absolute, huber, ninetieth = (predict(spark, model, test.x) for model in models.values())
+    assert np.median(np.abs(test.y - absolute)) < 2 and np.median(np.abs(test.y - huber)) < 2
+    assert 0.85 < (test.y <= ninetieth).mean() < 0.93
+
+
+@pytest.mark.parametrize("outlier", [1e9, 1e12])
+def test_other_leaves_keep_their_means_beside_an_outlier(spark, sides, outlier):
+    rows = sides[0]._replace(y=np.append(outlier, sides[0].y[1:]))
+    with dataset_of(spark, rows) as train:
+        fitted = fit(ModelSpec.of("decision_tree"), train).with_tree_outputs(train.rows).toPandas()
+    means = fitted.groupby(fitted.leaf_ids.str[0]).y.transform("mean")
+    assert fitted.predicted.to_numpy() == pytest.approx(means.to_numpy(), rel=1e-12, abs=1e-7)
+    assert means.nunique() > 100
+
+
+def test_a_feature_that_ten_of_400_000_rows_have_is_split_on(spark):
+    rows = spark.range(400_000).selectExpr("id", "double(id % 40000 = 7) AS rare", "sin(id) AS noise", "5 * rare AS y")
+    with Dataset(rows, Columns("id", ("noise", "rare"), "y")) as train:
+        assert fit(ModelSpec.of("decision_tree", max_depth=1), train).importances() == {"noise": 0, "rare": 1}
+
+
+@pytest.mark.parametrize("n_terms", [10**3, 10**12])
+def test_sums_keep_their_resolution_for_any_number_of_rows(n_terms):
+    values = np.append(np.random.default_rng(1).normal(size=999), 1e9)
+    limbs = ExactSums.of(n_terms, 1e9, 1e-9).split(values)
+    assert limbs.sum(axis=0) == pytest.approx(values, abs=1e-9, rel=1e-15)
+    assert list(limbs.sum(axis=1)) == list(limbs[:, ::-1].cumsum(axis=1)[:, -1]) == list(map(math.fsum, limbs))
+
+
+def test_buckets_do_not_depend_on_how_values_are_divided():
+    draw = np.random.default_rng(2)
+    values, group = np.append(draw.normal(size=2990) * 1e3, [0.0, -0.0] * 5), draw.integers(0, 3, 3000)
+    parts = [Buckets.of(group[own], values[own], 4, 50) for own in np.array_split(np.argsort(np.abs(values)), 7)]
+    whole, merged = Buckets.of(group, values, 4, 50), reduce(Buckets.merge, parts)
+    assert all(map(np.array_equal, whole, merged)) and whole.size.sum() == 3000 and np.bincount(whole.group).max() <= 50
+
+
+def test_quantiles_are_exact_over_any_range(spark):
+    y = np.append(1 + np.random.default_rng(3).random(5998) * 1e-9, [-1e300, 1e300])
+    with dataset_of(spark, Block(np.arange(6000), np.zeros((6000, 1)), y)) as rows:
+        (found,) = rows.blocks.learn([(Part(), quantiles(lambda block: (block.ids % 2 * 2, block.y), 4, 0.9))])
+    even, odd = (np.quantile(y[first::2], 0.9, method="inverted_cdf") for first in (0, 1))
+    assert list(found) == [even, 0, odd, 0]
+
+
+def test_bagging_stops_at_depth_30_and_other_trees_need_not(spark):
+    """Each feature sets a single row apart, so a tree needs a level for every row."""
+    rows = Block(np.arange(45), np.eye(45), np.arange(45.0))
+    specs = ModelSpec.of("bagging", n_estimators=1, bootstrap=False), ModelSpec.of("decision_tree", max_depth=None)
+    models = fit_all(spark, specs, rows).values()
+    assert [len(set(predict(spark, model, rows.x))) for model in models] == [31, 45]
+
+
+def test_extra_trees_draw_thresholds_from_the_whole_range(spark, sides):
+    crim = sides[0].x[:, [FEATURES.index("crim")]]
+    stumps = ModelSpec.of("extra_trees", n_estimators=400, max_depth=1)
+    line = np.linspace(crim.min(), crim.max(), 20_001)[:, None]
+    steps = np.flatnonzero(np.diff(predict(spark, fit_all(spark, [stumps], sides[0]._replace(x=crim))[stumps], line)))
+    assert len(steps) > 380 and np.bincount(steps // 5000).min() > 70
+
+
+@pytest.mark.parametrize("model_type", ["gradient_boosting", "random_forest"])
+def test_growth_stops_as_soon_as_a_model_is_too_large(spark, coarse_rows, model_type):
+    tight = {limits.BROADCAST_BYTES: 2000, limits.ROWS_PER_TASK: 2}
+    with settings(spark, tight), pytest.raises(ValueError, match="outgrowing"):
+        fit_all(spark, [ModelSpec.of(model_type, n_estimators=1000, max_depth=6)], coarse_rows)
 
 
 def test_leaves_predict_the_mean_of_their_training_rows(spark, medium_dir):
@@ -122,31 +213,26 @@ DISTRIBUTED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def in_two_layouts(spark, sides):
+    with finely_partitioned(spark, block_rows=400, rows_per_task=600):
+        spread_out = fit_all(spark, DISTRIBUTED, sides[0].take(np.argsort(sides[0].y)))
+    return fit_all(spark, DISTRIBUTED, sides[0]), spread_out
+
+
 @pytest.mark.parametrize("spec", DISTRIBUTED, ids=lambda spec: spec.run_name)
-def test_partitioned_growth_gives_the_same_trees_to_the_last_bit(spark, medium_dir, sides, spec, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", (400, 400))
-    monkeypatch.setattr(blocks, "FAN_IN", 3 if spec.model_type == "random_forest" else 16)
-    monkeypatch.setattr(trees, "HISTOGRAM_BYTES_PER_PASS", 30_000)
-    with as_if_large(spark, rows_per_task=600), split_table(load(spark, medium_dir, "tracts").repartition(3)) as split:
-        assert not split.train.is_small
-        model = fit(spec, split.train)
-        found = in_key_order(predictions(model, split.test)).predicted
-    in_one_task = fit_in_task(spec, sides[0])
-    assert list(found) == list(in_one_task.predict(sides[1].x))
-    shares = in_one_task.gains / in_one_task.gains.sum(axis=1, keepdims=True)
-    assert list(model.importances().values()) == pytest.approx(shares.mean(axis=0))
-
-
-def test_a_forest_too_large_to_broadcast_is_scored_by_a_join(spark, medium_dir, sides):
-    spec, tracts = ModelSpec.of("random_forest", n_estimators=3, max_depth=None), load(spark, medium_dir, "tracts")
-    smaller = spec.with_params(n_estimators=2, max_depth=6)
-    with as_if_large(spark, rows_per_task=500, broadcast_bytes=20_000), split_table(tracts) as split:
-        model = fit(spec, split.train)
-        scored = model.with_tree_outputs(tracts)
-        assert "CoGroups" in scored._jdf.queryExecution().toString()
-        rows = in_key_order(scored).set_index("tract_id")
-        reduced = in_key_order(predictions(model.reduced_to(smaller), split.test)).predicted
-    train, test = sides
-    assert list(rows.predicted[test.ids]) == list(fit_in_task(spec, train).predict(test.x))
-    assert list(rows.predicted.notna()) == list(np.isfinite(rows[list(model.columns.features)]).all(axis=1))
-    assert list(reduced) == list(fit_in_task(smaller, train).predict(test.x))
+def test_the_layout_changes_no_tree_by_a_single_bit(spark, sides, in_two_layouts, spec):
+    first, second = (models[spec] for models in in_two_layouts)
+    assert list(predict(spark, first, sides[1].x)) == list(predict(spark, second, sides[1].x))
+    assert first.importances() == pytest.approx(second.importances())
+
+
+def test_a_forest_too_large_to_broadcast_is_scored_by_a_join(spark, coarse_rows):
+    spec, x, y = ModelSpec.of("random_forest", n_estimators=3, max_depth=5, bootstrap=False), *coarse_rows[1:3]
+    with as_if_large(spark, rows_per_task=400, broadcast_bytes=1500), dataset_of(spark, coarse_rows) as train:
+        model = fit(spec, train)
+        assert "CoGroups" in model.with_tree_outputs(train.rows)._jdf.queryExecution().toString()
+        *found, unusable = predict(spark, model, np.vstack([x, [[np.inf, 1, 1]]]))
+        reduced = predict(spark, model.reduced_to(spec.with_params(n_estimators=2, max_depth=3)), x)
+    assert found == pytest.approx(exhaustive_tree(x, y, 5), abs=1e-9) and np.isnan(unusable)
+    assert reduced == pytest.approx(exhaustive_tree(x, y, 3), abs=1e-9)
