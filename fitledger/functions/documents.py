@@ -19,17 +19,24 @@ from pyspark.sql.types import (
 
 from fitledger.functions.text import once
 
+SEAL = "_seal"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_document(rows: DataFrame, schema: str, body: str = "body", name: str = "doc") -> DataFrame:
-    """Add the column ``name``: the body read as the struct or map ``schema``, or null if it is no JSON object."""
+    """Add the column ``name``: the body read as the struct or map ``schema``, or null if it is no JSON object.
+
+    Of members with the same name the last counts, at any depth. Spark has only a session setting for that, so this
+    function turns it on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     declared = DataType.fromDDL(schema)
-    # The parser reaches the member after the body only if the body ends exactly where it should.
-    enclosed = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
-    envelope = StructType().add("bodies", ArrayType(_untyped(declared))).add("complete", "boolean")
+    # The parser reaches the seal only if the body ends exactly where it should, and no body can hold its own digest.
+    enclosed = F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), F.md5(body), F.lit('"}]'))
+    shape = _untyped(declared)
+    envelope = ArrayType(shape.add(SEAL, VariantType()) if isinstance(shape, StructType) else shape)
     parsed = F.col("_envelope")
-    only_body = F.when(parsed.complete & (F.size(parsed.bodies) == 1), F.get(parsed.bodies, 0))
+    only_body = F.when(F.get(parsed, 1)[SEAL].cast("string") == F.md5(body), F.get(parsed, 0))
     return (
         rows.withColumn("_envelope", once(F.from_json(enclosed, envelope, STRICT_JSON)))
         .withColumn(name, only_body)
