@@ -43,7 +43,9 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size with one row per key, salting only the keys that are hot.
 
-    ``spread_by`` names columns of the facts that vary within a key. ``how`` is inner, left, semi or anti.
+    ``spread_by`` names columns of the facts that vary within a key. ``how`` is inner, left, semi or anti. The facts are
+    read twice, so this is for joins that adaptive execution cannot split: those with a side that comes straight from an
+    aggregation on the key.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows.")

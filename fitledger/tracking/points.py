@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fitledger.functions.maps import or_empty, overlay
 from fitledger.functions.numbers import finite
-from fitledger.operators.joins import balanced_join
 from fitledger.session import materialize
 from fitledger.sources.stored import Table
 
@@ -40,8 +39,7 @@ def merge_into_runs(runs: DataFrame, points: DataFrame, output: str) -> DataFram
     Table(runs.sparkSession, f"{output}/runs").replace(
         merged.withColumn("metrics", F.col("merged")).select(*runs.columns)
     )
-    unknown = balanced_join(points, runs.select("run_id"), ["run_id"], ["metric", "step", "logged_at"], "anti")
-    Table(runs.sparkSession, f"{output}/unknown_run_points").replace(unknown)
+    Table(runs.sparkSession, f"{output}/unknown_run_points").replace(points.join(runs, "run_id", "anti"))
 
     def outcome(_: Column, before: Column, point: Column) -> Column:
         value = F.when(point.isNull(), before.value).otherwise(point.metric_value)

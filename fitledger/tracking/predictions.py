@@ -1,11 +1,13 @@
-"""Analysis of stored predictions, the largest table. Uploads may be repeated, so each analysis removes copies first."""
+"""Analysis of stored predictions, the largest table. Uploads may be repeated, so each analysis removes copies first.
+
+Each reads the table once. Its joins shuffle both sides, so adaptive execution splits the partition of a very large run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import all_finite, floor_to
 from fitledger.models.catalog import with_catalog
-from fitledger.operators.joins import balanced_join
 from fitledger.operators.metrics import is_scorable, regression_metrics, with_errors
 from fitledger.sources.schemas import KEY
 from fitledger.sources.stored import GroupedTable
@@ -54,7 +56,7 @@ def errors_by_segment(
     number of distinct runs is a plain count.
     """
     segments = tracts.where(all_finite(segment)).select(KEY, *segment)
-    located = balanced_join(scorable_errors(predictions), segments, [KEY], ["run_id"])
+    located = scorable_errors(predictions).join(segments, KEY)
     per_run = located.groupBy("run_id", *segment).agg(
         F.count("*").alias("n_rows"),
         F.sum("error").alias("error"),
@@ -95,7 +97,7 @@ def residual_profile(predictions: DataFrame, band_width: float = 5.0) -> DataFra
 def error_quantiles(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Median and tail of the absolute errors per model type, from sketches that are merged across tasks."""
     model_types = runs.select("run_id", model_type())
-    typed = balanced_join(scorable_errors(predictions), model_types, ["run_id"], [KEY], "left")
+    typed = scorable_errors(predictions).join(model_types, "run_id", "left")
     quantiles = F.percentile_approx("abs_error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         typed.fillna({"model_type": "unknown"})

@@ -72,9 +72,10 @@ def compare_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.collect_list("pair").alias("pairs"))
     )
+    # Once stored, the roles are shuffled for the join like the points, which lets Spark split a very large run.
     is_newer = F.col("run_id") == F.col("pair.run_id")
     aligned = (
-        balanced_join(points, roles, ["run_id"], [KEY])
+        points.join(materialize(roles), "run_id")
         .withColumn("pair", F.explode("pairs"))
         .groupBy("pair", KEY)
         .agg(

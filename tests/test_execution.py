@@ -1,20 +1,23 @@
 """How queries run, rather than what they return: the shape of their plans, their scratch space, and lost executors."""
 
+import pickle
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import RDD
 
-from fitledger import limits
-from fitledger.models.blocks import SparkBlocks
+from fitledger.models import blocks
+from fitledger.models.blocks import Block
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.data import split_table
-from fitledger.models.fitting import fit, fit_in_task
+from fitledger.models.data import Columns, Dataset
+from fitledger.models.fitting import evaluate, fit
 from fitledger.queries import all_queries
-from fitledger.session import materialize, scratch_folder
+from fitledger.session import materialize, scratch_folder, side_by_side
 from fitledger.sources.schemas import load
-from fitledger.tracking.predictions import store_errors
-from tests.support import as_if_large, settings, split_in_memory
+from fitledger.tracking.predictions import error_quantiles, store_errors
+from tests.support import dataset_of, exhaustive_tree, fit_all, predict, settings, table_of
 
 
 def plan_of(rows) -> str:
@@ -66,20 +69,83 @@ def test_a_cluster_without_shared_scratch_space_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
 
 
-def test_training_rows_beyond_the_limits_are_never_broadcast(spark, small_dir):
-    with settings(spark, {limits.BROADCAST_BYTES: 1000}), pytest.raises(ValueError, match="too many to broadcast"):
-        split_table(load(spark, small_dir, "tracts")).train.shared
-
-
-def test_boosting_survives_losing_every_cached_block(spark, small_dir, monkeypatch):
-    spec, total = ModelSpec.of("gradient_boosting", n_estimators=7, max_depth=1), SparkBlocks.total
+@pytest.mark.parametrize("name", ["errors_by_segment", "error_quantiles_approx", "compare_rerun_predictions"])
+def test_joining_predictions_reads_them_once(spark, small_dir, name):
+    assert plan_of(all_queries()[name](spark, small_dir)).count("predictions.parquet") == 1
+
+
+def test_a_very_large_run_is_split_when_it_meets_the_run_table(spark):
+    points = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS run_id", "id AS tract_id", "1d AS actual")
+    runs = table_of(spark, "runs", [{"run_id": 0, "params": {"model_type": "ridge"}}])
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, small_partitions):
+        found = error_quantiles(points.selectExpr("*", "sin(tract_id) AS predicted"), runs)
+        assert {row.model_type: row.n_rows for row in found.collect()} == {"ridge": 10_000, "unknown": 20_000}
+    assert "skew=true" in plan_of(found)
+
+
+def test_training_rows_never_leave_the_executors(spark, monkeypatch):
+    """Few enough rows to fit anywhere, and still no action returns more than a fraction of their bytes."""
+    n_rows, largest = 50_000, []
+    rows = spark.range(n_rows).selectExpr("id", "double(id % 97) AS a", "double(id % 89) AS b", "double(id % 83) AS y")
+
+    def measured(action):
+        def run(*arguments):
+            largest.append(len(pickle.dumps(result := action(*arguments))))
+            return result
+
+        return run
+
+    for owner, name in [(RDD, "collect"), *((type(rows), name) for name in ("collect", "toArrow", "toPandas"))]:
+        monkeypatch.setattr(owner, name, measured(getattr(owner, name)))
+    monkeypatch.delattr(type(rows), "toLocalIterator")
+    specs = [
+        *(ModelSpec.of(kind, n_estimators=2, max_depth=3) for kind in ("random_forest", "extra_trees", "gradient_boosting")),
+        ModelSpec.of("adaboost", n_estimators=2),
+        ModelSpec.of("svr", n_landmarks=16, kernel="linear"),
+        *map(ModelSpec.of, ("huber", "ridge", "knn")),
+    ]
+    with Dataset(rows, Columns("id", ("a", "b"), "y")) as train:
+        test = Dataset(rows.where("id < 10"), train.columns)
+        side_by_side(spark, lambda spec: evaluate(fit(spec, train, specs), test), specs)
+    assert max(largest) < n_rows * 4 * 8 / 10
+
+
+@pytest.fixture(scope="module")
+def stepped_rows():
+    x = np.random.default_rng(4).integers(0, 9, (300, 2)).astype(float)
+    return Block(np.arange(300), x, np.sin(x[:, 0]) + x[:, 1])
+
+
+def test_boosted_models_share_one_job_per_level(spark, stepped_rows):
+    specs = [ModelSpec.of("gradient_boosting", n_estimators=4, max_depth=3, learning_rate=rate) for rate in (0.1, 0.2, 0.3)]
+    with dataset_of(spark, stepped_rows) as train:
+        fit(ModelSpec.of("decision_tree", max_depth=1), train)
+        spark.sparkContext.setJobGroup("boosting", "three boosted models")
+        for spec in specs:
+            fit(spec, train, specs)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) == 1 + 4 * 3
+
+
+def test_boosting_survives_losing_every_cached_block(spark, stepped_rows, monkeypatch):
+    spec, (_, x, y, _) = ModelSpec.of("gradient_boosting", n_estimators=6, max_depth=1), stepped_rows
+    total = RDD.treeReduce
 
     def after_losing_the_cache(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return total(*arguments)
 
-    monkeypatch.setattr(SparkBlocks, "total", after_losing_the_cache)
-    with as_if_large(spark, rows_per_task=50), split_table(load(spark, small_dir, "tracts")) as split:
-        nodes = fit(spec, split.train).predictor.nodes
-    assert nodes.tobytes() == fit_in_task(spec, split_in_memory(small_dir)[0]).nodes.tobytes()
+    monkeypatch.setattr(RDD, "treeReduce", after_losing_the_cache)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 4)
+    expected = np.full(len(y), y.mean())
+    for _ in range(6):
+        expected += 0.1 * exhaustive_tree(x, y - expected, 1)
+    assert predict(spark, fit_all(spark, [spec], stepped_rows)[spec], x) == pytest.approx(expected, abs=1e-9)
