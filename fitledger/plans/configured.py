@@ -11,14 +11,17 @@ from fitledger.models.catalog import as_text
 from fitledger.models.data import Split, split_table
 from fitledger.models.fitting import evaluate_all, fit
 from fitledger.models.tuning import cross_validate, rank_by_folds
-from fitledger.operators.metrics import METRIC_COLUMNS
-from fitledger.plans.workspace import Workspace
+from fitledger.operators.metrics import METRIC_COLUMNS, METRICS
+from fitledger.plans.training import FEATURE_RANK_COLUMNS, ranked_features
+from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Execution, Workspace
 from fitledger.session import local_frame, side_by_side
 from fitledger.sources.feature_tables import read_feature_table
+from fitledger.tracking.run_log import Run
 
 RESULT_COLUMNS = f"""
     job_no int, model_type string, settings map<string, string>, train_size bigint, test_size bigint,
-    cv_r2_mean double, cv_r2_std double, {METRIC_COLUMNS}"""
+    cv_r2_mean double, cv_r2_std double, {METRIC_COLUMNS}, top_features array<string>,
+    features array<struct<{FEATURE_RANK_COLUMNS}>>"""
 
 
 def train_configured(
@@ -26,10 +29,12 @@ def train_configured(
 ) -> DataFrame:
     """Train one configuration; write its resolved parameters, metrics and model to ``output``; return its result row.
 
-    An invalid configuration is rejected before any data is read. If the configured data path does not exist,
-    ``default_data_path`` is used.
+    A run is appended under the configured experiment and run name, by default the model with its settings. A tree model
+    also reports its features by importance. An invalid configuration is rejected before any data is read. If the
+    configured data path does not exist, ``default_data_path`` is used.
     """
-    return _train_all(spark, {output: Configuration.compose(preset, overrides)}, default_data_path)
+    job = Configuration.compose(preset, overrides)
+    return _train_all(Workspace(spark, output), {output: job}, default_data_path)
 
 
 def train_multirun(
@@ -39,28 +44,47 @@ def train_multirun(
 
     A row's ``r2_score`` is the objective for a tuner.
     """
-    grid = Configuration.compose_grid(preset, overrides)
-    return _train_all(spark, {f"{output}/{job_no}": job for job_no, job in enumerate(grid)}, default_data_path)
+    return train_several(spark, output, default_data_path, Configuration.compose_grid(preset, overrides))
 
 
-def _train_all(spark: SparkSession, jobs: dict[str, Configuration], default_data_path: str) -> DataFrame:
+def train_several(spark: SparkSession, output: str, default_data_path: str, jobs: Sequence[Configuration]) -> DataFrame:
+    """``train_configured`` for each configuration, in ``<output>/<job_no>``, with all runs recorded in ``output``."""
+    folders = {f"{output}/{job_no}": job for job_no, job in enumerate(jobs)}
+    return _train_all(Workspace(spark, output), folders, default_data_path)
+
+
+def _train_all(workspace: Workspace, jobs: dict[str, Configuration], default_data_path: str) -> DataFrame:
+    spark, by_data, results = workspace.spark, defaultdict(dict), {}
     validate(spark, list(jobs.values()))
-    by_data = defaultdict(dict)
     for folder, job in jobs.items():
-        by_data[job.settings["data.raw_path"], job.split_rule][folder] = job
-    results = {}
-    for (data_path, rule), alike in by_data.items():
-        with split_table(read_feature_table(spark, data_path, default_data_path), rule) as split:
-            results |= _train_on(split, alike)
-    return local_frame(
-        spark, [{"job_no": number, **results[folder]} for number, folder in enumerate(jobs)], RESULT_COLUMNS
-    )
+        by_data[job.settings["data.raw_path"], job.layout, job.split_rule][folder] = job
+    with workspace.execution("configured", jobs=jobs) as execution:
+        runs = {folder: _new_run(execution, job_no, job) for job_no, (folder, job) in enumerate(jobs.items())}
+        for (data_path, layout, rule), alike in by_data.items():
+            table = read_feature_table(spark, data_path, default_data_path, layout=layout)
+            with split_table(table, rule) as split:
+                sizes = {"n_rows": table.count()}
+                results |= {folder: result | sizes for folder, result in _train_on(split, alike).items()}
+        for folder, run in runs.items():
+            run.params |= {name: results[folder][name] for name in ("n_rows", "train_size", "test_size")}
+            run.metrics = {name: results[folder].get(name) for name in (*METRICS, "cv_r2_mean", "cv_r2_std")}
+            run.artifact_uri = results[folder]["artifact_uri"]
+        workspace.runs.record(*runs.values())
+    return local_frame(spark, [results[folder] | {"job_no": n} for n, folder in enumerate(jobs)], RESULT_COLUMNS)
+
+
+def _new_run(execution: Execution, job_no: int, job: Configuration) -> Run:
+    """Jobs of one grid may bear the same name, so their number is part of their identity."""
+    experiment = job.settings.get("training.experiment_name") or DEFAULT_EXPERIMENT
+    run_name = job.settings.get("training.run_name") or job.spec.run_name
+    params = {"model_type": job.spec.model_type, **job.spec.params}
+    return Run(experiment, run_name, f"{execution.id}/{job_no}", params=params)
 
 
 def _train_on(split: Split, jobs: dict[str, Configuration]) -> dict[str, dict[str, Any]]:
     """Jobs on the same split share their passes over it, and those with the same model share the fit."""
     spark, specs = split.train.spark, list(dict.fromkeys(job.spec for job in jobs.values()))
-    models = dict(zip(specs, side_by_side(spark, lambda spec: fit(spec, split.train), specs)))
+    models = dict(zip(specs, side_by_side(spark, lambda spec: fit(spec, split.train, specs), specs)))
     scores = dict(zip(specs, evaluate_all(list(models.values()), split.test)))
     validated = {}
     for n_folds in {job.n_folds for job in jobs.values()} - {None}:
@@ -76,7 +100,13 @@ def _train_on(split: Split, jobs: dict[str, Configuration]) -> dict[str, dict[st
         metrics = {"train_size": split.train.size} | scores[job.spec] | validated.get((job.spec, job.n_folds), {})
         workspace.write_json("params.json", resolved)
         workspace.write_json("metrics.json", metrics)
-        workspace.models.save(job.spec.model_type, models[job.spec])
-        return {"model_type": job.spec.model_type, "settings": resolved, **metrics}
+        workspace.write_json("importances.json", features := ranked_features(models[job.spec]))
+        return metrics | {
+            "model_type": job.spec.model_type,
+            "settings": resolved,
+            "features": features,
+            "top_features": [feature["feature"] for feature in features if feature["is_top5"]],
+            "artifact_uri": workspace.models.save(job.spec.model_type, models[job.spec]).removesuffix("/model"),
+        }
 
     return dict(zip(jobs, side_by_side(spark, publish, jobs)))

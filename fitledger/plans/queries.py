@@ -4,19 +4,22 @@ Each writes its models, records and reports to a new scratch folder; the command
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitledger.configs.presets import Configuration
 from fitledger.models.catalog import ModelSpec
 from fitledger.monitoring.monitor import JobMonitor
 from fitledger.operators.metrics import METRICS
 from fitledger.operators.profile import DataQualityError
-from fitledger.plans import configured, selection, submitted, sweeps, training
+from fitledger.plans import configured, releases, selection, submitted, sweeps, training
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import scratch_folder
 from fitledger.sources.raw_files import read_source_files
 from fitledger.sources.schemas import load, table_path
+from fitledger.tracking.registry import EXCLUSIVE_STAGES, ModelRegistry
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +70,22 @@ def configured_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = configured.train_configured(
         spark, scratch_folder(spark, "configured"), data_path, "linear_comparison", [f"data.raw_path={data_path}"]
     )
-    return result.drop("job_no", "settings")
+    return result.drop("job_no", "settings", "top_features", "features")
+
+
+def configured_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features by importance, as configured training reports them for five kinds of tree model."""
+    data_path = table_path(data_dir, "tracts")
+    models = (
+        ["model=decision_tree"],
+        ["model=random_forest", "model.max_features=sqrt"],
+        ["model=extra_trees"],
+        ["model=gradient_boosting", "model.max_depth=3"],
+        ["model=adaboost"],
+    )
+    jobs = [Configuration.compose(overrides=[f"data.raw_path={data_path}", *model]) for model in models]
+    results = configured.train_several(spark, scratch_folder(spark, "importances"), data_path, jobs)
+    return results.select("model_type", F.inline("features"), "train_size")
 
 
 def multirun_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +168,21 @@ def score_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, tracts = _workspace(spark, "scoring"), load(spark, data_dir, "tracts")
     sweeps.compare_models(workspace, tracts, {name: ModelSpec.of(name) for name in ("ridge", "lasso", "elastic_net")})
     return selection.score_with_best(workspace.runs, DEFAULT_EXPERIMENT, tracts, f"{workspace.folder}/predictions")
+
+
+def model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a ridge model, promote a forest and roll back, scoring the table with each stage after each release."""
+    workspace, tracts, name = _workspace(spark, "releases"), load(spark, data_dir, "tracts"), DEFAULT_EXPERIMENT
+    registry, scored = ModelRegistry(spark, f"{workspace.folder}/registry"), []
+    specs = ModelSpec.of("ridge", alpha=1.0), training.STANDARD_FOREST
+    ridge, forest = releases.train_versions(workspace, registry, name, tracts, specs)
+    moves = {"Production": ridge, "Staging": forest}, {"Production": forest}, {"Production": ridge}
+    for release_no, release in enumerate(moves, 1):
+        for stage, version_no in release.items():
+            registry.move(name, version_no, stage)
+        held = registry.versions.read().where(F.col("stage").isin(*EXCLUSIVE_STAGES)).select("stage")
+        for (stage,) in held.collect():
+            output = f"{workspace.folder}/predictions/{release_no}/{stage}"
+            rows = releases.score_released(registry, workspace.runs, name, stage, tracts, output)
+            scored.append(rows.select(F.lit(release_no).alias("release_no"), F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.union, scored)

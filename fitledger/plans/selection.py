@@ -18,7 +18,7 @@ from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, materialize, side_by_side
 from fitledger.sources.stored import Table
 from fitledger.tracking.fields import FINISHED
-from fitledger.tracking.run_log import Run, RunLog
+from fitledger.tracking.run_log import RunLog
 
 
 def cross_validate_tracked(
@@ -30,23 +30,25 @@ def cross_validate_tracked(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Score models on the same folds of the training rows, recording a child run per fold under a parent per model."""
-    parents = [Run(experiment, spec.run_name, params={"model_type": spec.model_type, **spec.params}) for spec in specs]
-    with split_table(table, rule) as split:
-        scores = [row.asDict() for row in cross_validate(split.train, specs, n_folds).collect()]
-    children = []
-    for number, parent in enumerate(parents):
-        folds = [score for score in scores if score["trial_no"] == number and score["n_rows"]]
-        r2_scores = [fold["r2_score"] for fold in folds]
-        parent.metrics = {"cv_r2_mean": fmean(r2_scores), "cv_r2_std": pstdev(r2_scores)}
-        children += [
-            parent.child(
-                f"fold_{fold['fold']}",
-                params=parent.params | {"fold": fold["fold"], "test_size": fold["n_rows"]},
-                metrics={name: fold[name] for name in ("r2_score", "rmse")},
-            )
-            for fold in folds
-        ]
-    workspace.runs.record(*parents, *children)
+    with workspace.execution("folds", specs=specs, n_folds=n_folds, rule=rule, name=experiment) as execution:
+        parents = [execution.run(experiment, spec.run_name) for spec in specs]
+        with split_table(table, rule) as split:
+            scores = [row.asDict() for row in cross_validate(split.train, specs, n_folds).collect()]
+        children = []
+        for number, (parent, spec) in enumerate(zip(parents, specs)):
+            folds = [score for score in scores if score["trial_no"] == number and score["n_rows"]]
+            r2_scores = [fold["r2_score"] for fold in folds]
+            parent.params = {"model_type": spec.model_type, **spec.params}
+            parent.metrics = {"cv_r2_mean": fmean(r2_scores), "cv_r2_std": pstdev(r2_scores)}
+            children += [
+                parent.child(
+                    f"fold_{fold['fold']}",
+                    params=parent.params | {"fold": fold["fold"], "test_size": fold["n_rows"]},
+                    metrics={name: fold[name] for name in ("r2_score", "rmse")},
+                )
+                for fold in folds
+            ]
+        workspace.runs.record(*parents, *children)
     rows = [
         score | {"model_type": specs[score["trial_no"]].model_type, "fold_size": score["n_rows"]} for score in scores
     ]
@@ -75,12 +77,14 @@ def grid_search(
     ]
     combinations = local_frame(spark, named, "trial_no int, params map<string, string>")
     stored = workspace.table("fold_scores")
-    with split_table(table, rule) as split:
+    settings = {"specs": specs, "n_folds": n_folds, "rule": rule, "name": experiment}
+    with workspace.execution("grid", **settings) as execution, split_table(table, rule) as split:
         stored.replace(cross_validate(split.train, specs, n_folds).join(F.broadcast(combinations), "trial_no"))
         ranking = sorted(rank_by_folds(stored.read()).collect(), key=lambda row: row.rank_no)
         require_rows(len(ranking))
         best = ranking[0]
-        run = Run(experiment, f"grid_search_{model_type}", params={"cv_folds": n_folds, "n_combinations": len(specs)})
+        run = execution.run(experiment, f"grid_search_{model_type}")
+        run.params = {"cv_folds": n_folds, "n_combinations": len(specs)}
         run.metrics = {"cv_r2_mean": best.mean_r2, "cv_r2_std": best.std_r2}
         workspace.runs.record(workspace.train(run, specs[best.trial_no], split))
     if run.status != FINISHED:
@@ -101,7 +105,7 @@ def check_reproducibility(table: DataFrame, specs: Sequence[ModelSpec], rule: Sp
     rearranged = table.repartition(limits.task_count(spark) + 1, scrambled).sortWithinPartitions(scrambled)
 
     def check(spec: ModelSpec) -> dict[str, Any]:
-        tries = [predictions(fit(spec, split.train), split.test) for split in (first, second)]
+        tries = side_by_side(spark, lambda split: predictions(fit(spec, split.train), split.test), (first, second))
         both = materialize(tries[0].withColumn("try_no", F.lit(0)).union(tries[1].withColumn("try_no", F.lit(1))))
         scores = sorted(regression_metrics(both, ["try_no"]).collect())
         if not scores:

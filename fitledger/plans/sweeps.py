@@ -1,4 +1,4 @@
-"""Comparing many models on one split. Each fit is a distributed job of its own, and several are submitted at a time."""
+"""Comparing many models on one split. Several are fitted at a time, and those of a kind share their passes."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -14,6 +14,7 @@ from fitledger.models.data import Dataset, Split, SplitRule, split_table, store_
 from fitledger.models.fitting import predictions
 from fitledger.models.trees import TreeModel
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, regression_metrics, with_errors
+from fitledger.operators.profile import content_hash
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, side_by_side
 from fitledger.tracking.fields import FINISHED, best_first, is_finished, metric, model_type
@@ -62,20 +63,27 @@ def parallel_sweep(
 ) -> DataFrame:
     """Fit all models on one stored split, rank them, and publish results, report, best model and a summary run.
 
-    A failed fit becomes a row with its error. Started again on the same workspace, only unfinished models are fitted.
+    A failed fit becomes a row with its error. After a stop or a failure, a start with the same settings and data fits
+    only the unfinished models.
     """
-    workspace.claim(rule=rule)
-    summary = Run(experiment, "sweep_summary")
-
-    def result_of(spec: ModelSpec) -> dict[str, Any]:
-        return workspace.step(
-            spec.run_name,
-            lambda: _result(workspace.train(Run(experiment, spec.run_name), spec, split)),
-            is_done=lambda result: result["status"] == FINISHED,
-        )
-
-    with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
-        ranked = _ranked(side_by_side(workspace.spark, result_of, _longest_first(specs), FITS_AT_ONCE), "run_name")
+    with workspace.execution("sweep", data=content_hash(table), specs=specs, rule=rule, name=experiment) as execution:
+        waiting = [spec for spec in specs if not execution.has_done(spec.run_name)]
+
+        def result_of(spec: ModelSpec) -> dict[str, Any]:
+            return execution.step(
+                spec.run_name,
+                lambda: _result(workspace.train(execution.run(experiment, spec.run_name), spec, split, among=waiting)),
+                is_done=lambda result: result["status"] == FINISHED,
+            )
+
+        summary = execution.run(experiment, "sweep_summary")
+        with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
+            ranked = _ranked(side_by_side(workspace.spark, result_of, _longest_first(specs), FITS_AT_ONCE), "run_name")
+        execution.has_work_left = any(result["status"] != FINISHED for result in ranked)
+        return _publish(workspace, ranked, summary)
+
+
+def _publish(workspace: Workspace, ranked: list[dict[str, Any]], summary: Run) -> DataFrame:
     results = local_frame(workspace.spark, ranked, RESULT_COLUMNS)
     workspace.table("results").replace(results.coalesce(1))
     figures = _report(results).first()
@@ -99,17 +107,9 @@ def tracked_sweep(
 ) -> DataFrame:
     """Give every model a run record, a saved model and a prediction table, and list all results in a summary CSV.
 
-    A failed run is recorded and the sweep goes on; runs that have finished are not repeated by a restart. Returns the
-    predictions and errors of all finished runs.
+    A failed run is recorded and the sweep goes on. After a stop or a failure, a start with the same settings and data
+    repeats no finished run. Returns the predictions and errors of all finished runs.
     """
-    workspace.claim(rule=rule)
-
-    def finished() -> DataFrame:
-        return workspace.runs.read().where((F.col("experiment") == experiment) & is_finished())
-
-    def names_done() -> set[str]:
-        wanted = finished().where(F.col("run_name").isin([spec.run_name for spec in specs]))
-        return {row.run_name for row in wanted.select("run_name").distinct().collect()}
 
     def run_one(spec: ModelSpec) -> None:
         def store_and_score(model: RegressionModel, test: Dataset) -> dict[str, Any]:
@@ -119,22 +119,29 @@ def tracked_sweep(
                 workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
             return regression_metrics(stored.read()).withColumnRenamed("n_rows", "test_size").first().asDict()
 
-        run = Run(experiment, spec.run_name, tags={"experiment_type": "model_comparison"})
-        workspace.runs.record(workspace.train(run, spec, split, store_and_score))
+        workspace.runs.record(workspace.train(runs[spec], spec, split, store_and_score, waiting))
+
+    def finished() -> DataFrame:
+        return workspace.runs.read().where(F.col("run_id").isin([run.run_id for run in runs.values()]) & is_finished())
 
-    done = names_done()
-    with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
-        waiting = [spec for spec in _longest_first(specs) if spec.run_name not in done]
-        side_by_side(workspace.spark, run_one, waiting, FITS_AT_ONCE)
+    def names_done() -> set[str]:
+        return {row.run_name for row in finished().select("run_name").collect()}
+
+    with workspace.execution("tracked", data=content_hash(table), specs=specs, rule=rule, name=experiment) as execution:
+        tags = {"experiment_type": "model_comparison"}
+        runs = {spec: execution.run(experiment, spec.run_name, tags=dict(tags)) for spec in specs}
+        with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
+            done = names_done()
+            waiting = [spec for spec in _longest_first(specs) if spec.run_name not in done]
+            side_by_side(workspace.spark, run_one, waiting, FITS_AT_ONCE)
+        done = names_done()
+        execution.has_work_left = len(done) < len(runs)
+        scores = [*map(metric, METRICS), metric("train_time_seconds").alias("train_time")]
+        results = finished().select("run_id", "run_name", model_type(), *scores).orderBy(*best_first("r2_score"))
+        workspace.table("results_summary", "csv").replace(results.drop("run_id"))
 
-    scores = [*map(metric, METRICS), metric("train_time_seconds").alias("train_time")]
-    results = finished().select("run_id", "run_name", model_type(), *scores).orderBy(*best_first("r2_score"))
-    workspace.table("results_summary", "csv").replace(results.drop("run_id"))
     schema = f"run_name string, {rule.columns.key} bigint, actual double, predicted double"
-    tables = (
-        workspace.table(f"predictions/{name}").read().withColumn("run_name", F.lit(name))
-        for name in sorted(names_done())
-    )
+    tables = (workspace.table(f"predictions/{name}").read().withColumn("run_name", F.lit(name)) for name in sorted(done))
     return reduce(DataFrame.unionByName, tables, with_errors(local_frame(workspace.spark, [], schema)))
 
 
@@ -146,10 +153,14 @@ def compare_models(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Train, save and record a few named models, and rank them by R2, ties going to the one listed first."""
-    runs = [Run(experiment, name, tags={"place": str(place)}) for place, name in enumerate(specs)]
-    with split_table(table, rule) as split:
-        side_by_side(workspace.spark, lambda run: workspace.train(run, specs[run.run_name], split), runs, FITS_AT_ONCE)
-    workspace.runs.record(*runs)
+
+    def train(run: Run) -> Run:
+        return workspace.train(run, specs[run.run_name], split, among=list(specs.values()))
+
+    with workspace.execution("comparison", specs=specs, rule=rule, name=experiment) as execution:
+        runs = [execution.run(experiment, name, tags={"place": str(place)}) for place, name in enumerate(specs)]
+        with split_table(table, rule) as split:
+            workspace.runs.record(*side_by_side(workspace.spark, train, runs, FITS_AT_ONCE))
     results = [_result(run) | {"place": place} for place, run in enumerate(runs)]
     return local_frame(workspace.spark, _ranked(results, "place"), RESULT_COLUMNS)
 

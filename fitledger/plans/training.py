@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import all_finite
+from fitledger.models.base import RegressionModel
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Split, SplitRule, split_table
 from fitledger.models.fitting import evaluate, fit
+from fitledger.models.trees import TreeModel
 from fitledger.monitoring.monitor import JobMonitor
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS
-from fitledger.operators.profile import DataQualityError, table_gate
+from fitledger.operators.profile import DataQualityError, content_hash, table_gate
 from fitledger.operators.splits import hash_split
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame
@@ -20,12 +22,12 @@ from fitledger.sources import raw_files
 from fitledger.sources.feature_tables import read_feature_table
 from fitledger.sources.ingest import gate_files
 from fitledger.sources.schemas import FEATURES, TARGET, VALUES
-from fitledger.tracking.run_log import Run
 
 logger = logging.getLogger(__name__)
 
 STANDARD_FOREST = ModelSpec.of("random_forest", n_estimators=100, max_depth=10, min_samples_split=5, min_samples_leaf=2)
 LEAST_SQUARES = ModelSpec.of("linear_regression")
+FEATURE_RANK_COLUMNS = "feature string, importance double, rank_no int, is_top5 boolean"
 
 
 def train_and_record(
@@ -33,11 +35,10 @@ def train_and_record(
 ) -> DataFrame:
     """Validate the data, train, evaluate the reloaded model, and store model, metrics and a run record.
 
-    Rows with a missing or infinite value are quarantined. Started again on the same workspace, the job resumes at the
-    first step that did not finish. Returns one row with the data's profile and the test metrics.
+    Rows with a missing or infinite value are quarantined. After a stop, a start with the same settings and data resumes at
+    the first step that did not finish. Returns one row with the data's profile and the test metrics.
     """
-    workspace.claim(data_path=data_path, spec=spec)
-    table, run = read_feature_table(workspace.spark, data_path), Run(experiment, spec.run_name)
+    table = read_feature_table(workspace.spark, data_path)
 
     def validate() -> dict[str, Any]:
         counted = Observation()
@@ -48,19 +49,21 @@ def train_and_record(
     def train() -> dict[str, Any]:
         return {"path": workspace.models.save(spec.model_type, fit(spec, split.train)), "train_size": split.train.size}
 
-    with split_table(table) as split:
-        profile = workspace.step("validate", validate)
-        trained = workspace.step("train", train)
-        scores = workspace.step("evaluate", lambda: evaluate(workspace.models.load(spec.model_type), split.test))
-
-    run.params = {"model_type": spec.model_type, **spec.params}
-    run.params |= {"train_size": trained["train_size"], "test_size": scores["test_size"]}
-    run.metrics, run.artifact_uri = {name: scores[name] for name in METRICS}, trained["path"].removesuffix("/model")
-    workspace.write_json("metrics.json", {"metrics": run.metrics, "params": run.params})
-    try:
-        workspace.step("track", lambda: workspace.runs.record(run))
-    except Exception as error:
-        logger.warning("The model is stored, but its run could not be recorded: %s", error)
+    settings = {"data": content_hash(table), "spec": spec, "name": experiment}
+    with workspace.execution("training", **settings) as execution, split_table(table) as split:
+        run = execution.run(experiment, spec.run_name, params={"model_type": spec.model_type, **spec.params})
+        profile = execution.step("validate", validate)
+        trained = execution.step("train", train)
+        scores = execution.step("evaluate", lambda: evaluate(workspace.models.load(spec.model_type), split.test))
+
+        run.params |= {"train_size": trained["train_size"], "test_size": scores["test_size"]}
+        run.metrics, run.artifact_uri = {name: scores[name] for name in METRICS}, trained["path"].removesuffix("/model")
+        workspace.write_json("metrics.json", {"metrics": run.metrics, "params": run.params})
+        try:
+            workspace.runs.record(run)
+        except Exception as error:
+            logger.warning("The model is stored, but its run could not be recorded: %s", error)
+            execution.has_work_left = True
     schema = f"""
         n_samples bigint, n_quarantined bigint, target_mean double, target_std double, train_size bigint,
         test_size bigint, {METRIC_COLUMNS}"""
@@ -95,13 +98,17 @@ def train_and_explain(
         workspace.write_text(f"plots/{name}.tsv", f"step\t{name}\n" + ("" if value is None else f"0\t{value}\n"))
     workspace.models.save(spec.model_type, model)
 
-    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
-    rows = [
-        {"feature": feature, "importance": importance, "rank_no": rank, "is_top5": rank <= 5, **sizes}
-        for rank, (feature, importance) in enumerate(ranked, 1)
+    rows = [feature | sizes for feature in ranked_features(model)]
+    return local_frame(workspace.spark, rows, f"{FEATURE_RANK_COLUMNS}, train_size bigint")
+
+
+def ranked_features(model: RegressionModel) -> list[dict[str, Any]]:
+    """A model's features by falling importance, ties by name; none for a model that has no importances."""
+    importances = model.importances() if isinstance(model, TreeModel) else {}
+    return [
+        {"feature": feature, "importance": importances[feature], "rank_no": rank, "is_top5": rank <= 5}
+        for rank, feature in enumerate(sorted(importances, key=lambda name: (-importances[name], name)), 1)
     ]
-    schema = "feature string, importance double, rank_no int, is_top5 boolean, train_size bigint"
-    return local_frame(workspace.spark, rows, schema)
 
 
 def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
@@ -131,10 +138,12 @@ def files_to_model(workspace: Workspace, source_files: DataFrame) -> DataFrame:
         workspace.write_json("metrics.json", scores)
         return scores
 
-    counts = workspace.step("gate", gate)
-    workspace.step("split", split_records)
+    with workspace.execution("baseline", data=content_hash(source_files)) as execution:
+        counts = execution.step("gate", gate)
+        execution.step("split", split_records)
+        scores = execution.step("train", train)
     schema = f"files_passed bigint, files_failed bigint, train_size bigint, test_size bigint, {METRIC_COLUMNS}"
-    return local_frame(workspace.spark, [counts | workspace.step("train", train)], schema)
+    return local_frame(workspace.spark, [counts | scores], schema)
 
 
 def train_monitored(

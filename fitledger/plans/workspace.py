@@ -1,9 +1,10 @@
-"""A job's output folder, with its models, run records and the record of the steps that are done."""
+"""A job's output folder, with its models, run records and executions."""
 
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -16,7 +17,7 @@ from fitledger.models.fitting import evaluate, fit
 from fitledger.models.store import ModelStore
 from fitledger.operators.metrics import METRICS
 from fitledger.sources import files
-from fitledger.sources.stored import Table
+from fitledger.sources.stored import Revisions, Table
 from fitledger.tracking.run_log import Run, RunLog, utc_now
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,37 @@ logger = logging.getLogger(__name__)
 DEFAULT_EXPERIMENT = "valuation"
 
 
+class Execution:
+    """One execution of a job, with the steps that are done. It keeps its ``id`` however often it is restarted."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.id = folder.rpartition("=")[2]
+        # Set by a job that ends with work left over, such as failed fits, so that its next start resumes this execution.
+        self.has_work_left = False
+
+    def run(self, experiment: str, run_name: str, **fields: Any) -> Run:
+        """A run that a restart records in the same place, and another execution beside it."""
+        return Run(experiment, run_name, self.id, **fields)
+
+    def step(self, name: str, work: Callable[[], Any], is_done: Callable[[Any], bool] = lambda _: True) -> Any:
+        """Do ``work`` and keep its small result if it ``is_done``, or return the result that an earlier start kept."""
+        try:
+            return files.read_json(self.spark, self._step_path(name))["result"]
+        except (FileNotFoundError, json.JSONDecodeError):
+            logger.info("Starting the step %s.", name)
+        if is_done(result := work()):
+            files.write_text(self.spark, self._step_path(name), json.dumps({"result": result}))
+        return result
+
+    def has_done(self, name: str) -> bool:
+        return files.exists(self.spark, self._step_path(name))
+
+    def _step_path(self, name: str) -> str:
+        return f"{self.folder}/steps/{quote(name, safe='=')}.json"
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -40,25 +72,35 @@ class Workspace:
     def write_text(self, name: str, text: str) -> None:
         files.write_text(self.spark, f"{self.folder}/{name}", text)
 
-    def step(self, name: str, work: Callable[[], Any], is_done: Callable[[Any], bool] = lambda _: True) -> Any:
-        """Do ``work`` and keep its small result if it ``is_done``, or return the result that an earlier start kept."""
-        path = f"{self.folder}/steps/{quote(name, safe='=')}.json"
-        try:
-            return files.read_json(self.spark, path)["result"]
-        except (FileNotFoundError, json.JSONDecodeError):
-            logger.info("Starting the step %s.", name)
-        if is_done(result := work()):
-            files.write_text(self.spark, path, json.dumps({"result": result}))
-        return result
+    @contextmanager
+    def execution(self, job: str, **settings: Any) -> Iterator[Execution]:
+        """Resume the last execution if it did not finish and had these very settings, or else begin a new one.
+
+        A job that keeps the results of steps must list the ``content_hash`` of its data among the settings.
+        """
+        executions, wanted = Revisions(self.spark, f"{self.folder}/executions"), _described(job=job, **settings)
+        last = next(reversed(executions.complete()), None)
+        is_open = last is not None and not files.exists(self.spark, f"{last}/finished")
+        if not is_open or files.read_json(self.spark, f"{last}/settings.json") != wanted:
+            with executions.create(job) as last:
+                files.write_json(self.spark, f"{last}/settings.json", wanted)
+        yield (execution := Execution(self.spark, last))
+        if not execution.has_work_left:
+            files.write_bytes(self.spark, f"{last}/finished", b"")
 
     def claim(self, **settings: Any) -> None:
-        """Refuse to resume steps that were done with other settings."""
-        wanted = {name: repr(value) for name, value in settings.items()}
-        if (found := self.step("settings", lambda: wanted)) != wanted:
+        """For a job whose results build up over many executions: refuse to add to results of other settings."""
+        wanted = _described(**settings)
+        if (found := Execution(self.spark, self.folder).step("settings", lambda: wanted)) != wanted:
             raise ValueError(f"{self.folder} holds a job with other settings, {found}. Choose a new output folder.")
 
     def train(
-        self, run: Run, spec: ModelSpec, split: Split, score: Callable[[RegressionModel, Dataset], dict] = evaluate
+        self,
+        run: Run,
+        spec: ModelSpec,
+        split: Split,
+        score: Callable[[RegressionModel, Dataset], dict] = evaluate,
+        among: Sequence[ModelSpec] = (),
     ) -> Run:
         """Fit, score and save a model under the run's name, and fill in the run. A failure only marks the run."""
         run.start_time = utc_now()
@@ -66,7 +108,7 @@ class Workspace:
         run.tags["algorithm_family"] = spec.family
         try:
             started = time.perf_counter()
-            model = fit(spec, split.train)
+            model = fit(spec, split.train, among)
             fitted = time.perf_counter()
             scores = score(model, split.test)
             inference_seconds = time.perf_counter() - fitted
@@ -84,3 +126,7 @@ class Workspace:
             run.params |= {"train_size": split.train.size, "test_size": split.test.size}
         run.end_time = utc_now()
         return run
+
+
+def _described(**settings: Any) -> dict[str, str]:
+    return {name: repr(value) for name, value in settings.items()}

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.operators.joins import balanced_join
 from fitledger.operators.ranking import highest, lowest
-from fitledger.session import materialize
+from fitledger.session import local_frame, materialize
+from fitledger.sources.schemas import SCHEMAS
 from fitledger.sources.stored import Table
 from fitledger.tracking.fields import metric
 from fitledger.tracking.run_log import utc_now
@@ -17,6 +18,7 @@ EXCLUSIVE_STAGES = ("Staging", "Production")
 # Whether a higher value of the metric is the better one.
 RANKED_METRICS = {"r2_score": True, "rmse": False}
 VERSION_KEY = ["model_name", "version_no"]
+STORED_COLUMNS = f"{SCHEMAS['model_versions']}, execution string"
 
 
 def best_and_worst_runs(runs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -124,6 +126,37 @@ class ModelRegistry:
         if not self.versions.exists():
             self.versions.replace(versions.withColumn("execution", F.lit(None).cast("string")))
 
+    def register(self, model_name: str, run_id: int) -> int:
+        """Add a run as the next version of a model, unless it is one already, and return the version's number."""
+        spark, own = self.versions.spark, self._versions_of(model_name)
+        highest_no, existing = own.agg(F.max("version_no"), F.max(F.when(own.run_id == run_id, own.version_no))).first()
+        if existing is not None:
+            return existing
+        version = {"model_name": model_name, "version_no": (highest_no or 0) + 1, "run_id": run_id}
+        self.versions.append(local_frame(spark, [version | {"stage": "None", "created_at": utc_now()}], STORED_COLUMNS))
+        return version["version_no"]
+
+    def move(self, model_name: str, version_no: int, stage: str) -> None:
+        """Put a version into a stage. Whichever held Staging or Production before it is archived."""
+        if stage not in STAGES:
+            raise ValueError(f"Unknown stage '{stage}'; choose from: {', '.join(STAGES)}.")
+        if self._versions_of(model_name).where(F.col("version_no") == version_no).isEmpty():
+            raise LookupError(f"The model '{model_name}' has no version {version_no}.")
+        new_stage = (
+            F.when(F.col("model_name") != model_name, F.col("stage"))
+            .when(F.col("version_no") == version_no, stage)
+            .when((F.col("stage") == stage) & F.lit(stage in EXCLUSIVE_STAGES), "Archived")
+            .otherwise(F.col("stage"))
+        )
+        self.versions.replace(self.versions.read().withColumn("stage", new_stage))
+
+    def version_in(self, model_name: str, stage: str) -> Row:
+        """The highest version of a model in a stage."""
+        found = self._versions_of(model_name).where(F.col("stage") == stage).orderBy(F.desc("version_no")).first()
+        if found is None:
+            raise LookupError(f"The model '{model_name}' has no version in the stage '{stage}'.")
+        return found
+
     def register_best(
         self, runs: DataFrame, execution: str, order_by: str = "r2_score", ascending: bool = False
     ) -> DataFrame:
@@ -161,3 +194,7 @@ class ModelRegistry:
         self.rejected_requests.replace(changes.rejected)
         self.versions.replace(changed.withColumn("stage", F.col("new_stage")).select(*before.columns))
         return changed.select(*VERSION_KEY, F.col("stage").alias("old_stage"), "new_stage", "n_applied")
+
+    def _versions_of(self, model_name: str) -> DataFrame:
+        stored = self.versions.read() if self.versions.exists() else local_frame(self.versions.spark, [], STORED_COLUMNS)
+        return stored.where(F.col("model_name") == model_name)

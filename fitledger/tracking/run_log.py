@@ -29,7 +29,7 @@ def describe(error: BaseException) -> str:
 
 @dataclass
 class Run:
-    """One training run. ``attempt`` tells apart deliberate reruns of the same name; a restart leaves it unchanged."""
+    """One training run. ``attempt`` names the execution that made it, and so tells reruns from restarts."""
 
     experiment: str
     run_name: str
@@ -76,6 +76,7 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.runs = KeyedTable(spark, f"{folder}/runs", ["run_id"])
         self.points = Table(spark, f"{folder}/metric_points")
 
@@ -99,6 +100,11 @@ class RunLog:
     def read(self) -> DataFrame:
         return self.runs.read() if self.runs.exists() else local_frame(self.spark, [], SCHEMAS["runs"])
 
+    def get(self, run_id: int) -> Row:
+        if (run := self.read().where(F.col("run_id") == run_id).first()) is None:
+            raise LookupError(f"There is no run {run_id} in {self.runs.root}.")
+        return run
+
     def best_with_model(self, experiment: str, order_by: str = "r2_score", ascending: bool = False) -> Row:
         """The experiment's best finished run that saved a model. Ties go to the earlier ``place`` in its comparison."""
         by_score, by_id = best_first("score", ascending)

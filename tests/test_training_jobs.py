@@ -8,16 +8,17 @@ import pytest
 from fitledger.configs.presets import Configuration, ConfigurationError
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.fitting import fit_in_task
 from fitledger.operators.profile import DataQualityError
-from fitledger.plans import configured, queries, selection, submitted, sweeps, training
+from fitledger.plans import configured, queries, releases, selection, submitted, sweeps, training
 from fitledger.plans import workspace as workspace_module
 from fitledger.plans.workspace import Workspace
 from fitledger.sources.formats import write_table
 from fitledger.sources.schemas import load
+from fitledger.tracking.registry import ModelRegistry
+from fitledger.tracking.reruns import compare_records
 from fitledger.tracking.run_log import RunLog
 from fitledger.tracking.summaries import child_rollup
-from tests.support import apply_terms, by_key, is_test_row, r2, ridge_terms, split_in_memory, table_of
+from tests.support import apply_terms, by_key, in_folds, is_test_row, nearest_mean, r2, ridge_terms, split_in_memory, table_of
 
 SMALL_SWEEP = [
     ModelSpec.of("ridge", alpha=1.0),
@@ -42,9 +43,9 @@ def fitted(monkeypatch):
     """The model types that workspaces have been asked to fit."""
     asked, fit = [], workspace_module.fit
 
-    def noting(spec, train):
+    def noting(spec, *others):
         asked.append(spec.model_type)
-        return fit(spec, train)
+        return fit(spec, *others)
 
     monkeypatch.setattr(workspace_module, "fit", noting)
     return asked
@@ -55,9 +56,8 @@ def stop(*_):
 
 
 def ridge_fold_scores(train, alpha, n_folds=5):
-    folds = np.array_split(np.arange(len(train.y)), n_folds)
-    terms = [ridge_terms(train.take(np.setdiff1d(np.arange(len(train.y)), fold)), alpha) for fold in folds]
-    return np.array([r2(train.y[fold], apply_terms(line, train.x[fold])) for fold, line in zip(folds, terms)])
+    folds = in_folds(train, n_folds)
+    return np.array([r2(held_out.y, apply_terms(ridge_terms(rest, alpha), held_out.x)) for rest, held_out in folds])
 
 
 def test_the_forest_job_resumes_after_a_stop_and_records_one_run(workspace, medium_dir, monkeypatch):
@@ -69,7 +69,7 @@ def test_the_forest_job_resumes_after_a_stop_and_records_one_run(workspace, medi
     with monkeypatch.context() as patch:
         patch.setattr(RunLog, "record", stop)
         result = training.train_and_record(workspace, data_path).first()
-    assert [training.train_and_record(workspace, data_path).first() for _ in range(2)] == [result, result]
+    assert training.train_and_record(workspace, data_path).first() == result
 
     assert (result.train_size, result.test_size, result.n_samples) == (
         len(train.y), len(test.y), len(train.y) + len(test.y)
@@ -79,8 +79,8 @@ def test_the_forest_job_resumes_after_a_stop_and_records_one_run(workspace, medi
     assert 0.83 < result.r2_score == pytest.approx(1 - result.rmse**2 / test.y.var())
     (run,) = workspace.runs.read().collect()
     assert run.metrics == json.loads(Path(workspace.folder, "metrics.json").read_text())["metrics"]
-    with pytest.raises(ValueError, match="other settings"):
-        training.train_and_record(workspace, data_path, ModelSpec.of("ridge"))
+    with pytest.raises(InterruptedError):
+        training.train_and_record(workspace, data_path)
 
 
 def test_the_forest_job_stops_without_usable_rows(workspace, tracts):
@@ -112,7 +112,7 @@ def test_files_to_model(spark, workspace):
     assert result[:5] == pytest.approx((2, 2, (~is_test).sum(), is_test.sum(), expected))
     held_back = workspace.table("gate").read().where("NOT passed").select("file_id", "failed_rule")
     assert sorted(held_back.collect()) == [(2, "feature_count"), (3, "empty")]
-    assert training.files_to_model(workspace, files.limit(0)).first() == result
+    assert training.files_to_model(workspace, files.where("file_id != 1")).first().files_passed == 1
 
 
 def test_monitored_runs_keep_their_failed_stage(spark, small_dir):
@@ -163,6 +163,51 @@ def test_multirun_numbers_its_jobs_and_falls_back_to_the_default_data(spark, sma
     assert Workspace(spark, f"{tmp_path}/3").models.load("ridge").spec.params["alpha"] == 10
 
 
+def test_a_configured_run_reads_its_layout_and_bears_its_names(spark, tmp_path):
+    records = np.random.default_rng(8).random((90, 14)).round(4)
+    (tmp_path / "data.csv").mkdir()
+    for name, part in zip("ab", np.split(records, 2)):
+        lines = ["A made-up delivery; see below.", "", "header", *(";".join(map(str, record)) for record in part)]
+        (tmp_path / "data.csv" / name).write_text("\n".join(lines))
+    layout = [f"data.raw_path={tmp_path}/data.csv", "data.separator=;", "data.header=2", "model=ridge"]
+    for names in (["training.experiment_name=layouts", "training.run_name=first"], []):
+        result = configured.train_configured(spark, f"{tmp_path}/out", "none.csv", None, [*layout, *names]).first()
+    runs = by_key(Workspace(spark, f"{tmp_path}/out").runs.read(), "experiment", "run_name")
+    assert runs.keys() == {("layouts", "first"), ("valuation", "ridge")}
+    assert dict(runs["layouts", "first"]["params"])["n_rows"] == "90" and result.top_features == []
+    rows, is_test = Block(np.arange(90), records[:, :-1], records[:, -1]), np.array(list(map(is_test_row, range(1, 91))))
+    expected = apply_terms(ridge_terms(rows.take(~is_test), 1.0), rows.x[is_test])
+    assert result.r2_score == pytest.approx(r2(rows.y[is_test], expected))
+
+
+def test_configured_training_ranks_features(spark, medium_dir):
+    rows = queries.configured_importances(spark, medium_dir).toPandas()
+    assert rows.groupby("model_type").importance.sum().to_list() == pytest.approx([1] * 5)
+    for model_type, own in rows.sort_values("rank_no").set_index("feature").groupby("model_type"):
+        assert own.importance.is_monotonic_decreasing and own.is_top5.sum() == 5 and own.index[0] in ("rm", "lstat")
+        assert model_type == "adaboost" or (set(own.index[:2]) == {"rm", "lstat"} and own.importance["b"] < 0.03)
+
+
+def test_releases_promote_and_roll_back(spark, small_dir, tracts):
+    train, test = split_in_memory(small_dir)
+    rows = queries.model_release_job(spark, small_dir).toPandas()
+    served = rows.groupby(["release_no", "stage", "version_no"]).size().to_dict()
+    held = [(1, "Production", 1), (1, "Staging", 2), (2, "Production", 2), (3, "Production", 1)]
+    assert served == dict.fromkeys(held, tracts.count())
+    assert rows.groupby(["version_no", "tract_id"]).predicted.nunique(dropna=False).max() == 1
+    rolled_back = rows[rows.release_no == 3].set_index("tract_id").predicted[test.ids]
+    assert rolled_back.to_numpy() == pytest.approx(apply_terms(ridge_terms(train, 1.0), test.x))
+
+
+def test_an_empty_stage_fails_clearly(workspace):
+    registry = ModelRegistry(workspace.spark, f"{workspace.folder}/registry")
+    assert [registry.register("homes", run_id) for run_id in (7, 8, 7)] == [1, 2, 1]
+    with pytest.raises(LookupError, match="no version in the stage 'Production'"):
+        releases.load_released(registry, workspace.runs, "homes", "Production")
+    with pytest.raises(LookupError, match="no version 3"):
+        registry.move("homes", 3, "Production")
+
+
 def test_submitted_configurations_use_their_own_settings_and_resume(spark, workspace, tracts, small_dir, monkeypatch):
     ridge = {"name": "ridge", "alpha": "10", "_remark": "ignored"}
     sections = [
@@ -178,9 +223,9 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
     tables = configs, load(spark, small_dir, "model_catalog"), tracts
     trained, train_recipes = [], submitted._train_recipes
 
-    def stopping_once(table, recipes):
+    def stopping_once(models, table, recipes):
         trained.append(len(recipes))
-        return stop() if len(trained) == 2 else train_recipes(table, recipes)
+        return stop() if len(trained) == 2 else train_recipes(models, table, recipes)
 
     monkeypatch.setattr(submitted, "_train_recipes", stopping_once)
     with pytest.raises(InterruptedError):
@@ -196,6 +241,12 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
     )
     assert rows[3].test_size > 1.5 * rows[0].test_size and rows[6].reason == "model.alpha,training.cv_folds"
 
+    best = max(rows[:4], key=lambda row: row.r2_score)
+    scored = selection.score_with_best(workspace.runs, "valuation", tracts, f"{workspace.folder}/scores")
+    assert scored.first().model_type == best.model_type and scored.count() == tracts.count()
+    with pytest.raises(ValueError, match="other settings"):
+        submitted.train_submitted(workspace, *tables[:2], tracts.where("tract_id > 9"))
+
 
 def test_the_standard_sweep_is_won_by_trees(spark, medium_dir):
     rows = by_key(queries.parallel_sweep_job(spark, medium_dir), "rank_no")
@@ -213,6 +264,29 @@ def test_a_sweep_goes_on_after_a_failure_and_refits_only_that(workspace, tracts,
     assert f"| 1 | {first[1]['run_name']} |" in Path(workspace.folder, "report.md").read_text()
 
 
+def test_a_sweep_does_not_resume_on_other_data(workspace, tracts):
+    specs = [SMALL_SWEEP[0], SMALL_SWEEP[-1]]
+    results = [sweeps.parallel_sweep(workspace, rows, specs) for rows in (tracts.where("tract_id < 200"), tracts)]
+    fewer, more = (by_key(result, "rank_no")[1]["test_size"] for result in results)
+    assert fewer < more and workspace.runs.read().count() == 2
+
+
+def test_every_execution_adds_its_runs_and_a_restart_adds_none(workspace, tracts, monkeypatch):
+    specs, record = {"line": SMALL_SWEEP[0]}, RunLog.record
+
+    def record_then_stop(*arguments):
+        record(*arguments)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunLog, "record", record_then_stop)
+        sweeps.compare_models(workspace, tracts, specs)
+    sweeps.compare_models(workspace, tracts, specs)
+    assert workspace.runs.read().count() == 1
+    sweeps.compare_models(workspace, tracts.where("tract_id > 50"), specs)
+    assert {"train_size", "rmse"} <= {row.entry for row in compare_records(workspace.runs.read()).collect()}
+
+
 def test_a_tracked_sweep_records_no_run_twice(workspace, tracts, small_dir, fitted):
     train, test = split_in_memory(small_dir)
     for _ in range(2):
@@ -248,15 +322,26 @@ def test_grid_search_tests_only_the_winner(workspace, tracts, small_dir):
     assert [rows[rank]["test_r2"] is None for rank in sorted(rows)] == [False, True, True, True]
     ranks = {dict(row["params"])["max_depth"]: rank for rank, row in rows.items()}
     assert ranks["50"] == ranks["40"] + 1
-    best = workspace.models.load("grid_search_decision_tree").spec
-    assert rows[1]["test_r2"] == pytest.approx(r2(test.y, fit_in_task(best, train).predict(test.x)))
+    scored = by_key(workspace.models.load("grid_search_decision_tree").transform(tracts), "tract_id")
+    assert rows[1]["test_r2"] == pytest.approx(r2(test.y, [scored[key]["predicted"] for key in test.ids]))
+    assert rows[1]["train_size"] == len(train.y)
     assert workspace.table("fold_scores").read().count() == 16 and workspace.runs.read().count() == 1
 
 
-@pytest.mark.parametrize(("query", "n_rows"), [(queries.grid_search_forest, 9), (queries.grid_search_knn, 6)])
-def test_the_standard_grids_rank_by_mean_score(spark, small_dir, query, n_rows):
-    rows = sorted(query(spark, small_dir).collect(), key=lambda row: -row.mean_r2)
-    assert [row.rank_no for row in rows] == list(range(1, n_rows + 1)) and rows[0].test_r2 is not None
+def test_every_forest_of_the_standard_grid_is_good(spark, medium_dir):
+    rows = sorted(queries.grid_search_forest(spark, medium_dir).collect(), key=lambda row: -row.mean_r2)
+    assert [row.rank_no for row in rows] == list(range(1, 10)) and min(rows[0].test_r2, rows[-1].mean_r2) > 0.75
+    assert [row.max_depth for row in rows[-3:]] == [5, 5, 5]
+
+
+def test_the_neighbor_grid_matches_brute_force(spark, small_dir):
+    train, test = split_in_memory(small_dir)
+    rows = sorted(queries.grid_search_knn(spark, small_dir).collect(), key=lambda row: -row.mean_r2)
+    for row in rows:
+        scores = [r2(held_out.y, nearest_mean(rest, held_out.x, *row[:2])) for rest, held_out in in_folds(train, 5)]
+        assert (row.mean_r2, row.std_r2) == pytest.approx((np.mean(scores), np.std(scores)))
+    assert [row.rank_no for row in rows] == list(range(1, 7))
+    assert rows[0].test_r2 == pytest.approx(r2(test.y, nearest_mean(train, test.x, *rows[0][:2])))
 
 
 def test_grid_search_without_rows_fails_clearly(workspace, tracts):
@@ -271,11 +356,9 @@ def test_training_repeats_on_rearranged_rows(spark, small_dir):
 
 def test_the_best_stored_model_scores_every_row(spark, small_dir, tracts):
     train, test = split_in_memory(small_dir)
-    lines = {name: fit_in_task(ModelSpec.of(name), train) for name in ("ridge", "lasso", "elastic_net")}
-    best = max(lines, key=lambda name: r2(test.y, lines[name].predict(test.x)))
     rows = by_key(queries.score_with_best_model(spark, small_dir), "tract_id")
-    assert len(rows) == tracts.count() and {row["model_type"] for row in rows.values()} == {best}
-    assert [rows[key]["predicted"] for key in test.ids] == pytest.approx(lines[best].predict(test.x))
+    assert len(rows) == tracts.count() and {row["model_type"] for row in rows.values()} == {"ridge"}
+    assert [rows[key]["predicted"] for key in test.ids] == pytest.approx(apply_terms(ridge_terms(train, 1.0), test.x))
     assert len(train.y) + len(test.y) < sum(row["predicted"] is not None for row in rows.values()) < len(rows)
 
 
