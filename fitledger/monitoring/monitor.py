@@ -1,6 +1,7 @@
 """Running a job as named stages whose timings, metrics and failures end up in the job history."""
 
 import time
+import traceback
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -60,7 +61,7 @@ class JobMonitor:
             with _timed(document):
                 yield run
         except Exception as error:
-            details["error_type"] = type(error).__name__
+            details.update(error_type=type(error).__name__, traceback=traceback.format_exc())
             raise
         finally:
             document.update(save_id=time.time_ns(), saved_at=utc_now())

@@ -12,11 +12,16 @@ from fitledger.functions.maps import or_empty, overlay, sorted_entries
 from fitledger.functions.numbers import finite, is_finite
 from fitledger.functions.text import fixed, markdown_header, markdown_row
 from fitledger.monitoring.history import with_stage_counts
+from fitledger.sources.ingest import quarantine_rejects
+from fitledger.sources.report_files import parse_failures
 from fitledger.sources.stored import Table
 from fitledger.tracking.run_log import utc_now
 
 SOURCE = "fitledger"
 FORMATS = ("json", "markdown", "text")
+FAILURE_LABELS = {
+    "job_name": "Job", "run_key": "Run", "failed_stage": "Stage", "error_type": "Error", "error_message": "Message"
+}
 
 
 def for_experiments(outcomes: DataFrame) -> DataFrame:
@@ -48,7 +53,10 @@ def for_experiments(outcomes: DataFrame) -> DataFrame:
 
 
 def for_job_runs(history: DataFrame) -> DataFrame:
-    """A success or error notification for every run in the job history that has ended."""
+    """A success or error notification for every run in the job history that has ended.
+
+    A ``traceback`` among a run's details is carried in all three formats.
+    """
     ended = with_stage_counts(history.where(F.col("status").isin("success", "failed")))
     succeeded = F.col("status") == "success"
     # The metrics of all stages; where several report the same one, the last has the say.
@@ -64,12 +72,14 @@ def for_job_runs(history: DataFrame) -> DataFrame:
         F.col("metrics"),
         F.col("details")["model"].alias("best_model"),
     )
+    traceback = F.col("details")["traceback"].alias("traceback")
+    error = F.struct(F.col("details")["error_type"].alias("type"), F.col("error_message").alias("message"), traceback)
     failure = _document(
         "error",
         "pipeline_error",
         F.struct(*run, "failed_stage").alias("pipeline"),
-        F.struct(F.col("details")["error_type"].alias("type"), F.col("error_message").alias("message")).alias("error"),
-        F.col("details").alias("context"),
+        error.alias("error"),
+        F.map_filter("details", lambda name, _: name != "traceback").alias("context"),
     )
     facts = {
         "Run": F.col("run_key"),
@@ -84,11 +94,35 @@ def for_job_runs(history: DataFrame) -> DataFrame:
         {
             "notification_type": F.when(succeeded, "pipeline_complete").otherwise("pipeline_error"),
             "json": F.when(succeeded, success).otherwise(failure),
-            **_for_people(title, facts, figures),
+            **_for_people(title, facts, figures, traceback),
         }
     )
 
 
+def write_failure_reports(report_files: DataFrame, output: str) -> DataFrame:
+    """Store a report on every error notification in ``<output>/reports``, as ``plain_text`` and as ``markdown``.
+
+    Both quote the notification's message, context and traceback in full. Malformed documents go to
+    ``<output>/quarantine``.
+    """
+    failures = quarantine_rejects(parse_failures(report_files), output)
+    context = F.transform(sorted_entries("context"), lambda entry: F.concat_ws(": ", entry.key, entry.value))
+    items, has_context = F.transform(context, lambda line: F.concat(F.lit("- "), line)), F.size(context) > 0
+    tracebacks = _traceback_sections(F.col("traceback"))
+
+    def report(title: str, label: str, heading: str, traceback: Column) -> Column:
+        facts = (F.concat(F.lit(label.format(text)), column) for column, text in FAILURE_LABELS.items())
+        return F.concat_ws("\n", F.lit(title), *facts, F.when(has_context, heading), items, traceback, F.lit(""))
+
+    forms = {
+        "plain_text": report("Failure report\n", "{}: ", "\nContext:", tracebacks["text"]),
+        "markdown": report("# Failure report\n", "- **{}:** ", "\n## Context\n", tracebacks["markdown"]),
+    }
+    reports = Table(report_files.sparkSession, f"{output}/reports")
+    reports.replace(failures.withColumns(forms).drop("context"))
+    return reports.read()
+
+
 def send(notifications: DataFrame, outbox: str) -> None:
     """Append notifications to text files below ``outbox``, one folder per format.
 
@@ -105,14 +139,28 @@ def _document(status: str, notification_type: str, *members: Column) -> Column:
     return F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in head.items()), *members))
 
 
-def _for_people(title: Column, facts: Mapping[str, Column], items: Column) -> dict[str, Column]:
-    """A title, the facts that are not null, and a list, as Markdown and as plain text."""
-    gap = F.lit("")
+def _traceback_sections(traceback: Column) -> dict[str, Column]:
+    """The closing section in Markdown and in plain text; null without a traceback."""
+    traceback = F.nullif(traceback, F.lit(""))
+    # A fence has to be longer than any run of backticks between its ends.
+    longest_run = F.array_max(F.array_append(F.regexp_extract_all(traceback, F.lit("`+"), 0), "``"))
+    fence = F.concat(F.lit("\n`"), longest_run)
+    return {
+        "markdown": F.concat(F.lit("\n## Traceback\n"), fence, F.lit("\n"), traceback, fence),
+        "text": F.concat(F.lit("\nTraceback:\n"), traceback),
+    }
+
+
+def _for_people(
+    title: Column, facts: Mapping[str, Column], items: Column, traceback: Column | None = None
+) -> dict[str, Column]:
+    """A title, the facts that are not null, a list and any traceback, as Markdown and as plain text."""
+    gap, closing = F.lit(""), _traceback_sections(F.lit("") if traceback is None else traceback)
     bullets = F.transform(items, lambda item: F.concat(F.lit("- "), item))
     rows = [F.when(value.isNotNull(), markdown_row(F.lit(label), value)) for label, value in facts.items()]
     lines = [F.concat(F.lit(f"{label}: "), value.cast("string")) for label, value in facts.items()]
-    heading = F.concat(F.lit("# "), title)
+    heading, header = F.concat(F.lit("# "), title), markdown_header("Item", "Value")
     return {
-        "markdown": F.concat_ws("\n", heading, gap, markdown_header("Item", "Value"), *rows, gap, bullets, gap),
-        "text": F.concat_ws("\n", title, *lines, bullets, gap),
+        "markdown": F.concat_ws("\n", heading, gap, header, *rows, gap, bullets, closing["markdown"], gap),
+        "text": F.concat_ws("\n", title, *lines, bullets, closing["text"], gap),
     }

@@ -56,3 +56,8 @@ def job_run_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success or error notification of every job run that has ended, in all three formats."""
     rendered = notifications.for_job_runs(history.current_saves(load(spark, data_dir, "job_history")))
     return rendered.select("job_name", "run_key", "notification_type", "failed_stage", *notifications.FORMATS)
+
+
+def failure_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable report on every error notification, with its message, context and traceback."""
+    return notifications.write_failure_reports(load(spark, data_dir, "report_files"), scratch_folder(spark, "failures"))

@@ -67,8 +67,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write strictly valid JSON. Like Spark's own writer, it quotes numbers that are not finite."""
-    write_text(spark, path, json.dumps(_quote_non_finite(document), indent=2, ensure_ascii=False) + "\n")
+    write_text(spark, path, as_json(document))
+
+
+def as_json(document: Any) -> str:
+    """Strictly valid JSON. Like Spark's own writer, it quotes numbers that are not finite."""
+    return json.dumps(_quote_non_finite(document), indent=2, ensure_ascii=False) + "\n"
 
 
 def _quote_non_finite(value: Any) -> Any:

@@ -37,6 +37,9 @@ NOTIFICATION_SCHEMA = """
     pipeline struct<name string, run_id string, duration_seconds double, failed_stage string>,
     experiment struct<name string, duration_seconds double>,
     error struct<type string>, metrics struct<r2_score double>, best_model variant"""
+FAILURE_SCHEMA = """
+    notification_type string, pipeline struct<name string, run_id string, failed_stage string>,
+    error struct<type string, message string, traceback string>, context map<string, variant>"""
 HEALTH_STATES = ("healthy", "degraded", "unhealthy")
 
 
@@ -146,6 +149,22 @@ def parse_notifications(report_files: DataFrame) -> Parsed:
     return Parsed(rows, _rejected_files(documents.where(~is_known), reason))
 
 
+def parse_failures(report_files: DataFrame) -> Parsed:
+    """The error notifications in full. Members of their ``context`` that are no strings are given as JSON."""
+    documents, doc = with_document(_of_kind(report_files, "notification"), FAILURE_SCHEMA), F.col("doc")
+    rows = documents.where(doc.notification_type == "pipeline_error").select(
+        "report_id",
+        doc.pipeline["name"].alias("job_name"),
+        doc.pipeline.run_id.alias("run_key"),
+        doc.pipeline.failed_stage.alias("failed_stage"),
+        doc.error.type.alias("error_type"),
+        doc.error.message.alias("error_message"),
+        doc.error.traceback.alias("traceback"),
+        F.transform_values(doc.context, lambda _, value: value.cast("string")).alias("context"),
+    )
+    return Parsed(rows, _rejected_files(documents.where(doc.isNull()), F.lit("malformed JSON")))
+
+
 def parse_health_checks(report_files: DataFrame) -> Parsed:
     """Per health document, how many services are in each state, and the worst state among them."""
     documents = with_document(_of_kind(report_files, "health"), "services array<variant>").withColumn(

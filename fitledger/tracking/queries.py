@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import load
 from fitledger.tracking import documents, points, predictions, rankings, registry, reruns, summaries
+from fitledger.tracking.artifacts import ArtifactStore
 from fitledger.tracking.fields import FINISHED
+from fitledger.tracking.run_log import RunLog
 
 RECENT_GOOD_FORESTS = rankings.RunFilter(
     status=FINISHED,
@@ -50,6 +52,11 @@ def compare_top_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter of each experiment's ten best runs, and whether it varies among them."""
+    return rankings.compare_params(load(spark, data_dir, "runs"))
+
+
 def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All finished runs by R2, with the best R2, RMSE and MAE of each experiment flagged."""
     return rankings.comparison_table(load(spark, data_dir, "runs"))
@@ -136,6 +143,13 @@ def export_run_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attach_run_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the files that jobs wrote to their runs, and list them as read back through each run."""
+    store = ArtifactStore(RunLog(spark, scratch_folder(spark, "tracking")))
+    store.import_files(load(spark, data_dir, "report_files"))
+    return store.listing().drop("run_id")
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every stored prediction, written so that each run can be read and replaced alone."""
     return predictions.store_errors(load(spark, data_dir, "predictions"), scratch_folder(spark, "errors"))

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitledger.functions.maps import without_nulls
 from fitledger.models.catalog import with_catalog
 from fitledger.operators.metrics import METRICS
 from fitledger.operators.ranking import highest, number_rows, top_k
@@ -87,6 +88,32 @@ def side_by_side_table(
     return _best_runs(runs, order_by, ascending, limit, *columns)
 
 
+def compare_params(runs: DataFrame, order_by: str = "r2_score", ascending: bool = False, limit: int = 10) -> DataFrame:
+    """Each experiment's best runs of any status, with a row for every parameter that any of them logged.
+
+    ``varies`` tells whether their values of that parameter differ, an absent one counting as a value of its own.
+    """
+    best = _best_runs(runs, order_by, ascending, limit, without_nulls("params").alias("params"))
+    logged = F.array_distinct(F.flatten(F.collect_list(F.map_keys("params")).over(Window.partitionBy("experiment"))))
+    value, alike = F.col("param_value"), Window.partitionBy("experiment", "param")
+    varies = F.bool_or(value.isNull()).over(alike) | (F.min(value).over(alike) != F.max(value).over(alike))
+    return (
+        best.withColumn("logged", logged)
+        .withColumn("param", F.explode("logged"))
+        .select("run_id", "param", "experiment", "rank_no", F.col("params")[F.col("param")].alias("param_value"))
+        .withColumn("varies", varies)
+    )
+
+
+def param_table(
+    runs: DataFrame, experiment: str, order_by: str = "r2_score", ascending: bool = False, limit: int = 10
+) -> DataFrame:
+    """``side_by_side_table`` for one experiment, with a column for every parameter that its best runs logged."""
+    own = runs.where(F.col("experiment") == experiment)
+    found = compare_params(own, order_by, ascending, limit).select("param").distinct().collect()
+    return side_by_side_table(own, [order_by], sorted(row.param for row in found), order_by, ascending, limit)
+
+
 def _best_runs(runs: DataFrame, order_by: str, ascending: bool, limit: int, *columns: Column | str) -> DataFrame:
     slim = runs.select("run_id", "experiment", metric(order_by).alias("score"), F.struct(*columns).alias("shown"))
     best = top_k(slim, ["experiment"], best_first("score", ascending), limit)
