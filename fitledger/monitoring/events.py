@@ -18,8 +18,9 @@ TASK_EVENTS = {
     "task_retry": "n_retry",
 }
 DAG_EVENTS = ("dag_started", "dag_success", "dag_failed")
+ALERT_LEVELS = {"task_retry": "WARNING", "task_failed": "ERROR", "dag_failed": "ERROR"}
 EVENT_SCHEMA = """
-    event_type string, timestamp string, error struct<type string>,
+    event_type string, timestamp string, error struct<type string, message string>,
     task_context struct<dag_id string, run_id string, task_id string, try_number int, duration double>,
     dag_context struct<dag_id string, run_id string>"""
 
@@ -58,16 +59,33 @@ def parse_events(deliveries: DataFrame) -> DataFrame:
                 "event_type": doc.event_type,
                 "duration_seconds": doc.task_context.duration,
                 "error_type": doc.error.type,
+                "error_message": doc.error.message,
             }
         )
         .select(
-            *("delivery_id", *EVENT, "duration_seconds", "error_type"),
+            *("delivery_id", *EVENT, "duration_seconds", "error_type", "error_message"),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("body")).alias("body"),
         )
     )
 
 
+def without_copies(parsed: DataFrame) -> DataFrame:
+    """Each parsed event once. Invalid bodies are never copies of each other, however little could be read from them."""
+    marked = parsed.withColumn("_invalid", F.when(F.isnotnull("reason"), F.col("delivery_id")))
+    return marked.dropDuplicates([*EVENT, "_invalid"]).drop("_invalid")
+
+
+def failure_alerts(event_files: DataFrame) -> DataFrame:
+    """From rows of ``file_path`` and ``body``, one alert per failure or retry, and the invalid files with a reason."""
+    parsed = parse_events(event_files.withColumnRenamed("file_path", "delivery_id"))
+    level = F.coalesce(*(F.when(_is(event_type), level) for event_type, level in ALERT_LEVELS.items()))
+    return without_copies(parsed.where(F.isnotnull("reason") | level.isNotNull())).select(
+        *(*EVENT, level.alias("alert_level"), "error_type", "error_message"),
+        *(F.col("delivery_id").alias("file_path"), "reason"),
+    )
+
+
 def valid_events(deliveries: DataFrame) -> DataFrame:
     return parse_events(deliveries).where(F.isnull("reason")).drop("reason", "body")
 

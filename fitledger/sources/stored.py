@@ -7,7 +7,7 @@ table as it was. Nothing is deleted; ``Table.superseded`` names what may be expi
 
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +77,11 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "more")
 
+    def append_once(self, label: str, rows: Callable[[], DataFrame]) -> None:
+        """Append, unless a write with this label has been completed before."""
+        if not any(path.endswith(f"-{label}-more") for path in self._revisions.complete()):
+            self._write(rows(), f"{label}-more")
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need."""
         complete = self._revisions.complete()

@@ -1,15 +1,15 @@
-"""Streams that read a folder of arriving Parquet files and keep a table up to date."""
+"""Streams that read a folder of arriving files and keep a table up to date."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from fitledger.sources import files
-from fitledger.sources.stored import KeyedTable
+from fitledger.sources.stored import KeyedTable, Table
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,13 @@ class StreamFolders:
     poll_interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch)
-        # By default Spark skips files that were last changed over a week before the newest one it has seen.
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(self.input)
+        """The rows of arriving Parquet files."""
+        return self._reader(spark).schema(schema).parquet(self.input)
+
+    def read_documents(self, spark: SparkSession) -> DataFrame:
+        """The ``file_path`` and whole ``body`` of each arriving JSON file that is not empty."""
+        documents = self._reader(spark).text(self.input, wholetext=True, pathGlobFilter="*.json")
+        return documents.select("_metadata.file_path", F.col("value").alias("body"))
 
     def upsert(self, aggregated: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """After each batch, upsert the groups that it changed. A batch that is repeated writes the same rows again."""
@@ -43,19 +47,40 @@ class StreamFolders:
 
         Both partitions belong to one sink, so the input is read once and they can never be out of step.
         """
-        routed = rows.withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
+        routed = _with_outcome(rows)
         files.write_text(rows.sparkSession, f"{self.output}/_schema", routed.schema.toDDL())
         return self._start(routed.writeStream.partitionBy("outcome").format("parquet").option("path", self.output))
 
+    def append_by_batch(self, arrivals: DataFrame, work: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """``append`` for work that a stream cannot do. Writes bear the batch's number, so a repeated one adds nothing."""
+        table = Table(arrivals.sparkSession, self.output, partition_by=["outcome"])
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            table.append_once(f"batch{batch_id}", lambda: _with_outcome(work(rows)))
+
+        return self._start(arrivals.writeStream.foreachBatch(write))
+
     def appended(self, spark: SparkSession, outcome: str = "accepted") -> DataFrame:
-        schema = files.read_bytes(spark, f"{self.output}/_schema").decode()
-        return spark.read.schema(schema).parquet(self.output).where(F.col("outcome") == outcome).drop("outcome")
+        if (by_batch := Table(spark, self.output)).exists():
+            rows = by_batch.read()
+        else:
+            rows = spark.read.schema(files.read_bytes(spark, f"{self.output}/_schema").decode()).parquet(self.output)
+        return rows.where(F.col("outcome") == outcome).drop("outcome")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark skips files that were last changed over a week before the newest one it has seen.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return spark.readStream.options(**options)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def _with_outcome(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
+
+
 def backfill_folders(table: DataFrame, folder: str, n_batches: int = 3) -> StreamFolders:
     """Lay out a table's rows below ``folder`` as files that a stream works off in ``n_batches`` batches."""
     arrivals = f"{folder}/input"

@@ -4,7 +4,7 @@ None sets a watermark: deliveries can be days late and copies days apart, and dr
 State is therefore kept per event or group for good. Its keys are fine-grained, so no run or workflow is a hot spot.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,10 +24,12 @@ WINDOW_KEY = ["dag_id", "window_start"]
 
 def ingest_events(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
     """Append each scheduler event once, and quarantine invalid bodies with their ``delivery_id`` and a reason."""
-    parsed = events.parse_events(folders.read(spark, SCHEMAS["task_events"]))
-    # Invalid bodies are never copies of each other, however little could be read from them.
-    distinct = parsed.withColumn("_invalid", F.when(F.isnotnull("reason"), F.col("delivery_id")))
-    return folders.append(distinct.dropDuplicates([*events.EVENT, "_invalid"]).drop("_invalid"))
+    return folders.append(events.without_copies(events.parse_events(folders.read(spark, SCHEMAS["task_events"]))))
+
+
+def raise_failure_alerts(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
+    """Watch the scheduler's own JSON files, one per event, and append an alert for every failure and retry."""
+    return folders.append(events.failure_alerts(folders.read_documents(spark)))
 
 
 def count_events(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
@@ -57,10 +59,16 @@ def follow_predictions(spark: SparkSession, folders: StreamFolders) -> Streaming
 
 
 def score_arrivals(spark: SparkSession, folders: StreamFolders, model_path: str) -> StreamingQuery:
-    """Append a saved model's prediction for every arriving row, and quarantine rows with an unusable feature."""
+    """Append a saved model's prediction for every arriving row, and quarantine rows with an unusable feature.
+
+    Each batch is scored as a table, so that models which score by a join work like any other.
+    """
     model = load_model(spark, model_path)
     key, features, target = model.columns
-    unusable = F.coalesce(*(F.when(~is_finite(name), f"{name} is missing or not finite") for name in features))
-    error = finite(F.col(target)) - F.col("predicted")
-    scored = model.transform(folders.read(spark, SCHEMAS["tracts"]))
-    return folders.append(scored.select(key, "predicted", error.alias("error"), unusable.alias("reason")))
+
+    def score(rows: DataFrame) -> DataFrame:
+        unusable = F.coalesce(*(F.when(~is_finite(name), f"{name} is missing or not finite") for name in features))
+        error = finite(F.col(target)) - F.col("predicted")
+        return model.transform(rows).select(key, "predicted", error.alias("error"), unusable.alias("reason"))
+
+    return folders.append_by_batch(folders.read(spark, SCHEMAS["tracts"]), score)

@@ -1,18 +1,20 @@
 """Streams are stopped halfway and restarted, and must end with what SQL over the whole table gives."""
 
+import json
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fitledger import limits
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import split_table
 from fitledger.models.fitting import fit
 from fitledger.models.store import ModelStore
 from fitledger.monitoring import events
 from fitledger.sources.schemas import load
-from fitledger.sources.stored import KeyedTable
+from fitledger.sources.stored import KeyedTable, Table
 from fitledger.streaming import jobs, queries
 from fitledger.streaming.folders import StreamFolders
 from tests.support import apply_terms, assert_same_rows, by_key, ridge_terms, run_sql, settings, split_in_memory
@@ -91,15 +93,49 @@ def test_stream_scoring_uses_the_ridge_fitted_beforehand(spark, small_dir):
 
 
 @pytest.mark.parametrize("model_type", ["decision_tree", "knn"])
-def test_other_saved_models_score_streams_too(spark, awkward_dir, folders, tmp_path, model_type):
+def test_joining_models_score_streams_despite_a_crash(spark, awkward_dir, folders, tmp_path, monkeypatch, model_type):
     tracts = load(spark, awkward_dir, "tracts")
     with split_table(tracts) as split:
         model = fit(ModelSpec.of(model_type), split.train)
     path = ModelStore(spark, f"{tmp_path}/models").save("model", model)
-    for half in (0, 1):
-        deliver(awkward_dir, "tracts", folders, half)
+    append_once = Table.append_once
+
+    def append_then_crash(*arguments):
+        append_once(*arguments)
+        raise InterruptedError("crashed")
+
+    with settings(spark, {limits.BROADCAST_BYTES: 100}):
+        deliver(awkward_dir, "tracts", folders, 0)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed"):
+            patch.setattr(Table, "append_once", append_then_crash)
+            jobs.score_arrivals(spark, folders, path).awaitTermination()
+        deliver(awkward_dir, "tracts", folders, 1)
         jobs.score_arrivals(spark, folders, path).awaitTermination()
     in_batch = model.transform(tracts).where("predicted IS NOT NULL").select("tract_id", "predicted")
     assert_same_rows(folders.appended(spark).select("tract_id", "predicted").toArrow(), in_batch.toArrow())
     quarantined = folders.appended(spark, "quarantined").collect()
     assert {row.reason.split()[0] for row in quarantined} == {"rad", "crim", "b", "chas"}
+
+
+def test_alerts_are_raised_once_from_the_event_files(spark, folders):
+    task = {"dag_id": "d", "run_id": "r", "task_id": "t", "try_number": 1}
+    error = {"type": "OSError", "message": 'two\n"lines" of größe' + "!" * 5000}
+    failed = {"event_type": "task_failed", "timestamp": "2025-03-04T08:00:01", "task_context": task, "error": error}
+    ended = {"event_type": "dag_failed", "timestamp": "2025-03-01T00:00:00", "dag_context": task}
+    deliveries = [
+        {"first": json.dumps(failed, indent=2), "fine": json.dumps(failed | {"event_type": "task_success"}), "cut": "{"},
+        {"copy": json.dumps(failed), "retry": json.dumps(failed | {"event_type": "task_retry"})},
+        {"late": json.dumps(ended), "empty": ""},
+    ]
+    for bodies in deliveries:
+        for name, body in bodies.items():
+            Path(folders.input, f"{name}.json").write_text(body)
+        jobs.raise_failure_alerts(spark, folders).awaitTermination()
+    alerts = folders.appended(spark).select("event_type", "alert_level", "task_id", "error_message").collect()
+    assert sorted(alerts) == [
+        ("dag_failed", "ERROR", "", None),
+        ("task_failed", "ERROR", "t", error["message"]),
+        ("task_retry", "WARNING", "t", error["message"]),
+    ]
+    (invalid,) = folders.appended(spark, "quarantined").collect()
+    assert invalid.file_path.endswith("/cut.json") and invalid.reason == "malformed JSON"
