@@ -12,10 +12,11 @@ from fitledger.models.catalog import CATALOG, catalog_frame
 from fitledger.models.data import SplitRule
 from fitledger.models.store import ModelStore, fit_or_load
 from fitledger.monitoring.monitor import JobMonitor
+from fitledger.monitoring.notifications import write_failure_reports
 from fitledger.monitoring.reports import write_reports
 from fitledger.operators.metrics import METRIC_COLUMNS, regression_metrics
 from fitledger.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
-from fitledger.plans import configured, selection, submitted, sweeps, training
+from fitledger.plans import configured, releases, selection, submitted, sweeps, training
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.queries import all_queries
 from fitledger.session import build_session, local_frame
@@ -27,8 +28,9 @@ from fitledger.sources.report_files import read_report_files
 from fitledger.sources.schemas import SCHEMAS
 from fitledger.streaming import jobs
 from fitledger.streaming.folders import StreamFolders
-from fitledger.tracking.rankings import prune
-from fitledger.tracking.registry import ModelRegistry
+from fitledger.tracking.artifacts import ArtifactStore
+from fitledger.tracking.rankings import param_table, prune
+from fitledger.tracking.registry import STAGES, ModelRegistry
 from fitledger.tracking.run_log import RunLog
 
 logger = logging.getLogger(__name__)
@@ -42,11 +44,14 @@ SOURCES = "--sources", {"required": True, "help": "a Parquet table of downloaded
 REPORT_FILES = "--files", {"required": True, "help": "a Parquet table of report files, or a folder of them"}
 TRACKING = "--tracking", {"required": True, "help": "the tracking folder that a training job wrote"}
 REGISTRY = "--registry", {"required": True, "help": "the folder of the model registry"}
+MODEL_NAME = "--name", {"default": DEFAULT_EXPERIMENT, "help": "the name of the registered model"}
+STAGE = "--stage", {"choices": STAGES, "default": "Production"}
 EXPERIMENT = "--experiment", {"default": DEFAULT_EXPERIMENT}
 OVERRIDES = "overrides", {"nargs": "*", "metavar": "setting=value", "help": "for example model=ridge model.alpha=0.1"}
 RANKING = ("--metric", {"default": "r2_score"}), ("--ascending", {"action": "store_true", "help": "lower is better"})
 STREAMS = {
     "events": jobs.ingest_events,
+    "alerts": jobs.raise_failure_alerts,
     "event-counts": jobs.count_events,
     "attempts": jobs.pair_attempts,
     "workflow-runs": jobs.follow_dag_runs,
@@ -54,7 +59,7 @@ STREAMS = {
     "predictions": jobs.follow_predictions,
 }
 STREAM_FOLDERS = (
-    ("--input", {"required": True, "help": "the folder in which Parquet files arrive"}),
+    ("--input", {"required": True, "help": "the folder in which files arrive: JSON for alerts, otherwise Parquet"}),
     OUTPUT,
     ("--checkpoint", {"required": True, "help": "the folder in which the stream keeps its progress"}),
     ("--files-per-batch", {"type": int, "default": StreamFolders.files_per_batch}),
@@ -121,7 +126,7 @@ def _pipeline(spark: SparkSession, given: Namespace) -> DataFrame:
 def _train(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train from defaults, a preset and overrides, with optional cross-validation."""
     job = configured.train_multirun if given.multirun else configured.train_configured
-    return job(spark, given.output, given.data, given.preset, given.overrides).drop("settings")
+    return job(spark, given.output, given.data, given.preset, given.overrides).drop("settings", "features")
 
 
 @_command("cached", DATA, ("--cache", {"required": True, "help": "the folder of the model cache"}), OVERRIDES)
@@ -180,6 +185,26 @@ def _score(spark: SparkSession, given: Namespace) -> DataFrame:
     return selection.score_with_best(runs, given.experiment, rows, given.output)
 
 
+@_command("compare", TRACKING, EXPERIMENT, *RANKING, ("--top", {"type": int, "default": 10}))
+def _compare(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Show an experiment's best runs with every parameter that they logged."""
+    return param_table(RunLog(spark, given.tracking).read(), given.experiment, given.metric, given.ascending, given.top)
+
+
+@_command(
+    "attach",
+    TRACKING,
+    ("--run", {"type": int, "required": True, "help": "the id of a recorded run"}),
+    ("--under", {"help": "a sub-folder of the run's artifacts"}),
+    ("path", {"help": "a file or a folder"}),
+)
+def _attach(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Attach files to a run, and list its artifacts."""
+    store = ArtifactStore(RunLog(spark, given.tracking))
+    store.attach_files(given.run, given.path, given.under)
+    return store.listing(given.run)
+
+
 @_command(
     "prune",
     TRACKING,
@@ -215,6 +240,19 @@ def _apply_stages(spark: SparkSession, given: Namespace) -> DataFrame:
     return ModelRegistry(spark, given.registry).apply_requests(requests).where("old_stage != new_stage")
 
 
+@_command("move", REGISTRY, MODEL_NAME, ("--version", {"type": int, "required": True}), STAGE)
+def _move(spark: SparkSession, given: Namespace) -> None:
+    """Promote or roll back to a version, archiving the one that held its stage."""
+    ModelRegistry(spark, given.registry).move(given.name, given.version, given.stage)
+
+
+@_command("score-released", REGISTRY, TRACKING, MODEL_NAME, STAGE, DATA, OUTPUT)
+def _score_released(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Score a table with the version that a model name and a stage stand for."""
+    stores = ModelRegistry(spark, given.registry), RunLog(spark, given.tracking)
+    return releases.score_released(*stores, given.name, given.stage, read_feature_table(spark, given.data), given.output)
+
+
 @_command("load-results", REPORT_FILES, OUTPUT)
 def _load_results(spark: SparkSession, given: Namespace) -> DataFrame:
     """Append new results summaries to the results table."""
@@ -227,6 +265,12 @@ def _report(spark: SparkSession, given: Namespace) -> DataFrame:
     return write_reports(read_report_files(spark, given.files), given.output, given.title)
 
 
+@_command("failures", REPORT_FILES, OUTPUT)
+def _failures(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Write a report on every error notification."""
+    return write_failure_reports(read_report_files(spark, given.files), given.output).drop("plain_text", "markdown")
+
+
 def _stream_folders(given: Namespace) -> StreamFolders:
     return StreamFolders(given.input, given.output, given.checkpoint, given.files_per_batch, given.poll)
 

@@ -46,6 +46,9 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
     assert run("register --tracking {out}/job/tracking --registry {out}/registry --execution first") == 0
     assert run("apply-stages --registry {out}/registry --requests {tables}/stage_requests.parquet") == 0
     assert run("score --tracking {out}/job/tracking --data {tracts} --output {out}/scores") == 0
+    released = "score-released --registry {out}/registry --tracking {out}/job/tracking --data {tracts} --output {out}/live"
+    assert [run(released), run("move --registry {out}/registry --version 1"), run(released)] == [1, 0, 0]
+    assert run("compare --tracking {out}/job/tracking --top 2") == 0
     assert run("prune --tracking {out}/job/tracking --keep 1 --apply") == 0
     (kept,) = RunLog(spark, f"{tmp_path}/job/tracking").read().collect()
     assert Table(spark, f"{tmp_path}/registry/versions").read().first()[:4] == ("valuation", 1, "None", kept.run_id)
@@ -64,6 +67,7 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
         "grid-search --data {tracts} --output {out} --folds 3 ridge alpha=0.1,10",
         "load-results --files {tables}/report_files.parquet --output {out}",
         "report --files {tables}/report_files.parquet --output {out} --title Results",
+        "failures --files {tables}/report_files.parquet --output {out}",
         "query leaderboard --tables {tables} --output {out}/leaders.csv",
     ],
 )
