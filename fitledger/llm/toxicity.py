@@ -43,14 +43,16 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 class Training:
     """How the classifier is fitted.
 
-    It learns from a sample of at most ``max_rows`` labelled texts. Its features are the ``max_features`` words and stems
-    most clearly tied to toxic texts, among those ``min_lift`` times as frequent there as in others. ``sparsity`` weighs
-    the L1 penalty, and ``counterfactual_weight`` each sentence's mean squared change of the logit under swaps.
+    It learns from a sample of at most ``max_rows`` labelled texts. Its features are the ``max_features`` words and
+    stems most clearly tied to toxic texts: ``min_lift`` times as frequent there, with a log-likelihood ratio of
+    ``min_evidence``, which chance reaches once in some ten thousand words. ``sparsity`` weighs the L1 penalty, and
+    ``counterfactual_weight`` each sentence's mean squared change of the logit under swaps.
     """
 
     max_rows: int = 30_000
     max_features: int = 8192
     min_lift: float = 3.0
+    min_evidence: float = 7.0
     sparsity: float = 0.3
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -174,7 +176,8 @@ def _select_features(examples: DataFrame, training: Training, folder: str) -> pa
     toxic, clean = F.col("toxic"), F.col("clean")
     ratio = toxic * F.log(toxic / (toxic + clean) / share)
     ratio += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
-    telling = counts.where((toxic > 1) & (toxic / share >= training.min_lift * clean / (1 - share)))
+    has_lift = toxic / share >= training.min_lift * clean / (1 - share)
+    telling = counts.where(has_lift & (ratio >= training.min_evidence))
     return telling.orderBy(ratio.desc(), "feature").limit(training.max_features).toArrow()["feature"].combine_chunks()
 
 
