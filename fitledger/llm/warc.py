@@ -57,7 +57,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the response, and the
     others are revisit records that refer to it and carry no payload. An archive is closed once it has
-    ``archive_bytes``. The table ``_index`` in the folder lists the archives, and is complete only when they all are.
+    ``archive_bytes``. The table ``index`` in the folder lists the archives, and is complete only when they all are.
 
     Null html is an empty payload, and a null url is ``about:blank``. Blanks, control and non-ASCII characters in a url
     are percent-encoded. A null id counts as the smallest. Repeated rows each get a record of the same type. Other
@@ -82,7 +82,7 @@ def write_archives(
     write = partial(_write_partition, files.qualified(spark, folder), archive_bytes, date)
     # With its rows in a fixed order, a task that is run again replaces its archives with equal ones.
     ordered = records.sortWithinPartitions("page_id", "digest", "url")
-    ordered.mapInArrow(write, "archive string, records long, bytes long").write.parquet(f"{folder}/_index")
+    ordered.mapInArrow(write, "archive string, records long, bytes long").write.parquet(f"{folder}/index")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
