@@ -1,4 +1,4 @@
-"""Gradient-boosted classification trees for a bounded sample of small whole-number features, which score in plain SQL."""
+"""Gradient-boosted classification trees over small whole numbers, fitted on a bounded sample and scored in SQL."""
 
 from dataclasses import dataclass
 
@@ -90,4 +90,5 @@ def _evaluate(tree: Split | float, x: np.ndarray) -> np.ndarray | float:
 def _as_sql(tree: Split | float, features: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features}[{tree.feature}] <= {tree.cut}, {_as_sql(tree.low, features)}, {_as_sql(tree.high, features)})"
+    low, high = _as_sql(tree.low, features), _as_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.cut}, {low}, {high})"

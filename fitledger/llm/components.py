@@ -22,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    # Spark splits the skewed partitions of a join only if it shuffles both sides for it. Taking the key from an aggregate
-    # keeps it from reusing the partitioning of this one.
+    # Spark splits the skewed partitions of a join only if it shuffles both sides for it. Taking the key from an
+    # aggregate keeps it from reusing the partitioning of this one.
     minima = edges.groupBy(F.col("node").alias("key")).agg(F.min("node").alias("node"), F.min("root").alias("smallest"))
     return minima.drop("key")
 

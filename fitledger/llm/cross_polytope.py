@@ -21,7 +21,7 @@ from fitledger.llm.frames import join_side, saved
 from fitledger.session import ship_library
 
 PAIR_SCHEMA = "query_id long, id long, score double"
-ROTATION_ROUNDS = 3
+TRANSFORMS_PER_ROTATION = 3
 BUCKET_ROWS = 256
 # The most rows, and the most queries, of one bucket that meet in one call.
 TILE_ROWS = 2048
@@ -66,11 +66,11 @@ class CrossPolytopeHash:
         for polytope, n_axes in enumerate(self.axes):
             random = np.random.default_rng([self.seed, table, polytope])
             rotated = units.T
-            for signs in random.choice([-1.0, 1.0], (ROTATION_ROUNDS, self.dimension, 1)):
+            for signs in random.choice([-1.0, 1.0], (TRANSFORMS_PER_ROTATION, self.dimension, 1)):
                 rotated = hadamard(signs * rotated)
             along_axes = np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T
             sums = (closeness[:, :, None] + along_axes[:, None]).reshape(len(units), -1)
-            best = sums.argmax(axis=1, keepdims=True) if n_probes == 1 else np.argsort(-sums, kind="stable")[:, :n_probes]
+            best = sums.argmax(axis=1)[:, None] if n_probes == 1 else np.argsort(-sums, kind="stable")[:, :n_probes]
             earlier, axis = np.divmod(best, 2 * n_axes)
             buckets = np.take_along_axis(buckets, earlier, 1) * 2 * n_axes + axis
             closeness = np.take_along_axis(sums, best, 1)

@@ -92,7 +92,7 @@ class _Benchmark:
         return joined.withColumn("weight", F.col("count") * F.round(WEIGHT_STEPS * rarity).cast("long"))
 
     def shingles(self) -> DataFrame:
-        """Each ``shingle`` with every ``size`` of item that has it, and how many shingles such a match has ``needed``."""
+        """Each ``shingle`` with every ``size`` of item that has it, and the shared shingles ``needed`` for a match."""
         pairs = self._counts.join(self._items.select("item", "needed"), "item").groupBy("shingle", "size")
         return broadcast_if_fits(pairs.agg(F.min("needed").alias("needed")), 24 * self._n_terms)
 

@@ -32,7 +32,7 @@ def scan_licenses(
     path_col: str = "path",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each file's id and ``path``, with its ``license``, the ``similarity`` of the evidence and where it was ``found_in``.
+    """Each file's id and ``path``, its ``license``, and the ``similarity`` and source (``found_in``) of the evidence.
 
     ``templates`` are pairs of a licence and one wording of it. ``origin`` is ``own`` if the file's text, which is
     searched whole, holds a match; of several, the longest counts. It is ``inherited`` if the file's directory or one

@@ -1,4 +1,4 @@
-"""Packing examples into training sequences as vector bin packing, by the dot-product heuristic (Panigrahy et al., 2011).
+"""Packing examples into sequences as vector bin packing, by the dot-product heuristic (Panigrahy et al., 2011).
 
 A sequence is limited in tokens, in segments and in tokens that bear loss. It takes, again and again, the waiting piece
 whose demand has the largest dot product with the room that is left, which fills all three dimensions evenly. Each task

@@ -88,7 +88,9 @@ class _Corpus:
         return 1 / (self.distinct + 1)
 
 
-def _sample_seatings(model: PitmanYor, n_shards: int, chunks: DataFrame, counts: DataFrame) -> tuple[_Corpus, DataFrame]:
+def _sample_seatings(
+    model: PitmanYor, n_shards: int, chunks: DataFrame, counts: DataFrame
+) -> tuple[_Corpus, DataFrame]:
     """Run the Gibbs sampler. Returns the totals after each sweep that is a sample, and after the one before those."""
     with temporary_folder(chunks.sparkSession, "seatings") as folder:
         opened = saved(by_group(partial(_open, model, n_shards), chunks, counts), folder, by="role")

@@ -115,7 +115,8 @@ def _reaches(spans: Column) -> Column:
 
 def _without_covered(spans: Column) -> Column:
     return let(
-        _reaches(spans), lambda reach: F.filter(spans, lambda span, i: span["certain"] | (span["end"] > F.get(reach, i)))
+        _reaches(spans),
+        lambda reaches: F.filter(spans, lambda span, i: span["certain"] | (span["end"] > F.get(reaches, i))),
     )
 
 

@@ -111,7 +111,8 @@ def _split_at_matches(text: Column, number: int, generator: Generator) -> Column
     def with_gaps(values: Column) -> Column:
         about = {"generator": number, "kind": generator.kind, "certain": generator.proof is not None}
         parts = values.alias("values"), F.split(text, generator.pattern).alias("gaps")
-        return F.when(F.size(values) > 0, F.struct(*(F.lit(value).alias(name) for name, value in about.items()), *parts))
+        split = F.struct(*(F.lit(value).alias(name) for name, value in about.items()), *parts)
+        return F.when(F.size(values) > 0, split)
 
     return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 

@@ -40,7 +40,7 @@ RECIPES = (
     (
         "iban",
         ("", "IBAN ", "Konto: ", "compte "),
-        ("DE## #### #### #### #### ##", "FR#########################", "GB## ^^^^ #### #### #### ##", "NL##^^^^##########"),
+        ("DE## #### #### #### #### ##", "FR" + "#" * 25, "GB## ^^^^ #### #### #### ##", "NL##^^^^##########"),
     ),
     ("birthdate", ("born ", "born on ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "), DATES),
     (
@@ -51,8 +51,9 @@ RECIPES = (
     (None, ("", "on ", "updated ", "published on ", "am ", "le "), (*DATES, "20##-0%-1# 1#:##:##")),
     (None, ("", "ISBN "), ("978##########", "978-#-###-#####-#")),
     (None, ("", "version ", "build "), ("%.##.####", "%#.#.####.###", "%##.%##.%##.%##", "%#.%##.%#.%", "%.#.##")),
-    (None, ("", "total ", "$", "price "), ("%######", "%########", "%#########", "%############", "%## ### ###", "%####.##")),
-    (None, ("", "in "), ("19##-20##", "(19##) %#-%##", "19## 19## 20## 20##", "%# %# %# %# %#", "% % % %", "0.########")),
+    (None, ("", "total ", "$", "price "), (*("%" + "#" * n for n in (6, 8, 9, 12)), "%## ### ###", "%####.##")),
+    (None, ("", "in "), ("19##-20##", "(19##) %#-%##", "19## 19## 20## 20##")),
+    (None, ("", "in "), ("%# %# %# %# %#", "% % % %", "0.########")),
     (None, ("", "at "), ("1#:##:##", "**:**:**:**:**:**", "::add", "%.###.###.### people", "%##-%###", "^^##^^^^####")),
     (None, ("", "we "), ("look at the dot product", "meet at noon.then", "found at ??????.com", "stare at a dot ????")),
 )

@@ -76,7 +76,8 @@ class Ngrams:
         for level in reversed(self.levels):
             kept[self.parents[level][kept[level]]] = kept[self.contexts[level][kept[level]]] = True
         places = offsets_of(kept)
-        return Ngrams(self.keys[kept], places[self.parents[kept]], places[self.contexts[kept]], places[self.bounds]), kept
+        pointers = places[self.parents[kept]], places[self.contexts[kept]]
+        return Ngrams(self.keys[kept], *pointers, places[self.bounds]), kept
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,7 @@ def seating_totals(ngrams: Ngrams, seated: np.ndarray) -> np.ndarray:
 
 
 def draw_tables(customers: np.ndarray, pulls: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
-    """Draw t tables for c customers in proportion to ``S(c, t) * pull ** t``, S being the generalised Stirling numbers."""
+    """Draw t tables for c customers in proportion to ``pull ** t`` times the generalised Stirling number S(c, t)."""
     tables, log_pulls = np.empty_like(customers), np.log(pulls)
     classes = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint8)
     by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])

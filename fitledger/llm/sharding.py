@@ -86,7 +86,7 @@ def _descend(layout: Sequence[Shard], seed: Column) -> Column:
 def _subtrees(shards: Sequence[Shard], levels: Sequence[str], parent: str = "") -> list[dict]:
     if not levels:
         return [
-            {"name": f"{parent}/{each.number}", "weight": each.weight, "number": each.number if each.in_service else None}
+            {"name": f"{parent}/{one.number}", "weight": one.weight, "number": one.number if one.in_service else None}
             for each in shards
         ]
     members: dict[str, list[Shard]] = {}

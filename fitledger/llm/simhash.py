@@ -25,7 +25,7 @@ from fitledger.session import ship_library
 BITS = LANES = 64
 SHINGLE_SEED = 42
 TILE_ROWS = 4096
-# How many comparisons of a fingerprint with a block are in memory at once, and after how many planes blocks are dropped.
+# How many comparisons of a fingerprint with a block are in memory at once, and how often dead blocks are dropped.
 BLOCKS_AT_ONCE = 16_384
 PLANES_PER_CHECK = 8
 

@@ -1,8 +1,8 @@
 """A toxicity classifier that counterfactual pairs keep from learning identity terms as insults (Garg et al., 2019).
 
-It is a sparse logistic model over words and their stems. A text is as toxic as its worst passage, so a long text neither
-dilutes an insult nor adds up harmless words. In every labelled sentence that names a group, the term is swapped for
-others, and any change of the score is penalised.
+It is a sparse logistic model over words and their stems. A text is as toxic as its worst passage, so a long text
+neither dilutes an insult nor adds up harmless words. In every labelled sentence that names a group, the term is swapped
+for others, and any change of the score is penalised.
 """
 
 import re
@@ -98,8 +98,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose id has a label, 1 for toxic or 0.
 
-    Null ids and labels are ignored, and a null text is empty. An id that is labelled both ways is toxic. Copies and most
-    near copies of a text count once. Without toxic examples, or without any, every text gets the same low score.
+    Null ids and labels are ignored, and a null text is empty. An id that is labelled both ways is toxic. Copies and
+    most near copies of a text count once. Without toxic examples, or without any, every text gets the same low score.
     """
     ship_library(docs.sparkSession)
     labels = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
@@ -207,7 +207,7 @@ def _encode_examples(features: pa.Array, batches: Iterator[pa.RecordBatch]) -> I
     for rows in _slices(batches):
         found = _Passages.of(rows["text"], features)
         within_text = found.passages - np.repeat(offsets_of(found.per_text)[:-1], found.per_text)[found.passages]
-        columns = rows["sketch"], rows["toxic"], found.per_text, found.by_text(within_text), found.by_text(found.features)
+        columns = rows["sketch"], rows["toxic"], found.per_text, *map(found.by_text, (within_text, found.features))
         yield pa.record_batch(list(columns), ["sketch", "toxic", "n_passages", "passages", "features"])
 
 
@@ -233,7 +233,7 @@ def _swap_changes(
         texts = rows["text"].filter(pc.match_substring_regex(rows["text"], mention)).to_pylist()
         sentences = (sentence for text in texts for sentence in SENTENCE_END.split(text))
         families = [(each, *swaps) for each in sentences if (swaps := counterfactuals(each, identity_terms))]
-        found = _Passages.of(pa.array([member for family in families for member in family], pa.large_string()), features)
+        found = _Passages.of(pa.array([each for family in families for each in family], pa.large_string()), features)
         counts, changes = map(Counter, found.by_text(found.features).to_pylist()), []
         for family in families:
             original = next(counts)

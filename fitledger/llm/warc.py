@@ -76,7 +76,8 @@ def write_archives(
     shared = digests.groupBy("digest").agg(F.max("key.page_id").alias("refers_to"), F.count("*").alias("copies"))
     copies = digests.join(join_side(shared.where(F.col("copies") > 1), row_bytes=48), "digest")
     revisits = copies.where(~F.col("key.page_id").eqNullSafe(F.col("refers_to"))).select("key", "refers_to").distinct()
-    records = pages.join(join_side(revisits, row_bytes=64), "key", "left").select("key.*", "url", "payload", "refers_to")
+    marked = pages.join(join_side(revisits, row_bytes=64), "key", "left")
+    records = marked.select("key.*", "url", "payload", "refers_to")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, files.qualified(spark, folder), archive_bytes, date)
