@@ -20,7 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact or near copies."""
-    return simhash.drop_near_duplicates(docs, shingle_words=queries.SIMHASH_SHINGLE_WORDS, radius=queries.SIMHASH_RADIUS)
+    return simhash.drop_near_duplicates(
+        docs, shingle_words=queries.SIMHASH_SHINGLE_WORDS, radius=queries.SIMHASH_RADIUS
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = queries.read(spark, sf_dir, "documents")
     with temporary_folder(spark, "pipeline") as folder:
         for number, (_, stage) in enumerate(STAGES, 1):
