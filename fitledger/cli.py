@@ -250,7 +250,8 @@ def _move(spark: SparkSession, given: Namespace) -> None:
 def _score_released(spark: SparkSession, given: Namespace) -> DataFrame:
     """Score a table with the version that a model name and a stage stand for."""
     stores = ModelRegistry(spark, given.registry), RunLog(spark, given.tracking)
-    return releases.score_released(*stores, given.name, given.stage, read_feature_table(spark, given.data), given.output)
+    rows = read_feature_table(spark, given.data)
+    return releases.score_released(*stores, given.name, given.stage, rows, given.output)
 
 
 @_command("load-results", REPORT_FILES, OUTPUT)

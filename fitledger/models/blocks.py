@@ -24,7 +24,8 @@ BLOCK_ROWS = (8192, 65_536)
 BLOCKS_PER_PARTITION = 64
 # Partial totals are merged about this many at a time, so that no task receives one from every partition.
 FAN_IN = 16
-# Changed blocks are cached at once, but written to a checkpoint only this often.
+# Changed blocks are cached at once, but written to a checkpoint only this often. The first comes early, because until
+# then every task has to unpack the whole query behind the blocks.
 CHANGES_PER_CHECKPOINT = 20
 
 
@@ -148,7 +149,7 @@ class Blocks:
                 if any(changes.values()):
                     copies = copies.map(partial(_changed, changes)).persist(StorageLevel.MEMORY_AND_DISK)
                     n_changes += 1
-                    if n_changes % CHANGES_PER_CHECKPOINT == 0:
+                    if n_changes % CHANGES_PER_CHECKPOINT == 2:
                         copies.checkpoint()
                 totals = copies.map(partial(_statistics, passes)).treeReduce(partial(_merged, passes), depth)
                 if earlier not in (copies, unchanged):

@@ -12,7 +12,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import compress, groupby
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -64,7 +64,7 @@ class Branches:
         stands = list(_stands(orders, bundle_rows))
         wave_rows = TREES_PER_STAND * max(blocks.size, limits.rows_per_task(spark))
         waves = _fill(np.array([stand.branches["weight"].sum() for stand in stands]), wave_rows)
-        grown = [_grow(blocks, [stand for stand, own in zip(stands, waves) if own == wave]) for wave in np.unique(waves)]
+        grown = [_grow(blocks, list(compress(stands, waves == wave))) for wave in np.unique(waves)]
         self._rows = reduce(DataFrame.union, grown) if grown else local_frame(spark, [], RESULT_COLUMNS)
 
     def of(self, order_no: int) -> DataFrame:
@@ -72,7 +72,7 @@ class Branches:
         return self._rows.where(F.col("forest") == order_no).select(*StructType.fromDDL(BRANCH_COLUMNS).names)
 
     def corrections(self) -> DataFrame:
-        """Rows of ``job_no``, ``id`` and ``predicted`` that add up to what the branches change in a crown's prediction."""
+        """Rows of ``job_no``, ``id`` and ``predicted`` that add up to what branches change in a crown's output."""
         return self._rows.select("job_no", F.inline(F.arrays_zip("ids", "corrections")).alias("id", "predicted"))
 
 

@@ -55,8 +55,8 @@ class Columns(NamedTuple):
 class Dataset:
     """Usable rows, with the forms that learners read them in. Each is computed once, however many fits share it.
 
-    ``splits`` are conditions, each true for the training rows of one way to split the rows. Fits on all of them can then
-    share their passes. By default every row is a training row.
+    ``splits`` are conditions, each true for the training rows of one way to split the rows. Fits on all of them can
+    then share their passes. By default every row is a training row.
     """
 
     def __init__(self, rows: DataFrame, columns: Columns = Columns(), splits: Sequence[Column] = ()):
@@ -175,7 +175,7 @@ def split_table(table: DataFrame, rule: SplitRule = SplitRule()) -> Split:
 
 
 def store_split(table: DataFrame, folder: str, rule: SplitRule = SplitRule()) -> DataFrame:
-    """Write the split, each side to its own subfolder, unless the very same is there already; return the stored rows."""
+    """Write the split, each side to its own subfolder, unless the very same is there; return the stored rows."""
     stored, marked = Table(table.sparkSession, folder, partition_by=["split"]), rule.mark(table)
     if not stored.exists() or content_hash(stored.read()) != content_hash(marked):
         stored.replace(marked)

@@ -124,7 +124,7 @@ class Team:
         return MODEL_CLASSES[job.spec.model_type](job.spec, Signature.of(self.data), predictor, table)
 
     def held_out_predictions(self) -> DataFrame:
-        """``job_no``, ``actual`` and ``predicted`` for the held-out rows of every job. The team must be ``to_be_scored``."""
+        """``job_no``, ``actual`` and ``predicted`` for every job's held-out rows. Needs ``to_be_scored``."""
         fitted = {no: (job.part, self._predictor(job)) for no, job in enumerate(self.jobs) if not self.failure(job)}
         shared = self.data.spark.sparkContext.broadcast(fitted)
 

@@ -3,8 +3,8 @@
 Growth follows PLANET (Panda et al., 2009). The *crown*, the roots and all nodes with more rows than one task should
 hold, is split from histograms that Spark adds up, all trees in the same passes. Its open leaves are then finished into
 *branches*, as that module describes. Branches stay in a DataFrame, since fully grown trees are as large as their
-training data. Unlike Spark ML's forests the result does not depend on partitioning, and random cuts, a minimum node size
-and other criteria than variance are available.
+training data. Unlike Spark ML's forests the result does not depend on partitioning, and random cuts, a minimum node
+size and other criteria than variance are available.
 """
 
 import math

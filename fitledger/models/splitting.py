@@ -12,8 +12,8 @@ import numpy as np
 from fitledger.models.blocks import uniform
 
 N_BINS = 32
-# Random cuts divide a feature's range into even cells, so many to a bin. Every node shifts its bins by a random number of
-# cells, so a threshold can fall between any two.
+# Random cuts divide a feature's range into even cells, so many to a bin. Every node shifts its bins by a random number
+# of cells, so a threshold can fall between any two.
 CELLS_PER_BIN = 2048
 N_CELLS = (N_BINS - 1) * CELLS_PER_BIN
 ALMOST_ZERO = 1e-100
@@ -94,7 +94,7 @@ class Growth:
         return ranked[:, : self.n_tried]
 
     def histogram(self, frontier: np.ndarray, slot: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """The sum of each amount by tried feature, node, bin and target bin. ``slot`` is a row's place in ``frontier``."""
+        """Each amount summed by tried feature, node, bin and target bin. ``slot`` is a row's place in ``frontier``."""
         if not self.tries_every_feature:
             row_starts = np.arange(0, codes.size, self.n_features)
             codes = codes.take(self.tried_features(frontier).T.take(slot, axis=1) + row_starts).T

@@ -1,4 +1,4 @@
-"""Sums and quantiles of all rows that come out the same to the last bit, however the rows are ordered or partitioned."""
+"""Sums and quantiles of all rows that are the same to the last bit, however the rows are ordered or partitioned."""
 
 import math
 from collections.abc import Callable

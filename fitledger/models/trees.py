@@ -81,7 +81,7 @@ def _column_buckets(block: Block) -> Buckets:
 
 
 class Grown(NamedTuple):
-    """Nodes with the roots first, the root of each, the loss reduction per root and feature, and the nodes left open."""
+    """Nodes with the roots first, the root of each, the loss reduction per root and feature, and what is left open."""
 
     nodes: np.ndarray
     roots: np.ndarray
@@ -196,7 +196,9 @@ def grow_across_blocks(
     return trees.result()
 
 
-def _block_histogram(growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Block) -> np.ndarray:
+def _block_histogram(
+    growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Block
+) -> np.ndarray:
     nodes, frontier, parts = np.frombuffer(node_bytes, NODE), np.frombuffer(open_bytes, OPEN_NODE), []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
         amounts = weigh(block, int(own["tree"][0]))
@@ -207,7 +209,9 @@ def _block_histogram(growth: Growth, weigh: Weighting, node_bytes: bytes, open_b
     return np.concatenate(parts, axis=2)
 
 
-def grow_within_task(roots: np.ndarray, growth: Growth, at: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> Grown:
+def grow_within_task(
+    roots: np.ndarray, growth: Growth, at: np.ndarray, codes: np.ndarray, amounts: np.ndarray
+) -> Grown:
     """Finish open nodes whose rows one task holds. Rows start ``at`` their root and keep their place between levels."""
     trees, step = _Growing(roots, growth), growth.nodes_within(HISTOGRAM_BYTES_IN_CACHE)
     while len(frontier := trees.frontier):

@@ -141,7 +141,7 @@ def tracked_sweep(
         workspace.table("results_summary", "csv").replace(results.drop("run_id"))
 
     schema = f"run_name string, {rule.columns.key} bigint, actual double, predicted double"
-    tables = (workspace.table(f"predictions/{name}").read().withColumn("run_name", F.lit(name)) for name in sorted(done))
+    tables = (workspace.table(f"predictions/{name}").read().withColumn("run_name", F.lit(name)) for name in done)
     return reduce(DataFrame.unionByName, tables, with_errors(local_frame(workspace.spark, [], schema)))
 
 

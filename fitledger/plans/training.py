@@ -35,8 +35,8 @@ def train_and_record(
 ) -> DataFrame:
     """Validate the data, train, evaluate the reloaded model, and store model, metrics and a run record.
 
-    Rows with a missing or infinite value are quarantined. After a stop, a start with the same settings and data resumes at
-    the first step that did not finish. Returns one row with the data's profile and the test metrics.
+    Rows with a missing or infinite value are quarantined. After a stop, a start with the same settings and data resumes
+    at the first step that did not finish. Returns one row with the data's profile and the test metrics.
     """
     table = read_feature_table(workspace.spark, data_path)
 

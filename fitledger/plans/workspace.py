@@ -32,7 +32,7 @@ class Execution:
         self.spark = spark
         self.folder = folder
         self.id = folder.rpartition("=")[2]
-        # Set by a job that ends with work left over, such as failed fits, so that its next start resumes this execution.
+        # Set by a job that ends with work left over, such as failed fits, so that its next start resumes here.
         self.has_work_left = False
 
     def run(self, experiment: str, run_name: str, **fields: Any) -> Run:

@@ -52,7 +52,7 @@ class StreamFolders:
         return self._start(routed.writeStream.partitionBy("outcome").format("parquet").option("path", self.output))
 
     def append_by_batch(self, arrivals: DataFrame, work: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """``append`` for work that a stream cannot do. Writes bear the batch's number, so a repeated one adds nothing."""
+        """``append`` for work that a stream cannot do. Writes bear their batch's number, so a repeat adds nothing."""
         table = Table(arrivals.sparkSession, self.output, partition_by=["outcome"])
 
         def write(rows: DataFrame, batch_id: int) -> None:

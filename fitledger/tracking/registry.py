@@ -196,5 +196,6 @@ class ModelRegistry:
         return changed.select(*VERSION_KEY, F.col("stage").alias("old_stage"), "new_stage", "n_applied")
 
     def _versions_of(self, model_name: str) -> DataFrame:
-        stored = self.versions.read() if self.versions.exists() else local_frame(self.versions.spark, [], STORED_COLUMNS)
+        versions = self.versions
+        stored = versions.read() if versions.exists() else local_frame(versions.spark, [], STORED_COLUMNS)
         return stored.where(F.col("model_name") == model_name)

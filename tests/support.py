@@ -141,7 +141,8 @@ def nearest_mean(train: Block, x: np.ndarray, k: int, weights: str) -> np.ndarra
     distances = np.linalg.norm(x[:, None] - train.x, axis=2)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
     near = np.take_along_axis(distances, nearest, axis=1)
-    votes = np.where(near[:, :1] == 0, near == 0, 1 / np.maximum(near, 1e-300)) if weights == "distance" else near * 0 + 1
+    by_closeness = np.where(near[:, :1] == 0, near == 0, 1 / np.maximum(near, 1e-300))
+    votes = by_closeness if weights == "distance" else np.ones_like(near)
     return (votes * train.y[nearest]).sum(axis=1) / votes.sum(axis=1)
 
 

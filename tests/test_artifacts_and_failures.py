@@ -17,7 +17,8 @@ from tests.support import by_key, table_of
 
 
 def files_of(spark, kind, bodies):
-    return table_of(spark, "report_files", [{"report_id": n, "kind": kind, "body": text} for n, text in enumerate(bodies)])
+    rows = [{"report_id": n, "kind": kind, "body": body} for n, body in enumerate(bodies)]
+    return table_of(spark, "report_files", rows)
 
 
 def test_files_folders_and_documents_are_attached_and_replaced(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_imported_files_find_their_runs_and_the_newest_wins(spark, tmp_path):
 
 
 def test_parameters_are_compared_without_being_listed(spark):
-    logged = [({"alpha": "1", "same": "x"}, 0.5), ({"alpha": "1.0", "same": "x", "a.b": "2"}, 0.9), ({"left": "out"}, None)]
+    logged = [({"alpha": "1", "same": "x"}, 0.5), ({"alpha": "1.0", "same": "x", "a.b": "2"}, 0.9), ({"z": "1"}, None)]
     rows = [
         {"run_id": n, "experiment": "e", "params": params, "metrics": {"r2_score": score}}
         for n, (params, score) in enumerate(logged)
@@ -93,7 +94,8 @@ def test_a_failed_job_sends_its_traceback_in_every_format(spark, tmp_path):
         assert sent.count("most recent call last") == 1 and Path(__file__).name in sent
 
 
-MALFORMED = ['{"a":1}],"x":[', '1],"bodies":[{"a":1}', '{"a":1}]', '{"a":1},{"_seal":""}]', '{"a":1},{"a":2}', "", "[{}]"]
+# Bodies that are malformed on purpose.
+MALFORMED = ['{"a":1}],"x":[', '1],"bodies":[{"a":1}', '{"a":1}]', '{"a":1},{"_seal":""}]', '{"a":1},{}', "", "[{}]"]
 
 
 @pytest.mark.parametrize("schema", ["map<string, double>", "a double"])

@@ -46,7 +46,7 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
     assert run("register --tracking {out}/job/tracking --registry {out}/registry --execution first") == 0
     assert run("apply-stages --registry {out}/registry --requests {tables}/stage_requests.parquet") == 0
     assert run("score --tracking {out}/job/tracking --data {tracts} --output {out}/scores") == 0
-    released = "score-released --registry {out}/registry --tracking {out}/job/tracking --data {tracts} --output {out}/live"
+    released = "score-released --registry {out}/registry --tracking {out}/job/tracking --data {tracts} --output {out}/p"
     assert [run(released), run("move --registry {out}/registry --version 1"), run(released)] == [1, 0, 0]
     assert run("compare --tracking {out}/job/tracking --top 2") == 0
     assert run("prune --tracking {out}/job/tracking --keep 1 --apply") == 0

@@ -106,7 +106,8 @@ def test_training_rows_never_leave_the_executors(spark, monkeypatch):
         monkeypatch.setattr(owner, name, measured(getattr(owner, name)))
     monkeypatch.delattr(type(rows), "toLocalIterator")
     specs = [
-        *(ModelSpec.of(kind, n_estimators=2, max_depth=3) for kind in ("random_forest", "extra_trees", "gradient_boosting")),
+        *(ModelSpec.of(kind, n_estimators=2, max_depth=3) for kind in ("random_forest", "extra_trees")),
+        ModelSpec.of("gradient_boosting", n_estimators=2, max_depth=3),
         ModelSpec.of("adaboost", n_estimators=2),
         ModelSpec.of("svr", n_landmarks=16, kernel="linear"),
         *map(ModelSpec.of, ("huber", "ridge", "knn")),
@@ -124,7 +125,8 @@ def stepped_rows():
 
 
 def test_boosted_models_share_one_job_per_level(spark, stepped_rows):
-    specs = [ModelSpec.of("gradient_boosting", n_estimators=4, max_depth=3, learning_rate=rate) for rate in (0.1, 0.2, 0.3)]
+    shape = {"n_estimators": 4, "max_depth": 3}
+    specs = [ModelSpec.of("gradient_boosting", learning_rate=rate, **shape) for rate in (0.1, 0.2, 0.3)]
     with dataset_of(spark, stepped_rows) as train:
         fit(ModelSpec.of("decision_tree", max_depth=1), train)
         spark.sparkContext.setJobGroup("boosting", "three boosted models")

@@ -123,7 +123,7 @@ def test_alerts_are_raised_once_from_the_event_files(spark, folders):
     failed = {"event_type": "task_failed", "timestamp": "2025-03-04T08:00:01", "task_context": task, "error": error}
     ended = {"event_type": "dag_failed", "timestamp": "2025-03-01T00:00:00", "dag_context": task}
     deliveries = [
-        {"first": json.dumps(failed, indent=2), "fine": json.dumps(failed | {"event_type": "task_success"}), "cut": "{"},
+        {"first": json.dumps(failed, indent=2), "ok": json.dumps(failed | {"event_type": "task_success"}), "cut": "{"},
         {"copy": json.dumps(failed), "retry": json.dumps(failed | {"event_type": "task_retry"})},
         {"late": json.dumps(ended), "empty": ""},
     ]

@@ -18,7 +18,17 @@ from fitledger.tracking.registry import ModelRegistry
 from fitledger.tracking.reruns import compare_records
 from fitledger.tracking.run_log import RunLog
 from fitledger.tracking.summaries import child_rollup
-from tests.support import apply_terms, by_key, in_folds, is_test_row, nearest_mean, r2, ridge_terms, split_in_memory, table_of
+from tests.support import (
+    apply_terms,
+    by_key,
+    in_folds,
+    is_test_row,
+    nearest_mean,
+    r2,
+    ridge_terms,
+    split_in_memory,
+    table_of,
+)
 
 SMALL_SWEEP = [
     ModelSpec.of("ridge", alpha=1.0),
@@ -175,7 +185,7 @@ def test_a_configured_run_reads_its_layout_and_bears_its_names(spark, tmp_path):
     runs = by_key(Workspace(spark, f"{tmp_path}/out").runs.read(), "experiment", "run_name")
     assert runs.keys() == {("layouts", "first"), ("valuation", "ridge")}
     assert dict(runs["layouts", "first"]["params"])["n_rows"] == "90" and result.top_features == []
-    rows, is_test = Block(np.arange(90), records[:, :-1], records[:, -1]), np.array(list(map(is_test_row, range(1, 91))))
+    rows, is_test = Block(np.arange(90), records[:, :-1], records[:, -1]), np.vectorize(is_test_row)(range(1, 91))
     expected = apply_terms(ridge_terms(rows.take(~is_test), 1.0), rows.x[is_test])
     assert result.r2_score == pytest.approx(r2(rows.y[is_test], expected))
 

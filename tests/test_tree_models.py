@@ -14,7 +14,7 @@ from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset
 from fitledger.models.fitting import fit
 from fitledger.models.summaries import Buckets, ExactSums, quantiles
-from fitledger.sources.schemas import FEATURES, load
+from fitledger.sources.schemas import FEATURES
 from tests.support import (
     apply_terms,
     as_if_large,
@@ -64,7 +64,9 @@ def coarse_rows():
 
 LOSSES = {"squared_error": lambda y: y.var() * len(y), "poisson": lambda y: (y * np.log(y / y.mean())).sum()}
 SINGLE_TREES = [
-    ModelSpec.of("decision_tree", max_depth=4, criterion=criterion, min_samples_split=to_split, min_samples_leaf=in_leaf)
+    ModelSpec.of(
+        "decision_tree", max_depth=4, criterion=criterion, min_samples_split=to_split, min_samples_leaf=in_leaf
+    )
     for criterion, (to_split, in_leaf) in product(LOSSES, [(2, 1), (60, 1), (2, 25)])
 ]
 FIVE_STAGES = ModelSpec.of("gradient_boosting", n_estimators=5, max_depth=2)
@@ -101,7 +103,8 @@ def test_gradient_boosting_equals_fitting_residuals_by_exhaustive_search(spark,
 def test_robust_losses_are_not_upset_by_one_huge_target(spark, sides):
     train, test = sides
     losses = "absolute_error", "huber", "quantile"
-    specs = [ModelSpec.of("gradient_boosting", loss=each, n_estimators=20, learning_rate=0.4, max_depth=3) for each in losses]
+    shape = {"n_estimators": 20, "learning_rate": 0.4, "max_depth": 3}
+    specs = [ModelSpec.of("gradient_boosting", loss=loss, **shape) for loss in losses]
     models = fit_all(spark, specs, train._replace(y=np.append(1e7, train.y[1:])))
     absolute, huber, ninetieth = (predict(spark, model, test.x) for model in models.values())
     assert np.median(np.abs(test.y - absolute)) < 2 and np.median(np.abs(test.y - huber)) < 2

@@ -21,7 +21,7 @@ def test_changes_between_successive_configurations(spark):
         (4, None, 3, {"alpha": "2"}),
         (5, None, 4, {"alpha": "3"}),
     ]
-    rows = [{"config_id": n, "experiment": name, "submitted_at": day(d), "model_cfg": cfg} for n, name, d, cfg in submitted]
+    rows = [{"config_id": n, "experiment": e, "submitted_at": day(d), "model_cfg": cfg} for n, e, d, cfg in submitted]
     assert sorted(changes(table_of(spark, "configs", rows)).collect()) == [
         (1, "model.alpha", 3, "changed", "1", "1.0"),
         (1, "model.gone", 3, "removed", None, None),
