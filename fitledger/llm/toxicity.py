@@ -194,7 +194,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, word = np.divmod(pairs[run_starts(pairs)], n_words)
         toxic = rows["toxic"].to_numpy(zero_copy_only=False)[text]
         counts = (np.bincount(word[chosen], minlength=n_words) for chosen in (toxic, ~toxic))
-        yield pa.record_batch([words.vocabulary.cast(pa.string()), *counts], ["feature", "toxic", "clean"])
+        counted = pa.record_batch([words.vocabulary.cast(pa.string()), *counts], ["feature", "toxic", "clean"])
+        yield counted.filter(np.bincount(word, minlength=n_words) > 0)
 
 
 def _spread_to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
