@@ -9,7 +9,7 @@ import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Sequence
 from functools import cache, partial
-from typing import Any, NamedTuple, Self
+from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +27,20 @@ FAN_IN = 16
 # Changed blocks are cached at once, but written to a checkpoint only this often. The first comes early, because until
 # then every task has to unpack the whole query behind the blocks.
 CHANGES_PER_CHECKPOINT = 20
+FIRST_CHECKPOINT = 2
 
 
 class Block(NamedTuple):
-    """Keys, features (one row per key) and targets, with whatever a learner keeps per row in ``state``."""
+    """Keys, features (one row per key) and targets, with whatever a learner keeps per row in ``state``.
+
+    Where the rows of several fits are stacked, ``fit_no`` tells whose each is.
+    """
 
     ids: np.ndarray
     x: np.ndarray
     y: np.ndarray
     state: np.ndarray | None = None
+    fit_no: np.ndarray | None = None
 
     def take(self, rows: np.ndarray) -> Self:
         return type(self)(*(None if values is None else values[rows] for values in self))
@@ -76,6 +81,11 @@ def uniform(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     return (scramble(keys, *salts) >> np.uint64(11)).view(np.int64) * 2.0**-53
 
 
+class Selection(Protocol):
+    def training(self, block: Block) -> Block:
+        """What a learner gets to see of a whole block."""
+
+
 class Part(NamedTuple):
     """The rows that a model is fitted on: the training side of a split, without the first to last key of a fold."""
 
@@ -119,12 +129,13 @@ class Blocks:
     def __init__(self, rows: DataFrame, size: int):
         self.spark, self.size = rows.sparkSession, size
         n_blocks = math.ceil(size / np.clip(size / 32, *BLOCK_ROWS))
+        self.block_rows = math.ceil(size / n_blocks)
         self._partitions = min(n_blocks, max(limits.cores(self.spark), n_blocks // BLOCKS_PER_PARTITION))
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
         groups = numbered.repartitionById(self._partitions, "block").groupBy("block")
         self._packed = groups.applyInArrow(_pack, "block binary").persist()
 
-    def learn(self, learners: Sequence[tuple[Part, Learner]]) -> list[Any]:
+    def learn(self, learners: Sequence[tuple[Selection, Learner]]) -> list[Any]:
         """Run learners on their parts of the rows, one job serving the next pass of each.
 
         Returns the result of each, or the ``ValueError`` that it raised. Passes are RDD jobs, because planning a query
@@ -149,7 +160,7 @@ class Blocks:
                 if any(changes.values()):
                     copies = copies.map(partial(_changed, changes)).persist(StorageLevel.MEMORY_AND_DISK)
                     n_changes += 1
-                    if n_changes % CHANGES_PER_CHECKPOINT == 2:
+                    if n_changes % CHANGES_PER_CHECKPOINT == FIRST_CHECKPOINT:
                         copies.checkpoint()
                 totals = copies.map(partial(_statistics, passes)).treeReduce(partial(_merged, passes), depth)
                 if earlier not in (copies, unchanged):
@@ -191,7 +202,7 @@ def _advance(learner: Learner, total: Any) -> tuple[list[Callable[[Block], Block
     return changes, request
 
 
-def _copies(parts: list[Part], packed: tuple[bytes]) -> dict[int, Block]:
+def _copies(parts: list[Selection], packed: tuple[bytes]) -> dict[int, Block]:
     whole = pickle.loads(packed[0])
     distinct = {part: part.training(whole) for part in set(parts)}
     return {no: distinct[part] for no, part in enumerate(parts)}

@@ -4,17 +4,20 @@ Every level of every tree is one pass of histograms over the blocks, and each ro
 in its block.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from fitledger.models.blocks import Block, Change, Learner, Pass, uniform
+from fitledger.models.blocks import Block, Change, Learner, Part, Pass, uniform
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.splitting import Growth
 from fitledger.models.summaries import ExactSums, quantiles
-from fitledger.models.trees import Ensemble, Grown, Outline, descend, grow_across_blocks, leaves, open_roots
+from fitledger.models.trees import Ensemble, Grown, Outline, Tree, descend, grow_across_blocks, leaves, open_roots
 
 # The quantile that the quantile loss aims at, and the share of residuals that the Huber loss treats as ordinary.
 LOSS_QUANTILE = 0.9
@@ -22,94 +25,149 @@ LOSS_QUANTILE = 0.9
 SIGN_LOSSES = ("absolute_error", "quantile")
 # Numbers of about 1, such as row weights and the slopes of the absolute loss, are kept to this.
 UNIT_RESOLUTION = 2**-30
+# The most rows of a block in which several fits are stacked.
+STACKED_ROWS = 2**18
 ADABOOST_DEPTH = 3
 ADABOOST_LEAST_WEIGHT = 1e-3
 ADABOOST_LOSSES = {"linear": np.positive, "square": np.square, "exponential": lambda error: -np.expm1(-error)}
 
 
-def fit_gradient_boosting(spec: ModelSpec, outline: Outline, room: int) -> Learner[Ensemble]:
-    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss, within ``room`` bytes."""
-    params, n_features, trees = spec.params, len(outline.edges), []
-    loss, rate, seed = params["loss"], params["learning_rate"], params["random_state"]
-    slopes = (1.0, UNIT_RESOLUTION) if loss in SIGN_LOSSES else (4 * outline.magnitude, outline.resolution)
-    steps = _GradientSteps(loss, params["subsample"], seed, ExactSums.of(outline.n_rows, *slopes))
-    sizes = params["min_samples_split"], params["min_samples_leaf"]
-    growth = Growth(n_features, n_features, params["max_depth"], seed, *sizes, target_limbs=len(steps.sums.grids))
+class Member(NamedTuple):
+    spec: ModelSpec
+    part: Part
+    outline: Outline
 
-    yield Change(outline.binned)
-    base = float(np.clip((yield from steps.start(outline.n_rows)), outline.low, outline.high))
-    yield Change(partial(_subtract, leaves(np.array([base])), 1.0))
-    for stage in range(params["n_estimators"]):
-        trees.append((yield from steps.fit_tree(growth, stage, room)))
-        room -= trees[-1].nodes.nbytes
-        yield Change(partial(_subtract, trees[-1].nodes, rate))
-    return Ensemble.of(outline.edges, trees, [rate] * len(trees), "sum", base=base)
 
+class Stack(NamedTuple):
+    """Gradient-boosting fits that differ only in their rows, learning rate and number of trees, the longest first.
 
-def _subtract(nodes: np.ndarray, rate: float, block: Block) -> Block:
-    return block._replace(y=block.y - rate * _output(nodes, block))
+    Their trees of each stage grow as one forest, in which every fit's rows start at a root of their own.
+    """
 
+    members: tuple[Member, ...]
+
+    @classmethod
+    def form(cls, members: Iterable[Member], block_rows: int) -> list[Self]:
+        alike = defaultdict(list)
+        for member in sorted(members, key=lambda member: -member.spec.params["n_estimators"]):
+            alike[*member.spec.with_params(n_estimators=1, learning_rate=1).params.values()].append(member)
+        return [cls(some) for kind in alike.values() for some in batched(kind, max(STACKED_ROWS // block_rows, 1))]
+
+    def training(self, block: Block) -> Block:
+        ids, codes, y, *_ = zip(*(outline.binned(part.training(block)) for _, part, outline in self.members))
+        fit_no = np.arange(len(ids), dtype=np.min_scalar_type(len(ids))).repeat(list(map(len, ids)))
+        return Block(*map(np.concatenate, (ids, codes, y)), fit_no=fit_no)
 
-def _output(nodes: np.ndarray, block: Block) -> np.ndarray:
-    return nodes["value"].take(descend(nodes, block.x, 0))
+
+def fit_gradient_boosting(stack: Stack, room: int) -> Learner[list[Ensemble]]:
+    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss, within ``room`` bytes."""
+    specs, _, outlines = zip(*stack.members)
+    params, n_features, steps = specs[0].params, len(outlines[0].edges), _GradientSteps.of(specs[0], outlines)
+    lengths, rates = (np.array([spec.params[name] for spec in specs]) for name in ("n_estimators", "learning_rate"))
+    sizes = params["min_samples_split"], params["min_samples_leaf"]
+    growth = Growth(n_features, n_features, params["max_depth"], steps.seed, *sizes, target_limbs=len(steps.sums.grids))
+
+    bases = np.clip((yield from steps.start(len(specs))), *zip(*((each.low, each.high) for each in outlines)))
+    trees, step = [[] for _ in specs], leaves(bases)
+    for stage in range(lengths[0]):
+        n_growing = np.count_nonzero(lengths > stage)
+        yield Change(partial(_subtract, step, n_growing))
+        grown = yield from steps.fit_trees(growth, stage, n_growing, room)
+        nodes, borders = grown.by_root()
+        for own, start, end, gains in zip(trees, borders, borders[1:], grown.gains):
+            own.append(Tree(nodes[start:end], gains[None]))
+        step, room = grown.nodes, room - trees[0][-1].nodes.nbytes
+        step["value"] *= rates[grown.roots]
+    return [
+        Ensemble.of(outline.edges, own, [rate] * len(own), "sum", base=base)
+        for outline, own, rate, base in zip(outlines, trees, rates, bases.tolist())
+    ]
+
+
+def _subtract(nodes: np.ndarray, n_growing: int, block: Block) -> Block:
+    """The new residuals of the fits that go on."""
+    block = block.take(slice(np.count_nonzero(block.fit_no < n_growing)))
+    return block._replace(y=block.y - nodes["value"].take(descend(nodes, block.x, block.fit_no)))
 
 
 @dataclass(frozen=True)
 class _GradientSteps:
-    """The steps that depend on the loss, over blocks whose ``y`` holds residuals."""
+    """The steps that depend on the loss, over stacked blocks whose ``y`` holds residuals."""
 
     loss: str
     subsample: float
     seed: int
     sums: ExactSums
+    # What each fit rounds to, so that its trees do not depend on the other fits in its stack.
+    grids: np.ndarray
+
+    @classmethod
+    def of(cls, spec: ModelSpec, outlines: Sequence[Outline]) -> Self:
+        loss, subsample, seed = (spec.params[name] for name in ("loss", "subsample", "random_state"))
+        largest = 1.0 if loss in SIGN_LOSSES else 4 * max(outline.magnitude for outline in outlines)
+        resolutions = [UNIT_RESOLUTION if loss in SIGN_LOSSES else outline.resolution for outline in outlines]
+        sums = ExactSums.of(max(outline.n_rows for outline in outlines), largest, min(resolutions))
+        return cls(loss, subsample, seed, sums, np.ldexp(0.5, np.frexp(resolutions)[1]))
 
     @property
     def level(self) -> float:
         return LOSS_QUANTILE if self.loss == "quantile" else 0.5
 
-    def start(self, n_rows: int) -> Learner[float]:
-        """The best constant prediction."""
+    def start(self, n_fits: int) -> Learner[np.ndarray]:
+        """The best constant prediction of each fit."""
         if self.loss == "squared_error":
-            return (yield Pass(lambda block: self.sums.split(block.y).sum(axis=1))).sum() / n_rows
-        return (yield from _overall_quantile(np.positive, self.level))
+            return (yield from self._means(lambda block: (block.fit_no, self._limbs(block.y, block)), n_fits))
+        return (yield from quantiles(lambda block: (block.fit_no, block.y), n_fits, self.level))
 
-    def fit_tree(self, growth: Growth, stage: int, room: int) -> Learner[Grown]:
-        """A tree on the loss's gradient, with each leaf then set to the step that suits the loss itself."""
-        delta = (yield from _overall_quantile(np.abs, LOSS_QUANTILE)) if self.loss == "huber" else np.inf
-        tree = yield from grow_across_blocks(open_roots([stage], self.seed), growth, partial(self._weigh, delta), room)
-        if self.loss == "squared_error":
-            return tree
-        nodes = tree.nodes
+    def fit_trees(self, growth: Growth, stage: int, n_fits: int, room: int) -> Learner[Grown]:
+        """A tree per fit on the loss's gradient, with each leaf then set to the step that suits the loss itself."""
+        deltas = None
+        if self.loss == "huber":
+            deltas = yield from quantiles(lambda block: (block.fit_no, np.abs(block.y)), n_fits, LOSS_QUANTILE)
+        roots = open_roots([stage] * n_fits, self.seed)
+        grown = yield from grow_across_blocks(roots, growth, partial(self._weigh, deltas), room)
+        nodes = grown.nodes
 
         def by_leaf(block: Block) -> tuple[np.ndarray, np.ndarray]:
             drawn = block.take(self._drawn(block, stage))
-            return descend(nodes, drawn.x, 0), drawn.y
+            return descend(nodes, drawn.x, drawn.fit_no), drawn.y
 
-        def around_medians(block: Block) -> np.ndarray:
-            leaf, residual = by_leaf(block)
-            pulls = self.sums.split(np.clip(residual - nodes["value"][leaf], -delta, delta))
-            return np.array([np.bincount(leaf, amount, len(nodes)) for amount in (None, *pulls)])
+        def pulls_by_leaf(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            (leaf, residual), drawn = by_leaf(block), block.take(self._drawn(block, stage))
+            return leaf, self._limbs(self._slope(residual - nodes["value"][leaf], deltas, drawn), drawn)
 
-        nodes["value"] = yield from quantiles(by_leaf, len(nodes), self.level)
+        if self.loss != "squared_error":
+            nodes["value"] = yield from quantiles(by_leaf, len(nodes), self.level)
         if self.loss == "huber":
-            count, *pulls = yield Pass(around_medians)
-            nodes["value"] += sum(pulls) / np.maximum(count, 1)
-        return tree
+            nodes["value"] += yield from self._means(pulls_by_leaf, len(nodes))
+        return grown
 
     def _drawn(self, block: Block, stage: int) -> np.ndarray:
         if self.subsample == 1:
             return np.ones(len(block.y), bool)
         return uniform(block.ids, self.seed, stage) < self.subsample
 
-    def _weigh(self, delta: float, block: Block, stage: int) -> np.ndarray:
-        drawn, is_signed = self._drawn(block, stage), self.loss in SIGN_LOSSES
-        slope = self.level - (block.y < 0) if is_signed else np.clip(block.y, -delta, delta)
-        return np.vstack([drawn, drawn * self.sums.split(slope)])
+    def _slope(self, residuals: np.ndarray, deltas: np.ndarray | None, block: Block) -> np.ndarray:
+        if self.loss in SIGN_LOSSES:
+            return self.level - (residuals < 0)
+        return residuals if deltas is None else np.clip(residuals, -deltas[block.fit_no], deltas[block.fit_no])
+
+    def _limbs(self, values: np.ndarray, block: Block) -> np.ndarray:
+        grid = self.grids.take(block.fit_no)
+        return self.sums.split(np.rint(values / grid) * grid)
 
+    def _weigh(self, deltas: np.ndarray | None, block: Block, stage: int) -> np.ndarray:
+        drawn = self._drawn(block, stage)
+        return np.vstack([drawn, drawn * self._limbs(self._slope(block.y, deltas, block), block)])
 
-def _overall_quantile(measure: Callable[[np.ndarray], np.ndarray], level: float) -> Learner[float]:
-    (found,) = yield from quantiles(lambda block: (np.zeros(len(block.y), np.intp), measure(block.y)), 1, level)
-    return found
+    @staticmethod
+    def _means(grouped_limbs: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_groups: int) -> Learner[np.ndarray]:
+        def sums(block: Block) -> np.ndarray:
+            group, limbs = grouped_limbs(block)
+            return np.array([np.bincount(group, amount, n_groups) for amount in (None, *limbs)])
+
+        count, *limbs = yield Pass(sums)
+        return sum(limbs) / np.maximum(count, 1)
 
 
 def fit_adaboost(spec: ModelSpec, outline: Outline, room: int) -> Learner[Ensemble]:
@@ -151,6 +209,10 @@ def _adaptive_amounts(weights: ExactSums, targets: ExactSums, block: Block, _: i
     return np.vstack([weight, targets.split(weight.sum(axis=0) * block.y)])
 
 
+def _output(nodes: np.ndarray, block: Block) -> np.ndarray:
+    return nodes["value"].take(descend(nodes, block.x, 0))
+
+
 def _worst_error(nodes: np.ndarray, block: Block) -> float:
     return np.abs(block.y - _output(nodes, block)).max()
 

@@ -191,17 +191,14 @@ def _finish(stand: _Stand, branches: np.ndarray, parcels: pa.Table) -> Iterator[
 
 
 def _branch_rows(order_no: int, roots: np.ndarray, grown: Grown) -> pa.Table:
-    """Take apart branches that grew in one array of nodes."""
-    order = np.argsort(grown.roots, kind="stable")
-    nodes, place = grown.nodes.take(order), np.argsort(order)
-    nodes["jump"] = place[order + nodes["jump"]] - np.arange(len(nodes))
+    nodes, borders = grown.by_root()
     return pa.table(
         {
             "forest": np.full(len(roots), order_no),
             "tree": roots["tree"],
             "crown_leaf": roots["index"],
             "depth": roots["depth"],
-            "nodes": byte_slices(nodes, np.append(0, np.bincount(grown.roots).cumsum())),
+            "nodes": byte_slices(nodes, borders),
             "gains": lists(grown.gains),
         }
     )

@@ -25,7 +25,7 @@ from fitledger.models.trees import UNLIMITED_DEPTH, Outline, TreeModel
 from fitledger.operators.metrics import METRICS, regression_metrics
 
 ITERATIVE = {"huber": linear.fit_huber, "sgd": linear.fit_sgd, "svr": kernels.fit_svr}
-BOOSTED = {"gradient_boosting": boosting.fit_gradient_boosting, "adaboost": boosting.fit_adaboost}
+BOOSTED = ("gradient_boosting", "adaboost")
 AVERAGED = ("decision_tree", "random_forest", "extra_trees", "bagging")
 MODEL_CLASSES: dict[str, type[RegressionModel]] = {
     **dict.fromkeys((*linear.CLOSED_FORM, "sgd"), linear.LinearModel),
@@ -141,24 +141,37 @@ class Team:
         return in_parts.agg(F.max("actual").alias("actual"), F.sum("predicted").alias("predicted"))
 
     def _learn(self, jobs: list[Job]) -> dict[Job, Any]:
-        with_trees = {job for job in jobs if job.spec.family == "tree_ensemble"}
-        outlines = self.data.summaries(Outline.learn, (job.part for job in with_trees))
-        moments = self.data.summaries(_learn_moments, (job.part for job in set(jobs) - with_trees))
-        room, branch_rows = limits.broadcast_bytes(self.data.spark), limits.rows_per_task(self.data.spark)
+        blocks, summaries = self.data.blocks, self._summaries(jobs)
+        room, branch_rows = limits.broadcast_bytes(blocks.spark), limits.rows_per_task(blocks.spark)
 
-        def learner(job: Job) -> Learner:
-            spec, summary = job.spec, (outlines if job in with_trees else moments)[job.part]
-            if isinstance(summary, ValueError):
-                raise summary
+        def learner(spec: ModelSpec, summary: Outline | Moments) -> Learner:
             if spec.model_type in AVERAGED:
                 return (yield from forests.grow_crown(spec, summary, room, branch_rows))
-            if spec.model_type in BOOSTED:
-                return (yield from BOOSTED[spec.model_type](spec, summary, room))
+            if spec.model_type == "adaboost":
+                return (yield from boosting.fit_adaboost(spec, summary, room))
             if spec.model_type in ITERATIVE:
                 return (yield from ITERATIVE[spec.model_type](spec, summary))
             return linear.solve(summary, spec)
 
-        return dict(zip(jobs, self.data.blocks.learn([(job.part, learner(job)) for job in jobs])))
+        results = {job: summary for job, summary in summaries.items() if isinstance(summary, ValueError)}
+        stacked = [job for job in jobs if job not in results and job.spec.model_type == "gradient_boosting"]
+        alone = [job for job in jobs if job not in results and job not in stacked]
+        stacks = boosting.Stack.form((boosting.Member(*job, summaries[job]) for job in stacked), blocks.block_rows)
+        learnt = blocks.learn(
+            [(job.part, learner(job.spec, summaries[job])) for job in alone]
+            + [(stack, boosting.fit_gradient_boosting(stack, room)) for stack in stacks]
+        )
+        for stack, found in zip(stacks, learnt[len(alone) :]):
+            for fit_no, (spec, part, _) in enumerate(stack.members):
+                results[Job(spec, part)] = found if isinstance(found, ValueError) else found[fit_no]
+        return results | dict(zip(alone, learnt))
+
+    def _summaries(self, jobs: list[Job]) -> dict[Job, Outline | Moments | ValueError]:
+        """What each learner has to know of its rows before it starts."""
+        with_trees = {job for job in jobs if job.spec.family == "tree_ensemble"}
+        outlines = self.data.summaries(Outline.learn, (job.part for job in with_trees))
+        moments = self.data.summaries(_learn_moments, (job.part for job in set(jobs) - with_trees))
+        return {job: (outlines if job in with_trees else moments)[job.part] for job in jobs}
 
     def _predictor(self, job: Job) -> Any:
         result = self._results[self._largest[job]]

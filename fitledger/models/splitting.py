@@ -191,7 +191,8 @@ class Growth:
 def _first_best(gain: np.ndarray, node: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that have any gain, and for each the first place at which its gain is highest."""
     most = np.full(n_nodes, ALMOST_ZERO)
-    np.maximum.at(most, node, gain)
+    # Sums that were unpickled carry a copy of their data type, which would keep numpy off its fast path.
+    np.maximum.at(most, node, gain.view(float))
     best = np.flatnonzero(gain == most.take(node))
     helped, first = np.unique(node.take(best), return_index=True)
     return helped, best.take(first)

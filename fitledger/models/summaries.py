@@ -63,7 +63,7 @@ class Buckets(NamedTuple):
     def of(cls, group: np.ndarray, values: np.ndarray, n_groups: int, limit: int) -> Self:
         unsigned_zeros = values + 0.0
         ones, none_dropped = np.ones(len(values), np.int64), np.zeros(n_groups, np.int64)
-        return cls(group, unsigned_zeros, unsigned_zeros, ones, none_dropped, limit)._compacted()
+        return cls(group.astype(np.intp), unsigned_zeros, unsigned_zeros, ones, none_dropped, limit)._compacted()
 
     def merge(self, other: Self) -> Self:
         both = map(np.concatenate, zip(self[:4], other[:4]))

@@ -80,6 +80,11 @@ def _column_buckets(block: Block) -> Buckets:
     return Buckets.of(np.arange(len(columns)).repeat(len(block.y)), columns.ravel(), len(columns), BUCKETS_PER_COLUMN)
 
 
+class Tree(NamedTuple):
+    nodes: np.ndarray
+    gains: np.ndarray
+
+
 class Grown(NamedTuple):
     """Nodes with the roots first, the root of each, the loss reduction per root and feature, and what is left open."""
 
@@ -88,6 +93,13 @@ class Grown(NamedTuple):
     gains: np.ndarray
     left_open: np.ndarray
 
+    def by_root(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes rearranged tree after tree, and the borders between the trees."""
+        order = np.argsort(self.roots, kind="stable")
+        nodes = self.nodes.take(order)
+        nodes["jump"] = np.argsort(order)[order + nodes["jump"]] - np.arange(len(nodes))
+        return nodes, np.append(0, np.bincount(self.roots).cumsum())
+
 
 def open_roots(trees: np.ndarray | Sequence[int], seed: int) -> np.ndarray:
     roots = np.zeros(len(trees), OPEN_NODE)
@@ -201,8 +213,8 @@ def _block_histogram(
 ) -> np.ndarray:
     nodes, frontier, parts = np.frombuffer(node_bytes, NODE), np.frombuffer(open_bytes, OPEN_NODE), []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
-        amounts = weigh(block, int(own["tree"][0]))
-        slot, codes = _slots(own, descend(nodes, block.x, own["root"][0], own["depth"][0])), block.x
+        amounts, root = weigh(block, int(own["tree"][0])), own["root"][0] if block.fit_no is None else block.fit_no
+        slot, codes = _slots(own, descend(nodes, block.x, root, own["depth"][0])), block.x
         if len(inside := np.flatnonzero((slot >= 0) & amounts[: growth.weight_limbs].any(axis=0))) < len(slot):
             slot, codes, amounts = slot.take(inside), codes.take(inside, axis=0), amounts.take(inside, axis=1)
         parts.append(growth.histogram(own, slot, codes, amounts))
@@ -260,11 +272,10 @@ class Ensemble:
     random_cuts: bool = False
 
     @classmethod
-    def of(cls, edges: np.ndarray, trees: list[Grown], weights: list[float], combine: str, **more: float) -> Self:
+    def of(cls, edges: np.ndarray, trees: Sequence[Tree | Grown], weights: list[float], combine: str, **more) -> Self:
         starts = np.cumsum([0] + [len(tree.nodes) for tree in trees])
         roots = np.concatenate([start + np.arange(len(tree.gains)) for start, tree in zip(starts, trees)])
-        gains = np.concatenate([tree.gains for tree in trees])
-        nodes = join_records([tree.nodes for tree in trees])
+        nodes, gains = join_records([tree.nodes for tree in trees]), np.concatenate([tree.gains for tree in trees])
         return cls(edges, nodes, roots, np.array(weights), gains, combine, **more)
 
     def codes(self, x: np.ndarray) -> np.ndarray:

@@ -133,11 +133,12 @@ def test_boosted_models_share_one_job_per_level(spark, stepped_rows):
         for spec in specs:
             fit(spec, train, specs)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) == 1 + 4 * 3
+    n_levels, n_checkpoints = 4 * 3, 1
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) == 1 + n_levels + n_checkpoints
 
 
 def test_boosting_survives_losing_every_cached_block(spark, stepped_rows, monkeypatch):
-    spec, (_, x, y, _) = ModelSpec.of("gradient_boosting", n_estimators=6, max_depth=1), stepped_rows
+    spec, x, y = ModelSpec.of("gradient_boosting", n_estimators=6, max_depth=1), stepped_rows.x, stepped_rows.y
     total = RDD.treeReduce
 
     def after_losing_the_cache(*arguments):

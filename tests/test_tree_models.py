@@ -230,6 +230,13 @@ def test_the_layout_changes_no_tree_by_a_single_bit(spark, sides, in_two_layouts
     assert first.importances() == pytest.approx(second.importances())
 
 
+def test_a_boosted_model_does_not_depend_on_the_fits_beside_it(spark, sides, in_two_layouts):
+    spec = next(spec for spec in DISTRIBUTED if spec.params.get("loss") == "huber")
+    company = [spec.with_params(n_estimators=3, learning_rate=0.5), spec, spec.with_params(learning_rate=0.9)]
+    stacked, alone = fit_all(spark, company, sides[0])[spec], in_two_layouts[0][spec]
+    assert stacked.predictor.nodes.tobytes() == alone.predictor.nodes.tobytes()
+
+
 def test_a_forest_too_large_to_broadcast_is_scored_by_a_join(spark, coarse_rows):
     spec, x, y = ModelSpec.of("random_forest", n_estimators=3, max_depth=5, bootstrap=False), *coarse_rows[1:3]
     with as_if_large(spark, rows_per_task=400, broadcast_bytes=1500), dataset_of(spark, coarse_rows) as train:
