@@ -2,22 +2,24 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitledger.configs.presets import Configuration, validate
 from fitledger.models.catalog import as_text
-from fitledger.models.data import Split, split_table
+from fitledger.models.data import Split, SplitRule, split_table
 from fitledger.models.fitting import evaluate_all, fit
 from fitledger.models.tuning import cross_validate, rank_by_folds
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS
 from fitledger.plans.training import FEATURE_RANK_COLUMNS, ranked_features
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Execution, Workspace
 from fitledger.session import local_frame, side_by_side
-from fitledger.sources.feature_tables import read_feature_table
+from fitledger.sources.feature_tables import TextLayout, read_feature_table
 from fitledger.tracking.run_log import Run
 
+DATA_SETS_AT_ONCE = 4
 RESULT_COLUMNS = f"""
     job_no int, model_type string, settings map<string, string>, train_size bigint, test_size bigint,
     cv_r2_mean double, cv_r2_std double, {METRIC_COLUMNS}, top_features array<string>,
@@ -54,17 +56,21 @@ def train_several(spark: SparkSession, output: str, default_data_path: str, jobs
 
 
 def _train_all(workspace: Workspace, jobs: dict[str, Configuration], default_data_path: str) -> DataFrame:
-    spark, by_data, results = workspace.spark, defaultdict(dict), {}
+    spark, by_data = workspace.spark, defaultdict(dict)
+
+    def train(data: tuple[str, TextLayout, SplitRule]) -> list[tuple[str, dict[str, Any]]]:
+        data_path, layout, rule = data
+        table = read_feature_table(spark, data_path, default_data_path, layout=layout)
+        with split_table(table, rule) as split:
+            sizes = {"n_rows": table.count()}
+            return [(folder, result | sizes) for folder, result in _train_on(split, by_data[data]).items()]
+
     validate(spark, list(jobs.values()))
     for folder, job in jobs.items():
         by_data[job.settings["data.raw_path"], job.layout, job.split_rule][folder] = job
     with workspace.execution("configured", jobs=jobs) as execution:
         runs = {folder: _new_run(execution, job_no, job) for job_no, (folder, job) in enumerate(jobs.items())}
-        for (data_path, layout, rule), alike in by_data.items():
-            table = read_feature_table(spark, data_path, default_data_path, layout=layout)
-            with split_table(table, rule) as split:
-                sizes = {"n_rows": table.count()}
-                results |= {folder: result | sizes for folder, result in _train_on(split, alike).items()}
+        results = dict(chain(*side_by_side(spark, train, by_data, DATA_SETS_AT_ONCE)))
         for folder, run in runs.items():
             run.params |= {name: results[folder][name] for name in ("n_rows", "train_size", "test_size")}
             run.metrics = {name: results[folder].get(name) for name in (*METRICS, "cv_r2_mean", "cv_r2_std")}

@@ -1,7 +1,11 @@
-"""Comparing many models on one split. Several are fitted at a time, and those of a kind share their passes."""
+"""Comparing many models on one split. Several are fitted at a time, and those of a kind share their passes.
 
-from collections.abc import Mapping, Sequence
+The training time of a model is therefore that of all the fits that it shared them with.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -70,9 +74,10 @@ def parallel_sweep(
         waiting = [spec for spec in specs if not execution.has_done(spec.run_name)]
 
         def result_of(spec: ModelSpec) -> dict[str, Any]:
+            run = execution.run(experiment, spec.run_name)
             return execution.step(
                 spec.run_name,
-                lambda: _result(workspace.train(execution.run(experiment, spec.run_name), spec, split, among=waiting)),
+                lambda: _result(workspace.train(run, spec, split, among=_started_with(spec, waiting))),
                 is_done=lambda result: result["status"] == FINISHED,
             )
 
@@ -119,7 +124,7 @@ def tracked_sweep(
                 workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
             return regression_metrics(stored.read()).withColumnRenamed("n_rows", "test_size").first().asDict()
 
-        workspace.runs.record(workspace.train(runs[spec], spec, split, store_and_score, waiting))
+        workspace.runs.record(workspace.train(runs[spec], spec, split, store_and_score, _started_with(spec, waiting)))
 
     def finished() -> DataFrame:
         return workspace.runs.read().where(F.col("run_id").isin([run.run_id for run in runs.values()]) & is_finished())
@@ -155,7 +160,8 @@ def compare_models(
     """Train, save and record a few named models, and rank them by R2, ties going to the one listed first."""
 
     def train(run: Run) -> Run:
-        return workspace.train(run, specs[run.run_name], split, among=list(specs.values()))
+        spec = specs[run.run_name]
+        return workspace.train(run, spec, split, among=_started_with(spec, specs.values()))
 
     with workspace.execution("comparison", specs=specs, rule=rule, name=experiment) as execution:
         runs = [execution.run(experiment, name, tags={"place": str(place)}) for place, name in enumerate(specs)]
@@ -165,11 +171,15 @@ def compare_models(
     return local_frame(workspace.spark, _ranked(results, "place"), RESULT_COLUMNS)
 
 
-def _longest_first(specs: Sequence[ModelSpec]) -> list[ModelSpec]:
+def _longest_first(specs: Iterable[ModelSpec]) -> list[ModelSpec]:
     """Starting the large ensembles first keeps one of them from running alone at the end."""
     return sorted(specs, key=lambda spec: -spec.params.get("n_estimators", 100 if spec.model_type == "svr" else 1))
 
 
+def _started_with(spec: ModelSpec, specs: Iterable[ModelSpec]) -> tuple[ModelSpec, ...]:
+    return next((some for some in batched(_longest_first(specs), FITS_AT_ONCE) if spec in some), ())
+
+
 def _result(run: Run) -> dict[str, Any]:
     facts = {"run_name": run.run_name, "model_family": run.tags["algorithm_family"], "status": run.status}
     sizes = {name: run.params.get(name) for name in ("train_size", "test_size")}

@@ -291,8 +291,9 @@ def report_files() -> Rows:
         ],
     }
     pairs = [(kind, body) for kind, listed in bodies.items() for body in listed]
+    paths = ["e/r/{}", "e/r/same", "e/R/é/{}", "e/{}", "e/../{}", "e//{}", "e/r/{}/"]
     return [
-        {"report_id": n, "kind": kind, "file_path": f"file {n}", "modified_at": at(n), "body": body}
+        {"report_id": n, "kind": kind, "file_path": paths[n % 7].format(n), "modified_at": at(n % 2), "body": body}
         for n, (kind, body) in enumerate(pairs)
     ]
 

@@ -3,11 +3,18 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fitledger.session import build_session
+from fitledger.queries import all_queries
+from fitledger.session import build_session, materialize, side_by_side
 from tests import awkward
 
+# Each of these takes hundreds of short jobs, and mostly waits for them.
+LONG_QUERIES = (
+    *("parallel_sweep_job", "fit_model_variants", "reproducibility_check", "fit_gradient_boosting", "fit_adaboost"),
+    *("demo_comparison_job", "configured_importances", "grid_search_forest", "fit_random_forest", "fit_extra_trees"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -44,3 +51,10 @@ def medium_dir(tables: Path) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def long_results(spark: SparkSession, medium_dir: str) -> dict[str, DataFrame]:
+    """The results of the long queries on the medium tables, computed side by side."""
+    results = side_by_side(spark, lambda name: materialize(all_queries()[name](spark, medium_dir)), LONG_QUERIES)
+    return dict(zip(LONG_QUERIES, results))

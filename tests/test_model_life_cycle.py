@@ -218,8 +218,8 @@ def test_a_failed_trial_does_not_stop_the_others(split, tracts):
     assert scores[1]["r2_score"] == pytest.approx(evaluate(fit(RIDGE, split.train), split.test)["r2_score"])
 
 
-def test_all_variants_learn_something(spark, medium_dir):
-    scores = by_key(queries.fit_model_variants(spark, medium_dir), "run_name")
+def test_all_variants_learn_something(long_results):
+    scores = by_key(long_results["fit_model_variants"], "run_name")
     assert len(scores) == len(queries.VARIANTS) and not any(row["failure"] for row in scores.values())
     for row in scores.values():
         # Kernels and distances see unscaled features, which the tax rate dominates.

@@ -190,8 +190,8 @@ def test_a_configured_run_reads_its_layout_and_bears_its_names(spark, tmp_path):
     assert result.r2_score == pytest.approx(r2(rows.y[is_test], expected))
 
 
-def test_configured_training_ranks_features(spark, medium_dir):
-    rows = queries.configured_importances(spark, medium_dir).toPandas()
+def test_configured_training_ranks_features(long_results):
+    rows = long_results["configured_importances"].toPandas()
     assert rows.groupby("model_type").importance.sum().to_list() == pytest.approx([1] * 5)
     for model_type, own in rows.sort_values("rank_no").set_index("feature").groupby("model_type"):
         assert own.importance.is_monotonic_decreasing and own.is_top5.sum() == 5 and own.index[0] in ("rm", "lstat")
@@ -258,8 +258,8 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
         submitted.train_submitted(workspace, *tables[:2], tracts.where("tract_id > 9"))
 
 
-def test_the_standard_sweep_is_won_by_trees(spark, medium_dir):
-    rows = by_key(queries.parallel_sweep_job(spark, medium_dir), "rank_no")
+def test_the_standard_sweep_is_won_by_trees(long_results):
+    rows = by_key(long_results["parallel_sweep_job"], "rank_no")
     least_squares = next(row for row in rows.values() if row["run_name"] == "linear_regression")
     assert sorted(rows) == list(range(1, 20)) and sum(row["best_in_family"] for row in rows.values()) == 3
     assert rows[1]["model_family"] == "tree_ensemble" and rows[1]["r2_score"] > least_squares["r2_score"] + 0.1
@@ -310,8 +310,8 @@ def test_a_tracked_sweep_records_no_run_twice(workspace, tracts, small_dir, fitt
     assert len(summary) == 3 and summary.r2_score.is_monotonic_decreasing
 
 
-def test_the_quick_comparison_names_one_winner(spark, medium_dir):
-    rows = sorted(queries.demo_comparison_job(spark, medium_dir).collect(), key=lambda row: -row.r2_score)
+def test_the_quick_comparison_names_one_winner(long_results):
+    rows = sorted(long_results["demo_comparison_job"].collect(), key=lambda row: -row.r2_score)
     assert [row.is_best for row in rows] == [True, False, False, False] and rows[1].r2_score > rows[2].r2_score + 0.08
 
 
@@ -338,8 +338,8 @@ def test_grid_search_tests_only_the_winner(workspace, tracts, small_dir):
     assert workspace.table("fold_scores").read().count() == 16 and workspace.runs.read().count() == 1
 
 
-def test_every_forest_of_the_standard_grid_is_good(spark, medium_dir):
-    rows = sorted(queries.grid_search_forest(spark, medium_dir).collect(), key=lambda row: -row.mean_r2)
+def test_every_forest_of_the_standard_grid_is_good(long_results):
+    rows = sorted(long_results["grid_search_forest"].collect(), key=lambda row: -row.mean_r2)
     assert [row.rank_no for row in rows] == list(range(1, 10)) and min(rows[0].test_r2, rows[-1].mean_r2) > 0.75
     assert [row.max_depth for row in rows[-3:]] == [5, 5, 5]
 
@@ -359,8 +359,8 @@ def test_grid_search_without_rows_fails_clearly(workspace, tracts):
         selection.grid_search(workspace, tracts.where("tract_id < 0"), "knn", {"n_neighbors": (1, 2)})
 
 
-def test_training_repeats_on_rearranged_rows(spark, small_dir):
-    rows = queries.reproducibility_check(spark, small_dir).collect()
+def test_training_repeats_on_rearranged_rows(long_results):
+    rows = long_results["reproducibility_check"].collect()
     assert len(rows) == 6 and all(row.is_reproducible and row.max_abs_diff < 1e-9 for row in rows)
 
 

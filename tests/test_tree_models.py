@@ -181,9 +181,9 @@ def test_leaves_predict_the_mean_of_their_training_rows(spark, medium_dir):
         assert 2 ** (depth - 2) < len(means) <= 2**depth and r2(tested.actual, tested.predicted) > 0.75
 
 
-@pytest.mark.parametrize("query", [queries.fit_random_forest, queries.fit_extra_trees, queries.fit_gradient_boosting])
-def test_ensembles_clearly_beat_least_squares(spark, medium_dir, sides, least_squares_r2, query):
-    rows = in_key_order(query(spark, medium_dir))
+@pytest.mark.parametrize("query", ["fit_random_forest", "fit_extra_trees", "fit_gradient_boosting"])
+def test_ensembles_clearly_beat_least_squares(long_results, sides, least_squares_r2, query):
+    rows = in_key_order(long_results[query])
     assert list(rows.tract_id) == list(sides[1].ids) and list(rows.actual) == list(sides[1].y)
     assert r2(rows.actual, rows.predicted) > least_squares_r2 + 0.12
 
@@ -196,8 +196,8 @@ def test_bagging_is_the_mean_of_its_trees_and_beats_each(spark, medium_dir, side
     assert r2(rows.actual, rows.predicted) > max(r2(rows.actual, tree) for tree in outputs.T)
 
 
-def test_adaboost_predicts_the_weighted_median(spark, medium_dir):
-    rows = in_key_order(queries.fit_adaboost(spark, medium_dir))
+def test_adaboost_predicts_the_weighted_median(long_results):
+    rows = in_key_order(long_results["fit_adaboost"])
     for row in rows.itertuples():
         outputs, weights = row.tree_predictions, row.tree_weights
         assert weights[outputs < row.predicted].sum() < weights.sum() / 2 <= weights[outputs <= row.predicted].sum()
