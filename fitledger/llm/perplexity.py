@@ -28,10 +28,11 @@ from fitledger.llm import tallies
 from fitledger.llm.arrays import Words, offsets_of, owners_of, ranges, scramble, text_slices
 from fitledger.llm.frames import saved
 from fitledger.llm.seating import N_TOTALS, Ngrams, PitmanYor, first_seating, seating_totals
-from fitledger.llm.tallies import Block, BlocksByRole, block_table, by_group, gather, pack, scatter, unpack, with_role
+from fitledger.llm.tallies import Block, BlocksByRole, Route, block_table, by_group, gather, pack, unpack, with_role
 from fitledger.session import ship_library, temporary_folder
 
 CHUNK_BYTES = 6 * 2**20
+MAX_FAN_OUT = 256
 SCORE_COLUMNS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 # No word holds a blank, so this one can stand for the edge of a text.
 END = b" "
@@ -44,6 +45,7 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
@@ -54,22 +56,23 @@ def score_texts(
 
     Texts are used whole, and a null one is empty: the end token alone. Rows with null or repeated ids are learnt from
     and scored like any other, and a null ``held_out`` means false. Without training rows, all scores are 0. Other
-    columns are ignored, an empty table gives no rows, and neither row order nor ``chunk_bytes`` affects a score.
+    columns are ignored, an empty table gives no rows, and the last two parameters only divide the work.
     """
     spark = docs.sparkSession
     ship_library(spark)
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = docs.select(F.col(id_col).alias("id"), is_held_out, F.col(text_col).alias("text"))
     chunks = saved(rows.mapInArrow(partial(_encode, chunk_bytes), tallies.BLOCK_SCHEMA))
-    # With as many shards as chunks, a shard is about as large as a chunk.
-    n_shards = max(chunks.count(), 1)
-
-    counted = by_group(tallies.add_up, tallies.each_block(partial(_count, model, n_shards), chunks))
-    counts = saved(counted.withColumn("role", F.lit("counts")))
-    corpus, totals = _sample_seatings(model, n_shards, chunks, counts)
-
-    requests = tallies.each_block(partial(_request, model, n_shards), chunks)
-    answers = by_group(partial(tallies.look_up, n_versions=model.samples + 1, n_counts=N_TOTALS), requests, totals)
+    route = Route.for_senders(chunks.count(), max_fan_out)
+    with temporary_folder(spark, "seatings") as folder:
+        counted = route.send(tallies.each_block(partial(_count, model, route), chunks), folder)
+        counts = counted.return_answers(by_group(tallies.add_up, counted.arrived))
+        counts = saved(counts.withColumn("role", F.lit("counts")))
+        corpus, totals = _sample_seatings(model, route, chunks, counts, folder)
+
+    requests = route.send(tallies.each_block(partial(_request, model, route), chunks))
+    look_up = partial(tallies.look_up, n_versions=model.samples + 1, n_counts=N_TOTALS)
+    answers = requests.return_answers(by_group(look_up, requests.arrived, totals))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(SCORE_COLUMNS)]).toNullable()
     scores = by_group(partial(_score, model, corpus, to_arrow_schema(schema)), chunks, counts, answers, schema=schema)
     scores = scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -89,25 +92,26 @@ class _Corpus:
 
 
 def _sample_seatings(
-    model: PitmanYor, n_shards: int, chunks: DataFrame, counts: DataFrame
+    model: PitmanYor, route: Route, chunks: DataFrame, counts: DataFrame, folder: str
 ) -> tuple[_Corpus, DataFrame]:
     """Run the Gibbs sampler. Returns the totals after each sweep that is a sample, and after the one before those."""
-    with temporary_folder(chunks.sparkSession, "seatings") as folder:
-        opened = saved(by_group(partial(_open, model, n_shards), chunks, counts), folder, by="role")
-        sizes = with_role(opened, "corpus").withColumn("role", F.lit("fixed"))
-        size = by_group(partial(tallies.add_up, total_as=("corpus", 0)), sizes).first()
-        corpus = _Corpus(*unpack(size.arrays[1]).tolist()) if size else _Corpus()
-
-        fixed = saved(by_group(partial(tallies.add_up, total_as=("fixed", 0)), with_role(opened, "fixed")), folder)
-        parts, kept = with_role(opened, "part"), with_role(opened, "total")
-        for sweep in range(model.sweeps + 1):
-            version = sweep - model.sweeps + model.samples
-            add_up = partial(tallies.add_up, total_as=("total", version) if version >= 0 else None)
-            summed = saved(by_group(add_up, parts, fixed), folder, by="role")
-            kept = kept.union(with_role(summed, "total"))
-            reseat = partial(_reseat, model, corpus, n_shards, sweep + 1)
-            parts = by_group(reseat, with_role(opened, "menu"), with_role(summed, "answer"))
-        return corpus, saved(kept)
+    opened = saved(by_group(partial(_open, model, route), chunks, counts), folder, by="role")
+
+    def summed_once(role: str) -> DataFrame:
+        sent = route.send(with_role(opened, role).withColumn("role", F.lit("fixed")), folder)
+        return by_group(partial(tallies.add_up, total_as=("fixed", 0)), sent.arrived)
+
+    size, fixed = summed_once("corpus").first(), saved(summed_once("fixed"), folder)
+    corpus = _Corpus(*unpack(size.arrays[1]).tolist()) if size else _Corpus()
+    parts, kept = with_role(opened, "part"), with_role(opened, "total")
+    for sweep in range(model.sweeps + 1):
+        version, sent = sweep - model.sweeps + model.samples, route.send(parts, folder)
+        add_up = partial(tallies.add_up, total_as=("total", version) if version >= 0 else None)
+        summed = saved(by_group(add_up, sent.arrived, fixed), folder, by="role")
+        kept = kept.union(with_role(summed, "total"))
+        answers = sent.return_answers(with_role(summed, "answer"))
+        parts = by_group(partial(_reseat, model, corpus, route, sweep + 1), with_role(opened, "menu"), answers)
+    return corpus, saved(kept)
 
 
 class _Chunk:
@@ -141,14 +145,14 @@ def _encode(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield from block_table([Block(chunk_no, "chunk", chunk_no, arrays)]).to_batches()
 
 
-def _count(model: PitmanYor, n_shards: int, block: Block) -> Iterator[Block]:
+def _count(model: PitmanYor, route: Route, block: Block) -> Iterator[Block]:
     chunk = _Chunk(block, model.order)
     ngrams, longest = chunk.ngrams(model.order)
     in_training = np.repeat(~chunk.texts["held_out"].to_numpy(zero_copy_only=False), chunk.n_tokens)
-    return scatter("part", block.group, ngrams.keys, ngrams.count(longest[in_training])[None], n_shards)
+    return route.scatter("part", block.group, ngrams.keys, ngrams.count(longest[in_training])[None])
 
 
-def _open(model: PitmanYor, n_shards: int, chunk_no: int, blocks: BlocksByRole) -> pa.Table:
+def _open(model: PitmanYor, route: Route, chunk_no: int, blocks: BlocksByRole) -> pa.Table:
     """Seat the n-grams that a chunk owns at one table each, and list the repeated ones as its ``menu``."""
     ngrams, _ = _Chunk(blocks["chunk"][0], model.order).ngrams(model.order)
     counts, is_owner = gather(blocks["counts"], ngrams.keys)
@@ -161,27 +165,27 @@ def _open(model: PitmanYor, n_shards: int, chunk_no: int, blocks: BlocksByRole)
     menu_arrays = menu.keys, menu.parents, menu.contexts, menu.bounds, repeats
     return block_table(
         [
-            *scatter("corpus", chunk_no, ngrams.keys[:1], np.array([[words.sum()], [np.count_nonzero(words)]]), 1),
-            *scatter("fixed", chunk_no, ngrams.inner_keys[touched], fixed[:, touched], n_shards),
-            *scatter("part", chunk_no, menu.inner_keys, seating_totals(menu, first_seating(menu, repeats)), n_shards),
+            *route.scatter("corpus", chunk_no, ngrams.keys[:1], np.array([[words.sum()], [np.count_nonzero(words)]])),
+            *route.scatter("fixed", chunk_no, ngrams.inner_keys[touched], fixed[:, touched]),
+            *route.scatter("part", chunk_no, menu.inner_keys, seating_totals(menu, first_seating(menu, repeats))),
             Block(chunk_no, "menu", chunk_no, list(map(pack, menu_arrays))),
         ]
     )
 
 
 def _reseat(
-    model: PitmanYor, corpus: _Corpus, n_shards: int, sweep: int, chunk_no: int, blocks: BlocksByRole
+    model: PitmanYor, corpus: _Corpus, route: Route, sweep: int, chunk_no: int, blocks: BlocksByRole
 ) -> pa.Table:
     *arrays, counts = map(unpack, blocks["menu"][0].arrays)
     menu = Ngrams(*arrays)
     before = gather(blocks["answer"], menu.inner_keys)[:N_TOTALS]
     totals = seating_totals(menu, model.reseat(menu, counts, before, corpus.uniform, sweep))
-    return block_table(scatter("part", chunk_no, menu.inner_keys, totals, n_shards))
+    return block_table(route.scatter("part", chunk_no, menu.inner_keys, totals))
 
 
-def _request(model: PitmanYor, n_shards: int, block: Block) -> Iterator[Block]:
+def _request(model: PitmanYor, route: Route, block: Block) -> Iterator[Block]:
     inner, _ = _Chunk(block, model.order).ngrams(model.order - 1)
-    return scatter("request", block.group, inner.keys, np.empty((0, len(inner.keys))), n_shards)
+    return route.scatter("request", block.group, inner.keys, np.empty((0, len(inner.keys))))
 
 
 def _score(model: PitmanYor, corpus: _Corpus, schema: pa.Schema, _: int, blocks: BlocksByRole) -> pa.Table:

@@ -40,7 +40,7 @@ def pii_model(spark: SparkSession) -> pii.PiiModel:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack into sequences of 2048 tokens with the vocabulary in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
     tokenizer = ByteBpe(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return packing.pack(docs, tokenizer, END_OF_DOCUMENT)
+    return packing.pack(docs, tokenizer, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies among the training sequences, with a checksum of its ids."""
-    pieces = pack_documents(read(spark, tables, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(read(spark, tables, "documents"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 

@@ -1,12 +1,15 @@
 """Counts summed by 63-bit key, which Spark shuffles as compressed arrays rather than as a row per key.
 
 A key then takes about six bytes and a small count a fraction of one, against some forty for a row. Every sender sums
-its own counts first and the key range is cut into even shards, so a frequent key costs one entry per sender.
+its own counts first and the key range is cut into even shards, so a frequent key costs one entry per block.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitledger.llm.arrays import offsets_of, run_starts
+from fitledger.llm.arrays import offsets_of, run_starts, scramble
+from fitledger.llm.frames import saved
 
 BLOCK_SCHEMA = "group long, role string, sender long, arrays array<binary>"
 _ARROW_TYPES = (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.binary()))
@@ -84,18 +88,65 @@ def by_group(
     return reduce(DataFrame.union, blocks).groupBy("group").applyInArrow(apply, schema)
 
 
-def scatter(role: str, sender: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> Iterator[Block]:
-    """Cut distinct keys, and their columns of ``counts``, into one block per shard."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[:, order]
-    shards = (keys >> 1) // (2**62 // n_shards + 1)
-    starts = run_starts(shards).tolist()
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield Block(int(shards[start]), role, sender, _pack_entries(keys[start:end], counts[:, start:end]))
+@dataclass(frozen=True)
+class Route:
+    """The way from the senders to ``fan_out ** hops`` shards.
+
+    If every sender wrote to every shard, the number of blocks would grow with the square of the input. Instead each hop
+    settles one digit of a key's shard, and the relay that a block reaches merges it with those of other senders.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def for_senders(cls, n_senders: int, max_fan_out: int) -> "Route":
+        """The fewest hops to as many shards as there are senders, so that no group is larger than a sender."""
+        if max_fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= n_senders)
+        return cls(max(math.ceil(n_senders ** (1 / hops)), 1), hops)
+
+    def scatter(self, role: str, sender: int, keys: np.ndarray, counts: np.ndarray, hop: int = 0) -> Iterator[Block]:
+        """Cut distinct keys, and their columns of ``counts``, into one block for each next stop."""
+        order, place = np.argsort(keys), self.fan_out ** (self.hops - 1 - hop)
+        keys, counts, n_shards = keys[order], counts[:, order], self.fan_out**self.hops
+        here = sender if hop else int(scramble(np.array([sender]))[0]) % n_shards
+        digits = (keys >> 1) // ((2**62 // n_shards + 1) * place)
+        starts = run_starts(digits).tolist()
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            stop = here + (int(digits[start]) % self.fan_out - here // place % self.fan_out) * place
+            yield Block(stop, role, sender, _pack_entries(keys[start:end], counts[:, start:end]))
+
+    def send(self, scattered: DataFrame, folder: str | None = None) -> "Delivery":
+        """Carry scattered blocks of one role to their shards. What relays receive is kept below ``folder``."""
+        relayed = []
+        for hop in range(1, self.hops):
+            relayed.append(saved(scattered, folder))
+            scattered = by_group(partial(self._relay, hop), relayed[-1])
+        return Delivery(scattered, relayed)
+
+    def _relay(self, hop: int, relay: int, blocks: BlocksByRole) -> pa.Table:
+        ((role, received),) = blocks.items()
+        merged = _Merged(received)
+        return block_table(self.scatter(role, relay, merged.keys, merged.totals, hop))
+
+
+class Delivery(NamedTuple):
+    """Blocks as they reach their shards, and as they reached each relay before."""
+
+    arrived: DataFrame
+    relayed: list[DataFrame]
+
+    def return_answers(self, answers: DataFrame) -> DataFrame:
+        """Carry the shards' answers back to the first senders."""
+        for received in reversed(self.relayed):
+            answers = by_group(_hand_back, received, answers)
+        return answers
 
 
 def gather(answers: list[Block], keys: np.ndarray) -> np.ndarray:
-    """The answers of all shards to one ``scatter``, with a column for each key in its original place."""
+    """The answers of all shards to one ``Route.scatter``, with a column for each key in its original place."""
     in_key_order = np.hstack([unpack(data).reshape(-1, int.from_bytes(n_keys)) for *_, (n_keys, data) in answers])
     columns = np.empty_like(in_key_order)
     columns[:, np.argsort(keys)] = in_key_order
@@ -108,16 +159,9 @@ def add_up(shard: int, blocks: BlocksByRole, total_as: tuple[str, int] | None =
     Each part gets an ``answer``: the totals of its keys, and a last row that is 1 for exactly one sender of each key.
     ``total_as`` is a role and a sender under which all totals are kept as well.
     """
-    entries = [_unpack_entries(block) for block in blocks["part"] + blocks["fixed"]]
-    keys, counts = np.concatenate([keys for keys, _ in entries]), np.hstack([counts for _, counts in entries])
-    bounds = offsets_of([len(keys) for keys, _ in entries])
-    distinct, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
-    totals = np.array([np.bincount(places, row) for row in counts], np.int64)
-    result = [Block(shard, *total_as, _pack_entries(distinct, totals))] if total_as else []
-    for block, start, end in zip(blocks["part"], bounds, bounds[1:]):
-        own = places[start:end]
-        result.append(_answer(block, np.vstack([totals[:, own], firsts[own] == np.arange(start, end)])))
-    return block_table(result)
+    merged = _Merged(blocks["part"] + blocks["fixed"])
+    kept = [Block(shard, *total_as, _pack_entries(merged.keys, merged.totals))] if total_as else []
+    return block_table([*kept, *merged.answers(np.vstack([merged.totals, np.ones_like(merged.keys)]))])
 
 
 def look_up(_: int, blocks: BlocksByRole, n_versions: int, n_counts: int) -> pa.Table:
@@ -137,6 +181,31 @@ def look_up(_: int, blocks: BlocksByRole, n_versions: int, n_counts: int) -> pa.
     return block_table(answers)
 
 
+class _Merged:
+    """The distinct ``keys`` of some blocks and the ``totals`` of their counts."""
+
+    def __init__(self, blocks: list[Block]) -> None:
+        keys, counts = zip(*map(_unpack_entries, blocks))
+        self.keys, self._firsts, self._places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        sums = [np.bincount(self._places, row) for row in np.hstack(counts)]
+        self.totals = np.array(sums, np.int64).reshape(-1, len(self.keys))
+        self._blocks, self._bounds = blocks, offsets_of(list(map(len, keys)))
+
+    def answers(self, values: np.ndarray) -> Iterator[Block]:
+        """Each sender's columns of ``values``. For parts, the last row goes to the first sender of a key alone."""
+        for block, start, end in zip(self._blocks, self._bounds, self._bounds[1:]):
+            if block.role != "fixed":
+                columns = values[:, own := self._places[start:end]]
+                if block.role == "part":
+                    columns[-1] *= self._firsts[own] == np.arange(start, end)
+                yield _answer(block, columns)
+
+
+def _hand_back(_: int, blocks: BlocksByRole) -> pa.Table:
+    merged = _Merged(blocks["part"] + blocks["request"])
+    return block_table(merged.answers(gather(blocks["answer"], merged.keys)))
+
+
 def _answer(asked: Block, values: np.ndarray) -> Block:
     return Block(asked.sender, "answer", asked.group, [values.shape[-1].to_bytes(4), pack(values)])
 

@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from fitledger.llm.arrays import scramble
 from fitledger.llm.perplexity import score_texts
-from fitledger.llm.seating import PitmanYor, draw_tables
+from fitledger.llm.seating import Ngrams, PitmanYor, draw_tables, first_seating, seating_totals
 from fitledger.llm.tallies import pack, unpack
 from tests.llm.corpora import ODD_ROWS, documents, in_order
 
@@ -24,6 +27,8 @@ def chained(seed):
 
 
 TRAINING = [(n, chained(n)) for n in range(40)]
+ASKED = [(100 + n, " ".join(random.Random(n).choices([*WORDS, "new"], k=12))) for n in range(20)]
+VOCABULARY = [*map(str.encode, WORDS), b"new", END]
 
 
 def tokens(text):
@@ -90,23 +95,44 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, pull):
     assert drawn.std() == pytest.approx(math.sqrt(chances @ (choices - mean) ** 2), rel=0.1, abs=0.12)
 
 
-def test_scores_agree_with_the_textbook_sampler(spark):
-    asked = [(100 + n, " ".join(random.Random(n).choices([*WORDS, "new"], k=12))) for n in range(20)]
-    model = PitmanYor(sweeps=6, samples=5)
-    scores = score_texts(documents(spark, TRAINING + asked), F.col("doc_id") >= 100, model).where("held_out")
-    chances = textbook_sampler([text for _, text in TRAINING], {pair for _, text in asked for pair in bigrams(text)})
-    expected = [sum(math.log10(chances[pair]) for pair in bigrams(text)) for _, text in asked]
-    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=0.04)
+def sampled_in_one_piece(model):
+    """Every bigram's averaged prediction after the model's sweeps over all restaurants at once."""
+    training = [VOCABULARY.index(token) for token in (END, *(token for _, text in TRAINING for token in tokens(text)))]
+    pairs = list(product(range(len(VOCABULARY)), repeat=2))
+    keys = scramble(np.array(list(map(xxh3_64_intdigest, VOCABULARY)), np.uint64))
+    ngrams, ending = Ngrams.of(keys, np.append(training, pairs), order=2)
+    counts, base, chances = ngrams.count(ending[1 : len(training)]), 1 / len(VOCABULARY), []
+    totals = seating_totals(ngrams, first_seating(ngrams, counts))
+    for sweep in range(1, model.sweeps + 1):
+        totals = seating_totals(ngrams, seated := model.reseat(ngrams, counts, totals, base, sweep))
+        chances.append(model.predict(ngrams, totals, base, seated)[ending[len(training) + 1 :: 2]])
+    return dict(zip(product(VOCABULARY, repeat=2), np.mean(chances[-model.samples :], axis=0)))
+
+
+def scores_of(chances):
+    return [sum(math.log10(chances[pair]) for pair in bigrams(text)) for _, text in ASKED]
+
+
+def test_in_the_long_run_predictions_are_those_of_the_textbook_sampler():
+    chances = sampled_in_one_piece(PitmanYor(sweeps=1500, samples=1400))
+    assert scores_of(chances) == pytest.approx(scores_of(textbook_sampler(dict(TRAINING).values(), chances)), rel=0.02)
+    assert [sum(chances[context, word] for word in VOCABULARY) for context in VOCABULARY] == pytest.approx([1] * 8)
+
+
+def test_chunks_on_a_cluster_come_to_the_same_seatings(spark):
+    model, docs = PitmanYor(sweeps=3, samples=2), documents(spark, TRAINING + ASKED)
+    scores = score_texts(docs, F.col("doc_id") >= 100, model, chunk_bytes=300).where("held_out")
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(scores_of(sampled_in_one_piece(model)))
 
 
 def test_trigram_scores_beat_unigrams_and_ignore_the_layout(spark):
     rows = [*TRAINING, *((n, chained(n)) for n in range(100, 130)), *ODD_ROWS]
     model, held_out = PitmanYor(order=3, sweeps=2, samples=2), F.col("doc_id").between(100, 903)
     whole, in_chunks = (
-        in_order(score_texts(documents(spark, ordered), held_out, model, chunk_bytes=size).collect())
+        in_order(score_texts(documents(spark, ordered), held_out, model, chunk_bytes=size, max_fan_out=3).collect())
         for ordered, size in ((rows, 2**20), (rows[::-1], 400))
     )
-    assert [pytest.approx(row, rel=1e-12) for row in whole] == in_chunks
+    assert whole == in_chunks
 
     is_held_out = {doc_id: doc_id is not None and 100 <= doc_id <= 903 for doc_id, _ in rows}
     counts = Counter(token for doc_id, text in rows if not is_held_out[doc_id] for token in tokens(text))
