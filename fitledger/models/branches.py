@@ -9,6 +9,7 @@ fold then never has to be stored.
 """
 
 import math
+import threading
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -17,7 +18,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,9 +35,13 @@ RESULT_COLUMNS = f"forest int, {BRANCH_COLUMNS}, job_no int, ids array<bigint>,
 DRAW = np.dtype([("branch", "<u2"), ("weight", "u1"), ("is_next", "?")])
 MOST_BRANCHES_PER_BUNDLE = 4096
 TREES_PER_STAND = 32
-BUNDLES_PER_TASK = 4
+BUNDLES_PER_TASK = 8
 # Branches of few rows grow side by side, up to about this many in all, so that numpy gets arrays worth its overhead.
 ROWS_GROWN_TOGETHER = 40_000
+# Branches grow in long tasks, for which every short pass of a boosted model would have to wait. So they grow for one
+# caller at a time and, unless there are many, leave some cores free.
+SHARE_OF_CORES = 0.75
+_growing = threading.Lock()
 
 
 class Order(NamedTuple):
@@ -59,8 +64,8 @@ class Branches:
 
     def __init__(self, blocks: Blocks, orders: Sequence[Order]):
         spark = blocks.spark
-        total = sum(order.crown.left_open["weight"].sum() for order in orders)
-        bundle_rows = min(max(total / (2 * limits.cores(spark)), ROWS_GROWN_TOGETHER), limits.rows_per_task(spark))
+        per_task = sum(order.crown.left_open["weight"].sum() for order in orders) / _fewest_tasks(spark)
+        bundle_rows = min(max(per_task / BUNDLES_PER_TASK, ROWS_GROWN_TOGETHER), limits.rows_per_task(spark))
         stands = list(_stands(orders, bundle_rows))
         wave_rows = TREES_PER_STAND * max(blocks.size, limits.rows_per_task(spark))
         waves = _fill(np.array([stand.branches["weight"].sum() for stand in stands]), wave_rows)
@@ -85,6 +90,10 @@ class _Stand(NamedTuple):
     bundles: np.ndarray
 
 
+def _fewest_tasks(spark: SparkSession) -> int:
+    return math.ceil(SHARE_OF_CORES * limits.cores(spark))
+
+
 def _fill(weights: np.ndarray, limit: float) -> np.ndarray:
     """Number consecutive groups that weigh at most ``limit``, unless a single item does."""
     groups, group, room = [], -1, -1.0
@@ -118,8 +127,11 @@ def _grow(blocks: Blocks, stands: list[_Stand]) -> DataFrame:
         return pa.concat_tables([arrow_schema.empty_table(), *results], promote_options="permissive").cast(arrow_schema)
 
     parcels = blocks.to_frame(lambda block: _parcels(shared.value, block), "bundle int, rows binary, draws binary")
-    n_tasks = min(n_bundles, max(math.ceil(n_bundles / BUNDLES_PER_TASK), 3 * limits.cores(blocks.spark)))
-    return materialize(parcels.repartitionById(n_tasks, "bundle").groupBy("bundle").applyInArrow(grow_bundle, schema))
+    full_bundles = sum(stand.branches["weight"].sum() for stand in stands) / limits.rows_per_task(blocks.spark)
+    n_tasks = min(n_bundles, max(int(full_bundles / BUNDLES_PER_TASK), _fewest_tasks(blocks.spark)))
+    bundles = parcels.repartitionById(n_tasks, "bundle").groupBy("bundle")
+    with _growing:
+        return materialize(bundles.applyInArrow(grow_bundle, schema))
 
 
 def _parcels(stands: list[_Stand], block: Block) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,12 @@ class Job(NamedTuple):
     spec: ModelSpec
     part: Part = Part()
 
+    @property
+    def kind(self) -> str:
+        """Jobs of one kind take similar passes."""
+        model_type = self.spec.model_type
+        return "boosted" if model_type in BOOSTED else "averaged" if model_type in AVERAGED else "solved"
+
 
 def fit(spec: ModelSpec, train: Dataset, among: Sequence[ModelSpec] = ()) -> RegressionModel:
     """Fit a model. The same rows, spec and seed give the same model, however the rows are ordered or partitioned.
@@ -70,8 +76,8 @@ def form_teams(jobs: Iterable[Job]) -> list[list[Job]]:
     for job, largest in _largest_alike(jobs).items():
         served[largest].append(job)
     for largest in served:
-        kinds[largest.spec.model_type in BOOSTED, largest.spec.model_type in AVERAGED].append(largest)
-    batches = (batch for _, kind in sorted(kinds.items(), reverse=True) for batch in batched(kind, TEAM_SIZE))
+        kinds[largest.kind].append(largest)
+    batches = (batch for kind in kinds.values() for batch in batched(kind, TEAM_SIZE))
     return [[job for largest in batch for job in served[largest]] for batch in batches]
 
 

@@ -16,7 +16,7 @@ from fitledger.models.linear import shortest_solution
 from fitledger.models.moments import Moments
 
 # Directions in which the landmarks' kernel matrix is weaker than this, relative to its strongest, carry only noise.
-EIGENVALUE_CUTOFF = 1e-12
+EIGENVALUE_CUTOFF = 1e-9
 # A difference in predictions that does not matter, in standard deviations of the target.
 NEGLIGIBLE = 0.01
 # The bounding parabolas make for short steps. Any multiple below 2 still descends, and halves the number of passes.

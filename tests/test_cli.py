@@ -51,7 +51,7 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
     assert run("compare --tracking {out}/job/tracking --top 2") == 0
     assert run("prune --tracking {out}/job/tracking --keep 1 --apply") == 0
     (kept,) = RunLog(spark, f"{tmp_path}/job/tracking").read().collect()
-    assert Table(spark, f"{tmp_path}/registry/versions").read().first()[:4] == ("valuation", 1, "None", kept.run_id)
+    assert Table(spark, f"{tmp_path}/registry/versions").read().first()[:4] == ("valuation", 1, "Production", kept.run_id)
     assert Table(spark, f"{tmp_path}/scores").read().first().model_type == kept.params["model_type"]
 
 
