@@ -136,11 +136,11 @@ def _locate(split: Column) -> Column:
 
 
 def _stands(candidate: Column) -> Column:
-    verdict = F.when(~candidate["certain"], True)
+    stands = F.when(~candidate["certain"], True)
     for number, generator in enumerate(GENERATORS):
         if generator.proof:
-            verdict = verdict.when(candidate["generator"] == number, generator.proof(candidate["value"]))
-    return verdict
+            stands = stands.when(candidate["generator"] == number, generator.proof(candidate["value"]))
+    return stands
 
 
 def features(candidate: Column) -> Column:
