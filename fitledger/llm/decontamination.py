@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger import limits
-from fitledger.llm.frames import broadcast_if_fits, constant, join_side, row_key, saved
+from fitledger.llm.frames import broadcast_if_fits, broadcast_room, constant, join_side, row_key, saved
 
 BITS = 64
 # Weights are whole numbers, so that sums do not depend on the order of their terms.
 WEIGHT_STEPS = 16
 ROUNDING = 1e-9
+# Where in its hash a shingle finds the bits that it sets in the Bloom filter.
+BLOOM_SHIFTS = (46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,17 @@ class _Benchmark:
         joined = counts.join(broadcast_if_fits(self._holders, 16 * self._n_terms), "shingle", "left")
         return joined.withColumn("weight", F.col("count") * F.round(WEIGHT_STEPS * rarity).cast("long"))
 
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """Drop most rows whose ``shingle`` no item has, by a Bloom filter that always fits into a broadcast.
+
+        The corpus then stays in place even where the benchmark's own tables have to be joined by a shuffle.
+        """
+        word = F.pmod("shingle", F.lit(max(broadcast_room(rows.sparkSession) // 16, 1)))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in BLOOM_SHIFTS))
+        words = self._holders.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+        passes = (word == F.col("word")) & (bits.bitwiseAND(F.bitwise_not("set_bits")) == 0)
+        return rows.join(F.broadcast(words), passes).select(*rows.columns)
+
     def shingles(self) -> DataFrame:
         """Each ``shingle`` with every ``size`` of item that has it, and the shared shingles ``needed`` for a match."""
         pairs = self._counts.join(self._items.select("item", "needed"), "item").groupBy("shingle", "size")
@@ -138,7 +151,7 @@ def _stretches(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     worded = docs.select("key", _words("text").alias("words"))
     positions = worded.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(_n_shingles(rule) - 1, F.lit(0)))))
     known = positions.select("key", "at", _shingle(F.col("at"), rule).alias("shingle"))
-    known = known.join(benchmark.shingles(), "shingle")
+    known = benchmark.sieve(known).join(benchmark.shingles(), "shingle")
 
     # A tile is ``size`` consecutive window starts, so a shingle lies in windows of its own tile and the one before.
     own_tile = F.floor(F.col("at") / size).cast("int")

@@ -42,9 +42,14 @@ def saved(rows: DataFrame, folder: str | None = None, by: str | None = None) ->
     return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
+def broadcast_room(spark: SparkSession) -> int:
+    """The most bytes of rows that the side of a join may have to be broadcast."""
+    return limits.broadcast_bytes(spark) // HASH_TABLE_OVERHEAD
+
+
 def broadcast_if_fits(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Mark rows of a known size for broadcasting if they are within the limit. Larger ones are joined by shuffle."""
-    return F.broadcast(rows) if n_bytes * HASH_TABLE_OVERHEAD <= limits.broadcast_bytes(rows.sparkSession) else rows
+    return F.broadcast(rows) if n_bytes <= broadcast_room(rows.sparkSession) else rows
 
 
 def join_side(rows: DataFrame, row_bytes: int | Column) -> DataFrame:
