@@ -57,10 +57,10 @@ def drop_near_duplicates(
     The row with the smallest id stays, and only once if it is repeated. Null ids come last.
     """
     members = _with_first_members(docs, id_col, text_col, shingle_words, radius, TILE_ROWS)
-    kept = join_side(members.where(F.col("key") == F.col("first")).groupBy("key").count(), row_bytes=40)
+    keys = members.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    surplus = join_side(keys.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), row_bytes=40)
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    single = rows.join(kept.where(F.col("count") == 1), "key", "semi")
-    repeated = kept.where(F.col("count") > 1)
+    single, repeated = rows.join(surplus, "key", "anti"), surplus.where("stays")
     if repeated.isEmpty():
         return single.select("row.*")
     copy_no = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
