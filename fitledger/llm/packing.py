@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from fitledger.llm.arrays import bounded_slices
+from fitledger.llm.arrays import SLICE_BYTES, bounded_slices
 from fitledger.llm.tokenizer import ByteBpe
 from fitledger.session import ship_library
 
 ID_BYTES = 4
 SEQUENCES_PER_TASK = 2**33
-# The more text is tokenized at once, the more of its words are repeats.
-TOKENIZED_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -145,7 +143,7 @@ def _tokenize(
     end = np.array([end_id], np.uint32)
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in ("prompt", "text"))
-        for part in bounded_slices(sizes, TOKENIZED_BYTES):
+        for part in bounded_slices(sizes, SLICE_BYTES):
             rows = batch[part]
             prompts, texts = tokenizer.encode(rows["prompt"]), tokenizer.encode(rows["text"])
             for example_id, prompt, text in zip(rows["id"].to_pylist(), prompts, texts):
