@@ -87,7 +87,7 @@ def _subtrees(shards: Sequence[Shard], levels: Sequence[str], parent: str = "")
     if not levels:
         return [
             {"name": f"{parent}/{one.number}", "weight": one.weight, "number": one.number if one.in_service else None}
-            for each in shards
+            for one in shards
         ]
     members: dict[str, list[Shard]] = {}
     for shard in shards:
