@@ -1,10 +1,12 @@
 """DataFrame and column helpers that the corpus operators share."""
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,21 @@ PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size":
 # The hash table of a broadcast join takes several times the bytes of its rows.
 HASH_TABLE_OVERHEAD = 8
 
+_cleanup_lock = threading.Lock()
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Where the writes of several threads overlap, the last to end restores the setting that the first one found."""
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
 
 
 def saved(rows: DataFrame, folder: str | None = None, by: str | None = None) -> DataFrame:
@@ -37,7 +45,7 @@ def saved(rows: DataFrame, folder: str | None = None, by: str | None = None) ->
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "table")
-    with _setting(spark, SHUFFLE_CLEANUP, "true"):
+    with _freeing_shuffles(spark):
         rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
