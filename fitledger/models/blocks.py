@@ -28,6 +28,7 @@ FAN_IN = 16
 # then every task has to unpack the whole query behind the blocks.
 CHANGES_PER_CHECKPOINT = 20
 FIRST_CHECKPOINT = 2
+REUSED_ARRAY_BYTES = 30 * 2**20
 
 
 class Block(NamedTuple):
@@ -141,6 +142,7 @@ class Blocks:
         Returns the result of each, or the ``ValueError`` that it raised. Passes are RDD jobs, because planning a query
         for each of hundreds would take longer than the work.
         """
+        _keep_freed_memory()
         unchanged = copies = self._packed.rdd.map(partial(_copies, [part for part, _ in learners]))
         results, totals, n_changes = [None] * len(learners), dict.fromkeys(range(len(learners))), 0
         depth = max(math.ceil(math.log(self._partitions, FAN_IN)), 1)
@@ -173,6 +175,7 @@ class Blocks:
         """Turn every whole block into ordinary rows."""
 
         def convert(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            prepare_worker()
             for packed in (packed for batch in batches for packed in batch["block"]):
                 yield from rows_of(pickle.loads(packed.as_buffer()))
 
@@ -221,13 +224,22 @@ def _changed(changes: dict[int, list[Callable[[Block], Block]]], copies: dict[in
 
 
 @cache
-def _prepare_worker() -> None:
+def prepare_worker() -> None:
     """A Python worker collects garbage after every task. Scanning its imported modules would outlast a short pass."""
     gc.freeze()
+    _keep_freed_memory()
+
+
+def _keep_freed_memory() -> None:
+    """Have the arrays of one pass reused by the next, rather than unmapped and faulted in again page by page.
+
+    The GNU allocator keeps free memory up to twice the size of the largest allocation that it has got back.
+    """
+    np.empty(REUSED_ARRAY_BYTES, np.uint8)
 
 
 def _statistics(passes: dict[int, Pass], copies: dict[int, Block]) -> dict[int, Any]:
-    _prepare_worker()
+    prepare_worker()
     return {no: asked.statistic(copies[no]) if len(copies[no].ids) else None for no, asked in passes.items()}
 
 

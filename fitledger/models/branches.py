@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitledger import limits
-from fitledger.models.blocks import Block, Blocks, Part, byte_slices, lists
+from fitledger.models.blocks import Block, Blocks, Part, byte_slices, lists, prepare_worker
 from fitledger.models.forests import Crown
 from fitledger.models.trees import Grown, descend, grow_within_task
 from fitledger.session import local_frame, materialize
@@ -121,6 +121,7 @@ def _grow(blocks: Blocks, stands: list[_Stand]) -> DataFrame:
     arrow_schema, n_bundles = to_arrow_schema(schema), int(stands[-1].bundles[-1] - stands[0].bundles[0] + 1)
 
     def grow_bundle(parcels: pa.Table) -> pa.Table:
+        prepare_worker()
         bundle = parcels["bundle"][0].as_py()
         stand = shared.value[bisect_right(shared.value, bundle, key=lambda each: each.bundles[0]) - 1]
         results = _finish(stand, stand.branches[stand.bundles == bundle], parcels)

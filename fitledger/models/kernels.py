@@ -4,8 +4,9 @@ The fitted function is restricted to the span of about ``n_landmarks`` sampled r
 Seeger, 2001), which makes it an approximation. Every training row still enters the loss.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 
@@ -22,6 +23,8 @@ NEGLIGIBLE = 0.01
 # The bounding parabolas make for short steps. Any multiple below 2 still descends, and halves the number of passes.
 OVERSHOOT = 1.9
 TOLERANCE = 1e-5
+# Rows meet the landmarks a few at a time, so that their kernel values stay in the processor's cache.
+ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class KernelMachine:
         return (self.gamma * products) ** self.degree if self.kernel == "poly" else np.tanh(self.gamma * products)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.similarity(x) @ self.coefficients + self.intercept
+        parts = np.split(x, range(ROWS_AT_ONCE, len(x), ROWS_AT_ONCE))
+        return np.concatenate([self.similarity(part) @ self.coefficients for part in parts]) + self.intercept
 
 
 class KernelModel(RegressionModel):
@@ -78,7 +82,7 @@ def fit_svr(spec: ModelSpec, moments: Moments) -> Learner[KernelMachine]:
     objective = np.inf
     for _ in range(params["max_passes"]):
         sums = partial(_weighted_sums, machine, basis, terms, centre, params["epsilon"], NEGLIGIBLE * spread)
-        loss, gram, pull = yield Pass(sums, add_each)
+        loss, gram, pull = yield Pass(partial(_in_slices, sums), add_each)
         previous, objective = objective, loss + terms @ ridge @ terms / 2
         solved = shortest_solution(gram + ridge, pull)
         if previous - objective <= TOLERANCE * objective:
@@ -104,6 +108,11 @@ def _gamma(given: str | float, moments: Moments) -> float:
     return given
 
 
+def _in_slices(sums: Callable[[Block], tuple], block: Block) -> tuple:
+    starts = range(0, len(block.y), ROWS_AT_ONCE)
+    return reduce(add_each, (sums(block.take(slice(start, start + ROWS_AT_ONCE))) for start in starts))
+
+
 def _weighted_sums(
     machine: KernelMachine,
     basis: np.ndarray,
