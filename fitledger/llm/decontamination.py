@@ -8,6 +8,7 @@ There is a window for every position and every item length, but most share too f
 whole to reach the required cosine with any item. Those are not fingerprinted, which changes no result.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,25 +22,41 @@ BITS = 64
 # Weights are whole numbers, so that sums do not depend on the order of their terms.
 WEIGHT_STEPS = 16
 ROUNDING = 1e-9
+# How likely a window that only just reaches the required cosine may be to lie beyond the radius.
+MISS_CHANCE = 1e-6
 # Where in its hash a shingle finds the bits that it sets in the Bloom filter.
 BLOOM_SHIFTS = (46, 52, 58)
 
 
+def _radius_for(cosine: float) -> int:
+    """The least radius that keeps to ``MISS_CHANCE``, if each bit differs with a chance of the angle over pi."""
+    differs = math.acos(cosine) / math.pi
+    chances = [math.comb(BITS, n) * differs**n * (1 - differs) ** (BITS - n) for n in range(BITS + 1)]
+    return next(radius for radius in range(BITS + 1) if sum(chances[radius + 1 :]) <= MISS_CHANCE)
+
+
 @dataclass(frozen=True)
 class MatchRule:
-    """A window matches an item within ``radius`` bits and from a cosine of ``min_similarity``.
+    """A window matches an item from a cosine of ``min_similarity``, and items are sought within ``radius`` bits of it.
 
-    At a cosine of 0.8 fingerprints differ in 13 bits on average. ``blocks`` changes only the cost: fewer blocks mean a
-    larger index and fewer candidates.
+    By default the radius follows from the cosine and ``MISS_CHANCE``. At 0.8 fingerprints differ in 13 bits on average
+    and the radius is 30; a smaller one loses matches. ``blocks`` changes only the cost: fewer blocks mean a larger
+    index and fewer candidates. By default there are just enough for the index to flip no more than two bits of each.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
+    radius: int | None = None
+    blocks: int | None = None
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0 or not 1 < self.blocks <= BITS:
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"{self} is out of range.")
+        if self.radius is None:
+            object.__setattr__(self, "radius", _radius_for(self.min_similarity))
+        if self.blocks is None:
+            object.__setattr__(self, "blocks", max(self.radius // 3 + 1, 2))
+        if self.radius < 0 or not 1 < self.blocks <= BITS:
             raise ValueError(f"{self} is out of range.")
 
 

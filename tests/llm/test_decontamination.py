@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from fitledger.llm.decontamination import MatchRule, drop_contaminated, find_contamination
+from fitledger.llm.decontamination import BITS, MatchRule, drop_contaminated, find_contamination
 from fitledger.session import local_frame
 from tests.llm.corpora import ODD_ROWS, assert_keeps, documents, in_order, prose
 from tests.support import as_if_large
@@ -40,9 +40,9 @@ def shingles(text):
     return tuple(hashes)
 
 
-def brute_force(rows, rule):
+def brute_force(rows, rule, items=ITEMS):
     """Fingerprint every window of every item's size, and compare it with that item."""
-    distinct = {shingles(text) for _, text in ITEMS} - {()}
+    distinct = {shingles(text) for _, text in items} - {()}
     holders = Counter(shingle for item in distinct for shingle in set(item))
 
     def vector(run):
@@ -54,7 +54,7 @@ def brute_force(rows, rule):
         return np.array(list(weights.values())) @ signs > 0
 
     for doc_id, text in set(rows):
-        for item_id, item in {(item_id, shingles(item)) for item_id, item in ITEMS if shingles(item)}:
+        for item_id, item in {(item_id, shingles(item)) for item_id, item in items if shingles(item)}:
             own, wanted, matches = shingles(text), vector(item), []
             for start in range(max(len(own) - len(item) + 1, min(len(own), 1))):
                 window = vector(own[start : start + len(item)])
@@ -79,6 +79,24 @@ def test_matches_equal_brute_force_with_and_without_broadcasts(spark, items, rul
     assert rounded == in_order(brute_force(CONTAMINATED + CLEAN, rule))
 
 
+@pytest.mark.parametrize(("min_similarity", "fewest_words"), [(0.8, 34), (0.6, 19)])
+def test_edited_items_are_found_whenever_their_cosine_is_high_enough(spark, min_similarity, fewest_words):
+    # Made up for the test: each document quotes an item with its middle word changed.
+    originals, edited = [(n, prose(200 + n, fewest_words + n % 4)) for n in range(30)], []
+    for n, text in originals:
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        edited.append((n, " ".join([prose(300 + n, 3), *words, prose(400 + n, 3)])))
+    by_cosine_alone = in_order(brute_force(edited, MatchRule(5, min_similarity, radius=BITS), originals))
+    assert len(by_cosine_alone) == len(edited)
+
+    benchmark = documents(spark, originals).withColumnRenamed("doc_id", "item_id")
+    docs, rule = documents(spark, edited + CLEAN), MatchRule(min_similarity=min_similarity)
+    found = find_contamination(docs, benchmark, rule=rule).collect()
+    assert in_order((*row[:-1], round(row.similarity, 9)) for row in found) == by_cosine_alone
+    assert_keeps(drop_contaminated(docs, benchmark, rule=rule), CLEAN)
+
+
 def test_contaminated_rows_go_and_all_others_stay(spark, items):
     at_the_very_end = (40, f"{prose(40, 30_000)} {prose(2, 60)}")
     docs = documents(spark, [*CONTAMINATED, at_the_very_end, *CLEAN, *ODD_ROWS])
