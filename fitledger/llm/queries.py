@@ -1,13 +1,17 @@
 """The corpus operators applied to a folder of tables with their standard settings."""
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger.llm import cross_polytope, decontamination, packing, perplexity, pii, sharding, simhash, toxicity, warc
+from fitledger.llm.manifest import build_manifest
 from fitledger.llm.pii_examples import annotated_examples
+from fitledger.llm.prefix_trie import build_trie, end_digests
+from fitledger.llm.secret_scan import KNOWN_FORMS, find_secrets
 from fitledger.llm.tokenizer import ByteBpe
 from fitledger.session import scratch_folder
 
@@ -73,9 +77,7 @@ def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return cross_polytope.nearest_neighbors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document: how many certain spans of each kind it has, a digest of those, and a list of all its spans."""
-
+def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -83,14 +85,25 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     certain = F.filter("spans", lambda span: span.certain)
-    return pii.find_pii(read(spark, tables, "documents"), pii_model(spark)).select(
+    return found.select(
         "doc_id",
-        *map(count, ("email", "ip", "card", "phone")),
+        *map(count, kinds),
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many certain spans of each kind it has, a digest of those, and a list of all its spans."""
+    found = pii.find_pii(read(spark, tables, "documents"), pii_model(spark))
+    return _span_report(found, ("email", "ip", "card", "phone"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many secrets of each known form it has, a digest of those, and a list of all its spans."""
+    return _span_report(find_secrets(read(spark, tables, "documents")), (form.kind for form in KNOWN_FORMS))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and the shard it would have with one more in service."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -116,3 +129,18 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents")
     groups = simhash.near_duplicate_groups(docs, shingle_words=SIMHASH_SHINGLE_WORDS, radius=SIMHASH_RADIUS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie = build_trie(turns, conversations)
+    nodes = trie.nodes.drop("n_ends", "tokens").join(end_digests(trie.ends).hint("merge"), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def verification_report(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether each received document is as the manifest of the published ones has it, with a digest of its proof."""
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step["left"], step["right"])))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    verified = build_manifest(published).verify(received)
+    return verified.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
