@@ -14,22 +14,26 @@ from pyspark.sql.types import (
     MapType,
     StringType,
     StructType,
+    TimestampNTZType,
     VariantType,
 )
 
+from fitledger.functions.numbers import iso_timestamp
 from fitledger.functions.text import once
 
 SEAL = "_seal"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_document(rows: DataFrame, schema: str, body: str = "body", name: str = "doc") -> DataFrame:
+def with_document(
+    rows: DataFrame, schema: str, body: str = "body", name: str = "doc", allow_nan: bool = False
+) -> DataFrame:
     """Add the column ``name``: the body read as the struct or map ``schema``, or null if it is no JSON object.
 
-    Of members with the same name the last counts, at any depth. Spark has only a session setting for that, so this
-    function turns it on.
+    ``allow_nan`` takes the words NaN and Infinity, which Python writes, for numbers. Of members with the same name the
+    last counts. Within arrays that takes ``spark.sql.variant.allowDuplicateKeys``, which ``build_session`` sets.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    options = STRICT_JSON | {"allowNonNumericNumbers": str(allow_nan).lower()}
     declared = DataType.fromDDL(schema)
     # The parser reaches the seal only if the body ends exactly where it should, and no body can hold its own digest.
     enclosed = F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), F.md5(body), F.lit('"}]'))
@@ -38,7 +42,7 @@ def with_document(rows: DataFrame, schema: str, body: str = "body", name: str =
     parsed = F.col("_envelope")
     only_body = F.when(F.get(parsed, 1)[SEAL].cast("string") == F.md5(body), F.get(parsed, 0))
     return (
-        rows.withColumn("_envelope", once(F.from_json(enclosed, envelope, STRICT_JSON)))
+        rows.withColumn("_envelope", once(F.from_json(enclosed, envelope, options)))
         .withColumn(name, only_body)
         .withColumn(name, once(_typed(F.col(name), declared)))
         .drop("_envelope")
@@ -79,6 +83,10 @@ def _typed(value: Column, declared: DataType) -> Column:
             return F.transform_values(_last_wins(value), lambda _, member: _typed(member, declared.valueType))
         case VariantType() | ArrayType(elementType=VariantType()):
             return value
+        case ArrayType(elementType=StructType() as element):
+            return F.transform(value, lambda member: _typed(member.try_cast(_untyped(element)), element))
+        case TimestampNTZType():
+            return iso_timestamp(_typed(value, StringType()))
         case StringType():
             return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
         case IntegralType():

@@ -13,6 +13,7 @@ DIGITS = r"\A\d+\z"
 ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 IS_FINITE = "({0} IS NOT NULL AND abs({0}) < double('Infinity'))"
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -61,3 +62,12 @@ def iso_timestamp(text: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` with their fraction, whatever the session's time zone."""
     return (end - start).cast("decimal(20, 6)").cast("double")
+
+
+def epoch_micros(time: str) -> Column:
+    """The microseconds from 1970 to a time without a zone, whatever the session's time zone."""
+    return ((F.col(time) - F.expr(EPOCH)).cast("decimal(20, 6)") * 10**6).cast("bigint")
+
+
+def from_epoch_micros(micros: Column | str) -> Column:
+    return F.expr(EPOCH) + F.try_multiply(F.expr("INTERVAL 1 MICROSECOND"), micros)

@@ -24,6 +24,13 @@ from fitledger.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Timers need this state store, and it keeps a large state off the heap.
+STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,11 +39,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams never forget a key, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    **STATE_IN_ROCKSDB,
 }
 
 _setup_lock = threading.RLock()
@@ -48,6 +52,18 @@ def build_session(app_name: str = "fitledger", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` that also has these settings. The given one stays as it is."""
+    current = spark.conf.getAll
+    if settings.items() <= current.items():
+        return spark
+    twin = spark.newSession()
+    for name, value in {**current, **settings}.items() - twin.conf.getAll.items():
+        if twin.conf.isModifiable(name) or name.startswith("spark.fitledger."):
+            twin.conf.set(name, value)
+    return twin
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``, which may have been set after Spark started."""
     context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)

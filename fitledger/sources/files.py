@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

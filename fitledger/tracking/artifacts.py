@@ -5,7 +5,6 @@ Artifacts are mostly small and very many, so they are rows of one table, keyed b
 
 from collections.abc import Mapping
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from fitledger.operators.ranking import top_k
 from fitledger.session import local_frame
 from fitledger.sources import files
+from fitledger.sources.folders import Folder
 from fitledger.sources.schemas import SCHEMAS
 from fitledger.sources.stored import KeyedTable, Table
 from fitledger.tracking.fields import FINISHED
@@ -31,22 +31,17 @@ class ArtifactStore:
         self.rejected = Table(log.spark, f"{log.folder}/rejected_files")
 
     def attach_files(self, run_id: int, path: str, under: str | None = None) -> None:
-        """Attach a file by its name, or all files below a folder by their paths in it, optionally in a sub-folder.
-
-        As everywhere in Spark, names that begin with a dot or an underscore are hidden.
-        """
+        """Attach a file by its name, or all files below a folder by their paths in it, optionally in a sub-folder."""
         self.log.get(run_id)
-        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        # The reader passes over empty files, so the names come from its listing.
-        names = [unquote(urlparse(uri).path) for uri in found.inputFiles()]
-        root = files.locate(self.spark, files.qualified(self.spark, path))[1].toUri().getPath()
-        root = root.rpartition("/")[0] if names == [root] else root
-        prefix = "" if under is None else f"{_checked(under)}/"
-        listed = [{"name": name, "artifact_path": prefix + name.removeprefix(f"{root}/")} for name in names]
-        contents = found.select(F.regexp_replace("path", "^[^/]*(//[^/]*)?", "").alias("name"), "content")
-        rows = local_frame(self.spark, listed, "name string, artifact_path string").join(contents, "name", "left")
-        content = F.coalesce("content", F.lit(b"")).alias("content")
-        self.artifacts.upsert(rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "artifact_path", content))
+        prefix, source = "" if under is None else f"{_checked(under)}/", Folder.at(self.spark, path)
+        if files.is_file(self.spark, path):
+            parent, _, name = source.uri.rpartition("/")
+            only = {"file_path": name, "n_bytes": files.size(self.spark, path)}
+            source, listed = Folder(f"{parent}/"), local_frame(self.spark, [only], "file_path string, n_bytes bigint")
+        else:
+            listed = source.listing(self.spark)
+        key = F.lit(run_id).cast("bigint").alias("run_id"), F.concat(F.lit(prefix), "file_path").alias("artifact_path")
+        self.artifacts.upsert(source.with_content(listed).select(*key, "content"))
 
     def attach_document(self, run_id: int, artifact_path: str, document: Mapping[str, Any]) -> None:
         """Attach a mapping as a JSON document."""

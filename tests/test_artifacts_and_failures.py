@@ -27,12 +27,16 @@ def test_files_folders_and_documents_are_attached_and_replaced(spark, tmp_path):
     (folder := tmp_path / "the plots" / "deep").mkdir(parents=True)
     (folder / "a b%20.bin").write_bytes(b"\xff\r\n")
     (folder.parent / "empty.txt").touch()
+    (folder.parent / "_meta").mkdir()
+    for name in (hidden := ("__init__.py", ".env", "_meta/x.json")):
+        (folder.parent / name).write_text(name)
     store.attach_files(run.run_id, str(folder.parent), under="plots")
     store.attach_files(run.run_id, str(folder / "a b%20.bin"))
     for depth in (3, 4):
         store.attach_document(run.run_id, "config.json", {"depth": depth})
 
     listed = by_key(store.listing(run.run_id), "artifact_path")
+    assert [listed.pop(f"plots/{name}")["n_bytes"] for name in hidden] == list(map(len, hidden))
     assert listed.keys() == {"plots/deep/a b%20.bin", "plots/empty.txt", "a b%20.bin", "config.json"}
     assert listed["a b%20.bin"]["checksum"] == hashlib.md5(b"\xff\r\n").hexdigest()
     assert store.read(run.run_id, "plots/empty.txt") == b""
