@@ -1,12 +1,10 @@
 """The scheduler's events about workflows (dags) and their tasks. Every function takes a batch or a stream."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.functions.documents import with_document
-from fitledger.functions.numbers import iso_timestamp, seconds_between
+from fitledger.functions.numbers import iso_timestamp
 from fitledger.functions.text import once
 from fitledger.operators.ranking import highest
 
@@ -70,20 +68,9 @@ def parse_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(parsed: DataFrame) -> DataFrame:
-    """Each parsed event once. Invalid bodies are never copies of each other, however little could be read from them."""
-    marked = parsed.withColumn("_invalid", F.when(F.isnotnull("reason"), F.col("delivery_id")))
-    return marked.dropDuplicates([*EVENT, "_invalid"]).drop("_invalid")
-
-
-def failure_alerts(event_files: DataFrame) -> DataFrame:
-    """From rows of ``file_path`` and ``body``, one alert per failure or retry, and the invalid files with a reason."""
-    parsed = parse_events(event_files.withColumnRenamed("file_path", "delivery_id"))
-    level = F.coalesce(*(F.when(_is(event_type), level) for event_type, level in ALERT_LEVELS.items()))
-    return without_copies(parsed.where(F.isnotnull("reason") | level.isNotNull())).select(
-        *(*EVENT, level.alias("alert_level"), "error_type", "error_message"),
-        *(F.col("delivery_id").alias("file_path"), "reason"),
-    )
+def alert_level() -> Column:
+    """How grave a parsed event is; null unless it is a failure or a retry."""
+    return F.coalesce(*(F.when(_is(event_type), level) for event_type, level in ALERT_LEVELS.items()))
 
 
 def valid_events(deliveries: DataFrame) -> DataFrame:
@@ -121,46 +108,10 @@ def task_reliability(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(deliveries: DataFrame, length: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
-    """Distinct task events by type, per workflow and sliding window of event time."""
-    return (
-        task_events(deliveries)
-        .select(*EVENT)
-        .dropDuplicates()
-        .groupBy("dag_id", F.window("event_time", length, slide))
-        .agg(*_counts_by_type())
-        .select("dag_id", F.col("window.start").alias("window_start"), *TASK_EVENTS.values())
-    )
-
-
-def attempts(deliveries: DataFrame) -> DataFrame:
-    """The first start and last end of every task attempt. As minima and maxima they need no removal of copies."""
-    severity = F.when(_is("task_failed"), 2).when(_is("task_retry"), 1).otherwise(0)
-    last_end = F.max(F.when(~_is("task_started"), F.struct("event_time", severity, "event_type")))
-    return (
-        task_events(deliveries)
-        .groupBy(*ATTEMPT)
-        .agg(
-            F.min(F.when(_is("task_started"), F.col("event_time"))).alias("started_at"),
-            last_end.event_time.alias("ended_at"),
-            F.substring_index(last_end.event_type, "_", -1).alias("ending"),
-            F.max("event_time").alias("last_event_at"),
-        )
-    )
-
-
-def attempt_outcomes(stored_attempts: DataFrame, timeout: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Duration and outcome of attempts. One without an end is 'running', or 'timeout' once event time has moved on.
-
-    The timeout is decided on reading rather than stored, so a late end simply replaces it. Batch only.
-    """
-    now = stored_attempts.agg(F.max("last_event_at")).scalar()
-    still_open = F.when(now > F.col("started_at") + timeout, "timeout").otherwise("running")
-    return stored_attempts.select(
-        *(*ATTEMPT, "started_at", "ended_at"),
-        seconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
-        F.coalesce("ending", still_open).alias("outcome"),
-    )
+def window_counts(events: DataFrame, length: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
+    """Task events without copies, counted by type per workflow and sliding window of event time."""
+    counts = events.groupBy("dag_id", F.window("event_time", length, slide)).agg(*_counts_by_type())
+    return counts.select("dag_id", F.col("window.start").alias("window_start"), *TASK_EVENTS.values())
 
 
 def dag_run_status(deliveries: DataFrame) -> DataFrame:

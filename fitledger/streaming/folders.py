@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from fitledger.sources import files
+from fitledger.functions.numbers import epoch_micros
+from fitledger.session import materialize
 from fitledger.sources.stored import KeyedTable, Table
+from fitledger.streaming.ledger import EventLedger
 
 
 @dataclass(frozen=True)
@@ -25,14 +27,21 @@ class StreamFolders:
     files_per_batch: int = 1000
     poll_interval: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark skips files that were last changed over a week before the newest one it has seen.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return spark.readStream.options(**options)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of arriving Parquet files."""
-        return self._reader(spark).schema(schema).parquet(self.input)
+        return self.reader(spark).schema(schema).parquet(self.input)
 
-    def read_documents(self, spark: SparkSession) -> DataFrame:
-        """The ``file_path`` and whole ``body`` of each arriving JSON file that is not empty."""
-        documents = self._reader(spark).text(self.input, wholetext=True, pathGlobFilter="*.json")
-        return documents.select("_metadata.file_path", F.col("value").alias("body"))
+    def ledger(self, spark: SparkSession) -> EventLedger:
+        return EventLedger(spark, f"{self.checkpoint}/ledger")
+
+    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """``write`` gets each batch, computed once, and its number. After a stop it may get the last one again."""
+        return self._start(rows.writeStream.foreachBatch(lambda batch, batch_no: write(materialize(batch), batch_no)))
 
     def upsert(self, aggregated: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """After each batch, upsert the groups that it changed. A batch that is repeated writes the same rows again."""
@@ -42,51 +51,40 @@ class StreamFolders:
     def upserted(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
         return KeyedTable(spark, self.output, key).read()
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append rows exactly once. Those with a ``reason`` go to the partition ``outcome=quarantined``.
+    def append(self, batch: DataFrame, batch_no: int, work: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the result of a batch exactly once. Rows with a ``reason`` go to ``outcome=quarantined``.
 
-        Both partitions belong to one sink, so the input is read once and they can never be out of step.
+        Both outcomes are partitions of one write, so they can never be out of step.
         """
-        routed = _with_outcome(rows)
-        files.write_text(rows.sparkSession, f"{self.output}/_schema", routed.schema.toDDL())
-        return self._start(routed.writeStream.partitionBy("outcome").format("parquet").option("path", self.output))
-
-    def append_by_batch(self, arrivals: DataFrame, work: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """``append`` for work that a stream cannot do. Writes bear their batch's number, so a repeat adds nothing."""
-        table = Table(arrivals.sparkSession, self.output, partition_by=["outcome"])
-
-        def write(rows: DataFrame, batch_id: int) -> None:
-            table.append_once(f"batch{batch_id}", lambda: _with_outcome(work(rows)))
-
-        return self._start(arrivals.writeStream.foreachBatch(write))
+        outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+        table = Table(batch.sparkSession, self.output, partition_by=["outcome"])
+        if not table.exists() or not batch.isEmpty():
+            table.append_once(f"batch{batch_no}", lambda: work(batch).withColumn("outcome", outcome))
 
     def appended(self, spark: SparkSession, outcome: str = "accepted") -> DataFrame:
-        if (by_batch := Table(spark, self.output)).exists():
-            rows = by_batch.read()
-        else:
-            rows = spark.read.schema(files.read_bytes(spark, f"{self.output}/_schema").decode()).parquet(self.output)
-        return rows.where(F.col("outcome") == outcome).drop("outcome")
-
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
-        # By default Spark skips files that were last changed over a week before the newest one it has seen.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        return spark.readStream.options(**options)
+        return Table(spark, self.output).read().where(F.col("outcome") == outcome).drop("outcome")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def _with_outcome(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
-
+def backfill_folders(table: DataFrame, folder: str, n_batches: int = 3, arrival: str | None = None) -> StreamFolders:
+    """Lay out a table's rows below ``folder`` as files that a stream works off in about ``n_batches`` batches.
 
-def backfill_folders(table: DataFrame, folder: str, n_batches: int = 3) -> StreamFolders:
-    """Lay out a table's rows below ``folder`` as files that a stream works off in ``n_batches`` batches."""
+    With ``arrival``, a column of times, the earlier rows come in the earlier batches.
+    """
     arrivals = f"{folder}/input"
-    dealt = table.withColumn("_batch", F.monotonically_increasing_id() % n_batches)
-    dealt.write.partitionBy("_batch").parquet(arrivals)
-    n_files = len(table.sparkSession.read.schema(table.schema).parquet(arrivals).inputFiles())
+    if arrival is None:
+        dealt = table.withColumn("_batch", F.monotonically_increasing_id() % n_batches)
+        dealt.write.partitionBy("_batch").parquet(arrivals)
+    else:
+        time, shares = F.zeroifnull(epoch_micros(arrival)), [n / n_batches for n in range(1, n_batches)]
+        borders = table.select(time.alias("time")).approxQuantile("time", shares, 0.01)
+        for batch_no in range(len(borders) + 1):
+            is_own = sum(((time > border).cast("int") for border in borders), F.lit(0)) == batch_no
+            table.where(is_own).write.parquet(f"{arrivals}/{batch_no}")
+    n_files = len(table.sparkSession.read.schema(table.schema).parquet(arrivals, recursiveFileLookup=True).inputFiles())
     if not n_files:
         table.write.parquet(f"{arrivals}/empty")
     return StreamFolders(arrivals, f"{folder}/output", f"{folder}/checkpoint", math.ceil(max(n_files, 1) / n_batches))

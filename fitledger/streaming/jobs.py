@@ -1,9 +1,13 @@
 """The streaming jobs. Each starts a query over a ``StreamFolders`` and returns it.
 
-None sets a watermark: deliveries can be days late and copies days apart, and dropping either would falsify the tables.
-State is therefore kept per event or group for good. Its keys are fine-grained, so no run or workflow is a hot spot.
+None drops anything for being late: deliveries can be days late and copies days apart. The jobs on events and attempts
+keep only open days and pending deadlines in their state, and settle the rest against a stored table. The three that
+follow runs keep their state for good. Its keys are fine-grained, so no run or workflow is a hot spot.
 """
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +16,13 @@ from fitledger.functions.numbers import finite, is_finite
 from fitledger.models.store import load_model
 from fitledger.monitoring import events
 from fitledger.operators.metrics import is_scorable
+from fitledger.session import STATE_IN_ROCKSDB, with_settings
 from fitledger.sources.schemas import SCHEMAS
+from fitledger.sources.stored import KeyedTable
+from fitledger.streaming.deadlines import TIME_LIMIT, AttemptTable, alerts_of, attempt_news
+from fitledger.streaming.documents import ArrivingDocuments
 from fitledger.streaming.folders import StreamFolders
+from fitledger.streaming.ledger import EventLedger, days_of, sightings
 from fitledger.tracking.points import latest_points
 from fitledger.tracking.predictions import metrics_by_run
 
@@ -24,22 +33,76 @@ WINDOW_KEY = ["dag_id", "window_start"]
 
 def ingest_events(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
     """Append each scheduler event once, and quarantine invalid bodies with their ``delivery_id`` and a reason."""
-    return folders.append(events.without_copies(events.parse_events(folders.read(spark, SCHEMAS["task_events"]))))
+
+    def write(seen: DataFrame, batch_no: int) -> None:
+        folders.append(seen, batch_no, partial(_new_and_invalid, folders.ledger(spark), batch_no))
+
+    return folders.for_each_batch(sightings(events.parse_events(folders.read(spark, SCHEMAS["task_events"]))), write)
 
 
 def raise_failure_alerts(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
     """Watch the scheduler's own JSON files, one per event, and append an alert for every failure and retry."""
-    return folders.append(events.failure_alerts(folders.read_documents(spark)))
+    documents = ArrivingDocuments(spark, folders)
+    parsed = events.parse_events(documents.stream().withColumnRenamed("file_path", "delivery_id")).select(
+        *(*events.EVENT, events.alert_level().alias("alert_level"), "error_type", "error_message"),
+        *(F.col("delivery_id").alias("file_path"), "reason"),
+    )
+
+    def write(seen: DataFrame, batch_no: int) -> None:
+        folders.append(seen, batch_no, partial(_new_and_invalid, folders.ledger(spark), batch_no))
+        if folders.poll_interval:
+            documents.fetch_hidden()
+
+    return folders.for_each_batch(sightings(parsed.where(F.isnotnull("reason") | F.isnotnull("alert_level"))), write)
+
+
+def _new_and_invalid(ledger: EventLedger, batch_no: int, seen: DataFrame) -> DataFrame:
+    return ledger.admit(seen, batch_no).unionByName(seen.where(F.isnotnull("reason"))).drop("vouched")
 
 
 def count_events(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
     """Keep counts of task events per workflow in one-hour windows that start every half hour."""
-    return folders.upsert(events.window_counts(folders.read(spark, SCHEMAS["task_events"])), WINDOW_KEY)
+    ledger, table, hour = folders.ledger(spark), KeyedTable(spark, folders.output, WINDOW_KEY), timedelta(hours=1)
+    parsed = events.parse_events(folders.read(spark, SCHEMAS["task_events"])).select(*events.EVENT, "reason")
+
+    def recount(seen: DataFrame, batch_no: int) -> None:
+        if not table.exists() or not seen.isEmpty():
+            touched = events.window_counts(ledger.admit(seen, batch_no)).select(*WINDOW_KEY)
+            ends = touched.select(F.explode(F.array("window_start", F.col("window_start") + hour)).alias("event_time"))
+            table.upsert(events.window_counts(ledger.events_on(days_of(ends))).join(touched, WINDOW_KEY, "semi"))
+
+    return folders.for_each_batch(sightings(parsed.where(F.col("event_type").isin(*events.TASK_EVENTS))), recount)
+
+
+def pair_attempts(spark: SparkSession, folders: StreamFolders, limit: timedelta = TIME_LIMIT) -> StreamingQuery:
+    """Keep the duration and outcome of every task attempt. One that outlasts ``limit`` is a timeout until it ends."""
+    attempts = AttemptTable(spark, folders.output, limit)
+    news = _attempt_news(spark, folders, limit)
+    return folders.for_each_batch(news, lambda batch, _: attempts.upsert(attempts.merged(batch)))
+
+
+def raise_hung_task_alerts(
+    spark: SparkSession, folders: StreamFolders, limit: timedelta = TIME_LIMIT
+) -> StreamingQuery:
+    """Store an alert as soon as an attempt outlasts ``limit``, and resolve or withdraw it when its end arrives.
+
+    A stream that is restarted must keep its limit.
+    """
+    attempts = AttemptTable(spark, f"{folders.checkpoint}/attempts", limit)
+    alerts = KeyedTable(spark, folders.output, events.ATTEMPT)
+
+    def write(news: DataFrame, _: int) -> None:
+        if not alerts.exists() or not news.isEmpty():
+            changed = attempts.merged(news)
+            alerts.upsert(alerts_of(changed))
+            attempts.upsert(changed)
+
+    return folders.for_each_batch(_attempt_news(spark, folders, limit), write)
 
 
-def pair_attempts(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
-    """Keep the start and end of every task attempt; ``events.attempt_outcomes`` reads the table."""
-    return folders.upsert(events.attempts(folders.read(spark, SCHEMAS["task_events"])), events.ATTEMPT)
+def _attempt_news(spark: SparkSession, folders: StreamFolders, limit: timedelta) -> DataFrame:
+    deliveries = folders.read(with_settings(spark, STATE_IN_ROCKSDB), SCHEMAS["task_events"])
+    return attempt_news(events.task_events(deliveries), limit)
 
 
 def follow_dag_runs(spark: SparkSession, folders: StreamFolders) -> StreamingQuery:
@@ -71,4 +134,4 @@ def score_arrivals(spark: SparkSession, folders: StreamFolders, model_path: str)
         error = finite(F.col(target)) - F.col("predicted")
         return model.transform(rows).select(key, "predicted", error.alias("error"), unusable.alias("reason"))
 
-    return folders.append_by_batch(folders.read(spark, SCHEMAS["tracts"]), score)
+    return folders.for_each_batch(folders.read(spark, SCHEMAS["tracts"]), partial(folders.append, work=score))

@@ -14,11 +14,18 @@ from fitledger.monitoring import events
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import load
 from fitledger.streaming import jobs
+from fitledger.streaming.deadlines import OUTCOME_COLUMNS
+from fitledger.streaming.digests import DailyDigests
 from fitledger.streaming.folders import StreamFolders, backfill_folders
 
 
+def _lay_out(table: DataFrame) -> StreamFolders:
+    arrival = "received_at" if "received_at" in table.columns else None
+    return backfill_folders(table, scratch_folder(table.sparkSession, "stream"), arrival=arrival)
+
+
 def _backfill(job: Callable[[SparkSession, StreamFolders], StreamingQuery], table: DataFrame) -> StreamFolders:
-    folders = backfill_folders(table, scratch_folder(table.sparkSession, "stream"))
+    folders = _lay_out(table)
     job(table.sparkSession, folders).awaitTermination()
     return folders
 
@@ -37,7 +44,21 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and outcome of every task attempt, including those that never ended."""
     folders = _backfill(jobs.pair_attempts, load(spark, data_dir, "task_events"))
-    return events.attempt_outcomes(folders.upserted(spark, events.ATTEMPT))
+    return folders.upserted(spark, events.ATTEMPT).select(*OUTCOME_COLUMNS)
+
+
+def stream_hung_task_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the stream raised, and did not withdraw, for attempts that had not ended within an hour."""
+    folders = _backfill(jobs.raise_hung_task_alerts, load(spark, data_dir, "task_events"))
+    return folders.upserted(spark, events.ATTEMPT).where("alert_state != 'withdrawn'")
+
+
+def stream_daily_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workflow's runs, failures and retries per day: the published digests with their corrections."""
+    digests = DailyDigests(spark, _lay_out(load(spark, data_dir, "task_events")))
+    digests.start().awaitTermination()
+    digests.close_open_days()
+    return digests.corrected()
 
 
 def stream_dag_run_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams are stopped halfway and restarted, and must end with what SQL over the whole table gives."""
 
 import json
+import time
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,9 @@ from fitledger.monitoring import events
 from fitledger.sources.schemas import load
 from fitledger.sources.stored import KeyedTable, Table
 from fitledger.streaming import jobs, queries
+from fitledger.streaming.deadlines import OUTCOME_COLUMNS
 from fitledger.streaming.folders import StreamFolders
+from tests.awkward import event
 from tests.support import apply_terms, assert_same_rows, by_key, ridge_terms, run_sql, settings, split_in_memory
 
 
@@ -64,7 +68,7 @@ def test_a_crash_between_upsert_and_commit_loses_and_doubles_nothing(
     job(spark, folders).awaitTermination()
 
     result = folders.upserted(spark, key)
-    result = events.attempt_outcomes(result) if job is jobs.pair_attempts else result
+    result = result.select(*OUTCOME_COLUMNS) if job is jobs.pair_attempts else result
     assert_same_rows(result.toArrow(), expected(name, awkward_dir))
 
 
@@ -124,8 +128,8 @@ def test_alerts_are_raised_once_from_the_event_files(spark, folders):
     ended = {"event_type": "dag_failed", "timestamp": "2025-03-01T00:00:00", "dag_context": task}
     deliveries = [
         {"first": json.dumps(failed, indent=2), "ok": json.dumps(failed | {"event_type": "task_success"}), "cut": "{"},
-        {"copy": json.dumps(failed), "retry": json.dumps(failed | {"event_type": "task_retry"})},
-        {"late": json.dumps(ended), "empty": ""},
+        {"copy": json.dumps(failed), "_retry": json.dumps(failed | {"event_type": "task_retry"})},
+        {".late": json.dumps(ended), "empty": "", "_cut": "["},
     ]
     for bodies in deliveries:
         for name, body in bodies.items():
@@ -137,5 +141,17 @@ def test_alerts_are_raised_once_from_the_event_files(spark, folders):
         ("task_failed", "ERROR", "t", error["message"]),
         ("task_retry", "WARNING", "t", error["message"]),
     ]
-    (invalid,) = folders.appended(spark, "quarantined").collect()
-    assert invalid.file_path.endswith("/cut.json") and invalid.reason == "malformed JSON"
+    invalid = [(Path(row.file_path).name, row.reason) for row in folders.appended(spark, "quarantined").collect()]
+    assert sorted(invalid) == [("_cut.json", "malformed JSON"), ("cut.json", "malformed JSON")]
+
+
+def test_a_running_stream_notices_a_file_with_a_hidden_name(spark, folders):
+    query = jobs.raise_failure_alerts(spark, replace(folders, poll_interval="1 second"))
+    try:
+        Path(folders.input, "draft").write_text(event("task_failed", 0))
+        Path(folders.input, "draft").rename(Path(folders.input, "_sweep_train.json"))
+        deadline = time.monotonic() + 120
+        while not (Table(spark, folders.output).exists() and folders.appended(spark).count()):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
