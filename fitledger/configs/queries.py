@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitledger.configs import grids, params, reuse, validation
+from fitledger.configs import grids, params, reuse, sweeps, validation
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import load
 from fitledger.sources.stored import Table
 
+SECOND_SWEEP_FROM = "2025-04-15"
+
 
 def validate_model_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each configuration's model settings have that model's types, ranges and choices."""
@@ -48,6 +50,12 @@ def config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return params.changes(load(spark, data_dir, "configs"))
 
 
+def compare_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which configurations each experiment submitted only before the middle of April, only since, or both times."""
+    configs, is_earlier = load(spark, data_dir, "configs"), F.col("submitted_at") < SECOND_SWEEP_FROM
+    return sweeps.compare_sweeps(configs.where(is_earlier), configs.where(~is_earlier), ["experiment"]).drop("settings")
+
+
 def sweep_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which configurations can reuse a finished run and which need training."""
     return reuse.resume_plan(*(load(spark, data_dir, name) for name in ("configs", "runs", "model_catalog")))

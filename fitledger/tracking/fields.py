@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import finite
 
+RUNNING = "RUNNING"
 FINISHED = "FINISHED"
 FAILED = "FAILED"
+KILLED = "KILLED"
 
 
 def metric(name: str) -> Column:

@@ -9,17 +9,20 @@ from fitledger.session import materialize
 from fitledger.sources.stored import Table
 
 
-def latest_points(points: DataFrame) -> DataFrame:
-    """The latest point and the range of finite values per run and metric, of a batch or a stream.
+def latest_point() -> Column:
+    """Aggregate: the point with the highest step (none counts as 0), then the latest time, then the highest value.
 
-    Latest means highest step (none counts as 0), then latest time, then highest value. As a maximum it is unaffected by
-    repeats and by the order of arrival.
+    As a maximum it is unaffected by repeats and by the order of arrival.
     """
-    latest = F.max(F.struct(F.coalesce("step", F.lit(0)).alias("step"), "logged_at", "metric_value"))
+    return F.max(F.struct(F.coalesce("step", F.lit(0)).alias("step"), "logged_at", "metric_value"))
+
+
+def latest_points(points: DataFrame) -> DataFrame:
+    """The ``latest_point`` and the range of finite values per run and metric, of a batch or a stream."""
     value = finite(F.col("metric_value"))
     return (
         points.groupBy("run_id", "metric")
-        .agg(latest.alias("latest"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+        .agg(latest_point().alias("latest"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
         .select("run_id", "metric", "latest.*", "min_value", "max_value")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitledger.session import scratch_folder
 from fitledger.sources.schemas import load
-from fitledger.tracking import documents, points, predictions, rankings, registry, reruns, summaries
+from fitledger.tracking import documents, filters, points, predictions, rankings, registry, reruns, summaries
 from fitledger.tracking.artifacts import ArtifactStore
 from fitledger.tracking.fields import FINISHED
 from fitledger.tracking.run_log import RunLog
@@ -21,6 +21,14 @@ RECENT_GOOD_FORESTS = rankings.RunFilter(
     tags={"environment": "development"},
     started_within=timedelta(days=30),
 )
+SAVED_FILTERS = (
+    "metrics.r2_score > 0.8 AND metrics.rmse < 3.5",
+    "params.n_estimators >= '100'",
+    "tags.environment != 'development' and attributes.status = 'FINISHED'",
+    "attributes.start_time > 1747699200000 AND metrics.mape<=2e1",
+    "attributes.run_name = 'ridge_alpha=1.0'",
+    "tags.note != 'a AND b'",
+)
 
 
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +36,11 @@ def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.search(load(spark, data_dir, "runs"), RECENT_GOOD_FORESTS)
 
 
+def search_by_filter_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that pass each of six filters written as text, ranked by R2 within their experiment."""
+    return filters.search_by_text(load(spark, data_dir, "runs"), SAVED_FILTERS)
+
+
 def runs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run behind every run name."""
     return rankings.newest_by_name(load(spark, data_dir, "runs"))

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -15,7 +15,8 @@ from fitledger.models.catalog import as_text
 from fitledger.session import local_frame
 from fitledger.sources.schemas import SCHEMAS
 from fitledger.sources.stored import KeyedTable, Table
-from fitledger.tracking.fields import FAILED, FINISHED, best_first, is_finished, metric
+from fitledger.tracking.fields import FAILED, FINISHED, KILLED, RUNNING, best_first, is_finished, metric
+from fitledger.tracking.points import latest_point
 
 
 def utc_now() -> datetime:
@@ -42,7 +43,6 @@ class Run:
     metrics: dict[str, float | None] = field(default_factory=dict)
     tags: dict[str, str] = field(default_factory=dict)
     artifact_uri: str | None = None
-    points: list[dict[str, Any]] = field(default_factory=list)
 
     @property
     def run_id(self) -> int:
@@ -53,24 +53,54 @@ class Run:
     def child(self, run_name: str, **fields: Any) -> Self:
         return type(self)(self.experiment, run_name, self.attempt, self.run_id, **fields)
 
-    def log_point(self, name: str, value: float, step: int) -> None:
-        """Log one value of a metric that changes during the run. The last one logged is the run's value."""
-        self.metrics[name] = value
-        self.points.append({"metric": name, "step": step, "metric_value": value, "logged_at": utc_now()})
-
     def fail(self, error: BaseException) -> None:
-        self.status = FAILED
+        self.status = FAILED if isinstance(error, Exception) else KILLED
         self.tags["error"] = describe(error)
 
     def as_row(self) -> dict[str, Any]:
         return vars(self) | {
             "run_id": self.run_id,
-            "end_time": self.end_time or utc_now(),
+            "end_time": None if self.status == RUNNING else self.end_time or utc_now(),
             "params": {name: as_text(value) for name, value in self.params.items() if value is not None},
             "metrics": {name: float(value) for name, value in self.metrics.items() if value is not None},
         }
 
 
+class LiveRun:
+    """A run in progress. Whatever is logged is stored before the call returns, so a killed job loses none of it."""
+
+    def __init__(self, log: "RunLog", run: Run):
+        self.log = log
+        self.run = run
+
+    def log_params(self, params: Mapping[str, Any]) -> None:
+        self.run.params |= params
+        self.log.record(self.run)
+
+    def set_tags(self, tags: Mapping[str, str]) -> None:
+        self.run.tags |= tags
+        self.log.record(self.run)
+
+    def log_point(self, name: str, value: float, step: int | None = None) -> None:
+        self.log_points({name: value}, step)
+
+    def log_points(self, values: Mapping[str, float], step: int | None = None) -> None:
+        """Log a value of each of some metrics in one write. The last ones logged become the run's metrics."""
+        common = {"run_id": self.run.run_id, "step": step, "logged_at": utc_now()}
+        points = [common | {"metric": name, "metric_value": value} for name, value in values.items()]
+        self.log.points.append(local_frame(self.log.spark, points, SCHEMAS["metric_points"]).coalesce(1))
+        self.run.metrics |= values
+
+    def end(self, error: BaseException | None = None) -> None:
+        """Replace the run's record by its last: failed or killed with an ``error``, and finished if still running."""
+        if error is not None:
+            self.run.fail(error)
+        elif self.run.status == RUNNING:
+            self.run.status = FINISHED
+        self.run.end_time = self.run.end_time or utc_now()
+        self.log.record(self.run)
+
+
 class RunLog:
     """The runs and metric points stored below ``folder``."""
 
@@ -81,21 +111,31 @@ class RunLog:
         self.points = Table(spark, f"{folder}/metric_points")
 
     def record(self, *runs: Run) -> None:
-        points = [{"run_id": run.run_id, **point} for run in runs for point in run.points]
-        if points:
-            self.points.append(local_frame(self.spark, points, SCHEMAS["metric_points"]).coalesce(1))
         self.runs.upsert(local_frame(self.spark, [run.as_row() for run in runs], SCHEMAS["runs"]).coalesce(1))
 
+    def start(self, run: Run) -> LiveRun:
+        """Store a run as running. It stays so until it is ended."""
+        run.status, run.start_time, run.end_time = RUNNING, utc_now(), None
+        self.record(run)
+        return LiveRun(self, run)
+
     @contextmanager
-    def track(self, run: Run) -> Iterator[Run]:
-        """Record ``run`` when the block ends; as failed, with the error, if it raises."""
+    def track(self, run: Run) -> Iterator[LiveRun]:
+        """``start`` a run, and end it with the block; with the error, if that raises one."""
+        live = self.start(run)
         try:
-            yield run
-        except Exception as error:
-            run.fail(error)
-            self.record(run)
+            yield live
+        except BaseException as error:
+            live.end(error)
             raise
-        self.record(run)
+        live.end()
+
+    def progress(self, name: str) -> DataFrame:
+        """The runs as of now, each with its ``n_points`` of one metric and its ``last_step`` and ``last_value``."""
+        points = self.points.read() if self.points.exists() else local_frame(self.spark, [], SCHEMAS["metric_points"])
+        last = latest_point().step.alias("last_step"), latest_point().metric_value.alias("last_value")
+        logged = points.where(F.col("metric") == name).groupBy("run_id").agg(F.count("*").alias("n_points"), *last)
+        return self.read().join(logged, "run_id", "left").fillna(0, "n_points")
 
     def read(self) -> DataFrame:
         return self.runs.read() if self.runs.exists() else local_frame(self.spark, [], SCHEMAS["runs"])

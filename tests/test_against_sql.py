@@ -59,6 +59,7 @@ def empty_dir(spark, tmp_path_factory):
     [
         *("ingest_datasets", "train_test_split", "standardize_features", "nested_run_trees", "apply_stage_requests"),
         *("prediction_errors", "knn_uniform", "stream_task_events", "stream_latest_metrics", "export_run_documents"),
+        *("stream_daily_digests", "stream_hung_task_alerts", "compare_sweeps", "search_by_filter_string"),
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):

@@ -133,6 +133,22 @@ def test_the_run_log_records_points_and_failures(spark, tmp_path):
     assert recorded.tags["error"].startswith("ZeroDivisionError") and log.points.read().count() == 2
 
 
+def test_a_run_is_seen_while_it_runs_and_keeps_its_record_if_killed(spark, tmp_path):
+    def look():
+        (seen,) = RunLog(spark, str(tmp_path)).progress("loss").collect()
+        return seen.status, seen.end_time is not None, seen.params, seen.tags.get("by"), *seen[-3:]
+
+    with pytest.raises(KeyboardInterrupt), RunLog(spark, str(tmp_path)).track(Run("trial", "fit")) as live:
+        assert look() == ("RUNNING", False, {}, None, 0, None, None)
+        live.log_params({"depth": 3})
+        live.set_tags({"by": "ada"})
+        live.log_points({"loss": 0.5, "r2_score": 0.1}, step=7)
+        live.log_point("loss", 0.9, step=2)
+        assert look() == ("RUNNING", False, {"depth": "3"}, "ada", 2, 7, 0.5)
+        raise KeyboardInterrupt
+    assert look() == ("KILLED", True, {"depth": "3"}, "ada", 2, 7, 0.5)
+
+
 def test_the_history_store_ends_the_same_however_saves_arrive(spark, awkward_dir, tmp_path):
     saves, store = load(spark, awkward_dir, "job_history"), history.HistoryStore(spark, str(tmp_path))
     for condition in ("save_id % 2 = 0", "save_id % 2 = 1", "true"):
