@@ -9,7 +9,7 @@ from typing import Any, ClassVar, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +108,15 @@ class RegressionModel(Model):
 
     def _if_usable(self, value: Column) -> Column:
         return F.when(all_finite(self.columns.features), value)
+
+
+class ChainModel(PipelineModel):
+    """A fitted pipeline that ends in a model of the catalog. It is stored, released and scored like that model."""
+
+    @property
+    def spec(self) -> ModelSpec:
+        return self.stages[-1].model_spec()
+
+    @property
+    def columns(self) -> Columns:
+        return self.stages[-1].raw_columns()

@@ -1,7 +1,8 @@
 """Saving and loading models, by name or by the parameters and data they were trained with.
 
 A saved model is a folder: ``model.json`` with its settings and signature, ``predictor.npz`` with its numbers, and for
-forests and neighbours a Parquet ``table``. Nothing in it is executable, so loading one cannot run code.
+forests and neighbours a Parquet ``table``. Nothing in it is executable, so loading one cannot run code. A
+chain of stages is saved as Spark ML saves a pipeline, with such a folder in its last stage and the name of each class.
 """
 
 import hashlib
@@ -12,10 +13,11 @@ from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitledger.models.base import RegressionModel, Signature
+from fitledger.models.base import ChainModel, RegressionModel, Signature
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, SplitRule, split_table
 from fitledger.models.fitting import MODEL_CLASSES, evaluate, fit
@@ -27,8 +29,10 @@ from fitledger.sources.stored import Revisions
 logger = logging.getLogger(__name__)
 
 
-def save_model(spark: SparkSession, model: RegressionModel, path: str) -> None:
+def save_model(spark: SparkSession, model: RegressionModel | PipelineModel, path: str) -> None:
     """Write a model to a folder that does not hold one yet."""
+    if isinstance(model, PipelineModel):
+        return model.write().session(spark).save(path)
     description = {
         "model_type": model.spec.model_type,
         "params": model.spec.params,
@@ -48,7 +52,9 @@ def save_model(spark: SparkSession, model: RegressionModel, path: str) -> None:
     files.write_json(spark, f"{path}/model.json", description)
 
 
-def load_model(spark: SparkSession, path: str) -> RegressionModel:
+def load_model(spark: SparkSession, path: str) -> RegressionModel | ChainModel:
+    if files.exists(spark, f"{path}/stages"):
+        return ChainModel(PipelineModel.read().session(spark).load(path).stages)
     description = files.read_json(spark, f"{path}/model.json")
     overrides = {name: description["params"][name] for name in description["overrides"]}
     spec = ModelSpec.of(description["model_type"], **overrides)
@@ -73,7 +79,7 @@ class ModelStore:
         self.spark = spark
         self.folder = folder
 
-    def save(self, name: str, model: RegressionModel, **documents: Any) -> str:
+    def save(self, name: str, model: RegressionModel | PipelineModel, **documents: Any) -> str:
         """Save a model, with each of ``documents`` as a JSON file beside it, and return the model's path."""
         with self._revisions(name).create() as entry:
             save_model(self.spark, model, f"{entry}/model")
@@ -81,7 +87,7 @@ class ModelStore:
                 files.write_json(self.spark, f"{entry}/{title}.json", document)
         return files.qualified(self.spark, f"{entry}/model")
 
-    def load(self, name: str) -> RegressionModel:
+    def load(self, name: str) -> RegressionModel | ChainModel:
         return load_model(self.spark, f"{self._entry(name)}/model")
 
     def document(self, name: str, title: str) -> Any:

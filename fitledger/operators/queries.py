@@ -35,9 +35,9 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable rows, scaled by the saved means and deviations of the training rows; none without training rows."""
     marked = SplitRule().mark(load(spark, data_dir, "tracts")).select(KEY, "split", *FEATURES)
-    path = f"{scratch_folder(spark, 'scaling')}/scaler.json"
+    path = scratch_folder(spark, "scaling")
     try:
-        Standardizer(FEATURES).fit(marked.where("split = 'train'")).save(spark, path)
+        Standardizer(FEATURES).fit(marked.where("split = 'train'")).write().session(spark).save(path)
     except DataQualityError:
         return marked.limit(0)
-    return Scaling.load(spark, path).transform(marked)
+    return Scaling.read().session(spark).load(path).transform(marked)

@@ -1,50 +1,45 @@
 """Standardisation of feature columns. Spark ML's own scaler needs a vector and uses the sample deviation."""
 
 from collections.abc import Sequence
-from typing import Self
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import for_each
 from fitledger.operators.profile import DataQualityError
-from fitledger.sources import files
 
 
-class Scaling(Model):
-    """Means and population deviations by column. ``transform`` scales in place; a constant column is only centred."""
+class Scaling(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Means and population deviations by column. A constant column is only centred."""
 
-    def __init__(self, means: dict[str, float], deviations: dict[str, float]):
-        super().__init__()
-        self.means = means
-        self.deviations = deviations
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, {"means": self.means, "deviations": self.deviations})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**files.read_json(spark, path))
+    means = Param(Params._dummy(), "means", "the mean of each input", TypeConverters.toListFloat)
+    deviations = Param(Params._dummy(), "deviations", "the deviation of each input", TypeConverters.toListFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: (F.col(name) - mean) / (self.deviations[name] or 1.0) for name, mean in self.means.items()}
+        learnt = zip(self.getInputCols(), self.getOrDefault(self.means), self.getOrDefault(self.deviations))
+        scaled = (
+            F.expr(for_each(f"({{0}} - double('{mean}')) / double('{deviation or 1.0}')", [name]))
+            for name, mean, deviation in learnt
         )
+        return dataset.withColumns(dict(zip(self.getOutputCols(), scaled)))
 
 
-class Standardizer(Estimator):
-    """Learns a ``Scaling`` from rows whose ``columns`` are finite, alone or as a stage of a Spark ML ``Pipeline``."""
+class Standardizer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns a ``Scaling`` from rows whose ``columns`` are finite. Without ``outputs`` they are scaled in place."""
 
-    def __init__(self, columns: Sequence[str]):
+    def __init__(self, columns: Sequence[str] = (), outputs: Sequence[str] | None = None):
         super().__init__()
-        self.columns = columns
+        self._set(inputCols=list(columns), outputCols=list(outputs or columns))
 
     def _fit(self, dataset: DataFrame) -> Scaling:
         # Merging partial means leaves a constant column with a deviation of a few last bits instead of 0.
-        mean = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", self.columns)
-        deviation = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", self.columns)
+        mean = for_each("if(min({0}) = max({0}), min({0}), avg({0}))", self.getInputCols())
+        deviation = for_each("if(min({0}) = max({0}), 0, stddev_pop({0}))", self.getInputCols())
         n_rows, means, deviations = dataset.selectExpr("count(*)", f"array({mean})", f"array({deviation})").first()
         if not n_rows:
             raise DataQualityError("There are no rows to learn a scaling from.")
-        return Scaling(dict(zip(self.columns, means)), dict(zip(self.columns, deviations)))
+        return self._copyValues(Scaling())._set(means=means, deviations=deviations)

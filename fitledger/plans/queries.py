@@ -14,11 +14,11 @@ from fitledger.models.catalog import ModelSpec
 from fitledger.monitoring.monitor import JobMonitor
 from fitledger.operators.metrics import METRICS
 from fitledger.operators.profile import DataQualityError
-from fitledger.plans import configured, releases, selection, submitted, sweeps, training
+from fitledger.plans import chains, configured, releases, selection, submitted, sweeps, training
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import scratch_folder
 from fitledger.sources.raw_files import read_source_files
-from fitledger.sources.schemas import load, table_path
+from fitledger.sources.schemas import KEY, load, table_path
 from fitledger.tracking.registry import EXCLUSIVE_STAGES, ModelRegistry
 
 logger = logging.getLogger(__name__)
@@ -157,6 +157,14 @@ def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preprocessed_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a chain that encodes the road class, scales the rest and fits a ridge; score all rows with the saved one."""
+    tracts, axes = load(spark, data_dir, "tracts"), {"alpha": (0.1, 1.0, 10.0)}
+    tuned = chains.tune_chain(_workspace(spark, "chain"), tracts, "ridge", axes, categorical=["rad"])
+    winner = {"alpha": F.lit(tuned.model.spec.params["alpha"]), "cv_r2_mean": F.lit(tuned.cv_r2_mean)}
+    return tuned.model.transform(tracts).select(KEY, "predicted").withColumns(winner)
+
+
 def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence that six kinds of model repeat their predictions, however the rows are laid out."""
     model_types = ("gradient_boosting", "extra_trees", "random_forest", "decision_tree", "lasso", "ridge")

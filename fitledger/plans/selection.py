@@ -1,6 +1,6 @@
 """Choosing and vouching for models: cross-validation, grid search, reproducibility, best-model scoring."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from statistics import fmean, pstdev
 from typing import Any
 
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from fitledger import limits
 from fitledger.models.catalog import ModelSpec, as_text
-from fitledger.models.data import SplitRule, require_rows, split_table
-from fitledger.models.fitting import fit, predictions
+from fitledger.models.data import Dataset, Split, SplitRule, require_rows, split_table
+from fitledger.models.fitting import evaluate, fit, predictions
 from fitledger.models.store import load_model
 from fitledger.models.tuning import cross_validate, grid, rank_by_folds
 from fitledger.operators.metrics import TOLERANCE, regression_metrics
+from fitledger.operators.splits import side_name, with_fold
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, materialize, side_by_side
 from fitledger.sources.stored import Table
 from fitledger.tracking.fields import FINISHED
-from fitledger.tracking.run_log import RunLog
+from fitledger.tracking.run_log import LiveRun, RunLog
 
 
 def cross_validate_tracked(
@@ -56,6 +57,16 @@ def cross_validate_tracked(
     return local_frame(workspace.spark, rows, schema)
 
 
+def log_fold_scores(live: LiveRun, spec: ModelSpec, train: Dataset, n_folds: int = 5) -> Iterator[float]:
+    """Cross-validate fold by fold for others to watch. Each R2 is logged as a step of ``cv_r2``, and then yielded."""
+    folded = with_fold(train.rows, train.columns.key, n_folds)
+    for fold in range(n_folds):
+        with Split.of(folded.withColumn("split", side_name(F.col("fold") == fold)), train.columns) as split:
+            r2_score = evaluate(fit(spec, split.train), split.test)["r2_score"]
+        live.log_point("cv_r2", r2_score, fold)
+        yield r2_score
+
+
 def grid_search(
     workspace: Workspace,
     table: DataFrame,

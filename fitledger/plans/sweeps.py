@@ -112,8 +112,8 @@ def tracked_sweep(
 ) -> DataFrame:
     """Give every model a run record, a saved model and a prediction table, and list all results in a summary CSV.
 
-    A failed run is recorded and the sweep goes on. After a stop or a failure, a start with the same settings and data
-    repeats no finished run. Returns the predictions and errors of all finished runs.
+    Runs are stored as they start. A failed one is recorded and the sweep goes on. After a stop or a failure, a start
+    with the same settings and data repeats no finished run. Returns the predictions and errors of all finished runs.
     """
 
     def run_one(spec: ModelSpec) -> None:
@@ -124,7 +124,8 @@ def tracked_sweep(
                 workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
             return regression_metrics(stored.read()).withColumnRenamed("n_rows", "test_size").first().asDict()
 
-        workspace.runs.record(workspace.train(runs[spec], spec, split, store_and_score, _started_with(spec, waiting)))
+        with workspace.runs.track(runs[spec]):
+            workspace.train(runs[spec], spec, split, store_and_score, _started_with(spec, waiting))
 
     def finished() -> DataFrame:
         return workspace.runs.read().where(F.col("run_id").isin([run.run_id for run in runs.values()]) & is_finished())

@@ -16,7 +16,8 @@ from fitledger.models.base import SignatureError
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import CATALOG, ModelSpec, catalog_frame
 from fitledger.models.data import Columns, Dataset, SplitRule, split_many_ways, split_table
-from fitledger.models.fitting import Regressor, evaluate, fit
+from fitledger.models.fitting import evaluate, fit
+from fitledger.models.stages import Regressor
 from fitledger.models.store import ModelStore, fit_or_load
 from fitledger.models.tuning import Trial, cross_validate, grid, score_trials
 from fitledger.models.verification import check_store
