@@ -3,20 +3,24 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitledger.configs.presets import DEFAULTS, PRESETS, Configuration, validate
+from fitledger.configs.sweeps import COUNTS, compare_sweeps, surplus_settings
 from fitledger.models.catalog import CATALOG, catalog_frame
-from fitledger.models.data import SplitRule
+from fitledger.models.data import SplitRule, split_table
 from fitledger.models.store import ModelStore, fit_or_load
+from fitledger.monitoring.history_files import import_history
 from fitledger.monitoring.monitor import JobMonitor
 from fitledger.monitoring.notifications import write_failure_reports
 from fitledger.monitoring.reports import write_reports
 from fitledger.operators.metrics import METRIC_COLUMNS, regression_metrics
 from fitledger.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
-from fitledger.plans import configured, releases, selection, submitted, sweeps, training
+from fitledger.plans import chains, configured, releases, selection, submitted, sweeps, training
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.queries import all_queries
 from fitledger.session import build_session, local_frame
@@ -26,12 +30,16 @@ from fitledger.sources.formats import read_table, write_table
 from fitledger.sources.raw_files import read_source_files
 from fitledger.sources.report_files import read_report_files
 from fitledger.sources.schemas import SCHEMAS
+from fitledger.sources.stored import Table
+from fitledger.sources.versions import VERSION_COLUMNS, VersionStore
 from fitledger.streaming import jobs
+from fitledger.streaming.digests import DailyDigests
 from fitledger.streaming.folders import StreamFolders
 from fitledger.tracking.artifacts import ArtifactStore
+from fitledger.tracking.filters import parse_filter, search_by_text
 from fitledger.tracking.rankings import param_table, prune
 from fitledger.tracking.registry import STAGES, ModelRegistry
-from fitledger.tracking.run_log import RunLog
+from fitledger.tracking.run_log import Run, RunLog, utc_now
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +57,12 @@ STAGE = "--stage", {"choices": STAGES, "default": "Production"}
 EXPERIMENT = "--experiment", {"default": DEFAULT_EXPERIMENT}
 OVERRIDES = "overrides", {"nargs": "*", "metavar": "setting=value", "help": "for example model=ridge model.alpha=0.1"}
 RANKING = ("--metric", {"default": "r2_score"}), ("--ascending", {"action": "store_true", "help": "lower is better"})
+GRID = (
+    ("--folds", {"type": int, "default": 5}),
+    ("model", {"choices": CATALOG}),
+    ("axes", {"nargs": "+", "metavar": "param=value,value"}),
+)
+VERSIONS = "--store", {"required": True, "help": "the folder that holds the versions"}
 STREAMS = {
     "events": jobs.ingest_events,
     "alerts": jobs.raise_failure_alerts,
@@ -83,6 +97,26 @@ def _ingest(spark: SparkSession, given: Namespace) -> DataFrame:
     return ingest.ingest_datasets(read_source_files(spark, given.sources), given.output, given.force)
 
 
+@_command("record-version", VERSIONS, ("folder", {}), ("name", {"help": "a name that no version has yet"}))
+def _record_version(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Record the files of a folder as a version, and list all versions."""
+    store = VersionStore(spark, given.store)
+    store.record(given.folder, given.name)
+    return local_frame(spark, (version._asdict() for version in store.versions()), VERSION_COLUMNS)
+
+
+@_command("compare-versions", VERSIONS, ("old", {}), ("new", {}))
+def _compare_versions(spark: SparkSession, given: Namespace) -> DataFrame:
+    """List the files that were added, deleted or modified between two versions."""
+    return VersionStore(spark, given.store).compare(given.old, given.new).where("change_type != 'unchanged'")
+
+
+@_command("restore-version", VERSIONS, ("name", {}), ("folder", {"help": "a new or empty folder"}))
+def _restore_version(spark: SparkSession, given: Namespace) -> None:
+    """Write the files of a version, byte for byte."""
+    logger.info("Restored %d files.", VersionStore(spark, given.store).restore(given.name, given.folder))
+
+
 @_command("baseline", SOURCES, OUTPUT)
 def _baseline(spark: SparkSession, given: Namespace) -> DataFrame:
     """Gate raw text files and fit a least-squares baseline on those that pass."""
@@ -153,22 +187,43 @@ def _sweep(spark: SparkSession, given: Namespace) -> DataFrame:
     return regression_metrics(result, ["run_name"]) if given.kind == "tracked" else result.orderBy("rank_no")
 
 
+def _axes(spark: SparkSession, given: Namespace) -> dict[str, list[Any]]:
+    grid = Configuration.compose_grid(overrides=[f"model={given.model}", *(f"model.{axis}" for axis in given.axes)])
+    validate(spark, grid)
+    return {name: list(dict.fromkeys(job.spec.params[name] for job in grid)) for name, _ in grid[0].spec.overrides}
+
+
+@_command("grid-search", DATA, OUTPUT, EXPERIMENT, *GRID)
+def _grid_search(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Cross-validate a grid of parameters, then refit, test and save the best combination."""
+    axes, workspace, table = _axes(spark, given), Workspace(spark, given.output), read_feature_table(spark, given.data)
+    return selection.grid_search(workspace, table, given.model, axes, given.folds, experiment=given.experiment)
+
+
 @_command(
-    "grid-search",
+    "tune-chain",
     DATA,
     OUTPUT,
     EXPERIMENT,
-    ("--folds", {"type": int, "default": 5}),
-    ("model", {"choices": CATALOG}),
-    ("axes", {"nargs": "+", "metavar": "param=value,value"}),
+    ("--encode", {"action": "append", "default": [], "help": "a feature whose values are categories; may be repeated"}),
+    *GRID,
 )
-def _grid_search(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Cross-validate a grid of parameters, then refit, test and save the best combination."""
-    grid = Configuration.compose_grid(overrides=[f"model={given.model}", *(f"model.{axis}" for axis in given.axes)])
-    validate(spark, grid)
-    axes = {name: list(dict.fromkeys(job.spec.params[name] for job in grid)) for name, _ in grid[0].spec.overrides}
-    workspace, table = Workspace(spark, given.output), read_feature_table(spark, given.data)
-    return selection.grid_search(workspace, table, given.model, axes, given.folds, experiment=given.experiment)
+def _tune_chain(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Like grid-search, for a chain that also encodes and scales the features and is saved as one model."""
+    axes, workspace, table = _axes(spark, given), Workspace(spark, given.output), read_feature_table(spark, given.data)
+    chains.tune_chain(workspace, table, given.model, axes, given.encode, given.folds, experiment=given.experiment)
+    return workspace.table("fold_scores").read()
+
+
+@_command("cross-validate", DATA, TRACKING, EXPERIMENT, ("--folds", {"type": int, "default": 5}), OVERRIDES)
+def _cross_validate(spark: SparkSession, given: Namespace) -> None:
+    """Cross-validate a model as a run whose folds can be watched as they come."""
+    validate(spark, [job := Configuration.compose(overrides=given.overrides)])
+    train = split_table(read_feature_table(spark, given.data), job.split_rule).train
+    with RunLog(spark, given.tracking).track(Run(given.experiment, job.spec.run_name, utc_now().isoformat())) as live:
+        live.log_params({"model_type": job.spec.model_type, **job.spec.params})
+        for fold, r2_score in enumerate(selection.log_fold_scores(live, job.spec, train, given.folds)):
+            logger.info("Fold %d has an R2 of %s.", fold, r2_score)
 
 
 @_command("train-submitted", DATA, OUTPUT, ("--configs", {"required": True, "help": "the table of configurations"}))
@@ -191,6 +246,48 @@ def _compare(spark: SparkSession, given: Namespace) -> DataFrame:
     return param_table(RunLog(spark, given.tracking).read(), given.experiment, given.metric, given.ascending, given.top)
 
 
+@_command(
+    "search",
+    ("--runs", {"required": True, "help": "a tracking folder, or a table of runs ending in .parquet or .json"}),
+    ("--experiment", {"action": "append", "default": [], "help": "may be repeated; without it all are searched"}),
+    *RANKING,
+    ("--limit", {"type": int, "help": "the most runs per experiment"}),
+    ("filter", {"nargs": "?", "default": "", "help": "for example \"metrics.rmse < 3.5 AND tags.author = 'ada'\""}),
+)
+def _search(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Search runs with a filter on their metrics, parameters, tags and attributes."""
+    parse_filter(given.filter)
+    log = RunLog(spark, given.runs)
+    runs = log.read() if log.runs.exists() else read_table(spark, given.runs, SCHEMAS["runs"])
+    found = search_by_text(runs, [given.filter], given.experiment, given.metric, given.ascending, given.limit)
+    return found.drop("search_no").orderBy("experiment", "rank_no")
+
+
+@_command("watch", TRACKING, ("--metric", {"default": "cv_r2", "help": "a metric that is logged step by step"}))
+def _watch(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Show how far the newest runs have come, also while they are running."""
+    runs = RunLog(spark, given.tracking).progress(given.metric).orderBy(F.desc("start_time"))
+    return runs.select("experiment", "run_name", "status", "start_time", "n_points", "last_step", "last_value")
+
+
+@_command(
+    "compare-sweeps",
+    OUTPUT,
+    *((side, {"help": "a table of configurations"}) for side in "ab"),
+    *((f"--where-{side}", {"default": "true", "help": f"an SQL condition on the table {side}"}) for side in "ab"),
+    ("--by", {"action": "append", "default": [], "help": "a column, such as experiment, whose values are kept apart"}),
+)
+def _compare_sweeps(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Compare two sweeps or two loads of one, and store the settings of what either has more often."""
+    sides = (given.a, given.where_a), (given.b, given.where_b)
+    a, b = (read_table(spark, path, SCHEMAS["configs"]).where(condition) for path, condition in sides)
+    compared = Table(spark, f"{given.output}/configurations")
+    compared.replace(compare_sweeps(a, b, given.by))
+    Table(spark, f"{given.output}/surplus_settings").replace(surplus_settings(compared.read()))
+    totals = (F.sum(name).alias(name) for name in COUNTS)
+    return compared.read().groupBy(*given.by).agg(*totals, F.bool_and("sweeps_equal").alias("sweeps_equal"))
+
+
 @_command(
     "attach",
     TRACKING,
@@ -272,6 +369,18 @@ def _failures(spark: SparkSession, given: Namespace) -> DataFrame:
     return write_failure_reports(read_report_files(spark, given.files), given.output).drop("plain_text", "markdown")
 
 
+@_command(
+    "import-history",
+    OUTPUT,
+    ("--job", {"help": "only this job's runs"}),
+    ("--limit", {"type": int, "help": "only so many of each job's newest runs"}),
+    ("folder", {"help": "a folder with one JSON file per run"}),
+)
+def _import_history(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Load a folder of job history files into a table of runs and stages, setting damaged files aside."""
+    return import_history(spark, given.folder, given.output, given.job, given.limit)
+
+
 def _stream_folders(given: Namespace) -> StreamFolders:
     return StreamFolders(given.input, given.output, given.checkpoint, given.files_per_batch, given.poll)
 
@@ -282,6 +391,22 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
     STREAMS[given.job](spark, _stream_folders(given)).awaitTermination()
 
 
+@_command("stream-hung-tasks", ("--limit-minutes", {"type": float, "default": 60}), *STREAM_FOLDERS)
+def _stream_hung_tasks(spark: SparkSession, given: Namespace) -> None:
+    """Raise an alert when a task attempt has not ended in time, and resolve or withdraw it when it does."""
+    limit = timedelta(minutes=given.limit_minutes)
+    jobs.raise_hung_task_alerts(spark, _stream_folders(given), limit).awaitTermination()
+
+
+@_command("stream-digests", ("--final", {"action": "store_true", "help": "also close the last days"}), *STREAM_FOLDERS)
+def _stream_digests(spark: SparkSession, given: Namespace) -> None:
+    """Publish each workflow's digest when a day closes, and corrections for late events."""
+    digests = DailyDigests(spark, _stream_folders(given))
+    digests.start().awaitTermination()
+    if given.final:
+        digests.close_open_days()
+
+
 @_command("stream-scores", ("--model", {"required": True, "help": "the folder of a saved model"}), *STREAM_FOLDERS)
 def _stream_scores(spark: SparkSession, given: Namespace) -> None:
     """Score arriving rows with a saved model."""

@@ -51,7 +51,8 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
     assert run("compare --tracking {out}/job/tracking --top 2") == 0
     assert run("prune --tracking {out}/job/tracking --keep 1 --apply") == 0
     (kept,) = RunLog(spark, f"{tmp_path}/job/tracking").read().collect()
-    assert Table(spark, f"{tmp_path}/registry/versions").read().first()[:4] == ("valuation", 1, "Production", kept.run_id)
+    version = Table(spark, f"{tmp_path}/registry/versions").read().first()
+    assert version[:4] == ("valuation", 1, "Production", kept.run_id)
     assert Table(spark, f"{tmp_path}/scores").read().first().model_type == kept.params["model_type"]
 
 
@@ -65,6 +66,7 @@ def test_from_comparison_to_registry_scores_and_pruning(spark, run, tmp_path):
         "cached --data {tracts} --cache {out} model=ridge",
         "monitored --data {tracts} --output {out} --run-key 1 --skip-unusable",
         "grid-search --data {tracts} --output {out} --folds 3 ridge alpha=0.1,10",
+        "compare-sweeps {tables}/configs.parquet {tables}/configs.parquet --where-b config_id>3 --output {out}",
         "load-results --files {tables}/report_files.parquet --output {out}",
         "report --files {tables}/report_files.parquet --output {out} --title Results",
         "failures --files {tables}/report_files.parquet --output {out}",
@@ -81,6 +83,13 @@ def test_the_stream_command(spark, run, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/events").where("outcome = 'accepted'").count() > 0
 
 
+def test_a_cross_validated_run_is_watched_and_searched(run, capsys, caplog):
+    assert run("cross-validate --data {tracts} --tracking {out} --folds 2 model=ridge") == 0
+    assert run("watch --tracking {out}") == 0 and "FINISHED" in capsys.readouterr().out
+    assert run("search --runs {out} --limit 1 metrics.cv_r2>0") == 0 and "valuation" in capsys.readouterr().out
+    assert run("search --runs {out}/nowhere metrics.cv_r2>>0") == 1 and "position 14" in caplog.text
+
+
 def test_listings(run, capsys):
     assert run("queries") == run("models") == 0
     assert {"leaderboard", "|", "fit_ridge"} <= set(capsys.readouterr().out.split())
