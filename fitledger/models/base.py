@@ -1,6 +1,5 @@
 """What all fitted models share: a signature, scoring as a Spark ML transformer, and a form that can be saved."""
 
-import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,15 +19,6 @@ from fitledger.models.data import Columns, Dataset
 from fitledger.session import ship_library
 
 
-class ConvergenceWarning(UserWarning):
-    """A solver ran out of iterations. Its model is the best it had found by then."""
-
-
-def report_unconverged(spec: ModelSpec, limit: str = "max_iter") -> None:
-    message = f"{spec.run_name} has not converged within {limit}={spec.params[limit]}."
-    warnings.warn(message, ConvergenceWarning, stacklevel=2)
-
-
 class SignatureError(ValueError):
     """The rows offered for scoring lack ``column`` or hold it in another type than the model was trained with."""
 
@@ -65,6 +55,8 @@ class RegressionModel(Model):
     """
 
     predictor_type: ClassVar[type | None] = None
+    # Whether tasks can be given the whole model. Otherwise rows are scored by a join with its table.
+    is_broadcast = True
 
     def __init__(self, spec: ModelSpec, signature: Signature, predictor: Any = None, table: DataFrame | None = None):
         super().__init__()
@@ -74,6 +66,16 @@ class RegressionModel(Model):
         self.predictor = predictor
         self.table = table
 
+    def remote_predictor(self) -> Callable[[], Any]:
+        """A function that gives a task the predictor."""
+        shared = self._shared
+        return lambda: shared.value
+
+    def release(self) -> None:
+        """Take the model back from the executors. Rows that it has scored so far cannot be computed again."""
+        if shared := vars(self).pop("_shared", None):
+            shared.destroy()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.signature.check(dataset)
         return self._with_predictions(dataset)
@@ -90,14 +92,9 @@ class RegressionModel(Model):
         ship_library(spark)
         return spark.sparkContext.broadcast(self._to_broadcast())
 
-    def _remote_predictor(self) -> Callable[[], Any]:
-        """A function that gives a task the predictor."""
-        shared = self._shared
-        return lambda: shared.value
-
     def _in_python(self, method: str, result_type: str) -> Column:
         """Call a method of the broadcast predictor on Arrow batches of feature vectors."""
-        predictor = self._remote_predictor()
+        predictor = self.remote_predictor()
 
         @F.arrow_udf(result_type)
         def score(vectors: pa.Array) -> pa.Array:

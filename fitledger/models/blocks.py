@@ -1,19 +1,19 @@
 """Training rows as cached numpy blocks, for learners that pass over the data many times.
 
-A learner never holds the rows. It is a generator that yields a ``Pass`` for some statistic of bounded size, such as a
-Gram matrix or a histogram, and is sent the total over all blocks. Many learners can therefore share each Spark job.
+A learner never holds the rows. In each pass it has Spark ``total`` some statistic of bounded size, such as a Gram
+matrix or a histogram. Passes are RDD jobs, because planning a query for each of hundreds would outlast the work.
 """
 
 import gc
 import math
 import pickle
-from collections.abc import Callable, Generator, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial
-from typing import Any, NamedTuple, Protocol, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,29 +24,26 @@ BLOCK_ROWS = (8192, 65_536)
 BLOCKS_PER_PARTITION = 64
 # Partial totals are merged about this many at a time, so that no task receives one from every partition.
 FAN_IN = 16
-# Changed blocks are cached at once, but written to a checkpoint only this often. The first comes early, because until
-# then every task has to unpack the whole query behind the blocks.
+# Changed states are cached at once, but written to a checkpoint only this often.
 CHANGES_PER_CHECKPOINT = 20
-FIRST_CHECKPOINT = 2
-REUSED_ARRAY_BYTES = 30 * 2**20
 
 
 class Block(NamedTuple):
-    """Keys, features (one row per key) and targets, with whatever a learner keeps per row in ``state``.
-
-    Where the rows of several fits are stacked, ``fit_no`` tells whose each is.
-    """
+    """Keys, features (one row per key) and targets, with whatever a learner keeps per row in ``state``."""
 
     ids: np.ndarray
     x: np.ndarray
     y: np.ndarray
     state: np.ndarray | None = None
-    fit_no: np.ndarray | None = None
 
     def take(self, rows: np.ndarray) -> Self:
         return type(self)(*(None if values is None else values[rows] for values in self))
 
 
+# The same block as several fits see it, by the number of the fit.
+FitBlocks = dict[int, Block]
+
+
 def matrix(vectors: pa.Array) -> np.ndarray:
     """An Arrow array of equally long lists as a matrix, with NaN for null cells."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1 if len(vectors) else 0)
@@ -82,11 +79,6 @@ def uniform(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     return (scramble(keys, *salts) >> np.uint64(11)).view(np.int64) * 2.0**-53
 
 
-class Selection(Protocol):
-    def training(self, block: Block) -> Block:
-        """What a learner gets to see of a whole block."""
-
-
 class Part(NamedTuple):
     """The rows that a model is fitted on: the training side of a split, without the first to last key of a fold."""
 
@@ -105,20 +97,21 @@ class Part(NamedTuple):
         return block._replace(state=None).take(self.masks(block)[0])
 
 
-class Pass(NamedTuple):
-    """Asks for the statistic of each of the learner's blocks, merged. The answer is None if it has no rows."""
-
-    statistic: Callable[[Block], Any]
-    merge: Callable[[Any, Any], Any] = np.add
-
+def total(blocks: RDD, statistic: Callable[[Any], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
+    """One pass: the statistic of every block, merged."""
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
+    return blocks.map(partial(_in_worker, statistic)).treeReduce(merge, depth)
 
-class Change(NamedTuple):
-    """Changes each of the learner's blocks for all its later passes."""
 
-    apply: Callable[[Block], Block]
+@cache
+def settle_worker() -> None:
+    """A Python worker collects garbage after every task. Scanning its imported modules would outlast a short one."""
+    gc.freeze()
 
 
-type Learner[Result] = Generator[Pass | Change, Any, Result]
+def add_each(some: tuple, more: tuple) -> tuple:
+    """The ``merge`` for a statistic that is a tuple of sums."""
+    return tuple(map(np.add, some, more))
 
 
 class Blocks:
@@ -128,54 +121,23 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, size: int):
-        self.spark, self.size = rows.sparkSession, size
+        self.spark = rows.sparkSession
         n_blocks = math.ceil(size / np.clip(size / 32, *BLOCK_ROWS))
-        self.block_rows = math.ceil(size / n_blocks)
-        self._partitions = min(n_blocks, max(limits.cores(self.spark), n_blocks // BLOCKS_PER_PARTITION))
+        n_partitions = min(n_blocks, max(limits.cores(self.spark), n_blocks // BLOCKS_PER_PARTITION))
         numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
-        groups = numbered.repartitionById(self._partitions, "block").groupBy("block")
+        groups = numbered.repartitionById(n_partitions, "block").groupBy("block")
         self._packed = groups.applyInArrow(_pack, "block binary").persist()
+        self.whole: RDD[Block] = self._packed.rdd.map(lambda row: pickle.loads(row.block))
 
-    def learn(self, learners: Sequence[tuple[Selection, Learner]]) -> list[Any]:
-        """Run learners on their parts of the rows, one job serving the next pass of each.
-
-        Returns the result of each, or the ``ValueError`` that it raised. Passes are RDD jobs, because planning a query
-        for each of hundreds would take longer than the work.
-        """
-        _keep_freed_memory()
-        unchanged = copies = self._packed.rdd.map(partial(_copies, [part for part, _ in learners]))
-        results, totals, n_changes = [None] * len(learners), dict.fromkeys(range(len(learners))), 0
-        depth = max(math.ceil(math.log(self._partitions, FAN_IN)), 1)
-        try:
-            while True:
-                passes, changes = {}, {}
-                for no, total in totals.items():
-                    try:
-                        changes[no], passes[no] = _advance(learners[no][1], total)
-                    except StopIteration as finished:
-                        results[no] = finished.value
-                    except ValueError as error:
-                        results[no] = error
-                if not passes:
-                    return results
-                earlier = copies
-                if any(changes.values()):
-                    copies = copies.map(partial(_changed, changes)).persist(StorageLevel.MEMORY_AND_DISK)
-                    n_changes += 1
-                    if n_changes % CHANGES_PER_CHECKPOINT == FIRST_CHECKPOINT:
-                        copies.checkpoint()
-                totals = copies.map(partial(_statistics, passes)).treeReduce(partial(_merged, passes), depth)
-                if earlier not in (copies, unchanged):
-                    earlier.unpersist()
-        finally:
-            if copies is not unchanged:
-                copies.unpersist()
+    def training(self, part: Part) -> RDD[Block]:
+        """The blocks that have rows to be fitted on, with only those."""
+        return self.whole.map(part.training).filter(lambda block: len(block.ids))
 
     def to_frame(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Turn every whole block into ordinary rows."""
 
         def convert(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            prepare_worker()
+            settle_worker()
             for packed in (packed for batch in batches for packed in batch["block"]):
                 yield from rows_of(pickle.loads(packed.as_buffer()))
 
@@ -185,9 +147,33 @@ class Blocks:
         self._packed.unpersist()
 
 
-def add_each(some: tuple, more: tuple) -> tuple:
-    """The ``merge`` for a statistic that is a tuple of sums."""
-    return tuple(map(np.add, some, more))
+class StatefulBlocks:
+    """The blocks of several fits, cached once, with a ``state`` per row and fit that changes and is cached apart."""
+
+    def __init__(self, by_fit: RDD[list[Block]], start: Callable[[Block], np.ndarray]):
+        self._fixed = _cached(by_fit)
+        self._fixed.checkpoint()
+        self._states = [_cached(self._fixed.map(lambda blocks: dict(enumerate(map(start, blocks)))))]
+        self._n_changes = 0
+        self.blocks: RDD[FitBlocks] = self._fixed.zip(self._states[-1]).map(_with_states)
+
+    def update(self, fits: Sequence[int], change: Callable[[int, Block], np.ndarray]) -> None:
+        """Give some fits a new state, and drop the others. The next pass computes it."""
+        states = _cached(self.blocks.map(lambda blocks: {fit: change(fit, blocks[fit]) for fit in fits}))
+        self._n_changes += 1
+        if self._n_changes % CHANGES_PER_CHECKPOINT == 0:
+            states.checkpoint()
+        if len(self._states) > 1:
+            self._states.pop(0).unpersist()
+        self._states.append(states)
+        self.blocks = self._fixed.zip(states).map(_with_states)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for cached in (self._fixed, *self._states):
+            cached.unpersist()
 
 
 def _pack(rows: pa.Table) -> pa.Table:
@@ -197,52 +183,15 @@ def _pack(rows: pa.Table) -> pa.Table:
     return pa.table({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _advance(learner: Learner, total: Any) -> tuple[list[Callable[[Block], Block]], Pass]:
-    changes, request = [], learner.send(total)
-    while isinstance(request, Change):
-        changes.append(request.apply)
-        request = next(learner)
-    return changes, request
-
-
-def _copies(parts: list[Selection], packed: tuple[bytes]) -> dict[int, Block]:
-    whole = pickle.loads(packed[0])
-    distinct = {part: part.training(whole) for part in set(parts)}
-    return {no: distinct[part] for no, part in enumerate(parts)}
-
-
-def _changed(changes: dict[int, list[Callable[[Block], Block]]], copies: dict[int, Block]) -> dict[int, Block]:
-    """Learners that make the same change to the same block, such as binning it, share the result."""
-    changed, known = {}, {}
-    for no, steps in changes.items():
-        changed[no] = copies[no]
-        for step in steps:
-            if (work := (id(changed[no]), step)) not in known:
-                known[work] = step(changed[no])
-            changed[no] = known[work]
-    return changed
-
-
-@cache
-def prepare_worker() -> None:
-    """A Python worker collects garbage after every task. Scanning its imported modules would outlast a short pass."""
-    gc.freeze()
-    _keep_freed_memory()
-
-
-def _keep_freed_memory() -> None:
-    """Have the arrays of one pass reused by the next, rather than unmapped and faulted in again page by page.
-
-    The GNU allocator keeps free memory up to twice the size of the largest allocation that it has got back.
-    """
-    np.empty(REUSED_ARRAY_BYTES, np.uint8)
+def _in_worker(statistic: Callable[[Any], Any], block: Any) -> Any:
+    settle_worker()
+    return statistic(block)
 
 
-def _statistics(passes: dict[int, Pass], copies: dict[int, Block]) -> dict[int, Any]:
-    prepare_worker()
-    return {no: asked.statistic(copies[no]) if len(copies[no].ids) else None for no, asked in passes.items()}
+def _cached(blocks: RDD) -> RDD:
+    """Pickled one by one. From batches, ``zip`` would have to repack both sides in every pass."""
+    return blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _merged(passes: dict[int, Pass], some: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
-    found = {no: total for no, total in more.items() if total is not None}
-    return some | {no: total if some[no] is None else passes[no].merge(some[no], total) for no, total in found.items()}
+def _with_states(zipped: tuple[list[Block], dict[int, np.ndarray]]) -> FitBlocks:
+    return {fit: zipped[0][fit]._replace(state=state) for fit, state in zipped[1].items()}

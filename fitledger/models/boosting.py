@@ -1,36 +1,44 @@
 """Gradient boosting and AdaBoost: trees that grow one after another, each from what the others left over.
 
-Every level of every tree is one pass of histograms over the blocks, and each row's residual or weight stays beside it
-in its block.
+The binned features are cached once, and only a residual or weight per row and fit changes from tree to tree. Every
+level is one aggregation of histograms by fit and node, so fits whose trees follow the same rules, such as the folds of
+one model, take no more Spark jobs than the longest of them.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import starmap
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark import RDD
 
-from fitledger.models.blocks import Block, Change, Learner, Part, Pass, uniform
+from fitledger.models.blocks import Block, FitBlocks, Part, StatefulBlocks, total, uniform
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.splitting import Growth
 from fitledger.models.summaries import ExactSums, quantiles
-from fitledger.models.trees import Ensemble, Grown, Outline, Tree, descend, grow_across_blocks, leaves, open_roots
+from fitledger.models.trees import NODE, Ensemble, Grown, Outline, Tree, descend, grow_across_blocks, leaves, open_roots
 
+# Fits that agree in these parameters can be fitted together.
+SHARED_PARAMS = ("loss", "max_depth", "min_samples_split", "min_samples_leaf")
+# A task that counts fewer rows than this costs more to start than it saves.
+LEAST_ROWS_PER_TASK = 2**15
 # The quantile that the quantile loss aims at, and the share of residuals that the Huber loss treats as ordinary.
 LOSS_QUANTILE = 0.9
 # The losses whose slope depends only on the sign of a residual.
 SIGN_LOSSES = ("absolute_error", "quantile")
 # Numbers of about 1, such as row weights and the slopes of the absolute loss, are kept to this.
 UNIT_RESOLUTION = 2**-30
-# The most rows of a block in which several fits are stacked.
-STACKED_ROWS = 2**18
 ADABOOST_DEPTH = 3
 ADABOOST_LEAST_WEIGHT = 1e-3
 ADABOOST_LOSSES = {"linear": np.positive, "square": np.square, "exponential": lambda error: -np.expm1(-error)}
 
+# Given a fit's number and its block, the group of each row and its values.
+FitGrouping = Callable[[int, Block], tuple[np.ndarray, np.ndarray]]
+
 
 class Member(NamedTuple):
     spec: ModelSpec
@@ -38,192 +46,228 @@ class Member(NamedTuple):
     outline: Outline
 
 
-class Stack(NamedTuple):
-    """Gradient-boosting fits that differ only in their rows, learning rate and number of trees, the longest first.
+def most_bytes(spec: ModelSpec) -> int:
+    """The size of a boosted model whose trees are all full."""
+    return spec.params["n_estimators"] * NODE.itemsize * 2 ** (spec.params.get("max_depth", ADABOOST_DEPTH) + 1)
 
-    Their trees of each stage grow as one forest, in which every fit's rows start at a root of their own.
-    """
 
-    members: tuple[Member, ...]
+def fit_gradient_boosting(whole: RDD[Block], members: Sequence[Member], room: int) -> list[Ensemble]:
+    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss, all within ``room`` bytes.
 
-    @classmethod
-    def form(cls, members: Iterable[Member], block_rows: int) -> list[Self]:
-        alike = defaultdict(list)
-        for member in sorted(members, key=lambda member: -member.spec.params["n_estimators"]):
-            alike[*member.spec.with_params(n_estimators=1, learning_rate=1).params.values()].append(member)
-        return [cls(some) for kind in alike.values() for some in batched(kind, max(STACKED_ROWS // block_rows, 1))]
-
-    def training(self, block: Block) -> Block:
-        ids, codes, y, *_ = zip(*(outline.binned(part.training(block)) for _, part, outline in self.members))
-        fit_no = np.arange(len(ids), dtype=np.min_scalar_type(len(ids))).repeat(list(map(len, ids)))
-        return Block(*map(np.concatenate, (ids, codes, y)), fit_no=fit_no)
-
-
-def fit_gradient_boosting(stack: Stack, room: int) -> Learner[list[Ensemble]]:
-    """Friedman's gradient boosting (2001) with squared, absolute, Huber or quantile loss, within ``room`` bytes."""
-    specs, _, outlines = zip(*stack.members)
-    params, n_features, steps = specs[0].params, len(outlines[0].edges), _GradientSteps.of(specs[0], outlines)
+    The members with the most trees must come first.
+    """
+    specs, _, outlines = zip(*members)
+    params, n_features, steps = specs[0].params, len(outlines[0].edges), _GradientSteps.of(specs, outlines)
     lengths, rates = (np.array([spec.params[name] for spec in specs]) for name in ("n_estimators", "learning_rate"))
-    sizes = params["min_samples_split"], params["min_samples_leaf"]
-    growth = Growth(n_features, n_features, params["max_depth"], steps.seed, *sizes, target_limbs=len(steps.sums.grids))
-
-    bases = np.clip((yield from steps.start(len(specs))), *zip(*((each.low, each.high) for each in outlines)))
-    trees, step = [[] for _ in specs], leaves(bases)
-    for stage in range(lengths[0]):
-        n_growing = np.count_nonzero(lengths > stage)
-        yield Change(partial(_subtract, step, n_growing))
-        grown = yield from steps.fit_trees(growth, stage, n_growing, room)
-        nodes, borders = grown.by_root()
-        for own, start, end, gains in zip(trees, borders, borders[1:], grown.gains):
-            own.append(Tree(nodes[start:end], gains[None]))
-        step, room = grown.nodes, room - trees[0][-1].nodes.nbytes
-        step["value"] *= rates[grown.roots]
+    sizes, limbs = (params["min_samples_split"], params["min_samples_leaf"]), len(steps.limbs.sums.grids)
+    growth = Growth(n_features, n_features, params["max_depth"], 0, *sizes, target_limbs=limbs)
+
+    with StatefulBlocks(_binned(whole, members), attrgetter("y")) as residuals:
+        bases = np.clip(steps.start(residuals.blocks), *zip(*((each.low, each.high) for each in outlines)))
+        trees, step = [[] for _ in specs], leaves(bases)
+        for stage in range(lengths[0]):
+            fits = range(np.count_nonzero(lengths > stage))
+            residuals.update(fits, partial(_residuals, step))
+            grown = steps.fit_trees(residuals.blocks, growth, stage, fits, room)
+            for own, tree in zip(trees, grown.trees()):
+                own.append(tree)
+            step, room = grown.nodes, room - grown.nodes.nbytes
+            step["value"] *= rates[grown.roots]
     return [
         Ensemble.of(outline.edges, own, [rate] * len(own), "sum", base=base)
         for outline, own, rate, base in zip(outlines, trees, rates, bases.tolist())
     ]
 
 
-def _subtract(nodes: np.ndarray, n_growing: int, block: Block) -> Block:
-    """The new residuals of the fits that go on."""
-    block = block.take(slice(np.count_nonzero(block.fit_no < n_growing)))
-    return block._replace(y=block.y - nodes["value"].take(descend(nodes, block.x, block.fit_no)))
+def _binned(whole: RDD[Block], members: Sequence[Member]) -> RDD[list[Block]]:
+    """Each fit's rows of every block. Fits on the same part share them."""
+    outlines = {member.part: member.outline for member in members}
+
+    def by_fit(block: Block) -> list[Block]:
+        binned = {part: outline.binned(part.training(block)) for part, outline in outlines.items()}
+        return [binned[member.part] for member in members]
+
+    n_tasks = math.ceil(sum(member.outline.n_rows for member in members) / LEAST_ROWS_PER_TASK)
+    return whole.coalesce(n_tasks).map(by_fit)
+
+
+def _residuals(nodes: np.ndarray, fit: int, block: Block) -> np.ndarray:
+    return block.state - nodes["value"].take(descend(nodes, block.x, fit))
+
+
+def _over_fits(grouped: FitGrouping, blocks: FitBlocks) -> tuple[np.ndarray, ...]:
+    return tuple(np.concatenate(parts, axis=-1) for parts in zip(*starmap(grouped, blocks.items())))
+
+
+class _Limbs(NamedTuple):
+    """Exact sums for several fits. Each rounds to a grid of its own, so that its trees do not depend on the others."""
+
+    sums: ExactSums
+    grids: np.ndarray
+
+    @classmethod
+    def of(cls, outlines: Sequence[Outline], largest: float, resolutions: Sequence[float]) -> Self:
+        sums = ExactSums.of(max(outline.n_rows for outline in outlines), largest, min(resolutions))
+        return cls(sums, np.ldexp(0.5, np.frexp(resolutions)[1]))
+
+    def split(self, fit: int, values: np.ndarray) -> np.ndarray:
+        return self.sums.split(np.rint(values / self.grids[fit]) * self.grids[fit])
 
 
 @dataclass(frozen=True)
 class _GradientSteps:
-    """The steps that depend on the loss, over stacked blocks whose ``y`` holds residuals."""
+    """The steps that depend on the loss, over blocks whose ``state`` holds residuals."""
 
     loss: str
-    subsample: float
-    seed: int
-    sums: ExactSums
-    # What each fit rounds to, so that its trees do not depend on the other fits in its stack.
-    grids: np.ndarray
+    subsamples: tuple[float, ...]
+    seeds: tuple[int, ...]
+    limbs: _Limbs
 
     @classmethod
-    def of(cls, spec: ModelSpec, outlines: Sequence[Outline]) -> Self:
-        loss, subsample, seed = (spec.params[name] for name in ("loss", "subsample", "random_state"))
+    def of(cls, specs: Sequence[ModelSpec], outlines: Sequence[Outline]) -> Self:
+        loss = specs[0].params["loss"]
         largest = 1.0 if loss in SIGN_LOSSES else 4 * max(outline.magnitude for outline in outlines)
         resolutions = [UNIT_RESOLUTION if loss in SIGN_LOSSES else outline.resolution for outline in outlines]
-        sums = ExactSums.of(max(outline.n_rows for outline in outlines), largest, min(resolutions))
-        return cls(loss, subsample, seed, sums, np.ldexp(0.5, np.frexp(resolutions)[1]))
+        subsamples, seeds = (tuple(spec.params[name] for spec in specs) for name in ("subsample", "random_state"))
+        return cls(loss, subsamples, seeds, _Limbs.of(outlines, largest, resolutions))
 
     @property
     def level(self) -> float:
         return LOSS_QUANTILE if self.loss == "quantile" else 0.5
 
-    def start(self, n_fits: int) -> Learner[np.ndarray]:
+    def start(self, blocks: RDD[FitBlocks]) -> np.ndarray:
         """The best constant prediction of each fit."""
+
+        def by_fit(fit: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+            return np.full(len(block.y), fit), block.y
+
         if self.loss == "squared_error":
-            return (yield from self._means(lambda block: (block.fit_no, self._limbs(block.y, block)), n_fits))
-        return (yield from quantiles(lambda block: (block.fit_no, block.y), n_fits, self.level))
+            return self._means(blocks, by_fit, len(self.seeds))
+        return quantiles(blocks, partial(_over_fits, by_fit), len(self.seeds), self.level)
 
-    def fit_trees(self, growth: Growth, stage: int, n_fits: int, room: int) -> Learner[Grown]:
+    def fit_trees(self, blocks: RDD[FitBlocks], growth: Growth, stage: int, fits: range, room: int) -> Grown:
         """A tree per fit on the loss's gradient, with each leaf then set to the step that suits the loss itself."""
-        deltas = None
-        if self.loss == "huber":
-            deltas = yield from quantiles(lambda block: (block.fit_no, np.abs(block.y)), n_fits, LOSS_QUANTILE)
-        roots = open_roots([stage] * n_fits, self.seed)
-        grown = yield from grow_across_blocks(roots, growth, partial(self._weigh, deltas), room)
-        nodes = grown.nodes
 
-        def by_leaf(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            drawn = block.take(self._drawn(block, stage))
-            return descend(nodes, drawn.x, drawn.fit_no), drawn.y
+        def sizes_by_fit(fit: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+            return np.full(len(block.y), fit), np.abs(block.state)
+
+        def by_leaf(fit: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+            drawn = block.take(self._drawn(fit, block, stage))
+            return descend(nodes, drawn.x, fit), drawn.state
 
-        def pulls_by_leaf(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            (leaf, residual), drawn = by_leaf(block), block.take(self._drawn(block, stage))
-            return leaf, self._limbs(self._slope(residual - nodes["value"][leaf], deltas, drawn), drawn)
+        def pulls_by_leaf(fit: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+            leaf, residual = by_leaf(fit, block)
+            return leaf, self._slope(residual - nodes["value"][leaf], deltas[fit])
 
+        deltas = [np.inf] * len(fits)
+        if self.loss == "huber":
+            deltas = quantiles(blocks, partial(_over_fits, sizes_by_fit), len(fits), LOSS_QUANTILE)
+        grown = grow_across_blocks(blocks, open_roots(fits, 0), growth, partial(self._weigh, deltas, stage), room)
+        nodes = grown.nodes
         if self.loss != "squared_error":
-            nodes["value"] = yield from quantiles(by_leaf, len(nodes), self.level)
+            nodes["value"] = quantiles(blocks, partial(_over_fits, by_leaf), len(nodes), self.level)
         if self.loss == "huber":
-            nodes["value"] += yield from self._means(pulls_by_leaf, len(nodes))
+            nodes["value"] += self._means(blocks, pulls_by_leaf, len(nodes))
         return grown
 
-    def _drawn(self, block: Block, stage: int) -> np.ndarray:
-        if self.subsample == 1:
+    def _drawn(self, fit: int, block: Block, stage: int) -> np.ndarray:
+        if self.subsamples[fit] == 1:
             return np.ones(len(block.y), bool)
-        return uniform(block.ids, self.seed, stage) < self.subsample
+        return uniform(block.ids, self.seeds[fit], stage) < self.subsamples[fit]
 
-    def _slope(self, residuals: np.ndarray, deltas: np.ndarray | None, block: Block) -> np.ndarray:
-        if self.loss in SIGN_LOSSES:
-            return self.level - (residuals < 0)
-        return residuals if deltas is None else np.clip(residuals, -deltas[block.fit_no], deltas[block.fit_no])
+    def _slope(self, residuals: np.ndarray, delta: float) -> np.ndarray:
+        return self.level - (residuals < 0) if self.loss in SIGN_LOSSES else residuals.clip(-delta, delta)
 
-    def _limbs(self, values: np.ndarray, block: Block) -> np.ndarray:
-        grid = self.grids.take(block.fit_no)
-        return self.sums.split(np.rint(values / grid) * grid)
+    def _weigh(self, deltas: Sequence[float], stage: int, blocks: FitBlocks, fit: int) -> tuple[np.ndarray, np.ndarray]:
+        block = blocks[fit]
+        drawn, slopes = self._drawn(fit, block, stage), self._slope(block.state, deltas[fit])
+        return block.x, np.vstack([drawn, drawn * self.limbs.split(fit, slopes)])
 
-    def _weigh(self, deltas: np.ndarray | None, block: Block, stage: int) -> np.ndarray:
-        drawn = self._drawn(block, stage)
-        return np.vstack([drawn, drawn * self._limbs(self._slope(block.y, deltas, block), block)])
+    def _means(self, blocks: RDD[FitBlocks], grouped: FitGrouping, n_groups: int) -> np.ndarray:
+        def sums(fit: int, block: Block) -> np.ndarray:
+            group, values = grouped(fit, block)
+            return np.array([np.bincount(group, amount, n_groups) for amount in (None, *self.limbs.split(fit, values))])
 
-    @staticmethod
-    def _means(grouped_limbs: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_groups: int) -> Learner[np.ndarray]:
-        def sums(block: Block) -> np.ndarray:
-            group, limbs = grouped_limbs(block)
-            return np.array([np.bincount(group, amount, n_groups) for amount in (None, *limbs)])
-
-        count, *limbs = yield Pass(sums)
+        count, *limbs = total(blocks, lambda fits: sum(starmap(sums, fits.items())))
         return sum(limbs) / np.maximum(count, 1)
 
 
-def fit_adaboost(spec: ModelSpec, outline: Outline, room: int) -> Learner[Ensemble]:
-    """AdaBoost.R2 (Drucker, 1997), with row weights in place of weighted resampling.
+def fit_adaboost(whole: RDD[Block], members: Sequence[Member], room: int) -> list[Ensemble]:
+    """AdaBoost.R2 (Drucker, 1997), with row weights in place of weighted resampling, all within ``room`` bytes."""
+    specs, _, outlines = zip(*members)
+    n_features, committees = len(outlines[0].edges), list(map(_Committee, specs, outlines))
+    weights = ExactSums.of(max(each.n_rows for each in outlines), 2.0, UNIT_RESOLUTION)
+    targets = _Limbs.of(outlines, 2 * max(each.magnitude for each in outlines), [each.resolution for each in outlines])
+    sizes, limbs = [ADABOOST_LEAST_WEIGHT] * 2, (len(targets.sums.grids), len(weights.grids))
+    growth = Growth(n_features, n_features, ADABOOST_DEPTH, 0, *sizes, *limbs)
+    weigh, fits = partial(_adaptive_amounts, weights, targets), tuple(range(len(members)))
 
-    It stops early at a perfect tree, or when a tree's average loss reaches one half; the first tree is always kept.
-    """
-    params, n_features, trees, tree_weights = spec.params, len(outline.edges), [], []
-    weights = ExactSums.of(outline.n_rows, 2.0, UNIT_RESOLUTION)
-    targets = ExactSums.of(outline.n_rows, 2 * outline.magnitude, outline.resolution)
-    sizes, limbs = [ADABOOST_LEAST_WEIGHT] * 2, (len(targets.grids), len(weights.grids))
-    growth = Growth(n_features, n_features, ADABOOST_DEPTH, params["random_state"], *sizes, *limbs)
-    weigh = partial(_adaptive_amounts, weights, targets)
-
-    yield Change(outline.binned)
-    yield Change(lambda block: block._replace(state=np.ones(len(block.y))))
-    for stage in range(params["n_estimators"]):
-        tree = yield from grow_across_blocks(open_roots([stage], growth.seed), growth, weigh, room)
-        worst = yield Pass(partial(_worst_error, tree.nodes), max)
-        if worst <= 2 * outline.resolution:
-            trees, tree_weights = [*trees, tree], [*tree_weights, 1.0]
-            break
-        row_loss = partial(_relative_loss, params["loss"], tree.nodes, worst)
-        total_weight, total_loss = (yield Pass(partial(_weight_and_loss, weights, row_loss))).sum(axis=1)
-        if not 0 < (mean_loss := total_loss / (total_weight or 1)) < 0.5:
-            trees, tree_weights = trees or [tree], tree_weights or [1.0]
-            break
-        trees.append(tree)
-        tree_weights.append(params["learning_rate"] * np.log((1 - mean_loss) / mean_loss))
-        room -= tree.nodes.nbytes
-        # The new weights are convex in the loss, which bounds their mean without a further pass.
-        mean_weight = total_weight / outline.n_rows * (mean_loss + (1 - mean_loss) * np.exp(-tree_weights[-1]))
-        yield Change(partial(_reweighted, mean_weight, row_loss, tree_weights[-1]))
-    return Ensemble.of(outline.edges, trees, tree_weights, "median", low=outline.low, high=outline.high)
+    with StatefulBlocks(_binned(whole, members), lambda block: np.ones(len(block.y))) as weighted:
+        while fits:
+            grown = grow_across_blocks(weighted.blocks, open_roots(fits, 0), growth, weigh, room)
+            losses = _RowLosses(specs[0].params["loss"], fits, grown.nodes)
+            losses = losses._replace(worst=total(weighted.blocks, losses.worst_errors, np.maximum))
+            sums = total(weighted.blocks, partial(losses.weight_and_loss, weights)).sum(axis=2)
+            found = zip(fits, grown.trees(), losses.worst, *sums.T)
+            changes = {fit: change for fit, *facts in found if (change := committees[fit].add(*facts))}
+            fits, room = tuple(changes), room - grown.nodes.nbytes
+            weighted.update(fits, partial(losses.reweighted, changes))
+    return [committee.ensemble() for committee in committees]
 
 
-def _adaptive_amounts(weights: ExactSums, targets: ExactSums, block: Block, _: int) -> np.ndarray:
-    weight = weights.split(block.state)
-    return np.vstack([weight, targets.split(weight.sum(axis=0) * block.y)])
+def _adaptive_amounts(weights: ExactSums, targets: _Limbs, blocks: FitBlocks, fit: int) -> tuple[np.ndarray, ...]:
+    weight = weights.split(blocks[fit].state)
+    return blocks[fit].x, np.vstack([weight, targets.split(fit, weight.sum(axis=0) * blocks[fit].y)])
 
 
-def _output(nodes: np.ndarray, block: Block) -> np.ndarray:
-    return nodes["value"].take(descend(nodes, block.x, 0))
+class _RowLosses(NamedTuple):
+    """How far the newest tree of each fit is off for each row, relative to its ``worst`` error."""
+
+    loss: str
+    fits: tuple[int, ...]
+    nodes: np.ndarray
+    worst: np.ndarray | None = None
 
+    def worst_errors(self, blocks: FitBlocks) -> np.ndarray:
+        return np.array([self._errors(fit, block).max(initial=0) for fit, block in blocks.items()])
 
-def _worst_error(nodes: np.ndarray, block: Block) -> float:
-    return np.abs(block.y - _output(nodes, block)).max()
+    def weight_and_loss(self, sums: ExactSums, blocks: FitBlocks) -> np.ndarray:
+        amounts = ((block.state, block.state * self._losses(fit, block)) for fit, block in blocks.items())
+        return np.array([[sums.split(values).sum(axis=1) for values in both] for both in amounts])
 
+    def reweighted(self, changes: dict[int, tuple[float, float]], fit: int, block: Block) -> np.ndarray:
+        tree_weight, mean_weight = changes[fit]
+        return block.state * np.exp(tree_weight * (self._losses(fit, block) - 1)) / mean_weight
 
-def _relative_loss(loss: str, nodes: np.ndarray, worst: float, block: Block) -> np.ndarray:
-    return ADABOOST_LOSSES[loss](np.abs(block.y - _output(nodes, block)) / worst)
+    def _errors(self, fit: int, block: Block) -> np.ndarray:
+        return np.abs(block.y - self.nodes["value"].take(descend(self.nodes, block.x, self.fits.index(fit))))
 
+    def _losses(self, fit: int, block: Block) -> np.ndarray:
+        return ADABOOST_LOSSES[self.loss](self._errors(fit, block) / (self.worst[self.fits.index(fit)] or 1))
 
-def _weight_and_loss(sums: ExactSums, row_loss: Callable[[Block], np.ndarray], block: Block) -> np.ndarray:
-    return np.array([sums.split(values).sum(axis=1) for values in (block.state, block.state * row_loss(block))])
 
+class _Committee:
+    """The trees of one AdaBoost fit, with their weights."""
+
+    def __init__(self, spec: ModelSpec, outline: Outline):
+        self.params, self.outline, self.trees, self.weights = spec.params, outline, [], []
+
+    def add(self, tree: Tree, worst: float, total_weight: float, total_loss: float) -> tuple[float, float] | None:
+        """Take a tree, and if the fit goes on, return its weight and what the rows' new weights are divided by.
+
+        A fit stops early at a perfect tree, or when a tree's average loss reaches one half; the first is always kept.
+        """
+        mean_loss, is_perfect = total_loss / (total_weight or 1), worst <= 2 * self.outline.resolution
+        goes_on = 0 < mean_loss < 0.5 and not is_perfect
+        weight = self.params["learning_rate"] * np.log((1 - mean_loss) / mean_loss) if goes_on else 1.0
+        if goes_on or is_perfect or not self.trees:
+            self.trees.append(tree)
+            self.weights.append(weight)
+        if not goes_on or len(self.trees) == self.params["n_estimators"]:
+            return None
+        # The new weights are convex in the loss, which bounds their mean without a further pass.
+        return weight, total_weight / self.outline.n_rows * (mean_loss + (1 - mean_loss) * np.exp(-weight))
 
-def _reweighted(mean_weight: float, row_loss: Callable[[Block], np.ndarray], tree_weight: float, block: Block) -> Block:
-    return block._replace(state=block.state * np.exp(tree_weight * (row_loss(block) - 1)) / mean_weight)
+    def ensemble(self) -> Ensemble:
+        bounds = {"low": self.outline.low, "high": self.outline.high}
+        return Ensemble.of(self.outline.edges, self.trees, self.weights, "median", **bounds)

@@ -1,216 +1,97 @@
-"""Finishing the open leaves of forests' crowns.
-
-Rows are shuffled by the leaf that they reach, and one task grows a *bundle* of leaves into branches. A bundle holds no
-more rows than a task should, and a row that reaches several of its leaves is sent once. Trees are shuffled a bounded
-number at a time, so that a forest of any size takes no more shuffle space than a few copies of the rows.
-
-Held-out rows can travel along and be scored where their branches grow. A forest that is only fitted to be scored on a
-fold then never has to be stored.
-"""
+"""Finishing the open leaves of a forest's crowns: rows are grouped by the leaf they reach, and each grows a branch."""
 
 import math
-import threading
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import compress, groupby
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from fitledger import limits
-from fitledger.models.blocks import Block, Blocks, Part, byte_slices, lists, prepare_worker
-from fitledger.models.forests import Crown
+from fitledger.models.blocks import Block, Blocks, byte_slices, lists, settle_worker
+from fitledger.models.resampling import Resampling
+from fitledger.models.splitting import Growth
 from fitledger.models.trees import Grown, descend, grow_within_task
-from fitledger.session import local_frame, materialize
+from fitledger.session import materialize
 
 BRANCH_COLUMNS = "tree int, crown_leaf bigint, depth int, nodes binary, gains array<double>"
-RESULT_COLUMNS = f"forest int, {BRANCH_COLUMNS}, job_no int, ids array<bigint>, corrections array<double>"
-# That a row reaches a bundle's branch, how often it counts there (0 if held out), and whether it is the next row.
-DRAW = np.dtype([("branch", "<u2"), ("weight", "u1"), ("is_next", "?")])
-MOST_BRANCHES_PER_BUNDLE = 4096
-TREES_PER_STAND = 32
-BUNDLES_PER_TASK = 8
 # Branches of few rows grow side by side, up to about this many in all, so that numpy gets arrays worth its overhead.
 ROWS_GROWN_TOGETHER = 40_000
-# Branches grow in long tasks, for which every short pass of a boosted model would have to wait. So they grow for one
-# caller at a time and, unless there are many, leave some cores free.
-SHARE_OF_CORES = 0.75
-_growing = threading.Lock()
+# Growing costs far more than its bytes suggest, so it gets more tasks than other shuffles, unless they would be tiny.
+TASKS_PER_PARTITION = 12
+LEAST_ROWS_PER_TASK = 80_000
 
 
-class Order(NamedTuple):
-    """A crown to be finished from ``part`` of the rows. ``scored`` are the numbered jobs whose models it contains."""
+class Crowns(NamedTuple):
+    """The tops of some trees, the place of their first node in the whole forest, and the rules by which they grow."""
 
-    crown: Crown
-    part: Part
-    keep: bool
-    scored: dict[int, dict[str, Any]]
+    trees: tuple[int, ...]
+    top: Grown
+    first_node: int
+    growth: Growth
+    resampling: Resampling
 
     @property
     def row_type(self) -> np.dtype:
-        growth = self.crown.growth
-        codes = "codes", "<u2" if growth.random_cuts else "u1", (growth.n_features,)
-        return np.dtype([codes, ("y", "<f8"), *[("id", "<i8")] * bool(self.scored)])
-
-
-class Branches:
-    """The finished branches of several orders."""
-
-    def __init__(self, blocks: Blocks, orders: Sequence[Order]):
-        spark = blocks.spark
-        per_task = sum(order.crown.left_open["weight"].sum() for order in orders) / _fewest_tasks(spark)
-        bundle_rows = min(max(per_task / BUNDLES_PER_TASK, ROWS_GROWN_TOGETHER), limits.rows_per_task(spark))
-        stands = list(_stands(orders, bundle_rows))
-        wave_rows = TREES_PER_STAND * max(blocks.size, limits.rows_per_task(spark))
-        waves = _fill(np.array([stand.branches["weight"].sum() for stand in stands]), wave_rows)
-        grown = [_grow(blocks, list(compress(stands, waves == wave))) for wave in np.unique(waves)]
-        self._rows = reduce(DataFrame.union, grown) if grown else local_frame(spark, [], RESULT_COLUMNS)
-
-    def of(self, order_no: int) -> DataFrame:
-        """The table of a forest that was to be kept."""
-        return self._rows.where(F.col("forest") == order_no).select(*StructType.fromDDL(BRANCH_COLUMNS).names)
-
-    def corrections(self) -> DataFrame:
-        """Rows of ``job_no``, ``id`` and ``predicted`` that add up to what branches change in a crown's output."""
-        return self._rows.select("job_no", F.inline(F.arrays_zip("ids", "corrections")).alias("id", "predicted"))
-
-
-class _Stand(NamedTuple):
-    """The open leaves of some trees of one forest, by tree and index, with the rising number of each one's bundle."""
-
-    order_no: int
-    order: Order
-    branches: np.ndarray
-    bundles: np.ndarray
-
-
-def _fewest_tasks(spark: SparkSession) -> int:
-    return math.ceil(SHARE_OF_CORES * limits.cores(spark))
-
-
-def _fill(weights: np.ndarray, limit: float) -> np.ndarray:
-    """Number consecutive groups that weigh at most ``limit``, unless a single item does."""
-    groups, group, room = [], -1, -1.0
-    for weight in weights.tolist():
-        group, room = (group, room - weight) if weight <= room else (group + 1, limit - weight)
-        groups.append(group)
-    return np.array(groups, np.int64)
-
-
-def _stands(orders: Sequence[Order], bundle_rows: float) -> Iterator[_Stand]:
-    n_bundles = 0
-    for order_no, order in enumerate(orders):
-        left_open = order.crown.left_open
-        left_open = left_open[np.lexsort((left_open["index"], left_open["tree"]))]
-        for branches in np.split(left_open, np.flatnonzero(np.diff(left_open["tree"] // TREES_PER_STAND)) + 1):
-            if len(branches):
-                weights = np.maximum(branches["weight"], bundle_rows / MOST_BRANCHES_PER_BUNDLE)
-                bundles = n_bundles + _fill(weights, bundle_rows)
-                n_bundles = bundles[-1] + 1
-                yield _Stand(order_no, order, branches, bundles)
-
-
-def _grow(blocks: Blocks, stands: list[_Stand]) -> DataFrame:
-    shared, schema = blocks.spark.sparkContext.broadcast(stands), StructType.fromDDL(RESULT_COLUMNS)
-    arrow_schema, n_bundles = to_arrow_schema(schema), int(stands[-1].bundles[-1] - stands[0].bundles[0] + 1)
-
-    def grow_bundle(parcels: pa.Table) -> pa.Table:
-        prepare_worker()
-        bundle = parcels["bundle"][0].as_py()
-        stand = shared.value[bisect_right(shared.value, bundle, key=lambda each: each.bundles[0]) - 1]
-        results = _finish(stand, stand.branches[stand.bundles == bundle], parcels)
-        return pa.concat_tables([arrow_schema.empty_table(), *results], promote_options="permissive").cast(arrow_schema)
-
-    parcels = blocks.to_frame(lambda block: _parcels(shared.value, block), "bundle int, rows binary, draws binary")
-    full_bundles = sum(stand.branches["weight"].sum() for stand in stands) / limits.rows_per_task(blocks.spark)
-    n_tasks = min(n_bundles, max(int(full_bundles / BUNDLES_PER_TASK), _fewest_tasks(blocks.spark)))
-    bundles = parcels.repartitionById(n_tasks, "bundle").groupBy("bundle")
-    with _growing:
-        return materialize(bundles.applyInArrow(grow_bundle, schema))
-
-
-def _parcels(stands: list[_Stand], block: Block) -> Iterator[pa.RecordBatch]:
-    """A block's rows and draws, packed per bundle. Rows in finished leaves of a crown are not shuffled at all."""
-    for _, of_one_forest in groupby(stands, lambda stand: stand.order_no):
-        own = list(of_one_forest)
-        codes, rows = own[0].order.crown.trees.codes(block.x), np.empty(len(block.ids), own[0].order.row_type)
-        for name, values in zip(rows.dtype.names, (codes, block.y, block.ids)):
-            rows[name] = values
-        for stand in own:
-            yield _pack(stand, rows, *map(np.concatenate, zip(*_routes(stand, block, codes))))
-
-
-def _routes(stand: _Stand, block: Block, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tree the rows that reach an open leaf, that leaf's place in the stand, and how often they count."""
-    crown, (in_training, held_out) = stand.order.crown, stand.order.part.masks(block)
-    leaves, is_scored = stand.branches["index"], held_out & bool(stand.order.scored)
-    for tree in np.unique(stand.branches["tree"]).tolist():
-        own, at = np.flatnonzero(stand.branches["tree"] == tree), descend(crown.trees.nodes, codes, tree)
-        branch = own.take(np.searchsorted(leaves[own], at), mode="clip")
-        weight = crown.resampling.draws(block.ids, tree) * in_training
-        row = np.flatnonzero((leaves[branch] == at) & ((weight > 0) | is_scored))
-        yield row, branch[row], weight[row]
-
-
-def _pack(stand: _Stand, rows: np.ndarray, row: np.ndarray, branch: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(stand.bundles[branch] * len(rows) + row, kind="stable")
-    row, branch, draws = row[order], branch[order], np.empty(len(order), DRAW)
-    bundle = stand.bundles[branch]
-    opens_parcel = np.diff(bundle, prepend=-1) != 0
-    draws["branch"] = branch - np.searchsorted(stand.bundles, stand.bundles)[branch]
-    draws["weight"], draws["is_next"] = weight[order], opens_parcel | (np.diff(row, prepend=-1) != 0)
-    borders, sent = np.append(np.flatnonzero(opens_parcel), len(draws)), np.flatnonzero(draws["is_next"])
-    return pa.record_batch(
-        {
-            "bundle": bundle[opens_parcel].astype(np.int32),
-            "rows": byte_slices(rows.take(row[sent]), np.searchsorted(sent, borders)),
-            "draws": byte_slices(draws, borders),
-        }
-    )
-
-
-def _finish(stand: _Stand, branches: np.ndarray, parcels: pa.Table) -> Iterator[pa.Table]:
-    order, crown = stand.order, stand.order.crown
-    rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), order.row_type)
-    draws = np.frombuffer(b"".join(parcels["draws"].to_pylist()), DRAW)
-    codes, row_of = rows["codes"].copy(), draws["is_next"].cumsum() - 1
-    groups = _fill(branches["weight"], ROWS_GROWN_TOGETHER)
-    group_of, is_drawn = groups[draws["branch"]], draws["weight"] > 0
-    corrections = {job_no: np.zeros(len(rows)) for job_no in order.scored}
-
-    for group, first in enumerate(np.flatnonzero(np.diff(groups, prepend=-1))):
-        roots, in_group = branches[groups == group], group_of == group
-        drawn, asked = np.flatnonzero(in_group & is_drawn), np.flatnonzero(in_group & ~is_drawn)
-        amounts = crown.resampling.amounts(draws["weight"][drawn], rows["y"][row_of[drawn]])
-        grown = grow_within_task(roots, crown.growth, draws["branch"][drawn] - first, codes[row_of[drawn]], amounts)
-        if order.keep:
-            yield _branch_rows(stand.order_no, roots, grown)
-        root, values = draws["branch"][asked] - first, grown.nodes["value"]
-        for job_no, params in order.scored.items():
-            model = crown.trees.reduced_to(params)
-            steps = np.where(roots["tree"] < len(model.roots), model.max_depth - roots["depth"], 0)[root]
-            leaf = descend(grown.nodes, codes[row_of[asked]], root, steps)
-            corrections[job_no] += np.bincount(row_of[asked], values[leaf] - values[root], len(rows)) / len(model.roots)
-
-    held_out = np.flatnonzero(~is_drawn[draws["is_next"]])
-    for job_no, changes in corrections.items():
-        yield pa.table({"job_no": [job_no], "ids": [rows["id"][held_out]], "corrections": [changes[held_out]]})
-
-
-def _branch_rows(order_no: int, roots: np.ndarray, grown: Grown) -> pa.Table:
+        codes = "codes", "<u2" if self.growth.random_cuts else "u1", (self.growth.n_features,)
+        return np.dtype([codes, ("draws", "u1"), ("y", "<f8")])
+
+
+def grow_branches(blocks: Blocks, coded: Callable[[Block], Block], crowns: Crowns) -> DataFrame:
+    """One row per open leaf. ``coded`` gives the training rows of a whole block, with their features as codes."""
+    shared, left_open = blocks.spark.sparkContext.broadcast(crowns), crowns.top.left_open
+    most_tasks = min(TASKS_PER_PARTITION * limits.task_count(blocks.spark), len(left_open))
+    n_tasks = max(min(math.ceil(left_open["weight"].sum() / LEAST_ROWS_PER_TASK), most_tasks), 1)
+    parcels = blocks.to_frame(lambda block: _parcels(shared.value, coded(block)), "branch bigint, rows binary")
+    by_branch = parcels.repartition(n_tasks, "branch").sortWithinPartitions("branch")
+    grown = materialize(by_branch.mapInArrow(lambda batches: _grow(shared.value, batches), BRANCH_COLUMNS))
+    shared.destroy()
+    return grown
+
+
+def _parcels(crowns: Crowns, block: Block) -> Iterator[pa.RecordBatch]:
+    """A block's rows, packed per branch. Rows that a tree has not drawn, or has in a finished leaf, stay behind."""
+    top, rows = crowns.top, np.empty(len(block.ids), crowns.row_type)
+    rows["codes"], rows["y"] = block.x, block.y
+    branch_of = np.full(len(top.nodes), -1, np.min_scalar_type(-len(top.nodes)))
+    branch_of[top.left_open["index"]] = np.arange(len(top.left_open))
+    for root, tree in enumerate(crowns.trees):
+        rows["draws"] = crowns.resampling.draws(block.ids, tree)
+        branch = branch_of.take(descend(top.nodes, block.x, root))
+        sent = np.flatnonzero((branch >= 0) & (rows["draws"] > 0))
+        sent = sent.take(np.argsort(branch.take(sent), kind="stable"))
+        starts = np.flatnonzero(np.diff(branch.take(sent), prepend=-1))
+        packed = byte_slices(rows.take(sent), np.append(starts, len(sent)))
+        yield pa.record_batch({"branch": branch[sent[starts]].astype(np.int64), "rows": packed})
+
+
+def _grow(crowns: Crowns, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    settle_worker()
+    parcels = (parcel for batch in batches for parcel in zip(batch["branch"].to_pylist(), batch["rows"]))
+    waiting, n_rows = {}, 0
+    for branch, own in groupby(parcels, itemgetter(0)):
+        waiting[branch] = b"".join(rows.as_buffer() for _, rows in own)
+        if (n_rows := n_rows + len(waiting[branch]) // crowns.row_type.itemsize) >= ROWS_GROWN_TOGETHER:
+            yield _grow_together(crowns, waiting)
+            waiting, n_rows = {}, 0
+    if waiting:
+        yield _grow_together(crowns, waiting)
+
+
+def _grow_together(crowns: Crowns, branches: dict[int, bytes]) -> pa.RecordBatch:
+    roots, rows = crowns.top.left_open.take(list(branches)), np.frombuffer(b"".join(branches.values()), crowns.row_type)
+    at = np.arange(len(roots)).repeat([len(packed) // rows.itemsize for packed in branches.values()])
+    amounts = crowns.resampling.amounts(rows["draws"], rows["y"])
+    grown = grow_within_task(roots, crowns.growth, at, rows["codes"].copy(), amounts)
     nodes, borders = grown.by_root()
-    return pa.table(
+    return pa.record_batch(
         {
-            "forest": np.full(len(roots), order_no),
-            "tree": roots["tree"],
-            "crown_leaf": roots["index"],
-            "depth": roots["depth"],
+            "tree": roots["tree"].astype(np.int32),
+            "crown_leaf": crowns.first_node + roots["index"],
+            "depth": roots["depth"].astype(np.int32),
             "nodes": byte_slices(nodes, borders),
             "gains": lists(grown.gains),
         }

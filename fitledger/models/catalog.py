@@ -127,6 +127,7 @@ CATALOG = {
             **_DEPTH,
             **_NODE_SIZES,
             "criterion": _choice("squared_error", "friedman_mse", "absolute_error", "poisson"),
+            "target_bins": Param(32, "int", listed=False),
             "splitter": _choice("best", "random"),
             **_SEED,
         },

@@ -1,15 +1,16 @@
 """From a feature table to the training and test sets that models are fitted and scored on."""
 
 import threading
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitledger.functions.numbers import all_finite, for_each
-from fitledger.models.blocks import Blocks, Learner, Part
+from fitledger.models.blocks import Block, Blocks, Part
 from fitledger.models.moments import Moments, moments_by
 from fitledger.operators.profile import DataQualityError, content_hash
 from fitledger.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, in_exact_test, in_hashed_test, side_name
@@ -90,13 +91,18 @@ class Dataset:
 
         return self.once("blocks", compute)
 
-    def summaries(self, learner: Callable[[], Learner], parts: Iterable[Part]) -> dict[Part, Any]:
-        """What a learner finds, or the error it raises, on each part. Parts that it has not seen share their passes."""
-        with self._locks.setdefault(learner, threading.Lock()):
-            known = self._forms.setdefault(learner, {})
-            if unseen := list(set(parts) - known.keys()):
-                known.update(zip(unseen, self.blocks.learn([(part, learner()) for part in unseen])))
-            return known
+    def summary(self, learn: Callable[[RDD[Block]], Any], part: Part) -> Any:
+        """What ``learn`` finds in the blocks of a part, which must have rows."""
+
+        def compute() -> Any:
+            training = self.blocks.training(part)
+            try:
+                return learn(training)
+            except ValueError:
+                require_rows(training.count())
+                raise
+
+        return self.once((learn, part), compute)
 
     def release(self) -> None:
         """Give back the executor memory that the cached forms take."""

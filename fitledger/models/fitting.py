@@ -1,41 +1,43 @@
 """Fitting and evaluating any model of the catalog. Training rows never leave the executors, however few they are."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched
 from operator import add
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitledger import limits
-from fitledger.models import boosting, forests, kernels, linear
+from fitledger.models import boosting, fitted, kernels, linear
 from fitledger.models.base import RegressionModel, Signature
-from fitledger.models.blocks import Block, Learner, Part, Pass
-from fitledger.models.branches import Branches, Order
+from fitledger.models.blocks import Block, Part, total
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Dataset, require_rows
+from fitledger.models.forests import fit_forest
 from fitledger.models.moments import Moments
 from fitledger.models.neighbors import NeighborModel
-from fitledger.models.trees import UNLIMITED_DEPTH, Outline, TreeModel
+from fitledger.models.trees import UNLIMITED_DEPTH, Outline
 from fitledger.operators.metrics import METRICS, regression_metrics
 
 ITERATIVE = {"huber": linear.fit_huber, "sgd": linear.fit_sgd, "svr": kernels.fit_svr}
-BOOSTED = ("gradient_boosting", "adaboost")
+BOOSTED = {"gradient_boosting": boosting.fit_gradient_boosting, "adaboost": boosting.fit_adaboost}
 AVERAGED = ("decision_tree", "random_forest", "extra_trees", "bagging")
 MODEL_CLASSES: dict[str, type[RegressionModel]] = {
-    **dict.fromkeys((*linear.CLOSED_FORM, "sgd"), linear.LinearModel),
-    **dict.fromkeys(BOOSTED, TreeModel),
-    **dict.fromkeys(AVERAGED, forests.ForestModel),
-    "huber": linear.HuberModel,
-    "svr": kernels.KernelModel,
+    **dict.fromkeys((*linear.CLOSED_FORM, "sgd"), fitted.LinearModel),
+    **dict.fromkeys(BOOSTED, fitted.TreeModel),
+    **dict.fromkeys(AVERAGED, fitted.ForestModel),
+    "huber": fitted.HuberModel,
+    "svr": fitted.KernelModel,
     "knn": NeighborModel,
 }
-# The most fits that share their passes. Each may keep a changed copy of its rows, and adds to the result of a pass.
-TEAM_SIZE = 48
+# The most boosted models that are fitted together. Each keeps a number per row, and adds to the result of a pass.
+BOOSTED_AT_ONCE = 48
 
 
 class Job(NamedTuple):
@@ -44,12 +46,6 @@ class Job(NamedTuple):
     spec: ModelSpec
     part: Part = Part()
 
-    @property
-    def kind(self) -> str:
-        """Jobs of one kind take similar passes."""
-        model_type = self.spec.model_type
-        return "boosted" if model_type in BOOSTED else "averaged" if model_type in AVERAGED else "solved"
-
 
 def fit(spec: ModelSpec, train: Dataset, among: Sequence[ModelSpec] = ()) -> RegressionModel:
     """Fit a model. The same rows, spec and seed give the same model, however the rows are ordered or partitioned.
@@ -61,23 +57,84 @@ def fit(spec: ModelSpec, train: Dataset, among: Sequence[ModelSpec] = ()) -> Reg
         require_rows(train.size)
         return NeighborModel(spec, Signature.of(train), table=train.rows)
     if spec.model_type in linear.CLOSED_FORM:
-        return linear.LinearModel(spec, Signature.of(train), linear.solve(train.moments, spec))
+        return fitted.LinearModel(spec, Signature.of(train), linear.solve(train.moments, spec))
     if spec not in among:
-        return Team(train, [Job(spec)]).model(Job(spec))
-    in_passes = [Job(other) for other in among if other.model_type in (*ITERATIVE, *BOOSTED, *AVERAGED)]
-    (jobs,) = (tuple(jobs) for jobs in form_teams(in_passes) if Job(spec) in jobs)
-    return train.once(jobs, lambda: Team(train, jobs)).model(Job(spec))
+        return fit_together(train, [Job(spec)])[Job(spec)]
+    (group,) = (group for group in related_jobs(train.spark, map(Job, among)) if Job(spec) in group)
+    return train.once(group, lambda: fit_together(train, group))[Job(spec)]
+
 
+def related_jobs(spark: SparkSession, jobs: Iterable[Job]) -> list[tuple[Job, ...]]:
+    """Group the jobs that one fit can serve, those with the most trees first.
 
-def form_teams(jobs: Iterable[Job]) -> list[list[Job]]:
-    """Divide jobs into teams of similar fits, the longest first."""
-    served, kinds = defaultdict(list), defaultdict(list)
+    These are a forest and the smaller ones within it, least-squares models of the same rows, and boosted models whose
+    trees follow the same rules, as many as are sure to stay within the broadcast limit together.
+    """
+    served, related, groups = defaultdict(list), defaultdict(list), []
     for job, largest in _largest_alike(jobs).items():
         served[largest].append(job)
-    for largest in served:
-        kinds[largest.kind].append(largest)
-    batches = (batch for kind in kinds.values() for batch in batched(kind, TEAM_SIZE))
-    return [[job for largest in batch for job in served[largest]] for batch in batches]
+    for job in served:
+        if job.spec.model_type in BOOSTED:
+            related[job.spec.model_type, *map(job.spec.params.get, boosting.SHARED_PARAMS)].append(job)
+        else:
+            related[job.part if job.spec.model_type in linear.CLOSED_FORM else job].append(job)
+    for alike in related.values():
+        at_once = len(alike)
+        if alike[0].spec.model_type in BOOSTED:
+            fitting = limits.broadcast_bytes(spark) // max(boosting.most_bytes(job.spec) for job in alike)
+            at_once = min(max(fitting, 1), BOOSTED_AT_ONCE)
+        groups += [tuple(job for largest in some for job in served[largest]) for some in batched(alike, at_once)]
+    return sorted(groups, key=lambda group: (group[0].spec.model_type in BOOSTED, _extent(group[0])), reverse=True)
+
+
+def fit_together(data: Dataset, group: Sequence[Job]) -> dict[Job, RegressionModel]:
+    """The models of one group of ``related_jobs``, of any kind but neighbours."""
+    largest, model_type, signature = _largest_alike(group), group[0].spec.model_type, Signature.of(data)
+    jobs, model_class = list(dict.fromkeys(largest.values())), MODEL_CLASSES[model_type]
+    if model_type in BOOSTED:
+        members = [boosting.Member(*job, data.summary(Outline.of, job.part)) for job in jobs]
+        learnt = zip(BOOSTED[model_type](data.blocks.whole, members, limits.broadcast_bytes(data.spark)))
+    elif model_type in AVERAGED:
+        learnt = (fit_forest(data.blocks, part, spec, data.summary(Outline.of, part)) for spec, part in jobs)
+    else:
+        return {job: model_class(job.spec, signature, _solve(data, job)) for job in group}
+    models = {job: model_class(job.spec, signature, *parts) for job, parts in zip(jobs, learnt)}
+    return {job: models.get(job) or models[largest[job]].reduced_to(job.spec) for job in group}
+
+
+def held_out_predictions(data: Dataset, models: Mapping[Job, RegressionModel]) -> DataFrame:
+    """For the models of one group ``job_no``, ``actual`` and ``predicted`` of the rows that each was not fitted on."""
+    if not all(model.is_broadcast for model in models.values()):
+        scored = (
+            predictions(model, Dataset(data.rows.where(_is_held_out(data, job.part)), data.columns))
+            for job, model in models.items()
+        )
+        return reduce(DataFrame.union, (rows.withColumn("job_no", F.lit(no)) for no, rows in enumerate(scored)))
+    predictors = [(job.part, model.remote_predictor()) for job, model in models.items()]
+
+    def predict(block: Block) -> Iterator[pa.RecordBatch]:
+        for job_no, (part, predictor) in enumerate(predictors):
+            if len((rows := block.take(part.masks(block)[1])).ids):
+                columns = [np.full(len(rows.ids), job_no, np.int32), rows.y, predictor().predict(rows.x)]
+                yield pa.record_batch(columns, ["job_no", "actual", "predicted"])
+
+    return data.blocks.to_frame(predict, "job_no int, actual double, predicted double")
+
+
+def _is_held_out(data: Dataset, part: Part) -> Column:
+    in_training = data.splits[part.split_no]
+    return ~in_training if part.fold is None else in_training & F.col(data.columns.key).between(*part.fold)
+
+
+def _solve(data: Dataset, job: Job) -> Any:
+    moments = data.summary(_moments_of, job.part)
+    if job.spec.model_type in ITERATIVE:
+        return ITERATIVE[job.spec.model_type](data.blocks.training(job.part), job.spec, moments)
+    return linear.solve(moments, job.spec)
+
+
+def _moments_of(blocks: RDD[Block]) -> Moments:
+    return total(blocks, lambda block: Moments.of(block.x, block.y), add)
 
 
 def _largest_alike(jobs: Iterable[Job]) -> dict[Job, Job]:
@@ -101,95 +158,6 @@ def _extent(job: Job) -> tuple[int, int]:
     return params.get("n_estimators", 1), params.get("max_depth") or UNLIMITED_DEPTH
 
 
-class Team:
-    """Fits models of any kind but neighbours in shared passes. One that raises a ``ValueError`` stops no other."""
-
-    def __init__(self, data: Dataset, jobs: Sequence[Job], to_be_scored: bool = False):
-        self.data, self.jobs, self._largest = data, jobs, _largest_alike(jobs)
-        self._results = self._learn(list(dict.fromkeys(self._largest.values())))
-        self._forests = [job for job, result in self._results.items() if isinstance(result, forests.Crown)]
-        orders = {job: Order(self._results[job], job.part, job.part.fold is None, {}) for job in self._forests}
-        for job_no, job in enumerate(jobs):
-            if to_be_scored and self._largest[job] in orders:
-                orders[self._largest[job]].scored[job_no] = job.spec.params
-        self._branches = Branches(data.blocks, list(orders.values())) if orders else None
-
-    def failure(self, job: Job) -> ValueError | None:
-        result = self._results[self._largest[job]]
-        return result if isinstance(result, ValueError) else None
-
-    def model(self, job: Job) -> RegressionModel:
-        """The model of a job that holds out no fold. Raises its failure, if it has one."""
-        if failure := self.failure(job):
-            raise failure
-        predictor, table = self._predictor(job), None
-        if job.spec.model_type in AVERAGED:
-            table = self._branches.of(self._forests.index(self._largest[job]))
-            table = table.where(F.col("tree") < len(predictor.roots))
-        return MODEL_CLASSES[job.spec.model_type](job.spec, Signature.of(self.data), predictor, table)
-
-    def held_out_predictions(self) -> DataFrame:
-        """``job_no``, ``actual`` and ``predicted`` for every job's held-out rows. Needs ``to_be_scored``."""
-        fitted = {no: (job.part, self._predictor(job)) for no, job in enumerate(self.jobs) if not self.failure(job)}
-        shared = self.data.spark.sparkContext.broadcast(fitted)
-
-        def predict(block: Block) -> Iterator[pa.RecordBatch]:
-            for job_no, (part, predictor) in shared.value.items():
-                if len((rows := block.take(part.masks(block)[1])).ids):
-                    columns = [np.full(len(rows.ids), job_no, np.int32), rows.ids, rows.y, predictor.predict(rows.x)]
-                    yield pa.record_batch(columns, ["job_no", "id", "actual", "predicted"])
-
-        scored = self.data.blocks.to_frame(predict, "job_no int, id bigint, actual double, predicted double")
-        if not self._branches:
-            return scored
-        in_parts = scored.unionByName(self._branches.corrections(), allowMissingColumns=True).groupBy("job_no", "id")
-        return in_parts.agg(F.max("actual").alias("actual"), F.sum("predicted").alias("predicted"))
-
-    def _learn(self, jobs: list[Job]) -> dict[Job, Any]:
-        blocks, summaries = self.data.blocks, self._summaries(jobs)
-        room, branch_rows = limits.broadcast_bytes(blocks.spark), limits.rows_per_task(blocks.spark)
-
-        def learner(spec: ModelSpec, summary: Outline | Moments) -> Learner:
-            if spec.model_type in AVERAGED:
-                return (yield from forests.grow_crown(spec, summary, room, branch_rows))
-            if spec.model_type == "adaboost":
-                return (yield from boosting.fit_adaboost(spec, summary, room))
-            if spec.model_type in ITERATIVE:
-                return (yield from ITERATIVE[spec.model_type](spec, summary))
-            return linear.solve(summary, spec)
-
-        results = {job: summary for job, summary in summaries.items() if isinstance(summary, ValueError)}
-        stacked = [job for job in jobs if job not in results and job.spec.model_type == "gradient_boosting"]
-        alone = [job for job in jobs if job not in results and job not in stacked]
-        stacks = boosting.Stack.form((boosting.Member(*job, summaries[job]) for job in stacked), blocks.block_rows)
-        learnt = blocks.learn(
-            [(job.part, learner(job.spec, summaries[job])) for job in alone]
-            + [(stack, boosting.fit_gradient_boosting(stack, room)) for stack in stacks]
-        )
-        for stack, found in zip(stacks, learnt[len(alone) :]):
-            for fit_no, (spec, part, _) in enumerate(stack.members):
-                results[Job(spec, part)] = found if isinstance(found, ValueError) else found[fit_no]
-        return results | dict(zip(alone, learnt))
-
-    def _summaries(self, jobs: list[Job]) -> dict[Job, Outline | Moments | ValueError]:
-        """What each learner has to know of its rows before it starts."""
-        with_trees = {job for job in jobs if job.spec.family == "tree_ensemble"}
-        outlines = self.data.summaries(Outline.learn, (job.part for job in with_trees))
-        moments = self.data.summaries(_learn_moments, (job.part for job in set(jobs) - with_trees))
-        return {job: (outlines if job in with_trees else moments)[job.part] for job in jobs}
-
-    def _predictor(self, job: Job) -> Any:
-        result = self._results[self._largest[job]]
-        result = result.trees if isinstance(result, forests.Crown) else result
-        return result.reduced_to(job.spec.params) if job.spec.family == "tree_ensemble" else result
-
-
-def _learn_moments() -> Learner[Moments]:
-    moments = yield Pass(lambda block: Moments.of(block.x, block.y), add)
-    require_rows(moments is not None)
-    return moments
-
-
 def predictions(model: RegressionModel, test: Dataset) -> DataFrame:
     """The key, ``actual`` and ``predicted`` value of every test row."""
     key, _, target = test.columns

@@ -1,88 +1,66 @@
 """Decision trees, random forests, extra trees and bagging: trees that grow independently and are averaged.
 
-Growth follows PLANET (Panda et al., 2009). The *crown*, the roots and all nodes with more rows than one task should
-hold, is split from histograms that Spark adds up, all trees in the same passes. Its open leaves are then finished into
-*branches*, as that module describes. Branches stay in a DataFrame, since fully grown trees are as large as their
-training data. Unlike Spark ML's forests the result does not depend on partitioning, and random cuts, a minimum node
-size and other criteria than variance are available.
+Growth follows PLANET (Panda et al., 2009). The *crown* of a tree, its root and all nodes with more rows than one task
+should hold, is split from histograms that Spark adds up. A shuffle then finishes its open leaves into *branches*.
+Branches stay in a DataFrame, since fully grown trees are as large as their training data. Unlike Spark ML's forests the
+result does not depend on partitioning, and random cuts, a minimum node size and other criteria are available.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
-from typing import NamedTuple
+from functools import reduce
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
+from pyspark.sql import DataFrame
 
 from fitledger import limits
-from fitledger.functions.numbers import all_finite
-from fitledger.models.blocks import Block, Change, Learner, byte_slices, matrix, uniform
+from fitledger.models.blocks import Block, Blocks, Part, total
+from fitledger.models.branches import Crowns, grow_branches
 from fitledger.models.catalog import ModelSpec
-from fitledger.models.splitting import Growth
-from fitledger.models.summaries import ExactSums
+from fitledger.models.resampling import MOST_DRAWS, Resampling
+from fitledger.models.splitting import Growth, bin_edges
+from fitledger.models.summaries import Buckets, ExactSums
 from fitledger.models.trees import (
-    NODE,
+    BUCKETS_PER_COLUMN,
     UNLIMITED_DEPTH,
     Ensemble,
     Outline,
-    TreeModel,
-    descend,
     grow_across_blocks,
-    join_records,
     open_roots,
 )
-from fitledger.operators.joins import copy_to_shards, deal_to_shards, hot_keys
-from fitledger.session import materialize, ship_library
 
 BAGGING_DEPTH = 30
-# A row is drawn more often than this with a probability below 1e-13.
-MOST_DRAWS = 16
+# Bounds the crowns that travel with a pass, and a shuffle to so many copies of the rows or of one task's worth.
+TREES_AT_ONCE = 32
 
 
-@dataclass(frozen=True)
-class Resampling:
-    """How often each row counts in each tree."""
-
-    seed: int
-    bootstrap: bool
-    row_share: float
-    sums: ExactSums
-
-    def draws(self, ids: np.ndarray, tree: int) -> np.ndarray:
-        """Poisson counts make a bootstrap that needs no coordination."""
-        luck = uniform(ids, self.seed, tree)
-        if not self.bootstrap:
-            return luck < self.row_share
-        chances = [math.exp(-self.row_share) * self.row_share**k / math.factorial(k) for k in range(MOST_DRAWS)]
-        return np.searchsorted(np.cumsum(chances), luck)
-
-    def amounts(self, draws: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.vstack([draws, draws * self.sums.split(y)])
-
-    def weigh(self, block: Block, tree: int) -> np.ndarray:
-        return self.amounts(self.draws(block.ids, tree), block.y)
-
-
-class Crown(NamedTuple):
-    """The tops of a forest's trees, their leaves that are still open, and the rules by which those grow on."""
-
-    trees: Ensemble
-    left_open: np.ndarray
-    growth: Growth
-    resampling: Resampling
+def fit_forest(blocks: Blocks, part: Part, spec: ModelSpec, outline: Outline) -> tuple[Ensemble, DataFrame]:
+    """The crowns of all trees, which must fit within the broadcast limit, and the table of their branches."""
+    params, training = spec.params, blocks.training(part)
+    room, branch_rows = limits.broadcast_bytes(blocks.spark), limits.rows_per_task(blocks.spark)
+    sums = ExactSums.of(2 * outline.n_rows + 4 * MOST_DRAWS, outline.magnitude, outline.resolution)
+    growth = _growth(training, spec, outline, sums)
+    resampling = Resampling(growth.seed, params.get("bootstrap", False), params.get("max_samples", 1.0), sums)
+    coded, edges = (outline.in_cells, outline.ranges) if growth.random_cuts else (outline.binned, outline.edges)
+
+    n_trees, tops, branches = params.get("n_estimators", 1), [], []
+    for trees in batched(range(n_trees), TREES_AT_ONCE * max(branch_rows // outline.n_rows, 1)):
+        roots = open_roots(trees, growth.seed)
+        top = grow_across_blocks(training.map(coded), roots, growth, resampling.weigh, room, branch_rows)
+        crowns = Crowns(trees, top, sum(len(earlier.nodes) for earlier in tops), growth, resampling)
+        branches.append(grow_branches(blocks, lambda block: coded(part.training(block)), crowns))
+        tops.append(top._replace(left_open=None))
+        room -= top.nodes.nbytes
+    bounds = {"low": outline.low, "high": outline.high, "random_cuts": growth.random_cuts}
+    return Ensemble.of(edges, tops, [1.0] * n_trees, "mean", **bounds), reduce(DataFrame.union, branches)
 
 
-def grow_crown(spec: ModelSpec, outline: Outline, room: int, branch_rows: int) -> Learner[Crown]:
-    """Split the roots, and every node of more than ``branch_rows``, within ``room`` bytes."""
-    params, n_features = spec.params, len(outline.edges)
-    if params.get("criterion") == "poisson" and outline.low < 0:
+def _growth(training: RDD[Block], spec: ModelSpec, outline: Outline, sums: ExactSums) -> Growth:
+    params, n_features, criterion = spec.params, len(outline.edges), spec.params.get("criterion", "squared_error")
+    if criterion == "poisson" and outline.low < 0:
         raise ValueError("The Poisson criterion needs targets that are not negative.")
-    sums = ExactSums.of(2 * outline.n_rows + 4 * MOST_DRAWS, outline.magnitude, outline.resolution)
-    growth = Growth(
+    return Growth(
         n_features,
         n_tried=_feature_count(params.get("max_features"), n_features),
         max_depth=BAGGING_DEPTH if spec.model_type == "bagging" else params["max_depth"] or UNLIMITED_DEPTH,
@@ -93,17 +71,18 @@ def grow_crown(spec: ModelSpec, outline: Outline, room: int, branch_rows: int) -
         random_cuts=spec.model_type == "extra_trees" or params.get("splitter") == "random",
         features_per_tree=spec.model_type == "bagging",
         repeat_features=params.get("bootstrap_features", False),
-        criterion=params.get("criterion", "squared_error"),
-        target_edges=outline.target_edges,
+        criterion=criterion,
+        target_edges=_target_edges(training, params["target_bins"]) if criterion == "absolute_error" else None,
     )
-    resampling = Resampling(growth.seed, params.get("bootstrap", False), params.get("max_samples", 1.0), sums)
-    roots = np.arange(params.get("n_estimators", 1))
 
-    yield Change(outline.in_cells if growth.random_cuts else outline.binned)
-    top = yield from grow_across_blocks(open_roots(roots, growth.seed), growth, resampling.weigh, room, branch_rows)
-    edges = outline.ranges if growth.random_cuts else outline.edges
-    bounds = {"low": outline.low, "high": outline.high, "random_cuts": growth.random_cuts}
-    return Crown(Ensemble.of(edges, [top], [1.0] * len(roots), "mean", **bounds), top.left_open, growth, resampling)
+
+def _target_edges(training: RDD[Block], n_bins: int) -> np.ndarray:
+    """With a bin for every distinct target, the medians that are taken from these bins are exact."""
+    if n_bins < 2:
+        raise ValueError(f"target_bins must be at least 2, not {n_bins}.")
+    limit = max(BUCKETS_PER_COLUMN, n_bins)
+    buckets = total(training, lambda block: Buckets.of(np.zeros_like(block.ids), block.y, 1, limit), Buckets.merge)
+    return bin_edges(buckets.low, buckets.high, buckets.size, min(n_bins, len(buckets.size) + 1))
 
 
 def _feature_count(wanted: str | float | None, n_features: int) -> int:
@@ -113,103 +92,3 @@ def _feature_count(wanted: str | float | None, n_features: int) -> int:
     if wanted <= 0 or (wanted > 1 and wanted != int(wanted)):
         raise ValueError(f"max_features must be a share above 0 or a whole number of features, not {wanted}.")
     return min(n_features, max(1, int(wanted * n_features if wanted <= 1 else wanted)))
-
-
-class ForestModel(TreeModel):
-    """The crown is the ``predictor`` and the branches are the ``table``.
-
-    A forest within the broadcast limit is scored without a shuffle. A larger one routes rows through the crown and
-    joins them to their branches, which needs the rows' key column.
-    """
-
-    def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
-        if self._is_small:
-            return super().with_tree_outputs(rows)
-        self.signature.check(rows)
-        return self._joined_to_branches(rows)
-
-    def _with_predictions(self, rows: DataFrame) -> DataFrame:
-        if self._is_small:
-            return super()._with_predictions(rows)
-        return self._joined_to_branches(rows).drop("tree_predictions", "leaf_ids")
-
-    @cached_property
-    def _is_small(self) -> bool:
-        if self._whole is not None:
-            return self._whole._is_small
-        room = limits.broadcast_bytes(self.table.sparkSession) - self.predictor.nodes.nbytes
-        if_full = len(self.predictor.roots) * NODE.itemsize * 2 ** ((self.spec.params.get("max_depth") or 64) + 1)
-        return if_full <= room or (self.table.agg(F.sum(F.length("nodes"))).first()[0] or 0) <= room
-
-    def _to_broadcast(self) -> Ensemble:
-        """Graft every branch onto the crown: its root replaces the crown's leaf and jumps on to the rest."""
-        branches = self.table.select("crown_leaf", "nodes").toArrow()
-        parts = [self.predictor.nodes, *(np.frombuffer(nodes.as_buffer(), NODE) for nodes in branches["nodes"])]
-        nodes, places = join_records(parts), branches["crown_leaf"].to_numpy()
-        starts = np.cumsum([len(part) for part in parts])[:-1]
-        nodes[places] = nodes[starts]
-        nodes["jump"][places] += (starts - places) * (nodes["jump"][starts] > 0)
-        return replace(self.predictor, nodes=nodes)
-
-    def _gains(self) -> np.ndarray:
-        gains = self.predictor.gains.copy()
-        per_feature = self.table.select("tree", F.posexplode("gains").alias("feature", "gain"))
-        for tree, feature, gain in per_feature.groupBy("tree", "feature").sum("gain").collect():
-            gains[tree, feature] += gain
-        return gains
-
-    def _joined_to_branches(self, rows: DataFrame) -> DataFrame:
-        ship_library(rows.sparkSession)
-        key, crown, leaf = self.columns.key, self.predictor, ["crown_leaf"]
-        usable = rows.where(all_finite(self.columns.features))
-        routed = materialize(
-            usable.select(F.col(key).cast("bigint").alias("id"), self.columns.vector().alias("x")).mapInArrow(
-                partial(_through_crown, crown), "id bigint, tree int, crown_leaf bigint, value double, codes binary"
-            )
-        )
-        hot, branches = hot_keys(routed, leaf, ["id"]), self.table.select(*leaf, "depth", "nodes")
-        outputs = (
-            deal_to_shards(routed, hot, leaf, ["id"], "shard")
-            .groupBy(*leaf, "shard")
-            .cogroup(copy_to_shards(branches, hot, leaf, "shard").groupBy(*leaf, "shard"))
-            .applyInArrow(_through_branch(crown.max_depth), "id bigint, tree int, leaf_id bigint, value double")
-        )
-
-        def in_range(value: Column | str) -> Column:
-            return F.least(F.greatest(value, F.lit(crown.low)), F.lit(crown.high))
-
-        trees = F.sort_array(F.collect_set(F.struct("tree", in_range("value").alias("value"), "leaf_id")))
-        per_row = outputs.groupBy(F.col("id").alias(key)).agg(trees.alias("trees"))
-        mean = F.aggregate("trees.value", F.lit(0.0), lambda total, value: total + value) / len(crown.roots)
-        scores = per_row.select(
-            key,
-            in_range(mean).alias("predicted"),
-            F.col("trees.value").alias("tree_predictions"),
-            F.col("trees.leaf_id").alias("leaf_ids"),
-        )
-        return rows.join(scores, key, "left").select(*rows.columns, *scores.columns[1:])
-
-
-def _through_crown(crown: Ensemble, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = crown.codes(matrix(batch["x"])).astype(np.uint16)
-        packed = byte_slices(codes, np.arange(len(codes) + 1))
-        for tree, root in enumerate(crown.roots):
-            at = descend(crown.nodes, codes, root, crown.max_depth)
-            trees, values = np.full(len(at), tree, np.int32), crown.nodes["value"][at]
-            yield pa.record_batch(
-                {"id": batch["id"], "tree": trees, "crown_leaf": at, "value": values, "codes": packed}
-            )
-
-
-def _through_branch(max_depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def finish(rows: pa.Table, branch: pa.Table) -> pa.Table:
-        leaf_id, value = rows["crown_leaf"].to_numpy() << 32, rows["value"]
-        if len(rows) and len(branch):
-            nodes = np.frombuffer(branch["nodes"][0].as_buffer(), NODE)
-            codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint16).reshape(len(rows), -1)
-            at = descend(nodes, codes, 0, max_depth - branch["depth"][0].as_py())
-            leaf_id, value = leaf_id + at, nodes["value"][at]
-        return pa.table({"id": rows["id"], "tree": rows["tree"], "leaf_id": leaf_id, "value": value})
-
-    return finish

@@ -9,10 +9,11 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
+from pyspark import RDD
 
-from fitledger.models.base import RegressionModel, report_unconverged
-from fitledger.models.blocks import Block, Learner, Pass, add_each, uniform
+from fitledger.models.blocks import Block, add_each, total, uniform
 from fitledger.models.catalog import ModelSpec
+from fitledger.models.convergence import report_unconverged
 from fitledger.models.linear import shortest_solution
 from fitledger.models.moments import Moments
 
@@ -54,11 +55,7 @@ class KernelMachine:
         return np.concatenate([self.similarity(part) @ self.coefficients for part in parts]) + self.intercept
 
 
-class KernelModel(RegressionModel):
-    predictor_type = KernelMachine
-
-
-def fit_svr(spec: ModelSpec, moments: Moments) -> Learner[KernelMachine]:
+def fit_svr(blocks: RDD[Block], spec: ModelSpec, moments: Moments) -> KernelMachine:
     """Minimise half the squared kernel norm plus ``C * sum(max(0, |residual| - epsilon))``, with a free intercept.
 
     The loss equals ``(|r - epsilon| + |r + epsilon|) / 2 - epsilon``. Each pass bounds both absolute values by
@@ -66,7 +63,7 @@ def fit_svr(spec: ModelSpec, moments: Moments) -> Learner[KernelMachine]:
     """
     params = spec.params
     pick = partial(_landmarks, params["n_landmarks"] / moments.n, params["random_state"])
-    landmarks = np.unique((yield Pass(pick, partial(np.append, axis=0))), axis=0)
+    landmarks = np.unique(total(blocks, pick, partial(np.append, axis=0)), axis=0)
     if not len(landmarks):
         raise ValueError("No row was drawn as a landmark. Raise n_landmarks.")
     gamma = _gamma(params["gamma"], moments)
@@ -82,7 +79,7 @@ def fit_svr(spec: ModelSpec, moments: Moments) -> Learner[KernelMachine]:
     objective = np.inf
     for _ in range(params["max_passes"]):
         sums = partial(_weighted_sums, machine, basis, terms, centre, params["epsilon"], NEGLIGIBLE * spread)
-        loss, gram, pull = yield Pass(partial(_in_slices, sums), add_each)
+        loss, gram, pull = total(blocks, partial(_in_slices, sums), add_each)
         previous, objective = objective, loss + terms @ ridge @ terms / 2
         solved = shortest_solution(gram + ridge, pull)
         if previous - objective <= TOLERANCE * objective:

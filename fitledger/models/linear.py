@@ -10,13 +10,11 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from fitledger.functions.numbers import for_each
-from fitledger.models.base import RegressionModel, report_unconverged
-from fitledger.models.blocks import Block, Learner, Pass, add_each, uniform
+from fitledger.models.blocks import Block, add_each, total, uniform
 from fitledger.models.catalog import ModelSpec
+from fitledger.models.convergence import report_unconverged
 from fitledger.models.moments import Moments
 
 CLOSED_FORM = ("linear_regression", "ridge", "lasso", "elastic_net")
@@ -55,19 +53,6 @@ class Linear:
         return {"r2_score": 1 - error / variance if variance else float(error == 0), "rmse": error**0.5}
 
 
-class LinearModel(RegressionModel):
-    predictor_type = Linear
-
-    def terms(self) -> dict[str, float]:
-        """The coefficient of each feature and of 'intercept'."""
-        return self.predictor.terms(self.columns.features)
-
-    def _with_predictions(self, rows: DataFrame) -> DataFrame:
-        terms = zip(self.columns.features, self.predictor.weights)
-        products = " + ".join(for_each(f"{{0}} * double('{weight}')", [name]) for name, weight in terms)
-        return rows.withColumn("predicted", self._if_usable(F.expr(products) + self.predictor.intercept))
-
-
 def penalties(spec: ModelSpec, n_rows: int) -> tuple[float, float]:
     """``l1`` and ``l2`` such that the model minimises ``SSE / (2n) + l1 * sum(|w|) + l2 / 2 * sum(w^2)``."""
     params = spec.params
@@ -131,11 +116,7 @@ class Robust(Linear):
     objective: float = np.inf
 
 
-class HuberModel(LinearModel):
-    predictor_type = Robust
-
-
-def fit_huber(spec: ModelSpec, moments: Moments) -> Learner[Robust]:
+def fit_huber(blocks: RDD[Block], spec: ModelSpec, moments: Moments) -> Robust:
     """Minimise ``sum(s + s * H(residual / s)) + alpha * sum(w^2)`` over weights, intercept and scale ``s``.
 
     The problem is convex (Owen, 2007). Each pass is a least-squares fit in which rows beyond ``epsilon`` scales count
@@ -149,7 +130,7 @@ def fit_huber(spec: ModelSpec, moments: Moments) -> Learner[Robust]:
     fit = Robust(start.weights, start.intercept, max(start.mean_squared_error(moments), least_scale**2) ** 0.5)
     best = fit
     for _ in range(params["max_iter"]):
-        gram, (inner, n_outer, outer) = yield Pass(partial(_huber_sums, fit, epsilon, origin), add_each)
+        gram, (inner, n_outer, outer) = total(blocks, partial(_huber_sums, fit, epsilon, origin), add_each)
         room = n - n_outer * epsilon**2
         objective = room * fit.scale + inner / fit.scale + 2 * epsilon * outer + alpha * fit.weights @ fit.weights
         progress = best.objective - objective
@@ -176,7 +157,7 @@ def _huber_sums(fit: Robust, epsilon: float, origin: np.ndarray, block: Block) -
     return gram, np.array([np.square(size[~is_outer]).sum(), is_outer.sum(), size[is_outer].sum()])
 
 
-def fit_sgd(spec: ModelSpec, moments: Moments) -> Learner[Linear]:
+def fit_sgd(blocks: RDD[Block], spec: ModelSpec, moments: Moments) -> Linear:
     """Stochastic gradient descent on standardised features, returned as weights for the unscaled ones.
 
     In each pass every block descends through its own rows from the same start, and the results are averaged (iterative
@@ -188,7 +169,7 @@ def fit_sgd(spec: ModelSpec, moments: Moments) -> Learner[Linear]:
     lowest, stalls, all_stalls = np.inf, 0, 0
     for pass_no in range(params["max_iter"]):
         descend = partial(_descend, terms, moments, params, l1, l2, _step_size(params, pass_no, all_stalls), pass_no)
-        loss, moved = yield Pass(descend, add_each)
+        loss, moved = total(blocks, descend, add_each)
         objective = loss / moments.n + penalty(terms[:-1], l1, l2)
         stalled = objective > lowest - params["tol"]
         stalls, all_stalls = (stalls + 1) * stalled, all_stalls + stalled

@@ -128,16 +128,18 @@ def with_neighbors(
     """Add ``neighbors``: each row's nearest training rows in order, as ``distance``, ``neighbor_id`` and ``target``.
 
     It is null for rows with a feature that is not finite, and without training rows. With ``fold``, a column of both
-    sides, neighbours come only from other folds, which cross-validates all folds in one join.
+    sides, neighbours come only from other folds, which cross-validates all folds in one join. ``rows`` need no key:
+    neighbours are sought once for each distinct feature vector.
     """
     if train.isEmpty():
         return rows.withColumn("neighbors", F.lit(None).cast(NEIGHBORS))
     ship_library(rows.sparkSession)
     own_fold = (F.col(fold) if fold else F.lit(None)).cast("int").alias("fold")
-    located = [F.col(columns.key).cast("bigint").alias("id"), columns.vector().alias("x"), own_fold]
-    candidates = train.select(*located, F.col(columns.target).cast("double").alias("y"))
-    found = _join_by_cells(rows.where(all_finite(columns.features)).select(*located), candidates, search)
-    return rows.join(found.toDF(columns.key, "neighbors"), columns.key, "left").select(*rows.columns, "neighbors")
+    point = columns.vector().alias("x"), own_fold
+    key, target = F.col(columns.key).cast("bigint").alias("id"), F.col(columns.target).cast("double").alias("y")
+    asking = rows.where(all_finite(columns.features)).select(*point).distinct()
+    found = _join_by_cells(asking, train.select(key, *point, target), search)
+    return rows.drop("neighbors").withColumn("_point", F.struct(*point)).join(found, "_point", "left").drop("_point")
 
 
 def _join_by_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
@@ -170,7 +172,8 @@ def _join_by_cells(asking: DataFrame, candidates: DataFrame, search: Search) ->
     both = first.unionByName(_search_cells(materialize(nearby), placed, search))
     # One list of at most k per cell that the row has visited.
     nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbors")))), 1, search.k)
-    return both.where(F.size("neighbors") > 0).groupBy("id").agg(nearest.alias("neighbors"))
+    points = both.where(F.size("neighbors") > 0).groupBy(F.struct("x", "fold").alias("_point"))
+    return points.agg(nearest.alias("neighbors"))
 
 
 def _plan_cells(candidates: DataFrame) -> Broadcast:
@@ -187,9 +190,9 @@ def _plan_cells(candidates: DataFrame) -> Broadcast:
 def _search_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     """Search each asking row's ``cell``. A cell with too many rows on either side is cut into shards on that side."""
     cell = ["cell"]
-    crowded, popular = hot_keys(candidates, cell, ["id"]), hot_keys(asking, cell, ["id"])
+    crowded, popular = hot_keys(candidates, cell, ["id"]), hot_keys(asking, cell, ["x"])
     candidates = copy_to_shards(deal_to_shards(candidates, crowded, cell, ["id"], "part"), popular, cell, "shard")
-    asking = copy_to_shards(deal_to_shards(asking, popular, cell, ["id"], "shard"), crowded, cell, "part")
+    asking = copy_to_shards(deal_to_shards(asking, popular, cell, ["x"], "shard"), crowded, cell, "part")
 
     def search_cell(questions: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(questions):
@@ -200,13 +203,11 @@ def _search_cells(asking: DataFrame, candidates: DataFrame, search: Search) -> D
             if len(rows)
             else pa.nulls(len(x), to_arrow_type(neighbors_type))
         )
-        return pa.table(
-            {name: questions[name] for name in ("id", "fold", "cell")} | {"x": lists(x), "neighbors": found}
-        )
+        return pa.table({"x": lists(x), "fold": questions["fold"], "cell": questions["cell"], "neighbors": found})
 
     neighbors_type, task = DataType.fromDDL(NEIGHBORS), ["cell", "part", "shard"]
     pairs = spread(asking, *task).groupBy(*task).cogroup(spread(candidates, *task).groupBy(*task))
-    return pairs.applyInArrow(search_cell, f"id bigint, x array<double>, fold int, cell int, neighbors {NEIGHBORS}")
+    return pairs.applyInArrow(search_cell, f"x array<double>, fold int, cell int, neighbors {NEIGHBORS}")
 
 
 def vote(params: dict[str, Any]) -> Column:
@@ -229,6 +230,8 @@ def vote(params: dict[str, Any]) -> Column:
 class NeighborModel(RegressionModel):
     """The training rows are the model, and are its ``table``."""
 
+    is_broadcast = False
+
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
         params = self.spec.params
         found = with_neighbors(rows, self.table, self.columns, Search(params["n_neighbors"], params["p"]))

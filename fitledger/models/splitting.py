@@ -22,15 +22,15 @@ SPLIT = np.dtype(
 )
 
 
-def bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, n_bins: int = N_BINS) -> np.ndarray:
     """Thresholds between rising buckets of values, padded with infinity: quantiles, or every gap if few exist."""
     gaps = highs[:-1] / 2 + lows[1:] / 2
-    if len(counts) > N_BINS:
+    if len(counts) > n_bins:
         # A very common value would take up many quantiles, so none counts for more than one bin's worth of rows.
-        while counts.max() > (most := max(counts.sum() // N_BINS, 1)):
+        while counts.max() > (most := max(counts.sum() // n_bins, 1)):
             counts = np.minimum(counts, most)
-        gaps = gaps[np.searchsorted(counts.cumsum(), np.arange(1, N_BINS) * counts.sum() / N_BINS)]
-    return np.append(gaps, np.full(N_BINS - 1 - len(gaps), np.inf))
+        gaps = gaps[np.searchsorted(counts.cumsum(), np.arange(1, n_bins) * counts.sum() / n_bins)]
+    return np.append(gaps, np.full(n_bins - 1 - len(gaps), np.inf))
 
 
 def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -79,7 +79,7 @@ class Growth:
 
     @property
     def n_levels(self) -> int:
-        return N_BINS if self.criterion == "absolute_error" else 1
+        return len(self.target_edges) + 1 if self.criterion == "absolute_error" else 1
 
     def nodes_within(self, n_bytes: int) -> int:
         """How many nodes' histograms fit into that much memory."""
@@ -103,7 +103,7 @@ class Growth:
         cell, width = slot * (N_BINS * self.n_levels), len(frontier) * N_BINS * self.n_levels
         if self.n_levels > 1:
             weight, weighted = self._joined(amounts)
-            cell, codes = cell + np.searchsorted(self.target_edges, weighted / weight), codes * np.intp(N_BINS)
+            cell, codes = cell + np.searchsorted(self.target_edges, weighted / weight), codes * np.intp(self.n_levels)
         sums = np.empty((len(amounts), self.n_tried, width))
         for j, code in enumerate(codes.T):
             index = cell + code

@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
+from pyspark import RDD
 
-from fitledger.models.blocks import Block, Learner, Pass
+from fitledger.models.blocks import total
 
 MANTISSA_BITS = 52
 FLOAT_BITS = 64
@@ -16,7 +17,7 @@ FLOAT_BITS = 64
 ZOOM_BUCKETS = 512
 
 # Gives the group, counted from 0, and the value of rows of a block.
-Grouping = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+Grouping = Callable[[Any], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -90,14 +91,14 @@ def _bit_length(numbers: np.ndarray) -> np.ndarray:
     return np.bitwise_count(numbers)
 
 
-def quantiles(grouped: Grouping, n_groups: int, level: float) -> Learner[np.ndarray]:
+def quantiles(blocks: RDD, grouped: Grouping, n_groups: int, level: float) -> np.ndarray:
     """Per group the lowest value that a share ``level`` of its values do not exceed; 0 for an empty group.
 
     Every pass narrows each group down to the bucket that holds its quantile, until that is a single value.
     """
     low, high, rank = np.full(n_groups, -np.inf), np.full(n_groups, np.inf), None
     while (low < high).any():
-        buckets = yield Pass(partial(_buckets_between, grouped, low, high), Buckets.merge)
+        buckets = total(blocks, partial(_buckets_between, grouped, low, high), Buckets.merge)
         sizes = np.bincount(buckets.group, buckets.size, n_groups)
         if not sizes.any():
             return np.zeros(n_groups)
@@ -109,7 +110,7 @@ def quantiles(grouped: Grouping, n_groups: int, level: float) -> Learner[np.ndar
     return low
 
 
-def _buckets_between(grouped: Grouping, low: np.ndarray, high: np.ndarray, block: Block) -> Buckets:
+def _buckets_between(grouped: Grouping, low: np.ndarray, high: np.ndarray, block: Any) -> Buckets:
     group, values = grouped(block)
     inside = (low[group] <= values) & (values <= high[group])
     return Buckets.of(group[inside], values[inside], len(low), ZOOM_BUCKETS)

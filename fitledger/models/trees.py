@@ -6,14 +6,10 @@ from functools import partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
 from fitledger import limits
-from fitledger.models.base import RegressionModel
-from fitledger.models.blocks import Block, Learner, Pass, scramble
-from fitledger.models.catalog import ModelSpec
-from fitledger.models.data import require_rows
+from fitledger.models.blocks import Block, scramble, total
 from fitledger.models.splitting import Growth, bin_edges, to_bins, to_cells
 from fitledger.models.summaries import Buckets
 
@@ -33,8 +29,8 @@ TARGET_PRECISION = 2**-28
 HISTOGRAM_BYTES_PER_PASS = 8 * 2**20
 HISTOGRAM_BYTES_IN_CACHE = 2 * 2**20
 
-# Given a block and a tree's number, the amounts of each row in that tree.
-Weighting = Callable[[Block, int], np.ndarray]
+# Given a block and a tree's number, the codes of its rows and their amounts in that tree.
+Weighting = Callable[[Any, int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,9 +45,8 @@ class Outline:
     high: float
 
     @classmethod
-    def learn(cls) -> Learner[Self]:
-        buckets = yield Pass(_column_buckets, Buckets.merge)
-        require_rows(buckets is not None)
+    def of(cls, blocks: RDD[Block]) -> Self:
+        buckets = total(blocks, _column_buckets, Buckets.merge)
         borders = np.flatnonzero(np.diff(buckets.group)) + 1
         columns = list(zip(*(np.split(values, borders) for values in (buckets.low, buckets.high, buckets.size))))
         edges = np.array([bin_edges(*column) for column in columns])
@@ -100,6 +95,10 @@ class Grown(NamedTuple):
         nodes["jump"] = np.argsort(order)[order + nodes["jump"]] - np.arange(len(nodes))
         return nodes, np.append(0, np.bincount(self.roots).cumsum())
 
+    def trees(self) -> list[Tree]:
+        nodes, borders = self.by_root()
+        return [Tree(nodes[start:end], gains[None]) for start, end, gains in zip(borders, borders[1:], self.gains)]
+
 
 def open_roots(trees: np.ndarray | Sequence[int], seed: int) -> np.ndarray:
     roots = np.zeros(len(trees), OPEN_NODE)
@@ -177,8 +176,8 @@ def descend(
 
 
 def grow_across_blocks(
-    roots: np.ndarray, growth: Growth, weigh: Weighting, room: int, leave_up_to: float = 0
-) -> Learner[Grown]:
+    blocks: RDD, roots: np.ndarray, growth: Growth, weigh: Weighting, room: int, leave_up_to: float = 0
+) -> Grown:
     """Grow trees from histograms of coded blocks, with one pass for as many open nodes as fit into its budget.
 
     The nodes travel with every pass, so growth is refused as soon as they take more than ``room`` bytes. While a whole
@@ -186,21 +185,21 @@ def grow_across_blocks(
     """
     trees, step, above = _Growing(roots, growth, leave_up_to), growth.nodes_within(HISTOGRAM_BYTES_PER_PASS), None
 
-    def counted(stretch: np.ndarray) -> Pass:
-        return Pass(partial(_block_histogram, growth, weigh, trees.nodes.tobytes(), stretch.tobytes()))
+    def counted(stretch: np.ndarray) -> np.ndarray:
+        return total(blocks, partial(_block_histogram, growth, weigh, trees.nodes.tobytes(), stretch.tobytes()))
 
     while len(frontier := trees.frontier):
         if len(frontier) > step or not growth.tries_every_feature or growth.random_cuts:
             above, splits = None, []
             for stretch in np.split(frontier, range(step, len(frontier), step)):
-                splits.append(growth.best_splits(stretch, (yield counted(stretch))))
+                splits.append(growth.best_splits(stretch, counted(stretch)))
             trees.split(join_records(splits))
         else:
             left = np.flatnonzero((frontier["parent"][1:] == frontier["parent"][:-1]) & (above is not None))
             is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
             heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
             is_counted = np.bincount(heavier, minlength=len(frontier)) == 0
-            sums = (yield counted(frontier.compress(is_counted))).take(is_counted.cumsum() - 1, axis=2)
+            sums = counted(frontier.compress(is_counted)).take(is_counted.cumsum() - 1, axis=2)
             if len(heavier):
                 sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
             trees.split(growth.best_splits(frontier, above := sums))
@@ -208,13 +207,11 @@ def grow_across_blocks(
     return trees.result()
 
 
-def _block_histogram(
-    growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Block
-) -> np.ndarray:
+def _block_histogram(growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Any) -> np.ndarray:
     nodes, frontier, parts = np.frombuffer(node_bytes, NODE), np.frombuffer(open_bytes, OPEN_NODE), []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):
-        amounts, root = weigh(block, int(own["tree"][0])), own["root"][0] if block.fit_no is None else block.fit_no
-        slot, codes = _slots(own, descend(nodes, block.x, root, own["depth"][0])), block.x
+        codes, amounts = weigh(block, int(own["tree"][0]))
+        slot = _slots(own, descend(nodes, codes, own["root"][0], own["depth"][0]))
         if len(inside := np.flatnonzero((slot >= 0) & amounts[: growth.weight_limbs].any(axis=0))) < len(slot):
             slot, codes, amounts = slot.take(inside), codes.take(inside, axis=0), amounts.take(inside, axis=1)
         parts.append(growth.histogram(own, slot, codes, amounts))
@@ -309,45 +306,3 @@ class Ensemble:
         return replace(
             self, roots=self.roots[first], weights=self.weights[first], gains=self.gains[first], max_depth=depth
         )
-
-
-class TreeModel(RegressionModel):
-    predictor_type = Ensemble
-    # The model that this one was reduced from, whose broadcast it shares.
-    _whole: Self | None = None
-
-    def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
-        """Like ``transform``, adding each tree's output as ``tree_predictions`` and its leaf as ``leaf_ids``."""
-        return self.transform(rows).withColumns(
-            {
-                "tree_predictions": self._in_python("outputs", "array<double>"),
-                "leaf_ids": self._in_python("leaf_ids", "array<bigint>"),
-            }
-        )
-
-    def reduced_to(self, spec: ModelSpec) -> Self:
-        """The model that ``spec`` gives, if it differs from this one's only as ``Ensemble.reduced_to`` allows."""
-        predictor = self.predictor.reduced_to(spec.params)
-        table = None if self.table is None else self.table.where(F.col("tree") < len(predictor.roots))
-        reduced = type(self)(spec, self.signature, predictor, table)
-        reduced._whole = self._whole or self
-        return reduced
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the loss reduction, adding up to 1 unless no tree splits.
-
-        Trees that are summed pool their reductions. Otherwise the trees' shares are averaged, each by its weight.
-        """
-        gains = self._gains()
-        if self.predictor.combine != "sum":
-            per_tree = gains.sum(axis=1)
-            gains = gains * (self.predictor.weights / np.where(per_tree > 0, per_tree, 1))[:, None]
-        shares = gains.sum(axis=0) / (gains.sum() or 1)
-        return dict(zip(self.columns.features, shares.tolist()))
-
-    def _remote_predictor(self) -> Callable[[], Ensemble]:
-        shared, params = (self._whole or self)._shared, self.spec.params
-        return lambda: shared.value.reduced_to(params)
-
-    def _gains(self) -> np.ndarray:
-        return self.predictor.gains

@@ -1,6 +1,6 @@
-"""Comparing many models on one split. Several are fitted at a time, and those of a kind share their passes.
+"""Comparing many models on one split. Several are submitted at a time, each in a scheduler pool of its own.
 
-The training time of a model is therefore that of all the fits that it shared them with.
+Related models share one fit, so the training time of each is that of them all.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,8 +15,8 @@ from fitledger.functions.text import fixed, markdown_header, markdown_row
 from fitledger.models.base import RegressionModel
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Dataset, Split, SplitRule, split_table, store_split
+from fitledger.models.fitted import TreeModel
 from fitledger.models.fitting import predictions
-from fitledger.models.trees import TreeModel
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS, regression_metrics, with_errors
 from fitledger.operators.profile import content_hash
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace

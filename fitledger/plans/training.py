@@ -10,8 +10,8 @@ from fitledger.functions.numbers import all_finite
 from fitledger.models.base import RegressionModel
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Split, SplitRule, split_table
+from fitledger.models.fitted import TreeModel
 from fitledger.models.fitting import evaluate, fit
-from fitledger.models.trees import TreeModel
 from fitledger.monitoring.monitor import JobMonitor
 from fitledger.operators.metrics import METRIC_COLUMNS, METRICS
 from fitledger.operators.profile import DataQualityError, content_hash, table_gate

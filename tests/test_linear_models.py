@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from fitledger.models import queries
-from fitledger.models.base import ConvergenceWarning
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import ModelSpec
+from fitledger.models.convergence import ConvergenceWarning
 from fitledger.models.data import Columns, Dataset
 from fitledger.models.fitting import fit
 from fitledger.sources.schemas import FEATURES, VALUES

@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 
 from fitledger import limits
-from fitledger.models import blocks, branches, queries, trees
+from fitledger.models import blocks, forests, queries, trees
 from fitledger.models.blocks import Block, Part
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset
-from fitledger.models.fitting import fit
+from fitledger.models.fitting import Job, fit, related_jobs
 from fitledger.models.summaries import Buckets, ExactSums, quantiles
+from fitledger.models.tuning import cross_validate
 from fitledger.sources.schemas import FEATURES
 from tests.support import (
     apply_terms,
@@ -21,6 +22,8 @@ from tests.support import (
     dataset_of,
     exhaustive_tree,
     fit_all,
+    in_folds,
+    nearest_mean,
     predict,
     r2,
     ridge_terms,
@@ -50,7 +53,7 @@ def finely_partitioned(spark, block_rows, rows_per_task):
         patch.setattr(blocks, "BLOCK_ROWS", (block_rows, block_rows))
         patch.setattr(blocks, "FAN_IN", 3)
         patch.setattr(trees, "HISTOGRAM_BYTES_PER_PASS", 30_000)
-        patch.setattr(branches, "TREES_PER_STAND", 2)
+        patch.setattr(forests, "TREES_AT_ONCE", 2)
         yield
 
 
@@ -92,6 +95,15 @@ def test_the_absolute_error_criterion_matches_exhaustive_search_on_few_target_va
     assert np.abs(rows.y - predict(spark, model, rows.x)).sum() == np.abs(rows.y - expected).sum()
 
 
+def test_enough_target_bins_make_the_absolute_error_criterion_exact(spark, coarse_rows):
+    x, y = coarse_rows.x, coarse_rows.y
+    expected = exhaustive_tree(x, y, 2, lambda y: np.abs(y - np.median(y)).sum(), np.median)
+    spec = ModelSpec.of("decision_tree", max_depth=2, criterion="absolute_error")
+    models = fit_all(spark, [spec, spec.with_params(target_bins=len(y))], coarse_rows).values()
+    binned, exact = (np.abs(y - predict(spark, model, x)).sum() for model in models)
+    assert binned > exact == pytest.approx(np.abs(y - expected).sum(), abs=1e-6)
+
+
 def test_gradient_boosting_equals_fitting_residuals_by_exhaustive_search(spark, coarse_rows, coarse_models):
     x, y = coarse_rows.x, coarse_rows.y
     expected = np.full(len(y), y.mean())
@@ -146,7 +158,7 @@ def test_buckets_do_not_depend_on_how_values_are_divided():
 def test_quantiles_are_exact_over_any_range(spark):
     y = np.append(1 + np.random.default_rng(3).random(5998) * 1e-9, [-1e300, 1e300])
     with dataset_of(spark, Block(np.arange(6000), np.zeros((6000, 1)), y)) as rows:
-        (found,) = rows.blocks.learn([(Part(), quantiles(lambda block: (block.ids % 2 * 2, block.y), 4, 0.9))])
+        found = quantiles(rows.blocks.training(Part()), lambda block: (block.ids % 2 * 2, block.y), 4, 0.9)
     even, odd = (np.quantile(y[first::2], 0.9, method="inverted_cdf") for first in (0, 1))
     assert list(found) == [even, 0, odd, 0]
 
@@ -230,8 +242,9 @@ def test_the_layout_changes_no_tree_by_a_single_bit(spark, sides, in_two_layouts
     assert first.importances() == pytest.approx(second.importances())
 
 
-def test_a_boosted_model_does_not_depend_on_the_fits_beside_it(spark, sides, in_two_layouts):
-    spec = next(spec for spec in DISTRIBUTED if spec.params.get("loss") == "huber")
+@pytest.mark.parametrize("loss", ["huber", "linear"])
+def test_a_boosted_model_does_not_depend_on_the_fits_beside_it(spark, sides, in_two_layouts, loss):
+    spec = next(spec for spec in DISTRIBUTED if spec.params.get("loss") == loss)
     company = [spec.with_params(n_estimators=3, learning_rate=0.5), spec, spec.with_params(learning_rate=0.9)]
     stacked, alone = fit_all(spark, company, sides[0])[spec], in_two_layouts[0][spec]
     assert stacked.predictor.nodes.tobytes() == alone.predictor.nodes.tobytes()
@@ -246,3 +259,36 @@ def test_a_forest_too_large_to_broadcast_is_scored_by_a_join(spark, coarse_rows)
         reduced = predict(spark, model.reduced_to(spec.with_params(n_estimators=2, max_depth=3)), x)
     assert found == pytest.approx(exhaustive_tree(x, y, 5), abs=1e-9) and np.isnan(unusable)
     assert reduced == pytest.approx(exhaustive_tree(x, y, 3), abs=1e-9)
+
+
+@pytest.mark.parametrize("plan", ["broadcast forest", "joined forest", "neighbours"])
+def test_scored_rows_may_have_repeated_null_or_no_keys(spark, coarse_rows, plan):
+    asked = coarse_rows.take([0, 1, 2, 3, 3, 0])
+    spec, expected = ModelSpec.of("knn"), nearest_mean(coarse_rows, asked.x, 5, "uniform")
+    if plan != "neighbours":
+        spec = ModelSpec.of("random_forest", n_estimators=3, max_depth=5, bootstrap=False)
+        expected = exhaustive_tree(coarse_rows.x, coarse_rows.y, 5, asked=asked.x)
+    rows = dataset_of(spark, asked._replace(y=expected)).rows.drop("id").coalesce(1)
+    with as_if_large(spark, 400, 1500 if plan == "joined forest" else 2**28):
+        model = fit_all(spark, [spec], coarse_rows)[spec]
+        assert model.is_broadcast == (plan == "broadcast forest")
+        for offered in (rows, rows.selectExpr("*", "explode(array(7L, null)) AS id", "0 AS predicted")):
+            scored = model.transform(offered).toArrow().to_pydict()
+            assert len(scored["y"]) == offered.count() and scored["predicted"] == pytest.approx(scored["y"], abs=1e-9)
+
+
+def test_a_forest_too_large_to_broadcast_is_cross_validated(spark, coarse_rows):
+    spec = ModelSpec.of("decision_tree", max_depth=5)
+    with dataset_of(spark, coarse_rows) as train:
+        expected = sorted(cross_validate(train, [spec], 2).collect())
+        with as_if_large(spark, 400, broadcast_bytes=400):
+            found = sorted(cross_validate(train, [spec], 2).collect())
+    assert found == list(map(pytest.approx, map(tuple, expected)))
+    assert [row.n_rows for row in found] == [len(own.y) for _, own in in_folds(coarse_rows, 2)]
+
+
+def test_boosted_models_are_fitted_together_only_within_the_broadcast_limit(spark):
+    jobs = [Job(ModelSpec.of("gradient_boosting", learning_rate=rate / 10)) for rate in range(1, 6)]
+    assert list(map(len, related_jobs(spark, jobs))) == [5]
+    with settings(spark, {limits.BROADCAST_BYTES: 250_000}):
+        assert list(map(len, related_jobs(spark, jobs))) == [2, 2, 1]
