@@ -6,6 +6,7 @@ for others, and any change of the score is penalised.
 """
 
 import re
+import warnings
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -35,7 +36,6 @@ IDENTITY_TERMS = (
 STEM_LENGTHS = range(3, 9)
 # Passages are twice this many words, and overlap by half.
 PASSAGE_STEP = 128
-SKETCH_WORDS = 6
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
 
@@ -43,14 +43,16 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 class Training:
     """How the classifier is fitted.
 
-    It learns from a sample of at most ``max_rows`` labelled texts. Its features are the ``max_features`` words and
-    stems most clearly tied to toxic texts: ``min_lift`` times as frequent there, with a log-likelihood ratio of
-    ``min_evidence``, which chance reaches once in some ten thousand words. ``sparsity`` weighs the L1 penalty, and
+    It learns from a random sample of at most ``max_rows`` whole labelled texts and ``max_bytes`` in all. Its features
+    are the words and stems that are clearly tied to toxic texts: ``min_lift`` times as frequent there, with a
+    log-likelihood ratio of ``min_evidence``, which chance reaches once in some ten thousand words. If ``max_features``
+    is set and more qualify, the clearest are kept, with a warning. ``sparsity`` weighs the L1 penalty, and
     ``counterfactual_weight`` each sentence's mean squared change of the logit under swaps.
     """
 
     max_rows: int = 30_000
-    max_features: int = 8192
+    max_bytes: int = 2**28
+    max_features: int | None = None
     min_lift: float = 3.0
     min_evidence: float = 7.0
     sparsity: float = 0.3
@@ -98,27 +100,34 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose id has a label, 1 for toxic or 0.
 
-    Null ids and labels are ignored, and a null text is empty. An id that is labelled both ways is toxic. Copies and
-    most near copies of a text count once. Without toxic examples, or without any, every text gets the same low score.
+    Null ids and labels are ignored, and a null text is empty. An id that is labelled both ways is toxic. Exact copies
+    with one label count once, texts of any length count whole, and other columns are ignored. Without toxic examples,
+    or without any, every text gets the same low score.
     """
     ship_library(docs.sparkSession)
     labels = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id")).limit(training.max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     labelled = texts.join(broadcast_if_fits(labels, 32 * training.max_rows), "id")
-    word_hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    sketch = F.xxhash64(F.slice(F.sort_array(word_hashes), 1, SKETCH_WORDS))
+    distinct = labelled.select("text", "toxic").distinct().withColumn("draw", F.xxhash64("text", "toxic"))
 
     with temporary_folder(docs.sparkSession, "toxicity") as folder:
-        examples = saved(labelled.groupBy(sketch.alias("sketch"), "toxic").agg(F.min("text").alias("text")), folder)
+        examples = _within_bounds(saved(distinct, folder), training)
         features = _select_features(examples, training, folder)
-        schema = "sketch long, toxic boolean, n_passages long, passages array<long>, features array<long>"
+        schema = "draw long, toxic boolean, n_passages long, passages array<long>, features array<long>"
         encoded = examples.mapInArrow(partial(_encode_examples, features), schema).toArrow()
         swap = partial(_swap_changes, features, training.identity_terms)
         changes = examples.mapInArrow(swap, "features array<long>, changes array<long>, share double")
         changes = changes.groupBy("features", "changes").agg(F.sum("share").alias("share")).toArrow()
-    encoded = encoded.sort_by([("sketch", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(features, *_minimise(encoded, changes, len(features), training))
+    return ToxicityModel(features, *_minimise(encoded.sort_by("draw"), changes, len(features), training))
+
+
+def _within_bounds(examples: DataFrame, training: Training) -> DataFrame:
+    """As many examples as the sample's bounds allow, by rising ``draw``."""
+    sizes = examples.select("draw", F.octet_length("text").alias("n_bytes")).orderBy("draw").limit(training.max_rows)
+    draws, n_bytes = (column.to_numpy() for column in sizes.toArrow().columns)
+    taken = draws[n_bytes.cumsum() <= training.max_bytes]
+    return examples.where(F.col("draw") <= int(taken[-1])) if len(taken) else examples.limit(0)
 
 
 @dataclass(frozen=True)
@@ -178,7 +187,11 @@ def _select_features(examples: DataFrame, training: Training, folder: str) -> pa
     ratio += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
     has_lift = toxic / share >= training.min_lift * clean / (1 - share)
     telling = counts.where(has_lift & (ratio >= training.min_evidence))
-    return telling.orderBy(ratio.desc(), "feature").limit(training.max_features).toArrow()["feature"].combine_chunks()
+    ranked = telling.select("feature", ratio.alias("ratio")).toArrow()
+    features = ranked.sort_by([("ratio", "descending"), ("feature", "ascending")])["feature"][: training.max_features]
+    if len(features) < len(ranked):
+        warnings.warn(f"max_features keeps {len(features)} of the {len(ranked)} features that qualify.", stacklevel=3)
+    return features.combine_chunks()
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +221,8 @@ def _encode_examples(features: pa.Array, batches: Iterator[pa.RecordBatch]) -> I
     for rows in _slices(batches):
         found = _Passages.of(rows["text"], features)
         within_text = found.passages - np.repeat(offsets_of(found.per_text)[:-1], found.per_text)[found.passages]
-        columns = rows["sketch"], rows["toxic"], found.per_text, *map(found.by_text, (within_text, found.features))
-        yield pa.record_batch(list(columns), ["sketch", "toxic", "n_passages", "passages", "features"])
+        columns = rows["draw"], rows["toxic"], found.per_text, *map(found.by_text, (within_text, found.features))
+        yield pa.record_batch(list(columns), ["draw", "toxic", "n_passages", "passages", "features"])
 
 
 def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]]) -> list[str]:

@@ -1,10 +1,13 @@
+import math
+import re
+
 import pyarrow as pa
 import pytest
 
 from fitledger.llm import queries
 from fitledger.llm.toxicity import Training, counterfactuals, drop_toxic, fit_toxicity
 from fitledger.session import local_frame
-from tests.llm.corpora import ODD_ROWS, assert_keeps, documents, prose
+from tests.llm.corpora import ODD_ROWS, assert_keeps, documents, in_order, prose
 
 
 def sentence(n):
@@ -58,6 +61,38 @@ def test_without_toxic_examples_nothing_is_rejected(labelled, kept):
     assert 0 < scores.min() == scores.max() < 0.3
 
 
+def test_distinct_texts_with_a_common_footer_all_count(spark):
+    texts = [f"{prose(n, 12)} {'grobnik' * (n % 4 == 0)} {prose(-1, 300, 10**6)}" for n in range(800)]
+    labels = spark.range(800).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    scores = fit_toxicity(documents(spark, enumerate(texts)), labels).probabilities(pa.array(texts))
+    assert list(scores >= 0.3) == [n % 4 == 0 for n in range(800)]
+
+
+def test_the_sample_is_bounded_in_bytes_and_dropping_features_is_reported(labelled, model):
+    with pytest.warns(UserWarning, match="keeps 1 of"):
+        small = fit_toxicity(*labelled, Training(max_bytes=260_000, max_features=1))
+    assert len(small.features) == 1 < len(model.features)
+    assert len(fit_toxicity(*labelled, Training(max_bytes=300)).features) == 0
+
+
+def test_scores_are_those_of_the_worst_passage_for_every_row(spark, model, tmp_path, monkeypatch):
+    weights = dict(zip(model.features.to_pylist(), model.weights))
+
+    def word_by_word(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        stems = {word: [word, *(f"{word[:n]}*" for n in range(3, min(len(word), 8) + 1))] for word in words}
+        passages = (set(words[start : start + 256]) for start in range(0, max(len(words) - 128, 1), 128))
+        worst = max(sum(weights.get(stem, 0) for word in passage for stem in stems[word]) for passage in passages)
+        return 1 / (1 + math.exp(-worst - model.bias))
+
+    rows = [*ODD_ROWS, *((n, f"{sentence(n)} {prose(n, 40 * n)} GROBNIKS") for n in range(12))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    found = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score", "predicted").collect()
+    expected = [(doc_id, word_by_word(text), int(word_by_word(text) >= 0.3)) for doc_id, text in rows]
+    assert in_order(found) == list(map(pytest.approx, in_order(expected)))
+
+
 def test_held_out_documents_are_classified_well(spark, tables):
     folder = str(tables / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
