@@ -8,22 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
 from fitledger.llm.arrays import cut_bytes, offsets_of, ranges, text_bytes
 
 # How the ByteLevel pre-tokenizer splits a text before any merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# On words far longer than this, counting the white space before them, tiktoken is slow and at last runs out of stack.
+LONGEST_PLAIN_WORD = 2000
 
 
 class ByteBpe:
     """Gives the ids that the ``tokenizers`` library gives for the same JSON file, about ten times as fast.
 
-    The file is read where the job is submitted and travels with the tasks. No special token is added, and the name of
-    one in a text is ordinary text.
+    The file is read where the job is submitted and travels with the tasks. No special token is added, but one that a
+    text names is recognised. Words that hold such a name, and very long ones, are left to that library itself.
     """
 
     def __init__(self, path: str | Path) -> None:
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        self._json = Path(path).read_bytes()
+        spec = json.loads(self._json)
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if model["type"] != "BPE" or spec["normalizer"] or not plain or splitter["add_prefix_space"]:
@@ -31,6 +35,9 @@ class ByteBpe:
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         if merged != sorted(merged):
             raise ValueError(f"The ids of {path} are not in the order of its merges.")
+        self._special_names = [token["content"] for token in spec["added_tokens"]]
+        if any(token["rstrip"] or token["content"].split() != [token["content"]] for token in spec["added_tokens"]):
+            raise ValueError(f"The special tokens of {path} reach across words.")
         special, byte_of = {token["id"] for token in spec["added_tokens"]}, _bytes_of_letters()
         self._ranks = {
             bytes(map(byte_of.get, token)): rank for token, rank in model["vocab"].items() if rank not in special
@@ -40,6 +47,10 @@ class ByteBpe:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("byte_bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self._json)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         sizes = np.zeros(max(self._ranks.values()) + 1, np.int64)
@@ -66,16 +77,24 @@ class ByteBpe:
 
     def _encode_words(self, words: pa.Array, at_edge: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tokens of all words in one array, and where and how many those of each word are."""
+        sizes = pc.binary_length(words).to_numpy()
+        is_odd = sizes > LONGEST_PLAIN_WORD
+        for name in self._special_names:
+            is_odd |= pc.match_substring(words, name).to_numpy(zero_copy_only=False)
+        inner, alone = np.flatnonzero(~at_edge & ~is_odd), np.flatnonzero(at_edge | is_odd)
         # Inner words begin with white space and end without, so that they keep their tokens when encoded as one text.
-        inner = text_bytes(words.filter(~at_edge))[0].tobytes().decode()
-        parts = [inner, *words.filter(at_edge).to_pylist()]
-        tokens = np.concatenate([self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
-        order = np.argsort(at_edge, kind="stable")
-        word_offsets = offsets_of(pc.binary_length(words).to_numpy()[order])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[tokens]), word_offsets)
+        together = self._encode_text(text_bytes(words.take(inner))[0].tobytes().decode(), False)
+        apart = list(map(self._encode_text, words.take(alone).to_pylist(), is_odd[alone]))
         starts, counts = np.empty((2, len(words)), np.int64)
-        starts[order], counts[order] = bounds[:-1], np.diff(bounds)
-        return tokens, starts, counts
+        bounds = np.searchsorted(offsets_of(self._token_bytes[together]), offsets_of(sizes[inner]))
+        starts[inner], counts[inner], counts[alone] = bounds[:-1], np.diff(bounds), list(map(len, apart))
+        starts[alone] = len(together) + offsets_of(counts[alone])[:-1]
+        return np.concatenate([together, *apart]), starts, counts
+
+    def _encode_text(self, text: str, is_odd: bool) -> np.ndarray:
+        if is_odd:
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

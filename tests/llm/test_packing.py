@@ -1,4 +1,5 @@
 import os
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -26,7 +27,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def ids_of(vocabulary):
     library = Tokenizer.from_file(str(vocabulary))
-    library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -59,6 +59,27 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
     assert list(dot_product_bins(demands, np.array([10, 2, 5]))) == [[0, 2], [1, 3], [4]]
 
 
+def test_every_bin_takes_the_item_with_the_largest_dot_product():
+    demands, capacity = np.random.default_rng(1).integers(1, [900, 2, 500], (80, 3)), np.array([1000, 4, 600])
+    waiting, scale = set(range(80)), demands.mean(axis=0) / capacity**3
+    for items in dot_product_bins(demands.T, capacity):
+        room = capacity
+        for item in items:
+            fitting = [other for other in waiting if (demands[other] <= room).all()]
+            assert item == max(fitting, key=lambda other: sum(demands[other] * room * scale))
+            waiting, room = waiting - {item}, room - demands[item]
+        assert not any((demands[other] <= room).all() for other in waiting)
+    assert not waiting
+
+
+def test_checksums_hold_for_special_tokens_and_two_million_blanks(spark, ids_of):
+    rows = list(enumerate(["a <|endoftext|> b", f"a{' ' * 2_000_000}b c", "\n" * 2_000_000]))
+    pieces = queries.pack_documents(documents(spark, rows)).select("doc_id", "start", "doc_tokens", "ids_crc32")
+    tokens = [(n, np.array([*ids_of(text), 1], "<u4")) for n, text in rows]
+    expected = [(n, at, len(ids), zlib.crc32(ids[at:][:2048])) for n, ids in tokens for at in range(0, len(ids), 2048)]
+    assert sorted(pieces.collect()) == expected and list(tokens[0][1]) == [64, 220, 50256, 275, 1]
+
+
 def test_every_token_is_packed_once_with_little_padding(spark, ids_of):
     rows = [*((n, prose(n, n * 7 % 900)) for n in range(300)), *ODD_ROWS]
     pieces = queries.pack_documents(documents(spark, rows)).collect()
