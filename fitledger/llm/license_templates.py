@@ -6,10 +6,14 @@ NAMES = {
     "ISC": ("the ISC License",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "Apache-1.1": ("the Apache License, Version 1.1", "the Apache Software License, Version 1.1"),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
@@ -18,19 +22,36 @@ NAMES = {
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "CC-BY-ND-4.0": (
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "a Creative Commons Attribution-NoDerivs 4.0 International License",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License",
+    ),
 }
 NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The words that turn one licence into another.
+QUALIFIERS = frozenset(
+    ("library", "lesser", "affero", "noncommercial", "noderivatives", "noderivs", "sharealike", "nc", "nd", "sa")
+)
 
 # The standard header of the GNU licences, with the title and version of each.
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
 GNU_LICENSES = {
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
@@ -55,6 +76,9 @@ hereby granted, provided that the above copyright notice and this permission not
 may be used to endorse or promote products derived from this software without specific prior written permission.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -69,3 +93,21 @@ TEMPLATES = (
     *((spdx, GNU_HEADER.format(title=title, version=version)) for spdx, (title, version) in GNU_LICENSES.items()),
     *TEXTS.items(),
 )
+
+# The headings of the long licences, whose full texts quote the notices and names of others.
+TITLES = (
+    ("Apache-1.1", "The Apache Software License, Version 1.1"),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("GPL-1.0", "GNU General Public License, Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License, Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3, 3 November 2008"),
+    ("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal"),
+)

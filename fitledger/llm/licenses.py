@@ -4,7 +4,9 @@ Headers, other passages and licence files are compared with templates by the cos
 words and word pairs. Texts are read once and never shuffled; inheritance joins only the distinct directories.
 """
 
+import re
 from collections.abc import Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitledger.llm.arrays import Words, bounded_slices, offsets_of, owners_of, positions_in, ranges, text_slices
 from fitledger.llm.frames import join_side, saved
-from fitledger.llm.license_templates import TEMPLATES
+from fitledger.llm.license_templates import QUALIFIERS, TEMPLATES, TITLES
 from fitledger.session import ship_library
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9-]+|\.lesser)?(\.(txt|md|rst))?$"
@@ -21,9 +23,17 @@ UNRECOGNISED = "NOASSERTION"
 # A passage is a run of word pairs from the templates, with breaks of up to so many other pairs. Each is tried, so that
 # a notice is found both beside other text and with a name filled in.
 BREAKS = (0, 3, 12)
+# A passage that is a smaller share of a licence file is only quoted there.
+LEAST_SHARE_OF_FILE = 0.01
+VERSION = re.compile(r"(?<![0-9])([0-9])(?: ([0-9]))?(?![0-9])")
 SCORES_AT_ONCE = 2**20
 
 
+def read_templates(folder: str | Path) -> list[tuple[str, str]]:
+    """Full texts as templates, from a local folder of files named ``<licence>.txt``, such as the SPDX list."""
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
+
+
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -31,6 +41,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     path_col: str = "path",
     text_col: str = "text",
+    titles: Sequence[tuple[str, str]] = TITLES,
 ) -> DataFrame:
     """Each file's id and ``path``, its ``license``, and the ``similarity`` and source (``found_in``) of the evidence.
 
@@ -40,8 +51,12 @@ def scan_licenses(
     that matches nothing stands for ``NOASSERTION`` and still hides those above it. Of several in one directory the most
     similar counts, then the first by path.
 
+    A text that opens with one of the ``titles`` is that licence, whatever it goes on to quote. A match that differs
+    from its template in the version, or in a word such as "Lesser" or "NoDerivatives", is ``NOASSERTION``.
+
     Paths are separated by slashes, and empty or ``.`` parts mean nothing. A file with a null path inherits nothing, and
-    a null text is empty. Every row gives one row, whatever its id. Other columns are ignored.
+    a null text is empty. Every row gives one row, whatever its id, so an empty table gives none. Other columns are
+    ignored.
     """
     ship_library(files.sparkSession)
     path = F.col(path_col)
@@ -52,7 +67,7 @@ def scan_licenses(
             path.alias("path"),
             _directory(path).alias("directory"),
             is_license_file.alias("is_license_file"),
-            LicenseMatcher(templates, min_similarity).column(F.col(text_col), is_license_file).alias("match"),
+            LicenseMatcher(templates, min_similarity, titles).column(F.col(text_col), is_license_file).alias("match"),
         )
     )
     license_name = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -84,15 +99,24 @@ def _inherited(matches: DataFrame) -> DataFrame:
 
 
 class LicenseMatcher:
-    """An inverted index from terms to templates. A term weighs more the fewer licences use it."""
+    """An inverted index from terms to templates and titles. A term weighs more the fewer licences use it.
+
+    ``names`` holds the licence of each of those, and then the one for a match that is contradicted.
+    """
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float) -> None:
+    def __init__(
+        self, templates: Sequence[tuple[str, str]], min_similarity: float, titles: Sequence[tuple[str, str]] = ()
+    ) -> None:
         if not templates:
             raise ValueError("There must be at least one template.")
-        names, texts = zip(*templates)
-        self.names, self.min_similarity = pa.array(names), min_similarity
+        names, texts = zip(*templates, *titles)
+        self.names, self.min_similarity = pa.array([*names, UNRECOGNISED]), min_similarity
         words = Words.alphanumeric(pa.array(texts))
         self.vocabulary, offsets = words.vocabulary, offsets_of(words.per_text)
+        self.is_title = np.arange(len(names)) >= len(templates)
+        self.title_lengths = np.unique(words.per_text[self.is_title])
+        self.has_version = [bool(re.search(r"-[0-9]\.[0-9]", name)) for name in names]
+        self.marks = [_marks(words, *template) for template in zip(offsets, words.per_text, self.has_version)]
         codes = self._pair_codes(words.ids.astype(np.int64), offsets)
         self.pairs = pa.array(np.unique(codes[codes >= 0]))
         self.n_terms = len(self.vocabulary) + len(self.pairs)
@@ -120,23 +144,35 @@ class LicenseMatcher:
         return best_license(text, is_license_file)
 
     def match(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's best template, or -1, and its cosine. Texts flagged ``whole`` are also tried as one passage."""
+        """Each text's place in ``names``, or -1, and its cosine. Texts flagged ``whole`` are licence files."""
         words = Words.alphanumeric(texts)
         terms, offsets = self._terms(words), offsets_of(words.per_text)
-        whole = whole & (words.per_text > 0)
-        starts, lengths = np.hstack([_passages(terms[1] >= 0, offsets), [offsets[:-1][whole], words.per_text[whole]]])
+        passages, headings = _passages(terms[1] >= 0, offsets), self._headings(terms[1] >= 0, offsets)
+        whole, owner = whole & (words.per_text > 0), np.searchsorted(offsets, passages[0], "right") - 1
+        passages = passages[:, passages[1] >= LEAST_SHARE_OF_FILE * (whole * words.per_text)[owner]]
+        starts, lengths = np.hstack([headings, passages, [offsets[:-1][whole], words.per_text[whole]]])
+        is_heading = np.arange(len(starts)) < headings.shape[1]
         template, cosine = np.empty(len(starts), np.int64), np.empty(len(starts))
         for part in bounded_slices(lengths * len(self.names), SCORES_AT_ONCE):
-            cosines = self._cosines(terms, starts[part], lengths[part])
+            cosines = self._cosines(terms, starts[part], lengths[part]) * (is_heading[part, None] == self.is_title)
             template[part], cosine[part] = cosines.argmax(axis=1), cosines.max(axis=1).round(12)
 
         found = np.flatnonzero(cosine >= self.min_similarity)
-        found = found[np.lexsort((starts[found], -cosine[found] ** 4 * self.norms[template[found]]))]
+        found = found[np.lexsort((starts[found], -(cosine**4 * self.norms[template])[found], ~is_heading[found]))]
         text, first = np.unique(np.searchsorted(offsets, starts[found], "right") - 1, return_index=True)
         best, similarity = np.full(len(texts), -1), np.zeros(len(texts))
-        best[text], similarity[text] = template[found[first]], cosine[found[first]]
+        for own, at in zip(text, found[first]):
+            agrees = _marks(words, starts[at], lengths[at], self.has_version[template[at]]) == self.marks[template[at]]
+            best[own], similarity[own] = template[at] if agrees else len(self.names) - 1, cosine[at]
         return best, similarity
 
+    def _headings(self, begins_known_pair: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """As for passages: the first words of each text that opens with a known pair, once for each length of title."""
+        opening = np.flatnonzero(np.diff(offsets))
+        opening = opening[begins_known_pair[offsets[opening]]]
+        lengths = np.minimum(np.diff(offsets)[opening, None], self.title_lengths)
+        return np.array([offsets[opening].repeat(len(self.title_lengths)), lengths.ravel()])
+
     def _pair_codes(self, known: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A number for each word together with the next, or -1 if either is unknown or the text ends there."""
         following = np.roll(known, -1)
@@ -160,7 +196,7 @@ class LicenseMatcher:
     def _cosines(self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A row per passage and a column per template. Every occurrence of an unknown term counts as a new term."""
         passage, term, frequency = self._count(terms, starts, lengths)
-        weights, n_templates = frequency * self.rarity[term], len(self.names)
+        weights, n_templates = frequency * self.rarity[term], len(self.is_title)
         n_unknown = 2 * lengths - 1 - np.bincount(passage, frequency, len(starts))
         norms = np.sqrt(np.bincount(passage, weights**2, len(starts)) + n_unknown * self.unseen_weight**2)
         n_postings = self.n_postings[term]
@@ -170,6 +206,13 @@ class LicenseMatcher:
         return products.reshape(-1, n_templates) / norms[:, None]
 
 
+def _marks(words: Words, start: int, length: int, has_version: bool) -> tuple:
+    """What tells a passage from one about a related licence: its qualifying words and the first version it names."""
+    spelt = words.vocabulary.take(words.ids[start : start + length]).to_pylist()
+    version = has_version and VERSION.search(" ".join(spelt))
+    return QUALIFIERS.intersection(spelt), version and version.groups("0")
+
+
 def _passages(begins_known_pair: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """A row of starts and a row of lengths, in words. No passage reaches from one text into the next."""
     places = np.flatnonzero(begins_known_pair)

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -6,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitledger.llm.license_templates import TEMPLATES, TEXTS
-from fitledger.llm.licenses import LicenseMatcher, scan_licenses
+from fitledger.llm.license_templates import GNU_HEADER, TEMPLATES, TEXTS, TITLES
+from fitledger.llm.licenses import LicenseMatcher, read_templates, scan_licenses
 from fitledger.session import local_frame
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
@@ -30,8 +31,9 @@ TREE = [
 
 
 def best_licenses(texts, templates=TEMPLATES, min_similarity=0.8, whole=False):
-    best, similarity = LicenseMatcher(templates, min_similarity).match(pa.array(texts), np.full(len(texts), whole))
-    return [templates[place][0] if place >= 0 else None for place in best], similarity
+    matcher = LicenseMatcher(templates, min_similarity, TITLES if templates is TEMPLATES else ())
+    best, similarity = matcher.match(pa.array(texts), np.full(len(texts), whole))
+    return [matcher.names[place].as_py() if place >= 0 else None for place in best], similarity
 
 
 def test_every_template_is_recognised_as_a_comment_amid_other_text():
@@ -68,3 +70,52 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     origins = ["none" if name is None else "own" if source == path else "inherited" for path, _, name, source in TREE]
     assert in_order(found) == in_order((path, *rest, origin) for (path, _, *rest), origin in zip(TREE, origins))
     assert scan_licenses(files.limit(0)).isEmpty()
+
+
+def test_another_version_or_qualifier_is_never_taken_for_a_known_licence():
+    commons = "This work is licensed under a Creative Commons Attribution-{} International License.".format
+    expected = {
+        commons("NonCommercial-NoDerivatives 4.0"): "CC-BY-NC-ND-4.0",
+        commons("NonCommercial-ShareAlike 4.0"): "CC-BY-NC-SA-4.0",
+        commons("NonCommercial-NoDerivs 4.0"): "CC-BY-NC-ND-4.0",
+        commons("NonCommercial-NoDerivs 3.0"): "NOASSERTION",
+        commons("ShareAlike 3.0"): "NOASSERTION",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        APACHE.replace("2.0", "1.1"): "NOASSERTION",
+        GNU_HEADER.format(title="Library General Public License", version=2): "LGPL-2.0",
+        GNU_HEADER.format(title="General Public License", version=4): "NOASSERTION",
+        GNU_HEADER.format(title="Affero General Public License", version=2): "NOASSERTION",
+    }
+    assert best_licenses(list(expected))[0] == list(expected.values())
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_long_licence_is_not_taken_for_what_it_quotes(whole):
+    quoted = GNU_HEADER.format(title="General Public License", version=3)
+    texts = [f"  {title.upper()}\n{prose(3, 900)}\n{quoted} All Rights Reserved." for _, title in TITLES]
+    assert best_licenses(texts, whole=whole)[0] == [name for name, _ in TITLES]
+    unknown = best_licenses([f"Some Other License {prose(3, 900)} All Rights Reserved."], whole=whole)[0]
+    assert unknown == [None if whole else "LicenseRef-All-Rights-Reserved"]
+
+
+def test_full_texts_from_a_folder_outweigh_the_notices_in_them(tmp_path):
+    (tmp_path / "Made-Up.txt").write_text(text := f"{prose(4, 200)} {MIT} {prose(5, 200)}")
+    edited = f"Copyright Someone\n{text.replace(prose(5, 3), 'other words')}"
+    assert best_licenses([edited], [*TEMPLATES, *read_templates(tmp_path)], whole=True)[0] == ["Made-Up"]
+
+
+def test_a_random_tree_is_scanned_as_by_walking_up_from_every_file(spark):
+    draw, files = random.Random(9), {}
+    for number in range(400):
+        name = "LICENSE" if draw.random() < 0.08 else f"{number}.py"
+        path = "/".join([*draw.choices(["a", "ab", "b"], k=draw.randint(1, 5)), name])
+        files[path] = draw.choice(TEMPLATES) if draw.random() < (0.8 if name == "LICENSE" else 0.2) else (None, "")
+
+    def governing(path):
+        above = ("/".join([*path.split("/")[:depth], "LICENSE"]) for depth in range(path.count("/"), -1, -1))
+        source = path if files[path][0] else next((other for other in above if other in files), None)
+        return path, source and (files[source][0] or "NOASSERTION"), source
+
+    rows = [{"path": path, "text": f"{prose(1, 9)} {notice} {prose(2, 9)}"} for path, (_, notice) in files.items()]
+    found = scan_licenses(local_frame(spark, rows, "doc_id long, path string, text string"))
+    assert sorted(found.select("path", "license", "found_in").collect()) == sorted(map(governing, files))
