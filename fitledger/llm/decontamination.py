@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with built-in Spark SQL alone.
 
-A window is a run of a document's word shingles that is as long as an item. Windows and items get a SimHash of their
-shingles, weighted by rarity among the items. A multi-index over blocks of the fingerprint (Norouzi et al., 2012) finds
-every item within the Hamming radius of a window, and the exact cosine of the weighted shingles decides.
+A window is a run of a document's word shingles that is as long as an item. Windows and items get several independent
+SimHashes of their shingles, weighted by rarity among the items. For each of them, a multi-index over its blocks
+(Norouzi et al., 2012) finds every item within a small Hamming radius of a window, and the exact cosine of the weighted
+shingles decides. A single fingerprint would need so wide a radius that a third of all items lay within it.
 
 There is a window for every position and every item length, but most share too few shingles with the benchmark as a
 whole to reach the required cosine with any item. Those are not fingerprinted, which changes no result.
@@ -17,46 +18,53 @@ from pyspark.sql import functions as F
 
 from fitledger import limits
 from fitledger.llm.frames import broadcast_if_fits, broadcast_room, constant, join_side, row_key, saved
+from fitledger.session import temporary_folder
 
 BITS = 64
 # Weights are whole numbers, so that sums do not depend on the order of their terms.
 WEIGHT_STEPS = 16
 ROUNDING = 1e-9
-# How likely a window that only just reaches the required cosine may be to lie beyond the radius.
-MISS_CHANCE = 1e-6
+# For a window that only just reaches the required cosine: the least chance that one fingerprint lies within the
+# radius, and the most that none does.
+HIT_CHANCE = 0.3
+MISS_CHANCE = 1e-4
 # Where in its hash a shingle finds the bits that it sets in the Bloom filter.
 BLOOM_SHIFTS = (46, 52, 58)
 
 
-def _radius_for(cosine: float) -> int:
-    """The least radius that keeps to ``MISS_CHANCE``, if each bit differs with a chance of the angle over pi."""
+def _hit_chance(cosine: float, radius: int) -> float:
+    """How likely two fingerprints are to lie within the radius, if each bit differs by the angle over pi."""
     differs = math.acos(cosine) / math.pi
-    chances = [math.comb(BITS, n) * differs**n * (1 - differs) ** (BITS - n) for n in range(BITS + 1)]
-    return next(radius for radius in range(BITS + 1) if sum(chances[radius + 1 :]) <= MISS_CHANCE)
+    return sum(math.comb(BITS, n) * differs**n * (1 - differs) ** (BITS - n) for n in range(min(radius, BITS) + 1))
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A window matches an item from a cosine of ``min_similarity``, and items are sought within ``radius`` bits of it.
+    """A window matches an item from a cosine of ``min_similarity``, if one of its fingerprints is within ``radius``.
 
-    By default the radius follows from the cosine and ``MISS_CHANCE``. At 0.8 fingerprints differ in 13 bits on average
-    and the radius is 30; a smaller one loses matches. ``blocks`` changes only the cost: fewer blocks mean a larger
-    index and fewer candidates. By default there are just enough for the index to flip no more than two bits of each.
+    By default the radius and the number of ``fingerprints`` follow from the cosine, ``HIT_CHANCE`` and ``MISS_CHANCE``.
+    At 0.8 they are 11 bits and 25, and about one unrelated pair in a million is verified. ``blocks`` changes only the
+    cost: fewer mean a larger index and fewer collisions. By default the index flips no more than two bits of each.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int | None = None
     blocks: int | None = None
+    fingerprints: int | None = None
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or (self.radius or 0) < 0:
             raise ValueError(f"{self} is out of range.")
         if self.radius is None:
-            object.__setattr__(self, "radius", _radius_for(self.min_similarity))
+            enough = (radius for radius in range(BITS + 1) if _hit_chance(self.min_similarity, radius) >= HIT_CHANCE)
+            object.__setattr__(self, "radius", next(enough))
         if self.blocks is None:
             object.__setattr__(self, "blocks", max(self.radius // 3 + 1, 2))
-        if self.radius < 0 or not 1 < self.blocks <= BITS:
+        if self.fingerprints is None:
+            misses = max(1 - _hit_chance(self.min_similarity, self.radius), MISS_CHANCE)
+            object.__setattr__(self, "fingerprints", math.ceil(math.log(MISS_CHANCE, misses)))
+        if self.fingerprints < 1 or not 1 < self.blocks <= BITS:
             raise ValueError(f"{self} is out of range.")
 
 
@@ -66,7 +74,7 @@ def find_contamination(
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     The row describes the most similar window, the earliest of equals: its ``first_word`` (from 0), the item's
-    ``n_words``, the ``distance`` of the fingerprints and the ``similarity``. Case and punctuation do not matter.
+    ``n_words``, the least ``distance`` of the fingerprints and the ``similarity``. Case and punctuation do not matter.
 
     Texts are searched whole, and one that is shorter than an item is a single window. Documents and items that are null
     or have fewer words than a shingle match nothing. Repeated rows count once, null ids are reported as null, other
@@ -88,21 +96,22 @@ def drop_contaminated(
 class _Benchmark:
     """The weighted shingles of the items. Each table of it is broadcast only if its measured size allows."""
 
-    def __init__(self, benchmark: DataFrame, rule: MatchRule) -> None:
+    def __init__(self, benchmark: DataFrame, rule: MatchRule, folder: str) -> None:
         self.rule = rule
         items = benchmark.select("item_id", _words("text").alias("words")).distinct()
         items = items.withColumns({"item": F.xxhash64("words"), "size": _n_shingles(rule)}).where(F.col("size") > 0)
         self.names = items.select("item", "item_id")
         positions = items.dropDuplicates(["item"]).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-        self._counts = saved(positions.groupBy("item", "size", _shingle(F.col("at"), rule).alias("shingle")).count())
+        counts = positions.groupBy("item", "size", _shingle(F.col("at"), rule).alias("shingle")).count()
+        self._counts = saved(counts, folder)
         self._n_items, self._n_terms = self._counts.agg(F.count_distinct("item"), F.count("*")).first()
-        self._holders = saved(self._counts.groupBy("shingle").agg(F.count("*").alias("holders")))
+        self._holders = saved(self._counts.groupBy("shingle").agg(F.count("*").alias("holders")), folder)
         self._terms = self.weigh(self._counts)
         square = F.col("weight") ** 2
         # No window reaches the required cosine with fewer shingles in common, even if they are the heaviest.
         needed = F.ceil(rule.min_similarity**2 * F.sum(square) / F.max(square) - ROUNDING).cast("int")
-        summary = _simhash(), F.sum(square).alias("item_square"), F.greatest(needed, F.lit(1)).alias("needed")
-        self._items = saved(self._terms.groupBy("item", "size").agg(*summary))
+        summary = F.sum(square).alias("item_square"), F.greatest(needed, F.lit(1)).alias("needed")
+        self._items = saved(self._terms.groupBy("item", "size").agg(*summary), folder)
 
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add the ``weight`` of each ``shingle``: its ``count`` times its inverse frequency among the items."""
@@ -131,7 +140,7 @@ class _Benchmark:
         return broadcast_if_fits(terms, 24 * self._n_terms)
 
     def index(self) -> DataFrame:
-        """Each item under every value that a block takes with ``radius // blocks`` or fewer bits flipped.
+        """Each fingerprint of each item under every value of a block with ``radius // blocks`` or fewer bits flipped.
 
         A fingerprint that differed by more in every block would lie beyond the radius.
         """
@@ -142,24 +151,29 @@ class _Benchmark:
             for n_flipped in range(most + 1)
             for bits in combinations(range(width), n_flipped)
         ]
-        entries = self._items.select("*", F.inline(constant(variants, "array<struct<block: int, flipped: long>>")))
-        value = F.get(_block_values(self.rule), F.col("block")).bitwiseXOR(F.col("flipped")).alias("value")
-        entries = entries.select("size", "block", value, "item", "item_square", F.col("fingerprint").alias("target"))
-        return broadcast_if_fits(entries, 48 * self._n_items * len(variants))
+        targets = _simhashes(self._terms, ["item", "size"], self.rule).join(self._items, ["item", "size"])
+        targets = targets.repartition(limits.task_count(targets.sparkSession), "item", "fingerprint_no")
+        entries = targets.select("*", F.inline(constant(variants, "array<struct<block: int, flipped: long>>")))
+        value = F.get(_block_values(self.rule), F.col("block")).bitwiseXOR(F.col("flipped"))
+        entries = entries.select(_bucket(value), "item", "item_square", F.col("fingerprint").alias("target"))
+        n_bytes = 32 * self._n_items * self.rule.fingerprints * len(variants)
+        # Spark's own estimate knows nothing of how many entries each item becomes.
+        return entries.hint("broadcast" if n_bytes <= broadcast_room(entries.sparkSession) else "merge")
 
 
 def _matches(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, rule: MatchRule) -> DataFrame:
-    benchmark = _Benchmark(items, rule)
     docs = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    places = saved(_stretches(docs, benchmark))
-    # A stretch that many documents share is searched once.
-    stretches = saved(places.select("stretch", "size", "shingles").dropDuplicates(["stretch"]))
-    verified = _verify(_candidates(stretches, benchmark), stretches, benchmark)
-    found = places.drop("shingles").join(join_side(verified, row_bytes=40), "stretch")
-    found = found.withColumn("first_word", F.col("start") + F.col("offset"))
-    best = F.min(F.struct(-F.col("similarity"), "first_word", "distance", "similarity")).alias("best")
-    found = found.groupBy("key", "item", (F.col("size") + rule.shingle_words - 1).alias("n_words")).agg(best)
-    return found.join(benchmark.names, "item").select("key", "item_id", "n_words", "best.*")
+    with temporary_folder(docs.sparkSession, "decontamination") as folder:
+        benchmark = _Benchmark(items, rule, folder)
+        places = saved(_stretches(docs, benchmark), folder)
+        # A stretch that many documents share is searched once.
+        stretches = saved(places.select("stretch", "size", "shingles").dropDuplicates(["stretch"]), folder)
+        verified = _verify(_candidates(stretches, benchmark), stretches, benchmark)
+        found = places.drop("shingles").join(join_side(verified, row_bytes=40), "stretch")
+        found = found.withColumn("first_word", F.col("start") + F.col("offset"))
+        best = F.min(F.struct(-F.col("similarity"), "first_word", "distance", "similarity")).alias("best")
+        found = found.groupBy("key", "item", (F.col("size") + rule.shingle_words - 1).alias("n_words")).agg(best)
+        return saved(found.join(benchmark.names, "item").select("key", "item_id", "n_words", "best.*"))
 
 
 def _stretches(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
@@ -190,19 +204,20 @@ def _stretches(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
 
 
 def _candidates(stretches: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """The windows (``stretch``, ``offset``) and items whose fingerprints lie within the radius."""
+    """The windows (``stretch``, ``offset``) and items that have a fingerprint within the radius."""
     size, at = F.col("size"), F.col("at")
     last_offset = F.greatest(F.size("shingles") - size, F.lit(0)).alias("last_offset")
     spread = stretches.repartition(limits.task_count(stretches.sparkSession), "stretch")
     terms = spread.select("stretch", "size", last_offset, F.posexplode("shingles").alias("at", "shingle"))
     offsets = F.sequence(F.greatest(at - size + 1, F.lit(0)), F.least(at, "last_offset"))
     terms = benchmark.weigh(terms.withColumn("count", F.lit(1))).withColumn("offset", F.explode(offsets))
-    windows = terms.groupBy("stretch", "size", "offset").agg(_simhash())
+    windows = _simhashes(terms, ["stretch", "size", "offset"], benchmark.rule)
 
     probes = windows.select("*", F.posexplode(_block_values(benchmark.rule)).alias("block", "value"))
+    probes = probes.select(_bucket(F.col("value")), "stretch", "offset", "fingerprint")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
-    near = probes.join(benchmark.index(), ["size", "block", "value"]).where(distance <= benchmark.rule.radius)
-    return near.select("stretch", "offset", "item", "item_square", distance.alias("distance")).distinct()
+    near = probes.join(benchmark.index(), "bucket").where(distance <= benchmark.rule.radius)
+    return near.groupBy("stretch", "offset", "item", "item_square").agg(F.min(distance).alias("distance"))
 
 
 def _verify(candidates: DataFrame, stretches: DataFrame, benchmark: _Benchmark) -> DataFrame:
@@ -234,10 +249,19 @@ def _shingle(at: Column, rule: MatchRule) -> Column:
     return F.xxhash64(*(F.get("words", at + skip) for skip in range(rule.shingle_words)))
 
 
-def _simhash() -> Column:
-    """Aggregates ``shingle`` and ``weight``: a bit is set if the shingles that have it outweigh the others."""
-    bits = (f"shiftleft(if(2 * sum(weight * getbit(shingle, {n})) > sum(weight), 1L, 0L), {n})" for n in range(BITS))
-    return F.expr(" | ".join(bits)).alias("fingerprint")
+def _simhashes(terms: DataFrame, by: list[str], rule: MatchRule) -> DataFrame:
+    """Each ``fingerprint`` of each group: a bit is set if the shingles whose hash has it outweigh the others."""
+    numbered = terms.withColumn("fingerprint_no", F.explode(F.sequence(F.lit(1), F.lit(rule.fingerprints))))
+    hashed, half = numbered.withColumn("hash", F.xxhash64("shingle", "fingerprint_no")), BITS // 2
+    # Each sum counts for two bits, one in either half of it.
+    sums = [f"sum(weight * (shiftright(hash, {n}) & {2**half + 1}))" for n in range(half)]
+    votes = [*(f"({both} & {2**half - 1})" for both in sums), *(f"shiftright({both}, {half})" for both in sums)]
+    bits = (f"shiftleft(if(2 * {vote} > sum(weight), 1L, 0L), {n})" for n, vote in enumerate(votes))
+    return hashed.groupBy(*by, "fingerprint_no").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+
+
+def _bucket(value: Column) -> Column:
+    return F.xxhash64("size", "fingerprint_no", "block", value).alias("bucket")
 
 
 def _block_bounds(rule: MatchRule) -> list[tuple[int, int]]:

@@ -1,11 +1,14 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from fitledger.llm import decontamination
 from fitledger.llm.decontamination import BITS, MatchRule, drop_contaminated, find_contamination
 from fitledger.session import local_frame
 from tests.llm.corpora import ODD_ROWS, assert_keeps, documents, in_order, prose
@@ -49,9 +52,14 @@ def brute_force(rows, rule, items=ITEMS):
         rarity = {each: round(16 * (math.log((len(distinct) + 1) / (holders[each] + 1)) + 1)) for each in run}
         return {each: count * rarity[each] for each, count in Counter(run).items()}
 
+    @cache
+    def signs(shingle):
+        seed = xxh64_intdigest(shingle.to_bytes(8, "little"), 42)
+        hashes = [xxh64_intdigest(n.to_bytes(4, "little"), seed) for n in range(1, rule.fingerprints + 1)]
+        return (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1) * 2.0 - 1
+
     def bits(weights):
-        signs = (np.array(list(weights), np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1) * 2.0 - 1
-        return np.array(list(weights.values())) @ signs > 0
+        return sum(weight * signs(shingle) for shingle, weight in weights.items()) > 0
 
     for doc_id, text in set(rows):
         for item_id, item in {(item_id, shingles(item)) for item_id, item in items if shingles(item)}:
@@ -60,8 +68,9 @@ def brute_force(rows, rule, items=ITEMS):
                 window = vector(own[start : start + len(item)])
                 product = sum(weight * wanted.get(each, 0) for each, weight in window.items())
                 cosine = round(product / math.hypot(*window.values()) / math.hypot(*wanted.values()), 9)
-                if (distance := (bits(window) != bits(wanted)).sum()) <= rule.radius and cosine >= rule.min_similarity:
-                    matches.append((-cosine, start, distance))
+                if cosine >= rule.min_similarity:
+                    distance = (bits(window) != bits(wanted)).sum(axis=1).min()
+                    matches += [(-cosine, start, distance)] * int(distance <= rule.radius)
             for cosine, start, distance in sorted(matches)[:1]:
                 yield doc_id, item_id, start, len(item) + 4, distance, -cosine
 
@@ -87,16 +96,33 @@ def test_edited_items_are_found_whenever_their_cosine_is_high_enough(spark, min_
         words = text.split()
         words[len(words) // 2] = "changed"
         edited.append((n, " ".join([prose(300 + n, 3), *words, prose(400 + n, 3)])))
-    by_cosine_alone = in_order(brute_force(edited, MatchRule(5, min_similarity, radius=BITS), originals))
+    rule = MatchRule(min_similarity=min_similarity)
+    by_cosine_alone = in_order(brute_force(edited, replace(rule, radius=BITS), originals))
     assert len(by_cosine_alone) == len(edited)
 
     benchmark = documents(spark, originals).withColumnRenamed("doc_id", "item_id")
-    docs, rule = documents(spark, edited + CLEAN), MatchRule(min_similarity=min_similarity)
+    docs = documents(spark, edited + CLEAN)
     found = find_contamination(docs, benchmark, rule=rule).collect()
     assert in_order((*row[:-1], round(row.similarity, 9)) for row in found) == by_cosine_alone
     assert_keeps(drop_contaminated(docs, benchmark, rule=rule), CLEAN)
 
 
+def test_four_times_the_items_and_quotes_give_four_times_the_candidates(spark, monkeypatch):
+    counts = []
+
+    def count_and_stop(candidates, *_):
+        counts.append(candidates.count())
+        raise InterruptedError
+
+    monkeypatch.setattr(decontamination, "_verify", count_and_stop)
+    for n_items in (20, 80):
+        quoted = [(n, prose(500 + n, 20)) for n in range(n_items)]
+        docs = documents(spark, [(n, f"{prose(n, 8)} {text} {prose(1000 + n, 8)}") for n, text in quoted])
+        with pytest.raises(InterruptedError):
+            find_contamination(docs, documents(spark, quoted).withColumnRenamed("doc_id", "item_id"))
+    assert counts[0] >= 20 and 3.5 < counts[1] / counts[0] < 4.5
+
+
 def test_contaminated_rows_go_and_all_others_stay(spark, items):
     at_the_very_end = (40, f"{prose(40, 30_000)} {prose(2, 60)}")
     docs = documents(spark, [*CONTAMINATED, at_the_very_end, *CLEAN, *ODD_ROWS])
