@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns they were given. Rows with a null id or text, repeated rows and empty tables pass through all stages
-as the operators describe.
+return the columns they were given, whatever their names. Every stage reads texts of any length whole, takes a null text
+for an empty one, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +14,37 @@ from fitledger.session import temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier, learnt from the folder's labelled documents, does not reject."""
+    """Keep the documents that the classifier, learnt from the folder's labelled documents, does not reject.
+
+    A row counts by its text alone, so repeats share their fate. Null and empty texts get the lowest score, a long one
+    that of its worst passage, and a score just at the threshold rejects.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Null and empty texts are copies of each other. A repeated row stays once, and null ids come last.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SIMHASH_SHINGLE_WORDS, radius=queries.SIMHASH_RADIUS
     )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the folder's benchmark."""
+    """Keep the documents that contain no item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together. Rows that only share an id are judged apart.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
+    """Keep all documents, with personal data replaced by its kind and ``n_chars`` counted anew.
+
+    A null text stays null, with a null ``n_chars``. Repeated rows and null ids stay as they are.
+    """
     redacted = pii.redact(docs, queries.pii_model(spark))
     if "n_chars" not in docs.columns:
         return redacted
@@ -39,7 +52,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end token alone, and a long one is cut. Repeated rows are each packed, ties go to the
+    smaller id, and other columns are left out.
+    """
     return queries.pack_documents(docs)
 
 

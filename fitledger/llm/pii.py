@@ -70,8 +70,8 @@ def find_pii(docs: DataFrame, model: PiiModel, id_col: str = "doc_id", text_col:
     spans, which a strict format proves, are all there, even where they overlap. The model adds those that reach the
     threshold of their kind, unless another span covers them.
 
-    Texts are searched whole, and null or empty ones have no spans. Every row gives one row, whatever its id. Other
-    columns are ignored.
+    Texts are searched whole, and null or empty ones have no spans. Every row gives one row, whatever its id, so an
+    empty table gives none. Other columns are ignored.
     """
     return _with_spans(docs, model, text_col, F.col(id_col)).select(F.col("row").alias(id_col), "spans")
 
@@ -79,7 +79,8 @@ def find_pii(docs: DataFrame, model: PiiModel, id_col: str = "doc_id", text_col:
 def redact(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
     """All rows and columns, with each span of ``find_pii`` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans are replaced together, by the kind of the first. A null text stays null.
+    Overlapping spans are replaced together, by the kind of the first. A null text stays null, long texts and repeated
+    rows are redacted like any other, and an empty table stays empty.
     """
     found = _with_spans(docs, model, text_col, F.struct("*"))
     text = F.col("row")[text_col]

@@ -60,8 +60,8 @@ def write_archives(
     ``archive_bytes``. The table ``index`` in the folder lists the archives, and is complete only when they all are.
 
     Null html is an empty payload, and a null url is ``about:blank``. Blanks, control and non-ASCII characters in a url
-    are percent-encoded. A null id counts as the smallest. Repeated rows each get a record of the same type. Other
-    columns are ignored, and an empty table gives no archive.
+    are percent-encoded. A null id counts as the smallest. Repeated rows each get a record of the same type. A page of
+    any length is one whole record. Other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):

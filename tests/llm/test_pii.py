@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -92,3 +93,17 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     rows = local_frame(spark, [{"x": features} for features in x.tolist()], "x array<int>")
     assert [row[0] for row in rows.selectExpr(trees.sql("x")).collect()] == pytest.approx(trees.probabilities(x))
     assert ((trees.probabilities(x[300:]) > 0.5) == y[300:]).mean() > 0.95
+
+
+def test_the_report_counts_lists_and_hashes_the_spans(spark, model, tmp_path, monkeypatch):
+    texts = [*REDACTED, *HARMLESS, "", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "pii_model", lambda _: model)
+    rows = sorted(queries.personal_data(spark, str(tmp_path)).collect())
+    for row, text in zip(rows, texts, strict=True):
+        spans = strict_spans(text or "")
+        listed = [":".join(map(str, span)) for span in spans]
+        assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+    assert (rows[2].spans, rows[-1].spans) == ("email:6:32,phone:41:53", "")

@@ -1,9 +1,11 @@
+import math
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fitledger.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from tests.llm.corpora import ODD_ROWS, assert_keeps, documents
@@ -55,3 +57,25 @@ def test_equal_keys_stay_together_and_files_hold_runs_of_slots(spark, tmp_path):
 def test_unusable_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):
         shard_of(F.col("id"), layout)
+
+
+def test_every_key_lands_where_a_descent_in_plain_python_does(spark):
+    layout = [replace(shard, in_service=shard.number not in (2, 7)) for shard in UNEVEN]
+
+    def hashed(number, more):
+        return xxh64_intdigest(more, xxh64_intdigest(number.to_bytes(8, "little"), 42))
+
+    def descend(key, attempt=1):
+        seed = hashed(xxh64_intdigest(str(key).encode(), 42), attempt.to_bytes(4, "little"))
+        path, below = "", layout
+        for level in ("region", "rack", "number"):
+            children = {}
+            for shard in below:
+                children.setdefault(f"{path}/{getattr(shard, level)}", []).append(shard)
+            luck = {name: math.log(((hashed(seed, name.encode()) >> 11) + 1) / 2**53) for name in children}
+            path = max(children, key=lambda name: luck[name] / sum(shard.weight for shard in children[name]))
+            below = children[path]
+        return below[0].number if below[0].in_service else descend(key, attempt + 1)
+
+    found = spark.range(-50, 950).select("id", shard_of(F.col("id"), layout)).collect()
+    assert dict(found) == {key: descend(key) for key in range(-50, 950)}
