@@ -6,8 +6,9 @@ depend on the seating only through the number of tables per dish, so a Gibbs ste
 once by drawing that number from its conditional distribution.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from itertools import count
 
 import numpy as np
 
@@ -17,8 +18,7 @@ from fitledger.llm.arrays import offsets_of, scramble
 # tables have just sent, and the customers and tables it has seated; as a context, the same over all its dishes.
 N_TOTALS = 5
 ARRIVALS, CUSTOMERS, TABLES, ALL_CUSTOMERS, ALL_TABLES = range(N_TOTALS)
-# Larger dishes are drawn from the saddle-point approximation of their distribution.
-TABULATED_CUSTOMERS = 64
+EXACT_CUSTOMERS = 64
 NEWTON_STEPS = 6
 
 
@@ -82,7 +82,11 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The model, and how long its Gibbs sampler runs. Predictions are averaged over the last ``samples`` sweeps."""
+    """The model, and how long its Gibbs sampler runs. Predictions are averaged over the last ``samples`` sweeps.
+
+    A dish with more than ``exact_customers`` is drawn from the saddle-point approximation of its distribution. With
+    None all are drawn exactly, at a cost that grows with the square of the largest.
+    """
 
     order: int = 2
     discount: float = 0.75
@@ -90,6 +94,7 @@ class PitmanYor:
     sweeps: int = 6
     samples: int = 3
     seed: int = 0
+    exact_customers: int | None = EXACT_CUSTOMERS
 
     def __post_init__(self) -> None:
         if self.order < 2 or not 0 < self.discount < 1 or self.strength <= 0 or not 0 < self.samples <= self.sweeps:
@@ -124,7 +129,8 @@ class PitmanYor:
         shapes = self.strength / self.discount + np.maximum(before[ALL_TABLES], 1)
         masses = self.discount * _gamma(shapes, ngrams.inner_keys ^ salts[0])
         pulls = masses[ngrams.contexts[dishes]] * self.predict(ngrams, before, base)[ngrams.parents[dishes]]
-        seated[1, dishes] = draw_tables(seated[0, dishes], pulls, self.discount, ngrams.keys[dishes] ^ salts[1])
+        seeds = ngrams.keys[dishes] ^ salts[1]
+        seated[1, dishes] = draw_tables(seated[0, dishes], pulls, self.discount, seeds, self.exact_customers)
         return seated
 
 
@@ -141,31 +147,31 @@ def seating_totals(ngrams: Ngrams, seated: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(ngrams.parents, tables, n), customers[:n], tables[:n], *in_restaurants], np.int64)
 
 
-def draw_tables(customers: np.ndarray, pulls: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
+def draw_tables(
+    customers: np.ndarray, pulls: np.ndarray, discount: float, seeds: np.ndarray, exact: int | None = EXACT_CUSTOMERS
+) -> np.ndarray:
     """Draw t tables for c customers in proportion to ``pull ** t`` times the generalised Stirling number S(c, t)."""
     tables, log_pulls = np.empty_like(customers), np.log(pulls)
-    classes = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint8)
+    exact = customers.max(initial=0) if exact is None else exact
+    classes = np.minimum(customers, exact + 1).astype(np.min_scalar_type(exact + 1))
     by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
-    for size, dishes in enumerate(by_class):
-        if size > TABULATED_CUSTOMERS:
+    for dishes, log_stirling in zip(by_class[1:], _log_stirling(discount)):
+        if len(log_stirling) > exact:
             tables[dishes] = _draw_many_tables(customers[dishes], pulls[dishes], discount, seeds[dishes])
         elif len(dishes):
-            choices = np.arange(1, size + 1)[:, None]
-            logs = _log_stirling(discount)[size, choices] + choices * log_pulls[dishes]
+            logs = log_stirling[:, None] + np.arange(1, len(log_stirling) + 1)[:, None] * log_pulls[dishes]
             cumulative = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
             tables[dishes] = 1 + (cumulative[:-1] < _uniform(seeds[dishes]) * cumulative[-1]).sum(axis=0)
     return tables
 
 
-@cache
-def _log_stirling(discount: float) -> np.ndarray:
-    """A further customer opens a table, or joins one with a weight of its size less the discount."""
-    logs = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)
-    logs[1, 1] = 0
-    for n in range(1, TABULATED_CUSTOMERS):
-        joining = logs[n, 1 : n + 1] + np.log(n - discount * np.arange(1, n + 1))
-        logs[n + 1, 1 : n + 2] = np.logaddexp(logs[n, : n + 1], np.append(joining, -np.inf))
-    return logs
+def _log_stirling(discount: float) -> Iterator[np.ndarray]:
+    """For one customer, two and so on. A further one opens a table, or joins one by its size less the discount."""
+    logs = np.zeros(1)
+    for n in count(1):
+        yield logs
+        joining = logs + np.log(n - discount * np.arange(1, n + 1))
+        logs = np.logaddexp(np.append(-np.inf, logs), np.append(joining, -np.inf))
 
 
 def _draw_many_tables(customers: np.ndarray, pulls: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:

@@ -150,3 +150,11 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model, docs = PitmanYor(sweeps=1, samples=1), documents(spark, [(1, "two words")])
     assert score_texts(docs, F.lit(True), model).collect() == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0)]
     assert score_texts(docs.limit(0), F.lit(False), model).isEmpty()
+
+
+def test_large_dishes_can_be_drawn_exactly():
+    weights = np.ones(1)
+    for n in range(1, 100):
+        weights = np.append(0, weights) * 2 + np.append(weights * (n - 0.75 * np.arange(1, n + 1)), 0)
+    drawn = draw_tables(np.full(40_000, 100), np.full(40_000, 2.0), 0.75, np.arange(40_000), exact=None)
+    assert np.bincount(drawn, minlength=101)[1:] / 40_000 == pytest.approx(weights / weights.sum(), abs=0.008)
