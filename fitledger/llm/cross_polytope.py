@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, with multiprobe cross-polytope hashing (Andoni et al., 2015).
 
 Random signs and fast Hadamard transforms rotate a unit vector, which then belongs to the nearest signed axis. Every row
-lies in one bucket per table, and every query probes its most promising buckets. Spark brings the two together bucket by
-bucket, where the candidates are ranked by their exact cosine.
+lies in one bucket per table, and every query probes its most promising buckets. They meet in *cells* of consecutive
+buckets, to each of which a vector travels once. There the candidates are ranked by their exact cosine.
 """
 
 import math
@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from fitledger.llm.arrays import owners_of, ranges
+from fitledger.llm.arrays import owners_of, ranges, run_starts
 from fitledger.llm.frames import join_side, saved
-from fitledger.session import ship_library
+from fitledger.session import ship_library, temporary_folder
 
 PAIR_SCHEMA = "query_id long, id long, score double"
 TRANSFORMS_PER_ROTATION = 3
 BUCKET_ROWS = 256
-# The most rows, and the most queries, of one bucket that meet in one call.
-TILE_ROWS = 2048
+# The most rows, and the most queries, of one cell that meet in one call. An ordinary cell has half as many rows.
+TILE_ROWS = 16_384
 NUMBERS_AT_ONCE = 2**21
 # A matrix product rounds differently from place to place, so all that is this close to the best is scored again.
 PRODUCT_ERROR = 1e-12
@@ -117,20 +117,21 @@ def nearest_neighbors(
     table on either side gives no rows.
     """
     ship_library(rows.sparkSession)
-    queries = saved(_usable(queries, id_col, vector_col))
     # Of equal vectors, only the k + 1 smallest ids can be among anyone's neighbours.
     copy_no = F.dense_rank().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     rows = _usable(rows, id_col, vector_col).withColumn("copy_no", copy_no)
-    rows = saved(rows.where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    n_rows, length = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    length = max(length or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1)
-    hashing = CrossPolytopeHash.sized_for(n_rows, length, tables, bucket_rows)
-
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(tuning_queries).toArrow()
-    n_probes, recall = _tune(hashing, rows, sample, k, target_recall)
-    indexed = saved(rows.withColumn("buckets", hashing.buckets(F.col("vector"), 1)))
-    probing = saved(queries.withColumn("buckets", hashing.buckets(F.col("vector"), n_probes)))
-    nearest = _top(_candidates(probing, indexed, hashing.dimension, k, tile_rows), k)
+    with temporary_folder(rows.sparkSession, "vectors") as folder:
+        rows = saved(rows.where(F.col("copy_no") <= k + 1).drop("copy_no"), folder)
+        queries = saved(_usable(queries, id_col, vector_col), folder)
+        n_rows, length = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+        length = max(length or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1)
+        hashing = CrossPolytopeHash.sized_for(n_rows, length, tables, bucket_rows)
+
+        sample = queries.orderBy(F.xxhash64("id"), "id").limit(tuning_queries).toArrow()
+        n_probes, recall = _tune(hashing, rows, sample, k, target_recall)
+        indexed = saved(rows.withColumn("buckets", hashing.buckets(F.col("vector"), 1)))
+        probing = saved(queries.withColumn("buckets", hashing.buckets(F.col("vector"), n_probes)))
+    nearest = _top(_candidates(probing, indexed, hashing.dimension, k, tile_rows, bucket_rows), k)
     tuning = F.lit(n_probes).alias("probes"), F.lit(recall).alias("sample_recall")
     return nearest.select("query_id", "rank", F.col("id").alias(id_col), "score", *tuning)
 
@@ -169,23 +170,55 @@ def _tune(hashing: CrossPolytopeHash, rows: DataFrame, sample: pa.Table, k: int,
     return enough + 1, float(recalls[enough])
 
 
-def _candidates(queries: DataFrame, rows: DataFrame, dimension: int, k: int, tile_rows: int) -> DataFrame:
-    """Each query's best rows in each bucket it probes. A bucket that is crowded on either side is cut into a grid."""
-    sides = {
-        name: side.select("id", "vector", F.explode("buckets").alias("bucket"), F.lit(name).alias("side"))
-        for name, side in (("query_part", queries), ("row_part", rows))
-    }
+def _candidates(
+    queries: DataFrame, rows: DataFrame, dimension: int, k: int, tile_rows: int, bucket_rows: int
+) -> DataFrame:
+    """Each query's best rows in each cell it probes. A cell that is crowded on either side is cut into a grid."""
+
+    def cell_of(bucket: Column) -> Column:
+        return F.floor(bucket / max(tile_rows // (2 * bucket_rows), 1))
+
+    def by_cell(side: DataFrame, name: str) -> DataFrame:
+        side = side.withColumn("cell", F.explode(F.array_distinct(F.transform("buckets", cell_of))))
+        own_buckets = F.filter("buckets", lambda bucket: cell_of(bucket) == F.col("cell"))
+        return side.withColumns({"buckets": own_buckets, "side": F.lit(name)})
+
+    sides = {name: by_cell(side, name) for name, side in (("query_part", queries), ("row_part", rows))}
     parts = (F.greatest(F.ceil(F.count_if(F.col("side") == name) / tile_rows), F.lit(1)).alias(name) for name in sides)
-    grids = DataFrame.union(*(side.drop("vector") for side in sides.values())).groupBy("bucket").agg(*parts)
+    grids = DataFrame.union(*(side.drop("vector") for side in sides.values())).groupBy("cell").agg(*parts)
     grids = join_side(grids.where(F.greatest(*sides) > 1), row_bytes=24)
 
     def tiles(own: str, other: str) -> GroupedData:
-        side = sides[own].join(grids, "bucket", "left").fillna(1, [own, other])
+        side = sides[own].join(grids, "cell", "left").fillna(1, [own, other])
         side = side.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("bucket", *sides)
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("cell", *sides)
 
     meetings = tiles("query_part", "row_part").cogroup(tiles("row_part", "query_part"))
-    return meetings.applyInArrow(partial(_rerank, dimension, k), PAIR_SCHEMA)
+    return meetings.applyInArrow(partial(_search_cell, dimension, k), PAIR_SCHEMA)
+
+
+def _search_cell(dimension: int, k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
+    """Each query's ``k`` best rows among those of the buckets that it probes."""
+    found = [_rerank(dimension, k, queries[:0], rows)]
+    if not len(queries) or not len(rows):
+        return found[0]
+    asking, members = _by_bucket(queries), _by_bucket(rows)
+    for bucket in asking.keys() & members.keys():
+        who, candidates = asking[bucket], rows.take(members[bucket])
+        parts = np.array_split(who, len(who) * len(candidates) // NUMBERS_AT_ONCE + 1)
+        found += [_rerank(dimension, k, queries.take(part), candidates) for part in parts]
+    pairs = pa.concat_tables(found).to_pandas().sort_values(["score", "id"], ascending=[False, True])
+    best = pairs.drop_duplicates(["query_id", "id"]).groupby("query_id").head(k)
+    return pa.Table.from_pandas(best, preserve_index=False)
+
+
+def _by_bucket(table: pa.Table) -> dict[int, np.ndarray]:
+    """The numbers of the rows that list each bucket."""
+    listed = table["buckets"].combine_chunks()
+    buckets, owners = listed.flatten().to_numpy(), owners_of(listed.value_lengths().to_numpy())
+    order = np.argsort(buckets, kind="stable")
+    starts = run_starts(buckets[order])
+    return dict(zip(buckets[order[starts]].tolist(), np.split(owners[order], starts[1:])))
 
 
 def _rerank(dimension: int, k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fitledger.llm.cross_polytope import CrossPolytopeHash, hadamard, nearest_neighbors
 from fitledger.session import local_frame
@@ -30,11 +31,13 @@ def test_probes_start_at_home_and_reach_every_bucket():
     assert (np.sort(probes.reshape(50, -1)) == np.arange(128)).all()
 
 
-def test_recall_against_brute_force_when_a_third_of_the_rows_are_equal(spark):
+@pytest.mark.parametrize("tile_rows", [24, 500])
+def test_recall_against_brute_force_when_a_third_of_the_rows_are_equal(spark, tile_rows):
     vectors = np.random.default_rng(2).normal(size=(3000, 24))
     vectors[1::3] = vectors[1]
     rows = table_of(spark, [*enumerate(vectors), *UNUSABLE])
-    found = nearest_neighbors(rows, rows.where("vec_id % 10 = 0"), 5, tuning_queries=100, bucket_rows=8, tile_rows=24)
+    asked = rows.where("vec_id % 10 = 0")
+    found = nearest_neighbors(rows, asked, 5, tuning_queries=100, bucket_rows=8, tile_rows=tile_rows)
     found = found.sort("query_id", "rank").toPandas()
     assert list(found.query_id) == list(np.arange(0, 3000, 10).repeat(5)) and found.probes[0] < 100
 
@@ -42,7 +45,9 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_equal(spark):
     cosines, listed = units[::10] @ units.T, found.vec_id.to_numpy().reshape(-1, 5)
     cosines[np.arange(300), np.arange(0, 3000, 10)] = -2
     true = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :5]
-    assert np.mean([len(set(mine) & set(best)) / 5 for mine, best in zip(listed, true)]) > 0.92
+    recalls = np.array([len(set(mine) & set(best)) / 5 for mine, best in zip(listed, true)])
+    untuned = [row.id for row in spark.range(300).orderBy(F.xxhash64(F.col("id") * 10)).tail(200)]
+    assert recalls.mean() > 0.92 and recalls[untuned].mean() >= 0.9
     assert found.score.to_numpy() == pytest.approx(np.take_along_axis(cosines, listed, 1).ravel(), abs=1e-14)
     assert list(listed[1]) == [1, 4, 7, 13, 16]
 
