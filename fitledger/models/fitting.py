@@ -36,8 +36,8 @@ MODEL_CLASSES: dict[str, type[RegressionModel]] = {
     "svr": fitted.KernelModel,
     "knn": NeighborModel,
 }
-# The most boosted models that are fitted together. Each keeps a number per row, and adds to the result of a pass.
-BOOSTED_AT_ONCE = 48
+# The most boosted models that are fitted together. Each keeps a number per row, and lengthens every pass of the others.
+BOOSTED_AT_ONCE = 16
 
 
 class Job(NamedTuple):
