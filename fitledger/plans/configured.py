@@ -17,7 +17,7 @@ from fitledger.plans.training import FEATURE_RANK_COLUMNS, ranked_features
 from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Execution, Workspace
 from fitledger.session import local_frame, side_by_side
 from fitledger.sources.feature_tables import TextLayout, read_feature_table
-from fitledger.tracking.run_log import Run
+from fitledger.tracking.run_log import Run, tracking
 
 DATA_SETS_AT_ONCE = 4
 RESULT_COLUMNS = f"""
@@ -31,7 +31,7 @@ def train_configured(
 ) -> DataFrame:
     """Train one configuration; write its resolved parameters, metrics and model to ``output``; return its result row.
 
-    A run is appended under the configured experiment and run name, by default the model with its settings. A tree model
+    A run is tracked under the configured experiment and run name, by default the model with its settings. A tree model
     also reports its features by importance. An invalid configuration is rejected before any data is read. If the
     configured data path does not exist, ``default_data_path`` is used.
     """
@@ -70,12 +70,12 @@ def _train_all(workspace: Workspace, jobs: dict[str, Configuration], default_dat
         by_data[job.settings["data.raw_path"], job.layout, job.split_rule][folder] = job
     with workspace.execution("configured", jobs=jobs) as execution:
         runs = {folder: _new_run(execution, job_no, job) for job_no, (folder, job) in enumerate(jobs.items())}
-        results = dict(chain(*side_by_side(spark, train, by_data, DATA_SETS_AT_ONCE)))
-        for folder, run in runs.items():
-            run.params |= {name: results[folder][name] for name in ("n_rows", "train_size", "test_size")}
-            run.metrics = {name: results[folder].get(name) for name in (*METRICS, "cv_r2_mean", "cv_r2_std")}
-            run.artifact_uri = results[folder]["artifact_uri"]
-        workspace.runs.record(*runs.values())
+        with tracking(runs.values(), workspace.runs.record):
+            results = dict(chain(*side_by_side(spark, train, by_data, DATA_SETS_AT_ONCE)))
+            for folder, run in runs.items():
+                run.params |= {name: results[folder][name] for name in ("n_rows", "train_size", "test_size")}
+                run.metrics = {name: results[folder].get(name) for name in (*METRICS, "cv_r2_mean", "cv_r2_std")}
+                run.artifact_uri = results[folder]["artifact_uri"]
     return local_frame(spark, [results[folder] | {"job_no": n} for n, folder in enumerate(jobs)], RESULT_COLUMNS)
 
 
@@ -83,8 +83,7 @@ def _new_run(execution: Execution, job_no: int, job: Configuration) -> Run:
     """Jobs of one grid may bear the same name, so their number is part of their identity."""
     experiment = job.settings.get("training.experiment_name") or DEFAULT_EXPERIMENT
     run_name = job.settings.get("training.run_name") or job.spec.run_name
-    params = {"model_type": job.spec.model_type, **job.spec.params}
-    return Run(experiment, run_name, f"{execution.id}/{job_no}", params=params)
+    return Run(experiment, run_name, f"{execution.id}/{job_no}").use_model(job.spec)
 
 
 def _train_on(split: Split, jobs: dict[str, Configuration]) -> dict[str, dict[str, Any]]:

@@ -25,15 +25,15 @@ def train_versions(
     specs: Sequence[ModelSpec],
     rule: SplitRule = SplitRule(),
 ) -> list[int]:
-    """Train, save and record models, and register them in order as the next versions; none if any fit fails."""
+    """Train, save and track models, and register them in order as the next versions; none if any fit fails."""
 
     def train(spec: ModelSpec) -> Run:
-        return workspace.train(execution.run(model_name, spec.run_name), spec, split, among=specs)
+        return workspace.train_tracked(execution.run(model_name, spec.run_name), spec, split, among=specs)
 
     with workspace.execution("release", specs=specs, rule=rule, name=model_name) as execution:
         with split_table(table, rule) as split:
             require_rows(split.train.size)
-            workspace.runs.record(*(runs := side_by_side(workspace.spark, train, specs)))
+            runs = side_by_side(workspace.spark, train, specs)
         for failed in (run for run in runs if run.status != FINISHED):
             raise ValueError(f"{failed.run_name} could not be trained. {failed.tags['error']}")
         return [registry.register(model_name, run.run_id) for run in runs]

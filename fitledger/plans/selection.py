@@ -19,7 +19,7 @@ from fitledger.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from fitledger.session import local_frame, materialize, side_by_side
 from fitledger.sources.stored import Table
 from fitledger.tracking.fields import FINISHED
-from fitledger.tracking.run_log import LiveRun, RunLog
+from fitledger.tracking.run_log import LiveRun, Run, RunLog, tracking
 
 
 def cross_validate_tracked(
@@ -32,24 +32,15 @@ def cross_validate_tracked(
 ) -> DataFrame:
     """Score models on the same folds of the training rows, recording a child run per fold under a parent per model."""
     with workspace.execution("folds", specs=specs, n_folds=n_folds, rule=rule, name=experiment) as execution:
-        parents = [execution.run(experiment, spec.run_name) for spec in specs]
-        with split_table(table, rule) as split:
+        parents, children = [execution.run(experiment, spec.run_name).use_model(spec) for spec in specs], []
+        with tracking(parents, workspace.runs.record), split_table(table, rule) as split:
             scores = [row.asDict() for row in cross_validate(split.train, specs, n_folds).collect()]
-        children = []
-        for number, (parent, spec) in enumerate(zip(parents, specs)):
-            folds = [score for score in scores if score["trial_no"] == number and score["n_rows"]]
-            r2_scores = [fold["r2_score"] for fold in folds]
-            parent.params = {"model_type": spec.model_type, **spec.params}
-            parent.metrics = {"cv_r2_mean": fmean(r2_scores), "cv_r2_std": pstdev(r2_scores)}
-            children += [
-                parent.child(
-                    f"fold_{fold['fold']}",
-                    params=parent.params | {"fold": fold["fold"], "test_size": fold["n_rows"]},
-                    metrics={name: fold[name] for name in ("r2_score", "rmse")},
-                )
-                for fold in folds
-            ]
-        workspace.runs.record(*parents, *children)
+            for number, parent in enumerate(parents):
+                folds = [score for score in scores if score["trial_no"] == number and score["n_rows"]]
+                r2_scores = [fold["r2_score"] for fold in folds]
+                parent.metrics = {"cv_r2_mean": fmean(r2_scores), "cv_r2_std": pstdev(r2_scores)}
+                children += [_fold_run(parent, fold) for fold in folds]
+            workspace.runs.record(*children)
     rows = [
         score | {"model_type": specs[score["trial_no"]].model_type, "fold_size": score["n_rows"]} for score in scores
     ]
@@ -57,6 +48,14 @@ def cross_validate_tracked(
     return local_frame(workspace.spark, rows, schema)
 
 
+def _fold_run(parent: Run, score: dict[str, Any]) -> Run:
+    return parent.child(
+        f"fold_{score['fold']}",
+        params=parent.params | {"fold": score["fold"], "test_size": score["n_rows"]},
+        metrics={name: score[name] for name in ("r2_score", "rmse")},
+    )
+
+
 def log_fold_scores(live: LiveRun, spec: ModelSpec, train: Dataset, n_folds: int = 5) -> Iterator[float]:
     """Cross-validate fold by fold for others to watch. Each R2 is logged as a step of ``cv_r2``, and then yielded."""
     folded = with_fold(train.rows, train.columns.key, n_folds)
@@ -90,14 +89,14 @@ def grid_search(
     stored = workspace.table("fold_scores")
     settings = {"specs": specs, "n_folds": n_folds, "rule": rule, "name": experiment}
     with workspace.execution("grid", **settings) as execution, split_table(table, rule) as split:
-        stored.replace(cross_validate(split.train, specs, n_folds).join(F.broadcast(combinations), "trial_no"))
-        ranking = sorted(rank_by_folds(stored.read()).collect(), key=lambda row: row.rank_no)
-        require_rows(len(ranking))
-        best = ranking[0]
         run = execution.run(experiment, f"grid_search_{model_type}")
         run.params = {"cv_folds": n_folds, "n_combinations": len(specs)}
-        run.metrics = {"cv_r2_mean": best.mean_r2, "cv_r2_std": best.std_r2}
-        workspace.runs.record(workspace.train(run, specs[best.trial_no], split))
+        with workspace.runs.track(run):
+            stored.replace(cross_validate(split.train, specs, n_folds).join(F.broadcast(combinations), "trial_no"))
+            ranking = sorted(rank_by_folds(stored.read()).collect(), key=lambda row: row.rank_no)
+            require_rows(len(ranking))
+            run.metrics = {"cv_r2_mean": ranking[0].mean_r2, "cv_r2_std": ranking[0].std_r2}
+            workspace.train(run, specs[ranking[0].trial_no], split)
     if run.status != FINISHED:
         raise RuntimeError(f"The best combination could not be refitted. {run.tags['error']}")
 

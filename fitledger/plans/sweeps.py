@@ -67,8 +67,8 @@ def parallel_sweep(
 ) -> DataFrame:
     """Fit all models on one stored split, rank them, and publish results, report, best model and a summary run.
 
-    A failed fit becomes a row with its error. After a stop or a failure, a start with the same settings and data fits
-    only the unfinished models.
+    The summary run is stored from the start. A failed fit becomes a row with its error. After a stop or a failure, a
+    start with the same settings and data fits only the unfinished models.
     """
     with workspace.execution("sweep", data=content_hash(table), specs=specs, rule=rule, name=experiment) as execution:
         waiting = [spec for spec in specs if not execution.has_done(spec.run_name)]
@@ -81,11 +81,12 @@ def parallel_sweep(
                 is_done=lambda result: result["status"] == FINISHED,
             )
 
-        summary = execution.run(experiment, "sweep_summary")
-        with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
-            ranked = _ranked(side_by_side(workspace.spark, result_of, _longest_first(specs), FITS_AT_ONCE), "run_name")
-        execution.has_work_left = any(result["status"] != FINISHED for result in ranked)
-        return _publish(workspace, ranked, summary)
+        summary = execution.run(experiment, "sweep_summary", params={"n_models": len(specs)})
+        with workspace.runs.track(summary):
+            with Split.of(store_split(table, f"{workspace.folder}/split", rule), rule.columns) as split:
+                results = side_by_side(workspace.spark, result_of, _longest_first(specs), FITS_AT_ONCE)
+            execution.has_work_left = any(result["status"] != FINISHED for result in results)
+            return _publish(workspace, _ranked(results, "run_name"), summary)
 
 
 def _publish(workspace: Workspace, ranked: list[dict[str, Any]], summary: Run) -> DataFrame:
@@ -94,12 +95,11 @@ def _publish(workspace: Workspace, ranked: list[dict[str, Any]], summary: Run) -
     figures = _report(results).first()
     workspace.write_text("report.md", figures.report)
 
-    summary.params = {"n_models": len(ranked), "best_model": figures.best_model}
+    summary.params["best_model"] = figures.best_model
     summary.metrics = {name: figures[name] for name in ("mean_r2", "std_r2", "best_r2", "worst_r2")}
     if figures.best_model is not None:
         published = workspace.models.save("best", workspace.models.load(figures.best_model))
         summary.artifact_uri, summary.metrics["r2_score"] = published.removesuffix("/model"), figures.best_r2
-    workspace.runs.record(summary)
     return results
 
 
@@ -124,8 +124,7 @@ def tracked_sweep(
                 workspace.write_json(f"importances/{spec.run_name}.json", model.importances())
             return regression_metrics(stored.read()).withColumnRenamed("n_rows", "test_size").first().asDict()
 
-        with workspace.runs.track(runs[spec]):
-            workspace.train(runs[spec], spec, split, store_and_score, _started_with(spec, waiting))
+        workspace.train_tracked(runs[spec], spec, split, score=store_and_score, among=_started_with(spec, waiting))
 
     def finished() -> DataFrame:
         return workspace.runs.read().where(F.col("run_id").isin([run.run_id for run in runs.values()]) & is_finished())
@@ -158,16 +157,16 @@ def compare_models(
     rule: SplitRule = SplitRule(),
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
-    """Train, save and record a few named models, and rank them by R2, ties going to the one listed first."""
+    """Train, save and track a few named models, and rank them by R2, ties going to the one listed first."""
 
     def train(run: Run) -> Run:
         spec = specs[run.run_name]
-        return workspace.train(run, spec, split, among=_started_with(spec, specs.values()))
+        return workspace.train_tracked(run, spec, split, among=_started_with(spec, specs.values()))
 
     with workspace.execution("comparison", specs=specs, rule=rule, name=experiment) as execution:
         runs = [execution.run(experiment, name, tags={"place": str(place)}) for place, name in enumerate(specs)]
         with split_table(table, rule) as split:
-            workspace.runs.record(*side_by_side(workspace.spark, train, runs, FITS_AT_ONCE))
+            side_by_side(workspace.spark, train, runs, FITS_AT_ONCE)
     results = [_result(run) | {"place": place} for place, run in enumerate(runs)]
     return local_frame(workspace.spark, _ranked(results, "place"), RESULT_COLUMNS)
 

@@ -22,6 +22,7 @@ from fitledger.sources import raw_files
 from fitledger.sources.feature_tables import read_feature_table
 from fitledger.sources.ingest import gate_files
 from fitledger.sources.schemas import FEATURES, TARGET, VALUES
+from fitledger.tracking.run_log import Run, tracking
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +36,9 @@ def train_and_record(
 ) -> DataFrame:
     """Validate the data, train, evaluate the reloaded model, and store model, metrics and a run record.
 
-    Rows with a missing or infinite value are quarantined. After a stop, a start with the same settings and data resumes
-    at the first step that did not finish. Returns one row with the data's profile and the test metrics.
+    Rows with a missing or infinite value are quarantined. The run is stored from the start, and a failure to store it
+    only warns. After a stop, a start with the same settings and data resumes at the first step that did not finish.
+    Returns one row with the data's profile and the test metrics.
     """
     table = read_feature_table(workspace.spark, data_path)
 
@@ -49,21 +51,25 @@ def train_and_record(
     def train() -> dict[str, Any]:
         return {"path": workspace.models.save(spec.model_type, fit(spec, split.train)), "train_size": split.train.size}
 
-    settings = {"data": content_hash(table), "spec": spec, "name": experiment}
-    with workspace.execution("training", **settings) as execution, split_table(table) as split:
-        run = execution.run(experiment, spec.run_name, params={"model_type": spec.model_type, **spec.params})
-        profile = execution.step("validate", validate)
-        trained = execution.step("train", train)
-        scores = execution.step("evaluate", lambda: evaluate(workspace.models.load(spec.model_type), split.test))
-
-        run.params |= {"train_size": trained["train_size"], "test_size": scores["test_size"]}
-        run.metrics, run.artifact_uri = {name: scores[name] for name in METRICS}, trained["path"].removesuffix("/model")
-        workspace.write_json("metrics.json", {"metrics": run.metrics, "params": run.params})
+    def record_or_warn(run: Run) -> None:
         try:
             workspace.runs.record(run)
         except Exception as error:
-            logger.warning("The model is stored, but its run could not be recorded: %s", error)
-            execution.has_work_left = True
+            logger.warning("The run could not be recorded as %s: %s", run.status, error)
+            execution.has_work_left = run.end_time is not None
+
+    settings = {"data": content_hash(table), "spec": spec, "name": experiment}
+    with workspace.execution("training", **settings) as execution, split_table(table) as split:
+        run = execution.run(experiment, spec.run_name).use_model(spec)
+        with tracking([run], record_or_warn):
+            profile = execution.step("validate", validate)
+            trained = execution.step("train", train)
+            scores = execution.step("evaluate", lambda: evaluate(workspace.models.load(spec.model_type), split.test))
+
+            run.params |= {"train_size": trained["train_size"], "test_size": scores["test_size"]}
+            run.metrics = {name: scores[name] for name in METRICS}
+            run.artifact_uri = trained["path"].removesuffix("/model")
+            workspace.write_json("metrics.json", {"metrics": run.metrics, "params": run.params})
     schema = f"""
         n_samples bigint, n_quarantined bigint, target_mean double, target_std double, train_size bigint,
         test_size bigint, {METRIC_COLUMNS}"""

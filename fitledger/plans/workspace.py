@@ -18,7 +18,7 @@ from fitledger.models.store import ModelStore
 from fitledger.operators.metrics import METRICS
 from fitledger.sources import files
 from fitledger.sources.stored import Revisions, Table
-from fitledger.tracking.run_log import Run, RunLog, utc_now
+from fitledger.tracking.run_log import Run, RunLog
 
 logger = logging.getLogger(__name__)
 
@@ -103,9 +103,7 @@ class Workspace:
         among: Sequence[ModelSpec] = (),
     ) -> Run:
         """Fit, score and save a model under the run's name, and fill in the run. A failure only marks the run."""
-        run.start_time = utc_now()
-        run.params |= {"model_type": spec.model_type, **spec.params, "n_features": len(split.train.columns.features)}
-        run.tags["algorithm_family"] = spec.family
+        run.use_model(spec).params["n_features"] = len(split.train.columns.features)
         try:
             started = time.perf_counter()
             model = fit(spec, split.train, among)
@@ -122,11 +120,16 @@ class Workspace:
             run.artifact_uri = self.models.save(run.run_name, model, configuration=configuration).removesuffix("/model")
         except Exception as error:
             logger.warning("The run %s failed: %s", run.run_name, error)
-            run.fail(error)
+            run.end(error)
             run.params |= {"train_size": split.train.size, "test_size": split.test.size}
-        run.end_time = utc_now()
+        run.end()
         return run
 
+    def train_tracked(self, run: Run, spec: ModelSpec, split: Split, **options: Any) -> Run:
+        """``train`` with the run and its parameters stored from the start."""
+        with self.runs.track(run.use_model(spec)):
+            return self.train(run, spec, split, **options)
+
 
 def _described(**settings: Any) -> dict[str, str]:
     return {name: repr(value) for name, value in settings.items()}

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fitledger.models.catalog import as_text
+from fitledger.models.catalog import ModelSpec, as_text
 from fitledger.session import local_frame
 from fitledger.sources.schemas import SCHEMAS
 from fitledger.sources.stored import KeyedTable, Table
@@ -53,9 +53,21 @@ class Run:
     def child(self, run_name: str, **fields: Any) -> Self:
         return type(self)(self.experiment, run_name, self.attempt, self.run_id, **fields)
 
-    def fail(self, error: BaseException) -> None:
-        self.status = FAILED if isinstance(error, Exception) else KILLED
-        self.tags["error"] = describe(error)
+    def use_model(self, spec: ModelSpec) -> Self:
+        self.params |= {"model_type": spec.model_type, **spec.params}
+        self.tags["algorithm_family"] = spec.family
+        return self
+
+    def begin(self) -> None:
+        self.status, self.start_time, self.end_time = RUNNING, utc_now(), None
+
+    def end(self, error: BaseException | None = None) -> None:
+        """With an ``error`` the run has failed or was killed. Without, it has finished if it was still running."""
+        if error is not None:
+            self.status, self.tags["error"] = FAILED if isinstance(error, Exception) else KILLED, describe(error)
+        elif self.status == RUNNING:
+            self.status = FINISHED
+        self.end_time = self.end_time or utc_now()
 
     def as_row(self) -> dict[str, Any]:
         return vars(self) | {
@@ -66,6 +78,24 @@ class Run:
         }
 
 
+@contextmanager
+def tracking(runs: Collection[Run], record: Callable[..., None]) -> Iterator[None]:
+    """``record`` runs that share their work as running, and again when the block ends; with its error, if any."""
+    for run in runs:
+        run.begin()
+    record(*runs)
+    failure = None
+    try:
+        yield
+    except BaseException as error:
+        failure = error
+        raise
+    finally:
+        for run in runs:
+            run.end(failure)
+        record(*runs)
+
+
 class LiveRun:
     """A run in progress. Whatever is logged is stored before the call returns, so a killed job loses none of it."""
 
@@ -92,12 +122,8 @@ class LiveRun:
         self.run.metrics |= values
 
     def end(self, error: BaseException | None = None) -> None:
-        """Replace the run's record by its last: failed or killed with an ``error``, and finished if still running."""
-        if error is not None:
-            self.run.fail(error)
-        elif self.run.status == RUNNING:
-            self.run.status = FINISHED
-        self.run.end_time = self.run.end_time or utc_now()
+        """Replace the run's record by its last."""
+        self.run.end(error)
         self.log.record(self.run)
 
 
@@ -115,20 +141,15 @@ class RunLog:
 
     def start(self, run: Run) -> LiveRun:
         """Store a run as running. It stays so until it is ended."""
-        run.status, run.start_time, run.end_time = RUNNING, utc_now(), None
+        run.begin()
         self.record(run)
         return LiveRun(self, run)
 
     @contextmanager
     def track(self, run: Run) -> Iterator[LiveRun]:
         """``start`` a run, and end it with the block; with the error, if that raises one."""
-        live = self.start(run)
-        try:
-            yield live
-        except BaseException as error:
-            live.end(error)
-            raise
-        live.end()
+        with tracking([run], self.record):
+            yield LiveRun(self, run)
 
     def progress(self, name: str) -> DataFrame:
         """The runs as of now, each with its ``n_points`` of one metric and its ``last_step`` and ``last_value``."""

@@ -240,6 +240,8 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
     monkeypatch.setattr(submitted, "_train_recipes", stopping_once)
     with pytest.raises(InterruptedError):
         submitted.train_submitted(workspace, *tables, recipes_per_commit=3)
+    cut_off = workspace.runs.read().where("status = 'RUNNING'").collect()
+    assert len(cut_off) >= 2 and all(run.end_time is None and run.params["model_type"] for run in cut_off)
     rows = sorted(submitted.train_submitted(workspace, *tables, recipes_per_commit=3).collect())
 
     assert trained == [3, 2, 2] and workspace.runs.read().count() == 6
