@@ -27,6 +27,8 @@ NEWS_COLUMNS = """
     started bigint, ended bigint, ending int, is_overdue boolean"""
 # The most milliseconds that a timestamp can hold.
 LAST_TICK = 2**63 // 1000
+# The most workflow runs that a scan is asked for by name. A batch that mentions more reads all stored attempts.
+MOST_RUNS_BY_NAME = 1000
 
 
 def attempt_news(task_events: DataFrame, limit: timedelta) -> DataFrame:
@@ -57,7 +59,7 @@ class AttemptTable(KeyedTable):
         known = news.withColumn("alert_state", F.lit(None).cast("string"))
         if self.exists():
             # Older rows of an attempt merge like news, so they need not be sorted out first.
-            stored = Table(self.spark, self.root).read().join(news, ATTEMPT, "semi")
+            stored = self.rows_around(news).join(news, ATTEMPT, "semi")
             known = known.union(stored.select(*known.columns))
         last_end = F.max(F.struct("ended_at", "ending"))
         facts = known.groupBy(*ATTEMPT).agg(
@@ -78,6 +80,15 @@ class AttemptTable(KeyedTable):
         }
         return materialize(facts.withColumns(decided).drop("was_raised"))
 
+    def rows_around(self, news: DataFrame) -> DataFrame:
+        """At least all stored rows of the workflow runs that a batch mentions. Parquet skips those of past runs."""
+        stored = Table(self.spark, self.root).read()
+        names = [name for (name,) in news.select("dag_run_id").distinct().head(MOST_RUNS_BY_NAME + 1)]
+        return stored if len(names) > MOST_RUNS_BY_NAME else stored.where(F.col("dag_run_id").isin(names))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.sort("dag_run_id", *ATTEMPT)
+
 
 def alerts_of(attempts: DataFrame) -> DataFrame:
     """The alerts among rows of an ``AttemptTable``: 'open', 'resolved' by an end, or 'withdrawn' by a timely one."""

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitledger.monitoring.events import ATTEMPT
+from fitledger.sources import stored
 from fitledger.sources.stored import KeyedTable, Table
-from fitledger.streaming import jobs
+from fitledger.streaming import deadlines, jobs
 from fitledger.streaming.digests import DailyDigests
 from fitledger.streaming.folders import StreamFolders
 from tests.awkward import at, event
@@ -123,6 +124,34 @@ def test_timers_raise_alerts_across_restarts_and_late_ends_settle_them(spark, fo
     assert alerts() == (0, settled)
 
 
+def test_a_batch_reads_only_the_stored_attempts_near_its_workflow_runs(spark, folders, monkeypatch):
+    attempts = deadlines.AttemptTable(spark, folders.output, timedelta(hours=1))
+
+    def starts_of(*runs):
+        return spark.range(50, numPartitions=1).selectExpr(
+            *("'sweep' AS dag_id", f"explode(array({', '.join(map(repr, runs))})) AS dag_run_id"),
+            *("string(id) AS task_id", "1 AS try_number", f"timestamp_ntz'{at(0)}' AS started_at"),
+            *("cast(null AS timestamp_ntz) AS ended_at", "int(null) AS ending", "false AS is_overdue"),
+        )
+
+    def found_and_scanned():
+        rows = attempts.rows_around(starts_of("manual_3", "scheduled_3"))
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return len(rows.collect()), scan.metrics().apply("numOutputRows").value()
+
+    for run in ("scheduled_1", "scheduled_2", "manual_3", "scheduled_3"):
+        attempts.upsert(attempts.merged(starts_of(run)))
+    assert found_and_scanned() == (100, 100)
+
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 4)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 50}):
+        attempts.upsert(attempts.merged(starts_of("manual_3", "scheduled_4")))
+    assert attempts.superseded() and found_and_scanned() == (100, 100)
+
+    monkeypatch.setattr(deadlines, "MOST_RUNS_BY_NAME", 1)
+    assert found_and_scanned() == (250, 250)
+
+
 def test_timers_work_in_a_session_with_another_state_store(spark, folders):
     name = "spark.sql.streaming.stateStore.providerClass"
     in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
