@@ -5,6 +5,9 @@ node lie together. Sampled *splitters* cut that order into shards, so a node wit
 splitter's path. The trie of those paths, the *skeleton*, is broadcast. Each shard is sorted by a task, which finishes
 all other nodes and gives partial figures for skeleton nodes; one aggregation adds those up. Splitters also hold an id,
 so even the copies of one conversation spread over many shards.
+
+A very long conversation is cut into *segments*, each a path of its own. All but the last end in a *stub*, which stands
+in for the nodes below it. All but the first begin with a *head*, a step whose digest covers every turn before it too.
 """
 
 import hashlib
@@ -16,21 +19,25 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitledger import limits
 from fitledger.llm.arrays import offsets_of, owners_of, text_bytes
-from fitledger.llm.frames import broadcast_if_fits, broadcast_room, saved
+from fitledger.llm.frames import broadcast_if_fits, broadcast_room, join_side, saved
 from fitledger.operators.ranking import number_rows
 from fitledger.session import ship_library, temporary_folder
 
 STEP = np.dtype([("digest", "V16"), ("tokens", ">u4")])
 # Every path begins with this step.
 ROOT = bytes(STEP.itemsize)
+STUB = b"\xff" * STEP["digest"].itemsize + bytes(STEP["tokens"].itemsize)
+SEGMENT_TURNS = 16_384
 SAMPLES_PER_SHARD = 32
 DIGESTS_PER_BATCH = 10_000
 SUMMED = ("n_convs", "n_children", "n_leaves", "saved_tokens", "n_ends")
+# What a path brings along from the nodes below its stub.
+CARRIED = ("n_children", "n_leaves", "saved_tokens")
 PIECE_COLUMNS = ("shard", "skeleton_no", "parent_no", "conv_id", "depth", "parent_conv_id", "tokens", *SUMMED)
 
 
@@ -85,6 +92,7 @@ def build_trie(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> Trie:
     """One node for each distinct sequence of first turns, by role and text, below a root of depth 0.
 
@@ -93,23 +101,29 @@ def build_trie(
     text. A repeated row is a repeated turn. A null role or text is empty, and texts of any length count whole. Rows
     without an id belong to no conversation. Other columns are ignored, and without conversations there is no node.
 
-    No text is shuffled. A conversation travels as one record of 20 bytes a turn.
+    No text is shuffled. A conversation travels in records of at most ``segment_turns`` turns and 20 bytes a turn, so it
+    need not fit into a task. That parameter only divides the work.
     """
+    if segment_turns < 1:
+        raise ValueError("A segment must hold at least one turn.")
     spark, conv_id = turns.sparkSession, F.col(id_col).cast("long").alias("id")
     ship_library(spark)
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in (role_col, text_col))
-    digest = F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256)
-    step = F.concat(F.substring(digest, 1, 2 * STEP["digest"].itemsize), F.lpad(F.hex(F.length(text)), 8, "0"))
+    step = F.concat(_digest(F.length(role), role, text), F.lpad(F.hex(F.length(text)), 8, "0"))
     steps = turns.select(conv_id, F.struct(F.col(turn_col).alias("number"), step.alias("step")).alias("turn"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    path = F.unhex(F.concat(F.lit(ROOT.hex()), F.array_join(F.sort_array(F.collect_list("turn")).step, "")))
 
     with temporary_folder(spark, "trie") as folder:
-        paths = saved(steps.where(F.isnotnull("id")).groupBy("id").agg(path.alias("path")), folder)
-        skeleton = Skeleton.of(_choose_splitters(paths, folder))
-        pieces = saved(_finish_shards(paths, skeleton))
-    return _combine(pieces, len(skeleton.last_shard))
+        steps = saved(steps.where(F.isnotnull("id")), folder)
+        lengths = steps.groupBy("id").agg(F.count("turn").alias("n_turns"))
+        long_ids = join_side(lengths.where(F.col("n_turns") > segment_turns).select("id"), row_bytes=8)
+        short = steps.join(long_ids, "id", "anti").groupBy("id").agg(_joined_steps("turn"))
+        whole = short.select("id", F.lit(0).cast("long").alias("skipped"), _path("steps"), *_nothing_carried())
+        if long_ids.isEmpty():
+            return _trie_of(whole, folder)[0]
+        segments = saved(_segments(steps.join(long_ids, "id", "semi"), segment_turns), folder)
+        return _trie_with_segments(whole, segments, segment_turns, folder)
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -135,6 +149,74 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return listed.mapInArrow(digest_batches, "conv_id long, depth long, ends_sha256 string")
 
 
+def _digest(*parts: Column | str) -> Column:
+    return F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 2 * STEP["digest"].itemsize)
+
+
+def _joined_steps(turn: Column | str) -> Column:
+    """Aggregate: the steps of some turns, in order and in hexadecimal."""
+    return F.array_join(F.sort_array(F.collect_list(turn)).step, "").alias("steps")
+
+
+def _path(*steps: Column | str) -> Column:
+    return F.unhex(F.concat_ws("", F.lit(ROOT.hex()), *steps)).alias("path")
+
+
+def _nothing_carried() -> list[Column]:
+    return [F.lit(0).cast("long").alias(name) for name in CARRIED]
+
+
+def _segments(steps: DataFrame, segment_turns: int) -> DataFrame:
+    """The ``path`` of each segment of some conversations, and the number of turns ``skipped`` before it."""
+    numbered = number_rows(steps.where(F.isnotnull("turn")).select("id", "turn.*"), ["id"], ["number", "step"])
+    skipped = (F.col("row_no") - 1 - (F.col("row_no") - 1) % segment_turns).cast("long").alias("skipped")
+    segments = numbered.groupBy("id", skipped).agg(_joined_steps(F.struct("row_no", "step")))
+
+    # A chain of digests would be sequential. Digests that each cover their segment's place can be merged in any order.
+    in_order = Window.partitionBy("id").orderBy("skipped")
+    halves = (F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16))
+    earlier = (F.bit_xor(half).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) for half in halves)
+    places = segments.select("id", "skipped", _digest("skipped", "steps").alias("digest")).select(
+        *("id", "skipped", F.concat_ws(":", *earlier).alias("earlier")),
+        F.lead(F.lit(STUB.hex())).over(in_order).alias("stub"),
+    )
+    head = _digest("skipped", "earlier", F.substring("steps", 1, 2 * STEP.itemsize))
+    headed = F.when(F.col("skipped") > 0, F.overlay("steps", head, 1)).otherwise(F.col("steps"))
+    return segments.join(places.hint("merge"), ["id", "skipped"]).select("id", "skipped", _path(headed, "stub"))
+
+
+def _trie_with_segments(whole: DataFrame, segments: DataFrame, segment_turns: int, folder: str) -> Trie:
+    """Join the segments up in three passes, however many of them a conversation has.
+
+    The first finds the figures of every head within its own segment, and credits them to its smallest member. In the
+    others each segment carries its conversation's later credits, so a node gets those of every head below it once.
+    """
+    is_later, is_head = F.col("skipped") > 0, (F.col("depth") > 0) & ((F.col("depth") - 1) % segment_turns == 0)
+    apart, _ = _trie_of(segments.where(is_later).select("*", *_nothing_carried()), folder, result_folder=folder)
+    credits = apart.nodes.where(is_head).selectExpr("conv_id AS id", "depth - 1 AS skipped", "n_leaves", "saved_tokens")
+    backwards = Window.partitionBy("id").orderBy(F.desc("skipped"))
+    below = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.drop("path").join(credits.hint("merge"), ["id", "skipped"], "left").select(
+        *("id", "skipped", F.count("n_leaves").over(backwards.rowsBetween(-1, -1)).alias("n_children")),
+        *(F.zeroifnull(F.sum(name).over(below)).alias(name) for name in ("n_leaves", "saved_tokens")),
+    )
+    segments = saved(segments.join(carried.hint("merge"), ["id", "skipped"]), folder)
+
+    upper, upper_links = _trie_of(whole.unionByName(segments.where(~is_later)), folder)
+    lower, lower_links = _trie_of(segments.where(is_later), folder)
+    links = upper_links.union(lower_links).hint("merge")
+    heads = lower.nodes.where(is_head).drop("parent_conv_id").join(links, ["conv_id", "depth"])
+    others = lower.nodes.where((F.col("depth") > 0) & ~is_head)
+    return Trie(upper.nodes.unionByName(heads).unionByName(others), upper.ends.unionByName(lower.ends))
+
+
+def _trie_of(paths: DataFrame, folder: str, result_folder: str | None = None) -> tuple[Trie, DataFrame]:
+    """The trie of some paths without its stubs, and each member of a stub with the stub's depth and parent."""
+    paths = saved(paths, folder)
+    skeleton = Skeleton.of(_choose_splitters(paths, folder))
+    return _combine(saved(_finish_shards(paths, skeleton), result_folder), len(skeleton.last_shard), result_folder)
+
+
 def _choose_splitters(paths: DataFrame, folder: str) -> list[tuple[bytes, int]]:
     """Paths and ids between which lie about equally many steps.
 
@@ -143,7 +225,8 @@ def _choose_splitters(paths: DataFrame, folder: str) -> list[tuple[bytes, int]]:
     spark, n_steps = paths.sparkSession, F.length("path") / STEP.itemsize
     all_steps = paths.agg(F.sum(n_steps)).first()[0] or 0
     shard_steps = min(all_steps / limits.task_count(spark), limits.rows_per_task(spark))
-    sample = paths.where(F.pmod(F.xxhash64("id"), F.lit(max(int(shard_steps / SAMPLES_PER_SHARD), 1))) < n_steps)
+    steps_per_sample = max(int(shard_steps / SAMPLES_PER_SHARD), 1)
+    sample = paths.where(F.pmod(F.xxhash64("id", "skipped"), F.lit(steps_per_sample)) < n_steps).select("path", "id")
     chosen = number_rows(sample, [], ["path", "id"]).where(F.col("row_no") % SAMPLES_PER_SHARD == 0)
     distinct = saved(chosen.groupBy("path").agg(F.collect_list("id").alias("ids")), folder)
     n_paths, n_bytes = distinct.agg(F.count("*"), F.sum(F.length("path"))).first()
@@ -164,7 +247,7 @@ def _finish_shards(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
         return _finish_shard(shared.value, shard.sort_by([("path", "ascending"), ("id", "ascending")]))
 
     shards = paths.withColumn("shard", shard_of("path", "id")).repartitionById(len(skeleton.splitters), "shard")
-    schema = "".join(f"{name} long, " for name in PIECE_COLUMNS) + "ended array<long>"
+    schema = "".join(f"{name} long, " for name in PIECE_COLUMNS) + "ended array<long>, is_stub boolean"
     return shards.groupBy("shard").applyInArrow(finish, schema)
 
 
@@ -184,11 +267,19 @@ def _finish_shard(skeleton: Skeleton, shard: pa.Table) -> pa.Table:
     for outermost in (0, len(ids) - 1):
         found = skeleton.nodes_on(paths[outermost].as_py(), shard_no)
         skeleton_no[node_of[offsets[outermost] :][: len(found)]] = found
+    is_root, is_stub = first == 0, steps[first] == np.frombuffer(STUB, STEP)
     # A node itself is counted only by its last shard, which has a child of it if any shard has.
-    is_counted, is_root = (skeleton_no < 0) | (skeleton.last_shard[skeleton_no] == shard_no), first == 0
+    is_counted = ~is_stub & ((skeleton_no < 0) | (skeleton.last_shard[skeleton_no] == shard_no))
     is_leaf = is_counted & (np.bincount(parent[1:], minlength=n_nodes) == 0)
+    n_children = np.bincount(parent[is_counted & ~is_root], minlength=n_nodes)
     after_subtree = np.searchsorted(conv[first], conv[first] + n_convs)
-    n_ends = np.bincount(node_of[offsets[1:] - 1], minlength=n_nodes)
+    last = node_of[offsets[1:] - 1]
+    n_ends = np.bincount(last, minlength=n_nodes)
+
+    def carried(name: str, to: np.ndarray) -> np.ndarray:
+        totals = np.zeros(n_nodes, np.int64)
+        np.add.at(totals, to, shard[name].to_numpy())
+        return totals
 
     def over_subtree(values: np.ndarray) -> np.ndarray:
         running = offsets_of(values)
@@ -200,15 +291,16 @@ def _finish_shard(skeleton: Skeleton, shard: pa.Table) -> pa.Table:
             "skeleton_no": pa.array(skeleton_no, mask=skeleton_no < 0),
             "parent_no": pa.array(skeleton_no[parent], mask=is_root | (skeleton_no[parent] < 0)),
             "conv_id": smallest,
-            "depth": depth[first],
+            "depth": depth[first] + shard["skipped"].to_numpy()[conv[first]] * ~is_root,
             "parent_conv_id": pa.array(smallest[parent], mask=is_root),
             "tokens": tokens,
             "n_convs": n_convs,
-            "n_children": np.bincount(parent[is_counted & ~is_root], minlength=n_nodes),
-            "n_leaves": over_subtree(is_leaf),
-            "saved_tokens": over_subtree((n_convs - is_counted) * tokens),
+            "n_children": n_children + carried("n_children", parent[last]),
+            "n_leaves": over_subtree(is_leaf + carried("n_leaves", last)),
+            "saved_tokens": over_subtree((n_convs - is_counted) * tokens + carried("saved_tokens", last)),
             "n_ends": n_ends,
             "ended": pa.ListArray.from_arrays(offsets_of(n_ends).astype(np.int32), ids),
+            "is_stub": is_stub,
         }
     )
 
@@ -227,9 +319,10 @@ def _number_nodes(
     return np.flatnonzero(is_new), node_of
 
 
-def _combine(pieces: DataFrame, n_skeleton_nodes: int) -> Trie:
+def _combine(pieces: DataFrame, n_skeleton_nodes: int, folder: str | None) -> tuple[Trie, DataFrame]:
+    stubs, pieces = pieces.where("is_stub"), pieces.where("NOT is_stub")
     parts = pieces.where(F.isnotnull("skeleton_no")).groupBy("skeleton_no", "parent_no", "depth", "tokens")
-    reduced = saved(parts.agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMMED)))
+    reduced = saved(parts.agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMMED)), folder)
 
     def named_by_skeleton(rows: DataFrame, number: str, name: str) -> DataFrame:
         names = reduced.select(F.col("skeleton_no").alias(number), F.col("conv_id").alias("smallest"))
@@ -239,10 +332,12 @@ def _combine(pieces: DataFrame, n_skeleton_nodes: int) -> Trie:
     nodes = pieces.where(F.isnull("skeleton_no")).unionByName(reduced, allowMissingColumns=True)
     nodes = named_by_skeleton(nodes, "parent_no", "parent_conv_id")
     ends = named_by_skeleton(pieces.where(F.col("n_ends") > 0), "skeleton_no", "conv_id")
-    return Trie(
+    trie = Trie(
         nodes.select("conv_id", "depth", "parent_conv_id", *SUMMED, "tokens"),
         ends.select("conv_id", "depth", F.col("shard").alias("part"), "ended"),
     )
+    stubs = named_by_skeleton(stubs, "parent_no", "parent_conv_id")
+    return trie, stubs.select(F.explode("ended").alias("conv_id"), "depth", "parent_conv_id")
 
 
 def _shared_steps(path: bytes, other: bytes) -> int:

@@ -3,10 +3,11 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
-from fitledger.llm import prefix_trie
+from fitledger.llm import prefix_trie, queries
 from fitledger.llm.prefix_trie import Skeleton, build_trie
 from fitledger.llm.queries import trie_report
 from fitledger.session import local_frame
@@ -68,6 +69,25 @@ def test_many_shards_give_the_trie_of_all_prefixes(spark, chats, monkeypatch, br
     assert sum(map(len, paths)) <= broadcast_bytes / 8 and (max(map(len, paths)) > 80) == (broadcast_bytes == 2**28)
 
 
+@pytest.mark.parametrize("segment_turns", [1, 3])
+def test_conversations_cut_into_segments_give_the_same_trie(spark, chats, monkeypatch, segment_turns):
+    ask, answer = ("user", "hi"), ("assistant", "größe")
+    alike_but_for_order = {-1001: [ask] * 3 + [answer] * 3 + [ask] * 4, -1002: [answer] * 3 + [ask] * 7}
+    branching = {200_000 + n: [ask] * (7 * n) + [answer] * (n % 4) for n in range(12)}
+    conversations = chats | alike_but_for_order | branching | dict.fromkeys(range(300_000, 300_020), [ask] * 30)
+    longest, finish_shards = [], prefix_trie._finish_shards
+
+    def noting(paths, skeleton):
+        longest.append(paths.selectExpr("max(length(path))").first()[0])
+        return finish_shards(paths, skeleton)
+
+    monkeypatch.setattr(prefix_trie, "_finish_shards", noting)
+    monkeypatch.setattr(queries, "build_trie", partial(build_trie, segment_turns=segment_turns))
+    found = trie_report(*tables_of(spark, conversations)).collect()
+    assert in_order(found) == listed_prefixes(conversations)
+    assert longest == [(segment_turns + 2) * prefix_trie.STEP.itemsize] * 3
+
+
 def test_every_conversation_ends_at_the_node_of_its_first_copy(spark, chats):
     ends = build_trie(*tables_of(spark, chats)).ends.collect()
     found = {conv_id: row for row in ends for conv_id in row.ended}
