@@ -99,8 +99,8 @@ class Part(NamedTuple):
 
 def total(blocks: RDD, statistic: Callable[[Any], Any], merge: Callable[[Any, Any], Any] = np.add) -> Any:
     """One pass: the statistic of every block, merged."""
-    depth = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
-    return blocks.map(partial(_in_worker, statistic)).treeReduce(merge, depth)
+    parts, depth = blocks.map(partial(_in_worker, statistic)), math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
+    return parts.treeReduce(merge, depth) if depth > 1 else parts.reduce(merge)
 
 
 @cache

@@ -1,8 +1,8 @@
 """Gradient boosting and AdaBoost: trees that grow one after another, each from what the others left over.
 
 The binned features are cached once, and only a residual or weight per row and fit changes from tree to tree. Every
-level is one aggregation of histograms by fit and node, so fits whose trees follow the same rules, such as the folds of
-one model, take no more Spark jobs than the longest of them.
+level is at most one aggregation of histograms by fit and node, which fits whose trees follow the same rules, such as
+the folds of one model, share.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark import RDD
 
 from fitledger.models.blocks import Block, FitBlocks, Part, StatefulBlocks, total, uniform
 from fitledger.models.catalog import ModelSpec
+from fitledger.models.lookahead import Lookahead
 from fitledger.models.splitting import Growth
 from fitledger.models.summaries import ExactSums, quantiles
 from fitledger.models.trees import NODE, Ensemble, Grown, Outline, Tree, descend, grow_across_blocks, leaves, open_roots
@@ -61,6 +62,7 @@ def fit_gradient_boosting(whole: RDD[Block], members: Sequence[Member], room: in
     lengths, rates = (np.array([spec.params[name] for spec in specs]) for name in ("n_estimators", "learning_rate"))
     sizes, limbs = (params["min_samples_split"], params["min_samples_leaf"]), len(steps.limbs.sums.grids)
     growth = Growth(n_features, n_features, params["max_depth"], 0, *sizes, target_limbs=limbs)
+    ahead = Lookahead(growth, rates) if params["loss"] == "squared_error" and growth.max_depth > 1 else None
 
     with StatefulBlocks(_binned(whole, members), attrgetter("y")) as residuals:
         bases = np.clip(steps.start(residuals.blocks), *zip(*((each.low, each.high) for each in outlines)))
@@ -68,7 +70,7 @@ def fit_gradient_boosting(whole: RDD[Block], members: Sequence[Member], room: in
         for stage in range(lengths[0]):
             fits = range(np.count_nonzero(lengths > stage))
             residuals.update(fits, partial(_residuals, step))
-            grown = steps.fit_trees(residuals.blocks, growth, stage, fits, room)
+            grown = steps.fit_trees(residuals.blocks, growth, stage, fits, room, ahead)
             for own, tree in zip(trees, grown.trees()):
                 own.append(tree)
             step, room = grown.nodes, room - grown.nodes.nbytes
@@ -145,7 +147,9 @@ class _GradientSteps:
             return self._means(blocks, by_fit, len(self.seeds))
         return quantiles(blocks, partial(_over_fits, by_fit), len(self.seeds), self.level)
 
-    def fit_trees(self, blocks: RDD[FitBlocks], growth: Growth, stage: int, fits: range, room: int) -> Grown:
+    def fit_trees(
+        self, blocks: RDD[FitBlocks], growth: Growth, stage: int, fits: range, room: int, ahead: Lookahead | None
+    ) -> Grown:
         """A tree per fit on the loss's gradient, with each leaf then set to the step that suits the loss itself."""
 
         def sizes_by_fit(fit: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +166,8 @@ class _GradientSteps:
         deltas = [np.inf] * len(fits)
         if self.loss == "huber":
             deltas = quantiles(blocks, partial(_over_fits, sizes_by_fit), len(fits), LOSS_QUANTILE)
-        grown = grow_across_blocks(blocks, open_roots(fits, 0), growth, partial(self._weigh, deltas, stage), room)
+        weigh = partial(self._weigh, deltas, stage)
+        grown = grow_across_blocks(blocks, open_roots(fits, 0), growth, weigh, room, ahead=ahead)
         nodes = grown.nodes
         if self.loss != "squared_error":
             nodes["value"] = quantiles(blocks, partial(_over_fits, by_leaf), len(nodes), self.level)

@@ -10,7 +10,8 @@ from pyspark import RDD
 
 from fitledger import limits
 from fitledger.models.blocks import Block, scramble, total
-from fitledger.models.splitting import Growth, bin_edges, to_bins, to_cells
+from fitledger.models.lookahead import CELLS_PER_ROOT, Lookahead
+from fitledger.models.splitting import Growth, Weighting, bin_edges, to_bins, to_cells
 from fitledger.models.summaries import Buckets
 
 # A row moves ``jump`` nodes ahead, and one more if its code is above ``cut``. A leaf has no jump and no code above it.
@@ -29,9 +30,6 @@ TARGET_PRECISION = 2**-28
 HISTOGRAM_BYTES_PER_PASS = 8 * 2**20
 HISTOGRAM_BYTES_IN_CACHE = 2 * 2**20
 
-# Given a block and a tree's number, the codes of its rows and their amounts in that tree.
-Weighting = Callable[[Any, int], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True, eq=False)
 class Outline:
@@ -176,37 +174,53 @@ def descend(
 
 
 def grow_across_blocks(
-    blocks: RDD, roots: np.ndarray, growth: Growth, weigh: Weighting, room: int, leave_up_to: float = 0
+    blocks: RDD,
+    roots: np.ndarray,
+    growth: Growth,
+    weigh: Weighting,
+    room: int,
+    leave_up_to: float = 0,
+    ahead: Lookahead | None = None,
 ) -> Grown:
     """Grow trees from histograms of coded blocks, with one pass for as many open nodes as fit into its budget.
 
-    The nodes travel with every pass, so growth is refused as soon as they take more than ``room`` bytes. While a whole
-    level fits into a pass, only the lighter of two siblings is counted; the other is what remains of their parent.
+    The nodes travel with every pass, so growth is refused as soon as they take more than ``room`` bytes.
     """
     trees, step, above = _Growing(roots, growth, leave_up_to), growth.nodes_within(HISTOGRAM_BYTES_PER_PASS), None
+    ahead = ahead if len(roots) * CELLS_PER_ROOT <= step else None
 
     def counted(stretch: np.ndarray) -> np.ndarray:
         return total(blocks, partial(_block_histogram, growth, weigh, trees.nodes.tobytes(), stretch.tobytes()))
 
     while len(frontier := trees.frontier):
         if len(frontier) > step or not growth.tries_every_feature or growth.random_cuts:
-            above, splits = None, []
-            for stretch in np.split(frontier, range(step, len(frontier), step)):
-                splits.append(growth.best_splits(stretch, counted(stretch)))
-            trees.split(join_records(splits))
+            above, ahead, stretches = None, None, np.split(frontier, range(step, len(frontier), step))
+            splits = join_records([growth.best_splits(stretch, counted(stretch)) for stretch in stretches])
         else:
-            left = np.flatnonzero((frontier["parent"][1:] == frontier["parent"][:-1]) & (above is not None))
-            is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
-            heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
-            is_counted = np.bincount(heavier, minlength=len(frontier)) == 0
-            sums = counted(frontier.compress(is_counted)).take(is_counted.cumsum() - 1, axis=2)
-            if len(heavier):
-                sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
-            trees.split(growth.best_splits(frontier, above := sums))
+            foreseen = ahead and ahead.histograms(blocks, weigh, trees.nodes, frontier)
+            above = _whole_level(counted, frontier, above) if foreseen is None else foreseen
+            splits = growth.best_splits(frontier, above)
+        if ahead:
+            ahead.follow(frontier, above, splits)
+        trees.split(splits)
         limits.check_model_size(trees.n_bytes, room)
     return trees.result()
 
 
+def _whole_level(
+    counted: Callable[[np.ndarray], np.ndarray], frontier: np.ndarray, above: np.ndarray | None
+) -> np.ndarray:
+    """Given the level ``above``, only the lighter of two siblings is counted. The other is the rest of their parent."""
+    left = np.flatnonzero((frontier["parent"][1:] == frontier["parent"][:-1]) & (above is not None))
+    is_left_lighter = frontier["weight"][left] < frontier["weight"][left + 1]
+    heavier, lighter = left + is_left_lighter, left + ~is_left_lighter
+    is_counted = np.bincount(heavier, minlength=len(frontier)) == 0
+    sums = counted(frontier.compress(is_counted)).take(is_counted.cumsum() - 1, axis=2)
+    if len(heavier):
+        sums[:, :, heavier] = above.take(frontier["parent"][heavier], axis=2) - sums.take(lighter, axis=2)
+    return sums
+
+
 def _block_histogram(growth: Growth, weigh: Weighting, node_bytes: bytes, open_bytes: bytes, block: Any) -> np.ndarray:
     nodes, frontier, parts = np.frombuffer(node_bytes, NODE), np.frombuffer(open_bytes, OPEN_NODE), []
     for own in np.split(frontier, np.flatnonzero(np.diff(frontier["tree"])) + 1):

@@ -124,7 +124,7 @@ def stepped_rows():
     return Block(np.arange(300), x, np.sin(x[:, 0]) + x[:, 1])
 
 
-def test_boosted_models_share_one_job_per_level(spark, stepped_rows):
+def test_boosted_models_share_their_jobs_and_later_trees_need_one_less(spark, stepped_rows):
     shape = {"n_estimators": 4, "max_depth": 3}
     specs = [ModelSpec.of("gradient_boosting", learning_rate=rate, **shape) for rate in (0.1, 0.2, 0.3)]
     with dataset_of(spark, stepped_rows) as train:
@@ -133,22 +133,23 @@ def test_boosted_models_share_one_job_per_level(spark, stepped_rows):
         for spec in specs:
             fit(spec, train, specs)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    n_levels, n_checkpoints = 4 * 3, 1
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) == 1 + n_levels + n_checkpoints
+    n_passes, n_checkpoints = 3 + 2 + 2 + 2, 1
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) == 1 + n_passes + n_checkpoints
 
 
 def test_boosting_survives_losing_every_cached_block(spark, stepped_rows, monkeypatch):
     spec, x, y = ModelSpec.of("gradient_boosting", n_estimators=6, max_depth=1), stepped_rows.x, stepped_rows.y
-    total = RDD.treeReduce
+    collect, lost = RDD.collect, []
 
     def after_losing_the_cache(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return total(*arguments)
+            lost.append(cached.unpersist(True))
+        return collect(*arguments)
 
-    monkeypatch.setattr(RDD, "treeReduce", after_losing_the_cache)
+    monkeypatch.setattr(RDD, "collect", after_losing_the_cache)
     monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 4)
     expected = np.full(len(y), y.mean())
     for _ in range(6):
         expected += 0.1 * exhaustive_tree(x, y - expected, 1)
     assert predict(spark, fit_all(spark, [spec], stepped_rows)[spec], x) == pytest.approx(expected, abs=1e-9)
+    assert len(lost) > 6

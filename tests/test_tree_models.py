@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from fitledger import limits
-from fitledger.models import blocks, forests, queries, trees
+from fitledger.models import blocks, boosting, forests, queries, trees
 from fitledger.models.blocks import Block, Part
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset
 from fitledger.models.fitting import Job, fit, related_jobs
+from fitledger.models.lookahead import Lookahead
 from fitledger.models.summaries import Buckets, ExactSums, quantiles
 from fitledger.models.tuning import cross_validate
 from fitledger.sources.schemas import FEATURES
@@ -250,6 +251,24 @@ def test_a_boosted_model_does_not_depend_on_the_fits_beside_it(spark, sides, in_
     assert stacked.predictor.nodes.tobytes() == alone.predictor.nodes.tobytes()
 
 
+def test_guessing_the_next_root_changes_no_tree_whether_right_or_wrong(spark, sides, monkeypatch):
+    spec = ModelSpec.of("gradient_boosting", n_estimators=8, max_depth=3, min_samples_leaf=30)
+    specs = [spec, spec.with_params(n_estimators=4, learning_rate=1.0, subsample=0.2)]
+    of_children, were_right = Lookahead._of_children, set()
+
+    def noted(*arguments):
+        were_right.add((found := of_children(*arguments)) is not None)
+        return found
+
+    def nodes():
+        return [model.predictor.nodes.tobytes() for model in fit_all(spark, specs, sides[0]).values()]
+
+    monkeypatch.setattr(Lookahead, "_of_children", noted)
+    with_guesses = nodes()
+    monkeypatch.setattr(boosting, "Lookahead", lambda *_: None)
+    assert with_guesses == nodes() and were_right == {True, False}
+
+
 def test_a_forest_too_large_to_broadcast_is_scored_by_a_join(spark, coarse_rows):
     spec, x, y = ModelSpec.of("random_forest", n_estimators=3, max_depth=5, bootstrap=False), *coarse_rows[1:3]
     with as_if_large(spark, rows_per_task=400, broadcast_bytes=1500), dataset_of(spark, coarse_rows) as train:
