@@ -32,6 +32,24 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative longs. Sorting them with their positions in the low bits is far faster."""
+    place_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 63, 0)
+    order = np.sort(values >> lost_bits << place_bits | np.arange(len(values))) & (2**place_bits - 1)
+    # A second sort has to move only the few values that differ in nothing but their lost bits.
+    return order.take(np.argsort(values.take(order), kind="stable")) if lost_bits else order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative longs in rising order, where each first occurs, and which of them each is."""
+    order = sort_order(values)
+    is_first, places = np.diff(values.take(order), prepend=-1) > 0, np.empty_like(order)
+    places[order] = is_first.cumsum() - 1
+    firsts = order.compress(is_first)
+    return values.take(firsts), firsts, places
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. A larger item has a slice of its own."""
     offsets, start = offsets_of(sizes), 0

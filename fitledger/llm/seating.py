@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 
-from fitledger.llm.arrays import offsets_of, scramble
+from fitledger.llm.arrays import distinct, offsets_of, scramble
 
 # What is summed over the corpus for each n-gram below the highest order: as a dish, the customers that its children's
 # tables have just sent, and the customers and tables it has seated; as a context, the same over all its dishes.
@@ -42,12 +42,10 @@ class Ngrams:
         keys, parents, contexts, ending = [root, word_keys], [root, to_root], [root, to_root], words
         for _ in range(1, order):
             first = sum(map(len, keys[:-1]))
-            pairs, longer = np.unique(np.roll(ending, 1) * len(word_keys) + words, return_inverse=True)
+            pairs, met_at, longer = distinct(np.roll(ending, 1) * len(word_keys) + words)
             context, word = np.divmod(pairs, len(word_keys))
-            parent = np.empty_like(pairs)
-            parent[longer] = ending
             keys.append(scramble(scramble(keys[-1])[context] ^ word_keys[word]))
-            parents.append(first + parent)
+            parents.append(first + ending[met_at])
             contexts.append(first + context)
             ending = longer
         bounds = offsets_of(list(map(len, keys)))

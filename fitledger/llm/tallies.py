@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitledger.llm.arrays import offsets_of, run_starts, scramble
+from fitledger.llm.arrays import distinct, offsets_of, run_starts, scramble, sort_order
 from fitledger.llm.frames import saved
 
 BLOCK_SCHEMA = "group long, role string, sender long, arrays array<binary>"
@@ -40,18 +40,21 @@ BlocksByRole = dict[str, list[Block]]
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers. Bytes of equal significance are stored together, so unused ones cost nothing."""
-    values = values.astype(np.int64).ravel()
+    values = values.astype(np.int64, copy=False).ravel()
     unsigned = ((values << 1) ^ (values >> 63)).view("<u8")
     width = max((int(unsigned.max(initial=0)).bit_length() + 7) // 8, 1)
-    return bytes([width]) + zstandard.compress(unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+    planes = np.ascontiguousarray(unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    padded = np.zeros((planes.shape[1], 8), np.uint8)
-    padded[:, : len(planes)] = planes.T
-    unsigned = padded.view("<u8").ravel()
-    return ((unsigned >> 1) ^ -(unsigned & 1)).view(np.int64)
+    size = next(size for size in (1, 2, 4, 8) if size >= len(planes))
+    padded = np.zeros((planes.shape[1], size), np.uint8)
+    for place, plane in enumerate(planes):
+        padded[:, place] = plane
+    unsigned = padded.view(f"<u{size}").ravel()
+    return ((unsigned >> 1) ^ -(unsigned & 1)).view(f"i{size}").astype(np.int64, copy=False)
 
 
 def block_table(blocks: Iterable[Block]) -> pa.Table:
@@ -109,8 +112,8 @@ class Route:
 
     def scatter(self, role: str, sender: int, keys: np.ndarray, counts: np.ndarray, hop: int = 0) -> Iterator[Block]:
         """Cut distinct keys, and their columns of ``counts``, into one block for each next stop."""
-        order, place = np.argsort(keys), self.fan_out ** (self.hops - 1 - hop)
-        keys, counts, n_shards = keys[order], counts[:, order], self.fan_out**self.hops
+        order, place = sort_order(keys), self.fan_out ** (self.hops - 1 - hop)
+        keys, counts, n_shards = keys[order], counts.take(order, axis=1), self.fan_out**self.hops
         here = sender if hop else int(scramble(np.array([sender]))[0]) % n_shards
         digits = (keys >> 1) // ((2**62 // n_shards + 1) * place)
         starts = run_starts(digits).tolist()
@@ -148,9 +151,9 @@ class Delivery(NamedTuple):
 def gather(answers: list[Block], keys: np.ndarray) -> np.ndarray:
     """The answers of all shards to one ``Route.scatter``, with a column for each key in its original place."""
     in_key_order = np.hstack([unpack(data).reshape(-1, int.from_bytes(n_keys)) for *_, (n_keys, data) in answers])
-    columns = np.empty_like(in_key_order)
-    columns[:, np.argsort(keys)] = in_key_order
-    return columns
+    places = np.empty_like(keys)
+    places[sort_order(keys)] = np.arange(len(keys))
+    return in_key_order.take(places, axis=1)
 
 
 def add_up(shard: int, blocks: BlocksByRole, total_as: tuple[str, int] | None = None) -> pa.Table:
@@ -176,7 +179,7 @@ def look_up(_: int, blocks: BlocksByRole, n_versions: int, n_counts: int) -> pa.
         found = np.zeros((n_versions, n_counts, len(wanted)), np.int64)
         for version, (keys, totals) in versions.items():
             places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found[version] = totals[:, places] * (keys[places] == wanted)
+            found[version] = totals.take(places, axis=1) * (keys[places] == wanted)
         answers.append(_answer(request, np.diff(found, axis=0, prepend=0)))
     return block_table(answers)
 
@@ -186,7 +189,7 @@ class _Merged:
 
     def __init__(self, blocks: list[Block]) -> None:
         keys, counts = zip(*map(_unpack_entries, blocks))
-        self.keys, self._firsts, self._places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        self.keys, self._firsts, self._places = distinct(np.concatenate(keys))
         sums = [np.bincount(self._places, row) for row in np.hstack(counts)]
         self.totals = np.array(sums, np.int64).reshape(-1, len(self.keys))
         self._blocks, self._bounds = blocks, offsets_of(list(map(len, keys)))
@@ -195,7 +198,7 @@ class _Merged:
         """Each sender's columns of ``values``. For parts, the last row goes to the first sender of a key alone."""
         for block, start, end in zip(self._blocks, self._bounds, self._bounds[1:]):
             if block.role != "fixed":
-                columns = values[:, own := self._places[start:end]]
+                columns = values.take(own := self._places[start:end], axis=1)
                 if block.role == "part":
                     columns[-1] *= self._firsts[own] == np.arange(start, end)
                 yield _answer(block, columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fitledger.llm.arrays import scramble
+from fitledger.llm.arrays import distinct, scramble, sort_order
 from fitledger.llm.perplexity import score_texts
 from fitledger.llm.seating import Ngrams, PitmanYor, draw_tables, first_seating, seating_totals
 from fitledger.llm.tallies import pack, unpack
@@ -76,10 +76,17 @@ def textbook_sampler(texts, asked, discount=0.75, strength=1.0, sweeps=150):
 
 
 def test_packed_integers_come_back():
-    for values in ([], [0, 0], [1, -300, 2**40], [-(2**63), 2**63 - 1]):
+    for values in ([], [0, 0], [1, -300, 2**40], *([-(2**bits), 2**bits - 1] for bits in range(64))):
         assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
+@pytest.mark.parametrize(("low", "high", "size"), [(0, 1, 0), (0, 40, 999), (0, 2**63, 999), (2**63 - 5000, 2**63, 999)])
+def test_keys_are_sorted_and_told_apart_down_to_their_last_bit(low, high, size):
+    keys = np.random.default_rng(0).integers(low, high, size)
+    assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
+    assert all(map(np.array_equal, distinct(keys), np.unique(keys, return_index=True, return_inverse=True)))
+
+
 @pytest.mark.parametrize("customers", [2, 30, 65, 2000])
 @pytest.mark.parametrize("pull", [0.01, 3.0, 400.0])
 def test_tables_are_drawn_from_their_conditional_distribution(customers, pull):
