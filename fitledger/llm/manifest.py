@@ -97,6 +97,24 @@ class Manifest:
         folded = proved.withColumn("folded_root", fold(F.col("digest"), F.col("proof"))).drop("digest")
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """The ids at which a whole table departs from the manifest. Unlike ``verify``, this notices lost rows too.
+
+        Each has the number of its leaves that no row matches (``n_missing``), of its rows that no leaf matches
+        (``n_unlisted``), and as ``change`` 'removed', 'added' or, with both, 'altered'. Repeats count, and null is an
+        id like any other. Other columns are ignored, and of an empty table every id is removed.
+        """
+        listed = self._entries().select("key", "digest", F.lit(-1).alias("surplus"))
+        offered = rows.select(_key(self.layout.id_col), self.layout.leaf(), F.lit(1))
+        leaves = listed.union(offered).groupBy("key", "digest").agg(F.sum("surplus").alias("surplus"))
+        n_missing, n_unlisted = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (-1, 1))
+        per_id = leaves.where("surplus != 0").groupBy(F.col("key.id").alias(self.layout.id_col))
+        return per_id.agg(
+            F.when(n_missing == 0, "added").when(n_unlisted == 0, "removed").otherwise("altered").alias("change"),
+            n_missing.alias("n_missing"),
+            n_unlisted.alias("n_unlisted"),
+        )
+
     def _entries(self) -> DataFrame:
         """Leaves of one parent have the same ancestors, so only the first, their ``anchor``, has to look for them."""
         anchor = (F.col("lo") - F.col("place") % self.layout.arity).alias("anchor")

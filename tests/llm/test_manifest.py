@@ -98,6 +98,26 @@ def test_chosen_proofs_fold_to_the_root(spark):
     assert sorted(proofs.select("doc_id", "subroot", "folded").collect()) == [(row[0], root, root) for row in rows[:2]]
 
 
+def test_lost_repeated_and_altered_rows_are_differences(spark):
+    kept, lost, repeated, altered = ((n, "web", "en", 4, "text") for n in range(4))
+    without_id = (None, None, None, None, None)
+    published = [kept, lost, repeated, altered, without_id, without_id]
+    manifest = build_manifest(table_of(spark, published))
+
+    def differences(rows):
+        return {doc_id: tuple(found) for doc_id, *found in manifest.differences(table_of(spark, rows)).collect()}
+
+    assert differences([kept, *[repeated] * 3, (*altered[:4], ""), without_id, (9, None, "de", 0, "x" * 10**6)]) == {
+        None: ("removed", 1, 0),
+        1: ("removed", 1, 0),
+        2: ("added", 0, 2),
+        3: ("altered", 1, 1),
+        9: ("added", 0, 1),
+    }
+    assert differences(published[::-1]) == {}
+    assert differences([]) == dict.fromkeys(range(4), ("removed", 1, 0)) | {None: ("removed", 2, 0)}
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_a_tree_without_inner_nodes(spark, n_rows):
     (row,) = in_groups({"en": 1})

@@ -80,7 +80,7 @@ def test_packed_integers_come_back():
         assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
-@pytest.mark.parametrize(("low", "high", "size"), [(0, 1, 0), (0, 40, 999), (0, 2**63, 999), (2**63 - 5000, 2**63, 999)])
+@pytest.mark.parametrize(("low", "high", "size"), [(0, 1, 0), (0, 40, 999), (0, 2**63, 999), (2**63 - 999, 2**63, 999)])
 def test_keys_are_sorted_and_told_apart_down_to_their_last_bit(low, high, size):
     keys = np.random.default_rng(0).integers(low, high, size)
     assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
