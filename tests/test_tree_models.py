@@ -12,10 +12,11 @@ from fitledger.models import blocks, boosting, forests, queries, trees
 from fitledger.models.blocks import Block, Part
 from fitledger.models.catalog import ModelSpec
 from fitledger.models.data import Columns, Dataset
+from fitledger.models.fitted import ForestModel
 from fitledger.models.fitting import Job, fit, related_jobs
 from fitledger.models.lookahead import Lookahead
 from fitledger.models.summaries import Buckets, ExactSums, quantiles
-from fitledger.models.tuning import cross_validate
+from fitledger.models.tuning import cross_validate, grid
 from fitledger.sources.schemas import FEATURES
 from tests.support import (
     apply_terms,
@@ -306,6 +307,20 @@ def test_a_forest_too_large_to_broadcast_is_cross_validated(spark, coarse_rows):
     assert [row.n_rows for row in found] == [len(own.y) for _, own in in_folds(coarse_rows, 2)]
 
 
+@pytest.mark.parametrize("model_type", ["random_forest", "extra_trees"])
+def test_a_search_scores_its_forests_without_collecting_them(spark, coarse_rows, monkeypatch, model_type):
+    specs = grid(model_type, {"max_depth": (1, 3, None), "n_estimators": (1, 3)})
+    train, held_out = in_folds(coarse_rows, 2)[0]
+    forest = fit_all(spark, specs[-1:], train)[specs[-1]].remote_predictor()()
+    expected = [r2(held_out.y, forest.reduced_to(spec.params).predict(held_out.x)) for spec in specs]
+
+    monkeypatch.setattr(ForestModel, "_to_broadcast", lambda _: pytest.fail("A forest was collected."))
+    with finely_partitioned(spark, block_rows=100, rows_per_task=200), dataset_of(spark, coarse_rows) as rows:
+        scores = sorted(cross_validate(rows, specs, 2).where("fold = 0").collect())
+    assert [row.r2_score for row in scores] == pytest.approx(expected, abs=1e-12)
+    assert {row.n_rows for row in scores} == {len(held_out.y)}
+
+
 def test_boosted_models_are_fitted_together_only_within_the_broadcast_limit(spark):
     jobs = [Job(ModelSpec.of("gradient_boosting", learning_rate=rate / 10)) for rate in range(1, 6)]
     assert list(map(len, related_jobs(spark, jobs))) == [5]
