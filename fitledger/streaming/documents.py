@@ -1,47 +1,60 @@
-"""A stream of the JSON files that arrive in a folder, whatever they are called."""
+"""A stream of the JSON files that arrive in a folder, whatever they are called and however many they are."""
+
+import math
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitledger import limits
 from fitledger.session import materialize
 from fitledger.sources import files
 from fitledger.sources.folders import Folder
 from fitledger.streaming.folders import StreamFolders
 
-# The paths that Spark's file source passes over.
-HIDDEN = r"(\A|/)(\.|_[^/=]*(/|\z))"
-DOCUMENT_COLUMNS = "file_path string, body string"
+LIST_COLUMNS = "file_path string, n_bytes bigint"
 
 
 class ArrivingDocuments:
-    """Files with hidden names are fetched into an inbox beside the stream's progress, and stream from there."""
+    """Executors note new files in *lists* beside the stream's progress, and each batch opens the files of its lists.
+
+    Spark's own file source would pass over hidden names, and keep an entry for every file ever seen in the driver.
+    """
 
     def __init__(self, spark: SparkSession, folders: StreamFolders):
         self.spark = spark
         self.folders = folders
-        self._inbox = f"{folders.checkpoint}/inbox"
+        self._folder = Folder.at(spark, folders.input)
+        self._lists = f"{folders.checkpoint}/lists"
+        self._lists_per_batch = math.ceil(folders.files_per_batch / limits.rows_per_task(spark))
 
     def stream(self) -> DataFrame:
         """The ``file_path`` and whole ``body`` of each file that is not empty.
 
-        A stream that keeps running has a batch at every poll, even an empty one, in which to call ``fetch_hidden``.
+        A stream that keeps running has a batch at every poll, even an empty one, in which to call ``list_arrivals``.
         """
-        self.fetch_hidden()
-        visible = self.folders.reader(self.spark).text(self.folders.input, wholetext=True, pathGlobFilter="*.json")
-        hidden = self.folders.reader(self.spark).schema(DOCUMENT_COLUMNS).parquet(self._inbox)
-        documents = hidden.union(visible.select("_metadata.file_path", "value"))
+        self.list_arrivals()
+        lists = replace(self.folders, input=self._lists, files_per_batch=self._lists_per_batch)
+        documents = self._folder.with_content(lists.read(self.spark, LIST_COLUMNS)).select(
+            F.concat(F.lit(f"{self._folder.uri}/"), "file_path").alias("file_path"),
+            F.col("content").cast("string").alias("body"),
+        )
         if not self.folders.poll_interval:
             return documents
         ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         return documents.union(ticks.where(F.col("value") < 0).select(F.lit(""), F.lit("")))
 
-    def fetch_hidden(self) -> None:
-        folder, path = Folder.at(self.spark, self.folders.input), F.col("file_path")
-        listed = folder.listing(self.spark).where(path.rlike(HIDDEN) & path.endswith(".json") & (F.col("n_bytes") > 0))
-        new = listed.withColumn("full_path", F.concat(F.lit(f"{folder.uri}/"), path))
-        if files.exists(self.spark, self._inbox):
-            fetched = self.spark.read.schema(DOCUMENT_COLUMNS).parquet(self._inbox).select(path.alias("full_path"))
-            if (new := materialize(new.join(fetched, "full_path", "anti"))).isEmpty():
-                return
-        bodies = folder.with_content(new).selectExpr("full_path AS file_path", "string(content) AS body")
-        bodies.write.parquet(self._inbox, "append")
+    def list_arrivals(self) -> None:
+        """Note the files that no list has yet. Files that arrived at about the same time share a list."""
+        new = self._folder.listing(self.spark).where(F.col("file_path").endswith(".json") & (F.col("n_bytes") > 0))
+        if has_lists := files.exists(self.spark, self._lists):
+            known = self.spark.read.schema(LIST_COLUMNS).parquet(self._lists, recursiveFileLookup=True)
+            new = materialize(new.join(known, "file_path", "anti"))
+        per_list = self.folders.files_per_batch // self._lists_per_batch
+        if (n_lists := math.ceil(new.count() / per_list)) or not has_lists:
+            by_arrival = "modified_at", "file_path"
+            n_tasks = math.ceil(max(n_lists, 1) / max(limits.rows_per_task(self.spark) // per_list, 1))
+            ordered = new.repartitionByRange(n_tasks, *by_arrival).sortWithinPartitions(*by_arrival).drop("modified_at")
+            # A folder of its own, so that no later write commits what a stopped one has left behind.
+            ordered.write.option("maxRecordsPerFile", per_list).parquet(f"{self._lists}/{uuid.uuid4().hex}")

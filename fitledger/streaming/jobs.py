@@ -51,7 +51,7 @@ def raise_failure_alerts(spark: SparkSession, folders: StreamFolders) -> Streami
     def write(seen: DataFrame, batch_no: int) -> None:
         folders.append(seen, batch_no, partial(_new_and_invalid, folders.ledger(spark), batch_no))
         if folders.poll_interval:
-            documents.fetch_hidden()
+            documents.list_arrivals()
 
     return folders.for_each_batch(sightings(parsed.where(F.isnotnull("reason") | F.isnotnull("alert_level"))), write)
 

@@ -155,3 +155,15 @@ def test_a_running_stream_notices_a_file_with_a_hidden_name(spark, folders):
             assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
+
+
+def test_the_alert_stream_keeps_track_of_lists_rather_than_of_every_file(spark, folders):
+    for number in range(40):
+        # Made up for the test: every file but one is cut off.
+        Path(folders.input, f"{number}.json").write_text("{" if number else event("task_failed", 0))
+    query = jobs.raise_failure_alerts(spark, replace(folders, files_per_batch=20))
+    query.awaitTermination()
+    logs = Path(folders.checkpoint).glob("sources/*/[0-9]*")
+    assert sum(log.read_text().count('"path"') for log in logs) == 2
+    assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 2
+    assert (folders.appended(spark).count(), folders.appended(spark, "quarantined").count()) == (1, 39)
