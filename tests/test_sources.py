@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fitledger.sources import ingest, queries, report_files, stored
 from fitledger.sources.feature_tables import read_feature_table
+from fitledger.sources.folders import Folder
 from fitledger.sources.formats import read_table, write_table
 from fitledger.sources.raw_files import read_source_files
 from fitledger.sources.schemas import SCHEMAS, VALUES, load
@@ -112,6 +113,14 @@ class TestIngest:
         ingest.ingest_datasets(read_source_files(spark, str(sources)), output, force=True)
         assert self.texts(spark, output)[1][1] == "5 6\n"
 
+    @pytest.mark.parametrize("is_mounted", [True, False])
+    def test_tasks_put_the_texts_in_place_themselves(self, spark, sources, tmp_path, monkeypatch, is_mounted):
+        monkeypatch.setattr(Folder, "is_mounted", is_mounted)
+        ingest.ingest_datasets(read_source_files(spark, str(sources)), f"{tmp_path}/out")
+        texts = {dataset: text for dataset, (_, text) in self.texts(spark, f"{tmp_path}/out").items()}
+        assert texts == {1: "1 2\n3 4\n"} | {dataset: f"{dataset} 0\n" for dataset in range(3, 9)}
+        assert any(tmp_path.glob("out/texts/*/_SUCCESS")) != is_mounted
+
     def test_a_stopped_job_finishes_only_the_rest(self, spark, sources, tmp_path, monkeypatch):
         output, write_texts = f"{tmp_path}/out", ingest._write_texts
 
