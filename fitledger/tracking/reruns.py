@@ -1,13 +1,15 @@
 """Reruns: runs that bear the name of an earlier run in their experiment, and whether they gave the same result."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitledger import limits
 from fitledger.functions.maps import or_empty
 from fitledger.functions.numbers import finite, is_finite
-from fitledger.operators.joins import balanced_join
+from fitledger.operators.joins import balanced_join, copy_to_shards, deal_to_shards, hot_keys
 from fitledger.operators.metrics import TOLERANCE
 from fitledger.operators.profile import fingerprint
 from fitledger.operators.ranking import with_previous
@@ -23,7 +25,7 @@ def _with_previous_run(runs: DataFrame, columns: Sequence[str] = ()) -> DataFram
 
 
 def _usable_predictions(predictions: DataFrame) -> DataFrame:
-    return without_copies(predictions.where(is_finite("predicted")).select("run_id", KEY, "predicted"))
+    return predictions.where(is_finite("predicted")).select("run_id", KEY, "predicted")
 
 
 def compare_records(runs: DataFrame) -> DataFrame:
@@ -60,10 +62,15 @@ def compare_records(runs: DataFrame) -> DataFrame:
 
 
 def compare_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Compare each rerun's predictions, tract by tract, with those of the last run before it that has any."""
-    points = _usable_predictions(predictions)
+    """Compare each rerun's predictions, tract by tract, with those of the last run before it that has any.
+
+    The predictions are shuffled into as many tasks as their number calls for, so no task grows with the table.
+    """
+    spark, usable, run = predictions.sparkSession, _usable_predictions(predictions), ["run_id"]
+    n_tasks = max(limits.task_count(spark), math.ceil(2 * predictions.count() / limits.rows_per_task(spark)))
+    points = without_copies(usable.repartition(n_tasks, "run_id", KEY))
     names = runs.select("run_id", "experiment", "run_name", "start_time")
-    pairs = _with_previous_run(materialize(names.join(points.select("run_id").distinct(), "run_id")))
+    pairs = _with_previous_run(materialize(names.join(usable.select("run_id").distinct(), "run_id")))
 
     # A run takes part in at most two comparisons: as the newer side of one and the older side of the next.
     roles = (
@@ -72,11 +79,14 @@ def compare_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.collect_list("pair").alias("pairs"))
     )
-    # Once stored, the roles are shuffled for the join like the points, which lets Spark split a very large run.
+    large, shard = materialize(hot_keys(usable, run, [KEY])), [*run, "shard"]
+    points = deal_to_shards(points, large, run, [KEY], "shard").repartition(n_tasks, *shard)
+    roles = copy_to_shards(roles, large, run, "shard").repartition(n_tasks, *shard)
     is_newer = F.col("run_id") == F.col("pair.run_id")
     aligned = (
-        points.join(materialize(roles), "run_id")
-        .withColumn("pair", F.explode("pairs"))
+        points.join(roles, shard)
+        .select("run_id", KEY, "predicted", F.explode("pairs").alias("pair"))
+        .repartition(n_tasks, "pair", KEY)
         .groupBy("pair", KEY)
         .agg(
             F.max(F.when(is_newer, F.col("predicted"))).alias("new"),
@@ -99,6 +109,6 @@ def prediction_fingerprints(predictions: DataFrame) -> DataFrame:
 
     Equal hashes find bit-identical results across any number of runs, whatever their names, without pairing them up.
     """
-    hashes = materialize(fingerprint(_usable_predictions(predictions), ["run_id"]))
+    hashes = materialize(fingerprint(without_copies(_usable_predictions(predictions)), ["run_id"]))
     firsts = hashes.groupBy("fingerprint").agg(F.min("run_id").alias("first_run_id"))
     return balanced_join(hashes, firsts, ["fingerprint"], ["run_id"]).select(*hashes.columns, "first_run_id")

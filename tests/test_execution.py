@@ -17,7 +17,8 @@ from fitledger.queries import all_queries
 from fitledger.session import materialize, scratch_folder, side_by_side
 from fitledger.sources.schemas import load
 from fitledger.tracking.predictions import error_quantiles, store_errors
-from tests.support import dataset_of, exhaustive_tree, fit_all, predict, settings, table_of
+from fitledger.tracking.reruns import compare_predictions
+from tests.support import as_if_large, dataset_of, exhaustive_tree, fit_all, predict, settings, table_of
 
 
 def plan_of(rows) -> str:
@@ -90,6 +91,15 @@ def test_a_very_large_run_is_split_when_it_meets_the_run_table(spark):
     assert "skew=true" in plan_of(found)
 
 
+def test_reruns_are_compared_in_more_tasks_as_their_predictions_grow(spark):
+    points = spark.range(2000).selectExpr("id % 2 AS run_id", "id DIV 2 + id % 2 AS tract_id", "1d AS predicted")
+    runs = table_of(spark, "runs", [{"run_id": run_id, "experiment": "e", "run_name": "n"} for run_id in (0, 1)])
+    with as_if_large(spark, rows_per_task=200):
+        compared = compare_predictions(runs, points)
+        assert re.findall(r"hashpartitioning\([^)]*tract_id#\d+L, (\d+)\)", plan_of(compared)) == ["20", "20"]
+        assert compared.collect() == [(1, 0, 999, 1, 1, 0.0, False)]
+
+
 def test_training_rows_never_leave_the_executors(spark, monkeypatch):
     """Few enough rows to fit anywhere, and still no action returns more than a fraction of their bytes."""
     n_rows, largest = 50_000, []
