@@ -1,3 +1,4 @@
+import tracemalloc
 from contextlib import nullcontext
 
 import numpy as np
@@ -5,8 +6,9 @@ import pytest
 
 from fitledger import limits
 from fitledger.models import queries
+from fitledger.models.blocks import Block
 from fitledger.models.data import Columns
-from fitledger.models.neighbors import Search, with_neighbors
+from fitledger.models.neighbors import Index, Search, with_neighbors
 from tests.support import as_if_large, by_key, split_in_memory
 
 COLUMNS = Columns("id", ("a", "b", "c"), "y")
@@ -62,3 +64,16 @@ def test_the_approximate_search_finds_nearly_all_true_neighbors_on_any_cluster(s
 def test_settings_out_of_range_are_rejected(k, p):
     with pytest.raises(ValueError):
         Search(k, p)
+
+
+def test_many_rows_around_one_leaf_are_searched_in_little_memory():
+    draw = np.random.default_rng(8)
+    train, asked = draw.random((128, 2)), draw.random((50_000, 2))
+    index = Index(Block(np.arange(128), train, np.zeros(128)), Search(2))
+    tracemalloc.start()
+    asking, near, _ = index.nearest(asked)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = np.argsort(np.square(asked[::50, None] - train).sum(axis=2), axis=1)[:, :2]
+    assert np.array_equal(asking, np.arange(50_000).repeat(2)) and np.array_equal(near.reshape(-1, 2)[::50], expected)
+    assert peak < 20 * 2**20
