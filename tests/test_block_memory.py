@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitledger.models import blocks
+from fitledger.models import blocks, linear
 from fitledger.models.blocks import BLOCK_ROWS, Block, Part, lists
 
 
@@ -31,3 +31,11 @@ def test_a_block_is_packed_with_one_copy_and_read_without_any(block):
     found, to_read = with_peak(lambda: Part().training(blocks._unpack(packed["block"][0].as_buffer())))
     assert all(map(np.array_equal, found[:3], block[:3]))
     assert to_pack < 1.5 * block.x.nbytes and to_read < block.x.nbytes / 10
+
+
+def test_a_huber_pass_needs_less_memory_than_its_block(block):
+    arguments = linear.Robust(np.full(13, 0.9), 0.0, 0.3), 1.35, np.zeros(14), block
+    (gram, losses), peak = with_peak(lambda: linear._huber_sums(*arguments))
+    assert peak < block.x.nbytes
+    whole_gram, whole_losses = linear._huber_slice(*arguments)
+    assert gram == pytest.approx(whole_gram, rel=1e-9) and losses == pytest.approx(whole_losses, rel=1e-12)
