@@ -46,6 +46,21 @@ def peak_of(work):
         tracemalloc.stop()
 
 
+def test_trees_that_agree_in_their_first_cuts_share_their_shuffled_rows(monkeypatch):
+    block = stepped(20_000)
+    crowns = crowns_of(block, 8, Growth(13, 13, 4, 1, target_limbs=2), BOOTSTRAP, 20_000)
+
+    def shuffled_and_grown():
+        parcels = parcels_of(crowns, block)
+        grown = sorted(branches._grow(crowns, crowns.teams(), parcels))
+        return sum(len(rows) + len(draws) for _, rows, draws in parcels), grown
+
+    in_teams, grown_in_teams = shuffled_and_grown()
+    monkeypatch.setattr(branches, "LARGEST_TEAM", 1)
+    alone, grown_alone = shuffled_and_grown()
+    assert in_teams < alone / 3 and grown_in_teams == grown_alone and len(grown_alone) == 16
+
+
 def test_the_largest_branch_needs_less_memory_than_its_rows_as_doubles():
     block = stepped(500_000)
     crowns = crowns_of(block, 1, Growth(13, 13, 10, 1, target_limbs=2), Resampling(1, False, 1.0, SUMS), 500_000)
