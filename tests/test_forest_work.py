@@ -61,6 +61,17 @@ def test_trees_that_agree_in_their_first_cuts_share_their_shuffled_rows(monkeypa
     assert in_teams < alone / 3 and grown_in_teams == grown_alone and len(grown_alone) == 16
 
 
+def test_a_shallow_forest_on_many_rows_is_finished_without_branches(spark):
+    rows, spec = stepped(600), ModelSpec.of("random_forest", n_estimators=forests.TREES_AT_ONCE, max_depth=3)
+    rows = rows._replace(x=rows.x.astype(float))
+    with as_if_large(spark, rows_per_task=500):
+        by_passes = fit_all(spark, [spec], rows)[spec]
+    by_branches = fit_all(spark, [spec], rows)[spec]
+    assert by_passes.table.count() == 0 < by_branches.table.count()
+    assert list(predict(spark, by_passes, rows.x)) == list(predict(spark, by_branches, rows.x))
+    assert by_passes.importances() == pytest.approx(by_branches.importances(), abs=1e-12)
+
+
 def test_the_largest_branch_needs_less_memory_than_its_rows_as_doubles():
     block = stepped(500_000)
     crowns = crowns_of(block, 1, Growth(13, 13, 10, 1, target_limbs=2), Resampling(1, False, 1.0, SUMS), 500_000)
