@@ -72,6 +72,13 @@ def test_a_shallow_forest_on_many_rows_is_finished_without_branches(spark):
     assert by_passes.importances() == pytest.approx(by_branches.importances(), abs=1e-12)
 
 
+def test_trees_with_the_same_cuts_search_for_their_rows_once_per_pass(monkeypatch):
+    descend, searches = trees.descend, []
+    monkeypatch.setattr(trees, "descend", lambda *arguments: searches.append(1) or descend(*arguments))
+    crowns_of(stepped(5000), 8, Growth(13, 13, 2, 1, target_limbs=2), BOOTSTRAP, 0)
+    assert len(searches) == 2
+
+
 def test_the_largest_branch_needs_less_memory_than_its_rows_as_doubles():
     block = stepped(500_000)
     crowns = crowns_of(block, 1, Growth(13, 13, 10, 1, target_limbs=2), Resampling(1, False, 1.0, SUMS), 500_000)
