@@ -85,3 +85,14 @@ def test_the_largest_branch_needs_less_memory_than_its_rows_as_doubles():
     parcels = parcels_of(crowns, block)
     peak = peak_of(lambda: list(branches._grow(crowns, crowns.teams(), parcels)))
     assert peak < 14 * 8 * crowns.top.left_open["weight"].max()
+
+
+def test_branches_get_a_few_tasks_per_core_and_leaves_keep_their_numbers(spark, monkeypatch):
+    rows, spec = stepped(600), ModelSpec.of("random_forest", n_estimators=6, max_features="sqrt")
+    rows = rows._replace(x=rows.x.astype(float))
+    in_one_task = fit_all(spark, [spec], rows)[spec]
+    monkeypatch.setattr(branches, "ROWS_PER_TASK", (1, 10**6))
+    monkeypatch.setattr(branches.limits, "cores", lambda _: 2)
+    spread_out = fit_all(spark, [spec], rows)[spec]
+    assert [model.table.rdd.getNumPartitions() for model in (in_one_task, spread_out)] == [1, 6]
+    assert np.array_equal(*(model.remote_predictor()().leaf_ids(rows.x) for model in (in_one_task, spread_out)))
