@@ -96,3 +96,11 @@ def test_branches_get_a_few_tasks_per_core_and_leaves_keep_their_numbers(spark,
     spread_out = fit_all(spark, [spec], rows)[spec]
     assert [model.table.rdd.getNumPartitions() for model in (in_one_task, spread_out)] == [1, 6]
     assert np.array_equal(*(model.remote_predictor()().leaf_ids(rows.x) for model in (in_one_task, spread_out)))
+
+
+def test_random_cuts_need_no_copies_of_the_largest_branch_s_codes():
+    block, growth = stepped(500_000, N_CELLS), Growth(13, 13, 6, 1, target_limbs=2, random_cuts=True)
+    crowns = crowns_of(block, 1, growth, Resampling(1, False, 1.0, SUMS), 500_000)
+    parcels = parcels_of(crowns, block)
+    peak = peak_of(lambda: list(branches._grow(crowns, crowns.teams(), parcels)))
+    assert peak < 14 * 8 * crowns.top.left_open["weight"].max()
