@@ -87,6 +87,13 @@ def test_the_largest_branch_needs_less_memory_than_its_rows_as_doubles():
     assert peak < 14 * 8 * crowns.top.left_open["weight"].max()
 
 
+def test_scoring_needs_no_more_memory_for_more_trees():
+    x, stump = np.zeros((10_000, 1)), trees.Tree(trees.leaves(np.ones(1)), np.zeros((1, 1)))
+    few, many = (trees.Ensemble.of(np.zeros((1, 31)), [stump] * n, [1.0] * n, "mean") for n in (2, 200))
+    assert peak_of(lambda: many.predict(x)) < 1.5 * peak_of(lambda: few.predict(x))
+    assert set(many.predict(x)) == {1.0}
+
+
 def test_branches_get_a_few_tasks_per_core_and_leaves_keep_their_numbers(spark, monkeypatch):
     rows, spec = stepped(600), ModelSpec.of("random_forest", n_estimators=6, max_features="sqrt")
     rows = rows._replace(x=rows.x.astype(float))
