@@ -2,11 +2,12 @@ import tracemalloc
 from contextlib import nullcontext
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitledger import limits
-from fitledger.models import queries
-from fitledger.models.blocks import Block
+from fitledger.models import neighbors, queries
+from fitledger.models.blocks import Block, lists
 from fitledger.models.data import Columns
 from fitledger.models.neighbors import Index, Search, with_neighbors
 from tests.support import as_if_large, by_key, split_in_memory
@@ -77,3 +78,20 @@ def test_many_rows_around_one_leaf_are_searched_in_little_memory():
     expected = np.argsort(np.square(asked[::50, None] - train).sum(axis=2), axis=1)[:, :2]
     assert np.array_equal(asking, np.arange(50_000).repeat(2)) and np.array_equal(near.reshape(-1, 2)[::50], expected)
     assert peak < 20 * 2**20
+
+
+def test_a_cell_holds_its_neighbors_only_once(monkeypatch):
+    monkeypatch.setattr(neighbors, "ROWS_SEARCHED_AT_ONCE", 1000)
+    draw, n_rows, k = np.random.default_rng(9), 50_000, 10
+    train, asked, zeros = draw.random((128, 2)), draw.random((n_rows, 2)), np.zeros(n_rows, np.int32)
+    index = Index(Block(np.arange(128), train, np.zeros(128)), Search(k))
+    questions = pa.table({"x": lists(asked), "fold": zeros, "cell": zeros, "within": np.full(n_rows, np.inf)})
+    tracemalloc.start()
+    answers = pa.Table.from_batches(index.answers(questions))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sorted(answers["x"].to_pylist()) == sorted(asked.tolist())
+    for row in answers.take(np.arange(0, n_rows, 500)).to_pylist():
+        expected = np.argsort(np.square(train - row["x"]).sum(axis=1))[:k]
+        assert [near["neighbor_id"] for near in row["neighbors"]] == list(expected)
+    assert peak < 1.5 * answers["neighbors"].nbytes
