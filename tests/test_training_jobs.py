@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from fitledger.configs.presets import Configuration, ConfigurationError
+from fitledger.models import fitting
 from fitledger.models.blocks import Block
 from fitledger.models.catalog import ModelSpec
 from fitledger.operators.profile import DataQualityError
@@ -260,6 +261,35 @@ def test_submitted_configurations_use_their_own_settings_and_resume(spark, works
         submitted.train_submitted(workspace, *tables[:2], tracts.where("tract_id > 9"))
 
 
+def test_submitted_forests_share_their_fits_in_small_instalments(spark, tracts, small_dir, tmp_path, monkeypatch):
+    sections = [
+        {
+            "model_cfg": {"name": "random_forest", "n_estimators": n_trees, "max_depth": depth},
+            "data_cfg": {"test_size": overridden},
+            "training_cfg": {"test_size": "0.3", "random_state": seed},
+        }
+        for n_trees, depth, overridden in (("10", "2", "0.2"), ("20", "3", "0.25"))
+        for seed in ("7", "42")
+    ]
+    configs = table_of(spark, "configs", [{"config_id": n, **row} for n, row in enumerate(sections)])
+    tables = configs, load(spark, small_dir, "model_catalog"), tracts
+    grown, fit_forest = [], fitting.fit_forest
+
+    def counting(blocks, part, spec, outline):
+        grown.append(spec.params["n_estimators"])
+        return fit_forest(blocks, part, spec, outline)
+
+    monkeypatch.setattr(fitting, "fit_forest", counting)
+    shared = sorted(submitted.train_submitted(Workspace(spark, str(tmp_path / "shared")), *tables, 2).collect())
+    assert grown == [20, 20] and [row.status for row in shared] == ["FINISHED"] * 4
+
+    alone = sorted(submitted.train_submitted(Workspace(spark, str(tmp_path / "alone")), *tables, 1).collect())
+    assert sorted(grown[2:]) == [10, 10, 20, 20]
+    exact = -len(submitted.METRICS)
+    assert [row[:exact] for row in shared] == [row[:exact] for row in alone]
+    np.testing.assert_allclose([row[exact:] for row in shared], [row[exact:] for row in alone], rtol=1e-12)
+
+
 def test_the_standard_sweep_is_won_by_trees(long_results):
     rows = by_key(long_results["parallel_sweep_job"], "rank_no")
     least_squares = next(row for row in rows.values() if row["run_name"] == "linear_regression")
